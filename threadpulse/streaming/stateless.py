@@ -1,0 +1,84 @@
+"""Streams that judge every row on its own. Each call processes what is available and can be repeated."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from threadpulse.defaults import MAX_DELAY
+from threadpulse.functions.time import created_ts, is_late
+from threadpulse.operators import outliers, richness
+from threadpulse.operators.relational import union
+from threadpulse.session import concurrently
+from threadpulse.sources import topics
+from threadpulse.sources.records import EVENT_LAYOUTS, valid
+from threadpulse.sources.tables import EVENT_TABLES, Tables
+from threadpulse.storage.location import Location, PathLike
+from threadpulse.storage.scratch import materialize
+from threadpulse.storage.tables import BatchLog
+
+SCORE_SCHEMA = "msg_id bigint, post_id bigint, center_no int, sq_dist double, unusual boolean"
+
+# The tables that topic ingestion writes, with the outcome of the messages in each.
+INGEST_OUTCOMES = {**dict.fromkeys(EVENT_LAYOUTS, "loaded"), "late": "late", "marks": "mark", "quarantine": "rejected"}
+
+
+def append_available(rows: DataFrame, table: PathLike, checkpoint: PathLike) -> StreamingQuery:
+    """Start appending what is available to a Parquet table; Spark's file sink stores each row exactly once."""
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", str(checkpoint))
+    return writer.trigger(availableNow=True).start(str(table))
+
+
+def capture_late_events(spark: SparkSession, input_folder: PathLike, output_folder: PathLike, state_folder: PathLike) -> None:
+    """Append the rows that broke the delay bound, whole, to side tables named and shaped like the inputs."""
+    inputs, outputs, state = Tables(spark, input_folder), Tables(spark, output_folder), Location(spark, state_folder)
+
+    def capture(name: str) -> None:
+        append_available(inputs.stream(name).where(is_late()), outputs.location(name), state / name).awaitTermination()
+
+    concurrently(spark, *(partial(capture, name) for name in EVENT_TABLES.values()))
+
+
+def score_posts(posts: DataFrame, model: outliers.Model, output_folder: PathLike, state_folder: PathLike) -> None:
+    """Append a verdict for every row of a stream of posts that has a point, repeats and late rows included."""
+    scores = outliers.score(richness.points(richness.with_cells(posts)), model)
+    columns = [column.split()[0] for column in SCORE_SCHEMA.split(", ")]
+    append_available(scores.select(*columns), output_folder, state_folder).awaitTermination()
+
+
+def ingest_topics(messages: DataFrame, output_folder: PathLike, state_folder: PathLike) -> None:
+    """Sort a stream of raw messages into the tables of ``INGEST_OUTCOMES``. Each message lands in exactly one."""
+    spark = messages.sparkSession
+    output = Location(spark, output_folder)
+    # Decoded times have no fractions, so the arrival is cut to the second as well.
+    late = F.unix_seconds("arrived_at") - created_ts() > MAX_DELAY
+
+    def store(batch: DataFrame, number: int) -> None:
+        raw = materialize(batch)
+        decoded = concurrently(spark, *(lambda topic=topic: materialize(topics.decode_topic(raw, topic)) for topic in EVENT_LAYOUTS))
+        events = [valid(rows).drop("payload") for rows in decoded]
+        tables = {
+            **{topic: rows.where(~late) for topic, rows in zip(EVENT_LAYOUTS, events)},
+            "late": union(events).where(late),
+            "marks": topics.clock_marks(raw),
+            "quarantine": union([topics.unreadable_messages(raw), *map(topics.bad_lines, decoded)]),
+        }
+        concurrently(spark, *(partial(BatchLog(spark, output / name).append, rows, number) for name, rows in tables.items()))
+
+    writer = messages.writeStream.foreachBatch(store).option("checkpointLocation", str(state_folder))
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def ingest_summary(spark: SparkSession, output_folder: PathLike) -> DataFrame:
+    """Account for the ingested messages by topic, shard and outcome, from the written tables."""
+    output = Location(spark, output_folder)
+    stored = union(
+        BatchLog(spark, output / name).read().select(*topics.ENVELOPE, F.lit(outcome).alias("outcome"))
+        for name, outcome in INGEST_OUTCOMES.items()
+    )
+    return stored.groupBy("topic", "shard", "outcome").agg(
+        F.count("*").alias("n_messages"), F.min("msg_id").alias("first_msg_id"), F.max("msg_id").alias("last_msg_id")
+    )
