@@ -183,7 +183,7 @@ def candidate_pool_approx(memberships: DataFrame) -> DataFrame:
     # The truth lies between the largest forum and the sum of all, which makes a single forum exact.
     estimate = "least(greatest(hll_sketch_estimate(hll_union_agg(sketch)), max(n_members)), sum(n_members))"
     return (
-        lookup(memberships, forums, "forum_id", "inner")
+        lookup(memberships, forums, "forum_id")
         .groupBy("person_id")
         .agg(F.count("*").alias("n_forums"), F.expr(estimate).alias("est_pool"))
     )

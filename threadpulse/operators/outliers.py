@@ -162,6 +162,13 @@ def with_nearest_center(rows: DataFrame, centers: Column) -> DataFrame:
     return nearest.select(*rows.columns, "_nearest.center_no", "_nearest.sq_dist")
 
 
+def moved_centers(cells: DataFrame, centers: Column) -> DataFrame:
+    """The mean and the number of the points nearest to each center. A center without points has no row."""
+    n_points = F.sum("n_points")
+    means = [(F.sum(value * F.col("n_points")) / n_points).alias(name) for name, value in zip("xy", coordinates())]
+    return with_nearest_center(cells, centers).groupBy("center_no").agg(*means, n_points.alias("n_points"))
+
+
 def _judged(rows: DataFrame, centers: Column, threshold: Column) -> DataFrame:
     """Without centers nothing is ordinary; with centers but no threshold nothing is unusual."""
     unusual = F.isnull("sq_dist") | F.coalesce(F.col("sq_dist") >= threshold, F.lit(False))

@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 
 from threadpulse.operators.graph import SocialGraph
 from threadpulse.operators.relational import lookup, number_rows, union
-from threadpulse.storage.scratch import materialize, materialize_measuring
+from threadpulse.session import concurrently, shuffle_partitions
+from threadpulse.storage.scratch import materialize
 
 GROUP = ("is_forum", "group_id")
 PAIR = ("person_id", "candidate_id")
 
+# Counting is fastest in tasks of about this many pairs. They may outnumber the shuffle partitions 16 to 1.
+PAIRS_PER_TASK = 500_000
+MAX_TASKS_PER_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -38,17 +43,19 @@ class Limits:
     lanes: int = 32
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle into the full number of partitions, which adaptive execution would merge by the small input size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def _spread(rows: DataFrame, *keys: str, n_pairs: float = 0) -> DataFrame:
+    """Shuffle by the size of the output. Adaptive execution would merge partitions by the far smaller input."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    tasks = min(max(int(n_pairs / PAIRS_PER_TASK), partitions), partitions * MAX_TASKS_PER_PARTITION)
+    return rows.repartition(tasks, *keys)
 
 
 def _busy_people(ties: DataFrame, limits: Limits) -> DataFrame:
     counts = ties.groupBy("person_id").count()
-    return counts.where(F.col("count") > limits.person_groups).selectExpr("person_id", "true AS busy")
+    return materialize(counts.where(F.col("count") > limits.person_groups).selectExpr("person_id", "true AS busy"))
 
 
-def _deliver(offers: DataFrame) -> DataFrame:
+def _deliver(offers: DataFrame, n_pairs: float) -> DataFrame:
     """Unpack each ``person_id``'s lists of ``others`` into ``candidate_id`` rows, partitioned for counting.
 
     Lists are shuffled rather than pairs, and equal pairs land in one task, keyed by the person and a ``lane``.
@@ -58,7 +65,9 @@ def _deliver(offers: DataFrame) -> DataFrame:
     apart = "transform(others, other -> struct(other AS lane, array(other) AS others))"
     carried = [name for name in offers.columns if name not in ("others", "busy")]
     lanes = offers.selectExpr(*carried, f"inline(IF(busy, {apart}, {whole}))")
-    return _spread(lanes, "person_id", "lane").select(*carried, "lane", F.explode("others").alias("candidate_id"))
+    # Sorting the few lists keeps each person's many pairs together in memory while they are counted and ranked.
+    placed = _spread(lanes, "person_id", "lane", n_pairs=n_pairs).sortWithinPartitions("person_id")
+    return placed.select(*carried, "lane", F.explode("others").alias("candidate_id"))
 
 
 def shared_group_counts(edges: DataFrame, group: str, name: str, limits: Limits = Limits()) -> DataFrame:
@@ -67,9 +76,15 @@ def shared_group_counts(edges: DataFrame, group: str, name: str, limits: Limits
     The result itself is quadratic in the size of a group, so prefer :class:`Overlaps` unless the pairs are what
     is wanted. Large groups are cut into tiles, and each pair of tiles is a unit of work of its own.
     """
-    large = edges.groupBy(group).agg(F.ceil(F.count("*") / limits.group_size).alias("tiles")).where("tiles > 1")
+    sizes = edges.groupBy(group).count()
+    n_pairs, large, busy = concurrently(
+        edges.sparkSession,
+        lambda: sizes.agg(F.expr("sum(pow(count, 2))")).first()[0] or 0,
+        lambda: materialize(sizes.select(group, F.ceil(F.col("count") / limits.group_size).alias("tiles")).where("tiles > 1")),
+        lambda: _busy_people(edges, limits),
+    )
     rosters = (
-        lookup(lookup(edges, large, group), _busy_people(edges, limits), "person_id")
+        lookup(lookup(edges, large, group), busy, "person_id")
         .fillna({"tiles": 1})
         .groupBy(group, "tiles", F.expr("pmod(xxhash64(person_id), tiles) AS tile"))
         .agg(F.expr("collect_list(struct(person_id, busy)) AS members"))
@@ -78,7 +93,7 @@ def shared_group_counts(edges: DataFrame, group: str, name: str, limits: Limits
     partners = rosters.selectExpr(group, "partner AS tile", "tile AS partner", "members.person_id AS others")
     offers = rosters.join(partners, [group, "tile", "partner"]).selectExpr("inline(members)", "others")
     return (
-        _deliver(offers)
+        _deliver(offers, n_pairs)
         .where("person_id < candidate_id")
         .groupBy(*PAIR, "lane")
         .count()
@@ -97,12 +112,15 @@ class Overlaps:
     def __init__(self, graph: SocialGraph, limits: Limits = Limits()):
         self.graph, self.limits = graph.materialized(), limits
         self.ties = self.graph.ties()
-        large = self.ties.groupBy(*GROUP).count().where(F.col("count") > limits.group_size)
-        hubs, found = materialize_measuring(
-            large.selectExpr(*GROUP, "monotonically_increasing_id() * 2 + int(is_forum) AS hub"), n=F.count("*")
+        sizes = self.ties.groupBy(*GROUP).count().withColumn("is_hub", F.col("count") > limits.group_size)
+        (n_hubs, self.n_small_pairs), self.busy = concurrently(
+            self.ties.sparkSession,
+            sizes.selectExpr("count_if(is_hub)", "coalesce(sum(IF(is_hub, 0, pow(count, 2))), 0)").first,
+            lambda: _busy_people(self.ties, limits),
         )
         self.small_ties, self.profiles = self.ties, None
-        if found["n"]:
+        if n_hubs:
+            hubs = materialize(sizes.where("is_hub").selectExpr(*GROUP, "monotonically_increasing_id() * 2 + int(is_forum) AS hub"))
             self.small_ties = lookup(self.ties, hubs, GROUP, "anti")
             self.profiles = materialize(
                 lookup(self.ties, hubs, GROUP, "inner")
@@ -125,11 +143,7 @@ class Overlaps:
         if self.profiles is not None:
             offers.append(self._single_offers(self._circle_heads(k, interests)))
         pairs = self._count(offers).where("NOT listed").select(*PAIR, "n_forums", "n_friends")
-        if interests is None:
-            return pairs
-        forums = self.graph.memberships.withColumnRenamed("person_id", "candidate_id")
-        reachable = lookup(lookup(pairs, forums, "candidate_id", "inner"), interests, ["person_id", "forum_id"], "semi")
-        return reachable.drop("forum_id").distinct()
+        return pairs if interests is None else self._reachable(pairs, interests)
 
     def histogram(self) -> DataFrame:
         """How many ordered pairs (``n_pairs``) have each positive overlap, by whether the first ``listed`` the second."""
@@ -166,7 +180,7 @@ class Overlaps:
             ]
             others = "filter(members, member -> (member.offered & wanted) <> 0).person_id"
         traits = (
-            union([*digests, _busy_people(self.ties, self.limits)])
+            union([*digests, self.busy])
             .groupBy("person_id")
             .agg(F.bit_or("wanted").alias("wanted"), F.bit_or("offered").alias("offered"), F.max("busy").alias("busy"))
         )
@@ -182,13 +196,13 @@ class Overlaps:
 
     def _single_offers(self, pairs: DataFrame) -> DataFrame:
         offers = pairs.withColumn("others", F.array("candidate_id")).drop("candidate_id")
-        return lookup(offers, _busy_people(self.ties, self.limits), "person_id")
+        return lookup(offers, self.busy, "person_id")
 
     def _count(self, offers: list[DataFrame]) -> DataFrame:
         """The whole overlap of every offered pair and every friendship, and whether it is one (``listed``)."""
         friends = self.graph.friendships.selectExpr("person_id", "friend_id AS candidate_id", "true AS listed")
         pairs = (
-            _deliver(union([*offers, self._single_offers(friends)]))
+            _deliver(union([*offers, self._single_offers(friends)]), self.n_small_pairs)
             .where("person_id <> candidate_id")
             .groupBy(*PAIR, "lane")
             .agg(
@@ -249,15 +263,35 @@ class Overlaps:
             pool = ["forum_id", "circle"]
             offered = lookup(self.graph.memberships, members, "person_id", "inner")
             asked = lookup(interests, members, "person_id", "inner")
-        queues = number_rows(offered, "place", keys=pool, order=["person_id"]).withColumnRenamed("person_id", "candidate_id")
-        friends = number_rows(self.graph.friendships, "place", keys=["person_id"], order=["friend_id"])
-        places = union(
-            [
-                self.profiles.selectExpr("person_id", f"explode(sequence(1L, {k + 1}L)) AS place"),
-                friends.selectExpr("person_id", f"place + {k + 1} AS place"),
-            ]
+        queues = number_rows(offered.withColumnRenamed("person_id", "candidate_id"), "place", keys=pool, order=["candidate_id"])
+        lengths = offered.groupBy(*pool).agg(F.count("*").alias("length"))
+        friends = self.graph.friendships.groupBy("person_id").agg(F.count("*").alias("n_friends"))
+        # Places are listed page by page, since someone with very many friends may need a whole queue.
+        page = self.limits.group_size
+        pages = (
+            lookup(lookup(asked, lengths, pool, "inner"), friends, "person_id")
+            .withColumn("needed", F.expr(f"least(length, {k + 1} + coalesce(n_friends, 0))"))
+            .withColumn("page", F.expr(f"explode(sequence(1L, needed, {page}))"))
         )
-        return lookup(lookup(places, asked, "person_id", "inner"), queues, [*pool, "place"], "inner").select(*PAIR)
+        places = _spread(pages, "person_id", "page", *pool).selectExpr(
+            "person_id", *pool, f"explode(sequence(page, least(needed, page + {page - 1}))) AS place"
+        )
+        return lookup(places, queues, [*pool, "place"], "inner").select(*PAIR)
+
+    def _reachable(self, pairs: DataFrame, interests: DataFrame) -> DataFrame:
+        """The pairs whose candidate belongs to one of the person's forums of interest.
+
+        The test runs through the candidate's forums or, if those are many, through the person's interests.
+        """
+        pairs = materialize(lookup(pairs, self.busy.withColumnRenamed("person_id", "candidate_id"), "candidate_id"))
+        forums = self.graph.memberships.withColumnRenamed("person_id", "candidate_id")
+        by_forums = lookup(pairs.where("busy IS NULL"), forums, "candidate_id", "inner")
+        by_interests = lookup(pairs.where("busy"), interests, "person_id", "inner")
+        hits = [
+            lookup(by_forums, interests, ["person_id", "forum_id"], "semi"),
+            lookup(by_interests, forums, ["candidate_id", "forum_id"], "semi"),
+        ]
+        return union(hits).drop("forum_id", "busy").distinct()
 
     def _hub_histogram(self) -> DataFrame:
         """Signed counts that sum, per overlap in hubs, to the ordered pairs of a known person and someone else."""

@@ -8,10 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadpulse.session import shuffle_partitions
 from threadpulse.storage.scratch import materialize
 
-# The key bitmap of `prefilter` has at most this many 64-bit words, whatever the number of keys.
-BITMAP_WORDS = 1 << 21
+# The key bitmap of `prefilter` grows with the session's parallelism up to a fixed number of 64-bit words, and
+# never with the number of keys.
+BITMAP_WORDS_PER_PARTITION = 1 << 14
+MAX_BITMAP_WORDS = 1 << 22
 
 
 def union(tables: Iterable[DataFrame]) -> DataFrame:
@@ -64,12 +67,13 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop("_route")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, *keys: str, words: int = BITMAP_WORDS) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Every row whose key occurs in ``wanted``, and a few others, without shuffling ``rows``.
 
     The wanted keys are hashed into a bitmap of bounded size, which is broadcast and probed during the scan.
     Use it ahead of an exact join with a table far larger than the part that is needed.
     """
+    words = min(BITMAP_WORDS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BITMAP_WORDS)
     position = f"pmod(xxhash64({', '.join(keys)}), {words * 64}L)"
     word, bit = F.expr(f"shiftright({position}, 6)"), F.expr(f"shiftleft(1L, int({position} & 63))")
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse import defaults
@@ -15,12 +15,14 @@ from threadpulse.session import concurrently
 from threadpulse.sources.replay import replay
 from threadpulse.sources.tables import Tables
 from threadpulse.storage.scratch import literal_table, materialize, scratch_folder
-from threadpulse.streaming import stateless
+from threadpulse.streaming import monitors
 from threadpulse.streaming.backfill import backfill
 from threadpulse.streaming.unusual_activity import PointCounter, UnusualActivity
 
 CLUSTER_COUNTS = (2, 5, 10, 20)
 
+Positions = Sequence[Sequence[float]]
+
 
 def _post_events(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).read_spread("post_events")
@@ -34,6 +36,11 @@ def _lattice(spark: SparkSession, folder: str) -> kmeans.Lattice:
     return outliers.fetch_lattice(richness.cell_counts(_points(spark, folder)))
 
 
+def _numbered(centers: Positions | None) -> Column:
+    positions = kmeans.standard_start() if centers is None else centers
+    return outliers.centers_literal((number, float(x), float(y)) for number, (x, y) in enumerate(positions))
+
+
 def _stored_centers(spark: SparkSession, model: Model) -> DataFrame:
     return models.save_model(spark, model, scratch_folder(spark)).select(F.inline("centers"))
 
@@ -54,11 +61,15 @@ def lattice_counts(spark: SparkSession, folder: str) -> DataFrame:
     return richness.cumulative_cell_counts(richness.batch_cell_counts(posts, schedule.grid), schedule)
 
 
-def kmeans_assign(spark: SparkSession, folder: str, centers: Sequence[Sequence[float]] | None = None) -> DataFrame:
+def kmeans_assign(spark: SparkSession, folder: str, centers: Positions | None = None) -> DataFrame:
     """Each point's nearest of the given (x, y) centers, by default those of the standard start."""
-    positions = kmeans.standard_start() if centers is None else centers
-    model = outliers.centers_literal((number, float(x), float(y)) for number, (x, y) in enumerate(positions))
-    return outliers.with_nearest_center(_points(spark, folder), model).select("post_id", "center_no", "sq_dist")
+    nearest = outliers.with_nearest_center(_points(spark, folder), _numbered(centers))
+    return nearest.select("post_id", "center_no", "sq_dist")
+
+
+def kmeans_step(spark: SparkSession, folder: str, centers: Positions | None = None) -> DataFrame:
+    """Where one iteration would move the given centers, which shows how far posts have drifted from a model."""
+    return outliers.moved_centers(richness.cell_counts(_points(spark, folder)), _numbered(centers))
 
 
 def kmeans_centers(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,11 +142,10 @@ def stream_score_posts(spark: SparkSession, folder: str) -> DataFrame:
     models.save_model(spark, Detector().fit(_lattice(spark, folder)), work / "model")
     model = models.load_model(spark, work / "model")
 
-    def score(_last: bool) -> None:
-        stateless.score_posts(feed.stream("post_events"), model, work / "scores", work / "state")
+    def score(_last: bool) -> DataFrame:
+        return monitors.score_posts(feed.stream("post_events"), model, work / "scores", work / "state")
 
-    replay(Tables(spark, folder), feed, ["post_events"], score)
-    return spark.read.schema(stateless.SCORE_SCHEMA).parquet((work / "scores").path)
+    return replay(Tables(spark, folder), feed, ["post_events"], score)
 
 
 def unusual_activity(spark: SparkSession, folder: str) -> DataFrame:

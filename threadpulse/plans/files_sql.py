@@ -2,6 +2,7 @@
 
 from threadpulse.defaults import WATCHED_PEOPLE
 from threadpulse.plans.activity_sql import BOTH_REPORTS, INTERACTIONS
+from threadpulse.plans.anomaly_sql import POINTS, REPORT_MODELS
 from threadpulse.plans.follow_sql import SUGGESTION_LISTS, SUGGESTIONS
 from threadpulse.plans.topics_sql import ADDRESS, BROWSER, ID, TEXT, TIME, decoded, decoded_events
 
@@ -119,7 +120,13 @@ SELECT person_id, first_name, last_name,
 FROM people p
 """
 
-VALID_POST_LINES_SQL = f"{_FILES} SELECT msg_id, post_id, person_id, ts * 1000000 AS created_us, content FROM pe"
+UNUSUAL_ACTIVITY_FROM_FILES_SQL = f"""
+{_FILES}, {POINTS}, {REPORT_MODELS}
+SELECT report_ts, (SELECT count(*) FROM points WHERE ts < r.report_ts) AS n_points,
+       (SELECT count(*) FROM centers c WHERE c.report_ts = r.report_ts) AS n_centers, coalesce(ids, []) AS suspects
+FROM reports r
+LEFT JOIN (SELECT report_ts, list_sort(list(DISTINCT person_id)) AS ids FROM unusual GROUP BY 1) USING (report_ts)
+"""
 
 # Which shard a line goes to is left open, so this lists each mark once per shard, without the shard.
 PUBLISHED_PAYLOADS_SQL = f"""

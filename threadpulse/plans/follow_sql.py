@@ -1,6 +1,7 @@
 """The follow queries in DuckDB's SQL. Every report's candidates are listed and ranked in full."""
 
 from threadpulse.plans.activity_sql import INTERACTIONS
+from threadpulse.plans.anomaly_sql import SUSPICIOUS_PEOPLE_SQL
 from threadpulse.plans.graph_sql import GRAPH, RANK, SCORES
 from threadpulse.plans.threads_sql import ALL_EVENTS, ON_TIME_EVENTS
 
@@ -37,7 +38,6 @@ _COMPLETE = f"WITH RECURSIVE {ALL_EVENTS}, {GRAPH}, {SUGGESTIONS}"
 POSTS_OF_INTEREST_SQL = f"{_COMPLETE} SELECT * FROM interests"
 INTEREST_FORUMS_SQL = f"{_COMPLETE} SELECT * FROM interest_forums"
 RECOMMENDATIONS_SQL = f"{_COMPLETE} SELECT * FROM best"
-RANKED_CANDIDATES_SQL = f"{_COMPLETE} SELECT * FROM ranked"
 WHO_TO_FOLLOW_SQL = f"WITH RECURSIVE {ON_TIME_EVENTS}, {GRAPH}, {SUGGESTIONS} {SUGGESTION_LISTS}"
 
 FOLLOW_CANDIDATES_SQL = f"""
@@ -55,13 +55,25 @@ SELECT *, 'added' AS change_type FROM (FROM present EXCEPT FROM past)
 UNION ALL SELECT *, 'removed' FROM (FROM past EXCEPT FROM present)
 """
 
+RECOMMENDATIONS_WITHOUT_SUSPECTS_SQL = f"""
+{_COMPLETE},
+flags AS MATERIALIZED ({SUSPICIOUS_PEOPLE_SQL}),
+allowed AS (
+    SELECT * EXCLUDE (rank_no) FROM ranked r
+    ANTI JOIN flags f ON f.person_id = r.candidate_id AND f.report_ts <= r.report_ts)
+SELECT report_ts, person_id, {RANK.format("report_ts, person_id")}, candidate_id, score
+FROM allowed QUALIFY rank_no <= 5
+"""
+
 RECOMMENDATIONS_EVERYONE_SQL = f"""
 {_COMPLETE},
+active_now AS MATERIALIZED (SELECT * FROM active WHERE report_ts = (SELECT max(report_ts) FROM follow_hours)),
+forums_now AS MATERIALIZED (
+    SELECT DISTINCT report_ts, log.person_id, forum_id
+    FROM active_now JOIN log USING (post_id) JOIN people USING (person_id) JOIN posts USING (post_id)),
 reachable AS (
-    SELECT DISTINCT report_ts, log.person_id, m.person_id AS candidate_id
-    FROM active JOIN log USING (post_id) JOIN people USING (person_id)
-    JOIN posts USING (post_id) JOIN member m USING (forum_id)
-    WHERE report_ts = (SELECT max(report_ts) FROM follow_hours))
+    SELECT DISTINCT report_ts, f.person_id, m.person_id AS candidate_id
+    FROM forums_now f JOIN member m USING (forum_id))
 SELECT report_ts, person_id, {RANK.format("person_id")}, candidate_id, n_forums, n_friends, score
 FROM reachable JOIN scores USING (person_id, candidate_id) QUALIFY rank_no <= 5
 """

@@ -13,11 +13,12 @@ from threadpulse.sources.replay import replay
 from threadpulse.sources.tables import Tables
 from threadpulse.storage.scratch import scratch_folder
 from threadpulse.storage.tables import VersionedTables
-from threadpulse.streaming import stateless
+from threadpulse.streaming.ingest import TopicIngest
+from threadpulse.streaming.post_stats import PostStats
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).read("topic_messages")
+    return Tables(spark, folder).read_spread("topic_messages")
 
 
 def _typed_events(spark: SparkSession, folder: str, topic: str) -> DataFrame:
@@ -68,10 +69,20 @@ def reorder_buffer(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the messages into typed tables and side tables, and account for them by shard and outcome."""
     work = scratch_folder(spark)
-    feed = Tables(spark, work / "input")
+    feed, ingest = Tables(spark, work / "input"), TopicIngest(spark, work / "output", work / "state")
+    replay(Tables(spark, folder), feed, ["topic_messages"], lambda _: ingest.run(feed.stream("topic_messages")))
+    return ingest.summary()
 
-    def ingest(_last: bool) -> None:
-        stateless.ingest_topics(feed.stream("topic_messages"), work / "output", work / "state")
 
-    replay(Tables(spark, folder), feed, ["topic_messages"], ingest)
-    return stateless.ingest_summary(spark, work / "output")
+def post_stats_from_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Both statistics reports from raw messages, by two chained streams: ingestion feeds the statistics job."""
+    work = scratch_folder(spark)
+    feed, ingest = Tables(spark, work / "input"), TopicIngest(spark, work / "events", work / "ingest-state")
+    stats = PostStats(spark, work / "events", work / "output", work / "stats-state")
+
+    def consume(last: bool) -> None:
+        ingest.run(feed.stream("topic_messages"))
+        stats.run(finish=last)
+
+    replay(Tables(spark, folder), feed, ["topic_messages"], consume)
+    return stats.reports()

@@ -1,5 +1,7 @@
 """The topic queries in DuckDB's SQL, with the field rules that the file queries share."""
 
+from threadpulse.plans.activity_sql import BOTH_REPORTS, INTERACTIONS
+
 # Each rule turns the text @ into a value, or into null if the text is invalid.
 ID = r"CASE WHEN regexp_full_match(@, '\+?[0-9]+') AND TRY_CAST(@ AS HUGEINT) <= 4294967295 THEN @::BIGINT END"
 TEXT = "nullif(@, '')"
@@ -62,7 +64,7 @@ def decoded_events(source: str) -> str:
 
 
 _MESSAGES = f"""
-WITH texts AS MATERIALIZED (SELECT *, topic AS dataset, try(decode(payload)) AS line FROM topic_messages),
+WITH RECURSIVE texts AS MATERIALIZED (SELECT *, topic AS dataset, try(decode(payload)) AS line FROM topic_messages),
 marks AS MATERIALIZED (
     SELECT msg_id, topic, shard, arrived_at, TRY_CAST(split_part(line, '|', 2) AS BIGINT) AS mark_ts FROM texts
     WHERE split_part(line, '|', 1) = 'Watermark' AND regexp_full_match(split_part(line, '|', 2), '[0-9]{{1,18}}')),
@@ -126,6 +128,17 @@ SELECT *, CASE WHEN release_msg_id IS NOT NULL
 FROM held
 """
 
+_LOADED = "reason IS NULL AND floor(epoch(arrived_at)) - created_at <= 300"
+
+POST_STATS_FROM_TOPICS_SQL = f"""
+{_MESSAGES},
+pe AS (SELECT *, created_at AS ts FROM raw_posts WHERE {_LOADED}),
+ce AS (SELECT *, created_at AS ts FROM raw_comments WHERE {_LOADED}),
+le AS (SELECT *, created_at AS ts FROM raw_likes WHERE {_LOADED}),
+{INTERACTIONS}
+{BOTH_REPORTS}
+"""
+
 INGEST_TOPICS_SQL = f"""
 {_MESSAGES},
 outcomes AS (

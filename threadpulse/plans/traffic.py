@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse.operators import rollups, traffic
 from threadpulse.operators.relational import union
-from threadpulse.sources.replay import replay
+from threadpulse.sources.replay import Result, replay
 from threadpulse.sources.tables import EVENT_TABLES, Tables
 from threadpulse.storage.scratch import scratch_folder
-from threadpulse.streaming import stateless
+from threadpulse.streaming import monitors
+from threadpulse.streaming.backfill import backfill
+from threadpulse.streaming.ordering import EventOrderer
 
 
 def tick_assign(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,22 +42,32 @@ def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.dangling_references(Tables(spark, folder).read)
 
 
-def late_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the events, catch those that break the delay bound in side tables, and list them."""
+def _monitor(spark: SparkSession, folder: str, job: Callable[..., Result]) -> Result:
     work = scratch_folder(spark)
+    feed = Tables(spark, work / "input")
+    names = list(EVENT_TABLES.values())
+    return replay(Tables(spark, folder), feed, names, lambda _: job(spark, feed.folder, work / "output", work / "state"))
+
+
+def stream_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the events, and count the on-time ones in every five-minute window that the watermark has closed."""
+    return _monitor(spark, folder, monitors.count_traffic)
 
-    def capture(_last: bool) -> None:
-        stateless.capture_late_events(spark, work / "input", work / "output", work / "state")
 
-    replay(Tables(spark, folder), Tables(spark, work / "input"), list(EVENT_TABLES.values()), capture)
-    side_tables = Tables(spark, work / "output")
+def stream_ordered_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the events, and release the on-time ones of all three streams tick by tick in event-time order."""
+    return backfill(EventOrderer, spark, folder).read("events")
+
+
+def late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the events, catch those that break the delay bound in side tables, and list them."""
     return union(
-        side_tables.read(name).selectExpr(
+        side_table.selectExpr(
             f"'{event_type}' AS event_type",
             "comment_id AS ref_id" if event_type == "comment" else "post_id AS ref_id",
             "person_id",
             "unix_seconds(created_at) AS ts",
             "unix_seconds(arrived_at) AS arrived_ts",
         )
-        for event_type, name in EVENT_TABLES.items()
+        for event_type, side_table in _monitor(spark, folder, monitors.capture_late_events).items()
     )

@@ -26,6 +26,23 @@ SELECT event_type, ref_id, person_id, ts, floor(epoch(arrived_at))::BIGINT AS ar
 FROM every_event WHERE NOT {ON_TIME}
 """
 
+STREAM_TRAFFIC_SQL = f"""
+{_EVENTS},
+on_time AS (SELECT * FROM every_event WHERE {ON_TIME})
+SELECT event_type, 300 * (floor(ts / 300)::BIGINT + 1) AS window_end, count(*) AS n_events,
+       max(floor(epoch(arrived_at))::BIGINT - ts) AS max_delay_s
+FROM on_time GROUP BY 1, 2
+HAVING window_end <= (
+    SELECT min(newest) - 300 FROM (SELECT max(ts) AS newest FROM on_time GROUP BY event_type) HAVING count(*) = 3)
+"""
+
+STREAM_ORDERED_EVENTS_SQL = f"""
+{_EVENTS}
+SELECT t0 + 300 * (floor((ts - t0) / 300)::BIGINT + 1) AS tick_ts, ts, event_type, ref_id, person_id,
+       row_number() OVER (PARTITION BY tick_ts ORDER BY ts, event_type, ref_id, person_id) AS release_no
+FROM every_event, (SELECT coalesce(min(ts), 0) AS t0 FROM pe WHERE {ON_TIME}) WHERE {ON_TIME}
+"""
+
 DELAY_BOUND_SWEEP_SQL = f"""
 {_EVENTS},
 lags AS (

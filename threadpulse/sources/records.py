@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,23 +84,34 @@ TABLE_LAYOUTS: Mapping[str, Mapping[str, Field]] = {
 LAYOUTS = {**EVENT_LAYOUTS, **TABLE_LAYOUTS}
 
 
+@cache
+def _decoder(dataset: str) -> tuple[Column, Column, Column]:
+    """The expressions that split ``line`` into ``_parts``, parse those into a record, and judge the record."""
+    layout = LAYOUTS[dataset]
+    line, parts = F.col("line"), F.col("_parts")
+    reason = F.when(~F.is_valid_utf8(line), "encoding")
+    if dataset in EVENT_LAYOUTS:
+        split = fields.split_plain(line)
+        reason = reason.when(F.size(parts) < len(layout), "too_few_fields")
+    else:
+        split = fields.split_quoted(line)
+        reason = reason.when(~F.size(parts).eqNullSafe(len(layout)), "field_count")
+    for name, field in layout.items():
+        if field.required:
+            reason = reason.when(F.isnull(name), name)
+    values = [field.parse(F.get(parts, index)).alias(name) for index, (name, field) in enumerate(layout.items())]
+    return split, F.struct(*values), reason
+
+
 def decode(rows: DataFrame, dataset: str) -> DataFrame:
     """Add the typed fields of the text column ``line``, and ``reason``, which is null for a valid line.
 
     The reason is ``encoding``, ``too_few_fields`` (events), ``field_count`` (tables), or else the name of the
     leftmost invalid field. No line raises an error.
     """
-    layout = LAYOUTS[dataset]
-    line, parts = F.col("line"), F.col("_parts")
-    if dataset in EVENT_LAYOUTS:
-        split, bad_shape = fields.split_plain(line), f"size(_parts) < {len(layout)} THEN 'too_few_fields'"
-    else:
-        split, bad_shape = fields.split_quoted(line), f"NOT size(_parts) <=> {len(layout)} THEN 'field_count'"
-    record = F.struct(*(field.parse(F.get(parts, index)).alias(name) for index, (name, field) in enumerate(layout.items())))
-    bad_fields = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name, field in layout.items() if field.required)
-    reason = f"CASE WHEN NOT is_valid_utf8(line) THEN 'encoding' WHEN {bad_shape} {bad_fields} END AS reason"
-    typed = evaluate_once(rows, "_parts", split).select("*", F.inline(F.array(record)))
-    return typed.selectExpr(*rows.columns, *layout, reason)
+    split, record, reason = _decoder(dataset)
+    parsed = evaluate_once(evaluate_once(rows, "_parts", split), "_record", record).select("*", "_record.*")
+    return parsed.withColumn("reason", reason).drop("_parts", "_record")
 
 
 def valid(decoded: DataFrame) -> DataFrame:

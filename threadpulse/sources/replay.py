@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ from threadpulse.storage.scratch import literal_table
 # A restored file holds the lines of 2 ** 18 consecutive line ids, so that files are written in parallel.
 FILE_ID_BITS = 18
 
+# Consumers parse the text of these tables, so even a small delivery comes in several files.
+TEXT_HEAVY = ("post_events", "topic_messages")
+
+Result = TypeVar("Result")
+
 
 def successive_ranges(tables: Iterable[DataFrame], position: Column, parts: int) -> list[Column]:
     """Conditions that cut the tables into ``parts`` equally long, ascending ranges of an integer position."""
@@ -29,20 +35,22 @@ def successive_ranges(tables: Iterable[DataFrame], position: Column, parts: int)
 
 
 def replay(
-    archive: Tables, feed: Tables, names: Sequence[str], consume: Callable[[bool], object], deliveries: int = 2
-) -> None:
+    archive: Tables, feed: Tables, names: Sequence[str], consume: Callable[[bool], Result], deliveries: int = 2
+) -> Result:
     """Deliver archived tables to a stream's input folder in arrival order, in several parts.
 
-    ``consume`` is called after each delivery, with True after the last one.
+    ``consume`` is called after each delivery, with True after the last one, whose result is returned.
     """
-    tables = {name: archive.read(name) for name in names}
+    tables = {name: archive.read_spread(name) if name in TEXT_HEAVY else archive.read(name) for name in names}
+    arrivals = successive_ranges(map(archive.read, names), F.unix_micros("arrived_at"), deliveries)
 
     def deliver(name: str, arrived: Column) -> None:
         tables[name].where(arrived).write.mode("append").parquet(feed.location(name).path)
 
-    for number, arrived in enumerate(successive_ranges(tables.values(), F.unix_micros("arrived_at"), deliveries), 1):
+    for number, arrived in enumerate(arrivals, 1):
         concurrently(archive.spark, *(partial(deliver, name, arrived) for name in names))
-        consume(number == deliveries)
+        result = consume(number == deliveries)
+    return result
 
 
 def restore_data_folder(lines: DataFrame, datasets: Iterable[str], path: PathLike) -> Location:

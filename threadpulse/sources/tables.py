@@ -36,6 +36,9 @@ SCHEMAS = {
 # The table of each event type.
 EVENT_TABLES = {"post": "post_events", "comment": "comment_events", "like": "like_events"}
 
+# Parsing this much compressed text is worth a task of its own.
+TEXT_BYTES_PER_TASK = 200_000
+
 
 class Tables:
     """Reads the tables of one folder, in batch or as streams, always with their declared schemas."""
@@ -54,7 +57,11 @@ class Tables:
         """Read for text-heavy work: a table too small to give most cores a split is shuffled across them."""
         rows = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+        splits = rows.rdd.getNumPartitions()
+        if splits * 2 > cores:
+            return rows
+        tasks = min(cores, self.location(name).size() // TEXT_BYTES_PER_TASK)
+        return rows.repartition(tasks) if tasks > splits else rows
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
         """A table directory as a stream of its files, oldest first, at most ``max_files`` per micro-batch."""

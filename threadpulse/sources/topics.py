@@ -25,6 +25,11 @@ def from_kafka(records: DataFrame) -> DataFrame:
     return records.selectExpr("offset AS msg_id", "topic", "partition AS shard", "timestamp AS arrived_at", "value AS payload")
 
 
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Messages in the columns of Spark's Kafka sink, each addressed to its topic and shard."""
+    return messages.selectExpr("topic", "shard AS partition", "string(msg_id) AS key", "payload AS value")
+
+
 def mark_text(ts: Column) -> Column:
     return F.concat(F.lit(f"{MARK}|"), ts.cast("string"))
 
@@ -58,9 +63,9 @@ def unreadable_messages(messages: DataFrame) -> DataFrame:
 
 
 def decode_topic(messages: DataFrame, topic: str) -> DataFrame:
-    """The event lines of one topic with their envelope, payload, typed fields and ``reason``."""
+    """The event lines of one topic with their envelope, typed fields and ``reason``; bad ones keep their payload."""
     lines = _triage(messages.where(F.col("topic") == topic)).where("fault IS NULL AND mark_ts IS NULL")
-    return decode(lines.select(*ENVELOPE, "payload", "line"), topic).drop("line")
+    return decode(lines.select(*ENVELOPE, "payload", "line"), topic).drop("line").withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))
 
 
 def valid_events(messages: DataFrame, topic: str) -> DataFrame:

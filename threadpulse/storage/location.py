@@ -43,6 +43,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def make_folder(self) -> Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self
