@@ -11,6 +11,7 @@ from threadpulse.operators.relational import union
 from threadpulse.session import concurrently
 from threadpulse.sources import files, topics
 from threadpulse.sources.records import EVENT_LAYOUTS
+from threadpulse.sources.tables import Tables
 from threadpulse.storage.location import Location, PathLike
 from threadpulse.storage.scratch import materialize
 
@@ -31,14 +32,16 @@ def _marks(spark: SparkSession, topic: str, origin: int, newest: int, shards: in
 
 def _in_time_order(messages: DataFrame) -> DataFrame:
     """Number the messages so that, on every shard, a mark follows all lines from before its time."""
-    return messages.orderBy("topic", "shard", "ts", F.desc("is_mark"), "line_id").select(
+    numbered = messages.orderBy("topic", "shard", "ts", F.desc("is_mark"), "line_id").select(
         F.monotonically_increasing_id().alias("msg_id"),
         "topic",
         "shard",
         F.timestamp_seconds("ts").alias("arrived_at"),
         F.col("line").cast("binary").alias("payload"),
         "is_mark",
+        F.concat_ws("-", "topic", "shard").alias("partition"),
     )
+    return numbered.sortWithinPartitions("partition", "msg_id")
 
 
 def publish_topics(
@@ -46,8 +49,8 @@ def publish_topics(
 ) -> dict[str, int]:
     """Publish every event line that has a valid time, unchanged, and return the number of lines per topic.
 
-    ``published/messages`` gets a folder per topic and shard in the layout of :mod:`threadpulse.sources.topics`;
-    lines without a time go to ``published/quarantine``. Both appear at once, and only once: a rerun changes
+    ``published`` gets the table ``topic_messages``, with a folder per topic and shard, which ingestion can read.
+    Lines without a time go to its ``quarantine``. Both appear at once, and only once: a rerun changes
     nothing, and is refused if the input is no longer the same.
     """
     lines = files.data_lines(files.DataFolder(spark, data_folder).lines(EVENT_LAYOUTS), *EVENT_LAYOUTS)
@@ -78,7 +81,7 @@ def publish_topics(
         with target.staged() as draft:
             concurrently(
                 spark,
-                lambda: (draft / "messages").write_table(_in_time_order(union([events, *marks])), ["topic", "shard"]),
+                lambda: Tables(spark, draft).location("topic_messages").write_table(_in_time_order(union([events, *marks])), ["partition"]),
                 lambda: (draft / "quarantine").write_table(untimed),
             )
             (draft / RECEIPT_FILE).write_json(receipt)
@@ -88,4 +91,4 @@ def publish_topics(
 
 
 def published_messages(spark: SparkSession, output_folder: PathLike) -> DataFrame:
-    return (Location(spark, output_folder) / "published" / "messages").read_table()
+    return Tables(spark, Location(spark, output_folder) / "published").location("topic_messages").read_table()

@@ -134,6 +134,21 @@ FROM points LEFT JOIN distances USING (post_id, x, y) LEFT JOIN thresholds USING
 UNION ALL SELECT 'center', cx, cy, n_points, 0 FROM centers
 """
 
+# Naming each row by its message id makes every row a post of its own.
+_ROW_POINTS = f"""
+WITH pe AS (SELECT * REPLACE (msg_id AS post_id), 0 AS ts FROM post_events), ce AS (FROM comment_events), {POINTS}
+SELECT post_id AS msg_id, x, y FROM points
+"""
+
+STREAM_SCORE_POSTS_SQL = f"""
+{_ONE_MODEL}
+SELECT msg_id, post_id, j AS center_no, {_DISTANCE} AS sq_dist,
+       coalesce(j IS NULL OR sq_dist >= threshold, false) AS unusual
+FROM ({_ROW_POINTS}) JOIN post_events USING (msg_id)
+LEFT JOIN (FROM centers JOIN thresholds USING (report_ts)) ON true
+QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY sq_dist, j) = 1
+"""
+
 SUSPICIOUS_PEOPLE_SQL = f"""
 {_COMPLETE}, {REPORT_MODELS}
 SELECT report_ts, person_id, count(*) AS n_posts, min(post_id) AS first_post_id, max(d) AS max_sq_dist

@@ -25,7 +25,8 @@ _roots: dict[tuple[str, str | None], str] = {}
 _roots_lock = threading.Lock()
 
 
-def _shared_folder(configured: str | None, master: str) -> str:
+def shared_folder(configured: str | None, master: str) -> str:
+    """The configured folder. Only a session on a single machine may fall back on its temporary folder."""
     if configured:
         return configured
     if master == "local" or master.startswith("local["):
@@ -40,7 +41,7 @@ def scratch_folder(spark: SparkSession) -> Location:
     key = (context.applicationId, configured)
     with _roots_lock:
         if key not in _roots:
-            shared = Location(spark, _shared_folder(configured, context.master))
+            shared = Location(spark, shared_folder(configured, context.master))
             _roots[key] = shared.make_temporary_folder("threadpulse").path
     return Location(spark, _roots[key]) / uuid.uuid4().hex
 

@@ -127,8 +127,8 @@ class Step:
         return versions.join(known.select(key), key, "anti")
 
     def is_due(self, schedule: Schedule) -> bool:
-        """Whether to publish: a report is complete, or the input has ended and the table must exist."""
-        return self.last or bool(schedule.times())
+        """Whether to publish: a report is complete, or this is the first step, which creates the tables."""
+        return self.number == 0 or self.tentative or bool(schedule.times())
 
     def publish(self, name: str, rows: DataFrame) -> None:
         self.job.output_log(name).append(rows, self.number)
