@@ -13,7 +13,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.ui.showConsoleProgress": "false",
         # A zone far from UTC shows that no result depends on it.
         "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -20,7 +20,7 @@ GAPS = [" ", " ", " ", ", ", "\t", "\u00a0", "\u3000", "! ", " 42 ", "-", " \U00
 BAD_FIELDS = [
     *("", " ", "x", "-5", "+7", "007", " 7", "7.0", "4294967296", "9" * 25, "٣"),
     *("2023-02-30T08:00:00Z", "2023-11-15T24:00:00Z", "2023-11-15 08:00:00Z", "2023-11-15T08:00:00", "2023-11-15"),
-    *("10.0.0.256", "10.0.0", "::1", "chrome", "Male", "[]", "[1,2]", " [4, 17] ", "[4, x]", "a|b"),
+    *("10.0.0.256", "10.0.0", "::1", "chrome", "Male", "[]", "[1,2]", " [4, 17] ", "[4, x]", "a|b", "7\r"),
     *('"', '"open', '"a|b"', '"say ""hi"""', 'in"side', '"closed"after', '""'),
 ]
 
@@ -174,7 +174,7 @@ def _file_lines(rng: random.Random, datasets: dict[str, list[dict]]) -> list[dic
 
 
 def _messages(rng: random.Random, topics: dict[str, list[dict]]) -> list[dict]:
-    junk = [None, b"", b"\xff\xfe", b"Watermark", b"Watermark|", b"Watermark|-5", b"Watermark|" + b"1" * 19, b"Watermark|7|x"]
+    junk = [None, b"", b"\xff\xfe", *(b"Watermark" + rest for rest in (b"", b"|", b"|-5", b"|" + b"1" * 19, b"|7|x"))]
     messages = []
     for topic, rows in topics.items():
         for row in rows:

@@ -28,7 +28,9 @@ def test_audience_estimates(spark, sample_folder):
 
 
 def test_audience_estimates_of_large_posts(spark):
-    log = spark.range(600_000).selectExpr("id div 100 AS ts", "id % 3 AS post_id", "id % 150001 AS person_id", "'like' AS kind")
+    log = spark.range(600_000).selectExpr(
+        "id div 100 AS ts", "id % 3 AS post_id", "id % 150001 AS person_id", "'like' AS kind"
+    )
     schedule = Schedule(300, 6000, 300)
     exact = activity.engaged_users(log, schedule)
     assert_close_counts(by_key(activity.engaged_users_approx(log, schedule)), by_key(exact))

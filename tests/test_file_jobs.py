@@ -109,7 +109,8 @@ def test_the_event_log_takes_each_file_once(spark, data, tmp_path):
 def test_graph_loads_merge_by_id(spark, data, tmp_path):
     cli.main(["load-graph", "--data", str(data), "--output", str(tmp_path / "graph")], spark)
     store = VersionedTables(spark, tmp_path / "graph")
-    assert_rows(store.read("quarantine").select("line", "reason"), [("5|broken", "field_count"), ("4|5|", "unknown_left")])
+    quarantined = store.read("quarantine").select("line", "reason")
+    assert_rows(quarantined, [("5|broken", "field_count"), ("4|5|", "unknown_left")])
     write(data, "tables/person.csv", person(6, ""), person(9, "Cy"))
     write(data, "tables/person_knows_person.csv", "5|9")
     for _ in range(2):
@@ -135,8 +136,9 @@ def test_suggestions_for_chosen_people(spark, data, tmp_path):
 
 def test_publishing_happens_once(spark, data, tmp_path):
     for _ in range(2):
-        assert publishing.publish_topics(spark, data, tmp_path / "out", shards=2) == {"posts": 1, "comments": 1, "likes": 3}
-    shard = publishing.published_messages(spark, tmp_path / "out").where("topic = 'likes' AND shard = 0").orderBy("msg_id")
+        published = publishing.publish_topics(spark, data, tmp_path / "out", shards=2)
+        assert published == {"posts": 1, "comments": 1, "likes": 3}
+    shard = publishing.published_messages(spark, tmp_path / "out").where("partition = 'likes-0'").orderBy("msg_id")
     payloads = [row.payload.decode() for row in shard.collect()]
     assert payloads == ["Watermark|0", "Watermark|300", "Watermark|600", f"5|1|{at('00:12')}", f"8|1|{at('00:20')}"]
     with pytest.raises(FileExistsError):
@@ -146,7 +148,8 @@ def test_publishing_happens_once(spark, data, tmp_path):
 def test_every_timed_line_and_mark_is_published_on_four_shards(spark, odd_folder):
     published = file_plans.publish_topics(spark, odd_folder)
     assert_rows(published.drop("shard"), duck(odd_folder, PUBLISHED_PAYLOADS_SQL))
-    spread = published.groupBy("topic", F.expr("IF(is_mark, ts, NULL)")).agg(F.sort_array(F.collect_set("shard")).alias("on"))
+    shards = F.sort_array(F.collect_set("shard"))
+    spread = published.groupBy("topic", F.expr("IF(is_mark, ts, NULL)")).agg(shards.alias("on"))
     assert_rows(spread.select("on").distinct(), [((0, 1, 2, 3),)])
 
 

@@ -9,8 +9,8 @@ import pytest
 
 from tests.support import assert_rows, bag, duck
 from threadpulse.operators import follow
-from threadpulse.operators.graph import SocialGraph
-from threadpulse.operators.overlap import Limits, Overlaps, shared_group_counts
+from threadpulse.operators.graph import Limits, SocialGraph
+from threadpulse.operators.overlap import Overlaps, shared_group_counts
 from threadpulse.operators.score_weights import fit_score_weights
 from threadpulse.plans.graph import follow_score_fit
 from threadpulse.plans.graph_sql import OVERLAP_HISTOGRAM_SQL

@@ -1,6 +1,7 @@
 import pytest
 
 from tests.support import Crash, assert_rows
+from threadpulse.session import concurrently
 from threadpulse.storage import scratch
 from threadpulse.storage.tables import BatchLog, StateLog, VersionedTables
 
@@ -10,6 +11,15 @@ def test_scratch_tables_live_in_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_releases_its_own_scratch_tables_and_no_others(spark):
+    kept = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark):
+        (folder,) = concurrently(spark, lambda: scratch.scratch_folder(spark).make_folder())
+        assert folder.exists()
+    assert not folder.exists()
+    assert_rows(scratch.materialize(kept), [(0,)])
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_machine_local_scratch_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -17,6 +17,7 @@ from threadpulse.storage.location import Location
 from threadpulse.streaming.ingest import TopicIngest
 from threadpulse.streaming.ordering import EventOrderer
 from threadpulse.streaming.post_stats import PostExpiry, PostStats, ProvisionalPostStats
+from threadpulse.streaming.settled import END_OF_INPUT, Clock
 from threadpulse.streaming.threads import CommentDeduplicator, ReplyLinker
 from threadpulse.streaming.unusual_activity import PointCounter, UnusualActivity
 from threadpulse.streaming.who_to_follow import WhoToFollow
@@ -87,7 +88,7 @@ def saboteur():
 
 @pytest.fixture(scope="module")
 def battered_jobs(spark, odd_folder, saboteur, tmp_path_factory):
-    """Every job, fed in uneven deliveries and killed again and again. They run side by side to save time."""
+    """Every job, fed in uneven deliveries, killed again and again, and robbed of the state it calls obsolete."""
     archive = Tables(spark, odd_folder)
 
     def batter(job_type, work):
@@ -105,7 +106,10 @@ def battered_jobs(spark, odd_folder, saboteur, tmp_path_factory):
             for name in names:
                 add_file(work / "input", name, parts[name][number])
             kills += saboteur.kill_and_rerun(work, at_write, lambda last=number == DELIVERIES - 1: new_job().run(last))
-        assert kills >= 2
+            for folder in new_job().obsolete_state():
+                for file in Path(folder).glob("*.parquet"):
+                    file.write_bytes(b"unreadable on purpose")
+        assert kills >= 2 and new_job().obsolete_state()
         return new_job()
 
     with ThreadPoolExecutor(len(JOBS)) as pool:
@@ -128,7 +132,12 @@ def test_late_rows_go_to_the_side_table(battered_jobs, odd_folder):
 def test_plots_account_for_every_point_of_every_model(battered_jobs):
     job = battered_jobs[UnusualActivity].result()
     expected = [
-        (model.report_ts, sum(center.n_points for center in model.centers), model.n_points - model.n_outliers, model.n_outliers)
+        (
+            model.report_ts,
+            sum(center.n_points for center in model.centers),
+            model.n_points - model.n_outliers,
+            model.n_outliers,
+        )
         for model in job.read("models").where("fitted").collect()
     ]
     plotted = job.read("plots").groupBy("report_ts").pivot("point_type", ["center", "normal", "outlier"])
@@ -136,6 +145,19 @@ def test_plots_account_for_every_point_of_every_model(battered_jobs):
     assert_rows(plotted.sum("n_points").fillna(0), expected)
 
 
+def test_the_clock_follows_the_slowest_input_and_never_passes_the_newest_event():
+    def advance(clock, post, like, latest=None, allowance=300):
+        seen = {"post": post, "like": like, "origin": 10, "latest": latest, END_OF_INPUT: 0}
+        return clock.advance(seen, ["post", "like"], allowance)
+
+    waiting = advance(Clock(), post=5000, like=None, latest=4900)
+    assert waiting.settled_before == Clock().settled_before
+    assert advance(waiting, post=None, like=910).settled_before == 610
+    assert advance(waiting, post=None, like=909).settled_before == 310
+    assert advance(waiting, post=None, like=910, allowance=900).settled_before == 10
+    assert advance(waiting, post=99_000, like=99_000).settled_before == 5110
+
+
 def event(created_at, arrived_at, **columns):
     return {"person_id": 1, "created_at": created_at, "arrived_at": arrived_at, **columns}
 
@@ -144,7 +166,7 @@ def test_early_figures_are_revised_and_then_finished(spark, tmp_path):
     job = ProvisionalPostStats(spark, tmp_path, tmp_path / "output", tmp_path / "state")
 
     def counts():
-        return job.current().where("report = 'counts'").select("report_ts", "post_id", "n_comments", "n_replies", "is_final")
+        return job.current().where("report = 'counts'").drop("report", "n_people")
 
     add_rows(tmp_path, "post_events", [event(0, 5, msg_id=1, post_id=1), event(2000, 2001, msg_id=2, post_id=2)])
     add_rows(tmp_path, "comment_events", [event(2050, 2051, msg_id=1, comment_id=8, reply_to_comment_id=7)])

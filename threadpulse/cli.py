@@ -33,6 +33,7 @@ OPTIONS = {
     "--shards": {"type": int, "default": defaults.TOPIC_SHARDS, "help": "shards per topic"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look for input this often, such as '1 minute'"},
     "--max-files": {"type": int, "help": "new files per input and micro-batch"},
+    "--slack": {"type": int, "default": 0, "help": "seconds by which input files may be out of arrival order"},
     "--finish": {"action": "store_true", "help": "the input has ended for good: complete the open reports"},
     "--kafka": {"metavar": "BROKERS", "help": "Kafka bootstrap servers; needs Spark's Kafka connector"},
     "--capture": {"help": "folder whose table topic_messages stands in for the topics"},
@@ -60,6 +61,7 @@ def _continuous_job(spark: SparkSession, args: argparse.Namespace) -> SettledStr
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute one of the three reports continuously from typed event tables."""
     job = _continuous_job(spark, args)
+    job.delivery_slack = args.slack
     if args.every:
         job.start(args.every, args.max_files).awaitTermination()
     else:
@@ -111,7 +113,7 @@ def parser() -> argparse.ArgumentParser:
 
     folders = ("--input", "--output", "--state")
     add(report, "task", "--data", "--output", "--records", "--people", "--seed")
-    add(stream, "task", *folders, "--people", "--seed", "--max-files", one_of=("--every", "--finish"))
+    add(stream, "task", *folders, "--people", "--seed", "--max-files", "--slack", one_of=("--every", "--finish"))
     add(ingest, "--output", "--state", "--every", one_of=("--kafka", "--capture"), required=True)
     add(publish, "--data", "--output", "--records", "--shards")
     add(load_events, "--data", "--output")

@@ -59,6 +59,11 @@ class Grid:
         return self.after(ts - 1)
 
 
+def tick_grid(origin: int | None) -> Grid:
+    """The ticks that count from the earliest post, or from the epoch if there is no post."""
+    return Grid(origin or 0, defaults.TICK)
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Report times from ``first`` through ``last``; there are none if ``last`` is the smaller."""
@@ -100,7 +105,7 @@ class Calendar:
 
     @property
     def ticks(self) -> Grid:
-        return Grid(self.origin or 0, defaults.TICK)
+        return tick_grid(self.origin)
 
     def reports(self, anchor: int | None, period: int) -> Schedule:
         """The reports at ``anchor + k * period`` for k >= 1."""

@@ -50,9 +50,9 @@ def load_event_log(spark: SparkSession, data_folder: PathLike, output_folder: Pa
         decoded = decode_once(files.number_lines(text), EVENT_LAYOUTS)
 
         def append_by_day(dataset: str) -> None:
+            rows = _typed(decoded[dataset]).withColumn("event_day", utc_day(created_ts()))
             # Rebalancing gives each day few files, and still splits a day that is too large for one task.
-            rows = _typed(decoded[dataset]).withColumn("event_day", utc_day(created_ts())).hint("rebalance", "event_day")
-            BatchLog(spark, output / dataset).append(rows, number, partition_by=["event_day"])
+            BatchLog(spark, output / dataset).append(rows.hint("rebalance", "event_day"), number, ["event_day"])
 
         concurrently(
             spark,
@@ -61,7 +61,7 @@ def load_event_log(spark: SparkSession, data_folder: PathLike, output_folder: Pa
         )
 
     writer = DataFolder(spark, data_folder).new_files(EVENT_LAYOUTS).writeStream.foreachBatch(store)
-    writer.option("checkpointLocation", (output / "_checkpoint").path).trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=(output / "_checkpoint").path).awaitTermination()
 
 
 def event_log_summary(spark: SparkSession, output_folder: PathLike) -> DataFrame:
@@ -70,7 +70,7 @@ def event_log_summary(spark: SparkSession, output_folder: PathLike) -> DataFrame
     loaded = [
         BatchLog(spark, output / dataset)
         .read()
-        .select(F.lit(dataset).alias("dataset"), F.col("event_day").cast("string"), created_ts().alias("ts"), "person_id")
+        .selectExpr(f"'{dataset}' AS dataset", "string(event_day)", "unix_seconds(created_at) AS ts", "person_id")
         for dataset in EVENT_LAYOUTS
     ]
     rejected = BatchLog(spark, output / "quarantine").read().selectExpr("dataset", "'rejected' AS event_day")

@@ -21,7 +21,9 @@ def load_model(spark: SparkSession, folder: PathLike) -> Model:
     return Model.from_row(VersionedTables(spark, folder).read("model").first())
 
 
-def refit_reports(batches: DataFrame, schedule: Schedule, folder: PathLike, detector: Detector = Detector()) -> DataFrame:
+def refit_reports(
+    batches: DataFrame, schedule: Schedule, folder: PathLike, detector: Detector = Detector()
+) -> DataFrame:
     """Fit and store the model of every scheduled report after the last stored one, and return all stored models.
 
     The chain continues from the stored centers, so stopping and resuming gives the models of an unbroken run.

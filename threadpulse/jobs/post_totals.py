@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.defaults import TICK
-from threadpulse.functions.time import Grid, created_ts
+from threadpulse.functions.time import Grid, created_ts, tick_grid
 from threadpulse.operators import activity
 from threadpulse.operators.history import History
-from threadpulse.operators.relational import keep_first, keep_last, prefilter, union
+from threadpulse.operators.relational import keep_first, keep_last, prefilter, union, without_keys
 from threadpulse.operators.threads import linked_comments, resolve_threads
 from threadpulse.session import concurrently
 from threadpulse.storage.location import Location
@@ -44,7 +44,7 @@ class PostTotals:
         ledger = self._ledger()
         if load_id in ledger["loads"]:
             return False
-        origin = min((ts for ts in (ledger["origin"], load.calendar.origin) if ts is not None), default=None)
+        origin = min((ts for ts in (ledger["origin"], load.origin) if ts is not None), default=None)
         # An earlier first post can shift every tick boundary, and with it any link.
         ticks_moved = ledger["origin"] is not None and (ledger["origin"] - origin) % TICK != 0
         with self.store.next_version() as draft:
@@ -52,14 +52,16 @@ class PostTotals:
             concurrently(
                 draft.spark,
                 lambda: write_tables(draft, posts=load.post_times(), likes=likes),
-                lambda: self._relink(draft, load, len(ledger["loads"]), Grid(origin or 0, TICK), ticks_moved),
+                lambda: self._relink(draft, load, len(ledger["loads"]), tick_grid(origin), ticks_moved),
             )
             (draft / "totals").write_table(self._totals(draft))
             (draft / LEDGER_FILE).write_json({"loads": [*ledger["loads"], load_id], "origin": origin})
         return True
 
     def _ledger(self) -> dict:
-        return (self.store.current() / LEDGER_FILE).read_json() if self.store.exists() else {"loads": [], "origin": None}
+        if not self.store.exists():
+            return {"loads": [], "origin": None}
+        return (self.store.current() / LEDGER_FILE).read_json()
 
     def _log(self, name: str) -> DataFrame:
         return self.store.read_all_versions(name)
@@ -98,7 +100,8 @@ class PostTotals:
             posts = keep_first(union([posts, prefilter(self._log("posts"), answered, "post_id")]), "post_id", ["ts"])
             parents = keep_last(prefilter(self._log("comments"), answered, "comment_id"), "comment_id", ["load_no"])
             settled = parents.join(comments, "comment_id", "anti")
-        links = resolve_threads(comments, posts, ticks, settled).select("comment_id", "post_id", "is_reply", "is_direct")
+        threads = resolve_threads(comments, posts, ticks, settled)
+        links = threads.select("comment_id", "post_id", "is_reply", "is_direct")
         changed = comments.join(links, "comment_id").where("NOT (same_version AND post_id <=> old_post_id)")
         (draft / "comments").write_table(changed.drop("same_version").withColumn("load_no", F.lit(load_no)))
 
@@ -107,7 +110,7 @@ class PostTotals:
         likes, comments = (draft / "likes").read_table(), (draft / "comments").read_table()
         if not self.store.exists():
             return activity.post_totals(activity.interactions(likes, linked_comments(comments)))
-        touched = union([likes.select("post_id"), comments.selectExpr("explode(array(post_id, old_post_id)) AS post_id")])
+        touched = union([likes.select("post_id"), comments.selectExpr("stack(2, post_id, old_post_id) AS post_id")])
         affected = materialize(touched.distinct())
         logged = union([self._log("comments"), comments])
         ever_on_them = prefilter(logged, prefilter(logged, affected, "post_id"), "comment_id")
@@ -116,4 +119,4 @@ class PostTotals:
             linked_comments(keep_last(ever_on_them, "comment_id", ["load_no"])),
         )
         recomputed = activity.post_totals(log).join(affected, "post_id", "semi")
-        return union([self.read().join(affected, "post_id", "anti"), recomputed])
+        return union([without_keys(self.read(), affected, "post_id"), recomputed])

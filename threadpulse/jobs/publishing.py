@@ -45,7 +45,11 @@ def _in_time_order(messages: DataFrame) -> DataFrame:
 
 
 def publish_topics(
-    spark: SparkSession, data_folder: PathLike, output_folder: PathLike, shards: int = TOPIC_SHARDS, limit: int | None = None
+    spark: SparkSession,
+    data_folder: PathLike,
+    output_folder: PathLike,
+    shards: int = TOPIC_SHARDS,
+    limit: int | None = None,
 ) -> dict[str, int]:
     """Publish every event line that has a valid time, unchanged, and return the number of lines per topic.
 
@@ -56,8 +60,8 @@ def publish_topics(
     lines = files.data_lines(files.DataFolder(spark, data_folder).lines(EVENT_LAYOUTS), *EVENT_LAYOUTS)
     if limit is not None:
         lines = files.first_records(lines, limit)
-    ts = F.unix_seconds(fields.instant(F.col("third_field")))
-    timed = materialize(lines.withColumn("third_field", F.expr("split_part(line, '|', 3)")).select(*lines.columns, ts.alias("ts")))
+    time_texts = lines.withColumn("ts", F.expr("split_part(line, '|', 3)"))
+    timed = materialize(time_texts.withColumn("ts", F.unix_seconds(fields.instant(F.col("ts")))))
     per_topic = timed.groupBy("dataset").agg(
         F.count("ts").alias("n_lines"),
         F.expr("min_by(ts, line_id) FILTER (WHERE ts IS NOT NULL) AS first_ts"),
@@ -78,10 +82,11 @@ def publish_topics(
             "dataset AS topic", f"int(pmod(line_id, {shards})) AS shard", "line", "false AS is_mark", "ts", "line_id"
         )
         untimed = files.rejected_lines([timed.withColumn("reason", F.expr("nvl2(ts, NULL, 'created_at')"))])
+        messages = _in_time_order(union([events, *marks]))
         with target.staged() as draft:
             concurrently(
                 spark,
-                lambda: Tables(spark, draft).location("topic_messages").write_table(_in_time_order(union([events, *marks])), ["partition"]),
+                lambda: Tables(spark, draft).location("topic_messages").write_table(messages, ["partition"]),
                 lambda: (draft / "quarantine").write_table(untimed),
             )
             (draft / RECEIPT_FILE).write_json(receipt)

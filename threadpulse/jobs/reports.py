@@ -39,7 +39,9 @@ def post_stats(history: History) -> dict[str, DataFrame]:
     log, calendar = history.interactions(distinct=False), history.calendar
     changes = activity.total_steps(log, activity.audience(log), calendar.ticks)
     states, first_interaction = concurrently(
-        log.sparkSession, lambda: materialize(activity.timeline(changes, activity.TOTALS)), lambda: history.first_interaction
+        log.sparkSession,
+        lambda: materialize(activity.timeline(changes, activity.TOTALS)),
+        lambda: history.first_interaction,
     )
     return activity.post_stats(states, calendar.counts_reports(), calendar.engaged_reports(first_interaction))
 
@@ -112,7 +114,8 @@ def run_task(
     else:
         history = History(*(typed[dataset] for dataset in EVENT_LAYOUTS))
         graph = SocialGraph.of(*(typed[dataset] for dataset in GRAPH_DATASETS))
-        reports = {"recommendations": follow.suggestion_lists(*follow_inputs(history, graph, people_table(spark, people)))}
+        forums, shortlists = follow_inputs(history, graph, people_table(spark, people))
+        reports = {"recommendations": follow.suggestion_lists(forums, shortlists)}
         for dataset, owner in files.EDGE_OWNERS.items():
             decoded[dataset] = files.check_left_ends(decoded[dataset], dataset, typed[owner])
     store = VersionedTables(spark, output_folder)

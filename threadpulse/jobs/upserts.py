@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadpulse.functions.time import is_late
 from threadpulse.operators import activity, threads
 from threadpulse.operators.history import History
-from threadpulse.operators.relational import keep_last, union
+from threadpulse.operators.relational import keep_last, split_by_keys, union, without_keys
 from threadpulse.storage.scratch import materialize, materialize_measuring
 from threadpulse.storage.tables import VersionedTables
 
@@ -17,8 +17,8 @@ COUNTS_KEY = ["report_ts", "post_id"]
 
 def upsert_persons(load: DataFrame, store: VersionedTables) -> None:
     """Merge a load into ``persons``. An id's greatest ``line_id`` wins, so loads may come in any order, or twice."""
-    rows = union([store.read("persons"), load]) if store.exists() else load
-    store.replace(persons=keep_last(rows, "person_id", ["line_id"]))
+    touched, untouched = split_by_keys(store.read("persons") if store.exists() else load.limit(0), load, "person_id")
+    store.replace(persons=union([untouched, keep_last(union([touched, load]), "person_id", ["line_id"])]))
 
 
 def store_links(history: History, store: VersionedTables) -> None:
@@ -60,7 +60,7 @@ def count_corrections(published: DataFrame, complete: DataFrame) -> DataFrame:
 def apply_corrections(counts: DataFrame, corrections: DataFrame) -> DataFrame:
     """Corrections carry whole rows, not differences, so applying them again changes nothing."""
     corrected = corrections.where("change_type <> 'delete'").select(*counts.columns)
-    return union([counts.join(corrections, COUNTS_KEY, "anti"), corrected])
+    return union([without_keys(counts, corrections, *COUNTS_KEY), corrected])
 
 
 def backfill_counts(history: History, store: VersionedTables) -> None:

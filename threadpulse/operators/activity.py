@@ -157,8 +157,8 @@ def _sliding_sums(spans: DataFrame, schedule: Schedule, *measures: str) -> DataF
     Reports at which the first measure is zero are left out.
     """
     added = ", ".join(measures)
-    removed = ", ".join(f"-{name} AS {name}" for name in measures)
-    ends = spans.selectExpr("post_id", f"inline(array(struct(enter AS tick, {added}), struct(leave AS tick, {removed})))")
+    removed = ", ".join(f"-{name}" for name in measures)
+    ends = spans.selectExpr("post_id", f"stack(2, enter, {added}, leave, {removed}) AS (tick, {added})")
     changes = ends.groupBy("post_id", "tick").agg(*(F.sum(name).alias(name) for name in measures))
     reports = schedule.between(F.col("tick"), F.col("next_tick"))
     states = timeline(changes, measures).where(F.col(measures[0]) > 0)
@@ -234,7 +234,10 @@ def active_post_gauge(log: DataFrame, ticks: Schedule, window: int = STATS_WINDO
     moves = (
         state_changes(steps(log, ticks.grid), ticks.grid, window)
         .groupBy("tick_ts")
-        .agg(F.expr("count_if(new_state = 'active') AS n_started"), F.expr("count_if(new_state = 'expired') AS n_expired"))
+        .agg(
+            F.expr("count_if(new_state = 'active') AS n_started"),
+            F.expr("count_if(new_state = 'expired') AS n_expired"),
+        )
     )
     # One row per tick reaches this window, whatever the traffic.
     n_active = F.expr("sum(n_started - n_expired)").over(Window.orderBy("tick_ts"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from threadpulse.operators.relational import union
 from threadpulse.storage.scratch import materialize_measuring
 
-# A working set of at most BROADCAST_ROWS rows (four numbers each) is broadcast. Following a pointer then costs
-# no shuffle, so one pass follows BROADCAST_HOPS of them. Larger sets take one hop per pass, by a shuffle join.
+# Up to BROADCAST_ROWS targets (four numbers each) are broadcast. Following a pointer then costs no shuffle, so
+# one pass follows BROADCAST_HOPS of them. More targets are followed one hop per pass, by a shuffle join.
 BROADCAST_ROWS = 1_000_000
 BROADCAST_HOPS = 7
 
@@ -22,7 +22,8 @@ BROADCAST_HOPS = 7
 def _follow(movers: DataFrame, targets: DataFrame, small: bool) -> tuple[DataFrame, list[str]]:
     """Join ``movers``, aliased ``start``, to successive targets of their pointer. Returns the hops' aliases."""
     hops = [f"hop{number}" for number in range(BROADCAST_HOPS if small else 1)]
-    targets = F.broadcast(targets) if small else targets
+    # With an exchange of its own on each side, adaptive execution can split the children of one popular parent.
+    targets = F.broadcast(targets) if small else targets.hint("rebalance")
     path = movers.alias("start")
     for previous, hop in zip(["start", *hops], hops):
         path = path.join(targets.alias(hop), F.expr(f"{hop}.node = {previous}.up"), "left")
@@ -37,18 +38,19 @@ def inherit_labels(nodes: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> Da
     ``up`` is null unless the node lies on or below a cycle, in which case it has no label.
     """
     payload = [name for name in nodes.columns if name not in ("up", "label")]
-    measures = {
-        "rows": F.count("*"),
-        "open": F.count("up"),
-        "deepest": F.expr("max(CASE WHEN up IS NULL THEN depth END)"),
-    }
+    measures = {"open": F.count("up"), "deepest": F.expr("max(IF(up IS NULL, depth, NULL))")}
     work, size = materialize_measuring(nodes.selectExpr("*", "1L AS depth", "false AS delivered"), **measures)
     finished, reach = [], 1
     # Depths have no gaps: once no settled node is as deep as the pointers reach, only cycles are still open.
     while size["open"] and size["deepest"] == reach:
-        settled, movers = work.where("up IS NULL"), work.where("up IS NOT NULL")
-        finished.append(settled.where("NOT delivered"))
-        path, hops = _follow(movers, work.select("node", "up", "label", "depth"), size["rows"] <= broadcast_rows)
+        finished.append(work.where("up IS NULL AND NOT delivered"))
+        movers = work.where("up IS NOT NULL")
+        # Only nodes that are pointed at can be passed, and there are no more of them than pointers.
+        small = size["open"] <= broadcast_rows
+        pointers = movers.selectExpr("up AS node")
+        targets = work.select("node", "up", "label", "depth")
+        targets = targets.join(F.broadcast(pointers) if small else pointers.distinct(), "node", "semi")
+        path, hops = _follow(movers, targets, small)
         moved = path.selectExpr(
             *(f"start.{name}" for name in payload),
             f"{hops[-1]}.up",
@@ -56,10 +58,8 @@ def inherit_labels(nodes: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> Da
             f"start.depth + {' + '.join(f'coalesce({hop}.depth, 0)' for hop in hops)} AS depth",
             "false AS delivered",
         )
-        still_needed = settled.join(movers.selectExpr("up AS node").distinct(), "node", "semi")
-        work, size = materialize_measuring(
-            union([moved, still_needed.selectExpr("node", "label", "depth", "true AS delivered")]), **measures
-        )
+        still_needed = targets.where("up IS NULL").selectExpr("*", "true AS delivered")
+        work, size = materialize_measuring(union([moved, still_needed]), **measures)
         reach *= len(hops) + 1
     return union([*finished, work.where("NOT delivered")]).drop("delivered")
 

@@ -56,8 +56,9 @@ def joint_frontier(marks: DataFrame, shards: DataFrame) -> DataFrame:
         .groupBy(F.coalesce("clock", F.lit(_NO_CLOCK)).alias("frontier_ts"))
         .agg(F.max("left_at").alias("left_at"))
     )
+    value = F.col("frontier_ts")
     return (
-        max_before(values, "reached_at", F.col("left_at"), keys=[], order=F.col("frontier_ts"), block_bits=VALUE_BLOCK_BITS)
+        max_before(values, "reached_at", F.col("left_at"), keys=[], order=value, block_bits=VALUE_BLOCK_BITS)
         .where("reached_at < left_at")
         .select("frontier_ts", F.unix_seconds(F.timestamp_micros("reached_at")).alias("reached_ts"))
         .withColumn("lag_s", F.col("reached_ts") - F.col("frontier_ts"))

@@ -8,6 +8,7 @@ forums are among the best five of each.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from threadpulse.defaults import FOLLOW_WINDOW, SUGGESTIONS
 from threadpulse.functions.time import Schedule
 from threadpulse.operators import activity
-from threadpulse.operators.graph import SocialGraph
-from threadpulse.operators.overlap import GROUP, PAIR, Limits, Overlaps
+from threadpulse.operators.graph import GROUP, PAIR, Limits, SocialGraph
+from threadpulse.operators.overlap import Overlaps
 from threadpulse.operators.relational import lookup, prefilter, top_k, union
 from threadpulse.storage.scratch import materialize
 
@@ -28,7 +29,8 @@ SCORE_PARTS = ("n_forums", "n_friends", "score")
 
 def _best(pairs: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     scored = pairs.withColumn("score", F.col("n_forums") + F.col("n_friends"))
-    return top_k(scored, keys, [F.desc("score"), "candidate_id"], k).select(*keys, "rank_no", "candidate_id", *SCORE_PARTS)
+    ranked = top_k(scored, keys, [F.desc("score"), "candidate_id"], k)
+    return ranked.select(*keys, "rank_no", "candidate_id", *SCORE_PARTS)
 
 
 def _strangers(pairs: DataFrame, graph: SocialGraph, people: DataFrame) -> DataFrame:
@@ -41,7 +43,9 @@ def engagements(log: DataFrame, people: DataFrame) -> DataFrame:
     return activity.audience(lookup(log, people, "person_id", "semi")).drop("last_ts")
 
 
-def active_engagements(changes: DataFrame, engaged: DataFrame, schedule: Schedule, window: int = FOLLOW_WINDOW) -> DataFrame:
+def active_engagements(
+    changes: DataFrame, engaged: DataFrame, schedule: Schedule, window: int = FOLLOW_WINDOW
+) -> DataFrame:
     """Per report, the earlier engagements whose post is active according to its steps (``changes``)."""
     active = activity.at_reports(activity.timeline(changes), schedule, window)
     return (
@@ -105,7 +109,7 @@ def recommendations(forums: DataFrame, lists: DataFrame, k: int = SUGGESTIONS) -
 
 def suggestion_lists(forums: DataFrame, lists: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     """One row per report and person with an active post, whose ranked list ``recommended`` may be empty."""
-    ranked = recommendations(forums, lists, k).selectExpr("report_ts", "person_id", "struct(rank_no, candidate_id) AS pick")
+    ranked = recommendations(forums, lists, k).withColumn("pick", F.struct("rank_no", "candidate_id"))
     return (
         union([ranked, forums.select("report_ts", "person_id")])
         .groupBy("report_ts", "person_id")
@@ -160,8 +164,9 @@ def recommend_everyone(
 
 def holdout_recall(graph: SocialGraph, k: int = SUGGESTIONS, folds: int = 10) -> DataFrame:
     """Hide one friendship in ``folds``, both directions together, and count those found again at each rank."""
-    is_hidden = F.expr(f"person_id <> friend_id AND (pmod(person_id, {folds}) + pmod(friend_id, {folds})) % {folds} = 0")
-    suggested = recommend_everyone(SocialGraph(graph.people, graph.memberships, graph.friendships.where(~is_hidden)), k=k)
+    fold = F.expr(f"(pmod(person_id, {folds}) + pmod(friend_id, {folds})) % {folds}")
+    is_hidden = (fold == 0) & (F.col("person_id") != F.col("friend_id"))
+    suggested = recommend_everyone(replace(graph, friendships=graph.friendships.where(~is_hidden)), k=k)
     hidden = graph.friendships.where(is_hidden).selectExpr("person_id", "friend_id AS candidate_id", "true AS hidden")
     ranks = graph.people.sparkSession.range(1, k + 1, numPartitions=1).selectExpr("int(id) AS rank_no")
     # Hidden pairs that were not suggested form a group without a rank, so these windows see k + 1 rows.

@@ -12,6 +12,24 @@ from threadpulse.operators.relational import keep_last, lookup, union
 from threadpulse.session import concurrently
 from threadpulse.storage.scratch import materialize
 
+GROUP = ("is_forum", "group_id")
+PAIR = ("person_id", "candidate_id")
+
+
+@dataclass(frozen=True)
+class Limits:
+    """Sizes at which graph operators change their method. They affect the cost, never the result.
+
+    A group with more than ``group_size`` members is a hub. The pairs of a person in more than ``person_groups``
+    groups are spread over all tasks. A profile of up to ``profile_hubs`` hubs is expanded to all its subsets;
+    wider ones are compared with the other distinct profiles, in ``lanes`` tasks per hub.
+    """
+
+    group_size: int = 2000
+    person_groups: int = 1000
+    profile_hubs: int = 8
+    lanes: int = 32
+
 
 def known_edges(edges: DataFrame, owners: DataFrame, left: str, right: str) -> DataFrame:
     """The distinct edges whose ``left`` end occurs in ``owners``. The right end need not be known."""

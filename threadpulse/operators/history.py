@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.functions.time import Calendar, created_ts
+from threadpulse.functions.time import Calendar, Grid, created_ts, tick_grid
 from threadpulse.operators import activity
 from threadpulse.operators.relational import first_versions, union
 from threadpulse.operators.threads import first_comments, linked_comments, resolve_threads
@@ -33,10 +33,18 @@ class History:
         streams = {"post": self.posts, "comment": self.comments, "like": self.likes}
         return union(rows.select(F.lit(name).alias("event_type"), *columns) for name, rows in streams.items())
 
+    @cached_property
+    def origin(self) -> int | None:
+        """The time of the earliest post, from which ticks count."""
+        return self.posts.agg(F.min(created_ts())).first()[0]
+
+    @property
+    def ticks(self) -> Grid:
+        return tick_grid(self.origin)
+
     @cached_property
     def calendar(self) -> Calendar:
-        origin = F.min(F.when(F.col("event_type") == "post", created_ts()))
-        return Calendar(*self.events("created_at").agg(origin, F.max(created_ts())).first())
+        return Calendar(self.origin, self.events("created_at").agg(F.max(created_ts())).first()[0])
 
     def first_posts(self, *columns: str) -> DataFrame:
         """``post_id``, ``msg_id``, ``ts`` and the named columns of each post's first version."""
@@ -47,7 +55,7 @@ class History:
 
     @cached_property
     def threads(self) -> DataFrame:
-        return resolve_threads(first_comments(self.comments), self.post_times(), self.calendar.ticks)
+        return resolve_threads(first_comments(self.comments), self.post_times(), self.ticks)
 
     def interactions(self, distinct: bool = True) -> DataFrame:
         likes = self.likes.withColumn("ts", created_ts())

@@ -75,8 +75,12 @@ class Detector:
             start[: len(survivors)] = survivors
         return start
 
-    def cluster(self, lattice: kmeans.Lattice, previous: Model | None = None, report_ts: int | None = None) -> kmeans.Clusters:
-        return kmeans.fit(lattice.xy, lattice.weights, self._start(previous, report_ts)).covering(self.min_cluster_points)
+    def cluster(
+        self, lattice: kmeans.Lattice, previous: Model | None = None, report_ts: int | None = None
+    ) -> kmeans.Clusters:
+        """The centers that cover enough points, fitted from those of the previous model."""
+        clusters = kmeans.fit(lattice.xy, lattice.weights, self._start(previous, report_ts))
+        return clusters.covering(self.min_cluster_points)
 
     def model(self, lattice: kmeans.Lattice, clusters: kmeans.Clusters, report_ts: int | None = None) -> Model:
         """Complete fitted centers with the outlier threshold of the points around them."""

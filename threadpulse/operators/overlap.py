@@ -1,53 +1,22 @@
 """What people have in common, across the whole graph: shared forums and common friends.
 
-Both are co-membership in a group (see :meth:`SocialGraph.ties`), and a group of m people holds m * m pairs.
-To stay exact without paying that for large groups, the groups are treated in two ways:
-
-* A *small* group has a bounded member list. Each member is sent that list, and counts who turns up how often.
-* A *hub* is never paired up. People are described by their *profile*, the hubs they are in, and questions
-  about the pairs that share only hubs are answered per *circle*, a set of hubs with the people in all of them.
+Both are co-membership in a group (see :meth:`SocialGraph.ties`), and a group of m people holds m * m pairs. A
+small group has a bounded member list: each member is sent that list, and counts who turns up how often. Larger
+groups are left to :mod:`threadpulse.operators.hubs`, which accounts for them exactly without pairing them up.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.operators.graph import SocialGraph
-from threadpulse.operators.relational import lookup, number_rows, union
-from threadpulse.session import concurrently, shuffle_partitions
+from threadpulse.operators.graph import GROUP, PAIR, Limits, SocialGraph
+from threadpulse.operators.hubs import Hubs
+from threadpulse.operators.relational import lookup, spread, union
+from threadpulse.session import concurrently
 from threadpulse.storage.scratch import materialize
 
-GROUP = ("is_forum", "group_id")
-PAIR = ("person_id", "candidate_id")
-
-# Counting is fastest in tasks of about this many pairs. They may outnumber the shuffle partitions 16 to 1.
-PAIRS_PER_TASK = 500_000
-MAX_TASKS_PER_PARTITION = 16
-
-
-@dataclass(frozen=True)
-class Limits:
-    """Sizes at which the method changes. They affect the cost, never the result.
-
-    A group with more than ``group_size`` members is a hub. The pairs of a person in more than ``person_groups``
-    groups are spread over all tasks. A profile of up to ``profile_hubs`` hubs is expanded to all its subsets;
-    wider ones are compared with the other distinct profiles, in ``lanes`` tasks per hub.
-    """
-
-    group_size: int = 2000
-    person_groups: int = 1000
-    profile_hubs: int = 8
-    lanes: int = 32
-
-
-def _spread(rows: DataFrame, *keys: str, n_pairs: float = 0) -> DataFrame:
-    """Shuffle by the size of the output. Adaptive execution would merge partitions by the far smaller input."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    tasks = min(max(int(n_pairs / PAIRS_PER_TASK), partitions), partitions * MAX_TASKS_PER_PARTITION)
-    return rows.repartition(tasks, *keys)
+HISTOGRAM_CELL = ("n_forums", "n_friends", "listed")
 
 
 def _busy_people(ties: DataFrame, limits: Limits) -> DataFrame:
@@ -66,7 +35,7 @@ def _deliver(offers: DataFrame, n_pairs: float) -> DataFrame:
     carried = [name for name in offers.columns if name not in ("others", "busy")]
     lanes = offers.selectExpr(*carried, f"inline(IF(busy, {apart}, {whole}))")
     # Sorting the few lists keeps each person's many pairs together in memory while they are counted and ranked.
-    placed = _spread(lanes, "person_id", "lane", n_pairs=n_pairs).sortWithinPartitions("person_id")
+    placed = spread(lanes, "person_id", "lane", output_rows=n_pairs).sortWithinPartitions("person_id")
     return placed.select(*carried, "lane", F.explode("others").alias("candidate_id"))
 
 
@@ -76,11 +45,11 @@ def shared_group_counts(edges: DataFrame, group: str, name: str, limits: Limits
     The result itself is quadratic in the size of a group, so prefer :class:`Overlaps` unless the pairs are what
     is wanted. Large groups are cut into tiles, and each pair of tiles is a unit of work of its own.
     """
-    sizes = edges.groupBy(group).count()
-    n_pairs, large, busy = concurrently(
+    sizes = edges.groupBy(group).count().withColumn("tiles", F.ceil(F.col("count") / limits.group_size))
+    (n_pairs,), large, busy = concurrently(
         edges.sparkSession,
-        lambda: sizes.agg(F.expr("sum(pow(count, 2))")).first()[0] or 0,
-        lambda: materialize(sizes.select(group, F.ceil(F.col("count") / limits.group_size).alias("tiles")).where("tiles > 1")),
+        sizes.selectExpr("coalesce(sum(pow(count, 2)), 0)").first,
+        lambda: materialize(sizes.where("tiles > 1").select(group, "tiles")),
         lambda: _busy_people(edges, limits),
     )
     rosters = (
@@ -91,7 +60,8 @@ def shared_group_counts(edges: DataFrame, group: str, name: str, limits: Limits
         .withColumn("partner", F.expr("explode(sequence(0L, tiles - 1))"))
     )
     partners = rosters.selectExpr(group, "partner AS tile", "tile AS partner", "members.person_id AS others")
-    offers = rosters.join(partners, [group, "tile", "partner"]).selectExpr("inline(members)", "others")
+    unit = [group, "tile", "partner"]
+    offers = spread(rosters, *unit).join(partners.hint("merge"), unit).selectExpr("inline(members)", "others")
     return (
         _deliver(offers, n_pairs)
         .where("person_id < candidate_id")
@@ -101,35 +71,20 @@ def shared_group_counts(edges: DataFrame, group: str, name: str, limits: Limits
     )
 
 
-def _count_forums(hubs: str) -> str:
-    """Hubs are numbered so that forums are odd and friends even."""
-    return f"size(filter({hubs}, hub -> hub % 2 = 1))"
-
-
 class Overlaps:
-    """Exact overlap questions about the known people of a graph, at a cost that hubs do not square."""
+    """Exact overlap questions about the known people of a graph, at a cost that large groups do not square."""
 
     def __init__(self, graph: SocialGraph, limits: Limits = Limits()):
-        self.graph, self.limits = graph.materialized(), limits
-        self.ties = self.graph.ties()
-        sizes = self.ties.groupBy(*GROUP).count().withColumn("is_hub", F.col("count") > limits.group_size)
+        self.graph = graph.materialized()
+        ties = self.graph.ties()
+        sizes = ties.groupBy(*GROUP).count().withColumn("is_hub", F.col("count") > limits.group_size)
         (n_hubs, self.n_small_pairs), self.busy = concurrently(
-            self.ties.sparkSession,
+            ties.sparkSession,
             sizes.selectExpr("count_if(is_hub)", "coalesce(sum(IF(is_hub, 0, pow(count, 2))), 0)").first,
-            lambda: _busy_people(self.ties, limits),
+            lambda: _busy_people(ties, limits),
         )
-        self.small_ties, self.profiles = self.ties, None
-        if n_hubs:
-            hubs = materialize(sizes.where("is_hub").selectExpr(*GROUP, "monotonically_increasing_id() * 2 + int(is_forum) AS hub"))
-            self.small_ties = lookup(self.ties, hubs, GROUP, "anti")
-            self.profiles = materialize(
-                lookup(self.ties, hubs, GROUP, "inner")
-                .groupBy("person_id")
-                .agg(
-                    F.expr("sort_array(collect_list(hub)) AS hubs"),
-                    F.expr("collect_list(IF(is_forum, hub, NULL)) AS forum_hubs"),
-                )
-            )
+        self.hubs = Hubs(self.graph, sizes.where("is_hub"), limits) if n_hubs else None
+        self.small_ties = lookup(ties, self.hubs.groups, GROUP, "anti") if self.hubs else ties
 
     def contenders(self, k: int, interests: DataFrame | None = None) -> DataFrame:
         """Scored pairs of strangers that include each person's best ``k`` (most in common, then least id).
@@ -139,33 +94,32 @@ class Overlaps:
         """
         if interests is not None:
             interests = materialize(lookup(interests, self.graph.people, "person_id", "semi"))
-        offers = [self._small_group_offers(interests)]
-        if self.profiles is not None:
-            offers.append(self._single_offers(self._circle_heads(k, interests)))
+        offers = self._small_group_offers(interests)
+        if self.hubs:
+            offers = union([offers, self._single_offers(self.hubs.circle_heads(k, interests))])
         pairs = self._count(offers).where("NOT listed").select(*PAIR, "n_forums", "n_friends")
         return pairs if interests is None else self._reachable(pairs, interests)
 
     def histogram(self) -> DataFrame:
-        """How many ordered pairs (``n_pairs``) have each positive overlap, by whether the first ``listed`` the second."""
-        near = self._count([self._small_group_offers(None)])
-        if self.profiles is None:
-            parts = near.selectExpr("n_forums", "n_friends", "listed", "1L AS n_pairs")
-        else:
-            # Every pair is first counted by its hubs alone; those met above then move to their true cell.
+        """The number of ordered pairs with each positive overlap, by whether the first ``listed`` the second."""
+        near = self._count(self._small_group_offers(None))
+        parts = near.withColumn("n_pairs", F.lit(1))
+        if self.hubs:
+            # Every pair is first counted by its hubs alone; those met in small groups then move to their true cell.
             moves = near.selectExpr(
                 "stack(2, n_forums, n_friends, listed, 1L, hub_forums, hub_friends, false, -1L)"
                 " AS (n_forums, n_friends, listed, n_pairs)"
             )
-            moved = moves.groupBy("n_forums", "n_friends", "listed").agg(F.sum("n_pairs").alias("n_pairs"))
-            parts = union([moved, self._hub_histogram().withColumn("listed", F.lit(False))])
+            moved = moves.groupBy(*HISTOGRAM_CELL).agg(F.sum("n_pairs").alias("n_pairs"))
+            parts = union([moved, self.hubs.histogram().withColumn("listed", F.lit(False))])
         return (
-            parts.groupBy("n_forums", "n_friends", "listed")
+            parts.groupBy(*HISTOGRAM_CELL)
             .agg(F.sum("n_pairs").cast("bigint").alias("n_pairs"))
             .where("n_forums + n_friends > 0 AND n_pairs > 0")
         )
 
     def _small_group_offers(self, interests: DataFrame | None) -> DataFrame:
-        """Offer each seeker the members of each of their small groups.
+        """Offer everyone who wants suggestions the members of each of their small groups.
 
         With interests, a 64-bit digest of forums on either side weeds out most unreachable candidates early.
         """
@@ -184,8 +138,9 @@ class Overlaps:
             .groupBy("person_id")
             .agg(F.bit_or("wanted").alias("wanted"), F.bit_or("offered").alias("offered"), F.max("busy").alias("busy"))
         )
+        # Collecting lists reduces nothing before a shuffle, so the bounded groups are brought together first.
         return (
-            lookup(self.small_ties, traits, "person_id")
+            spread(lookup(self.small_ties, traits, "person_id"), *GROUP)
             .groupBy(*GROUP)
             .agg(F.expr("collect_list(struct(person_id, wanted, offered, busy)) AS members"))
             .where("size(members) > 1")
@@ -198,11 +153,11 @@ class Overlaps:
         offers = pairs.withColumn("others", F.array("candidate_id")).drop("candidate_id")
         return lookup(offers, self.busy, "person_id")
 
-    def _count(self, offers: list[DataFrame]) -> DataFrame:
+    def _count(self, offers: DataFrame) -> DataFrame:
         """The whole overlap of every offered pair and every friendship, and whether it is one (``listed``)."""
         friends = self.graph.friendships.selectExpr("person_id", "friend_id AS candidate_id", "true AS listed")
         pairs = (
-            _deliver(union([*offers, self._single_offers(friends)]), self.n_small_pairs)
+            _deliver(union([offers, self._single_offers(friends)]), self.n_small_pairs)
             .where("person_id <> candidate_id")
             .groupBy(*PAIR, "lane")
             .agg(
@@ -211,72 +166,10 @@ class Overlaps:
                 F.expr("count(listed) > 0 AS listed"),
             )
         )
-        if self.profiles is None:
+        if not self.hubs:
             return pairs
-        theirs = self.profiles.toDF("candidate_id", "their_hubs", "their_forum_hubs")
-
-        def shared(hubs: str) -> str:
-            return f"bigint(greatest(size(array_intersect({hubs}, their_{hubs})), 0))"
-
-        return (
-            lookup(lookup(pairs, self.profiles, "person_id"), theirs, "candidate_id")
-            .withColumn("hub_forums", F.expr(shared("forum_hubs")))
-            .withColumn("hub_friends", F.expr(f"{shared('hubs')} - hub_forums"))
-            .withColumns({"n_forums": F.expr("n_forums + hub_forums"), "n_friends": F.expr("n_friends + hub_friends")})
-        )
-
-    def _subsets(self, profiles: DataFrame) -> DataFrame:
-        """Each narrow profile with every non-empty subset of its hubs as a ``circle``."""
-        return (
-            profiles.where(F.size("hubs") <= self.limits.profile_hubs)
-            .withColumn("choice", F.expr("explode(sequence(1, shiftleft(1, size(hubs)) - 1))"))
-            .withColumn("circle", F.expr("filter(hubs, (hub, index) -> bit_get(choice, index) = 1)"))
-        )
-
-    def _intersections(self, profiles: DataFrame) -> DataFrame:
-        """Each wide profile (``one``) with each profile it meets (``other``), once, and their shared ``circle``."""
-        lanes = self.limits.lanes
-        by_hub = profiles.selectExpr("struct(*) AS profile", "explode(hubs) AS hub")
-        wide = by_hub.where(F.size("profile.hubs") > self.limits.profile_hubs).selectExpr(
-            "profile AS one", "hub", f"explode(sequence(0, {lanes - 1})) AS lane"
-        )
-        others = by_hub.selectExpr("profile AS other", "hub", f"pmod(hash(profile.hubs), {lanes}) AS lane")
-        return (
-            wide.join(_spread(others, "hub", "lane"), ["hub", "lane"])
-            .withColumn("circle", F.expr("sort_array(array_intersect(one.hubs, other.hubs))"))
-            .where("hub = get(circle, 0)")
-        )
-
-    def _circle_heads(self, k: int, interests: DataFrame | None) -> DataFrame:
-        """For each seeker, the members with the least ids of each of their circles.
-
-        Whoever shares exactly the hubs of a circle with a seeker, and nothing else, loses to every member of that
-        circle with a smaller id. So the first ``k`` members, plus one for the seeker and each friend, are enough.
-        """
-        distinct = self.profiles.select("hubs").distinct()
-        met = self._intersections(distinct).selectExpr("explode(array(one.hubs, other.hubs)) AS hubs", "circle")
-        circles = union([self._subsets(distinct).select("hubs", "circle"), met]).distinct()
-        members = materialize(lookup(self.profiles, circles, "hubs", "inner").select("person_id", "circle"))
-        if interests is None:
-            pool, offered, asked = ["circle"], members, lookup(members, self.graph.people, "person_id", "semi")
-        else:
-            pool = ["forum_id", "circle"]
-            offered = lookup(self.graph.memberships, members, "person_id", "inner")
-            asked = lookup(interests, members, "person_id", "inner")
-        queues = number_rows(offered.withColumnRenamed("person_id", "candidate_id"), "place", keys=pool, order=["candidate_id"])
-        lengths = offered.groupBy(*pool).agg(F.count("*").alias("length"))
-        friends = self.graph.friendships.groupBy("person_id").agg(F.count("*").alias("n_friends"))
-        # Places are listed page by page, since someone with very many friends may need a whole queue.
-        page = self.limits.group_size
-        pages = (
-            lookup(lookup(asked, lengths, pool, "inner"), friends, "person_id")
-            .withColumn("needed", F.expr(f"least(length, {k + 1} + coalesce(n_friends, 0))"))
-            .withColumn("page", F.expr(f"explode(sequence(1L, needed, {page}))"))
-        )
-        places = _spread(pages, "person_id", "page", *pool).selectExpr(
-            "person_id", *pool, f"explode(sequence(page, least(needed, page + {page - 1}))) AS place"
-        )
-        return lookup(places, queues, [*pool, "place"], "inner").select(*PAIR)
+        totals = {"n_forums": F.expr("n_forums + hub_forums"), "n_friends": F.expr("n_friends + hub_friends")}
+        return self.hubs.with_shared_hubs(pairs).withColumns(totals)
 
     def _reachable(self, pairs: DataFrame, interests: DataFrame) -> DataFrame:
         """The pairs whose candidate belongs to one of the person's forums of interest.
@@ -292,36 +185,3 @@ class Overlaps:
             lookup(by_interests, forums, ["candidate_id", "forum_id"], "semi"),
         ]
         return union(hits).drop("forum_id", "busy").distinct()
-
-    def _hub_histogram(self) -> DataFrame:
-        """Signed counts that sum, per overlap in hubs, to the ordered pairs of a known person and someone else."""
-        known = self.graph.people.withColumn("known", F.lit(True))
-        classes = materialize(
-            self.profiles.join(known, "person_id", "left")
-            .groupBy("hubs")
-            .agg(F.expr("CAST(count(*) AS decimal(12)) AS n_all"), F.expr("CAST(count(known) AS decimal(12)) AS n_known"))
-        )
-
-        def cell(hubs: str, n_pairs: str) -> list[str]:
-            forums = _count_forums(hubs)
-            return [f"{forums} AS n_forums", f"size({hubs}) - {forums} AS n_friends", f"{n_pairs} AS n_pairs"]
-
-        # A circle counts the pairs that share at least its hubs; inclusion and exclusion turn that into "exactly".
-        at_least = (
-            self._subsets(classes)
-            .groupBy("circle")
-            .agg(F.expr("CAST(sum(n_known) * sum(n_all) AS decimal(24)) AS n_pairs"))
-            .selectExpr(*cell("circle", "n_pairs"))
-            .toDF("i", "j", "n_pairs")
-        )
-        ways = "factorial(i) div factorial(f) div factorial(i - f) * (factorial(j) div factorial(r) div factorial(j - r))"
-        narrow = (
-            at_least.withColumn("f", F.expr("explode(sequence(0, i))"))
-            .withColumn("r", F.expr("explode(sequence(0, j))"))
-            .selectExpr(
-                "f AS n_forums", "r AS n_friends", f"n_pairs * int({ways} * IF((i - f + j - r) % 2 = 0, 1, -1)) AS n_pairs"
-            )
-        )
-        reverse = f"IF(size(other.hubs) <= {self.limits.profile_hubs}, other.n_known * one.n_all, 0)"
-        wide = self._intersections(classes).selectExpr(*cell("circle", f"one.n_known * other.n_all + {reverse}"))
-        return union([narrow, wide, classes.selectExpr(*cell("hubs", "-n_known"))])

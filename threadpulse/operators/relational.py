@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from threadpulse.session import shuffle_partitions
 from threadpulse.storage.scratch import materialize
 
-# The key bitmap of `prefilter` grows with the session's parallelism up to a fixed number of 64-bit words, and
+# The bitmap of `split_by_keys` grows with the session's parallelism up to a fixed number of 64-bit words, and
 # never with the number of keys.
 BITMAP_WORDS_PER_PARTITION = 1 << 14
 MAX_BITMAP_WORDS = 1 << 22
 
+# `spread` aims at tasks of this many output rows, in at most so many tasks per shuffle partition.
+ROWS_PER_TASK = 500_000
+MAX_TASKS_PER_PARTITION = 16
+
 
 def union(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, by column name; a column that a table lacks is null."""
@@ -50,7 +54,8 @@ def first_versions(events: DataFrame, key: str, *columns: str, count_as: str | N
     Returns the key, ``msg_id``, the named columns and ``ts``.
     """
     order = ["created_at", "msg_id"]
-    first = keep_first(events.select(key, *order, *columns), key, order, count_as)
+    # Joins would infer this filter on some branches only, and so keep them from sharing one shuffle.
+    first = keep_first(events.where(f"{key} IS NOT NULL").select(key, *order, *columns), key, order, count_as)
     return first.withColumn("ts", F.unix_seconds("created_at")).drop("created_at")
 
 
@@ -67,17 +72,38 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop("_route")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """Every row whose key occurs in ``wanted``, and a few others, without shuffling ``rows``.
+def split_by_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose key may occur in ``wanted`` and those whose cannot.
 
     The wanted keys are hashed into a bitmap of bounded size, which is broadcast and probed during the scan.
-    Use it ahead of an exact join with a table far larger than the part that is needed.
     """
     words = min(BITMAP_WORDS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_BITMAP_WORDS)
     position = f"pmod(xxhash64({', '.join(keys)}), {words * 64}L)"
-    word, bit = F.expr(f"shiftright({position}, 6)"), F.expr(f"shiftleft(1L, int({position} & 63))")
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
+    word, bit = f"shiftright({position}, 6)", f"shiftleft(1L, int({position} & 63))"
+    bitmap = F.broadcast(wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    is_set = F.expr(f"{word} = _word AND ({bit} & _bits) <> 0")
+    return rows.join(bitmap, is_set, "semi"), rows.join(bitmap, is_set, "anti")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Every row whose key occurs in ``wanted``, and all rows of a few other keys.
+
+    Use it ahead of an exact join with a table far larger than the part that is needed.
+    """
+    return split_by_keys(rows, wanted, *keys)[0]
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:
+    """An exact anti join that shuffles only the rows that may match."""
+    suspect, clear = split_by_keys(rows, unwanted, *keys)
+    return union([clear, suspect.join(unwanted, list(keys), "anti")])
+
+
+def spread(rows: DataFrame, *keys: str, output_rows: float = 0) -> DataFrame:
+    """Shuffle rows that are about to multiply. Adaptive execution would merge partitions by their small input."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    tasks = min(max(int(output_rows / ROWS_PER_TASK), partitions), partitions * MAX_TASKS_PER_PARTITION)
+    return rows.repartition(tasks, *keys)
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

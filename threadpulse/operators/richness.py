@@ -75,7 +75,9 @@ def cumulative_cell_counts(batches: DataFrame, schedule: Schedule) -> DataFrame:
 def post_batches(posts: DataFrame, schedule: Schedule, min_points: int = MIN_MODEL_POINTS) -> DataFrame:
     """The size of every report's batch, empty ones included, and whether there are enough points to cluster."""
     sizes = posts.groupBy(schedule.grid.after(F.col("ts")).alias("report_ts")).agg(
-        F.count("*").alias("n_posts"), F.count("x64").alias("n_points"), F.count_distinct("person_id").alias("n_authors")
+        F.count("*").alias("n_posts"),
+        F.count("x64").alias("n_points"),
+        F.count_distinct("person_id").alias("n_authors"),
     )
     # One row per report reaches this window, whatever the traffic.
     total = F.sum("n_points").over(Window.orderBy("report_ts"))

@@ -43,9 +43,8 @@ def forum_activity(log: DataFrame, posts: DataFrame, titles: DataFrame, members:
         .agg(*(count_kind(kind).alias(name) for name, kind in kinds.items()), F.lit(1).alias("n_people"))
     )
     roll = members.select("forum_id", "person_id").distinct().withColumn("n_members", F.lit(1))
-    contributions = union(
-        [posts.select("forum_id", day, F.lit(1).alias("n_posts")), per_person.join(roll, ["forum_id", "person_id"], "left")]
-    )
+    new_posts = posts.select("forum_id", day, F.lit(1).alias("n_posts"))
+    contributions = union([new_posts, per_person.join(roll, ["forum_id", "person_id"], "left")])
     measures = ["n_posts", *kinds, "n_people", "n_members"]
     daily = contributions.groupBy("forum_id", "event_day").agg(
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures)
@@ -55,9 +54,7 @@ def forum_activity(log: DataFrame, posts: DataFrame, titles: DataFrame, members:
 
 def place_activity(posts: DataFrame, comments: DataFrame, places: DataFrame) -> DataFrame:
     """Posts, comments and distinct writers per place; unknown places keep their counts and have no name."""
-    writings = union(
-        [posts.selectExpr("'post' AS kind", "place_id", "person_id"), comments.selectExpr("'comment' AS kind", "place_id", "person_id")]
-    )
+    writings = union([posts.withColumn("kind", F.lit("post")), comments.withColumn("kind", F.lit("comment"))])
     totals = writings.groupBy("place_id").agg(
         count_kind("post").alias("n_posts"),
         count_kind("comment").alias("n_comments"),
@@ -76,7 +73,8 @@ def interest_tags(log: DataFrame, posts: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("person_id", "tag_id")
         .agg(F.count("*").alias("n_posts"))
     )
-    return top_k(counts, ["person_id"], [F.desc("n_posts"), "tag_id"], k).select("person_id", "rank_no", "tag_id", "n_posts")
+    ranked = top_k(counts, ["person_id"], [F.desc("n_posts"), "tag_id"], k)
+    return ranked.select("person_id", "rank_no", "tag_id", "n_posts")
 
 
 def author_reach(log: DataFrame, flagged: DataFrame) -> DataFrame:
@@ -108,9 +106,13 @@ def dangling_references(read: Callable[[str], DataFrame]) -> DataFrame:
         return read(table).selectExpr(f"'{column}' AS ref_name", f"'{target}' AS target", f"{name} AS id")
 
     pointers = [(column, target) for target, columns in FOREIGN_KEYS.items() for column in columns]
-    used = union(values(*pointer) for pointer in pointers).where("id IS NOT NULL").groupBy("ref_name", "target", "id").count()
-    known = union(values(target, target) for target in FOREIGN_KEYS).selectExpr("target", "id", "true AS known").distinct()
-    names = literal_table(used.sparkSession, [(column, 0, True) for column, _ in pointers], "ref_name string, count bigint, known boolean")
+    uses = union(values(*pointer) for pointer in pointers).where("id IS NOT NULL")
+    used = uses.groupBy("ref_name", "target", "id").count()
+    targets = union(values(target, target) for target in FOREIGN_KEYS)
+    known = targets.select("target", "id").distinct().withColumn("known", F.lit(True))
+    # A row that counts nothing keeps columns without any value in the result.
+    zeros = [(column, 0, True) for column, _ in pointers]
+    names = literal_table(used.sparkSession, zeros, "ref_name string, count bigint, known boolean")
     return (
         union([used.join(known, ["target", "id"], "left"), names])
         .groupBy("ref_name")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from threadpulse.storage.scratch import literal_table
 
 TERMS = ("intercept", "n_forums", "n_friends")
+WEIGHTS_SCHEMA = "term string, weight double, n_examples bigint, n_positive bigint"
 
 # Newton's method needs about ten steps; the limit only ends fits that have no finite optimum.
 MAX_STEPS = 100
@@ -45,4 +46,4 @@ def fit_score_weights(histogram: DataFrame) -> DataFrame:
     features, labels, counts = table[:, :3], table[:, 3], table[:, 4]
     weights = _logistic_weights(features.astype(float), labels, counts.astype(float))
     rows = [(term, weight, int(counts.sum()), int(counts @ labels)) for term, weight in zip(TERMS, weights.tolist())]
-    return literal_table(histogram.sparkSession, rows, "term string, weight double, n_examples bigint, n_positive bigint")
+    return literal_table(histogram.sparkSession, rows, WEIGHTS_SCHEMA)

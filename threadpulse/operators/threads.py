@@ -15,6 +15,9 @@ from threadpulse.operators.ancestry import cycle_leaders, inherit_labels
 from threadpulse.operators.relational import first_versions, lookup, prefilter, union
 from threadpulse.storage.scratch import materialize
 
+# What must be kept of a resolved comment, so that later replies can be linked to it.
+RESOLVED_SCHEMA = "comment_id bigint, ts bigint, is_direct boolean, post_id bigint"
+
 
 def first_comments(comment_events: DataFrame) -> DataFrame:
     """The version of each comment that counts, without its text."""

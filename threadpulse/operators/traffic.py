@@ -33,8 +33,9 @@ def traffic_per_tick(events: DataFrame, ticks: Grid) -> DataFrame:
 def delay_bound_sweep(events: DataFrame, bounds: Sequence[int] = DELAY_BOUNDS) -> DataFrame:
     """How many events a watermark would lose that trails the newest event time by each of the bounds."""
     copies = events.groupBy("event_type", "arrived_at", created_ts().alias("ts")).agg(F.count("*").alias("n"))
+    arrival = F.unix_micros("arrived_at")
     newest = max_before(
-        copies, "newest", F.col("ts"), keys=["event_type"], order=F.unix_micros("arrived_at"), block_bits=ARRIVAL_BLOCK_BITS
+        copies, "newest", F.col("ts"), keys=["event_type"], order=arrival, block_bits=ARRIVAL_BLOCK_BITS
     )
     losses = ", ".join(f"struct({bound}L AS bound_s, sum(IF(lag > {bound}, n, 0)) AS n_lost)" for bound in bounds)
     return (
@@ -46,7 +47,9 @@ def delay_bound_sweep(events: DataFrame, bounds: Sequence[int] = DELAY_BOUNDS) -
     )
 
 
-def delay_quantiles(events: DataFrame, per_milles: Sequence[int] = DELAY_PER_MILLES, accuracy: int = 10_000) -> DataFrame:
+def delay_quantiles(
+    events: DataFrame, per_milles: Sequence[int] = DELAY_PER_MILLES, accuracy: int = 10_000
+) -> DataFrame:
     """Daily quantiles of the arrival delay from mergeable summaries, off by ``1 / accuracy`` of the rows at most."""
     delay = F.unix_seconds("arrived_at") - created_ts()
     quantiles = F.percentile_approx(delay, [per_mille / 1000 for per_mille in per_milles], accuracy)

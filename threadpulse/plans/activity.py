@@ -54,7 +54,7 @@ def active_posts_sticky(spark: SparkSession, folder: str) -> DataFrame:
 def active_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """The spans of ticks during which each post was active."""
     history = Tables(spark, folder).history()
-    return activity.active_intervals(history.interactions(), history.calendar.ticks)
+    return activity.active_intervals(history.interactions(), history.ticks)
 
 
 def active_post_gauge(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +106,8 @@ def forum_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each forum's posts and engagement by day, and how much of it comes from members."""
     tables = Tables(spark, folder)
     history = tables.history()
-    titles = current_titles(tables.read("forums"))
-    return rollups.forum_activity(history.interactions(), history.first_posts("forum_id"), titles, tables.read("forum_members"))
+    posts, titles = history.first_posts("forum_id"), current_titles(tables.read("forums"))
+    return rollups.forum_activity(history.interactions(), posts, titles, tables.read("forum_members"))
 
 
 def place_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +128,8 @@ def merge_post_totals(spark: SparkSession, folder: str, loads: int = 2) -> DataF
     """Lifetime totals per post, built by merging the events in successive loads by arrival time."""
     history = Tables(spark, folder).history()
     totals = PostTotals(VersionedTables(spark, scratch_folder(spark)))
-    for number, arrived in enumerate(successive_ranges([history.events("arrived_at")], F.unix_micros("arrived_at"), loads)):
+    arrivals = successive_ranges([history.events("arrived_at")], F.unix_micros("arrived_at"), loads)
+    for number, arrived in enumerate(arrivals):
         totals.merge(f"load-{number}", history.where(arrived))
     return totals.read()
 

@@ -42,7 +42,8 @@ def _keyed_table(spark: SparkSession, folder: str, dataset: str, *extra: str) ->
 
 
 def _run_task(spark: SparkSession, folder: str, task: str) -> VersionedTables:
-    return reports.run_task(spark, _data_folder(spark, folder, reports.TASK_DATASETS[task]), task, scratch_folder(spark))
+    data = _data_folder(spark, folder, reports.TASK_DATASETS[task])
+    return reports.run_task(spark, data, task, scratch_folder(spark))
 
 
 def decode_persons(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +65,9 @@ def decode_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The memberships and friendships whose left end is known, with the number of lines that state each."""
     lines = _read_files(spark, folder, *loading.GRAPH_DATASETS)
     edges = union(
-        valid(files.decode_edges(lines, dataset)).select("dataset", *files.edge_ends(dataset)).toDF("dataset", "left_id", "right_id")
+        valid(files.decode_edges(lines, dataset))
+        .select("dataset", *files.edge_ends(dataset))
+        .toDF("dataset", "left_id", "right_id")
         for dataset in files.EDGE_OWNERS
     )
     return edges.groupBy(*edges.columns).agg(F.count("*").alias("n_lines"))

@@ -134,7 +134,8 @@ WITH timed AS (
     SELECT line_id, dataset AS topic, line AS payload, {TIME.replace("@", "split_part(line, '|', 3)")} AS ts
     FROM file_lines WHERE line_no <> 1 AND dataset IN ('posts', 'comments', 'likes') AND ts IS NOT NULL),
 marks AS (
-    SELECT topic, unnest(range((SELECT arg_min(ts, line_id) FROM timed WHERE topic = 'posts'), max(ts) - 300, 300)) AS ts
+    SELECT topic,
+           unnest(range((SELECT arg_min(ts, line_id) FROM timed WHERE topic = 'posts'), max(ts) - 300, 300)) AS ts
     FROM timed GROUP BY 1)
 SELECT topic, payload, false AS is_mark, ts FROM timed
 UNION ALL SELECT topic, 'Watermark|' || ts, true, ts FROM marks, range(4)

@@ -40,6 +40,12 @@ def follow_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return follow.follow_candidates(forums, tables.graph(), people, history.calendar.follow_reports())
 
 
+def candidate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The forums and friends that each watched person shares with every stranger who shares any."""
+    tables = Tables(spark, folder)
+    return follow.candidate_scores(tables.graph().materialized(), tables.read("watchlist"))
+
+
 def recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Every hour, each watched person's best five candidates with the parts of their scores."""
     tables = Tables(spark, folder)
@@ -58,7 +64,8 @@ def recommendations_without_suspects(spark: SparkSession, folder: str) -> DataFr
     """The hourly suggestions without the people who have been flagged for unusual posts by then."""
     tables = Tables(spark, folder)
     history = tables.history()
-    unusual, _ = concurrently(spark, lambda: reports.unusual_posts(tables.read_spread("post_events")), lambda: history.threads)
+    posts = tables.read_spread("post_events")
+    unusual, _ = concurrently(spark, lambda: reports.unusual_posts(posts), lambda: history.threads)
     bans = unusual.groupBy(F.col("person_id").alias("candidate_id")).agg(F.min("report_ts").alias("banned_from"))
     ranked = follow.recommendations(*reports.follow_inputs(history, tables.graph(), tables.read("watchlist"), bans))
     return ranked.drop("n_forums", "n_friends")
@@ -70,8 +77,8 @@ def recommendations_everyone(spark: SparkSession, folder: str) -> DataFrame:
     history = tables.history()
     now = history.calendar.follow_reports().last
     engaged = activity.active_post_people(history.interactions(distinct=False), now, FOLLOW_WINDOW)
-    interests = lookup(engaged, history.first_posts("forum_id"), "post_id", "inner").select("person_id", "forum_id").distinct()
-    ranked = follow.recommend_everyone(tables.graph(), interests)
+    located = lookup(engaged, history.first_posts("forum_id"), "post_id", "inner")
+    ranked = follow.recommend_everyone(tables.graph(), located.select("person_id", "forum_id").distinct())
     store = VersionedTables(spark, scratch_folder(spark))
     store.replace(recommendations=ranked.select(F.lit(now).cast("bigint").alias("report_ts"), "*"))
     return store.read("recommendations")
@@ -80,4 +87,5 @@ def recommendations_everyone(spark: SparkSession, folder: str) -> DataFrame:
 def who_to_follow(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the events through the suggestion job, and return its hourly lists."""
     tables = Tables(spark, folder)
-    return backfill(WhoToFollow, spark, folder, people=tables.read("watchlist"), graph=tables.graph()).read("recommendations")
+    job = backfill(WhoToFollow, spark, folder, people=tables.read("watchlist"), graph=tables.graph())
+    return job.read("recommendations")

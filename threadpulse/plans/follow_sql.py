@@ -40,6 +40,11 @@ INTEREST_FORUMS_SQL = f"{_COMPLETE} SELECT * FROM interest_forums"
 RECOMMENDATIONS_SQL = f"{_COMPLETE} SELECT * FROM best"
 WHO_TO_FOLLOW_SQL = f"WITH RECURSIVE {ON_TIME_EVENTS}, {GRAPH}, {SUGGESTIONS} {SUGGESTION_LISTS}"
 
+CANDIDATE_SCORES_SQL = f"""
+WITH {GRAPH}, {SCORES}
+SELECT person_id, candidate_id, n_forums, n_friends FROM scores JOIN watchlist USING (person_id)
+"""
+
 FOLLOW_CANDIDATES_SQL = f"""
 {_COMPLETE}
 SELECT person_id, candidate_id, min(report_ts) AS first_report_ts, max(report_ts) AS last_report_ts,
@@ -50,7 +55,8 @@ FROM candidates GROUP BY 1, 2
 RECOMMENDATION_CHANGES_SQL = f"""
 {_COMPLETE},
 present AS (SELECT report_ts, person_id, candidate_id FROM best),
-past AS (SELECT h.report_ts, person_id, candidate_id FROM best JOIN follow_hours h ON h.report_ts = best.report_ts + 3600)
+past AS (
+    SELECT h.report_ts, person_id, candidate_id FROM best JOIN follow_hours h ON h.report_ts = best.report_ts + 3600)
 SELECT *, 'added' AS change_type FROM (FROM present EXCEPT FROM past)
 UNION ALL SELECT *, 'removed' FROM (FROM past EXCEPT FROM present)
 """

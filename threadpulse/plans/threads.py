@@ -16,7 +16,8 @@ from threadpulse.streaming.threads import CommentDeduplicator, ReplyLinker
 
 def post_info(spark: SparkSession, folder: str) -> DataFrame:
     """The first version of every post, with the number of rows that carry its id."""
-    posts = first_versions(Tables(spark, folder).read("post_events"), "post_id", "person_id", "forum_id", "tags", count_as="n_rows")
+    events = Tables(spark, folder).read("post_events")
+    posts = first_versions(events, "post_id", "person_id", "forum_id", "tags", count_as="n_rows")
     return posts.select("post_id", "msg_id", "person_id", "ts", "forum_id", "tags", "n_rows")
 
 

@@ -50,7 +50,8 @@ def decoded(rules: dict[str, str], source: str, bad_shape: str) -> str:
     values = ", ".join(f"{rule.replace('@', f'f[{at}]')} AS {name}" for at, (name, rule) in enumerate(rules.items(), 1))
     required = [name for name, rule in rules.items() if rule != TEXT and not name.startswith("reply_to")]
     checks = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in required)
-    return f"SELECT * EXCLUDE (f), CASE WHEN {bad_shape} {checks} END AS reason FROM (SELECT *, {values} FROM ({source}))"
+    reason = f"CASE WHEN {bad_shape} {checks} END AS reason"
+    return f"SELECT * EXCLUDE (f), {reason} FROM (SELECT *, {values} FROM ({source}))"
 
 
 def decoded_events(source: str) -> str:
@@ -100,7 +101,11 @@ SELECT msg_id, comment_id, person_id, created_at AS ts, location_ip, browser_use
 FROM raw_comments WHERE reason IS NULL
 """
 
-DECODE_LIKES_SQL = f"{_MESSAGES} SELECT msg_id, person_id, post_id, created_at AS ts FROM raw_likes WHERE reason IS NULL"
+DECODE_LIKES_SQL = f"""
+{_MESSAGES}
+SELECT msg_id, person_id, post_id, created_at AS ts FROM raw_likes WHERE reason IS NULL
+"""
+
 DECODE_REJECTS_SQL = f"{_MESSAGES} SELECT msg_id, topic, reason FROM messages WHERE reason IS NOT NULL"
 WATERMARK_PROGRESS_SQL = f"{_MESSAGES} SELECT * FROM clocks"
 

@@ -19,7 +19,7 @@ from threadpulse.streaming.ordering import EventOrderer
 def tick_assign(spark: SparkSession, folder: str) -> DataFrame:
     """The events of each type that become visible at every 300-second tick."""
     history = Tables(spark, folder).history()
-    return traffic.traffic_per_tick(history.events("created_at"), history.calendar.ticks)
+    return traffic.traffic_per_tick(history.events("created_at"), history.ticks)
 
 
 def delay_bound_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,8 +45,11 @@ def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
 def _monitor(spark: SparkSession, folder: str, job: Callable[..., Result]) -> Result:
     work = scratch_folder(spark)
     feed = Tables(spark, work / "input")
-    names = list(EVENT_TABLES.values())
-    return replay(Tables(spark, folder), feed, names, lambda _: job(spark, feed.folder, work / "output", work / "state"))
+
+    def consume(_last: bool) -> Result:
+        return job(spark, feed.folder, work / "output", work / "state")
+
+    return replay(Tables(spark, folder), feed, list(EVENT_TABLES.values()), consume)
 
 
 def stream_traffic(spark: SparkSession, folder: str) -> DataFrame:

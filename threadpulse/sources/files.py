@@ -1,7 +1,7 @@
 """Data folders: pipe-delimited text files with a header line, events in ``streams`` and the rest in ``tables``.
 
 Their content is handled as *lines*, one row per line: ``dataset``, ``file_name``, ``line_no`` (1 is the
-header), ``line_id`` (ascending through a dataset's files) and ``line``.
+header), ``line_id`` (ascending through a dataset's files) and ``line``. Lines end with LF or CR LF.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def _with_origin(text: DataFrame, dataset: str) -> DataFrame:
         F.lit(dataset).alias("dataset"),
         F.concat(F.lit(f"{section}/"), F.substring_index("_metadata.file_path", f"/{section}/", -1)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
+        F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
     )
 
 
@@ -80,7 +80,7 @@ class DataFolder:
                 raise FileNotFoundError(f"{self.folder} is not a data folder: it has no '{section}' directory")
 
     def _scan(self, reader, datasets: Iterable[str]) -> DataFrame:
-        reader = reader.schema("value string").option("recursiveFileLookup", True)
+        reader = reader.schema("value string").options(recursiveFileLookup=True, lineSep="\n")
         scans = []
         for dataset in datasets:
             pattern = DATASET_FILES[dataset]

@@ -74,7 +74,7 @@ def restore_data_folder(lines: DataFrame, datasets: Iterable[str], path: PathLik
         .sortWithinPartitions("dataset", "part", F.asc_nulls_first("line_id"))
         .drop("line_id")
         .write.partitionBy("dataset", "part")
-        .text(unpacked.path)
+        .text(unpacked.path, lineSep="\r\n")
     )
     sections = {section: (folder / section).make_folder() for section in ("streams", "tables")}
     for name in datasets:

@@ -22,7 +22,9 @@ def read_kafka(spark: SparkSession, brokers: str) -> DataFrame:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    return records.selectExpr("offset AS msg_id", "topic", "partition AS shard", "timestamp AS arrived_at", "value AS payload")
+    return records.selectExpr(
+        "offset AS msg_id", "topic", "partition AS shard", "timestamp AS arrived_at", "value AS payload"
+    )
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
@@ -65,7 +67,8 @@ def unreadable_messages(messages: DataFrame) -> DataFrame:
 def decode_topic(messages: DataFrame, topic: str) -> DataFrame:
     """The event lines of one topic with their envelope, typed fields and ``reason``; bad ones keep their payload."""
     lines = _triage(messages.where(F.col("topic") == topic)).where("fault IS NULL AND mark_ts IS NULL")
-    return decode(lines.select(*ENVELOPE, "payload", "line"), topic).drop("line").withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))
+    decoded = decode(lines.select(*ENVELOPE, "payload", "line"), topic)
+    return decoded.drop("line").withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))
 
 
 def valid_events(messages: DataFrame, topic: str) -> DataFrame:
@@ -78,4 +81,5 @@ def bad_lines(decoded: DataFrame) -> DataFrame:
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Every message that is neither a valid event nor a clock mark, with its untouched payload and the reason."""
-    return union([unreadable_messages(messages), *(bad_lines(decode_topic(messages, topic)) for topic in EVENT_LAYOUTS)])
+    invalid_events = [bad_lines(decode_topic(messages, topic)) for topic in EVENT_LAYOUTS]
+    return union([unreadable_messages(messages), *invalid_events])

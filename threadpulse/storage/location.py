@@ -51,12 +51,21 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
-    def make_temporary_folder(self, prefix: str) -> Location:
+    def make_application_folder(self, prefix: str) -> Location:
         """Create a uniquely named subfolder that goes away when the application ends."""
         folder = (self / f"{prefix}-{uuid.uuid4().hex}").make_folder()
         folder._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[Location]:
+        """Create a uniquely named subfolder that goes away when the block ends."""
+        folder = (self / uuid.uuid4().hex).make_folder()
+        try:
+            yield folder
+        finally:
+            folder._file_system.delete(folder._hadoop_path, True)
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries in this folder that match a glob pattern."""
         found = self._file_system.globStatus((self / pattern)._hadoop_path) or []

@@ -9,7 +9,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -21,6 +22,9 @@ from threadpulse.storage.location import Location, observed
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A thread-local Spark property, so that actions submitted concurrently share their caller's scope.
+_SCOPE_PROPERTY = "threadpulse.scratchScope"
+
 _roots: dict[tuple[str, str | None], str] = {}
 _roots_lock = threading.Lock()
 
@@ -34,16 +38,35 @@ def shared_folder(configured: str | None, master: str) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession) -> Location:
-    """A path nobody has used, inside a folder of this application that is removed when it ends."""
+def _scratch_root(spark: SparkSession) -> Location:
     context = spark.sparkContext
+    if scope := context.getLocalProperty(_SCOPE_PROPERTY):
+        return Location(spark, scope)
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     key = (context.applicationId, configured)
     with _roots_lock:
         if key not in _roots:
             shared = Location(spark, shared_folder(configured, context.master))
-            _roots[key] = shared.make_temporary_folder("threadpulse").path
-    return Location(spark, _roots[key]) / uuid.uuid4().hex
+            _roots[key] = shared.make_application_folder("threadpulse").path
+    return Location(spark, _roots[key])
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """A path nobody has used. It lasts until the application, or the enclosing :func:`scratch_scope`, ends."""
+    return _scratch_root(spark) / uuid.uuid4().hex
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch tables that the block makes when it ends, so that a long run does not pile them up."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with _scratch_root(spark).temporary_folder() as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from threadpulse.session import concurrently
 from threadpulse.storage.location import Location, PathLike
 
+Fold = Callable[[DataFrame], DataFrame]
+
 
 class VersionedTables:
     """Tables that are replaced together: ``<path>/version=N/<table>``, the greatest N being current."""
@@ -68,8 +70,11 @@ class BatchLog:
     def batch(self, number: int) -> Location:
         return self.folder / f"batch={number}"
 
+    def numbers(self) -> list[int]:
+        return self.folder.numbers("batch")
+
     def last_number(self) -> int | None:
-        return max(self.folder.numbers("batch"), default=None)
+        return max(self.numbers(), default=None)
 
     def append(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> bool:
         """Store ``rows`` as batch ``number``. A replayed batch is skipped, and False returned."""
@@ -106,7 +111,7 @@ class StateLog(BatchLog):
         parts += [self.batch(number) for number in range(start, stop)]
         return self.folder.spark.read.schema(parts[-1].table_schema()).parquet(*map(str, parts))
 
-    def before(self, number: int, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def before(self, number: int, fold: Fold) -> DataFrame:
         """The rows of batches 0 to ``number - 1``, with ``fold`` applied to the older ones."""
         start = number - number % self.fold_every
         if start and not self._summary(start).exists():
@@ -114,3 +119,9 @@ class StateLog(BatchLog):
             with self._summary(start).staged() as draft:
                 draft.write_table(fold(self._read_since(previous, start)).hint("rebalance"))
         return self._read_since(start, number)
+
+    def folded_before(self, number: int) -> list[Location]:
+        """The batches and summaries that no reader at ``number`` or later needs."""
+        starts = [start for start in (self.folder / "_summaries").numbers("before") if start <= number]
+        batches = [self.batch(batch) for batch in self.numbers() if batch < max(starts, default=0)]
+        return batches + [self._summary(start) for start in starts[:-1]]

@@ -15,7 +15,7 @@ from threadpulse.sources import topics
 from threadpulse.sources.records import valid
 from threadpulse.sources.tables import Tables
 from threadpulse.storage.location import PathLike
-from threadpulse.storage.scratch import materialize
+from threadpulse.storage.scratch import materialize, scratch_scope
 from threadpulse.storage.tables import BatchLog
 
 TOPIC_TABLES = {"posts": "post_events", "comments": "comment_events", "likes": "like_events"}
@@ -56,7 +56,11 @@ class TopicIngest:
         )
 
     def _writer(self, messages: DataFrame):
-        return messages.writeStream.foreachBatch(self._store).option("checkpointLocation", str(self.state_folder))
+        def store(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                self._store(batch, number)
+
+        return messages.writeStream.foreachBatch(store).option("checkpointLocation", str(self.state_folder))
 
     def _store(self, batch: DataFrame, number: int) -> None:
         # The batch is read several times, and should be fetched from the broker only once.

@@ -39,7 +39,10 @@ class PostStats(SettledStream):
         )
         changes = step.remember("totals", activity.total_steps(log, newcomers, step.calendar.ticks))
         earlier = step.recall("totals", changes, activity.collapse_steps)
-        schedules = {"counts": step.calendar.counts_reports(), "engaged": step.calendar.engaged_reports(first_interaction)}
+        schedules = {
+            "counts": step.calendar.counts_reports(),
+            "engaged": step.calendar.engaged_reports(first_interaction),
+        }
         due = [name for name, schedule in schedules.items() if step.is_due(schedule)]
         if not due:
             return {}

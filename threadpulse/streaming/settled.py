@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadpulse.defaults import MAX_DELAY, TICK
-from threadpulse.functions.time import DISTANT_FUTURE, DISTANT_PAST, Calendar, Grid, Schedule, created_ts, is_late
+from threadpulse.defaults import MAX_DELAY
+from threadpulse.functions.time import DISTANT_FUTURE, DISTANT_PAST, Calendar, Schedule, created_ts, is_late, tick_grid
 from threadpulse.operators.relational import first_versions, prefilter, union
 from threadpulse.session import concurrently
 from threadpulse.sources.tables import EVENT_TABLES, Tables
 from threadpulse.storage.location import Location, PathLike, observed
-from threadpulse.storage.scratch import materialize
-from threadpulse.storage.tables import BatchLog, StateLog
+from threadpulse.storage.scratch import materialize, scratch_scope
+from threadpulse.storage.tables import BatchLog, Fold, StateLog
 
 END_OF_INPUT = "end"
 CLOCK_FILE = "_clock.json"
@@ -53,7 +53,9 @@ class Clock:
     def is_settled(self) -> Column:
         return F.col("ts") < self.settled_before
 
-    def advance(self, seen: Mapping[str, int | None], inputs: Sequence[str]) -> Clock:
+    def advance(self, seen: Mapping[str, int | None], inputs: Sequence[str], allowance: int) -> Clock:
+        """The clock after a micro-batch, trailing the slowest input's arrivals by ``allowance`` seconds."""
+
         def extreme(pick: Callable, *values: int | None) -> int | None:
             return pick((value for value in values if value is not None), default=None)
 
@@ -63,7 +65,7 @@ class Clock:
         if self.finished or seen[END_OF_INPUT]:
             settled_before = DISTANT_FUTURE
         elif origin is not None and None not in arrivals.values():
-            frontier, ticks = min(arrivals.values()) - MAX_DELAY, Grid(origin, TICK)
+            frontier, ticks = min(arrivals.values()) - allowance, tick_grid(origin)
             # Ticks exist only when no earlier post can come. They never run ahead of the newest event, because
             # reports end with the first one after it.
             if origin <= frontier:
@@ -89,7 +91,7 @@ class Step:
     def events(self, event_type: str) -> DataFrame:
         return self.settled.where(F.col("event_type") == event_type)
 
-    def recall(self, name: str, like: DataFrame, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def recall(self, name: str, like: DataFrame, fold: Fold = lambda rows: rows) -> DataFrame:
         """What earlier steps remembered under ``name``; at the first step, no rows shaped ``like`` these."""
         return self.job.state_log(name).before(self.number, fold) if self.number else like.limit(0)
 
@@ -153,6 +155,9 @@ class SettledStream(ABC):
     # State is folded into a summary after this many micro-batches.
     fold_every = 64
 
+    # Seconds by which files may be out of arrival order, for example when a topic's shards are read unevenly.
+    delivery_slack = 0
+
     def __init__(self, spark: SparkSession, input_folder: PathLike, output_folder: PathLike, state_folder: PathLike):
         self.spark = spark
         self.tables = Tables(spark, input_folder)
@@ -177,6 +182,16 @@ class SettledStream(ABC):
         """Everything published so far in an output table."""
         return self.output_log(name).read()
 
+    def obsolete_state(self) -> list[str]:
+        """The state folders that the job will never read again. It deletes none itself; a retention task may."""
+        arrivals = self.state_log("arrivals")
+        newest = arrivals.last_number() or 0
+        # The newest micro-batch may be replayed, and then reads the arrivals of the one before it.
+        folders = [arrivals.batch(number) for number in arrivals.numbers() if number < newest - 1]
+        for name in set(self.state.names()) - {"arrivals"}:
+            folders += self.state_log(name).folded_before(newest)
+        return sorted(folder.path for folder in folders)
+
     def start(self, interval: str = "1 minute", max_files: int | None = None) -> StreamingQuery:
         """Run until stopped, looking for new files at every interval."""
         return self._writer(max_files).trigger(processingTime=interval).start()
@@ -200,12 +215,15 @@ class SettledStream(ABC):
         # The end marker must not overtake files that a limit holds back.
         limit = None if self._end_marker.exists() else max_files
         streams = [
-            self.tables.stream(EVENT_TABLES[name], limit).select(F.lit(name).alias("event_type"), *columns, "created_at", "arrived_at")
+            self.tables.stream(EVENT_TABLES[name], limit)
+            .select(*columns, "created_at", "arrived_at")
+            .withColumn("event_type", F.lit(name))
             for name, columns in self.inputs.items()
         ]
         control = self.spark.readStream.text((self.state / "control").make_folder().path)
         events = union([self.prepare(union(streams)), control.select(F.lit(END_OF_INPUT).alias("event_type"))])
-        return events.writeStream.foreachBatch(self._on_batch).option("checkpointLocation", (self.state / "checkpoint").path)
+        checkpoint = self.state / "checkpoint"
+        return events.writeStream.foreachBatch(self._on_batch).option("checkpointLocation", checkpoint.path)
 
     def _arrivals(self, number: int) -> tuple[DataFrame, Clock]:
         folder = self.state_log("arrivals").batch(number)
@@ -227,7 +245,8 @@ class SettledStream(ABC):
         )
         with target.staged() as draft:
             draft.write_table(rows)
-            (draft / CLOCK_FILE).write_json(asdict(before.advance(seen.get, list(self.inputs))))
+            clock = before.advance(seen.get, list(self.inputs), MAX_DELAY + self.delivery_slack)
+            (draft / CLOCK_FILE).write_json(asdict(clock))
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         usable = F.expr("reason IS NULL AND ts IS NOT NULL")
@@ -243,4 +262,5 @@ class SettledStream(ABC):
             calendar = Calendar(clock.origin, clock.latest, before.settled_before, clock.settled_before)
             settled, waiting = rows.where(usable & clock.is_settled()), rows.where(usable & ~clock.is_settled())
             actions.append(lambda: self.process(Step(self, number, settled, waiting, calendar)))
-        concurrently(self.spark, *actions)
+        with scratch_scope(self.spark):
+            concurrently(self.spark, *actions)

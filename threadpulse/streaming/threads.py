@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from threadpulse.operators import activity
 from threadpulse.operators.relational import prefilter, union
-from threadpulse.operators.threads import linked_comments, resolve_threads
+from threadpulse.operators.threads import RESOLVED_SCHEMA, linked_comments, resolve_threads
 from threadpulse.session import concurrently
-from threadpulse.storage.scratch import materialize
+from threadpulse.storage.scratch import literal_table, materialize
 from threadpulse.streaming.settled import SettledStream, Step
 
 COMMENT_FIELDS = ("person_id", "reply_to_post_id", "reply_to_comment_id")
@@ -40,13 +40,14 @@ def link_step(step: Step) -> LinkedStep:
         lambda: step.remember("post", step.first_seen("post", "post_id", "forum_id").drop("msg_id")),
         lambda: materialize(step.first_seen("comment", "comment_id", *COMMENT_FIELDS)),
     )
-    answered = comments.selectExpr("reply_to_post_id AS post_id", "reply_to_comment_id AS comment_id", "ts", "true AS is_direct")
+    answered = comments.selectExpr("reply_to_post_id AS post_id", "reply_to_comment_id AS comment_id")
+    earlier_comments = step.recall("comment", literal_table(step.job.spark, [], RESOLVED_SCHEMA))
     earlier_posts = step.recall("post", new_posts)
     threads = resolve_threads(
         comments,
         union([new_posts, prefilter(earlier_posts, answered, "post_id")]),
         step.calendar.ticks,
-        resolved=prefilter(step.recall("comment", answered), answered, "comment_id"),
+        resolved=prefilter(earlier_comments, answered, "comment_id"),
     )
     linked = linked_comments(step.remember("comment", threads.drop("parent_id", "depth")))
     log = activity.interactions(step.events("like"), linked, distinct=False)

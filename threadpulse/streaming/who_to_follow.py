@@ -13,7 +13,8 @@ from threadpulse.operators.graph import SocialGraph
 from threadpulse.operators.relational import prefilter, union
 from threadpulse.session import concurrently
 from threadpulse.storage.location import PathLike
-from threadpulse.storage.scratch import materialize
+from threadpulse.storage.scratch import materialize, scratch_folder
+from threadpulse.storage.tables import VersionedTables
 from threadpulse.streaming.settled import SettledStream, Step
 from threadpulse.streaming.threads import ALL_INPUTS, link_step
 
@@ -44,10 +45,14 @@ class WhoToFollow(SettledStream):
         super().__init__(spark, input_folder, output_folder, state_folder)
         self.people = people
         self.graph = graph or self.tables.graph()
+        self._shortlist_folder = scratch_folder(spark)
 
     @cached_property
     def shortlists(self) -> DataFrame:
-        return materialize(follow.shortlists(self.graph.materialized(), self.people))
+        """Computed by the first step, and kept outside that step's scratch space."""
+        store = VersionedTables(self.spark, self._shortlist_folder)
+        store.replace(shortlists=follow.shortlists(self.graph.materialized(), self.people))
+        return store.read("shortlists")
 
     def process(self, step: Step) -> None:
         events, shortlists = concurrently(self.spark, lambda: link_step(step), lambda: self.shortlists)
