@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_odd_tables
+from tests.support import add_rows
 from threadpulse.session import build_session
+from threadpulse.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # A zone far from UTC shows that no result depends on it.
@@ -34,6 +38,19 @@ def odd_folder(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        add_rows(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def any_folder(request) -> str:
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
 @pytest.fixture
 def configure(spark):
     """Change SQL settings for one test."""

@@ -55,9 +55,14 @@ def test_a_free_fit_has_one_center_per_cell_when_cells_are_few(n_cells):
     assert found.sizes.tolist() == [5] * n_cells and not found.costs.any()
 
 
-@pytest.fixture(scope="module")
-def sample_points(sample_folder):
-    return duck(sample_folder, anomaly_sql.TEXT_POINTS_SQL).to_pandas()[["x", "y"]].to_numpy()
+@pytest.fixture(params=["sample_folder", "odd_folder"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def points(folder):
+    return duck(folder, anomaly_sql.TEXT_POINTS_SQL).to_pandas()[["x", "y"]].to_numpy()
 
 
 def distances_to(points, model):
@@ -74,22 +79,22 @@ def assert_converged(model, points, k):
     assert (([points[member].mean(axis=0) for member in members] - model[["x", "y"]].to_numpy()) ** 2).sum() < 1e-5
 
 
-def test_the_free_start_beats_the_standard_one(spark, sample_folder, sample_points):
-    model = anomaly.kmeans_free_start(spark, sample_folder).toArrow().to_pandas()
-    standard = duck(sample_folder, anomaly_sql.KMEANS_CENTERS_SQL).to_pandas()
-    assert_converged(model, sample_points, k=10)
-    assert model.sum_sq.sum() <= distances_to(sample_points, standard).min(axis=1).sum()
+def test_the_free_start_beats_the_standard_one(spark, folder, points):
+    model = anomaly.kmeans_free_start(spark, folder).toArrow().to_pandas()
+    standard = duck(folder, anomaly_sql.KMEANS_CENTERS_SQL).to_pandas()
+    assert_converged(model, points, k=10)
+    assert model.sum_sq.sum() <= distances_to(points, standard).min(axis=1).sum()
     assert (model.kept == (model.n_points >= 30)).all()
 
 
-def test_more_centers_never_fit_worse(spark, sample_folder, sample_points):
-    sweep = anomaly.cluster_count_sweep(spark, sample_folder).toArrow()
+def test_more_centers_never_fit_worse(spark, folder, points):
+    sweep = anomaly.cluster_count_sweep(spark, folder).toArrow()
     by_count = sweep.to_pandas().groupby("k")
     assert list(by_count.groups) == [2, 5, 10, 20]
     for k, model in by_count:
-        assert_converged(model, sample_points, k)
+        assert_converged(model, points, k)
     assert by_count.sum_sq.sum().is_monotonic_decreasing
-    assert_rows(anomaly.cluster_count_sweep(spark, sample_folder), sweep)
+    assert_rows(anomaly.cluster_count_sweep(spark, folder), sweep)
 
 
 def test_verdicts_without_centers_or_threshold(spark):

@@ -22,9 +22,9 @@ def assert_close_counts(estimated, exact):
     assert all(estimated[key] >= 1 and abs(estimated[key] - n) <= max(2, 0.05 * n) for key, n in exact.items())
 
 
-def test_audience_estimates(spark, sample_folder):
-    exact = duck(sample_folder, ENGAGED_USERS_SQL)
-    assert_close_counts(by_key(engaged_users_approx(spark, sample_folder)), by_key(exact))
+def test_audience_estimates(spark, any_folder):
+    exact = duck(any_folder, ENGAGED_USERS_SQL)
+    assert_close_counts(by_key(engaged_users_approx(spark, any_folder)), by_key(exact))
 
 
 def test_audience_estimates_of_large_posts(spark):
@@ -36,9 +36,9 @@ def test_audience_estimates_of_large_posts(spark):
     assert_close_counts(by_key(activity.engaged_users_approx(log, schedule)), by_key(exact))
 
 
-def test_pool_estimates(spark, sample_folder):
-    exact = duck(sample_folder, EXACT_CANDIDATE_POOL_SQL)
-    assert_close_counts(by_key(candidate_pool_approx(spark, sample_folder)), by_key(exact))
+def test_pool_estimates(spark, any_folder):
+    exact = duck(any_folder, EXACT_CANDIDATE_POOL_SQL)
+    assert_close_counts(by_key(candidate_pool_approx(spark, any_folder)), by_key(exact))
 
 
 def test_pool_estimates_of_large_overlapping_forums(spark):
@@ -47,9 +47,9 @@ def test_pool_estimates_of_large_overlapping_forums(spark):
     assert_close_counts(by_key(follow.candidate_pool_approx(members)), exact)
 
 
-def test_delay_quantiles_have_nearly_the_right_rank(spark, sample_folder):
-    groups = by_key(duck(sample_folder, SORTED_DAILY_DELAYS_SQL))
-    found = bag(arrival_delay_quantiles(spark, sample_folder))
+def test_delay_quantiles_have_nearly_the_right_rank(spark, any_folder):
+    groups = by_key(duck(any_folder, SORTED_DAILY_DELAYS_SQL))
+    found = bag(arrival_delay_quantiles(spark, any_folder))
     assert sorted(row[:3] for row in found) == sorted((*key, p) for key in groups for p in (500, 900, 990, 999))
     for event_type, day, per_mille, n_events, delay in found:
         delays = groups[event_type, day]
@@ -58,9 +58,9 @@ def test_delay_quantiles_have_nearly_the_right_rank(spark, sample_folder):
         assert max(first - wanted, wanted - last) <= 0.001 * n_events + 1
 
 
-def test_hot_posts(spark, sample_folder):
-    listed = {(day, post, total): n for day, post, n, total in bag(hot_posts_approx(spark, sample_folder))}
-    exact = {(day, post, total): n for day, post, n, total in bag(duck(sample_folder, DAILY_LIKES_SQL))}
+def test_hot_posts(spark, any_folder):
+    listed = {(day, post, total): n for day, post, n, total in bag(hot_posts_approx(spark, any_folder))}
+    exact = {(day, post, total): n for day, post, n, total in bag(duck(any_folder, DAILY_LIKES_SQL))}
     assert {key for key, n in exact.items() if n >= key[2] / 100} <= listed.keys()
     assert all(exact[key] >= key[2] / 200 >= abs(n - exact[key]) for key, n in listed.items())
 

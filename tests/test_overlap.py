@@ -121,9 +121,9 @@ def test_giant_groups_are_never_paired_up(spark):
     assert sum(cell[-1] for cell in bag(Overlaps(graph).histogram())) == n * (n - 1)
 
 
-def test_fitted_weights_are_the_maximum_of_the_likelihood(spark, sample_folder):
-    cells = duck(sample_folder, OVERLAP_HISTOGRAM_SQL).to_pandas().assign(intercept=1)
-    fit = follow_score_fit(spark, sample_folder).toArrow().to_pandas()
+def test_fitted_weights_are_the_maximum_of_the_likelihood(spark, any_folder):
+    cells = duck(any_folder, OVERLAP_HISTOGRAM_SQL).to_pandas().assign(intercept=1)
+    fit = follow_score_fit(spark, any_folder).toArrow().to_pandas()
     features = cells[fit.term].to_numpy()
     predicted = 1 / (1 + np.exp(-features @ fit.weight.to_numpy()))
     assert np.abs(features.T @ (cells.n_pairs * (cells.listed - predicted))).max() < 1e-6

@@ -7,9 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import add_rows, assert_rows, duck
+from tests.support import assert_rows, duck
 from threadpulse import plans
-from threadpulse.sources.tables import SCHEMAS
 
 
 def queries_with_sql():
@@ -22,11 +21,8 @@ def queries_with_sql():
 
 
 @pytest.fixture(scope="module")
-def folders(sample_folder, odd_folder, tmp_path_factory):
-    empty = tmp_path_factory.mktemp("empty")
-    for name in SCHEMAS:
-        add_rows(empty, name, [])
-    return {"sample": sample_folder, "odd": odd_folder, "empty": str(empty)}
+def folders(sample_folder, odd_folder, empty_folder):
+    return {"sample": sample_folder, "odd": odd_folder, "empty": empty_folder}
 
 
 @pytest.fixture(scope="module")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, bag
+from threadpulse.operators import relational
 from threadpulse.operators.relational import keep_last, lookup, max_before, number_rows, prefilter, top_k
 from threadpulse.storage.scratch import literal_table
 
@@ -51,6 +52,11 @@ def test_prefilter_keeps_all_wanted_rows_without_shuffling_them(spark, configure
     assert "BroadcastHashJoin" in executed_plan(kept, capsys)
 
 
+def test_without_keys_is_exact_even_when_the_bitmap_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BITMAP_WORDS", 2)
+    assert_rows(relational.without_keys(spark.range(300), spark.range(200), "id"), spark.range(200, 300))
+
+
 def test_lookup_splits_a_hot_key_even_between_aggregates(spark, configure, capsys):
     configure(
         {

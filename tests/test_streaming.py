@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import Crash, add_file, add_rows, assert_rows, bag, duck
 from threadpulse.plans import activity_sql, anomaly_sql, follow_sql, threads_sql, topics_sql, traffic_sql
+from threadpulse.plans.activity import provisional_post_stats
 from threadpulse.sources import topics
 from threadpulse.sources.tables import EVENT_TABLES, Tables
 from threadpulse.storage.location import Location
@@ -185,6 +186,21 @@ def test_early_figures_are_revised_and_then_finished(spark, tmp_path):
     assert_rows(counts(), [(2100, 1, 1, 1, True), (3900, 1, 2, 1, False)])
 
 
+def test_revisions_end_in_the_finished_reports(spark, odd_folder):
+    revisions = provisional_post_stats(spark, odd_folder)
+    finished = revisions.where("is_final").drop("revision", "is_final")
+    assert_rows(finished, duck(odd_folder, activity_sql.POST_STATS_SQL))
+    assert_rows(revisions.where("NOT is_final").select("revision").distinct(), [(0,)])
+
+
+def test_a_table_in_one_file_streams_and_its_output_is_not_shared(spark, sample_folder, tmp_path):
+    job = CommentDeduplicator(spark, sample_folder, tmp_path / "output", tmp_path / "state")
+    job.run(finish=True)
+    assert_rows(job.read("comments"), duck(sample_folder, threads_sql.STREAM_DEDUP_COMMENTS_SQL))
+    with pytest.raises(FileExistsError):
+        CommentDeduplicator(spark, sample_folder, tmp_path / "output", tmp_path / "other state").run()
+
+
 def comment(created_at, arrived_at, msg_id, comment_id):
     return event(created_at, arrived_at, msg_id=msg_id, comment_id=comment_id)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadpulse.defaults import STATS_WINDOW
@@ -26,11 +26,11 @@ AUDIENCE_SKETCH_BITS = 14
 TOTALS = ("n_comments", "n_replies", "n_people")
 
 
-def _post_order():
+def _post_order() -> WindowSpec:
     return Window.partitionBy("post_id").orderBy("tick")
 
 
-def _so_far():
+def _so_far() -> WindowSpec:
     return _post_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -93,14 +93,9 @@ def timeline(changes: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
     return changes.withColumns({**running, "next_tick": F.lead("tick").over(_post_order())})
 
 
-def active_until(window: int) -> Column:
-    """The time from which a timeline state is either replaced or expired."""
-    return F.least(F.col("next_tick"), F.col("last_ts") + window)
-
-
 def at_reports(states: DataFrame, schedule: Schedule, window: int, *columns: str) -> DataFrame:
     """One row per report and post active at it, with the named columns of the post's state then."""
-    reports = schedule.between(F.col("tick"), active_until(window))
+    reports = schedule.between(F.col("tick"), F.least(F.col("next_tick"), F.col("last_ts") + window))
     return states.select(F.explode(reports).alias("report_ts"), "post_id", *columns)
 
 
@@ -151,18 +146,18 @@ def stack_reports(**reports: DataFrame) -> DataFrame:
     return union(rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items())
 
 
-def _sliding_sums(spans: DataFrame, schedule: Schedule, *measures: str) -> DataFrame:
-    """Per report and post, sum the measures of the spans with ``enter <= report_ts < leave``.
-
-    Reports at which the first measure is zero are left out.
-    """
+def _sliding_sums(spans: DataFrame, *measures: str) -> DataFrame:
+    """A timeline of each post's sums over the spans with ``enter <= tick < leave``, while the first is positive."""
     added = ", ".join(measures)
     removed = ", ".join(f"-{name}" for name in measures)
     ends = spans.selectExpr("post_id", f"stack(2, enter, {added}, leave, {removed}) AS (tick, {added})")
     changes = ends.groupBy("post_id", "tick").agg(*(F.sum(name).alias(name) for name in measures))
+    return timeline(changes, measures).where(F.col(measures[0]) > 0)
+
+
+def _until_replaced(states: DataFrame, schedule: Schedule, *columns: str) -> DataFrame:
     reports = schedule.between(F.col("tick"), F.col("next_tick"))
-    states = timeline(changes, measures).where(F.col(measures[0]) > 0)
-    return states.select(F.explode(reports).alias("report_ts"), "post_id", *measures)
+    return states.select(F.explode(reports).alias("report_ts"), "post_id", *columns)
 
 
 def _report_spans(log: DataFrame, schedule: Schedule, window: int) -> DataFrame:
@@ -181,13 +176,16 @@ def engaged_users_windowed(log: DataFrame, schedule: Schedule, window: int = STA
     disjoint = spans.withColumn("covered", covered).selectExpr(
         "post_id", "greatest(enter, covered) AS enter", "leave", "1L AS n_people", "nvl2(covered, 0L, 1L) AS n_new"
     )
-    return _sliding_sums(disjoint, schedule, "n_people", "n_new")
+    return _until_replaced(_sliding_sums(disjoint, "n_people", "n_new"), schedule, "n_people", "n_new")
 
 
 def top_active_posts(log: DataFrame, schedule: Schedule, k: int = 10, window: int = STATS_WINDOW) -> DataFrame:
     """The ``k`` posts with the most interactions within the window, at each report."""
     spans = _report_spans(log, schedule, window).selectExpr("post_id", "enter", "leave", "1L AS n_recent")
-    return top_k(_sliding_sums(spans, schedule, "n_recent"), ["report_ts"], [F.desc("n_recent"), "post_id"], k)
+    busiest = [F.desc("n_recent"), "post_id"]
+    # Of the states that hold for the same reports only the best k can win any, so only those are expanded.
+    contenders = top_k(_sliding_sums(spans, "n_recent"), ["tick", "next_tick"], busiest, k)
+    return top_k(_until_replaced(contenders, schedule, "n_recent"), ["report_ts"], busiest, k)
 
 
 def _with_run_bounds(changes: DataFrame, ticks: Grid, window: int) -> DataFrame:

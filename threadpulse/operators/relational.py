@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,7 +31,9 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _one_row_per_key(rows: DataFrame, key: str, order: Sequence[str], pick, count_as: str | None) -> DataFrame:
+def _one_row_per_key(
+    rows: DataFrame, key: str, order: Sequence[str], pick: Callable[[Column], Column], count_as: str | None
+) -> DataFrame:
     rest = [name for name in rows.columns if name != key and name not in order]
     chosen = rows.groupBy(key).agg(pick(F.struct(*order, *rest)).alias("_row"), F.count("*").alias("_rows"))
     columns = [name if name == key else f"_row.{name}" for name in rows.columns]

@@ -11,19 +11,19 @@ from threadpulse.sources import topics
 from threadpulse.sources.records import EVENT_LAYOUTS
 from threadpulse.sources.replay import replay
 from threadpulse.sources.tables import Tables
-from threadpulse.storage.scratch import scratch_folder
+from threadpulse.storage.scratch import materialize, scratch_folder
 from threadpulse.storage.tables import VersionedTables
 from threadpulse.streaming.ingest import TopicIngest
 from threadpulse.streaming.post_stats import PostStats
 
 
-def _messages(spark: SparkSession, folder: str) -> DataFrame:
+def _messages_to_parse(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).read_spread("topic_messages")
 
 
 def _typed_events(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     columns = [created_ts().alias("ts") if name == "created_at" else name for name in EVENT_LAYOUTS[topic]]
-    return topics.valid_events(_messages(spark, folder), topic).select("msg_id", *columns)
+    return topics.valid_events(_messages_to_parse(spark, folder), topic).select("msg_id", *columns)
 
 
 def decode_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,26 +44,26 @@ def decode_likes(spark: SparkSession, folder: str) -> DataFrame:
 def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the messages that are neither events nor clock marks, and list them with the reason."""
     store = VersionedTables(spark, scratch_folder(spark))
-    store.replace(quarantine=topics.rejected_messages(_messages(spark, folder)))
+    store.replace(quarantine=topics.rejected_messages(_messages_to_parse(spark, folder)))
     return store.read("quarantine").select("msg_id", "topic", "reason")
 
 
 def watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Each shard's event-time clock at every mark, and whether the mark was stale."""
-    return clocks.shard_clocks(topics.clock_marks(_messages(spark, folder)))
+    return clocks.shard_clocks(topics.clock_marks(Tables(spark, folder).read("topic_messages")))
 
 
 def joint_frontier(spark: SparkSession, folder: str) -> DataFrame:
     """When all topics and shards together had reached each event time, which is when reports may run."""
-    messages = _messages(spark, folder)
-    return clocks.joint_frontier(topics.clock_marks(messages), messages)
+    messages = Tables(spark, folder).read("topic_messages")
+    return clocks.joint_frontier(materialize(topics.clock_marks(messages)), messages)
 
 
 def reorder_buffer(spark: SparkSession, folder: str) -> DataFrame:
     """The mark that releases each valid event, and the event's place in time order among those released."""
-    messages = _messages(spark, folder)
+    messages = _messages_to_parse(spark, folder)
     events = union(topics.valid_events(messages, topic) for topic in EVENT_LAYOUTS).withColumn("ts", created_ts())
-    return clocks.reorder(events, topics.clock_marks(messages))
+    return clocks.reorder(events, topics.clock_marks(Tables(spark, folder).read("topic_messages")))
 
 
 def ingest_topics(spark: SparkSession, folder: str) -> DataFrame:

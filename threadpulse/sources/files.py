@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadpulse.operators.relational import keep_last, lookup, number_rows, top_k, union
@@ -16,8 +16,8 @@ from threadpulse.sources.records import LAYOUTS, decode, invalid, valid
 from threadpulse.storage.location import Location, PathLike
 from threadpulse.storage.scratch import materialize
 
-# Where each dataset lies: in files or folders that start with its name, or in the file that the public
-# LDBC social network data uses for it.
+# Where each dataset lies: in files or folders that start with its name, or in the single file that
+# exports commonly use for it.
 DATASET_FILES = {
     "posts": "streams/{posts*,post_event_stream.csv}",
     "comments": "streams/{comments*,comment_event_stream.csv}",
@@ -55,7 +55,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     text = materialize(text.withColumn("serial", F.monotonically_increasing_id()))
     split = ["dataset", "file_name", "split_start"]
 
-    def shift(*within: str):
+    def shift(*within: str) -> Column:
         earlier = Window.partitionBy(*within).orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) + 1 - F.col("first_serial")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 from typing import TypeVar
 
@@ -20,8 +20,8 @@ from threadpulse.storage.scratch import literal_table
 # A restored file holds the lines of 2 ** 18 consecutive line ids, so that files are written in parallel.
 FILE_ID_BITS = 18
 
-# Consumers parse the text of these tables, so even a small delivery comes in several files.
-TEXT_HEAVY = ("post_events", "topic_messages")
+# Consumers parse these columns, so even a small delivery of them comes in several files.
+PARSED_COLUMNS = {"post_events": "content", "topic_messages": "payload"}
 
 Result = TypeVar("Result")
 
@@ -35,18 +35,27 @@ def successive_ranges(tables: Iterable[DataFrame], position: Column, parts: int)
 
 
 def replay(
-    archive: Tables, feed: Tables, names: Sequence[str], consume: Callable[[bool], Result], deliveries: int = 2
+    archive: Tables,
+    feed: Tables,
+    names: Sequence[str],
+    consume: Callable[[bool], Result],
+    deliveries: int = 2,
+    columns: Collection[str] | None = None,
 ) -> Result:
     """Deliver archived tables to a stream's input folder in arrival order, in several parts.
 
-    ``consume`` is called after each delivery, with True after the last one, whose result is returned.
+    ``consume`` is called after each delivery, with True after the last one, whose result is returned. If it reads
+    only some ``columns``, the others are not copied.
     """
-    tables = {name: archive.read_spread(name) if name in TEXT_HEAVY else archive.read(name) for name in names}
-    arrivals = successive_ranges(map(archive.read, names), F.unix_micros("arrived_at"), deliveries)
 
     def deliver(name: str, arrived: Column) -> None:
-        tables[name].where(arrived).write.mode("append").parquet(feed.location(name).path)
+        rows = archive.read(name)
+        kept = [column for column in rows.columns if columns is None or column in columns]
+        if PARSED_COLUMNS.get(name) in kept:
+            rows = archive.read_spread(name)
+        rows.where(arrived).select(*kept).write.mode("append").parquet(feed.location(name).path)
 
+    arrivals = successive_ranges(map(archive.read, names), F.unix_micros("arrived_at"), deliveries)
     for number, arrived in enumerate(arrivals, 1):
         concurrently(archive.spark, *(partial(deliver, name, arrived) for name in names))
         result = consume(number == deliveries)

@@ -64,11 +64,15 @@ class Tables:
         return rows.repartition(tasks) if tasks > splits else rows
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
-        """A table directory as a stream of its files, oldest first, at most ``max_files`` per micro-batch."""
+        """A table as a stream of its files, oldest first, at most ``max_files`` per micro-batch."""
+        table = self.location(name)
+        if not table.exists():
+            raise FileNotFoundError(f"there is no table {table}")
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(self.location(name).path)
+        # Spark streams a single file only if it is named by a pattern.
+        return reader.parquet((table if table.is_folder() else self.folder / f"{{{name}}}.parquet").path)
 
     def history(self) -> History:
         return History(*(self.read(name) for name in EVENT_TABLES.values()))

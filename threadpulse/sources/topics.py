@@ -40,17 +40,18 @@ def _triage(messages: DataFrame) -> DataFrame:
     """Add the payload's text as ``line``, a clock mark's value as ``mark_ts``, and as ``fault`` whatever is
     wrong with a message before its fields are looked at."""
     line = F.col("line")
+    readable = F.is_valid_utf8(line)
     claims_mark = F.substring_index(line, "|", 1) == MARK
     digits = F.regexp_extract(line, rf"\A{MARK}\|(\d{{1,18}})(?:\||\z)", 1)
     fault = (
-        F.when(F.isnull("payload"), "null_payload")
-        .when(line.isNull(), "encoding")
+        F.when(line.isNull(), "null_payload")
+        .when(~readable, "encoding")
         .when(claims_mark, F.when(F.isnull("mark_ts"), "mark"))
         .when(~F.col("topic").isin(*EVENT_LAYOUTS), "topic")
     )
     return (
-        messages.withColumn("line", F.try_validate_utf8(F.col("payload").cast("string")))
-        .withColumn("mark_ts", F.when(claims_mark, digits.try_cast("bigint")))
+        messages.withColumn("line", F.col("payload").cast("string"))
+        .withColumn("mark_ts", F.when(claims_mark & readable, digits.try_cast("bigint")))
         .withColumn("fault", fault)
     )
 

@@ -18,6 +18,10 @@ from threadpulse.storage.location import Location, PathLike
 Fold = Callable[[DataFrame], DataFrame]
 
 
+def _read_together(parts: Sequence[Location]) -> DataFrame:
+    return parts[-1].spark.read.schema(parts[-1].table_schema()).parquet(*map(str, parts))
+
+
 class VersionedTables:
     """Tables that are replaced together: ``<path>/version=N/<table>``, the greatest N being current."""
 
@@ -41,8 +45,7 @@ class VersionedTables:
 
     def read_all_versions(self, table: str) -> DataFrame:
         """The rows of a table in which each version holds only what that version added."""
-        parts = [version / table for version in self._versions()]
-        return self.folder.spark.read.schema(parts[-1].table_schema()).parquet(*map(str, parts))
+        return _read_together([version / table for version in self._versions()])
 
     @contextmanager
     def next_version(self) -> Iterator[Location]:
@@ -76,6 +79,11 @@ class BatchLog:
     def last_number(self) -> int | None:
         return max(self.numbers(), default=None)
 
+    def require_checkpoint(self, checkpoint: Location) -> None:
+        """Refuse a new stream on a used log: its batch numbers start again, and would be taken for replays."""
+        if self.folder.exists() and not (checkpoint / "offsets").exists():
+            raise FileExistsError(f"{self.folder} was written by a stream whose checkpoint is not {checkpoint}")
+
     def append(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> bool:
         """Store ``rows`` as batch ``number``. A replayed batch is skipped, and False returned."""
         target = self.batch(number)
@@ -106,22 +114,25 @@ class StateLog(BatchLog):
     def _summary(self, number: int) -> Location:
         return self.folder / "_summaries" / f"before={number}"
 
+    def _summaries_up_to(self, number: int) -> list[int]:
+        return [start for start in (self.folder / "_summaries").numbers("before") if start <= number]
+
     def _read_since(self, start: int, stop: int) -> DataFrame:
         parts = [self._summary(start)] if start else []
         parts += [self.batch(number) for number in range(start, stop)]
-        return self.folder.spark.read.schema(parts[-1].table_schema()).parquet(*map(str, parts))
+        return _read_together(parts)
 
     def before(self, number: int, fold: Fold) -> DataFrame:
         """The rows of batches 0 to ``number - 1``, with ``fold`` applied to the older ones."""
-        start = number - number % self.fold_every
-        if start and not self._summary(start).exists():
-            previous = max((self.folder / "_summaries").numbers("before"), default=0)
-            with self._summary(start).staged() as draft:
-                draft.write_table(fold(self._read_since(previous, start)).hint("rebalance"))
+        start = max(self._summaries_up_to(number), default=0)
+        if number - start >= self.fold_every:
+            with self._summary(number).staged() as draft:
+                draft.write_table(fold(self._read_since(start, number)).hint("rebalance"))
+            start = number
         return self._read_since(start, number)
 
     def folded_before(self, number: int) -> list[Location]:
         """The batches and summaries that no reader at ``number`` or later needs."""
-        starts = [start for start in (self.folder / "_summaries").numbers("before") if start <= number]
+        starts = self._summaries_up_to(number)
         batches = [self.batch(batch) for batch in self.numbers() if batch < max(starts, default=0)]
         return batches + [self._summary(start) for start in starts[:-1]]

@@ -23,5 +23,6 @@ def backfill(job_type: type[Job], spark: SparkSession, archive: PathLike, delive
     work = scratch_folder(spark)
     job = job_type(spark, work / "input", work / "output", work / "state", **options)
     names = [EVENT_TABLES[event_type] for event_type in job.inputs]
-    replay(Tables(spark, archive), job.tables, names, lambda last: job.run(finish=last), deliveries)
+    columns = {"created_at", "arrived_at"}.union(*job.inputs.values())
+    replay(Tables(spark, archive), job.tables, names, lambda last: job.run(finish=last), deliveries, columns)
     return job

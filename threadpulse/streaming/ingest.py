@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadpulse.functions.time import is_late
 from threadpulse.operators.relational import union
@@ -14,7 +14,7 @@ from threadpulse.session import concurrently
 from threadpulse.sources import topics
 from threadpulse.sources.records import valid
 from threadpulse.sources.tables import Tables
-from threadpulse.storage.location import PathLike
+from threadpulse.storage.location import Location, PathLike
 from threadpulse.storage.scratch import materialize, scratch_scope
 from threadpulse.storage.tables import BatchLog
 
@@ -30,7 +30,7 @@ class TopicIngest:
     def __init__(self, spark: SparkSession, output_folder: PathLike, state_folder: PathLike):
         self.spark = spark
         self.output = Tables(spark, output_folder)
-        self.state_folder = state_folder
+        self.checkpoint = Location(spark, state_folder)
 
     def table(self, name: str) -> BatchLog:
         return BatchLog(self.spark, self.output.location(name))
@@ -55,12 +55,14 @@ class TopicIngest:
             F.max("msg_id").alias("last_msg_id"),
         )
 
-    def _writer(self, messages: DataFrame):
+    def _writer(self, messages: DataFrame) -> DataStreamWriter:
+        self.table("late").require_checkpoint(self.checkpoint)
+
         def store(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
                 self._store(batch, number)
 
-        return messages.writeStream.foreachBatch(store).option("checkpointLocation", str(self.state_folder))
+        return messages.writeStream.foreachBatch(store).option("checkpointLocation", self.checkpoint.path)
 
     def _store(self, batch: DataFrame, number: int) -> None:
         # The batch is read several times, and should be fetched from the broker only once.

@@ -21,7 +21,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadpulse.defaults import MAX_DELAY
 from threadpulse.functions.time import DISTANT_FUTURE, DISTANT_PAST, Calendar, Schedule, created_ts, is_late, tick_grid
@@ -69,7 +69,7 @@ class Clock:
             # Ticks exist only when no earlier post can come. They never run ahead of the newest event, because
             # reports end with the first one after it.
             if origin <= frontier:
-                settled_before = min(ticks.at_or_before(frontier), ticks.after(latest))
+                settled_before = max(settled_before, min(ticks.at_or_before(frontier), ticks.after(latest)))
         return Clock(arrivals, origin, latest, settled_before)
 
 
@@ -211,7 +211,9 @@ class SettledStream(ABC):
         """The end of the input is a row of the stream too, so that a replayed micro-batch sees it again."""
         return self.state / "control" / END_OF_INPUT
 
-    def _writer(self, max_files: int | None):
+    def _writer(self, max_files: int | None) -> DataStreamWriter:
+        checkpoint = self.state / "checkpoint"
+        self.output_log("late").require_checkpoint(checkpoint)
         # The end marker must not overtake files that a limit holds back.
         limit = None if self._end_marker.exists() else max_files
         streams = [
@@ -222,7 +224,6 @@ class SettledStream(ABC):
         ]
         control = self.spark.readStream.text((self.state / "control").make_folder().path)
         events = union([self.prepare(union(streams)), control.select(F.lit(END_OF_INPUT).alias("event_type"))])
-        checkpoint = self.state / "checkpoint"
         return events.writeStream.foreachBatch(self._on_batch).option("checkpointLocation", checkpoint.path)
 
     def _arrivals(self, number: int) -> tuple[DataFrame, Clock]:
