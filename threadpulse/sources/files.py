@@ -29,6 +29,9 @@ DATASET_FILES = {
     "places": "tables/{places*,place.csv}",
 }
 
+SECTIONS = ("streams", "tables")
+TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+
 # The key of each keyed dataset, and the dataset in which the left end of each kind of edge must occur.
 KEYS = {"persons": "person_id", "forums": "forum_id", "places": "place_id"}
 EDGE_OWNERS = {"members": "forums", "knows": "persons"}
@@ -37,8 +40,12 @@ EDGE_OWNERS = {"members": "forums", "knows": "persons"}
 _PUSHED_LIMIT = 1000
 
 
+def section_of(dataset: str) -> str:
+    return DATASET_FILES[dataset].partition("/")[0]
+
+
 def _with_origin(text: DataFrame, dataset: str) -> DataFrame:
-    section = DATASET_FILES[dataset].partition("/")[0]
+    section = section_of(dataset)
     return text.select(
         F.lit(dataset).alias("dataset"),
         F.concat(F.lit(f"{section}/"), F.substring_index("_metadata.file_path", f"/{section}/", -1)).alias("file_name"),
@@ -75,27 +82,26 @@ class DataFolder:
     def __init__(self, spark: SparkSession, path: PathLike):
         self.spark = spark
         self.folder = Location(spark, path)
-        for section in ("streams", "tables"):
+        for section in SECTIONS:
             if not (self.folder / section).is_folder():
                 raise FileNotFoundError(f"{self.folder} is not a data folder: it has no '{section}' directory")
 
-    def _scan(self, reader, datasets: Iterable[str]) -> DataFrame:
-        reader = reader.schema("value string").options(recursiveFileLookup=True, lineSep="\n")
-        scans = []
-        for dataset in datasets:
-            pattern = DATASET_FILES[dataset]
-            if not self.folder.names(pattern):
-                raise FileNotFoundError(f"{self.folder} has no {dataset} file ({pattern})")
-            scans.append(_with_origin(reader.text((self.folder / pattern).path), dataset))
-        return union(scans)
+    def _entries(self, dataset: str) -> list[str]:
+        pattern = DATASET_FILES[dataset]
+        names = self.folder.names(pattern)
+        if not names:
+            raise FileNotFoundError(f"{self.folder} has no {dataset} file ({pattern})")
+        return [(self.folder / section_of(dataset) / name).path for name in names]
 
     def lines(self, datasets: Iterable[str]) -> DataFrame:
         """All lines of the datasets. A dataset's files count in the order of their names."""
-        return number_lines(self._scan(self.spark.read, datasets))
+        reader = self.spark.read.options(**TEXT_OPTIONS)
+        return number_lines(union(_with_origin(reader.text(self._entries(name)), name) for name in datasets))
 
     def new_files(self, datasets: Iterable[str]) -> DataFrame:
         """The datasets as a stream of files; pass each micro-batch to :func:`number_lines`."""
-        return self._scan(self.spark.readStream, datasets)
+        reader = self.spark.readStream.options(**TEXT_OPTIONS)
+        return union(_with_origin(reader.text((self.folder / DATASET_FILES[name]).path), name) for name in datasets)
 
 
 def data_lines(lines: DataFrame, *datasets: str) -> DataFrame:

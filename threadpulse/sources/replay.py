@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.operators.relational import union
 from threadpulse.session import concurrently
-from threadpulse.sources.files import DATASET_FILES, data_lines
+from threadpulse.sources.files import SECTIONS, data_lines, section_of
 from threadpulse.sources.records import LAYOUTS
 from threadpulse.sources.tables import Tables
 from threadpulse.storage.location import Location, PathLike
@@ -85,7 +85,7 @@ def restore_data_folder(lines: DataFrame, datasets: Iterable[str], path: PathLik
         .write.partitionBy("dataset", "part")
         .text(unpacked.path, lineSep="\r\n")
     )
-    sections = {section: (folder / section).make_folder() for section in ("streams", "tables")}
+    sections = {section: (folder / section).make_folder() for section in SECTIONS}
     for name in datasets:
-        (unpacked / f"dataset={name}").rename(sections[DATASET_FILES[name].partition("/")[0]] / name)
+        (unpacked / f"dataset={name}").rename(sections[section_of(name)] / name)
     return folder
