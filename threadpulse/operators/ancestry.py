@@ -18,6 +18,9 @@ from threadpulse.storage.scratch import materialize_measuring
 BROADCAST_ROWS = 1_000_000
 BROADCAST_HOPS = 7
 
+# As the working set shrinks, so does the number of its tasks and files.
+MIN_ROWS_PER_TASK = 20_000
+
 
 def _follow(movers: DataFrame, targets: DataFrame, small: bool) -> tuple[DataFrame, list[str]]:
     """Join ``movers``, aliased ``start``, to successive targets of their pointer. Returns the hops' aliases."""
@@ -38,7 +41,7 @@ def inherit_labels(nodes: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> Da
     ``up`` is null unless the node lies on or below a cycle, in which case it has no label.
     """
     payload = [name for name in nodes.columns if name not in ("up", "label")]
-    measures = {"open": F.count("up"), "deepest": F.expr("max(IF(up IS NULL, depth, NULL))")}
+    measures = {"rows": F.count("*"), "open": F.count("up"), "deepest": F.expr("max(IF(up IS NULL, depth, NULL))")}
     work, size = materialize_measuring(nodes.selectExpr("*", "1L AS depth", "false AS delivered"), **measures)
     finished, reach = [], 1
     # Depths have no gaps: once no settled node is as deep as the pointers reach, only cycles are still open.
@@ -59,7 +62,8 @@ def inherit_labels(nodes: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> Da
             "false AS delivered",
         )
         still_needed = targets.where("up IS NULL").selectExpr("*", "true AS delivered")
-        work, size = materialize_measuring(union([moved, still_needed]), **measures)
+        tasks = size["rows"] // MIN_ROWS_PER_TASK + 1
+        work, size = materialize_measuring(union([moved, still_needed]).coalesce(tasks), **measures)
         reach *= len(hops) + 1
     return union([*finished, work.where("NOT delivered")]).drop("delivered")
 

@@ -79,4 +79,4 @@ def follow_score_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_pool_approx(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of how many people each member can reach through their forums."""
-    return follow.candidate_pool_approx(Tables(spark, folder).graph().memberships)
+    return follow.candidate_pool_approx(materialize(Tables(spark, folder).graph().memberships))
