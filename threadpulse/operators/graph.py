@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.operators.relational import keep_last, lookup, union
+from threadpulse.operators.relational import keep_last, lookup, number_rows, union
 from threadpulse.session import concurrently
 from threadpulse.storage.scratch import materialize
 
@@ -77,12 +77,21 @@ def current_titles(forums: DataFrame) -> DataFrame:
 def adjacency_lists(edges: DataFrame, key: str, item: str, ids: str, count: str) -> DataFrame:
     """One row per ``key`` with its ascending items and their number; a null item only announces its key.
 
-    This is an export format, in which a list must fit one row. All computations use the edges instead.
+    This is an export format, in which a list must fit one row; :func:`adjacency_pages` has no such limit.
     """
     lists = edges.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias(ids))
     return lists.withColumn(count, F.size(ids).cast("bigint"))
 
 
+def adjacency_pages(edges: DataFrame, key: str, item: str, ids: str, page_size: int) -> DataFrame:
+    """Each key's ascending items in numbered pages of ``page_size``, so that no row or task holds a whole list."""
+    return (
+        number_rows(edges, "place", keys=[key], order=[item])
+        .groupBy(key, F.expr(f"(place - 1) div {page_size} + 1 AS page_no"))
+        .agg(F.sort_array(F.collect_list(item)).alias(ids))
+    )
+
+
 def forum_rosters(forums: DataFrame, members: DataFrame) -> DataFrame:
     """Each forum with its current title and its members."""
     edges = union([members.select("forum_id", "person_id"), forums.select("forum_id")]).distinct()

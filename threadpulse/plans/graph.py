@@ -39,6 +39,12 @@ def forum_rosters(spark: SparkSession, folder: str) -> DataFrame:
     return graph.forum_rosters(tables.read("forums"), tables.read("forum_members"))
 
 
+def forum_roster_pages(spark: SparkSession, folder: str, page_size: int = 100) -> DataFrame:
+    """Each forum's members in pages, which also works for forums too large for one row."""
+    memberships = Tables(spark, folder).graph().memberships
+    return graph.adjacency_pages(memberships, "forum_id", "person_id", "member_ids", page_size)
+
+
 def person_friends(spark: SparkSession, folder: str) -> DataFrame:
     """Each known person with the friends they list."""
     tables = Tables(spark, folder)

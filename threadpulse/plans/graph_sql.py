@@ -40,6 +40,12 @@ FROM (SELECT forum_id, first(title ORDER BY line_id DESC) AS title FROM forums G
 LEFT JOIN (SELECT forum_id, list(person_id ORDER BY person_id) AS ids FROM member GROUP BY 1) USING (forum_id)
 """
 
+FORUM_ROSTER_PAGES_SQL = f"""
+WITH {GRAPH}
+SELECT forum_id, (place - 1) // 100 + 1 AS page_no, list(person_id ORDER BY person_id) AS member_ids
+FROM (SELECT *, row_number() OVER (PARTITION BY forum_id ORDER BY person_id) AS place FROM member) GROUP BY 1, 2
+"""
+
 PERSON_FRIENDS_SQL = f"""
 WITH {GRAPH}
 SELECT person_id, coalesce(ids, []) AS friend_ids, len(friend_ids) AS n_friends FROM people

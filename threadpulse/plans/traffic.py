@@ -42,19 +42,19 @@ def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.dangling_references(Tables(spark, folder).read)
 
 
-def _monitor(spark: SparkSession, folder: str, job: Callable[..., Result]) -> Result:
+def _monitor(spark: SparkSession, folder: str, job: Callable[..., Result], columns: list[str] | None = None) -> Result:
     work = scratch_folder(spark)
     feed = Tables(spark, work / "input")
 
     def consume(_last: bool) -> Result:
         return job(spark, feed.folder, work / "output", work / "state")
 
-    return replay(Tables(spark, folder), feed, list(EVENT_TABLES.values()), consume)
+    return replay(Tables(spark, folder), feed, list(EVENT_TABLES.values()), consume, columns=columns)
 
 
 def stream_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the events, and count the on-time ones in every five-minute window that the watermark has closed."""
-    return _monitor(spark, folder, monitors.count_traffic)
+    return _monitor(spark, folder, monitors.count_traffic, ["created_at", "arrived_at"])
 
 
 def stream_ordered_events(spark: SparkSession, folder: str) -> DataFrame:
