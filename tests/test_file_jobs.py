@@ -162,3 +162,6 @@ def test_files_to_topics_to_tables_to_reports_on_the_command_line(spark, data, t
     run("ingest", capture="topics/published", output="events", state="ingest-state")
     run("stream", "post-stats", "--finish", input="events", output="stats", state="stats-state")
     assert_rows(BatchLog(spark, tmp_path / "stats/engaged").read(), [(4500, 1, 3)])
+    run("load-graph", data="data", output="graph")
+    run("stream", "who-to-follow", "--finish", "--people=5", input="events", graph="graph", output="tips", state="s")
+    assert_rows(BatchLog(spark, tmp_path / "tips/recommendations").read(), [(3600, 5, (8,))])

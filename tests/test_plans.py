@@ -34,7 +34,7 @@ def results(spark, folders, request):
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(params["query"], params["tables"]) for params in selected]
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(8)
     yield {case: pool.submit(compute, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, bag
 from threadpulse.operators import relational
+from threadpulse.operators.graph import adjacency_pages
 from threadpulse.operators.relational import keep_last, lookup, max_before, number_rows, prefilter, top_k
 from threadpulse.storage.scratch import literal_table
 
@@ -44,6 +45,13 @@ def test_number_rows_continues_across_slices(spark, skewed, configure):
     assert_rows(number_rows(rows, "place", keys=["key"], order=["at", "n"]).select("n", "place"), expected)
 
 
+def test_pages_of_a_hot_list_are_full_and_in_order(spark):
+    edges = spark.range(25).selectExpr("IF(id < 23, 1, 2) AS key", "id * 7 % 25 AS item")
+    hot = sorted(n * 7 % 25 for n in range(23))
+    expected = [(1, 1, tuple(hot[:10])), (1, 2, tuple(hot[10:20])), (1, 3, tuple(hot[20:])), (2, 1, (11, 18))]
+    assert_rows(adjacency_pages(edges, "key", "item", "items", page_size=10), expected)
+
+
 def test_prefilter_keeps_all_wanted_rows_without_shuffling_them(spark, configure, capsys):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     kept = prefilter(spark.range(100_000), spark.range(0, 100_000, 50), "id")

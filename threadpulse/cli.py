@@ -29,6 +29,7 @@ OPTIONS = {
     "--state": {"required": True, "help": "folder from which the job resumes"},
     "--records": {"type": int, "help": "read only this many lines of each event dataset"},
     "--people": {"type": int, "nargs": "+", "default": defaults.WATCHED_PEOPLE, "help": "who gets suggestions"},
+    "--graph": {"help": "output folder of load-graph; by default the graph tables of the input folder"},
     "--seed": {"type": int, "help": "draw missing cluster centers at random, from this seed"},
     "--shards": {"type": int, "default": defaults.TOPIC_SHARDS, "help": "shards per topic"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look for input this often, such as '1 minute'"},
@@ -52,7 +53,8 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _continuous_job(spark: SparkSession, args: argparse.Namespace) -> SettledStream:
     folders = (args.input, args.output, args.state)
     if args.task == "who-to-follow":
-        return WhoToFollow(spark, *folders, reports.people_table(spark, args.people))
+        graph = loading.stored_graph(spark, args.graph) if args.graph else None
+        return WhoToFollow(spark, *folders, reports.people_table(spark, args.people), graph)
     if args.task == "unusual-activity":
         return UnusualActivity(spark, *folders, Detector(seed=args.seed))
     return PostStats(spark, *folders)
@@ -111,7 +113,7 @@ def parser() -> argparse.ArgumentParser:
             for option in one_of:
                 group.add_argument(option, **OPTIONS[option])
 
-    folders = ("--input", "--output", "--state")
+    folders = ("--input", "--output", "--state", "--graph")
     add(report, "task", "--data", "--output", "--records", "--people", "--seed")
     add(stream, "task", *folders, "--people", "--seed", "--max-files", "--slack", one_of=("--every", "--finish"))
     add(ingest, "--output", "--state", "--every", one_of=("--kafka", "--capture"), required=True)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.functions.time import created_ts, utc_day
+from threadpulse.operators.graph import SocialGraph
 from threadpulse.operators.relational import union
 from threadpulse.session import concurrently
 from threadpulse.sources import files
@@ -118,6 +119,12 @@ def load_social_graph(spark: SparkSession, data_folder: PathLike, output_folder:
     return store
 
 
+def stored_graph(spark: SparkSession, folder: PathLike) -> SocialGraph:
+    """The graph that :func:`load_social_graph` has written. Its edges are already distinct and checked."""
+    store = VersionedTables(spark, folder)
+    return SocialGraph(store.read("persons").select("person_id"), store.read("members"), store.read("knows"))
+
+
 def social_graph_summary(store: VersionedTables) -> DataFrame:
     """Each loaded person with the number of their friends and forums."""
     friends = store.read("knows").groupBy("person_id").agg(F.count("*").alias("n_friends"))
