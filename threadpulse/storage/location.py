@@ -92,13 +92,16 @@ class Location:
         yield draft
         draft.rename(self)
 
-    def write_json(self, value: Any) -> None:
+    def write_bytes(self, content: bytes) -> None:
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value).encode())
+
     def read_json(self) -> Any:
         stream = self._file_system.open(self._hadoop_path)
         try:
