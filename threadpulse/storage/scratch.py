@@ -38,10 +38,9 @@ def shared_folder(configured: str | None, master: str) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def _scratch_root(spark: SparkSession) -> Location:
+def application_folder(spark: SparkSession) -> Location:
+    """This application's own part of the shared folder. It goes away when the application ends."""
     context = spark.sparkContext
-    if scope := context.getLocalProperty(_SCOPE_PROPERTY):
-        return Location(spark, scope)
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     key = (context.applicationId, configured)
     with _roots_lock:
@@ -51,6 +50,11 @@ def _scratch_root(spark: SparkSession) -> Location:
     return Location(spark, _roots[key])
 
 
+def _scratch_root(spark: SparkSession) -> Location:
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return Location(spark, scope) if scope else application_folder(spark)
+
+
 def scratch_folder(spark: SparkSession) -> Location:
     """A path nobody has used. It lasts until the application, or the enclosing :func:`scratch_scope`, ends."""
     return _scratch_root(spark) / uuid.uuid4().hex
