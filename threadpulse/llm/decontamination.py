@@ -101,6 +101,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: Overlap
     """
     known = materialize(
         _seeds(benchmark, [F.col("item_id")], rule)
+        .where(F.size("words") >= rule.min_words)
         .groupBy("seed", _context(rule).alias("wanted"), F.least(F.size("words"), F.lit(rule.window)).alias("n_words"))
         .agg(F.min("item_id").alias("item_id"))
     )
