@@ -110,7 +110,7 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 40, min_documents: int
 
 def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Each document as the struct ``row``, with ``n_dropped`` and the ``kept_text``, which is null for a null text."""
-    rows = with_facts(documents, bitmaps.where("n_dropped > 0"))
+    rows = with_facts(documents, bitmaps.where("n_dropped > 0").dropDuplicates(list(KEY)))
     words = F.expr("transform(sequence(0, int(n_lines DIV 64)), word -> coalesce(try_element_at(keep, word), -1L))")
     kept = "filter(split(row.text, '\\n'), (line, i) -> getbit(words[shiftright(i, 6)], i & 63) = 1)"
     return evaluate_once(rows, "words", words).selectExpr(
