@@ -50,7 +50,9 @@ class Graph:
             graph._insert(np.arange(inserted, stop), degree, beam)
             inserted = stop
         # Pruning can strand a node. A ring through the bottom layer keeps every node within reach.
-        graph.layers[0] = np.column_stack([graph.layers[0], np.roll(np.arange(len(vectors), dtype=np.int32), -1)])
+        bottom, following = graph.layers[0], np.roll(np.arange(len(vectors), dtype=np.int32), -1)
+        following[(bottom == following[:, None]).any(axis=1)] = -1
+        graph.layers[0] = np.column_stack([bottom, following])
         return graph
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
