@@ -171,7 +171,7 @@ def classify_quality(
     speaks against a text. Null, empty and blank texts are rejected. Rows with null or repeated ids are judged alone.
     """
     site = F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path")
-    texts = keyed_texts(documents, *site).withColumn("has_text", F.col("text").rlike(r"\S"))
+    texts = keyed_texts(documents, *site).withColumn("has_text", F.col("text").rlike(r"(?U)\S"))
     schema = "doc_id bigint, text_hash bigint, host string, path string, has_text boolean, features array<float>"
     described = materialize(map_texts(texts, _describe, schema))
     model = _fit_classifier(described, labels, max_examples)
