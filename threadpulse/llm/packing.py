@@ -72,38 +72,43 @@ def _tightest_pair(stock: np.ndarray, gap: int) -> tuple[int, ...]:
     return int(longer[best]), int(shorter[best])
 
 
-def _fill_sequence(stock: np.ndarray, capacity: int) -> Counter[int]:
-    """Take the longest pieces that fit, then trade the shortest for two others for as long as that fills more."""
+def _fill_sequence(stock: np.ndarray, capacity: int) -> tuple[Counter[int], int]:
+    """Take the longest pieces that fit, then trade the shortest for two others for as long as that fills more.
+
+    Returns the copies taken of each length, and how many sequences in a row can be filled by the very same moves.
+    """
     stock, taken, room = stock.copy(), Counter(), capacity
     while len(fitting := np.flatnonzero(stock[: room + 1])):
         length = int(fitting[-1])
         taken[length] = min(int(stock[length]), room // length)
         stock[length] -= taken[length]
         room -= length * taken[length]
+    spare = stock.copy()
     while room and taken.total() > 1:
         shortest = min(taken)
         pair = _tightest_pair(stock, room + shortest)
         if sum(pair) <= shortest:
             break
+        np.subtract.at(stock, list(pair), 1)
+        spare = np.minimum(spare, stock)
+        stock[shortest] += 1
         taken = taken - Counter([shortest]) + Counter(pair)
-        np.add.at(stock, [shortest, *pair], [1, -1, -1])
         room -= sum(pair) - shortest
-    return taken
+    return taken, 1 + min(int(spare[length]) // copies for length, copies in taken.items())
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:
     """Layouts, as copies by length, each with the number of sequences that use it.
 
-    A layout is repeated until one of its lengths runs short, which at least halves the stock of that length. The
-    plan therefore has at most 64 layouts per length, however many pieces there are.
+    A layout is repeated until one of its lengths is down to less than a sequence's worth. The size of the plan
+    therefore depends on the capacity, and not on the number of pieces.
     """
     if not all(length is not None and 0 < length <= capacity for length in histogram):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
     stock = np.zeros(capacity + 1, np.int64)
     stock[list(histogram)] = list(histogram.values())
     while stock.any():
-        layout = _fill_sequence(stock, capacity)
-        repeats = min(int(stock[length]) // copies for length, copies in layout.items())
+        layout, repeats = _fill_sequence(stock, capacity)
         stock[list(layout)] -= repeats * np.array(list(layout.values()))
         yield layout, repeats
 
