@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from threadpulse.llm.arrays import run_bounds
 from threadpulse.storage.scratch import application_folder
 
 # Working arrays take some twenty times the memory of the text that they describe.
@@ -69,16 +70,18 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply ``work`` to slices of about ``SLICE_BYTES`` of the column ``text``. No text is ever cut."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, into parts with about ``n_bytes`` in a string or binary column."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
+        for start, stop in pairwise(run_bounds(ends // n_bytes)):
+            yield batch.slice(start, stop - start)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-            for start, stop in pairwise(run_bounds(ends // SLICE_BYTES)):
-                yield work(batch.slice(start, stop - start))
 
-    return map_batches(rows.withColumn("text", F.make_valid_utf8("text")), run, schema)
+def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Apply ``work`` to slices of about ``SLICE_BYTES`` of the column ``text``. No text is ever cut."""
+    valid = rows.withColumn("text", F.make_valid_utf8("text"))
+    return map_batches(valid, lambda batches: map(work, slices(batches, "text", SLICE_BYTES)), schema)
 
 
 def map_groups(spark: SparkSession, groups, work: Callable[..., Iterable[Columns]], schema: str) -> DataFrame:
@@ -99,37 +102,3 @@ def carried(batch: pa.RecordBatch, positions: np.ndarray | None = None) -> dict[
     rest = batch.drop_columns("text")
     rest = rest if positions is None else rest.take(positions)
     return dict(zip(rest.schema.names, rest.columns))
-
-
-def run_bounds(*columns: np.ndarray) -> np.ndarray:
-    """The positions at which a run of equal rows starts, followed by the number of rows."""
-    is_bound = np.ones(len(columns[0]) + 1, bool)
-    is_bound[1:-1] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
-    return np.flatnonzero(is_bound)
-
-
-def offsets_of(sizes: np.ndarray) -> np.ndarray:
-    """The starts of consecutive parts with the given sizes, followed by their total."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings or binaries, uncopied, and the offsets at which each starts and the last ends."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The inverse of :func:`raw_bytes`."""
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
-def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
-
-
-def matrix_rows(matrix: np.ndarray) -> pa.Array:
-    return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

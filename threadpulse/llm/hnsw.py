@@ -11,8 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from threadpulse.llm.batches import run_bounds
-from threadpulse.llm.words import owners
+from threadpulse.llm.arrays import owners, run_bounds
 
 # So many searches or insertions advance together.
 BATCH = 256

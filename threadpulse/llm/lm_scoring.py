@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.llm import varints
-from threadpulse.llm.batches import Columns, lists, map_batches, map_groups, map_texts, offsets_of, run_bounds
+from threadpulse.llm.arrays import lists, offsets_of, owners, run_bounds
+from threadpulse.llm.batches import Columns, map_batches, map_groups, map_texts
 from threadpulse.llm.documents import keyed_texts, sparse_lookup
-from threadpulse.llm.words import owners, scramble, split_words
+from threadpulse.llm.words import scramble, split_words
 from threadpulse.session import shuffle_partitions
 from threadpulse.storage.scratch import materialize, materialize_measuring
 

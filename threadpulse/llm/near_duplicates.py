@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.llm.batches import Columns, carried, lists, map_batches, map_texts, matrix_rows
+from threadpulse.llm.arrays import lists, matrix_rows
+from threadpulse.llm.batches import Columns, carried, map_batches, map_texts
 from threadpulse.llm.components import connected_components
 from threadpulse.llm.documents import KEY, keyed_texts, whole_text, with_facts
 from threadpulse.llm.probminhash import band_hashes, probability_jaccard, signatures

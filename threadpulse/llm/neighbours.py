@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.llm.batches import Columns, lists, map_groups, matrix_rows, offsets_of
+from threadpulse.llm.arrays import lists, matrix_rows, offsets_of, owners
+from threadpulse.llm.batches import Columns, map_groups
 from threadpulse.llm.hnsw import BATCH, Graph, scaled
-from threadpulse.llm.words import owners
 from threadpulse.operators.relational import top_k
 from threadpulse.storage.scratch import materialize, materialize_measuring
 

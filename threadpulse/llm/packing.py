@@ -19,10 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.llm.batches import Columns, lists, map_texts, offsets_of
+from threadpulse.llm.arrays import lists, offsets_of, owners
+from threadpulse.llm.batches import Columns, map_texts
 from threadpulse.llm.documents import keyed_texts
 from threadpulse.llm.tokenizing import broadcast_tokenizer, load_tokenizer
-from threadpulse.llm.words import owners
 from threadpulse.operators.relational import number_rows
 from threadpulse.storage.scratch import literal_table, materialize
 

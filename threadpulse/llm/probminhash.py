@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from threadpulse.llm.words import GOLDEN_GAMMA, Shingles, owners, scramble
+from threadpulse.llm.arrays import owners
+from threadpulse.llm.words import GOLDEN_GAMMA, Shingles, scramble
 
 # When few elements are still drawing, each draws several arrivals at once, to about this many in all.
 ARRIVALS_PER_STEP = 1 << 14

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.llm.batches import Columns, carried, map_texts, matrix_rows, raw_bytes
+from threadpulse.llm.arrays import matrix_rows, owners, raw_bytes
+from threadpulse.llm.batches import Columns, carried, map_texts
 from threadpulse.llm.documents import KEY, keyed_texts, without_documents
 from threadpulse.llm.expressions import sigmoid
-from threadpulse.llm.words import count_shingles, owners, split_words
+from threadpulse.llm.words import count_shingles, split_words
 from threadpulse.operators.relational import lookup
 from threadpulse.storage.scratch import materialize
 

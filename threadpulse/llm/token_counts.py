@@ -10,10 +10,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadpulse.llm.arrays import owners
 from threadpulse.llm.batches import Columns, carried, map_texts
 from threadpulse.llm.documents import KEY, keyed_texts
 from threadpulse.llm.tokenizing import broadcast_tokenizer, load_tokenizer
-from threadpulse.llm.words import owners
 from threadpulse.operators.relational import lookup, union
 from threadpulse.storage.scratch import materialize
 

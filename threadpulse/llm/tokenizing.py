@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from threadpulse.llm.batches import binaries, lists, raw_bytes
+from threadpulse.llm.arrays import binaries, lists, raw_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 

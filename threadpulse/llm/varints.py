@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from threadpulse.llm.batches import binaries, offsets_of, raw_bytes
+from threadpulse.llm.arrays import binaries, offsets_of, raw_bytes
 
 
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

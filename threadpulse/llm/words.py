@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from threadpulse.llm.batches import offsets_of, run_bounds
+from threadpulse.llm.arrays import offsets_of, run_bounds
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -43,11 +43,6 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def owners(offsets: np.ndarray) -> np.ndarray:
-    """For each element of a flat array, the number of the part that it belongs to."""
-    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-
-
 def split_words(texts: pa.Array) -> Words:
     """The lower-cased runs between white space. Each distinct word is hashed once."""
     parts = pc.utf8_split_whitespace(pc.utf8_lower(texts))
