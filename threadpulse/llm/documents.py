@@ -43,16 +43,14 @@ def join_on_key(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return lookup(_joinable(rows), _joinable(facts).drop(*KEY), "key").drop("key")
 
 
-def sparse_lookup(rows: DataFrame, facts: DataFrame, on: str) -> DataFrame:
-    """A left join for wide ``rows``, of which only those that may have a match are shuffled."""
-    facts = materialize(facts)
-    touched, untouched = split_by_keys(rows, facts, on)
-    return union([lookup(touched, facts, on), untouched])
-
-
 def with_facts(documents: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every document as the struct ``row``, beside the columns of its row in ``facts``, if it has one."""
-    return sparse_lookup(_boxed(documents), _joinable(facts).drop(*KEY), "key")
+    """Every document as the struct ``row``, beside the columns of its row in ``facts``, if it has one.
+
+    Only the documents that may have one are shuffled.
+    """
+    facts = materialize(_joinable(facts).drop(*KEY))
+    touched, untouched = split_by_keys(_boxed(documents), facts, "key")
+    return union([lookup(touched, facts, "key"), untouched])
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

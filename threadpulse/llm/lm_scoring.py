@@ -25,17 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.llm import varints
-from threadpulse.llm.arrays import lists, offsets_of, owners, run_bounds
-from threadpulse.llm.batches import Columns, map_batches, map_groups, map_texts
-from threadpulse.llm.documents import keyed_texts, sparse_lookup
+from threadpulse.llm.arrays import binaries, lists, offsets_of, owners, raw_bytes, run_bounds
+from threadpulse.llm.batches import Columns, map_batches, map_groups, map_texts, slices
+from threadpulse.llm.documents import keyed_texts
 from threadpulse.llm.words import scramble, split_words
+from threadpulse.operators.relational import lookup, split_by_keys, union
 from threadpulse.session import shuffle_partitions
 from threadpulse.storage.scratch import materialize, materialize_measuring
 
 # Token ids: the mark between documents, any word outside the vocabulary, and then the words by falling frequency.
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
 
-# A shard sums the n-grams of about so many tokens.
+# A block holds about so many bytes of encoded tokens, and a shard sums the n-grams of about so many tokens.
+BLOCK_BYTES = 1 << 20
 TOKENS_PER_SHARD = 2_000_000
 
 _BLOCK_SCHEMA = "doc_ids array<bigint>, in_target array<boolean>, tokens binary, n_tokens bigint, n_target bigint"
@@ -74,20 +76,39 @@ def _vocabulary(texts: DataFrame, min_share: float) -> tuple[np.ndarray, np.ndar
 
 
 def _encode(vocabulary: Broadcast, batch: pa.RecordBatch) -> Columns:
-    """One row for a block of documents, each of whose tokens end with the boundary mark."""
+    """Each document's token ids, ending with the boundary mark."""
     hashes, ids = vocabulary.value
     words = split_words(batch["text"])
     distinct = words.distinct.view(np.int64)
     places = np.searchsorted(hashes, distinct)
     known = np.where(np.append(hashes, 0)[places] == distinct, np.append(ids, UNKNOWN)[places], UNKNOWN)
     tokens = np.insert(known[words.codes], words.offsets[1:], BOUNDARY)
-    return {
-        "doc_ids": lists(batch["doc_id"], [0, len(batch)]),
-        "in_target": lists(batch["in_target"], [0, len(batch)]),
-        "tokens": varints.pack(tokens, np.array([0, len(tokens)])),
-        "n_tokens": [len(tokens)],
-        "n_target": [(np.diff(words.offsets) + 1) @ np.array(batch["in_target"])],
-    }
+    offsets = words.offsets + np.arange(len(batch) + 1)
+    return {"doc_id": batch["doc_id"], "tokens": varints.pack(tokens, offsets), "n_tokens": np.diff(offsets)}
+
+
+def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for block in slices(batches, "tokens", BLOCK_BYTES):
+        tokens, offsets = raw_bytes(block["tokens"])
+        lengths = block["n_tokens"].to_numpy()
+        yield {
+            "doc_ids": lists(block["doc_id"], [0, len(block)]),
+            "in_target": lists(block["in_target"], [0, len(block)]),
+            "tokens": binaries(tokens, offsets[[0, -1]]),
+            "n_tokens": [lengths.sum()],
+            "n_target": [lengths @ np.array(block["in_target"])],
+        }
+
+
+def _blocks(texts: DataFrame, target: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """Numbered rows that each hold many encoded documents. Texts are encoded before they are joined to the target."""
+    chosen = materialize(target.selectExpr("CAST(doc_id AS bigint) AS doc_id", "true AS in_target").distinct())
+    likely, others = (
+        map_texts(part, partial(_encode, vocabulary), "doc_id bigint, tokens binary, n_tokens bigint")
+        for part in split_by_keys(texts, chosen, "doc_id")
+    )
+    encoded = union([lookup(likely, chosen, "doc_id"), others]).fillna({"in_target": False})
+    return map_batches(encoded, _as_blocks, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
 
 
 class _Block:
@@ -225,11 +246,8 @@ def cross_entropy_difference(
     spark = documents.sparkSession
     texts = keyed_texts(documents).select("doc_id", "text")
     vocabulary = _vocabulary(texts, min_share)
-    chosen = target.selectExpr("CAST(doc_id AS bigint) AS doc_id", "true AS in_target").distinct()
-    encode = partial(_encode, spark.sparkContext.broadcast(vocabulary))
-    blocks = map_texts(sparse_lookup(texts, chosen, "doc_id").fillna({"in_target": False}), encode, _BLOCK_SCHEMA)
     blocks, sizes = materialize_measuring(
-        blocks.withColumn("block", F.monotonically_increasing_id()),
+        _blocks(texts, target, spark.sparkContext.broadcast(vocabulary)),
         **{size: F.expr(f"coalesce(sum({size}), 0)") for size in ("n_target", "n_tokens")},
     )
     partitions = shuffle_partitions(spark)
