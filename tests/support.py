@@ -62,5 +62,22 @@ def assert_rows(actual, expected) -> None:
         raise AssertionError(f"unexpected {list(found - wanted)[:5]}, missing {list(wanted - found)[:5]}")
 
 
+def rows_scanned(rows) -> int:
+    """Run a query, and return the number of rows that its file scans produced."""
+    rows.collect()
+
+    def scanned(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return scanned(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return scanned(node.plan())
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(scanned(node.children().apply(index)) for index in range(node.children().size()))
+
+    return scanned(rows._jdf.queryExecution().executedPlan())
+
+
 class Crash(Exception):
     """Stands for a job that is killed."""

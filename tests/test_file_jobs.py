@@ -5,13 +5,13 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, duck
+from tests.support import assert_rows, bag, duck
 from threadpulse import cli
 from threadpulse.jobs import loading, publishing, reports
 from threadpulse.plans import files as file_plans
 from threadpulse.plans.files_sql import PUBLISHED_PAYLOADS_SQL
-from threadpulse.sources import files
-from threadpulse.sources.records import LAYOUTS
+from threadpulse.sources import files, topics
+from threadpulse.sources.records import EVENT_LAYOUTS, LAYOUTS
 from threadpulse.sources.replay import restore_data_folder
 from threadpulse.sources.tables import Tables
 from threadpulse.storage.tables import BatchLog, VersionedTables
@@ -165,3 +165,74 @@ def test_files_to_topics_to_tables_to_reports_on_the_command_line(spark, data, t
     run("load-graph", data="data", output="graph")
     run("stream", "who-to-follow", "--finish", "--people=5", input="events", graph="graph", output="tips", state="s")
     assert_rows(BatchLog(spark, tmp_path / "tips/recommendations").read(), [(3600, 5, (8,))])
+
+
+def test_every_quarantine_of_a_restored_folder_names_the_original_file_and_line(spark, odd_folder, tmp_path):
+    archive = Tables(spark, odd_folder).read("file_lines")
+    data = restore_data_folder(archive, LAYOUTS, tmp_path / "data")
+    loading.load_event_log(spark, data, tmp_path / "log")
+    publishing.send_records(spark, data, tmp_path / "broker")
+    quarantines = [
+        BatchLog(spark, tmp_path / "log/quarantine").read(),
+        loading.load_social_graph(spark, data, tmp_path / "graph").read("quarantine"),
+        reports.run_task(spark, data, "unusual-activity", tmp_path / "reports").read("quarantine"),
+        spark.read.parquet(str(tmp_path / "broker/sent/quarantine")),
+    ]
+    lines = bag(archive.select("file_name", "line_no", "line"))
+    for quarantine in quarantines:
+        rejected = bag(quarantine.select("file_name", "line_no", "line"))
+        assert len({file_name for file_name, *_ in rejected}) > 1 and rejected <= lines
+
+
+def test_a_backlog_loads_in_several_batches_with_equal_results(spark, data, tmp_path):
+    for number in range(2):
+        write(data, f"streams/likes-{number}.csv", f"9|1|{at('00:00', day=2 + number)}", "damaged")
+    loading.load_event_log(spark, data, tmp_path / "whole")
+    loading.load_event_log(spark, data, tmp_path / "parts", max_bytes=1)
+    assert BatchLog(spark, tmp_path / "parts/likes").numbers() == [0, 1, 2]
+    for name in (*EVENT_LAYOUTS, "quarantine"):
+        assert_rows(*(BatchLog(spark, tmp_path / run / name).read() for run in ("parts", "whole")))
+
+
+def test_records_are_keyed_in_time_order_and_sent_once(spark, data, tmp_path):
+    for _ in range(2):
+        sent = publishing.send_records(spark, data, tmp_path, shards=2, delay=120)
+        assert sent == {"posts": 1, "comments": 1, "likes": 3}
+    likes = topics.from_kafka(publishing.sent_records(spark, tmp_path), "key").where("topic = 'likes'")
+    found = likes.selectExpr("string(key)", "shard", "unix_seconds(arrived_at)", "left(string(payload), 1)")
+    marks = [(str(2 * tick + shard), shard, 300 * tick, "W") for tick in range(3) for shard in range(2)]
+    assert_rows(found, [*marks, ("6", 0, 840, "5"), ("7", 1, 900, "x"), ("8", 0, 1320, "8")])
+    with pytest.raises(ValueError, match="delay"):
+        publishing.send_records(spark, data, tmp_path / "other", delay=300)
+
+
+def test_a_broker_gets_the_stand_ins_records_and_their_times_survive_its_own_clock(spark, data, tmp_path, monkeypatch):
+    received = []
+    monkeypatch.setattr(topics, "write_kafka", lambda records, brokers: received.append(records))
+    for _ in range(2):
+        cli.main(["send", f"--data={data}", f"--output={tmp_path / 'real'}", "--kafka=broker.invalid:9092"], spark)
+    publishing.send_records(spark, data, tmp_path / "stand-in")
+    (records,), stand_in = received, publishing.sent_records(spark, tmp_path / "stand-in")
+    assert sorted(records.collect()) == sorted(stand_in.select(*records.columns).collect())
+    restamped = stand_in.withColumn("timestamp", F.current_timestamp())
+    assert_rows(topics.from_kafka(restamped), topics.from_kafka(stand_in.withColumn("headers", F.slice("headers", 1, 0))))
+
+
+def test_replayed_history_reads_back_whole_in_order_and_on_time(spark, odd_folder):
+    records = file_plans.replay_to_broker(spark, odd_folder).withColumn("is_mark", F.expr("payload LIKE 'Watermark|%'"))
+    published = records.selectExpr("topic", "payload", "is_mark", "record_ts - int(NOT is_mark)")
+    assert_rows(published, duck(odd_folder, PUBLISHED_PAYLOADS_SQL))
+    assert_rows(records.select("outcome").distinct(), [("loaded",), ("mark",), ("rejected",)])
+    likes = records.where("topic = 'likes'").orderBy("record_no").collect()
+    order = [(row.record_ts, row.is_mark, row.shard if row.is_mark else 0) for row in likes]
+    assert order == sorted(order) and [row.record_no for row in likes] == list(range(len(likes)))
+
+
+def test_marks_sent_to_a_stand_in_release_reports_on_the_command_line(spark, data, tmp_path):
+    write(data, "streams/posts-later.csv", f"2|5|{at('01:00')}||10.0.0.1|||text||3|1")
+    write(data, "streams/comments-later.csv", f"8|6|{at('01:00')}|10.0.0.1|Opera|hi|2||1")
+    write(data, "streams/likes-later.csv", f"5|2|{at('01:00')}")
+    cli.main(["send", f"--data={data}", f"--output={tmp_path / 'broker'}"], spark)
+    folders = {"stand-in": "broker", "output": "stats", "state": "state"}
+    cli.main(["release", *(f"--{name}={tmp_path / folder}" for name, folder in folders.items())], spark)
+    assert_rows(BatchLog(spark, tmp_path / "stats/counts").read(), [(2100, 1, 1, 0)])

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Crash, add_rows, assert_rows, duck
-from threadpulse.jobs import upserts
+from threadpulse.jobs import post_totals, upserts
 from threadpulse.jobs.post_totals import PostTotals
 from threadpulse.plans import activity_sql, graph_sql
 from threadpulse.sources.tables import Tables
@@ -87,3 +87,20 @@ def test_late_rows_move_whole_threads_and_a_stopped_load_can_be_repeated(spark,
     # An earlier first post shifts the ticks, so that comment 7 no longer shares one with post 2.
     totals.merge(*load("third", posts=[(3, -100)]))
     assert_totals([])
+
+
+def test_a_small_load_relinks_and_rewrites_only_what_it_touches(spark, history, odd_folder, store, monkeypatch):
+    relinked, resolve = [], post_totals.resolve_threads
+
+    def counting(comments, *rest):
+        relinked.append(comments.count())
+        return resolve(comments, *rest)
+
+    monkeypatch.setattr(post_totals, "PAGE_ROWS", 2)
+    monkeypatch.setattr(post_totals, "resolve_threads", counting)
+    totals, is_held_back = PostTotals(store), F.pmod(F.xxhash64("arrived_at", "person_id"), 400) == 0
+    totals.merge("most", history.where(~is_held_back))
+    totals.merge("rest", history.where(is_held_back))
+    assert_rows(totals.read(), duck(odd_folder, activity_sql.MERGE_POST_TOTALS_SQL))
+    assert relinked[1] < history.threads.where("post_id IS NULL").count() / 2
+    assert 0 < store.read("totals").count() < totals.read().count() / 4

@@ -27,8 +27,9 @@ def test_the_last_row_wins_with_its_nulls(spark):
     assert_rows(keep_last(rows, "id", ["line"], count_as="n"), [(1, 2, None, 2), (2, 3, "x", 1)])
 
 
-@pytest.mark.parametrize("block_bits", [0, 3, 20])
-def test_max_before_crosses_blocks_and_ignores_ties(spark, skewed, block_bits):
+@pytest.mark.parametrize("block_bits", [0, 3, 20, None])
+def test_max_before_crosses_blocks_and_ignores_ties(spark, skewed, configure, block_bits):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = literal_table(spark, skewed, "n int, key string, at bigint, value bigint")
     found = max_before(rows, "best", F.col("value"), keys=["key"], order=F.col("at"), block_bits=block_bits)
     expected = [

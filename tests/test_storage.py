@@ -1,9 +1,11 @@
 import pytest
 
-from tests.support import Crash, assert_rows
+from tests.support import Crash, assert_rows, rows_scanned
 from threadpulse.session import concurrently
-from threadpulse.storage import scratch
-from threadpulse.storage.tables import BatchLog, StateLog, VersionedTables
+from threadpulse.storage import scratch, state
+from threadpulse.storage.location import Location
+from threadpulse.storage.state import PAGE_ROWS, State, StateLog
+from threadpulse.storage.tables import BatchLog, VersionedTables
 
 
 def test_scratch_tables_live_in_the_configured_shared_folder(spark):
@@ -37,7 +39,6 @@ def test_a_failed_version_leaves_the_previous_one_current(spark, tmp_path):
     assert_rows(store.read("numbers"), [(0,)])
     store.replace(numbers=spark.range(9, 10))
     assert_rows(store.read("numbers"), [(9,)])
-    assert_rows(store.read_all_versions("numbers"), [(0,), (9,)])
 
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
@@ -59,10 +60,38 @@ def test_a_replayed_batch_is_stored_once_and_plain_readers_see_no_drafts(spark,
     assert_rows(spark.read.parquet(str(tmp_path)), [(0, 0), (1, 0)])
 
 
-def test_state_is_read_from_one_summary_and_the_batches_after_it(spark, tmp_path):
-    log = StateLog(spark, tmp_path, fold_every=3)
-    for number in range(1, 9):
-        log.append(spark.range(number, number + 1, numPartitions=1), number - 1)
-        state = log.before(number, lambda rows: rows.selectExpr("sum(id) AS id"))
-    assert_rows(state, [(21,), (7,), (8,)])
-    assert len(state.inputFiles()) == 3
+def test_state_is_folded_in_parts_that_leave_older_summaries_alone(spark, tmp_path):
+    sums, folder = State("sums", fold=lambda rows: rows.selectExpr("sum(id) AS id")), Location(spark, tmp_path)
+    log = StateLog(sums, BatchLog(spark, folder).batch, folder / "_summaries", fold_every=3)
+    expected = {3: [6], 5: [6, 4, 5], 8: [6, 15, 7, 8], 10: [45, 10]}
+    for number in range(1, 11):
+        sums.write(log.batch(number - 1), spark.range(number, number + 1, numPartitions=1))
+        rows = log.before(number)
+        if number in expected:
+            assert_rows(rows, [(total,) for total in expected[number]])
+    assert len(log.folded_before(10)) == 9 + 2
+    assert_rows(log.before(8), [(total,) for total in expected[8]])
+
+
+@pytest.mark.parametrize("keys", [("person",), ("post", "person")])
+def test_a_lookup_reads_a_page_per_key_however_large_the_state_is(spark, tmp_path, keys):
+    def pairs(*bounds):
+        return spark.range(*bounds).selectExpr("id % 3 AS post", "xxhash64(id) AS person")
+
+    audience, wanted = State("audience", keys), pairs(0, 50_000, 1000)
+    for size in (50_000, 500_000):
+        table = Location(spark, tmp_path / str(size))
+        audience.write(table, pairs(size))
+        assert 50 <= rows_scanned(audience.read([table], near=wanted)) <= 50 * PAGE_ROWS
+        assert_rows(audience.read([table], near=wanted), wanted)
+
+
+@pytest.mark.parametrize("n_keys", [0, 3, 40, 400])
+def test_ranges_hold_every_key_also_when_they_must_be_coarse(spark, tmp_path, monkeypatch, n_keys):
+    monkeypatch.setattr(state, "MAX_CELLS", 100)
+    monkeypatch.setattr(state, "MAX_RANGES", 8)
+    ids = spark.range(2000).selectExpr(f"CASE id WHEN 0 THEN {-(2**63)} WHEN 1 THEN NULL ELSE xxhash64(id) END AS id")
+    table, known = Location(spark, tmp_path / "ids"), State("ids", ("id",))
+    known.write(table, ids)
+    wanted = spark.createDataFrame(ids.toArrow()[:n_keys])
+    assert_rows(known.read([table], near=wanted).join(wanted, "id"), wanted.dropna())

@@ -10,15 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import Crash, add_file, add_rows, assert_rows, bag, duck
+from threadpulse.functions.time import is_late
 from threadpulse.plans import activity_sql, anomaly_sql, follow_sql, threads_sql, topics_sql, traffic_sql
 from threadpulse.plans.activity import provisional_post_stats
 from threadpulse.sources import topics
 from threadpulse.sources.tables import EVENT_TABLES, Tables
 from threadpulse.storage.location import Location
+from threadpulse.streaming import settled
 from threadpulse.streaming.ingest import TopicIngest
 from threadpulse.streaming.ordering import EventOrderer
 from threadpulse.streaming.post_stats import PostExpiry, PostStats, ProvisionalPostStats
-from threadpulse.streaming.settled import END_OF_INPUT, Clock
 from threadpulse.streaming.threads import CommentDeduplicator, ReplyLinker
 from threadpulse.streaming.unusual_activity import PointCounter, UnusualActivity
 from threadpulse.streaming.who_to_follow import WhoToFollow
@@ -84,6 +85,8 @@ def saboteur():
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Location, "rename", risky_rename)
+        # With pages this small, the smaller deliveries count as selective and look their keys up.
+        patch.setattr(settled, "PAGE_ROWS", 2)
         yield saboteur
 
 
@@ -130,6 +133,14 @@ def test_late_rows_go_to_the_side_table(battered_jobs, odd_folder):
     assert_rows(found, duck(odd_folder, traffic_sql.LATE_EVENTS_SQL))
 
 
+@pytest.mark.parametrize("job_type", [PostStats, WhoToFollow, UnusualActivity])
+def test_late_rows_keep_every_field(spark, battered_jobs, odd_folder, job_type):
+    late = battered_jobs[job_type].result().read("late")
+    for event_type in job_type.inputs:
+        expected = Tables(spark, odd_folder).read(EVENT_TABLES[event_type]).where(is_late())
+        assert_rows(late.where(f"event_type = '{event_type}'").select(*expected.columns), expected)
+
+
 def test_plots_account_for_every_point_of_every_model(battered_jobs):
     job = battered_jobs[UnusualActivity].result()
     expected = [
@@ -146,19 +157,6 @@ def test_plots_account_for_every_point_of_every_model(battered_jobs):
     assert_rows(plotted.sum("n_points").fillna(0), expected)
 
 
-def test_the_clock_follows_the_slowest_input_and_never_passes_the_newest_event():
-    def advance(clock, post, like, latest=None, allowance=300):
-        seen = {"post": post, "like": like, "origin": 10, "latest": latest, END_OF_INPUT: 0}
-        return clock.advance(seen, ["post", "like"], allowance)
-
-    waiting = advance(Clock(), post=5000, like=None, latest=4900)
-    assert waiting.settled_before == Clock().settled_before
-    assert advance(waiting, post=None, like=910).settled_before == 610
-    assert advance(waiting, post=None, like=909).settled_before == 310
-    assert advance(waiting, post=None, like=910, allowance=900).settled_before == 10
-    assert advance(waiting, post=99_000, like=99_000).settled_before == 5110
-
-
 def event(created_at, arrived_at, **columns):
     return {"person_id": 1, "created_at": created_at, "arrived_at": arrived_at, **columns}
 
@@ -190,7 +188,7 @@ def test_revisions_end_in_the_finished_reports(spark, odd_folder):
     revisions = provisional_post_stats(spark, odd_folder)
     finished = revisions.where("is_final").drop("revision", "is_final")
     assert_rows(finished, duck(odd_folder, activity_sql.POST_STATS_SQL))
-    assert_rows(revisions.where("NOT is_final").select("revision").distinct(), [(0,)])
+    assert_rows(revisions.where("NOT is_final").select("revision").distinct(), [(0,), (1,), (2,)])
 
 
 def test_a_table_in_one_file_streams_and_its_output_is_not_shared(spark, sample_folder, tmp_path):
@@ -236,8 +234,3 @@ def test_killed_ingestion_stores_each_message_once_and_rejects_untouched(spark,
     assert_rows(ingest.summary(), duck(odd_folder, topics_sql.INGEST_TOPICS_SQL))
     quarantined = bag(ingest.table("quarantine").read().select("msg_id", "payload"))
     assert quarantined <= bag(duck(odd_folder, "SELECT msg_id, payload FROM topic_messages"))
-
-
-def test_kafka_records_map_to_messages_and_back(spark):
-    records = spark.sql("SELECT 9L AS offset, 'likes' AS topic, 2 AS partition, now() AS timestamp, X'FF' AS value")
-    assert_rows(topics.to_kafka(topics.from_kafka(records)), [("likes", 2, "9", b"\xff")])

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import product
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse import defaults
 from threadpulse.jobs import loading, publishing, reports
 from threadpulse.operators.outliers import Detector
+from threadpulse.plans.follow import recommendations_everyone
+from threadpulse.plans.graph import follow_score_fit
 from threadpulse.session import build_session
 from threadpulse.sources import topics
+from threadpulse.sources.records import EVENT_LAYOUTS
 from threadpulse.sources.tables import Tables
 from threadpulse.streaming.ingest import TopicIngest
 from threadpulse.streaming.post_stats import PostStats
+from threadpulse.streaming.released import ReleasedPostStats
 from threadpulse.streaming.settled import SettledStream
 from threadpulse.streaming.unusual_activity import UnusualActivity
 from threadpulse.streaming.who_to_follow import WhoToFollow
@@ -34,10 +39,15 @@ OPTIONS = {
     "--shards": {"type": int, "default": defaults.TOPIC_SHARDS, "help": "shards per topic"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look for input this often, such as '1 minute'"},
     "--max-files": {"type": int, "help": "new files per input and micro-batch"},
+    "--max-bytes": {"type": int, "default": defaults.BATCH_BYTES, "help": "bytes of files per input and micro-batch"},
+    "--max-messages": {"type": int, "default": defaults.BATCH_MESSAGES, "help": "broker messages per micro-batch"},
+    "--await-shards": {"type": int, "default": 0, "help": "shards per topic to wait for before their first message"},
+    "--delay": {"type": int, "default": 1, "help": "seconds from an event's time to its record's time"},
     "--slack": {"type": int, "default": 0, "help": "seconds by which input files may be out of arrival order"},
     "--finish": {"action": "store_true", "help": "the input has ended for good: complete the open reports"},
     "--kafka": {"metavar": "BROKERS", "help": "Kafka bootstrap servers; needs Spark's Kafka connector"},
     "--capture": {"help": "folder whose table topic_messages stands in for the topics"},
+    "--stand-in": {"help": "output folder of a send without --kafka"},
 }
 
 
@@ -63,35 +73,69 @@ def _continuous_job(spark: SparkSession, args: argparse.Namespace) -> SettledStr
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute one of the three reports continuously from typed event tables."""
     job = _continuous_job(spark, args)
-    job.delivery_slack = args.slack
+    job.delivery_slack, job.n_shards = args.slack, args.await_shards
     if args.every:
         job.start(args.every, args.max_files).awaitTermination()
     else:
         job.run(args.finish, args.max_files)
 
 
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.kafka:
+        return topics.read_kafka(spark, args.kafka, args.max_messages)
+    if args.stand_in:
+        return topics.from_kafka(publishing.sent_records(spark, args.stand_in, args.max_bytes))
+    return Tables(spark, args.capture).stream("topic_messages", max_bytes=args.max_bytes)
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Decode raw topics into the typed event tables that `stream` reads."""
     job = TopicIngest(spark, args.output, args.state)
-    if args.kafka:
-        messages = topics.read_kafka(spark, args.kafka)
+    if args.every:
+        job.start(_messages(spark, args), args.every).awaitTermination()
     else:
-        messages = Tables(spark, args.capture).stream("topic_messages")
+        job.run(_messages(spark, args))
+
+
+def release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute the post statistics from raw topics, releasing each report when the marks of all shards allow it."""
+    shards = product(EVENT_LAYOUTS, range(args.shards))
+    job = ReleasedPostStats(spark, _messages(spark, args), shards, args.output, args.state)
     if args.every:
-        job.start(messages, args.every).awaitTermination()
+        job.start(args.every).awaitTermination()
     else:
-        job.run(messages)
+        job.run()
 
 
-def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the event files of a data folder to sharded topics with clock marks."""
-    for topic, n_lines in publishing.publish_topics(spark, args.data, args.output, args.shards, args.records).items():
+def _print_lines(per_topic: Mapping[str, int]) -> None:
+    for topic, n_lines in per_topic.items():
         print(f"{topic}: {n_lines} lines")
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the event files of a data folder as a capture of sharded topics with clock marks."""
+    _print_lines(publishing.publish_topics(spark, args.data, args.output, args.shards, args.records))
+
+
+def send(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send the event files of a data folder to a broker, or to a stand-in, as ordered, keyed and timed records."""
+    options = args.kafka, args.shards, args.records, args.delay
+    _print_lines(publishing.send_records(spark, args.data, args.output, *options))
+
+
+def recommend_everyone(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the stored follow suggestions of every known person."""
+    recommendations_everyone(spark, args.input, args.output)
+
+
+def fit_score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn and store how much shared forums and common friends each say about friendship."""
+    follow_score_fit(spark, args.input, args.output).show()
+
+
 def load_events(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the new event files of a data folder to a typed log by day."""
-    loading.load_event_log(spark, args.data, args.output)
+    loading.load_event_log(spark, args.data, args.output, args.max_bytes)
 
 
 def load_graph(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,10 +159,16 @@ def parser() -> argparse.ArgumentParser:
 
     folders = ("--input", "--output", "--state", "--graph")
     add(report, "task", "--data", "--output", "--records", "--people", "--seed")
-    add(stream, "task", *folders, "--people", "--seed", "--max-files", "--slack", one_of=("--every", "--finish"))
-    add(ingest, "--output", "--state", "--every", one_of=("--kafka", "--capture"), required=True)
+    pacing = ("--max-files", "--slack", "--await-shards")
+    add(stream, "task", *folders, "--people", "--seed", *pacing, one_of=("--every", "--finish"))
+    consuming = ("--output", "--state", "--every", "--max-bytes", "--max-messages")
+    add(ingest, *consuming, one_of=("--kafka", "--capture", "--stand-in"), required=True)
+    add(release, *consuming, "--shards", one_of=("--kafka", "--capture", "--stand-in"), required=True)
     add(publish, "--data", "--output", "--records", "--shards")
-    add(load_events, "--data", "--output")
+    add(send, "--data", "--output", "--kafka", "--records", "--shards", "--delay")
+    add(recommend_everyone, "--input", "--output")
+    add(fit_score, "--input", "--output")
+    add(load_events, "--data", "--output", "--max-bytes")
     add(load_graph, "--data", "--output")
     return root
 

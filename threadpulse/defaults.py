@@ -28,3 +28,7 @@ OUTLIER_PERCENTILE = 0.99
 OUTLIER_GAP_FACTOR = 2.0
 
 TOPIC_SHARDS = 4
+
+# How much of a backlog a loader takes at a time: bytes of files per input, or messages from a broker.
+BATCH_BYTES = 64 << 30
+BATCH_MESSAGES = 200_000_000

@@ -8,15 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadpulse.defaults import BATCH_BYTES
 from threadpulse.functions.time import created_ts, utc_day
 from threadpulse.operators.graph import SocialGraph
 from threadpulse.operators.relational import union
 from threadpulse.session import concurrently
 from threadpulse.sources import files
 from threadpulse.sources.files import EDGE_OWNERS, KEYS, DataFolder
-from threadpulse.sources.records import EVENT_LAYOUTS, LAYOUTS, valid
+from threadpulse.sources.records import EVENT_LAYOUTS, LAYOUTS, decode_events, valid
 from threadpulse.storage.location import Location, PathLike
-from threadpulse.storage.scratch import materialize
+from threadpulse.storage.scratch import materialize, scratch_scope
 from threadpulse.storage.tables import BatchLog, VersionedTables
 
 GRAPH_DATASETS = ("persons", "forums", "members", "knows")
@@ -40,28 +41,33 @@ def _typed(decoded: DataFrame) -> DataFrame:
     return valid(decoded).drop("dataset", "line")
 
 
-def load_event_log(spark: SparkSession, data_folder: PathLike, output_folder: PathLike) -> None:
+def load_event_log(
+    spark: SparkSession, data_folder: PathLike, output_folder: PathLike, max_bytes: int = BATCH_BYTES
+) -> None:
     """Append the event files that have not been loaded yet to ``posts``, ``comments`` and ``likes``, by day.
 
-    Spark's file source keeps the list of loaded files, in the output folder. Files must not change once there.
+    A backlog is taken in batches of about ``max_bytes`` per dataset, and a restart repeats one batch at most. Lines
+    are decoded as they are read, so each is written twice: to be numbered, and to its table. Spark's file source
+    keeps the list of loaded files, in the output folder. Files must not change once there.
     """
-    output = Location(spark, output_folder)
+    data, output = DataFolder(spark, data_folder), Location(spark, output_folder)
 
     def store(text: DataFrame, number: int) -> None:
-        decoded = decode_once(files.number_lines(text), EVENT_LAYOUTS)
-
         def append_by_day(dataset: str) -> None:
-            rows = _typed(decoded[dataset]).withColumn("event_day", utc_day(created_ts()))
+            rows = valid(lines).where(F.col("dataset") == dataset).select("file_name", "line_no", *LAYOUTS[dataset])
             # Rebalancing gives each day few files, and still splits a day that is too large for one task.
-            BatchLog(spark, output / dataset).append(rows.hint("rebalance", "event_day"), number, ["event_day"])
+            by_day = rows.withColumn("event_day", utc_day(created_ts())).hint("rebalance", "event_day")
+            BatchLog(spark, output / dataset).append(by_day, number, ["event_day"])
 
-        concurrently(
-            spark,
-            lambda: BatchLog(spark, output / "quarantine").append(files.rejected_lines(decoded.values()), number),
-            *(partial(append_by_day, dataset) for dataset in EVENT_LAYOUTS),
-        )
+        def append_rejects() -> None:
+            BatchLog(spark, output / "quarantine").append(data.quarantine([lines]).drop("line_id"), number)
+
+        with scratch_scope(spark):
+            decoded = decode_events(text, "dataset").withColumn("line", F.expr("nvl2(reason, line, NULL)"))
+            lines = files.data_lines(files.number_lines(decoded), *EVENT_LAYOUTS)
+            concurrently(spark, append_rejects, *(partial(append_by_day, dataset) for dataset in EVENT_LAYOUTS))
 
-    writer = DataFolder(spark, data_folder).new_files(EVENT_LAYOUTS).writeStream.foreachBatch(store)
+    writer = data.new_files(EVENT_LAYOUTS, max_bytes).writeStream.foreachBatch(store)
     writer.trigger(availableNow=True).start(checkpointLocation=(output / "_checkpoint").path).awaitTermination()
 
 
@@ -103,7 +109,8 @@ def load_social_graph(spark: SparkSession, data_folder: PathLike, output_folder:
     An id's last valid line replaces its stored row. Edges are added if their left end is in the merged tables.
     The four tables and this load's quarantine become visible together.
     """
-    decoded = decode_once(DataFolder(spark, data_folder).lines(GRAPH_DATASETS), GRAPH_DATASETS)
+    data = DataFolder(spark, data_folder)
+    decoded = decode_once(data.lines(GRAPH_DATASETS), GRAPH_DATASETS)
     store = VersionedTables(spark, output_folder)
     tables = {}
     for dataset, owner in EDGE_OWNERS.items():
@@ -115,7 +122,7 @@ def load_social_graph(spark: SparkSession, data_folder: PathLike, output_folder:
         if store.exists():
             edges = union([edges, store.read(dataset)])
         tables.update({owner: keyed, dataset: edges.distinct()})
-    store.replace(quarantine=files.rejected_lines(decoded.values()), **tables)
+    store.replace(quarantine=data.quarantine(decoded.values()), **tables)
     return store
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse.functions.time import Schedule
@@ -21,6 +23,23 @@ def load_model(spark: SparkSession, folder: PathLike) -> Model:
     return Model.from_row(VersionedTables(spark, folder).read("model").first())
 
 
+def save_score_weights(weights: DataFrame, folder: PathLike) -> DataFrame:
+    """Make fitted weights the current ones in a folder, and return their stored rows."""
+    store = VersionedTables(weights.sparkSession, folder)
+    store.replace(weights=weights)
+    if not weights.first().converged:
+        logging.getLogger(__name__).warning("the follow score weights in %s have not converged", folder)
+    return store.read("weights")
+
+
+def load_score_weights(spark: SparkSession, folder: PathLike) -> dict[str, float]:
+    """The current weight of each term. Weights whose fit did not converge are refused."""
+    rows = VersionedTables(spark, folder).read("weights").collect()
+    if not all(row.converged for row in rows):
+        raise ValueError(f"the weights in {folder} have not converged")
+    return {row.term: row.weight for row in rows}
+
+
 def refit_reports(
     batches: DataFrame, schedule: Schedule, folder: PathLike, detector: Detector = Detector()
 ) -> DataFrame:

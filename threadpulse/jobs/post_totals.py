@@ -1,30 +1,181 @@
 """Lifetime totals per post, kept current by merging loads of events in any order.
 
 No row is too late. A late parent links the replies that wait for it, and a late but earlier version of a comment
-moves the comment and everything below it. Each version of the store holds the whole ``totals`` table, and only
-its own load's additions to the logs ``posts``, ``likes`` and ``comments``. The logs are scanned for the threads
-and posts that a load touches, and only those rows are shuffled.
+moves the comment and everything below it. Each version of the store holds only the rows that its load added or
+changed, in key order, and a load reads back only the keys that it touches:
+
+* New likes, and comments that join or leave a post, are added to its stored totals as differences.
+* Every comment is filed under a ``thread``: its post, or else the missing or too recent parent that its broken thread
+  hangs on. Comments are linked anew only when that parent arrives, or when one in their thread is replaced.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.defaults import TICK
 from threadpulse.functions.time import Grid, created_ts, tick_grid
-from threadpulse.operators import activity
+from threadpulse.operators.ancestry import inherit_labels
 from threadpulse.operators.history import History
-from threadpulse.operators.relational import keep_first, keep_last, prefilter, union, without_keys
-from threadpulse.operators.threads import linked_comments, resolve_threads
+from threadpulse.operators.relational import keep_first, keep_last, lookup, prefilter, union
+from threadpulse.operators.threads import resolve_threads
 from threadpulse.session import concurrently
 from threadpulse.storage.location import Location
-from threadpulse.storage.scratch import materialize
-from threadpulse.storage.tables import VersionedTables, write_tables
+from threadpulse.storage.scratch import materialize, scratch_scope
+from threadpulse.storage.state import PAGE_ROWS, State, StateLog
+from threadpulse.storage.tables import VersionedTables
 
 LEDGER_FILE = "_loads.json"
-VERSION_ORDER = ["created_at", "msg_id"]
-COMMENT_COLUMNS = ["comment_id", *VERSION_ORDER, "person_id", "reply_to_post_id", "reply_to_comment_id"]
+VERSION_COLUMNS = ["created_at", "msg_id", "person_id", "reply_to_post_id", "reply_to_comment_id"]
+PAIR = ["post_id", "person_id"]
+
+
+def _net(engagements: DataFrame) -> DataFrame:
+    return engagements.groupBy(*PAIR, "like_ts").agg(F.sum("n").alias("n")).where("n <> 0")
+
+
+POSTS = State("posts", ("post_id",), partial(keep_first, key="post_id", order=["ts"]))
+COMMENTS = State("comments", ("comment_id",), partial(keep_last, key="comment_id", order=["load_no"]))
+THREADS = State("threads", ("thread",), lambda members: members.distinct())
+# A person's likes of a post, one for each second, and without a time the number of their comments on it.
+ENGAGEMENTS = State("engagements", tuple(PAIR), _net)
+TOTALS = State("totals", ("post_id",), partial(keep_last, key="post_id", order=["load_no"]))
+
+_COUNTS = ("n_likes", "n_comments", "n_replies", "n_people")
+
+# The thread of all comments that lie on or below a cycle.
+_CYCLES = 0
+
+
+def _log(store: VersionedTables, state: State) -> StateLog:
+    def batch(load_no: int) -> Location:
+        return store.folder / f"version={load_no + 1}" / state.name
+
+    return StateLog(state, batch, store.folder / "_summaries" / state.name)
+
+
+@dataclass(frozen=True)
+class _Merge:
+    """The writing of one load's version. It is ``selective`` if a page for each of its events is less than all."""
+
+    store: VersionedTables
+    draft: Location
+    load: History
+    load_no: int
+    selective: bool
+
+    def _look_up(self, state: State, wanted: DataFrame) -> DataFrame:
+        """The current rows of the ``wanted`` keys, and of a few others."""
+        rows = _log(self.store, state).before(self.load_no, wanted if self.selective else None)
+        return state.fold(prefilter(rows, wanted, *state.keys))
+
+    def _write(self, state: State, rows: DataFrame) -> DataFrame:
+        state.write(self.draft / state.name, rows)
+        return state.read([self.draft / state.name])
+
+    def _unsettled(self, arrived: DataFrame, posts: DataFrame) -> DataFrame:
+        """The stored comments that arrived again, share a thread with a replaced one, or waited for an arrival."""
+        again = self._look_up(COMMENTS, arrived).join(arrived.toDF("comment_id", "new_version"), "comment_id")
+        threads = union(
+            [
+                again.where("new_version < version").select("thread"),
+                arrived.selectExpr("xxhash64(false, comment_id) AS thread"),
+                posts.selectExpr("xxhash64(true, post_id) AS thread"),
+            ]
+        )
+        threads = materialize(threads.distinct())
+        members = lookup(self._look_up(THREADS, threads), threads, "thread", "semi")
+        return self._look_up(COMMENTS, materialize(union([arrived, members]).select("comment_id")))
+
+    def relink(self, ticks: Grid, everything: bool) -> DataFrame:
+        """Every comment that the load may change: its ``version``, ``post_id`` and ``thread``, and its ``old`` row."""
+        versions = self.load.comments.groupBy("comment_id").agg(F.min(F.struct(*VERSION_COLUMNS)).alias("version"))
+        arrived, posts = concurrently(
+            self.draft.spark, partial(materialize, versions), partial(self._write, POSTS, self.load.post_times())
+        )
+        stored = settled = arrived.selectExpr("*", "bigint(NULL) AS post_id", "bigint(NULL) AS thread").limit(0)
+        if self.load_no and everything:
+            stored = COMMENTS.fold(_log(self.store, COMMENTS).before(self.load_no))
+        elif self.load_no:
+            stored = self._unsettled(arrived, posts)
+        comments = materialize(
+            union([arrived, stored.selectExpr("comment_id", "version", "struct(version, post_id, thread) AS old")])
+            .groupBy("comment_id")
+            .agg(F.min("version").alias("version"), F.max("old").alias("old"))
+        )
+        flat = comments.select("comment_id", "version.*").withColumn("ts", created_ts())
+        if self.load_no:
+            answered = flat.selectExpr("reply_to_post_id AS post_id", "reply_to_comment_id AS comment_id")
+            posts = POSTS.fold(union([posts, self._look_up(POSTS, answered)]))
+            settled = materialize(self._look_up(COMMENTS, answered).join(comments, "comment_id", "anti"))
+        facts = "unix_seconds(version.created_at) AS ts", "version.reply_to_post_id IS NOT NULL AS is_direct"
+        links = resolve_threads(flat, posts, ticks, settled.selectExpr("*", *facts))
+        return materialize(comments.join(self._filed(links, settled), "comment_id"))
+
+    @staticmethod
+    def _filed(links: DataFrame, settled: DataFrame) -> DataFrame:
+        """Each comment's ``post_id`` and ``thread``. One that only lacks a linked parent joins that parent's thread."""
+        parents = settled.selectExpr("comment_id AS parent_id", "thread AS above")
+        orphans = lookup(links.where("post_id IS NULL"), parents, "parent_id").selectExpr(
+            "comment_id AS node",
+            "IF(reason = 'parent_unlinked' AND above IS NULL, parent_id, NULL) AS up",
+            "IF(reason = 'parent_unlinked', above, xxhash64(is_direct, parent_id)) AS label",
+        )
+        broken = inherit_labels(orphans).selectExpr("node AS comment_id", f"coalesce(label, {_CYCLES}) AS thread")
+        linked = links.where("post_id IS NOT NULL").selectExpr("comment_id", "post_id", "xxhash64(post_id) AS thread")
+        return union([linked, broken])
+
+    def store_links(self, comments: DataFrame) -> None:
+        changed = comments.where("NOT struct(version, post_id, thread) <=> old")
+        self._write(COMMENTS, changed.drop("old").withColumn("load_no", F.lit(self.load_no)))
+        self._write(THREADS, changed.select("thread", "comment_id"))
+
+    def store_totals(self, comments: DataFrame) -> None:
+        """Store the new totals of the posts that the load affects. One that has lost everything has no people."""
+        moves = comments.where("NOT (version <=> old.version AND post_id <=> old.post_id)").selectExpr(
+            "stack(2, post_id, version, 1L, old.post_id, old.version, -1L) AS (post_id, version, n)"
+        )
+        moves = moves.where("post_id IS NOT NULL").select("post_id", "version.*", "n")
+        likes = self.load.likes.selectExpr(*PAIR, "unix_seconds(created_at) AS like_ts", "1L AS n").distinct()
+        known = likes.limit(0)
+        if self.load_no:
+            known = materialize(self._look_up(ENGAGEMENTS, union([self.load.likes, moves])))
+        new_likes = likes.join(known, [*PAIR, "like_ts"], "anti")
+        changes = self._write(ENGAGEMENTS, union([new_likes, moves.select(*PAIR, "n")]))
+        people = (
+            union([known.withColumn("before", F.col("n")), changes])
+            .groupBy(*PAIR)
+            .agg(F.expr("int(sum(n) > 0) - int(coalesce(sum(before), 0) > 0) AS n_people"))
+        )
+        kinds = "nvl2(reply_to_comment_id, 0, n) AS n_comments", "nvl2(reply_to_comment_id, n, 0) AS n_replies"
+        like_times = "like_ts AS first_like", "like_ts AS last_like"
+        comment_times = (f"unix_seconds(version.created_at) AS {end}_comment" for end in ("first", "last"))
+        parts = [
+            people,
+            moves.selectExpr("post_id", *kinds),
+            changes.selectExpr("post_id", "true AS affected", "nvl2(like_ts, 1, 0) AS n_likes", *like_times),
+            comments.selectExpr("post_id", *comment_times),
+        ]
+        if self.load_no:
+            # A post that loses a comment has had all its comments linked anew, and their times replace the stored ones.
+            losers = moves.where("n < 0").selectExpr("post_id", "true AS lost").distinct()
+            times = {name: F.expr(f"IF(lost, NULL, {name})") for name in ("first_comment", "last_comment")}
+            parts.append(self._look_up(TOTALS, changes).join(losers, "post_id", "left").withColumns(times))
+        totals = (
+            union(parts)
+            .groupBy("post_id")
+            .agg(
+                F.expr("any(affected) AS affected"),
+                *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS),
+                *(F.expr(f"min(first_{kind}) AS first_{kind}") for kind in ("like", "comment")),
+                *(F.expr(f"max(last_{kind}) AS last_{kind}") for kind in ("like", "comment")),
+            )
+        )
+        self._write(TOTALS, totals.where("affected").drop("affected").withColumn("load_no", F.lit(self.load_no)))
 
 
 class PostTotals:
@@ -34,7 +185,11 @@ class PostTotals:
         self.store = store
 
     def read(self) -> DataFrame:
-        return self.store.read("totals")
+        """The current totals of every post that has an interaction."""
+        loads = (self.store.current() / LEDGER_FILE).read_json()["loads"]
+        times = "least(first_like, first_comment) AS first_ts", "greatest(last_like, last_comment) AS last_ts"
+        current = TOTALS.fold(_log(self.store, TOTALS).before(len(loads)))
+        return current.where("n_people > 0").selectExpr("post_id", *_COUNTS, *times)
 
     def applied_loads(self) -> list[str]:
         return self._ledger()["loads"]
@@ -44,79 +199,20 @@ class PostTotals:
         ledger = self._ledger()
         if load_id in ledger["loads"]:
             return False
-        origin = min((ts for ts in (ledger["origin"], load.origin) if ts is not None), default=None)
+        first_post = F.min(F.when(F.col("event_type") == "post", created_ts()))
+        n_events, earliest = load.events("created_at").agg(F.count("*"), first_post).first()
+        origin = min((ts for ts in (ledger["origin"], earliest) if ts is not None), default=None)
         # An earlier first post can shift every tick boundary, and with it any link.
         ticks_moved = ledger["origin"] is not None and (ledger["origin"] - origin) % TICK != 0
-        with self.store.next_version() as draft:
-            likes = load.likes.select("post_id", "person_id", created_ts().alias("ts"))
-            concurrently(
-                draft.spark,
-                lambda: write_tables(draft, posts=load.post_times(), likes=likes),
-                lambda: self._relink(draft, load, len(ledger["loads"]), tick_grid(origin), ticks_moved),
-            )
-            (draft / "totals").write_table(self._totals(draft))
-            (draft / LEDGER_FILE).write_json({"loads": [*ledger["loads"], load_id], "origin": origin})
+        with self.store.next_version() as draft, scratch_scope(draft.spark):
+            merge = _Merge(self.store, draft, load, len(ledger["loads"]), n_events * PAGE_ROWS < ledger["n_events"])
+            comments = merge.relink(tick_grid(origin), everything=ticks_moved or ledger["origin"] is None)
+            concurrently(draft.spark, partial(merge.store_links, comments), partial(merge.store_totals, comments))
+            loads, n_events = [*ledger["loads"], load_id], ledger["n_events"] + n_events
+            (draft / LEDGER_FILE).write_json({"loads": loads, "origin": origin, "n_events": n_events})
         return True
 
     def _ledger(self) -> dict:
         if not self.store.exists():
-            return {"loads": [], "origin": None}
+            return {"loads": [], "origin": None, "n_events": 0}
         return (self.store.current() / LEDGER_FILE).read_json()
-
-    def _log(self, name: str) -> DataFrame:
-        return self.store.read_all_versions(name)
-
-    def _unsettled_comments(self, arrived: DataFrame) -> DataFrame:
-        """The logged comments that may link differently now: the unlinked, and threads with a replaced version."""
-        logged = self._log("comments")
-        versions = arrived.selectExpr("comment_id", f"struct({', '.join(VERSION_ORDER)}) AS version")
-        disturbed = (
-            prefilter(logged, arrived, "comment_id")
-            .join(versions.groupBy("comment_id").agg(F.min("version").alias("version")), "comment_id")
-            .where(F.col("version") < F.struct(*VERSION_ORDER))
-        )
-        wanted = union([arrived, logged.where("post_id IS NULL"), prefilter(logged, disturbed, "post_id")])
-        return prefilter(logged, wanted, "comment_id")
-
-    def _relink(self, draft: Location, load: History, load_no: int, ticks: Grid, everything: bool) -> None:
-        """Log the new state of every comment that the load adds or changes, with the post it was on before."""
-        arrived, posts, settled = load.comments.select(*COMMENT_COLUMNS), load.post_times(), None
-        rows = arrived.selectExpr("*", "CAST(NULL AS int) AS load_no", "CAST(NULL AS bigint) AS post_id")
-        if load_no:
-            rows = union([rows, self._log("comments") if everything else self._unsettled_comments(arrived)])
-        version = F.struct(*COMMENT_COLUMNS[1:])
-        comments = materialize(
-            rows.groupBy("comment_id")
-            .agg(
-                F.min(version).alias("version"),
-                F.max_by(version, "load_no").alias("old_version"),
-                F.max_by("post_id", "load_no").alias("old_post_id"),
-            )
-            .selectExpr("comment_id", "version.*", "old_post_id", "version <=> old_version AS same_version")
-            .withColumn("ts", created_ts())
-        )
-        if load_no:
-            answered = comments.selectExpr("reply_to_post_id AS post_id", "reply_to_comment_id AS comment_id")
-            posts = keep_first(union([posts, prefilter(self._log("posts"), answered, "post_id")]), "post_id", ["ts"])
-            parents = keep_last(prefilter(self._log("comments"), answered, "comment_id"), "comment_id", ["load_no"])
-            settled = parents.join(comments, "comment_id", "anti")
-        threads = resolve_threads(comments, posts, ticks, settled)
-        links = threads.select("comment_id", "post_id", "is_reply", "is_direct")
-        changed = comments.join(links, "comment_id").where("NOT (same_version AND post_id <=> old_post_id)")
-        (draft / "comments").write_table(changed.drop("same_version").withColumn("load_no", F.lit(load_no)))
-
-    def _totals(self, draft: Location) -> DataFrame:
-        """The stored totals with those of the affected posts recomputed; a post that lost everything drops out."""
-        likes, comments = (draft / "likes").read_table(), (draft / "comments").read_table()
-        if not self.store.exists():
-            return activity.post_totals(activity.interactions(likes, linked_comments(comments)))
-        touched = union([likes.select("post_id"), comments.selectExpr("stack(2, post_id, old_post_id) AS post_id")])
-        affected = materialize(touched.distinct())
-        logged = union([self._log("comments"), comments])
-        ever_on_them = prefilter(logged, prefilter(logged, affected, "post_id"), "comment_id")
-        log = activity.interactions(
-            prefilter(union([self._log("likes"), likes]), affected, "post_id"),
-            linked_comments(keep_last(ever_on_them, "comment_id", ["load_no"])),
-        )
-        recomputed = activity.post_totals(log).join(affected, "post_id", "semi")
-        return union([without_keys(self.read(), affected, "post_id"), recomputed])

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.defaults import TICK, TOPIC_SHARDS
+from threadpulse.defaults import MAX_DELAY, TICK, TOPIC_SHARDS
 from threadpulse.functions import fields
-from threadpulse.operators.relational import union
+from threadpulse.operators.relational import number_rows, union
 from threadpulse.session import concurrently
 from threadpulse.sources import files, topics
 from threadpulse.sources.records import EVENT_LAYOUTS
@@ -30,18 +34,55 @@ def _marks(spark: SparkSession, topic: str, origin: int, newest: int, shards: in
     )
 
 
-def _in_time_order(messages: DataFrame) -> DataFrame:
-    """Number the messages so that, on every shard, a mark follows all lines from before its time."""
-    numbered = messages.orderBy("topic", "shard", "ts", F.desc("is_mark"), "line_id").select(
-        F.monotonically_increasing_id().alias("msg_id"),
-        "topic",
-        "shard",
-        F.timestamp_seconds("ts").alias("arrived_at"),
-        F.col("line").cast("binary").alias("payload"),
-        "is_mark",
-        F.concat_ws("-", "topic", "shard").alias("partition"),
-    )
-    return numbered.sortWithinPartitions("partition", "msg_id")
+class _Feed:
+    """The event lines of a data folder that have a valid time, and the marks that go with them."""
+
+    def __init__(self, spark: SparkSession, data_folder: PathLike, shards: int, limit: int | None):
+        self.spark, self.shards, self.data = spark, shards, files.DataFolder(spark, data_folder)
+        lines = files.data_lines(self.data.lines(EVENT_LAYOUTS), *EVENT_LAYOUTS)
+        if limit is not None:
+            lines = files.first_records(lines, limit)
+        time_texts = lines.withColumn("ts", F.expr("split_part(line, '|', 3)"))
+        self.lines = materialize(time_texts.withColumn("ts", F.unix_seconds(fields.instant(F.col("ts")))))
+        per_topic = self.lines.groupBy("dataset").agg(
+            F.count("ts").alias("n_lines"),
+            F.expr("min_by(ts, line_id) FILTER (WHERE ts IS NOT NULL) AS first_ts"),
+            F.max("ts").alias("newest_ts"),
+            F.expr("bit_xor(xxhash64(line_id, line)) AS checksum"),
+        )
+        self.facts = {row.dataset: row.asDict() for row in per_topic.collect()}
+
+    def messages(self) -> DataFrame:
+        origin = self.facts.get("posts", {}).get("first_ts")
+        marks = [
+            _marks(self.spark, topic, origin, facts["newest_ts"], self.shards)
+            for topic, facts in self.facts.items()
+            if origin is not None and facts["n_lines"]
+        ]
+        shard = f"int(pmod(line_id, {self.shards})) AS shard"
+        events = self.lines.selectExpr("dataset AS topic", shard, "line", "false AS is_mark", "ts", "line_id")
+        return union([events.where("ts IS NOT NULL"), *marks]).withColumn("payload", F.col("line").cast("binary"))
+
+    def deliver_once(self, target: Location, deliver: Callable[[Location], None], **settings: Any) -> dict[str, int]:
+        """Fill ``target`` by ``deliver``, and add a quarantine and a receipt. Returns the lines per topic.
+
+        If ``target`` is there, nothing happens, and input or settings that differ from its receipt are refused.
+        """
+        receipt = {"shards": self.shards, "topics": self.facts, **settings}
+        if not target.exists():
+            untimed = self.data.quarantine([self.lines.withColumn("reason", F.expr("nvl2(ts, NULL, 'created_at')"))])
+            with target.staged() as draft:
+                concurrently(self.spark, partial(deliver, draft), partial((draft / "quarantine").write_table, untimed))
+                (draft / RECEIPT_FILE).write_json(receipt)
+        elif (target / RECEIPT_FILE).read_json() != receipt:
+            raise FileExistsError(f"{target} was made from other input; choose a new output folder")
+        return {topic: self.facts.get(topic, {}).get("n_lines", 0) for topic in EVENT_LAYOUTS}
+
+
+def _write_shards(table: Location, ordered: DataFrame, folder: str, position: str) -> None:
+    """Write rows that are sorted by shard, a ``folder`` for each, so that a stream reads every shard in order."""
+    table.write_table(ordered.sortWithinPartitions(folder, position), [folder])
+    table.date_in_name_order("*/part-*")
 
 
 def publish_topics(
@@ -53,47 +94,70 @@ def publish_topics(
 ) -> dict[str, int]:
     """Publish every event line that has a valid time, unchanged, and return the number of lines per topic.
 
-    ``published`` gets the table ``topic_messages``, with a folder per topic and shard, which ingestion can read.
-    Lines without a time go to its ``quarantine``. Both appear at once, and only once: a rerun changes
-    nothing, and is refused if the input is no longer the same.
+    ``published`` gets the table ``topic_messages``, with a folder per topic and shard, which ingestion can read. On
+    every shard, a mark follows all lines from before its time. Lines without a time go to ``quarantine``. Both
+    appear at once, and only once: a rerun changes nothing, and is refused if the input is no longer the same.
     """
-    lines = files.data_lines(files.DataFolder(spark, data_folder).lines(EVENT_LAYOUTS), *EVENT_LAYOUTS)
-    if limit is not None:
-        lines = files.first_records(lines, limit)
-    time_texts = lines.withColumn("ts", F.expr("split_part(line, '|', 3)"))
-    timed = materialize(time_texts.withColumn("ts", F.unix_seconds(fields.instant(F.col("ts")))))
-    per_topic = timed.groupBy("dataset").agg(
-        F.count("ts").alias("n_lines"),
-        F.expr("min_by(ts, line_id) FILTER (WHERE ts IS NOT NULL) AS first_ts"),
-        F.max("ts").alias("newest_ts"),
-        F.expr("bit_xor(xxhash64(line_id, line)) AS checksum"),
-    )
-    found = {row.dataset: row.asDict() for row in per_topic.collect()}
-    receipt = {"shards": shards, "topics": found}
-    target = Location(spark, output_folder) / "published"
-    if not target.exists():
-        origin = found.get("posts", {}).get("first_ts")
-        marks = [
-            _marks(spark, topic, origin, facts["newest_ts"], shards)
-            for topic, facts in found.items()
-            if origin is not None and facts["n_lines"]
-        ]
-        events = timed.where("ts IS NOT NULL").selectExpr(
-            "dataset AS topic", f"int(pmod(line_id, {shards})) AS shard", "line", "false AS is_mark", "ts", "line_id"
+    feed = _Feed(spark, data_folder, shards, limit)
+
+    def write(draft: Location) -> None:
+        ordered = feed.messages().orderBy("topic", "shard", "ts", F.desc("is_mark"), "line_id")
+        messages = ordered.select(
+            F.monotonically_increasing_id().alias("msg_id"),
+            "topic",
+            "shard",
+            F.timestamp_seconds("ts").alias("arrived_at"),
+            "payload",
+            "is_mark",
+            F.concat_ws("-", "topic", "shard").alias("partition"),
         )
-        untimed = files.rejected_lines([timed.withColumn("reason", F.expr("nvl2(ts, NULL, 'created_at')"))])
-        messages = _in_time_order(union([events, *marks]))
-        with target.staged() as draft:
-            concurrently(
-                spark,
-                lambda: Tables(spark, draft).location("topic_messages").write_table(messages, ["partition"]),
-                lambda: (draft / "quarantine").write_table(untimed),
-            )
-            (draft / RECEIPT_FILE).write_json(receipt)
-    elif (target / RECEIPT_FILE).read_json() != receipt:
-        raise FileExistsError(f"{target} was published from other input; choose a new output folder")
-    return {topic: found.get(topic, {}).get("n_lines", 0) for topic in EVENT_LAYOUTS}
+        _write_shards(Tables(spark, draft).location("topic_messages"), messages, "partition", "msg_id")
+
+    return feed.deliver_once(Location(spark, output_folder) / "published", write)
 
 
 def published_messages(spark: SparkSession, output_folder: PathLike) -> DataFrame:
     return Tables(spark, Location(spark, output_folder) / "published").location("topic_messages").read_table()
+
+
+def send_records(
+    spark: SparkSession,
+    data_folder: PathLike,
+    output_folder: PathLike,
+    brokers: str | None = None,
+    shards: int = TOPIC_SHARDS,
+    limit: int | None = None,
+    delay: int = 1,
+) -> dict[str, int]:
+    """Send the lines and marks of :func:`publish_topics` as Kafka records, and return the number of lines per topic.
+
+    A line's record time is its own time plus ``delay``, so replayed history reads back on time. A topic's records are
+    keyed by their number in time order, from 0, with lines ahead of marks, and each shard gets them in that order.
+    Without ``brokers``, the table ``sent/records`` of the output folder stands in, and gets the same records.
+
+    A rerun after a finished run sends nothing. A broker may see records twice if a run or one of its tasks fails.
+    """
+    if not 0 < delay < MAX_DELAY:
+        raise ValueError(f"the delay must be from 1 to {MAX_DELAY - 1} seconds")
+    feed = _Feed(spark, data_folder, shards, limit)
+
+    def send(draft: Location) -> None:
+        arrived_at = F.expr(f"timestamp_seconds(ts + IF(is_mark, 0, {delay}))")
+        timed = feed.messages().withColumn("arrived_at", arrived_at).drop("line", "ts")
+        numbered = number_rows(timed, "place", keys=["topic"], order=["arrived_at", "is_mark", "line_id", "shard"])
+        records = topics.to_kafka(numbered.withColumn("msg_id", F.col("place") - 1))
+        if brokers:
+            topics.write_kafka(records, brokers)
+        else:
+            stored = records.selectExpr("*", "bigint(string(key)) AS offset", "concat(topic, '-', partition) AS log")
+            _write_shards(draft / "records", stored.repartitionByRange("log", "offset"), "log", "offset")
+
+    return feed.deliver_once(Location(spark, output_folder) / "sent", send, brokers=brokers, delay=delay)
+
+
+def sent_records(spark: SparkSession, output_folder: PathLike, max_bytes: int | None = None) -> DataFrame:
+    """A stand-in's records in the columns of Spark's Kafka source; with ``max_bytes``, as a stream of such batches."""
+    table = Location(spark, output_folder) / "sent" / "records"
+    if max_bytes is None:
+        return table.read_table()
+    return spark.readStream.schema(table.table_schema()).option("maxBytesPerTrigger", max_bytes).parquet(table.path)

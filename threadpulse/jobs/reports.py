@@ -7,14 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.defaults import WATCHED_PEOPLE
+from threadpulse.defaults import FOLLOW_WINDOW, WATCHED_PEOPLE
 from threadpulse.functions.time import Calendar, Schedule
 from threadpulse.jobs.loading import GRAPH_DATASETS, decode_once
 from threadpulse.operators import activity, follow, outliers, richness
 from threadpulse.operators.graph import SocialGraph
 from threadpulse.operators.history import History
 from threadpulse.operators.outliers import Detector
-from threadpulse.operators.relational import first_versions, prefilter, union
+from threadpulse.operators.relational import first_versions, lookup, prefilter, union
 from threadpulse.session import concurrently
 from threadpulse.sources import files
 from threadpulse.sources.records import EVENT_LAYOUTS, valid
@@ -66,6 +66,18 @@ def follow_inputs(
     return forums, shortlists
 
 
+def refresh_recommendations(history: History, graph: SocialGraph, output_folder: PathLike) -> DataFrame:
+    """Replace the folder's table ``recommendations`` by every known person's suggestions at the report after the
+    newest event, and return it."""
+    now = history.calendar.follow_reports().last
+    engaged = activity.active_post_people(history.interactions(distinct=False), now, FOLLOW_WINDOW)
+    located = lookup(engaged, history.first_posts("forum_id"), "post_id", "inner")
+    ranked = follow.recommend_everyone(graph, located.select("person_id", "forum_id").distinct())
+    store = VersionedTables(ranked.sparkSession, output_folder)
+    store.replace(recommendations=ranked.select(F.lit(now).cast("bigint").alias("report_ts"), "*"))
+    return store.read("recommendations")
+
+
 def measure_posts(post_events: DataFrame) -> tuple[DataFrame, Schedule]:
     """Measure every post's text once. Returns the stored posts and the times of the 12-hour reports."""
     posts, span = materialize_measuring(richness.measured_posts(post_events), origin=F.min("ts"), latest=F.max("ts"))
@@ -101,7 +113,8 @@ def run_task(
     """
     if task not in TASK_DATASETS:
         raise ValueError(f"unknown task {task!r}; choose one of {', '.join(TASK_DATASETS)}")
-    lines = files.DataFolder(spark, data_folder).lines(TASK_DATASETS[task])
+    data = files.DataFolder(spark, data_folder)
+    lines = data.lines(TASK_DATASETS[task])
     if limit is not None:
         events = files.first_records(files.data_lines(lines, *EVENT_LAYOUTS), limit)
         lines = union([events, files.data_lines(lines, *GRAPH_DATASETS)])
@@ -119,5 +132,5 @@ def run_task(
         for dataset, owner in files.EDGE_OWNERS.items():
             decoded[dataset] = files.check_left_ends(decoded[dataset], dataset, typed[owner])
     store = VersionedTables(spark, output_folder)
-    store.replace(quarantine=files.rejected_lines(decoded.values()), **reports)
+    store.replace(quarantine=data.quarantine(decoded.values()), **reports)
     return store

@@ -32,8 +32,8 @@ def shard_clocks(marks: DataFrame) -> DataFrame:
     )
 
 
-def joint_frontier(marks: DataFrame, shards: DataFrame) -> DataFrame:
-    """The values that the least clock of all ``shards`` takes, and when it reaches each.
+def frontier_steps(marks: DataFrame, shards: DataFrame) -> DataFrame:
+    """Each value ``frontier_ts`` that the least clock of all ``shards`` takes, and the instant ``reached_at``.
 
     Every clock value is *left* when its shard's next greater mark arrives. The frontier reaches a value when
     all smaller values have been left, and rests on it if some shard leaves it only later. That turns a sweep
@@ -60,11 +60,31 @@ def joint_frontier(marks: DataFrame, shards: DataFrame) -> DataFrame:
     return (
         max_before(values, "reached_at", F.col("left_at"), keys=[], order=value, block_bits=VALUE_BLOCK_BITS)
         .where("reached_at < left_at")
-        .select("frontier_ts", F.unix_seconds(F.timestamp_micros("reached_at")).alias("reached_ts"))
-        .withColumn("lag_s", F.col("reached_ts") - F.col("frontier_ts"))
+        .select("frontier_ts", F.timestamp_micros("reached_at").alias("reached_at"))
     )
 
 
+def joint_frontier(marks: DataFrame, shards: DataFrame) -> DataFrame:
+    """The steps of the frontier in whole seconds, with how far each trails the arrival time."""
+    steps = frontier_steps(marks, shards).selectExpr("frontier_ts", "unix_seconds(reached_at) AS reached_ts")
+    return steps.withColumn("lag_s", F.col("reached_ts") - F.col("frontier_ts"))
+
+
+def overtaken(events: DataFrame, steps: DataFrame, allowance: int) -> DataFrame:
+    """The distinct ``arrived_at`` and ``ts`` of the events that came after the frontier had passed ``ts + allowance``."""
+    instants = union([events.select("arrived_at", "ts").distinct(), steps.withColumnRenamed("reached_at", "arrived_at")])
+    seen = max_before(instants, "passed", F.col("frontier_ts"), keys=[], order=F.unix_micros("arrived_at"))
+    return seen.where(F.col("passed") > F.col("ts") + allowance).select("arrived_at", "ts")
+
+
+def first_reached(rows: DataFrame, name: str, steps: DataFrame, value: Column) -> DataFrame:
+    """Add the second at which the frontier first was at least ``value``."""
+    # In falling order, with a step ahead of the rows that ask for its very value, the earliest is a running maximum.
+    places = [rows.withColumn("_place", 1 - 2 * value), steps.withColumn("_place", -2 * F.col("frontier_ts"))]
+    seen = max_before(union(places), name, -F.unix_seconds("reached_at"), keys=[], order=F.col("_place"))
+    return seen.where("reached_at IS NULL").select(*rows.columns, (-F.col(name)).alias(name))
+
+
 def reorder(events: DataFrame, marks: DataFrame) -> DataFrame:
     """Hold each event (``msg_id``, shard, ``ts``) until its shard's next fresh mark, then release by time.
 

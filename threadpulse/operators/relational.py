@@ -114,15 +114,25 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
 
 
+def _sliced(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """Cut the rows into numbered ranges of about equal size. They are stored, since the cuts come from a sample."""
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def max_before(
-    rows: DataFrame, name: str, value: Column, *, keys: Sequence[str], order: Column, block_bits: int
+    rows: DataFrame, name: str, value: Column, *, keys: Sequence[str], order: Column, block_bits: int | None = None
 ) -> DataFrame:
     """Add the greatest ``value`` among the group's rows with a strictly smaller integer ``order``.
 
-    A group is cut into blocks of ``2 ** block_bits`` consecutive order values. Blocks are scanned in parallel,
-    and only one summary row per block passes through the group's own window.
+    A group is cut into blocks that are scanned in parallel, and only one summary row per block passes through the
+    group's own window. Blocks hold about equally many rows, however the order values crowd. If those are distinct,
+    ``block_bits`` saves a pass by making each ``2 ** block_bits`` consecutive values a block.
     """
-    rows = rows.withColumns({"_value": value, "_order": order, "_block": F.shiftright(order, block_bits)})
+    rows = rows.withColumns({"_value": value, "_order": order})
+    if block_bits is None:
+        rows = _sliced(rows, "_block", *keys, "_order")
+    else:
+        rows = rows.withColumn("_block", F.shiftright("_order", block_bits))
     block = [*keys, "_block"]
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*block).orderBy("_order").rangeBetween(Window.unboundedPreceding, -1)
@@ -144,7 +154,7 @@ def number_rows(rows: DataFrame, name: str, *, keys: Sequence[str], order: Seque
 
     A range shuffle cuts large groups into slices; each slice continues from the size of those before it.
     """
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = _sliced(rows, "_slice", *keys, *order)
     part = [*keys, "_slice"]
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sliced.groupBy(*part).count().select(*part, F.sum("count").over(earlier_slices).alias("_offset"))

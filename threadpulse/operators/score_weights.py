@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame
 from threadpulse.storage.scratch import literal_table
 
 TERMS = ("intercept", "n_forums", "n_friends")
-WEIGHTS_SCHEMA = "term string, weight double, n_examples bigint, n_positive bigint"
+WEIGHTS_SCHEMA = "term string, weight double, n_examples bigint, n_positive bigint, converged boolean"
 
-# Newton's method needs about ten steps; the limit only ends fits that have no finite optimum.
+# Newton's method needs about ten steps; the limit ends fits without a finite optimum, which then say so.
 MAX_STEPS = 100
 SMALLEST_STEP = 1e-12
 
 
-def _logistic_weights(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Maximum likelihood by Newton's method, halving any step that would make the fit worse."""
+def _logistic_weights(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Maximum likelihood by Newton's method, halving any step that would make the fit worse.
+
+    Also returns whether the steps died away at a point where the loss curves in every direction, the one optimum.
+    """
 
     def loss(weights: np.ndarray) -> float:
         return counts @ np.logaddexp(0, (1 - 2 * labels) * (features @ weights))
@@ -36,14 +39,19 @@ def _logistic_weights(features: np.ndarray, labels: np.ndarray, counts: np.ndarr
         weights += step
         if np.abs(step).max() < SMALLEST_STEP:
             break
-    return weights
+    is_curved = np.linalg.eigvalsh(curvature)[0] > SMALLEST_STEP * max(np.trace(curvature), 1)
+    return weights, bool(is_curved and np.abs(step).max() < SMALLEST_STEP**0.5)
 
 
 def fit_score_weights(histogram: DataFrame) -> DataFrame:
-    """Fit a logistic model of ``listed`` to a histogram from :meth:`Overlaps.histogram`; one row per term."""
+    """Fit a logistic model of ``listed`` to a histogram from :meth:`Overlaps.histogram`; one row per term.
+
+    Weights that have not ``converged`` mean nothing: the examples are too few, or can be told apart perfectly.
+    """
     cells = histogram.selectExpr("1", "n_forums", "n_friends", "int(listed)", "n_pairs").collect()
     table = np.array(sorted(cells), dtype=np.int64).reshape(-1, 5)
     features, labels, counts = table[:, :3], table[:, 3], table[:, 4]
-    weights = _logistic_weights(features.astype(float), labels, counts.astype(float))
-    rows = [(term, weight, int(counts.sum()), int(counts @ labels)) for term, weight in zip(TERMS, weights.tolist())]
+    weights, converged = _logistic_weights(features.astype(float), labels, counts.astype(float))
+    facts = int(counts.sum()), int(counts @ labels), converged
+    rows = [(term, weight, *facts) for term, weight in zip(TERMS, weights.tolist())]
     return literal_table(histogram.sparkSession, rows, WEIGHTS_SCHEMA)

@@ -16,9 +16,6 @@ from threadpulse.operators.relational import max_before
 DELAY_BOUNDS = (0, 60, 300, 900, 3600, 43200)
 DELAY_PER_MILLES = (500, 900, 990, 999)
 
-# Arrival times are scanned in parallel blocks of 2 ** 28 microseconds, about four and a half minutes.
-ARRIVAL_BLOCK_BITS = 28
-
 
 def traffic_per_tick(events: DataFrame, ticks: Grid) -> DataFrame:
     """Per event type and tick, the events that become visible at it and the number so far."""
@@ -33,10 +30,7 @@ def traffic_per_tick(events: DataFrame, ticks: Grid) -> DataFrame:
 def delay_bound_sweep(events: DataFrame, bounds: Sequence[int] = DELAY_BOUNDS) -> DataFrame:
     """How many events a watermark would lose that trails the newest event time by each of the bounds."""
     copies = events.groupBy("event_type", "arrived_at", created_ts().alias("ts")).agg(F.count("*").alias("n"))
-    arrival = F.unix_micros("arrived_at")
-    newest = max_before(
-        copies, "newest", F.col("ts"), keys=["event_type"], order=arrival, block_bits=ARRIVAL_BLOCK_BITS
-    )
+    newest = max_before(copies, "newest", F.col("ts"), keys=["event_type"], order=F.unix_micros("arrived_at"))
     losses = ", ".join(f"struct({bound}L AS bound_s, sum(IF(lag > {bound}, n, 0)) AS n_lost)" for bound in bounds)
     return (
         newest.withColumn("lag", F.expr("greatest(newest - ts, 0)"))

@@ -148,9 +148,9 @@ def post_stats(spark: SparkSession, folder: str) -> DataFrame:
     return backfill(PostStats, spark, folder).reports()
 
 
-def provisional_post_stats(spark: SparkSession, folder: str) -> DataFrame:
+def provisional_post_stats(spark: SparkSession, folder: str, deliveries: int = 4) -> DataFrame:
     """Stream the events through the statistics job with early publication, and return every revision."""
-    return backfill(ProvisionalPostStats, spark, folder).revisions()
+    return backfill(ProvisionalPostStats, spark, folder, deliveries).revisions()
 
 
 def stream_post_expiry(spark: SparkSession, folder: str) -> DataFrame:

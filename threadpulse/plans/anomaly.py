@@ -14,6 +14,7 @@ from threadpulse.operators.outliers import Detector, Model
 from threadpulse.session import concurrently
 from threadpulse.sources.replay import replay
 from threadpulse.sources.tables import Tables
+from threadpulse.storage.location import PathLike
 from threadpulse.storage.scratch import literal_table, materialize, scratch_folder
 from threadpulse.streaming import monitors
 from threadpulse.streaming.backfill import backfill
@@ -41,8 +42,8 @@ def _numbered(centers: Positions | None) -> Column:
     return outliers.centers_literal((number, float(x), float(y)) for number, (x, y) in enumerate(positions))
 
 
-def _stored_centers(spark: SparkSession, model: Model) -> DataFrame:
-    return models.save_model(spark, model, scratch_folder(spark)).select(F.inline("centers"))
+def _stored_centers(spark: SparkSession, model: Model, output_folder: PathLike | None) -> DataFrame:
+    return models.save_model(spark, model, output_folder or scratch_folder(spark)).select(F.inline("centers"))
 
 
 def text_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,16 +73,16 @@ def kmeans_step(spark: SparkSession, folder: str, centers: Positions | None = No
     return outliers.moved_centers(richness.cell_counts(_points(spark, folder)), _numbered(centers))
 
 
-def kmeans_centers(spark: SparkSession, folder: str) -> DataFrame:
+def kmeans_centers(spark: SparkSession, folder: str, output_folder: PathLike | None = None) -> DataFrame:
     """Fit and store a model of all points from the standard start; its centers that cover enough posts."""
-    return _stored_centers(spark, Detector().fit(_lattice(spark, folder))).drop("sum_sq")
+    return _stored_centers(spark, Detector().fit(_lattice(spark, folder)), output_folder).drop("sum_sq")
 
 
-def kmeans_free_start(spark: SparkSession, folder: str) -> DataFrame:
+def kmeans_free_start(spark: SparkSession, folder: str, output_folder: PathLike | None = None) -> DataFrame:
     """Fit and store the best ten-center model of several starts, which is never worse than the standard one."""
     lattice, detector = _lattice(spark, folder), Detector()
     best = kmeans.fit_best(lattice, detector.clusters, baseline=detector.cluster(lattice))
-    centers = _stored_centers(spark, detector.model(lattice, best))
+    centers = _stored_centers(spark, detector.model(lattice, best), output_folder)
     return centers.withColumn("kept", F.col("n_points") >= defaults.MIN_CLUSTER_POINTS)
 
 

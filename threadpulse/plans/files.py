@@ -12,11 +12,11 @@ from threadpulse.jobs import loading, publishing, reports
 from threadpulse.operators import activity
 from threadpulse.operators.graph import adjacency_lists
 from threadpulse.operators.relational import union
-from threadpulse.sources import files
+from threadpulse.sources import files, topics
 from threadpulse.sources.records import EVENT_LAYOUTS, LAYOUTS, TABLE_LAYOUTS, valid
 from threadpulse.sources.replay import restore_data_folder
 from threadpulse.sources.tables import Tables
-from threadpulse.storage.location import Location
+from threadpulse.storage.location import Location, PathLike
 from threadpulse.storage.scratch import scratch_folder
 from threadpulse.storage.tables import VersionedTables
 
@@ -73,14 +73,14 @@ def decode_edges(spark: SparkSession, folder: str) -> DataFrame:
     return edges.groupBy(*edges.columns).agg(F.count("*").alias("n_lines"))
 
 
-def table_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def table_file_rejects(spark: SparkSession, folder: str, output_folder: PathLike | None = None) -> DataFrame:
     """Quarantine the lines of the five table datasets that do not load, and list them with the reason."""
     lines = _archive(spark, folder)
     decoded = [
         files.decode_edges(lines, dataset) if dataset in files.EDGE_OWNERS else files.decode_dataset(lines, dataset)
         for dataset in TABLE_LAYOUTS
     ]
-    store = VersionedTables(spark, scratch_folder(spark))
+    store = VersionedTables(spark, output_folder or scratch_folder(spark))
     store.replace(quarantine=files.rejected_lines(decoded))
     return store.read("quarantine").drop("line")
 
@@ -114,6 +114,20 @@ def publish_topics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def replay_to_broker(spark: SparkSession, folder: str) -> DataFrame:
+    """Send the event files to a folder that stands in for a broker, and read every record back as a consumer would."""
+    output = scratch_folder(spark)
+    publishing.send_records(spark, _data_folder(spark, folder, EVENT_LAYOUTS), output)
+    return topics.classify(topics.from_kafka(publishing.sent_records(spark, output), "key")).selectExpr(
+        "topic",
+        "bigint(string(key)) AS record_no",
+        "shard",
+        "string(payload) AS payload",
+        "unix_seconds(arrived_at) AS record_ts",
+        "outcome",
+    )
+
+
 def post_stats_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Both statistics reports, from raw event files in one batch run."""
     store = _run_task(spark, folder, "post-stats")

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.defaults import FOLLOW_WINDOW
 from threadpulse.jobs import reports
-from threadpulse.operators import activity, follow
-from threadpulse.operators.relational import lookup
+from threadpulse.operators import follow
 from threadpulse.session import concurrently
 from threadpulse.sources.tables import Tables
+from threadpulse.storage.location import PathLike
 from threadpulse.storage.scratch import materialize, scratch_folder
-from threadpulse.storage.tables import VersionedTables
 from threadpulse.streaming.backfill import backfill
 from threadpulse.streaming.who_to_follow import WhoToFollow
 
@@ -71,17 +69,10 @@ def recommendations_without_suspects(spark: SparkSession, folder: str) -> DataFr
     return ranked.drop("n_forums", "n_friends")
 
 
-def recommendations_everyone(spark: SparkSession, folder: str) -> DataFrame:
-    """Store and return the suggestions of every known person at the report after the newest event."""
+def recommendations_everyone(spark: SparkSession, folder: str, output_folder: PathLike | None = None) -> DataFrame:
+    """Replace the stored suggestions of every known person, by default in scratch space, and return them."""
     tables = Tables(spark, folder)
-    history = tables.history()
-    now = history.calendar.follow_reports().last
-    engaged = activity.active_post_people(history.interactions(distinct=False), now, FOLLOW_WINDOW)
-    located = lookup(engaged, history.first_posts("forum_id"), "post_id", "inner")
-    ranked = follow.recommend_everyone(tables.graph(), located.select("person_id", "forum_id").distinct())
-    store = VersionedTables(spark, scratch_folder(spark))
-    store.replace(recommendations=ranked.select(F.lit(now).cast("bigint").alias("report_ts"), "*"))
-    return store.read("recommendations")
+    return reports.refresh_recommendations(tables.history(), tables.graph(), output_folder or scratch_folder(spark))
 
 
 def who_to_follow(spark: SparkSession, folder: str) -> DataFrame:

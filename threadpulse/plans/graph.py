@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.functions.time import created_ts
-from threadpulse.jobs import upserts
+from threadpulse.jobs import models, upserts
 from threadpulse.operators import follow, graph, overlap, score_weights
 from threadpulse.sources.replay import successive_ranges
 from threadpulse.sources.tables import Tables
+from threadpulse.storage.location import PathLike
 from threadpulse.storage.scratch import materialize, scratch_folder
 from threadpulse.storage.tables import VersionedTables
 
@@ -76,11 +77,10 @@ def recommendation_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return follow.holdout_recall(Tables(spark, folder).graph())
 
 
-def follow_score_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn and store the weights with which shared forums and common friends predict friendship."""
-    store = VersionedTables(spark, scratch_folder(spark))
-    store.replace(weights=score_weights.fit_score_weights(overlap.Overlaps(Tables(spark, folder).graph()).histogram()))
-    return store.read("weights")
+def follow_score_fit(spark: SparkSession, folder: str, output_folder: PathLike | None = None) -> DataFrame:
+    """Learn how shared forums and common friends predict friendship; stored by default in scratch space."""
+    weights = score_weights.fit_score_weights(overlap.Overlaps(Tables(spark, folder).graph()).histogram())
+    return models.save_score_weights(weights, output_folder or scratch_folder(spark)).drop("converged")
 
 
 def candidate_pool_approx(spark: SparkSession, folder: str) -> DataFrame:

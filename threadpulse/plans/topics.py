@@ -11,10 +11,12 @@ from threadpulse.sources import topics
 from threadpulse.sources.records import EVENT_LAYOUTS
 from threadpulse.sources.replay import replay
 from threadpulse.sources.tables import Tables
+from threadpulse.storage.location import PathLike
 from threadpulse.storage.scratch import materialize, scratch_folder
 from threadpulse.storage.tables import VersionedTables
 from threadpulse.streaming.ingest import TopicIngest
 from threadpulse.streaming.post_stats import PostStats
+from threadpulse.streaming.released import ReleasedPostStats
 
 
 def _messages_to_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,10 +43,10 @@ def decode_likes(spark: SparkSession, folder: str) -> DataFrame:
     return _typed_events(spark, folder, "likes")
 
 
-def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def decode_rejects(spark: SparkSession, folder: str, output_folder: PathLike | None = None) -> DataFrame:
     """Quarantine the messages that are neither events nor clock marks, and list them with the reason."""
-    store = VersionedTables(spark, scratch_folder(spark))
-    store.replace(quarantine=topics.rejected_messages(_messages_to_parse(spark, folder)))
+    store = VersionedTables(spark, output_folder or scratch_folder(spark))
+    store.replace(quarantine=topics.rejected(topics.classify(_messages_to_parse(spark, folder))))
     return store.read("quarantine").select("msg_id", "topic", "reason")
 
 
@@ -86,3 +88,13 @@ def post_stats_from_topics(spark: SparkSession, folder: str) -> DataFrame:
 
     replay(Tables(spark, folder), feed, ["topic_messages"], consume)
     return stats.reports()
+
+
+def release_reports_on_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Let the clock marks of all shards release the statistics reports, and sum up each one that was released."""
+    work, archive = scratch_folder(spark), Tables(spark, folder)
+    feed, shards = Tables(spark, work / "input"), archive.read("topic_messages").select(*clocks.SHARD).distinct()
+    feed.location("topic_messages").make_folder()
+    job = ReleasedPostStats(spark, feed.stream("topic_messages"), shards.collect(), work / "output", work / "state")
+    replay(archive, feed, ["topic_messages"], lambda _: job.run())
+    return job.summary()

@@ -109,15 +109,37 @@ SELECT msg_id, person_id, post_id, created_at AS ts FROM raw_likes WHERE reason
 DECODE_REJECTS_SQL = f"{_MESSAGES} SELECT msg_id, topic, reason FROM messages WHERE reason IS NOT NULL"
 WATERMARK_PROGRESS_SQL = f"{_MESSAGES} SELECT * FROM clocks"
 
-JOINT_FRONTIER_SQL = f"""
-{_MESSAGES},
+_FRONTIER = """
 states AS (
     SELECT instant, (
         SELECT max(mark_ts) FROM marks m WHERE m.topic = s.topic AND m.shard = s.shard AND arrived_at <= instant
     ) AS clock
-    FROM (SELECT DISTINCT arrived_at AS instant FROM marks), (SELECT DISTINCT topic, shard FROM topic_messages) s)
-SELECT frontier_ts, floor(epoch(min(instant)))::BIGINT AS reached_ts, reached_ts - frontier_ts AS lag_s
-FROM (SELECT instant, min(clock) AS frontier_ts FROM states GROUP BY 1 HAVING count(clock) = count(*)) GROUP BY 1
+    FROM (SELECT DISTINCT arrived_at AS instant FROM marks), (SELECT DISTINCT topic, shard FROM topic_messages) s),
+frontier AS MATERIALIZED (
+    SELECT frontier_ts, min(instant) AS reached_at, floor(epoch(reached_at))::BIGINT AS reached_ts
+    FROM (SELECT instant, min(clock) AS frontier_ts FROM states GROUP BY 1 HAVING count(clock) = count(*)) GROUP BY 1)
+"""
+
+JOINT_FRONTIER_SQL = f"""
+{_MESSAGES}, {_FRONTIER}
+SELECT frontier_ts, reached_ts, reached_ts - frontier_ts AS lag_s FROM frontier
+"""
+
+_NOT_MISSED = """
+reason IS NULL AND NOT EXISTS (FROM frontier WHERE reached_at < arrived_at AND frontier_ts > created_at + 300)
+"""
+_UNTIL_ALL_EXPIRE = INTERACTIONS.replace("(SELECT max(ts) FROM", "(SELECT max(ts) + 43200 FROM")
+
+RELEASE_REPORTS_ON_MARKS_SQL = f"""
+{_MESSAGES}, {_FRONTIER},
+pe AS (SELECT *, created_at AS ts FROM raw_posts WHERE {_NOT_MISSED}),
+ce AS (SELECT *, created_at AS ts FROM raw_comments WHERE {_NOT_MISSED}),
+le AS (SELECT *, created_at AS ts FROM raw_likes WHERE {_NOT_MISSED}),
+{_UNTIL_ALL_EXPIRE}
+SELECT report, report_ts, (SELECT min(reached_ts) FROM frontier WHERE frontier_ts >= report_ts + 300) AS released_ts,
+       count(*) AS n_posts, sum(n_comments)::BIGINT AS sum_comments, sum(n_replies)::BIGINT AS sum_replies,
+       sum(n_people)::BIGINT AS sum_people
+FROM ({BOTH_REPORTS}) WHERE report_ts + 300 <= (SELECT max(frontier_ts) FROM frontier) GROUP BY 1, 2
 """
 
 REORDER_BUFFER_SQL = f"""

@@ -46,14 +46,14 @@ def _monitor(spark: SparkSession, folder: str, job: Callable[..., Result], colum
     work = scratch_folder(spark)
     feed = Tables(spark, work / "input")
 
-    def consume(_last: bool) -> Result:
-        return job(spark, feed.folder, work / "output", work / "state")
+    def consume(last: bool) -> Result:
+        return job(spark, feed.folder, work / "output", work / "state", finish=last)
 
     return replay(Tables(spark, folder), feed, list(EVENT_TABLES.values()), consume, columns=columns)
 
 
 def stream_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the events, and count the on-time ones in every five-minute window that the watermark has closed."""
+    """Stream the events, and count the on-time ones in every five-minute window."""
     return _monitor(spark, folder, monitors.count_traffic, ["created_at", "arrived_at"])
 
 
@@ -64,6 +64,7 @@ def stream_ordered_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the events, catch those that break the delay bound in side tables, and list them."""
+    side_tables = _monitor(spark, folder, lambda *arguments, finish: monitors.capture_late_events(*arguments))
     return union(
         side_table.selectExpr(
             f"'{event_type}' AS event_type",
@@ -72,5 +73,5 @@ def late_events(spark: SparkSession, folder: str) -> DataFrame:
             "unix_seconds(created_at) AS ts",
             "unix_seconds(arrived_at) AS arrived_ts",
         )
-        for event_type, side_table in _monitor(spark, folder, monitors.capture_late_events).items()
+        for event_type, side_table in side_tables.items()
     )

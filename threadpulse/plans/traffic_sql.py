@@ -32,8 +32,6 @@ on_time AS (SELECT * FROM every_event WHERE {ON_TIME})
 SELECT event_type, 300 * (floor(ts / 300)::BIGINT + 1) AS window_end, count(*) AS n_events,
        max(floor(epoch(arrived_at))::BIGINT - ts) AS max_delay_s
 FROM on_time GROUP BY 1, 2
-HAVING window_end <= (
-    SELECT min(newest) - 300 FROM (SELECT max(ts) AS newest FROM on_time GROUP BY event_type) HAVING count(*) = 3)
 """
 
 STREAM_ORDERED_EVENTS_SQL = f"""

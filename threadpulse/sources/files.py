@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadpulse.operators.relational import keep_last, lookup, number_rows, top_k, union
+from threadpulse.operators.relational import keep_last, lookup, number_rows, prefilter, top_k, union
 from threadpulse.sources.records import LAYOUTS, decode, invalid, valid
 from threadpulse.storage.location import Location, PathLike
 from threadpulse.storage.scratch import materialize
@@ -32,6 +32,9 @@ DATASET_FILES = {
 SECTIONS = ("streams", "tables")
 TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 
+# The table in which a folder that was restored from an archive says where each of its lines first stood.
+ORIGINS = "_origins"
+
 # The key of each keyed dataset, and the dataset in which the left end of each kind of edge must occur.
 KEYS = {"persons": "person_id", "forums": "forum_id", "places": "place_id"}
 EDGE_OWNERS = {"members": "forums", "knows": "persons"}
@@ -58,7 +61,9 @@ def number_lines(text: DataFrame) -> DataFrame:
     """Turn a scan of text files into lines, without reading any file in a single task.
 
     Lines are counted within each split of a file, and a table with one row per split adds the lines before it.
+    Columns that were derived from the lines pass through.
     """
+    content = text.drop("dataset", "file_name", "split_start").columns
     text = materialize(text.withColumn("serial", F.monotonically_increasing_id()))
     split = ["dataset", "file_name", "split_start"]
 
@@ -72,7 +77,7 @@ def number_lines(text: DataFrame) -> DataFrame:
         .select(*split, shift("dataset").alias("id_shift"), shift("dataset", "file_name").alias("no_shift"))
     )
     return text.join(materialize(splits), split).selectExpr(
-        "serial + id_shift AS line_id", "dataset", "file_name", "serial + no_shift AS line_no", "line"
+        "serial + id_shift AS line_id", "dataset", "file_name", "serial + no_shift AS line_no", *content
     )
 
 
@@ -98,11 +103,23 @@ class DataFolder:
         reader = self.spark.read.options(**TEXT_OPTIONS)
         return number_lines(union(_with_origin(reader.text(self._entries(name)), name) for name in datasets))
 
-    def new_files(self, datasets: Iterable[str]) -> DataFrame:
-        """The datasets as a stream of files; pass each micro-batch to :func:`number_lines`."""
-        reader = self.spark.readStream.options(**TEXT_OPTIONS)
+    def new_files(self, datasets: Iterable[str], max_bytes: int) -> DataFrame:
+        """The datasets as a stream of files, about ``max_bytes`` of each at a time, for :func:`number_lines`."""
+        reader = self.spark.readStream.options(**TEXT_OPTIONS, maxBytesPerTrigger=max_bytes)
         return union(_with_origin(reader.text((self.folder / DATASET_FILES[name]).path), name) for name in datasets)
 
+    def quarantine(self, decoded: Iterable[DataFrame]) -> DataFrame:
+        """Like :func:`rejected_lines`. In a restored folder, each names the file and line that it first came from."""
+        rejected = rejected_lines(decoded)
+        if not (self.folder / ORIGINS).exists():
+            return rejected
+        place = ["dataset", "part", "place"]
+        part = r"regexp_extract(file_name, '/part=([0-9]+)/') AS part"
+        located = rejected.selectExpr("*", part, "line_no AS place")
+        origins = prefilter((self.folder / ORIGINS).read_table(), located, *place)
+        first = {name: F.coalesce(f"origin.{name}", name) for name in ("line_id", "file_name", "line_no")}
+        return lookup(located, origins, place).withColumns(first).select(*rejected.columns)
+
 
 def data_lines(lines: DataFrame, *datasets: str) -> DataFrame:
     """The lines of some datasets without each file's header."""

@@ -103,15 +103,43 @@ def _decoder(dataset: str) -> tuple[Column, Column, Column]:
     return split, F.struct(*values), reason
 
 
+def _decoded(rows: DataFrame, split: Column, record: Column, reason: Column) -> DataFrame:
+    parsed = evaluate_once(evaluate_once(rows, "_parts", split), "_record", record).select("*", "_record.*")
+    return parsed.withColumn("reason", reason).drop("_parts", "_record")
+
+
 def decode(rows: DataFrame, dataset: str) -> DataFrame:
     """Add the typed fields of the text column ``line``, and ``reason``, which is null for a valid line.
 
     The reason is ``encoding``, ``too_few_fields`` (events), ``field_count`` (tables), or else the name of the
     leftmost invalid field. No line raises an error.
     """
-    split, record, reason = _decoder(dataset)
-    parsed = evaluate_once(evaluate_once(rows, "_parts", split), "_record", record).select("*", "_record.*")
-    return parsed.withColumn("reason", reason).drop("_parts", "_record")
+    return _decoded(rows, *_decoder(dataset))
+
+
+@cache
+def _mixed_decoder(kind: str) -> tuple[Column, Column]:
+    """Like :func:`_decoder` for event lines of any dataset. A field that layouts share is parsed in one place."""
+    parts = F.col("_parts")
+    positions: dict[str, dict[Field, list[Column]]] = {}
+    for dataset, layout in EVENT_LAYOUTS.items():
+        for index, (name, field) in enumerate(layout.items()):
+            positions.setdefault(name, {}).setdefault(field, []).append(F.when(F.col(kind) == dataset, index))
+    values = [
+        F.coalesce(*(field.parse(F.get(parts, F.coalesce(*at))) for field, at in readings.items())).alias(name)
+        for name, readings in positions.items()
+    ]
+    reasons = [F.when(F.col(kind) == dataset, _decoder(dataset)[2]) for dataset in EVENT_LAYOUTS]
+    return F.struct(*values), F.coalesce(*reasons)
+
+
+def decode_events(rows: DataFrame, kind: str) -> DataFrame:
+    """Like :func:`decode`, in one pass over lines of all event datasets, whose names are in the column ``kind``.
+
+    Fields that a line's layout lacks are null.
+    """
+    record, reason = _mixed_decoder(kind)
+    return _decoded(rows, fields.split_plain(F.col("line")), record, reason)
 
 
 def valid(decoded: DataFrame) -> DataFrame:

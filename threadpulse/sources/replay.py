@@ -6,12 +6,12 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.operators.relational import union
 from threadpulse.session import concurrently
-from threadpulse.sources.files import SECTIONS, data_lines, section_of
+from threadpulse.sources.files import ORIGINS, SECTIONS, data_lines, section_of
 from threadpulse.sources.records import LAYOUTS
 from threadpulse.sources.tables import Tables
 from threadpulse.storage.location import Location, PathLike
@@ -63,12 +63,19 @@ def replay(
 
 
 def restore_data_folder(lines: DataFrame, datasets: Iterable[str], path: PathLike) -> Location:
-    """Write archived lines back into a new data folder, in their order. Every file starts with a header."""
+    """Write archived lines back into a new data folder, in their order. Every file starts with a header.
+
+    Files are cut to a bounded size, so the folder also gets a table of the lines' original files and numbers.
+    """
     spark, datasets = lines.sparkSession, list(datasets)
     folder = Location(spark, path)
     # The offset keeps the names of negative ids in order too.
     part = F.format_string("%015d", F.shiftright("line_id", FILE_ID_BITS) + (1 << (63 - FILE_ID_BITS)))
-    records = data_lines(lines, *datasets).select("dataset", part.alias("part"), "line_id", "line")
+    placed = data_lines(lines, *datasets).withColumn("part", part)
+    records = placed.select("dataset", "part", "line_id", "line")
+    place = 1 + F.row_number().over(Window.partitionBy("dataset", "part").orderBy("line_id")).cast("bigint")
+    origin = F.struct("line_id", "file_name", "line_no")
+    origins = placed.select("dataset", "part", place.alias("place"), origin.alias("origin"))
     first_parts = literal_table(spark, [(name, 0) for name in datasets], "dataset string, line_id bigint")
     header = F.create_map(*(F.lit(text) for name in datasets for text in (name, "|".join(LAYOUTS[name]))))
     headers = (
@@ -77,14 +84,15 @@ def restore_data_folder(lines: DataFrame, datasets: Iterable[str], path: PathLik
         .withColumn("line", header[F.col("dataset")])
     )
     unpacked = folder / "_unpacked"
-    (
+    writer = (
         union([headers, records])
         .repartition("dataset", "part")
         .sortWithinPartitions("dataset", "part", F.asc_nulls_first("line_id"))
         .drop("line_id")
         .write.partitionBy("dataset", "part")
-        .text(unpacked.path, lineSep="\r\n")
+        .option("lineSep", "\r\n")
     )
+    concurrently(spark, lambda: writer.text(unpacked.path), lambda: (folder / ORIGINS).write_table(origins))
     sections = {section: (folder / section).make_folder() for section in SECTIONS}
     for name in datasets:
         (unpacked / f"dataset={name}").rename(sections[section_of(name)] / name)

@@ -63,14 +63,16 @@ class Tables:
         tasks = min(cores, self.location(name).size() // TEXT_BYTES_PER_TASK)
         return rows.repartition(tasks) if tasks > splits else rows
 
-    def stream(self, name: str, max_files: int | None = None) -> DataFrame:
-        """A table as a stream of its files, oldest first, at most ``max_files`` per micro-batch."""
+    def stream(
+        self, name: str, max_files: int | None = None, max_bytes: int | None = None, schema: str | None = None
+    ) -> DataFrame:
+        """A table as a stream of its files, oldest first, up to ``max_files`` or ``max_bytes`` per micro-batch."""
         table = self.location(name)
         if not table.exists():
             raise FileNotFoundError(f"there is no table {table}")
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-        if max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        reader = self.spark.readStream.schema(schema or SCHEMAS[name]).option("recursiveFileLookup", True)
+        for option, limit in (("maxFilesPerTrigger", max_files), ("maxBytesPerTrigger", max_bytes)):
+            reader = reader if limit is None else reader.option(option, limit)
         # Spark streams a single file only if it is named by a pattern.
         return reader.parquet((table if table.is_folder() else self.folder / f"{{{name}}}.parquet").path)
 

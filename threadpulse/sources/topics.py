@@ -8,28 +8,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.operators.relational import union
-from threadpulse.sources.records import EVENT_LAYOUTS, decode, invalid, valid
+from threadpulse.defaults import MAX_DELAY
+from threadpulse.functions.time import created_ts
+from threadpulse.sources.records import EVENT_LAYOUTS, decode, decode_events, valid
 
 MARK = "Watermark"
 ENVELOPE = ("msg_id", "topic", "shard", "arrived_at")
 
+# Spark's Kafka sink cannot set a record's time, so that travels in a header, in epoch microseconds.
+TIME_HEADER = "arrived_at"
 
-def read_kafka(spark: SparkSession, brokers: str) -> DataFrame:
+
+def read_kafka(spark: SparkSession, brokers: str, max_messages: int | None = None) -> DataFrame:
     """The three event topics of a Kafka cluster as a stream of messages. Needs Spark's Kafka connector."""
     options = {"kafka.bootstrap.servers": brokers, "subscribe": ",".join(EVENT_LAYOUTS), "startingOffsets": "earliest"}
-    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+    limits = {} if max_messages is None else {"maxOffsetsPerTrigger": max_messages}
+    return from_kafka(spark.readStream.format("kafka").options(includeHeaders=True, **options, **limits).load())
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        "offset AS msg_id", "topic", "partition AS shard", "timestamp AS arrived_at", "value AS payload"
-    )
+def write_kafka(records: DataFrame, brokers: str) -> None:
+    """Send records from :func:`to_kafka`. A shard has one writer, since only that keeps its records in order."""
+    ordered = records.repartition("topic", "partition").sortWithinPartitions(F.col("key").cast("string").cast("bigint"))
+    ordered.write.save(format="kafka", **{"kafka.bootstrap.servers": brokers, "kafka.enable.idempotence": True})
+
+
+def from_kafka(records: DataFrame, *extra: str) -> DataFrame:
+    """Messages from the columns of Spark's Kafka source. A replayed record arrives at its original time."""
+    stated = f"try_cast(string(get(filter(headers, header -> header.key = '{TIME_HEADER}'), 0).value) AS bigint)"
+    arrived_at = f"coalesce(timestamp_micros({stated}), timestamp) AS arrived_at"
+    return records.selectExpr("offset AS msg_id", "topic", "partition AS shard", arrived_at, "value AS payload", *extra)
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages in the columns of Spark's Kafka sink, each addressed to its topic and shard."""
-    return messages.selectExpr("topic", "shard AS partition", "string(msg_id) AS key", "payload AS value")
+    """Messages in the columns of Spark's Kafka sink, keyed by their number and addressed to their topic and shard."""
+    return messages.selectExpr(
+        "topic",
+        "shard AS partition",
+        "binary(string(msg_id)) AS key",
+        "payload AS value",
+        "arrived_at AS timestamp",
+        f"array(struct('{TIME_HEADER}' AS key, binary(string(unix_micros(arrived_at))) AS value)) AS headers",
+    )
 
 
 def mark_text(ts: Column) -> Column:
@@ -60,27 +79,34 @@ def clock_marks(messages: DataFrame) -> DataFrame:
     return _triage(messages).where("mark_ts IS NOT NULL").select(*ENVELOPE, "mark_ts")
 
 
-def unreadable_messages(messages: DataFrame) -> DataFrame:
-    """The messages that are neither a clock mark nor a line of a known topic, with their ``reason``."""
-    return _triage(messages).where("fault IS NOT NULL").select(*ENVELOPE, "payload", F.col("fault").alias("reason"))
-
-
-def decode_topic(messages: DataFrame, topic: str) -> DataFrame:
-    """The event lines of one topic with their envelope, typed fields and ``reason``; bad ones keep their payload."""
+def valid_events(messages: DataFrame, topic: str) -> DataFrame:
+    """The valid event lines of one topic, with their envelope and typed fields."""
     lines = _triage(messages.where(F.col("topic") == topic)).where("fault IS NULL AND mark_ts IS NULL")
-    decoded = decode(lines.select(*ENVELOPE, "payload", "line"), topic)
-    return decoded.drop("line").withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))
+    return valid(decode(lines.select(*ENVELOPE, "line"), topic)).drop("line")
 
 
-def valid_events(messages: DataFrame, topic: str) -> DataFrame:
-    return valid(decode_topic(messages, topic)).drop("payload")
+def classify(messages: DataFrame) -> DataFrame:
+    """Add each message's ``outcome`` and what goes with it, in one pass over all topics.
+
+    A ``mark`` has a ``mark_ts`` and a ``rejected`` message a ``reason``. An event has its typed fields, and is
+    ``late`` if it arrived more than ``MAX_DELAY`` whole seconds after its creation, and otherwise ``loaded``.
+    """
+    lines = _triage(messages).withColumn("line", F.expr("IF(fault IS NULL AND mark_ts IS NULL, line, NULL)"))
+    outcome = (
+        F.when(F.isnotnull("mark_ts"), "mark")
+        .when(F.isnotnull("reason"), "rejected")
+        .when(F.unix_seconds("arrived_at") - created_ts() > MAX_DELAY, "late")
+        .otherwise("loaded")
+    )
+    decoded = decode_events(lines, "topic").withColumn("reason", F.expr("nvl2(line, reason, fault)"))
+    return decoded.withColumn("outcome", outcome).drop("line", "fault")
 
 
-def bad_lines(decoded: DataFrame) -> DataFrame:
-    return invalid(decoded).select(*ENVELOPE, "payload", "reason")
+def without_spent_payloads(classified: DataFrame) -> DataFrame:
+    """Only a rejected message still needs its payload."""
+    return classified.withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
+def rejected(classified: DataFrame) -> DataFrame:
     """Every message that is neither a valid event nor a clock mark, with its untouched payload and the reason."""
-    invalid_events = [bad_lines(decode_topic(messages, topic)) for topic in EVENT_LAYOUTS]
-    return union([unreadable_messages(messages), *invalid_events])
+    return classified.where("outcome = 'rejected'").select(*ENVELOPE, "payload", "reason")

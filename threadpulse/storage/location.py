@@ -75,6 +75,14 @@ class Location:
         """The ascending numbers N of the subfolders named ``key=N``."""
         return sorted(int(name.partition("=")[2]) for name in self.names(f"{key}=*"))
 
+    def date_in_name_order(self, pattern: str) -> None:
+        """Make the matching files' times ascend with their names, since a stream takes the oldest file first."""
+        found = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        oldest = min((status.getModificationTime() for status in found), default=0)
+        paths = sorted((status.getPath() for status in found), key=lambda path: path.getName())
+        for milliseconds, path in enumerate(paths, oldest):
+            self._file_system.setTimes(path, milliseconds, -1)
+
     def rename(self, target: Location) -> None:
         if target.exists():
             raise FileExistsError(f"{target} already exists; is another run writing to it?")
@@ -109,9 +117,9 @@ class Location:
         finally:
             stream.close()
 
-    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: Any) -> None:
         """Write a new Parquet table. The schema is kept beside it, so even an empty table can be read."""
-        rows.write.partitionBy(*partition_by).parquet(self.path)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(self.path)
         (self / SCHEMA_FILE).write_json(rows.schema.jsonValue())
 
     def table_schema(self) -> StructType:

@@ -1,0 +1,133 @@
+"""What an incremental job remembers: a log of Parquet tables from which it can read back a few keys cheaply.
+
+Keyed state is written in key order and in small pages. A lookup filters on the ranges that its keys fall in, and
+Parquet's own statistics then skip every other file, row group and page.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadpulse.storage.location import Location
+
+PAGE_ROWS = 128
+ROW_GROUP_BYTES = 16 << 20
+
+# A lookup gathers at most MAX_CELLS keys or clusters of keys, and filters on at most MAX_RANGES ranges around them.
+MAX_CELLS = 20_000
+MAX_RANGES = 256
+
+_ORDER = "key_order"
+
+
+@dataclass(frozen=True)
+class State:
+    """A kind of state: its ``name``, the integer ``keys`` by which it is looked up, if any, and a ``fold`` that
+    replaces the rows of consecutive batches by fewer rows of the same meaning."""
+
+    name: str
+    keys: tuple[str, ...] = ()
+    fold: Callable[[DataFrame], DataFrame] | None = None
+
+    def write(self, table: Location, rows: DataFrame, ordered: bool = True) -> None:
+        """Rows that are not ``ordered`` are written faster, and are read whole by every lookup."""
+        if self.keys:
+            rows = rows.withColumn(_ORDER, F.expr(self._order))
+        if self.keys and ordered:
+            layout = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.block.size": ROW_GROUP_BYTES}
+            table.write_table(rows.orderBy(_ORDER), **layout)
+        else:
+            table.write_table(rows)
+
+    def read(self, tables: Sequence[Location], near: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those in the ranges around the keys of ``near``."""
+        rows = tables[-1].spark.read.schema(tables[-1].table_schema()).parquet(*map(str, tables))
+        if near is not None:
+            rows = rows.where(_in_any(_ranges(near.selectExpr(f"{self._order} AS key").dropna())))
+        return rows.drop(_ORDER)
+
+    @property
+    def _order(self) -> str:
+        """A single id keeps its order, in which recent ids lie together. Several are hashed, as one may be hot."""
+        return self.keys[0] if len(self.keys) == 1 else f"xxhash64({', '.join(self.keys)})"
+
+
+def _ranges(keys: DataFrame) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` ranges that hold every ``key`` and leave out the widest gaps."""
+    cells = keys.selectExpr("key AS low", "key AS high").distinct().take(MAX_CELLS + 1)
+    if len(cells) > MAX_CELLS:
+        low, high = keys.agg(F.min("key"), F.max("key")).first()
+        cell = F.shiftright("key", ((high - low) // MAX_CELLS).bit_length()).alias("cell")
+        cells = keys.groupBy(cell).agg(F.min("key").alias("low"), F.max("key").alias("high")).drop("cell").collect()
+    cells.sort()
+    widest = sorted(range(1, len(cells)), key=lambda i: cells[i - 1].high - cells[i].low)[: MAX_RANGES - 1]
+    cuts = sorted({0, len(cells), *(i for i in widest if cells[i].low - cells[i - 1].high > 1)})
+    return [(cells[start].low, cells[stop - 1].high) for start, stop in pairwise(cuts)]
+
+
+def _in_any(ranges: Sequence[tuple[int, int]]) -> str:
+    """A search tree, so that a row or page takes a few comparisons however many ranges there are."""
+    if not ranges:
+        return "false"
+    around = f"{_ORDER} >= {ranges[0][0]}L AND {_ORDER} <= {ranges[-1][1]}L"
+    middle = len(ranges) // 2
+    return f"({around} AND ({_in_any(ranges[:middle])} OR {_in_any(ranges[middle:])}))" if middle else f"({around})"
+
+
+@dataclass(frozen=True)
+class StateLog:
+    """The numbered batches of one state, whose places ``batch`` gives, and ``summaries`` of runs of them.
+
+    Whenever ``fold_every`` tables cover similar numbers of batches, they are folded into one. Older and larger
+    summaries stay as they are, so both the tables to open and the times that a row is rewritten grow with the
+    logarithm of the number of batches.
+    """
+
+    state: State
+    batch: Callable[[int], Location]
+    summaries: Location
+    fold_every: int = 8
+
+    def before(self, number: int, near: DataFrame | None = None) -> DataFrame:
+        """The rows of batches 0 to ``number - 1``, older ones folded; see :meth:`State.read` for ``near``."""
+        runs = self._runs(number)
+        while crowded := self._crowded(runs):
+            merged = range(crowded[0].start, number)
+            rows = self.state.read([self._table(run) for run in crowded])
+            rows = self.state.fold(rows) if self.state.fold else rows
+            with self._table(merged).staged() as draft:
+                self.state.write(draft, rows if self.state.keys else rows.hint("rebalance"))
+            runs = [*runs[: -len(crowded)], merged]
+        return self.state.read([self._table(run) for run in runs], near)
+
+    def folded_before(self, number: int) -> list[Location]:
+        """The batches and summaries that no reader at ``number`` or later needs."""
+        runs = {*self._summarized(number), *(range(batch, batch + 1) for batch in range(number))}
+        return [table for table in map(self._table, runs.difference(self._runs(number))) if table.exists()]
+
+    def _table(self, run: range) -> Location:
+        return self.batch(run.start) if len(run) == 1 else self.summaries / f"batches-{run.start}-{run.stop}"
+
+    def _summarized(self, number: int) -> list[range]:
+        runs = (range(*map(int, name.split("-")[1:])) for name in self.summaries.names("batches-*"))
+        return sorted((run for run in runs if run.stop <= number), key=len)
+
+    def _runs(self, number: int) -> list[range]:
+        longest = {run.start: run for run in self._summarized(number)}
+        runs, start = [], 0
+        while start < number:
+            runs.append(longest.get(start, range(start, start + 1)))
+            start = runs[-1].stop
+        return runs
+
+    def _crowded(self, runs: list[range]) -> list[range]:
+        """The runs from the first one that is at most one part in ``fold_every`` of itself and all after it."""
+        for index, run in enumerate(runs):
+            if len(run) * self.fold_every <= runs[-1].stop - run.start:
+                return runs[index:]
+        return []

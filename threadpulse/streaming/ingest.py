@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from threadpulse.functions.time import is_late
 from threadpulse.operators.relational import union
 from threadpulse.session import concurrently
 from threadpulse.sources import topics
-from threadpulse.sources.records import valid
+from threadpulse.sources.records import EVENT_LAYOUTS
 from threadpulse.sources.tables import Tables
 from threadpulse.storage.location import Location, PathLike
 from threadpulse.storage.scratch import materialize, scratch_scope
@@ -57,6 +56,8 @@ class TopicIngest:
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
         self.table("late").require_checkpoint(self.checkpoint)
+        # Jobs that start on this output before its first batch is complete must already expect marks.
+        self.table("marks").folder.make_folder()
 
         def store(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
@@ -65,20 +66,16 @@ class TopicIngest:
         return messages.writeStream.foreachBatch(store).option("checkpointLocation", self.checkpoint.path)
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        # The batch is read several times, and should be fetched from the broker only once.
-        raw = materialize(batch)
-
-        def decode(topic: str) -> DataFrame:
-            return materialize(topics.decode_topic(raw, topic))
-
-        decoded = concurrently(self.spark, *(partial(decode, topic) for topic in TOPIC_TABLES))
-        # Decoded creation times are whole seconds, so arrival times are cut likewise before the two are compared.
-        whole_second = F.timestamp_seconds(F.unix_seconds("arrived_at"))
-        events = [valid(rows).drop("payload").withColumn("arrived_at", whole_second) for rows in decoded]
+        messages = materialize(topics.without_spent_payloads(topics.classify(batch)))
+        loaded = messages.where("outcome = 'loaded'")
         tables = {
-            **{name: rows.where(~is_late()) for name, rows in zip(TOPIC_TABLES.values(), events)},
-            "late": union(events).where(is_late()),
-            "marks": topics.clock_marks(raw),
-            "quarantine": union([topics.unreadable_messages(raw), *map(topics.bad_lines, decoded)]),
+            **{
+                name: loaded.where(F.col("topic") == topic).select(*topics.ENVELOPE, *EVENT_LAYOUTS[topic])
+                for topic, name in TOPIC_TABLES.items()
+            },
+            "late": messages.where("outcome = 'late'").drop("payload", "mark_ts", "reason", "outcome"),
+            "quarantine": topics.rejected(messages),
         }
         concurrently(self.spark, *(partial(self.table(name).append, rows, number) for name, rows in tables.items()))
+        # A mark promises that the events before it are there, so it becomes visible after them.
+        self.table("marks").append(messages.where("outcome = 'mark'").select(*topics.ENVELOPE, "mark_ts"), number)

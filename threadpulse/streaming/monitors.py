@@ -15,6 +15,9 @@ from threadpulse.session import concurrently
 from threadpulse.sources.tables import EVENT_TABLES, Tables
 from threadpulse.storage.location import Location, PathLike
 
+# The start of the year 9999, in epoch seconds.
+END_OF_TIME = 253_370_764_800
+
 
 def append_available(rows: DataFrame, table: PathLike, checkpoint: PathLike) -> DataFrame:
     """Append what is available to a Parquet table and return the table. The file sink stores each row once."""
@@ -39,17 +42,22 @@ def capture_late_events(
 
 
 def count_traffic(
-    spark: SparkSession, input_folder: PathLike, output_folder: PathLike, state_folder: PathLike
+    spark: SparkSession, input_folder: PathLike, output_folder: PathLike, state_folder: PathLike, finish: bool = False
 ) -> DataFrame:
     """Append each stream's on-time events and their longest delay for every five minutes of the wall clock.
 
-    A window is written once the slowest stream's watermark has passed it, and is then complete.
+    A window is written once the slowest stream's watermark has passed it, and is then complete. With ``finish``, the
+    input has ended for good: a last row on every stream, whose own window never closes, passes all the others.
     """
-    inputs = Tables(spark, input_folder)
+    inputs, state = Tables(spark, input_folder), Location(spark, state_folder)
+    control = (state / "control").make_folder()
+    if finish and not (control / "end").exists():
+        with (control / "end").staged() as draft:
+            draft.write_json(END_OF_TIME)
+    end = spark.readStream.text(control.path).selectExpr("timestamp_seconds(bigint(value)) AS created_at")
     events = union(
-        inputs.stream(name)
-        .where(~is_late())
-        .select(F.lit(event_type).alias("event_type"), "created_at", "arrived_at")
+        union([inputs.stream(name).where(~is_late()).select("created_at", "arrived_at"), end])
+        .withColumn("event_type", F.lit(event_type))
         .withWatermark("created_at", f"{MAX_DELAY} seconds")
         for event_type, name in EVENT_TABLES.items()
     )
@@ -57,7 +65,7 @@ def count_traffic(
         F.count("*").alias("n_events"), F.max(F.unix_seconds("arrived_at") - created_ts()).alias("max_delay_s")
     )
     rows = windows.selectExpr("event_type", "unix_seconds(window.end) AS window_end", "n_events", "max_delay_s")
-    return append_available(rows, output_folder, state_folder)
+    return append_available(rows, output_folder, state / "checkpoint")
 
 
 def score_posts(posts: DataFrame, model: outliers.Model, output_folder: PathLike, state_folder: PathLike) -> DataFrame:

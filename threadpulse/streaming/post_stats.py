@@ -9,18 +9,33 @@ from pyspark.sql import functions as F
 
 from threadpulse.defaults import STATS_WINDOW
 from threadpulse.operators import activity
-from threadpulse.operators.relational import prefilter, union
+from threadpulse.operators.relational import union
 from threadpulse.session import concurrently
 from threadpulse.storage.scratch import materialize
+from threadpulse.storage.state import State
 from threadpulse.streaming.settled import SettledStream, Step
 from threadpulse.streaming.threads import ALL_INPUTS, link_step
 
 
+def _newest(totals: DataFrame) -> DataFrame:
+    """A post's time and totals only grow, so its newest row is the greatest in every column."""
+    return totals.groupBy("post_id").agg(*(F.max(name).alias(name) for name in ("tick", "last_ts", *activity.TOTALS)))
+
+
+# Who has engaged with each post, and its totals after each step that changed them. The totals are kept twice: by
+# post for good, and by time for as long as the post is active.
+AUDIENCE = State("audience", ("post_id", "person_id"))
+TOTALS = State("totals", ("post_id",), _newest)
+ACTIVE = State("active", fold=_newest)
+
+# The latest interaction of a post in each tick.
+STEPS = State("steps")
+
+
 class PostStats(SettledStream):
     """Appends each finished report to ``counts`` (comments and replies) or ``engaged`` (distinct people).
 
-    It remembers who has engaged with each post and what each tick added to a post's totals. A step reads back
-    only the posts that are active or have new events.
+    A step looks up only the posts and people that have new events, and reads the active posts if a report is due.
     """
 
     inputs = ALL_INPUTS
@@ -29,26 +44,26 @@ class PostStats(SettledStream):
     def due_reports(self, step: Step) -> dict[str, DataFrame]:
         """Fold a step into the state, and return the rows of the reports it completes."""
         log = link_step(step).interactions
-        pair = ["post_id", "person_id"]
         visitors = activity.audience(log).drop("last_ts")
-        returning = prefilter(step.recall("audience", visitors), log, *pair)
+        newcomers = visitors.join(step.look_up(AUDIENCE, visitors, log), list(AUDIENCE.keys), "anti")
         newcomers, first_interaction = concurrently(
             self.spark,
-            lambda: step.remember("audience", visitors.join(returning, pair, "anti")),
+            partial(step.remember, AUDIENCE, newcomers),
             lambda: step.fix("first_interaction", lambda: log.agg(F.min("ts")).first()[0]),
         )
-        changes = step.remember("totals", activity.total_steps(log, newcomers, step.calendar.ticks))
-        earlier = step.recall("totals", changes, activity.collapse_steps)
         schedules = {
             "counts": step.calendar.counts_reports(),
             "engaged": step.calendar.engaged_reports(first_interaction),
         }
         due = [name for name, schedule in schedules.items() if step.is_due(schedule)]
-        if not due:
-            return {}
-        relevant = union([changes, step.recent(earlier, self.window)])
-        carried = activity.collapse_steps(prefilter(earlier, relevant, "post_id"))
-        states = materialize(activity.timeline(union([carried, changes]), activity.TOTALS))
+        changes = activity.total_steps(log, newcomers, step.calendar.ticks)
+        earlier = [step.look_up(TOTALS, changes, log)]
+        if due:
+            earlier.append(step.recall_recent(ACTIVE, changes, self.window))
+        states = materialize(activity.timeline(union([_newest(union(earlier)), changes]), activity.TOTALS))
+        if not step.last:
+            changed = states.where(F.isnull("next_tick") & (F.col("tick") > step.calendar.since)).drop("next_tick")
+            concurrently(self.spark, *(partial(step.remember, state, changed) for state in (TOTALS, ACTIVE)))
         reports = activity.post_stats(states, window=self.window, **schedules)
         return {name: reports[name] for name in due}
 
@@ -67,8 +82,7 @@ class ProvisionalPostStats(PostStats):
     as a whole, and a finished report supersedes all of them.
     """
 
-    def process(self, step: Step) -> None:
-        super().process(step)
+    def review(self, step: Step) -> None:
         if step.last:
             early = self.reports().limit(0)
         else:
@@ -93,8 +107,8 @@ class PostExpiry(SettledStream):
 
     def process(self, step: Step) -> None:
         calendar = step.calendar
-        fresh = step.remember("steps", activity.steps(link_step(step).interactions, calendar.ticks))
-        recent = union([step.recall_recent("steps", fresh, self.window), fresh])
+        fresh = step.remember(STEPS, activity.steps(link_step(step).interactions, calendar.ticks))
+        recent = union([step.recall_recent(STEPS, fresh, self.window), fresh])
         due = calendar.ticks_after(calendar.since)
         changes = activity.state_changes(recent, calendar.ticks, self.window)
         step.publish("changes", changes.where(F.col("tick_ts").between(due.first, due.last)))

@@ -3,85 +3,63 @@
 Linking replies is recursive and clustering is iterative, so neither fits into one streaming plan. The jobs
 built on this module therefore run batch operators inside ``foreachBatch``, on *settled* events only.
 
-An on-time row arrives at most ``MAX_DELAY`` after it was created. Once every input has delivered rows up to
-some arrival time, no on-time row created ``MAX_DELAY`` before it can still come. Events before the last tick
-ahead of that point are settled; newer ones are held for a later micro-batch. Every decision about settled
-events is final, so output and state are only ever appended to.
+An on-time row arrives at most ``MAX_DELAY`` after it was created. Once every shard of every input has reached
+some time, no on-time row created ``MAX_DELAY`` before it can still come. Events before the last tick ahead of that
+point, and ahead of every file that is there but unread, are settled; newer ones are held for a later micro-batch.
+Every decision about settled events is final, so output and state are only ever appended to.
 
 Everything a step writes is a function of Spark's micro-batches, which its checkpoint replays unchanged, and is
-stored once under the batch number. A job that stops anywhere thus resumes without losing or repeating a row.
+stored once under its number. A job that stops anywhere thus resumes without losing or repeating a row.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from threadpulse.defaults import MAX_DELAY
-from threadpulse.functions.time import DISTANT_FUTURE, DISTANT_PAST, Calendar, Schedule, created_ts, is_late, tick_grid
+from threadpulse.defaults import MAX_DELAY, TICK
+from threadpulse.functions.time import DISTANT_FUTURE, Calendar, Schedule, created_ts, is_late
 from threadpulse.operators.relational import first_versions, prefilter, union
 from threadpulse.session import concurrently
-from threadpulse.sources.tables import EVENT_TABLES, Tables
+from threadpulse.sources.tables import EVENT_TABLES, SCHEMAS, Tables
 from threadpulse.storage.location import Location, PathLike, observed
 from threadpulse.storage.scratch import materialize, scratch_scope
-from threadpulse.storage.tables import BatchLog, Fold, StateLog
+from threadpulse.storage.state import PAGE_ROWS, State, StateLog
+from threadpulse.storage.tables import BatchLog
+from threadpulse.streaming.clock import Clock, summarize, survey_files
 
 END_OF_INPUT = "end"
 CLOCK_FILE = "_clock.json"
 
+# The clock marks that ingestion writes beside the event tables. A topic's name is the plural of its event type.
+MARKS_SCHEMA = "topic string, shard int, arrived_at timestamp, mark_ts bigint"
+EVENT_TYPE_OF_TOPIC = "regexp_extract(topic, '^(post|comment|like)s$') AS event_type"
 
-@dataclass(frozen=True)
-class Clock:
-    """Progress after a micro-batch: the newest arrival per input, the earliest post, the newest event, and the
-    tick before which events are settled."""
-
-    arrivals: Mapping[str, int] = field(default_factory=dict)
-    origin: int | None = None
-    latest: int | None = None
-    settled_before: int = DISTANT_PAST
-
-    @property
-    def finished(self) -> bool:
-        return self.settled_before == DISTANT_FUTURE
-
-    def is_settled(self) -> Column:
-        return F.col("ts") < self.settled_before
-
-    def advance(self, seen: Mapping[str, int | None], inputs: Sequence[str], allowance: int) -> Clock:
-        """The clock after a micro-batch, trailing the slowest input's arrivals by ``allowance`` seconds."""
-
-        def extreme(pick: Callable, *values: int | None) -> int | None:
-            return pick((value for value in values if value is not None), default=None)
-
-        arrivals = {name: extreme(max, self.arrivals.get(name), seen[name]) for name in inputs}
-        origin, latest = extreme(min, self.origin, seen["origin"]), extreme(max, self.latest, seen["latest"])
-        settled_before = self.settled_before
-        if self.finished or seen[END_OF_INPUT]:
-            settled_before = DISTANT_FUTURE
-        elif origin is not None and None not in arrivals.values():
-            frontier, ticks = min(arrivals.values()) - allowance, tick_grid(origin)
-            # Ticks exist only when no earlier post can come. They never run ahead of the newest event, because
-            # reports end with the first one after it.
-            if origin <= frontier:
-                settled_before = max(settled_before, min(ticks.at_or_before(frontier), ticks.after(latest)))
-        return Clock(arrivals, origin, latest, settled_before)
+_BOOKKEEPING = ("ts", "held", "file", "mark_ts", "payload", "outcome", "reason")
 
 
 @dataclass(frozen=True)
 class Step:
-    """The events that one micro-batch settles, the reports they complete, and access to state and output."""
+    """The events that one micro-batch settles, the reports they complete, and access to state and output.
+
+    Output is stored under the micro-batch's ``number``, and state under ``serial``, the number of earlier steps. A
+    step is ``selective`` if a page of state for each of its events is less than all state.
+    """
 
     job: SettledStream
     number: int
+    serial: int
     settled: DataFrame
     held: DataFrame
     calendar: Calendar
+    selective: bool
     tentative: bool = False
 
     @property
@@ -91,25 +69,35 @@ class Step:
     def events(self, event_type: str) -> DataFrame:
         return self.settled.where(F.col("event_type") == event_type)
 
-    def recall(self, name: str, like: DataFrame, fold: Fold = lambda rows: rows) -> DataFrame:
-        """What earlier steps remembered under ``name``; at the first step, no rows shaped ``like`` these."""
-        return self.job.state_log(name).before(self.number, fold) if self.number else like.limit(0)
+    def recall(self, state: State, like: DataFrame) -> DataFrame:
+        """All that earlier steps remembered; at the first step, no rows shaped ``like`` these."""
+        return self.job.state_log(state).before(self.serial) if self.serial else like.limit(0)
+
+    def look_up(self, state: State, like: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Like :meth:`recall`, for the keys in ``wanted`` and a few others, each with all its rows."""
+        if not self.serial:
+            return like.limit(0)
+        rows = self.job.state_log(state).before(self.serial, wanted if self.selective else None)
+        return prefilter(rows, wanted, *state.keys)
 
-    def recent(self, rows: DataFrame, window: int) -> DataFrame:
-        """The rows whose ``last_ts`` can still lie in the window of an open report."""
-        return rows.where(F.col("last_ts") > self.calendar.since - window)
+    def recall_recent(self, state: State, like: DataFrame, window: int) -> DataFrame:
+        """Like :meth:`recall`, for the rows whose ``last_ts`` can still lie in the window of an open report."""
 
-    def recall_recent(self, name: str, like: DataFrame, window: int) -> DataFrame:
-        """Like :meth:`recall` for state that lapses with the window; older rows are forgotten."""
-        return self.recent(self.recall(name, like, lambda rows: self.recent(rows, window)), window)
+        def recent(rows: DataFrame) -> DataFrame:
+            rows = rows.where(F.col("last_ts") > self.calendar.since - window)
+            return state.fold(rows) if state.fold else rows
 
-    def remember(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows for later steps and return a scan of them. Every step must remember the same names."""
+        return recent(self.recall(replace(state, fold=recent), like))
+
+    def remember(self, state: State, rows: DataFrame) -> DataFrame:
+        """Store rows for later steps and return a scan of them. Every step but the last must remember each state."""
         if self.tentative:
             return materialize(rows)
-        log = self.job.state_log(name)
-        log.append(rows, self.number)
-        return log.batch(self.number).read_table()
+        table = self.job.state_log(state).batch(self.serial)
+        if not table.exists():
+            with table.staged() as draft:
+                state.write(draft, rows, ordered=not self.last)
+        return state.read([table])
 
     def fix(self, name: str, find: Callable[[], Any]) -> Any:
         """A value that never changes once ``find`` has returned one."""
@@ -122,11 +110,11 @@ class Step:
                 draft.write_json(value)
         return value
 
-    def first_seen(self, event_type: str, key: str, *columns: str) -> DataFrame:
-        """The first versions of the settled posts or comments whose id no earlier step has remembered."""
-        versions = first_versions(self.events(event_type), key, *columns)
-        known = prefilter(self.recall(event_type, versions), self.events(event_type), key)
-        return versions.join(known.select(key), key, "anti")
+    def first_seen(self, state: State, *columns: str) -> DataFrame:
+        """The first versions of the settled events whose id is not in the state that bears their type's name."""
+        events, (key,) = self.events(state.name), state.keys
+        versions = first_versions(events, key, *columns)
+        return versions.join(self.look_up(state, versions, events).select(key), key, "anti")
 
     def is_due(self, schedule: Schedule) -> bool:
         """Whether to publish: a report is complete, or this is the first step, which creates the tables."""
@@ -138,45 +126,54 @@ class Step:
     def look_ahead(self) -> Step:
         """The step that would follow if the input ended now. It leaves the job's state untouched."""
         calendar = replace(self.calendar, since=self.calendar.until, until=DISTANT_FUTURE)
-        return replace(self, number=self.number + 1, settled=self.held, calendar=calendar, tentative=True)
+        return replace(self, serial=self.serial + 1, settled=self.held, calendar=calendar, tentative=True)
 
 
 class SettledStream(ABC):
-    """A continuous job over the event tables in ``input_folder``, whose files must appear in arrival order.
+    """A continuous job over the event tables in ``input_folder``, to which each shard delivers in arrival order.
 
-    Rows that cannot be used go to the output table ``late``, with the reason ``delay`` (they broke the bound) or
-    ``closed`` (their file came after their tick had been settled).
+    If the folder has a table ``marks``, as ingestion writes, those tell how far each shard has come, so a quiet one
+    holds nothing back. Rows that cannot be used go whole to the output table ``late``, with the reason ``delay``
+    (they broke the bound) or ``closed`` (their file appeared after their tick had been settled).
     """
 
     # The event types that the job reads, each with the columns it needs beside the two times. Ticks count
     # from the earliest event of the first type.
     inputs: Mapping[str, Sequence[str]]
 
-    # State is folded into a summary after this many micro-batches.
-    fold_every = 64
+    # So many tables of state are folded into one.
+    fold_every = 8
 
-    # Seconds by which files may be out of arrival order, for example when a topic's shards are read unevenly.
+    # Seconds by which deliveries may be out of arrival order.
     delivery_slack = 0
 
+    # The shards per topic that are waited for even before their first message. Others are from then on.
+    n_shards = 0
+
     def __init__(self, spark: SparkSession, input_folder: PathLike, output_folder: PathLike, state_folder: PathLike):
         self.spark = spark
         self.tables = Tables(spark, input_folder)
         self.output = Location(spark, output_folder)
         self.state = Location(spark, state_folder)
+        self._arrivals = BatchLog(spark, self.state / "arrivals")
 
     @abstractmethod
     def process(self, step: Step) -> None:
-        """Handle the events that a micro-batch has settled."""
+        """Handle the events that a micro-batch has settled. One in which no tick closes is skipped."""
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        """Row-by-row work on arriving events, done before they are stored."""
+        """Add columns to arriving events, row by row, before they are stored."""
         return events
 
+    def review(self, step: Step) -> None:
+        """Called after every micro-batch, also one that was skipped."""
+
     def output_log(self, name: str) -> BatchLog:
         return BatchLog(self.spark, self.output / name)
 
-    def state_log(self, name: str) -> StateLog:
-        return StateLog(self.spark, self.state / name, self.fold_every)
+    def state_log(self, state: State) -> StateLog:
+        folder = self.state / "memory" / state.name
+        return StateLog(state, BatchLog(self.spark, folder).batch, folder / "_summaries", self.fold_every)
 
     def read(self, name: str) -> DataFrame:
         """Everything published so far in an output table."""
@@ -184,12 +181,11 @@ class SettledStream(ABC):
 
     def obsolete_state(self) -> list[str]:
         """The state folders that the job will never read again. It deletes none itself; a retention task may."""
-        arrivals = self.state_log("arrivals")
-        newest = arrivals.last_number() or 0
-        # The newest micro-batch may be replayed, and then reads the arrivals of the one before it.
-        folders = [arrivals.batch(number) for number in arrivals.numbers() if number < newest - 1]
-        for name in set(self.state.names()) - {"arrivals"}:
-            folders += self.state_log(name).folded_before(newest)
+        newest = self._arrivals.last_number() or 0
+        # The newest micro-batch may be replayed, and then starts from the one before it.
+        folders = [self._arrivals.batch(number) for number in self._arrivals.numbers() if number < newest - 1]
+        for name in (self.state / "memory").names():
+            folders += self.state_log(State(name)).folded_before(self._clock(newest - 1).steps)
         return sorted(folder.path for folder in folders)
 
     def start(self, interval: str = "1 minute", max_files: int | None = None) -> StreamingQuery:
@@ -197,8 +193,8 @@ class SettledStream(ABC):
         return self._writer(max_files).trigger(processingTime=interval).start()
 
     def run(self, finish: bool = False, max_files: int | None = None) -> None:
-        """Process the files present now and stop. With ``finish``, the input has ended for good, and the open
-        reports are completed as well."""
+        """Process the files present now, ``max_files`` per input at a time, and stop. With ``finish``, the input has
+        ended for good, and the open reports are completed as well."""
         if finish and max_files is not None:
             self.run(max_files=max_files)
         if finish and not self._end_marker.exists():
@@ -206,6 +202,59 @@ class SettledStream(ABC):
                 draft.write_json(END_OF_INPUT)
         self._writer(max_files).trigger(availableNow=True).start().awaitTermination()
 
+    def source(self, max_files: int | None) -> DataFrame:
+        """The events, the marks and the end of the input, as one stream."""
+        streams = [
+            self.tables.stream(EVENT_TABLES[name], max_files, schema=f"{SCHEMAS[EVENT_TABLES[name]]}, shard int")
+            .select("*", F.col("_metadata.file_path").alias("file"))
+            .withColumn("event_type", F.lit(name))
+            for name in self.inputs
+        ]
+        if self._has_marks():
+            marks = self.tables.stream("marks", schema=MARKS_SCHEMA)
+            streams.append(marks.selectExpr(EVENT_TYPE_OF_TOPIC, "shard", "arrived_at", "mark_ts"))
+        control = self.spark.readStream.text((self.state / "control").make_folder().path)
+        return union([*streams, control.selectExpr(f"'{END_OF_INPUT}' AS event_type", "bigint(NULL) AS mark_ts")])
+
+    def admit(self, batch: DataFrame, number: int, before: Clock) -> DataFrame:
+        """Add each row's ``ts``, and the ``reason`` why it cannot be used, if there is one."""
+        reason = F.when(is_late(), "delay").when(before.is_settled(), "closed")
+        return batch.withColumn("ts", created_ts()).withColumn("reason", reason)
+
+    def advance(self, before: Clock, arrivals: Location, number: int, capped: bool) -> Clock:
+        """The clock after the stored ``arrivals`` of a micro-batch."""
+        summary, unread_ts = concurrently(
+            self.spark,
+            lambda: summarize((arrivals / "rows").read_table(), "event_type"),
+            lambda: self._earliest_unread(arrivals, number, capped or self._has_marks()),
+        )
+        clock = before.having_seen(summary, anchor=next(iter(self.inputs)))
+        if any(row.stream == END_OF_INPUT for row in summary):
+            return replace(clock, settled_before=DISTANT_FUTURE)
+        frontier = clock.frontier(self.inputs, self.n_shards)
+        if frontier is None or clock.latest is None:
+            return clock
+        # Ticks never run ahead of the newest event, because reports end with the first one after it.
+        return clock.settling(min(frontier - MAX_DELAY - self.delivery_slack, clock.latest + TICK, unread_ts))
+
+    def _has_marks(self) -> bool:
+        return self.tables.location("marks").exists()
+
+    def _earliest_unread(self, arrivals: Location, number: int, survey: bool) -> int:
+        """Note which files have been read, and return the time of the earliest event in the others.
+
+        There can be others if a limit holds files back, or if marks were listed a moment after the events.
+        """
+        files = (arrivals / "rows").read_table().selectExpr("file", "bigint(NULL) AS unread_ts")
+        if number:
+            files = union([files, (self._arrivals.batch(number - 1) / "files").read_table()])
+        files = files.groupBy("file").agg(F.expr("IF(any(unread_ts IS NULL), NULL, min(unread_ts)) AS unread_ts"))
+        if survey:
+            files = survey_files([self.tables.location(EVENT_TABLES[name]) for name in self.inputs], files)
+        files, seen = observed(files, unread_ts=F.coalesce(F.min("unread_ts"), F.lit(DISTANT_FUTURE)))
+        (arrivals / "files").write_table(files)
+        return seen.get["unread_ts"]
+
     @property
     def _end_marker(self) -> Location:
         """The end of the input is a row of the stream too, so that a replayed micro-batch sees it again."""
@@ -216,52 +265,49 @@ class SettledStream(ABC):
         self.output_log("late").require_checkpoint(checkpoint)
         # The end marker must not overtake files that a limit holds back.
         limit = None if self._end_marker.exists() else max_files
-        streams = [
-            self.tables.stream(EVENT_TABLES[name], limit)
-            .select(*columns, "created_at", "arrived_at")
-            .withColumn("event_type", F.lit(name))
-            for name, columns in self.inputs.items()
-        ]
-        control = self.spark.readStream.text((self.state / "control").make_folder().path)
-        events = union([self.prepare(union(streams)), control.select(F.lit(END_OF_INPUT).alias("event_type"))])
-        return events.writeStream.foreachBatch(self._on_batch).option("checkpointLocation", checkpoint.path)
-
-    def _arrivals(self, number: int) -> tuple[DataFrame, Clock]:
-        folder = self.state_log("arrivals").batch(number)
-        return folder.read_table(), Clock(**(folder / CLOCK_FILE).read_json())
-
-    def _admit(self, batch: DataFrame, number: int, held: list[DataFrame], before: Clock) -> None:
-        """Store the micro-batch, the rows held before it and the advanced clock, in one pass and one rename."""
-        target = self.state_log("arrivals").batch(number)
-        if target.exists():
-            return
-        reason = F.when(is_late(), "delay").when(before.is_settled(), "closed")
-        anchor = next(iter(self.inputs))
-        rows, seen = observed(
-            union([batch.withColumn("ts", created_ts()).withColumn("reason", reason), *held]),
-            origin=F.expr(f"min(IF(reason IS NULL AND event_type = '{anchor}', ts, NULL))"),
-            latest=F.expr("max(IF(reason IS NULL, ts, NULL))"),
-            **{END_OF_INPUT: F.count_if(F.col("event_type") == END_OF_INPUT)},
-            **{name: F.expr(f"max(IF(event_type = '{name}', unix_seconds(arrived_at), NULL))") for name in self.inputs},
-        )
-        with target.staged() as draft:
-            draft.write_table(rows)
-            clock = before.advance(seen.get, list(self.inputs), MAX_DELAY + self.delivery_slack)
-            (draft / CLOCK_FILE).write_json(asdict(clock))
-
-    def _on_batch(self, batch: DataFrame, number: int) -> None:
-        usable = F.expr("reason IS NULL AND ts IS NOT NULL")
-        held, before = [], Clock()
+        on_batch = partial(self._on_batch, capped=limit is not None)
+        return self.source(limit).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint.path)
+
+    def _clock(self, number: int) -> Clock:
+        return Clock.from_json((self._arrivals.batch(number) / CLOCK_FILE).read_json()) if number >= 0 else Clock()
+
+    def _events(self, number: int, usable: bool = True) -> DataFrame:
+        rows = (self._arrivals.batch(number) / "rows").read_table()
+        return rows.where(F.isnotnull("ts") & (F.isnull("reason") if usable else F.isnotnull("reason")))
+
+    def _store(self, batch: DataFrame, number: int, before: Clock, capped: bool) -> None:
+        """Store the micro-batch, the rows held before it and the advanced clock, with one rename.
+
+        Only rows that are set aside keep the columns that the job does not need.
+        """
+        rows = self.admit(batch, number, before).withColumn("held", F.lit(False))
+        needed = {*_BOOKKEEPING, "event_type", "topic", "shard", "created_at", "arrived_at"}
+        spare = set(rows.columns).difference(needed, *self.inputs.values())
+        rows = self.prepare(rows).withColumns({name: F.when(F.isnotnull("reason"), F.col(name)) for name in spare})
         if number:
-            earlier, before = self._arrivals(number - 1)
-            held = [earlier.where(usable & ~before.is_settled())]
-        self._admit(batch, number, held, before)
-        rows, clock = self._arrivals(number)
-        late = rows.where("reason IS NOT NULL AND ts IS NOT NULL").drop("ts")
-        actions = [lambda: self.output_log("late").append(late, number)]
+            rows = union([rows, self._events(number - 1).where(~before.is_settled()).withColumn("held", F.lit(True))])
+        with self._arrivals.batch(number).staged() as draft:
+            (draft / "rows").write_table(rows)
+            clock = self.advance(before, draft, number, capped)
+            is_step = not number or clock.settled_before > before.settled_before
+            (draft / CLOCK_FILE).write_json(replace(clock, steps=before.steps + is_step).to_json())
+
+    def _take_step(self, number: int, before: Clock) -> None:
+        rows, clock = self._events(number), self._clock(number)
+        calendar = Calendar(clock.origin, clock.latest, before.settled_before, clock.settled_before)
+        settled, waiting = rows.where(clock.is_settled()), rows.where(~clock.is_settled())
+        selective = clock.n_at_hand * PAGE_ROWS < clock.n_events
+        step = Step(self, number, clock.steps - 1, settled, waiting, calendar, selective)
+        if clock.steps > before.steps:
+            self.process(step)
         if not before.finished:
-            calendar = Calendar(clock.origin, clock.latest, before.settled_before, clock.settled_before)
-            settled, waiting = rows.where(usable & clock.is_settled()), rows.where(usable & ~clock.is_settled())
-            actions.append(lambda: self.process(Step(self, number, settled, waiting, calendar)))
+            self.review(step)
+
+    def _on_batch(self, batch: DataFrame, number: int, capped: bool) -> None:
+        before = self._clock(number - 1)
         with scratch_scope(self.spark):
-            concurrently(self.spark, *actions)
+            if not self._arrivals.batch(number).exists():
+                self._store(batch, number, before, capped)
+            late = self._events(number, usable=False).select(*batch.drop(*_BOOKKEEPING).columns, "reason")
+            set_aside = partial(self.output_log("late").append, late, number)
+            concurrently(self.spark, set_aside, partial(self._take_step, number, before))

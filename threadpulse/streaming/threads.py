@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.operators import activity
-from threadpulse.operators.relational import prefilter, union
+from threadpulse.operators.relational import union
 from threadpulse.operators.threads import RESOLVED_SCHEMA, linked_comments, resolve_threads
 from threadpulse.session import concurrently
 from threadpulse.storage.scratch import literal_table, materialize
+from threadpulse.storage.state import State
 from threadpulse.streaming.settled import SettledStream, Step
 
 COMMENT_FIELDS = ("person_id", "reply_to_post_id", "reply_to_comment_id")
@@ -20,10 +21,14 @@ POST_INPUT = {"post": ("msg_id", "post_id", "person_id", "forum_id")}
 COMMENT_INPUT = {"comment": ("msg_id", "comment_id", *COMMENT_FIELDS)}
 ALL_INPUTS = {**POST_INPUT, **COMMENT_INPUT, "like": ("post_id", "person_id")}
 
+# Every post and comment so far, to know repeats and to link answers.
+POSTS = State("post", ("post_id",))
+COMMENTS = State("comment", ("comment_id",))
+
 
 @dataclass(frozen=True)
 class LinkedStep:
-    """All ``posts`` known after a step, and the step's own ``linked`` comments and ``interactions``."""
+    """A step's new ``posts``, its ``linked`` comments and its ``interactions``."""
 
     posts: DataFrame
     linked: DataFrame
@@ -37,21 +42,18 @@ def link_step(step: Step) -> LinkedStep:
     """
     new_posts, comments = concurrently(
         step.job.spark,
-        lambda: step.remember("post", step.first_seen("post", "post_id", "forum_id").drop("msg_id")),
-        lambda: materialize(step.first_seen("comment", "comment_id", *COMMENT_FIELDS)),
+        lambda: step.remember(POSTS, step.first_seen(POSTS, "forum_id").drop("msg_id")),
+        lambda: materialize(step.first_seen(COMMENTS, *COMMENT_FIELDS)),
     )
     answered = comments.selectExpr("reply_to_post_id AS post_id", "reply_to_comment_id AS comment_id")
-    earlier_comments = step.recall("comment", literal_table(step.job.spark, [], RESOLVED_SCHEMA))
-    earlier_posts = step.recall("post", new_posts)
-    threads = resolve_threads(
-        comments,
-        union([new_posts, prefilter(earlier_posts, answered, "post_id")]),
-        step.calendar.ticks,
-        resolved=prefilter(earlier_comments, answered, "comment_id"),
+    earlier_posts, earlier_comments = concurrently(
+        step.job.spark,
+        lambda: step.look_up(POSTS, new_posts, answered),
+        lambda: step.look_up(COMMENTS, literal_table(step.job.spark, [], RESOLVED_SCHEMA), answered),
     )
-    linked = linked_comments(step.remember("comment", threads.drop("parent_id", "depth")))
-    log = activity.interactions(step.events("like"), linked, distinct=False)
-    return LinkedStep(union([earlier_posts, new_posts]), linked, log)
+    threads = resolve_threads(comments, union([new_posts, earlier_posts]), step.calendar.ticks, earlier_comments)
+    linked = linked_comments(step.remember(COMMENTS, threads.drop("parent_id", "depth")))
+    return LinkedStep(new_posts, linked, activity.interactions(step.events("like"), linked, distinct=False))
 
 
 class CommentDeduplicator(SettledStream):
@@ -60,7 +62,7 @@ class CommentDeduplicator(SettledStream):
     inputs = COMMENT_INPUT
 
     def process(self, step: Step) -> None:
-        kept = step.remember("comment", step.first_seen("comment", "comment_id", *COMMENT_FIELDS))
+        kept = step.remember(COMMENTS, step.first_seen(COMMENTS, *COMMENT_FIELDS))
         step.publish("comments", kept.select("comment_id", "msg_id", "person_id", "ts", *COMMENT_FIELDS[1:]))
 
 

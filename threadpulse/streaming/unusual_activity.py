@@ -2,39 +2,51 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadpulse.functions.time import DISTANT_PAST
 from threadpulse.operators import outliers, richness
 from threadpulse.operators.outliers import Detector, Model
 from threadpulse.operators.relational import union
 from threadpulse.session import concurrently
 from threadpulse.storage.location import PathLike
+from threadpulse.storage.state import State
 from threadpulse.streaming.settled import SettledStream, Step
+from threadpulse.streaming.threads import POSTS
 
+# The points per window and cell, and the posts that the next report will judge.
+CELLS = State("cells")
+UNJUDGED = State("unjudged")
 
-def _add_up(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("report_ts", *richness.CELL).agg(F.sum("n_points").alias("n_points"))
+
+def _add_up(cells: DataFrame, merged_until: int = DISTANT_PAST) -> DataFrame:
+    report = F.greatest("report_ts", F.lit(merged_until)).alias("report_ts")
+    return cells.groupBy(report, *richness.CELL).agg(F.sum("n_points").alias("n_points"))
 
 
 class PointCounter(SettledStream):
     """Appends the points per lattice cell of each closed 12-hour window to ``points``.
 
-    Texts are reduced to their cell on arrival, so no text is ever stored or shuffled.
+    Texts are reduced to their cell on arrival, so no text is shuffled, and only those of late rows are stored.
     """
 
-    inputs = {"post": ("msg_id", "post_id", "person_id", "content")}
+    inputs = {"post": ("msg_id", "post_id", "person_id")}
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return richness.with_cells(events)
+        return richness.with_cells(events.withColumn("measured", F.col("content")), "measured")
 
     def count_points(self, step: Step) -> tuple[DataFrame, DataFrame]:
-        """Fold a step into the state; returns all posts so far and their counts per window and cell."""
-        posts = step.remember("post", step.first_seen("post", "post_id", "person_id", *richness.CELL).drop("msg_id"))
-        cells = step.remember("cells", richness.batch_cell_counts(posts, step.calendar.model_reports().grid))
-        return union([step.recall("post", posts), posts]), _add_up(union([step.recall("cells", cells, _add_up), cells]))
+        """Fold a step into the state; returns its new posts, and the counts per window and cell of all so far."""
+        posts = step.remember(POSTS, step.first_seen(POSTS, "person_id", *richness.CELL).drop("msg_id"))
+        schedule = step.calendar.model_reports()
+        cells = step.remember(CELLS, richness.batch_cell_counts(posts, schedule.grid))
+        # Windows that have been reported only count together, so their rows do not pile up.
+        state = replace(CELLS, fold=partial(_add_up, merged_until=schedule.first - schedule.period))
+        return posts, _add_up(union([step.recall(state, cells), cells]))
 
     def process(self, step: Step) -> None:
         _, cells = self.count_points(step)
@@ -67,7 +79,9 @@ class UnusualActivity(PointCounter):
 
     def process(self, step: Step) -> None:
         posts, cells = self.count_points(step)
+        posts = step.remember(UNJUDGED, richness.points(posts).withColumn("last_ts", F.col("ts")))
         schedule = step.calendar.model_reports()
         if step.is_due(schedule):
+            posts = union([step.recall_recent(UNJUDGED, posts, schedule.period), posts])
             tables = self.detector.report_tables(posts, cells, schedule, self._model_before(schedule.first))
             concurrently(self.spark, *(partial(step.publish, name, rows) for name, rows in tables.items()))

@@ -14,15 +14,20 @@ from threadpulse.operators.relational import prefilter, union
 from threadpulse.session import concurrently
 from threadpulse.storage.location import PathLike
 from threadpulse.storage.scratch import materialize, scratch_folder
+from threadpulse.storage.state import State
 from threadpulse.storage.tables import VersionedTables
+from threadpulse.streaming.post_stats import STEPS
 from threadpulse.streaming.settled import SettledStream, Step
-from threadpulse.streaming.threads import ALL_INPUTS, link_step
+from threadpulse.streaming.threads import ALL_INPUTS, POSTS, link_step
 
 
 def _earliest(engagements: DataFrame) -> DataFrame:
     return engagements.groupBy("post_id", "person_id").agg(F.min("first_ts").alias("first_ts"))
 
 
+ENGAGEMENTS = State("engagements", ("post_id",), _earliest)
+
+
 class WhoToFollow(SettledStream):
     """Appends each finished hourly report to ``recommendations``: five people for each of the watched ``people``.
 
@@ -56,14 +61,18 @@ class WhoToFollow(SettledStream):
 
     def process(self, step: Step) -> None:
         events, shortlists = concurrently(self.spark, lambda: link_step(step), lambda: self.shortlists)
-        fresh = step.remember("engagements", follow.engagements(events.interactions, self.people))
-        engaged = union([step.recall("engagements", fresh, _earliest), fresh])
+        fresh = step.remember(ENGAGEMENTS, follow.engagements(events.interactions, self.people))
+
+        def engagements_with(posts: DataFrame) -> DataFrame:
+            return union([step.look_up(ENGAGEMENTS, fresh, posts), fresh])
+
         # A post's activity matters only from the moment a watched person engages, which is itself activity.
-        watched = prefilter(events.interactions, engaged, "post_id")
-        changes = step.remember("steps", activity.steps(watched, step.calendar.ticks))
-        recent = union([step.recall_recent("steps", changes, self.window), changes])
+        watched = prefilter(events.interactions, engagements_with(events.interactions), "post_id")
+        changes = step.remember(STEPS, activity.steps(watched, step.calendar.ticks))
         schedule = step.calendar.follow_reports()
         if step.is_due(schedule):
-            interests = follow.active_engagements(recent, _earliest(engaged), schedule, self.window)
-            forums = materialize(follow.interest_forums(interests, prefilter(events.posts, engaged, "post_id")))
+            recent = union([step.recall_recent(STEPS, changes, self.window), changes])
+            interests = follow.active_engagements(recent, _earliest(engagements_with(recent)), schedule, self.window)
+            posts = union([step.look_up(POSTS, events.posts, recent), prefilter(events.posts, recent, "post_id")])
+            forums = materialize(follow.interest_forums(interests, posts))
             step.publish("recommendations", follow.suggestion_lists(forums, shortlists))
