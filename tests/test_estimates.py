@@ -47,6 +47,14 @@ def test_pool_estimates_of_large_overlapping_forums(spark):
     assert_close_counts(by_key(follow.candidate_pool_approx(members)), exact)
 
 
+def test_one_estimator_serves_everyone_so_equal_pools_get_equal_estimates(spark):
+    large = spark.range(1000).selectExpr("0L AS forum_id", "id AS person_id")
+    small = spark.range(81).selectExpr("IF(id < 40, 1L, 2L) AS forum_id", "id AS person_id")
+    estimates = follow.candidate_pool_approx(large.union(small)).where("person_id < 81").select("est_pool").distinct()
+    ((estimate,),) = estimates.collect()
+    assert abs(estimate - 1000) < 30
+
+
 def test_delay_quantiles_have_nearly_the_right_rank(spark, any_folder):
     groups = by_key(duck(any_folder, SORTED_DAILY_DELAYS_SQL))
     found = bag(arrival_delay_quantiles(spark, any_folder))

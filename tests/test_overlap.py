@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, bag, duck
+from threadpulse.jobs import models
 from threadpulse.operators import follow
 from threadpulse.operators.graph import Limits, SocialGraph
+from threadpulse.operators.hubs import Hubs
 from threadpulse.operators.overlap import Overlaps, shared_group_counts
 from threadpulse.operators.score_weights import fit_score_weights
 from threadpulse.plans.graph import follow_score_fit
@@ -121,6 +123,40 @@ def test_giant_groups_are_never_paired_up(spark):
     assert sum(cell[-1] for cell in bag(Overlaps(graph).histogram())) == n * (n - 1)
 
 
+def crowd(spark, n_people: int, shares):
+    """A graph in which each forum has its share of all people, and the number of forums that each pair shares."""
+    joined = np.random.default_rng(1).random((n_people, len(shares))) < shares
+    members = literal_table(spark, np.argwhere(joined).tolist(), "person_id bigint, forum_id bigint")
+    nobody = literal_table(spark, [], "person_id bigint, friend_id bigint")
+    shared = joined.astype(int) @ joined.T
+    np.fill_diagonal(shared, 0)
+    return SocialGraph(spark.range(n_people).toDF("person_id"), members, nobody), shared
+
+
+@pytest.mark.parametrize(
+    ("shares", "most_compared"),
+    [([0.62] * 24, 0.8), (0.9 * 0.88 ** np.arange(30), 0.3), ([0.1] * 100, 1)],
+    ids=["dense", "skewed", "more hubs than bits"],
+)
+def test_wide_profiles_are_ranked_exactly_and_prefixes_spare_most_pairs(spark, monkeypatch, shares, most_compared):
+    compared, promising = [], Hubs._promising
+
+    def counting(*arguments):
+        compared.append(promising(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(Hubs, "_promising", counting)
+    graph, shared = crowd(spark, 1200, shares)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :5].tolist()
+    expected = [(a, rank, b, shared[a, b]) for a in range(1200) for rank, b in enumerate(best[a], 1) if shared[a, b]]
+    limits = Limits(group_size=5, profile_hubs=4, lanes=4)
+    found = follow.recommend_everyone(graph, limits=limits)
+    assert_rows(found.select("person_id", "rank_no", "candidate_id", "score"), expected)
+    assert compared[0].count() < most_compared * np.count_nonzero(shared)
+    cells = zip(*np.unique(shared[shared > 0], return_counts=True))
+    assert_rows(Overlaps(graph, limits).histogram().select("n_forums", "n_pairs"), list(cells))
+
+
 def test_fitted_weights_are_the_maximum_of_the_likelihood(spark, any_folder):
     cells = duck(any_folder, OVERLAP_HISTOGRAM_SQL).to_pandas().assign(intercept=1)
     fit = follow_score_fit(spark, any_folder).toArrow().to_pandas()
@@ -131,6 +167,9 @@ def test_fitted_weights_are_the_maximum_of_the_likelihood(spark, any_folder):
 
 
 @pytest.mark.parametrize("cells", [[], [(1, 0, False, 9)], [(1, 0, False, 9), (3, 1, True, 2)]])
-def test_fits_without_an_optimum_still_end(spark, cells):
+def test_fits_without_an_optimum_end_and_say_so(spark, tmp_path, cells):
     histogram = literal_table(spark, cells, "n_forums bigint, n_friends bigint, listed boolean, n_pairs bigint")
-    assert np.isfinite([row.weight for row in fit_score_weights(histogram).collect()]).sum() == 3
+    stored = models.save_score_weights(fit_score_weights(histogram), tmp_path).collect()
+    assert np.isfinite([row.weight for row in stored]).sum() == 3 and not any(row.converged for row in stored)
+    with pytest.raises(ValueError, match="not converged"):
+        models.load_score_weights(spark, tmp_path)

@@ -21,9 +21,8 @@ from threadpulse.operators.overlap import Overlaps
 from threadpulse.operators.relational import lookup, prefilter, top_k, union
 from threadpulse.storage.scratch import materialize
 
-# 2 ** 13 registers give a standard error of 1.2%; the middle of bounds that are 4% apart is off by 2% at most.
+# 2 ** 13 registers give a standard error of 1.2%.
 POOL_SKETCH_BITS = 13
-CLOSE_BOUNDS = 0.04
 
 SCORE_PARTS = ("n_forums", "n_friends", "score")
 
@@ -184,22 +183,16 @@ def holdout_recall(graph: SocialGraph, k: int = SUGGESTIONS, folds: int = 10) ->
 def candidate_pool_approx(memberships: DataFrame) -> DataFrame:
     """Estimate the distinct members of each person's forums together, without listing any pair.
 
-    The truth lies between the largest forum and the sum of all. Where those are close, as for everyone in a giant
-    forum, their middle is the estimate. Only the other people merge one HyperLogLog sketch per forum.
+    Each forum has a HyperLogLog sketch. People in the same forums, known by a 128-bit fingerprint of the set, have
+    the same pool, so the sketches are merged for only one of them.
     """
-    forums = memberships.groupBy("forum_id").agg(
-        F.hll_sketch_agg("person_id", POOL_SKETCH_BITS).alias("sketch"), F.count("*").alias("n_members")
+    sketches = memberships.groupBy("forum_id").agg(F.hll_sketch_agg("person_id", POOL_SKETCH_BITS).alias("sketch"))
+    fingerprint = "struct(bit_xor(xxhash64(forum_id)) AS high, bit_xor(xxhash64(1, forum_id)) AS low) AS forum_set"
+    people = materialize(memberships.groupBy("person_id").agg(F.count("*").alias("n_forums"), F.expr(fingerprint)))
+    delegates = people.groupBy("forum_set").agg(F.min("person_id").alias("person_id"))
+    pools = (
+        lookup(lookup(memberships, delegates, "person_id", "inner"), sketches, "forum_id")
+        .groupBy("forum_set")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_pool"))
     )
-    bounds = materialize(
-        lookup(memberships, forums.drop("sketch"), "forum_id")
-        .groupBy("person_id")
-        .agg(F.count("*").alias("n_forums"), F.max("n_members").alias("low"), F.sum("n_members").alias("high"))
-    )
-    uncertain = bounds.where(F.col("high") > F.col("low") * (1 + CLOSE_BOUNDS)).select("person_id")
-    merged = (
-        lookup(lookup(memberships, uncertain, "person_id", "semi"), forums, "forum_id")
-        .groupBy("person_id")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sketched"))
-    )
-    estimate = "least(greatest(coalesce(sketched, (low + high) div 2), low), high) AS est_pool"
-    return bounds.join(merged, "person_id", "left").selectExpr("person_id", "n_forums", estimate)
+    return lookup(people, pools, "forum_set").select("person_id", "n_forums", "est_pool")

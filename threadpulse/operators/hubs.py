@@ -1,21 +1,76 @@
-"""Exact answers about the pairs within very large groups, without listing those pairs.
+"""Exact answers about the pairs within very large groups.
 
 A *hub* is a forum with very many members, or a friend whom very many people list. A person's *profile* is the
-set of hubs they are in, and a *circle* is a set of hubs together with the people who are in all of them. Any two
-people meet in the circle of exactly the hubs they share, so questions about pairs become questions about circles.
+set of hubs they are in, and a *circle* is a set of hubs together with the people who are in all of them. Two people
+with narrow profiles meet in the circle of exactly the hubs they share, so their pairs are never listed.
+
+A wide profile has too many circles. It is compared with other distinct profiles instead, each at most once. For the
+best few candidates, prefix filtering spares most of those comparisons; the histogram needs them all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 from math import comb
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.operators.graph import GROUP, PAIR, Limits, SocialGraph
 from threadpulse.operators.relational import lookup, number_rows, spread, union
-from threadpulse.storage.scratch import literal_table, materialize
+from threadpulse.storage.scratch import literal_table, materialize, materialize_measuring
+
+# A first guess at a profile's best matches comes from the widest profiles in each of its SEED_HUBS smallest hubs,
+# SEEDS times as many as it wants.
+SEED_HUBS = 4
+SEEDS = 3
+
+# A profile as it is compared: its 64 largest possible hubs as bits, and the ``rest`` as a list.
+_BITS = "aggregate(filter(hubs, h -> h < 128 AND {}), 0L, (bits, h) -> bits | shiftleft(1L, int(h DIV 2)))"
+_PACKED = (
+    f"{_BITS.format('true')} AS bits",
+    f"{_BITS.format('h % 2 = 1')} AS forum_bits",
+    "filter(hubs, h -> h >= 128) AS rest",
+    "filter(hubs, h -> h >= 128 AND h % 2 = 1) AS forum_rest",
+)
+
+# What two such profiles share, the second in columns that start with "their_".
+_SHARED_REST = "IF(size(rest) = 0 OR size(their_rest) = 0, array(), array_intersect(rest, their_rest))"
+_OVERLAP = f"bit_count(bits & their_bits) + size({_SHARED_REST})"
+_SHARED_FORUMS = """bit_count(forum_bits & their_bits)
+    + IF(size(forum_rest) = 0, 0, size(array_intersect(forum_rest, their_rest)))"""
+_IS_SMALLEST_SHARED = f"""IF(
+    hub < 128,
+    shiftrightunsigned(bits & their_bits, int(hub DIV 2)) = 1 AND size({_SHARED_REST}) = 0,
+    hub = array_max({_SHARED_REST}))"""
+
+
+def _theirs(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.toDF(*(name if name in keys else f"their_{name}" for name in rows.columns))
+
+
+def _circles(profiles: DataFrame) -> DataFrame:
+    """Each narrow profile with every non-empty subset of its hubs as a ``circle``."""
+    return (
+        profiles.where("NOT wide")
+        .withColumn("choice", F.expr("explode(sequence(1, shiftleft(1, size(hubs)) - 1))"))
+        .withColumn("circle", F.expr("filter(hubs, (hub, index) -> bit_get(choice, index) = 1)"))
+    )
+
+
+def _by_hub(profiles: DataFrame) -> DataFrame:
+    """A row for each hub of a profile. If that is the smallest one shared, at most ``reach`` can be shared."""
+    return profiles.selectExpr("*", "posexplode(hubs) AS (reach, hub)").withColumn("reach", F.col("reach") + 1)
+
+
+def _scored(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return pairs.selectExpr(*scope, "asker", "wanted", "their_head", f"{_OVERLAP} AS overlap")
+
+
+def _ranked(scored: DataFrame, scope: Sequence[str]) -> DataFrame:
+    best_first = Window.partitionBy(*scope, "asker").orderBy(F.desc("overlap"), "their_head")
+    return scored.withColumn("rank_no", F.row_number().over(best_first))
 
 
 def _histogram_cell(hubs: str, n_pairs: str) -> list[str]:
@@ -28,17 +83,21 @@ class Hubs:
 
     def __init__(self, graph: SocialGraph, groups: DataFrame, limits: Limits):
         self.graph, self.limits = graph, limits
-        # Forums get odd numbers and friends even ones, so that a set of hubs is a plain array of numbers.
-        number = "monotonically_increasing_id() * 2 + int(is_forum) AS hub"
-        self.groups = materialize(groups.selectExpr(*GROUP, number))
-        self.profiles = materialize(
+        # Hubs are numbered from the largest. Forums get odd numbers and friends even ones, so that a set of hubs is a
+        # plain array of numbers.
+        ranked = number_rows(groups.withColumn("count", -F.col("count")), "rank", keys=[], order=["count", *GROUP])
+        self.groups = materialize(ranked.selectExpr(*GROUP, "2 * (rank - 1) + int(is_forum) AS hub"))
+        self.profiles, found = materialize_measuring(
             lookup(graph.ties(), self.groups, GROUP, "inner")
             .groupBy("person_id")
             .agg(
                 F.expr("sort_array(collect_list(hub)) AS hubs"),
                 F.expr("collect_list(IF(is_forum, hub, NULL)) AS forum_hubs"),
-            )
+                (F.count("*") > limits.profile_hubs).alias("wide"),
+            ),
+            wide=F.count_if("wide"),
         )
+        self.any_wide = bool(found["wide"])
 
     def with_shared_hubs(self, pairs: DataFrame) -> DataFrame:
         """Add the numbers of ``hub_forums`` and ``hub_friends`` that each pair shares."""
@@ -46,63 +105,124 @@ class Hubs:
         def shared(hubs: str) -> str:
             return f"bigint(greatest(size(array_intersect({hubs}, their_{hubs})), 0))"
 
-        theirs = self.profiles.toDF("candidate_id", "their_hubs", "their_forum_hubs")
+        theirs = _theirs(self.profiles).withColumnRenamed("their_person_id", "candidate_id")
         return (
             lookup(lookup(pairs, self.profiles, "person_id"), theirs, "candidate_id")
             .withColumn("hub_forums", F.expr(shared("forum_hubs")))
             .selectExpr(*pairs.columns, "hub_forums", f"{shared('hubs')} - hub_forums AS hub_friends")
         )
 
-    def circle_heads(self, k: int, interests: DataFrame | None) -> DataFrame:
-        """Pair each known person with the members of their circles who have the least ids.
+    def heads(self, k: int, interests: DataFrame | None) -> DataFrame:
+        """Pair each known person with candidates that include their best by hubs alone, ties to the least id.
 
-        Whoever shares exactly the hubs of a circle with a person, and nothing else, ranks below every member of
-        that circle with a smaller id. So the first ``k`` members, plus one for the person and for each of their
-        friends, are enough. With ``interests``, members are taken from each forum of interest separately.
+        Whoever shares only hubs with a person ranks below all who are better by hubs alone. So the best ``k``, plus
+        one for the person and for each of their friends, are enough. With ``interests``, they are taken from each
+        forum of interest separately.
         """
-        members = self._circle_members()
+        friends = self.graph.friendships.groupBy("person_id").agg(F.count("*").alias("n_friends"))
         if interests is None:
-            queue, offered, asked = ["circle"], members, lookup(members, self.graph.people, "person_id", "semi")
+            scope, offered, asking = [], self.profiles, lookup(self.profiles, self.graph.people, "person_id", "semi")
         else:
-            queue = ["forum_id", "circle"]
-            offered = lookup(self.graph.memberships, members, "person_id", "inner")
-            asked = lookup(interests, members, "person_id", "inner")
-        offered = offered.withColumnRenamed("person_id", "candidate_id")
+            scope = ["forum_id"]
+            offered = lookup(self.graph.memberships, self.profiles, "person_id", "inner")
+            asking = lookup(interests, self.profiles, "person_id", "inner")
+        offered = offered.selectExpr("person_id AS candidate_id", *scope, "hubs", "wide")
+        needed = f"{k + 1} + coalesce(n_friends, 0) AS needed"
+        asking = lookup(asking, friends, "person_id").selectExpr("person_id", *scope, "hubs", "wide", needed)
+        found = [self._first_in_line(_circles(asking), _circles(offered), [*scope, "circle"])]
+        if self.any_wide:
+            found.append(self._wide_heads(materialize(asking), offered, scope))
+        return union(pairs.select(*PAIR) for pairs in found)
+
+    def _first_in_line(self, asking: DataFrame, offered: DataFrame, queue: Sequence[str]) -> DataFrame:
+        """Give each row of ``asking`` the ``needed`` least values of ``candidate_id`` in its ``queue``."""
+        offered = offered.select(*queue, "candidate_id")
         lengths = offered.groupBy(*queue).agg(F.count("*").alias("length"))
-        friends = self.graph.friendships.groupBy("person_id").agg(F.count("*").alias("n_friends"))
         # Places are listed page by page, since someone with very many friends may need a whole queue.
         page = self.limits.group_size
         pages = (
-            lookup(lookup(asked, lengths, queue, "inner"), friends, "person_id")
-            .withColumn("needed", F.expr(f"least(length, {k + 1} + coalesce(n_friends, 0))"))
+            lookup(asking.select("person_id", *queue, "needed"), lengths, queue, "inner")
+            .withColumn("needed", F.least("length", "needed"))
             .withColumn("page", F.expr(f"explode(sequence(1L, needed, {page}))"))
         )
         places = spread(pages, "person_id", "page", *queue).selectExpr(
             "person_id", *queue, f"explode(sequence(page, least(needed, page + {page - 1}))) AS place"
         )
-        queued = number_rows(offered, "place", keys=queue, order=["candidate_id"])
-        return lookup(places, queued, [*queue, "place"]).select(*PAIR)
+        return lookup(places, number_rows(offered, "place", keys=queue, order=["candidate_id"]), [*queue, "place"])
+
+    def _wide_heads(self, asking: DataFrame, offered: DataFrame, scope: Sequence[str]) -> DataFrame:
+        """The part of :meth:`heads` in which either profile is wide.
+
+        The people of one profile form a queue, named by its ``head``, the least id. The best n people are in the n
+        best queues, and the queue of rank r holds at most ``n + 1 - r`` of them.
+        """
+        queue = [*scope, "hubs", "wide"]
+        queues = materialize(offered.groupBy(*queue).agg(F.min("candidate_id").alias("head")).selectExpr("*", *_PACKED))
+        # People of one profile whose needs are within a factor of two ask together, under the least of their ids.
+        asking = asking.withColumn("level", F.ceil(F.log2("needed")))
+        askers = asking.groupBy(*queue, "level").agg(F.min("person_id").alias("asker"), F.max("needed").alias("wanted"))
+        askers = materialize(askers.selectExpr("*", *_PACKED))
+        pairs = self._promising(askers, queues, scope).where(f"{_OVERLAP} >= floor + int(their_head > floor_head)")
+        best = _ranked(_scored(pairs, scope), scope).where("rank_no <= wanted")
+        people = lookup(asking, askers.select(*queue, "level", "asker"), [*queue, "level"]).drop("hubs")
+        chosen = lookup(people, best, [*scope, "asker"], "inner").withColumn("needed", F.expr("needed + 1 - rank_no"))
+        named = lookup(offered, queues.selectExpr(*queue, "head AS their_head"), queue)
+        return self._first_in_line(chosen.where("needed > 0"), named, [*scope, "their_head"])
+
+    def _with_floors(self, askers: DataFrame, queues: DataFrame, scope: Sequence[str]) -> DataFrame:
+        """Add the overlap ``floor`` and the ``floor_head`` of the last wanted queue among a few likely ones."""
+        seeking = _by_hub(askers).where(f"reach > size(hubs) - {SEED_HUBS}")
+        seeds = self._first_in_line(
+            seeking.selectExpr("*", "struct(asker, wanted, bits, rest) AS person_id", f"{SEEDS} * wanted AS needed"),
+            _by_hub(queues).withColumn("candidate_id", F.expr("struct(-size(hubs), head, bits, rest)")),
+            [*scope, "hub"],
+        )
+        theirs = (f"candidate_id.{name} AS their_{name}" for name in ("head", "bits", "rest"))
+        ranked = _ranked(_scored(seeds.selectExpr(*scope, "person_id.*", *theirs), scope).distinct(), scope)
+        floors = ranked.where("rank_no = wanted").selectExpr(*scope, "asker", "overlap floor", "their_head floor_head")
+        return askers.join(floors, [*scope, "asker"], "left").fillna(0, ["floor", "floor_head"])
+
+    def _promising(self, askers: DataFrame, queues: DataFrame, scope: Sequence[str]) -> DataFrame:
+        """The pairs of asker and queue that may reach the asker's floor, each once.
+
+        To share n hubs, two profiles must meet before either is down to its n - 1 largest, so those are not joined.
+        """
+        asking = _by_hub(self._with_floors(askers, queues, scope)).where("reach >= floor")
+        # Narrow profiles ask only wide ones.
+        offered = _by_hub(queues).withColumn("wide", F.expr("explode(IF(wide, array(true, false), array(true)))"))
+        hopeful = "least(reach, their_reach) >= floor + int(their_head > floor_head)"
+        return self._meetings(asking, offered, [*scope, "wide"], hopeful)
+
+    def _meetings(self, ours: DataFrame, theirs: DataFrame, keys: Sequence[str], condition: str = "true") -> DataFrame:
+        """Join two results of :func:`_by_hub` at the smallest hub that each pair shares."""
+        lanes, keys = self.limits.lanes, [*keys, "hub", "lane"]
+        ours = ours.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+        theirs = _theirs(theirs.withColumn("lane", F.expr(f"pmod(hash(hubs), {lanes})")), *keys)
+        return ours.join(spread(theirs, *keys).hint("merge"), keys).where(f"{condition} AND {_IS_SMALLEST_SHARED}")
 
     def histogram(self) -> DataFrame:
         """Signed counts that sum, per overlap in hubs, to the ordered pairs of a known person and someone else."""
-        # Decimals, because the products of these counts can pass the range of a bigint before they cancel.
         classes = materialize(
             self.profiles.join(self.graph.people.withColumn("known", F.lit(True)), "person_id", "left")
-            .groupBy("hubs")
-            .agg(F.count("*").cast("decimal(12)").alias("n_all"), F.count("known").cast("decimal(12)").alias("n_known"))
+            .groupBy("hubs", "wide")
+            .agg(F.count("*").alias("n_all"), F.count("known").alias("n_known"))
         )
+        # Decimals, because sums of these products can pass the range of a bigint before they cancel.
         at_least = (
-            self._subsets(classes)
+            _circles(classes)
             .groupBy("circle")
-            .agg(F.expr("CAST(sum(n_known) * sum(n_all) AS decimal(24)) AS n_pairs"))
+            .agg(F.expr("(sum(n_known)::decimal(12) * sum(n_all)::decimal(12))::decimal(24) AS n_pairs"))
             .selectExpr(*_histogram_cell("circle", "n_pairs"))
         )
+        packed = _by_hub(classes.selectExpr("*", *_PACKED))
         # A pair of wide profiles turns up in both orders by itself; a wide and a narrow one only in one.
-        reverse = f"IF(size(other.hubs) <= {self.limits.profile_hubs}, other.n_known * one.n_all, 0)"
-        with_wide = _histogram_cell("circle", f"one.n_known * other.n_all + {reverse}")
-        with_self = _histogram_cell("hubs", "-n_known")
-        parts = [self._intersections(classes).selectExpr(*with_wide), classes.selectExpr(*with_self)]
-        return union([self._exactly(at_least), *parts])
+        with_wide = self._meetings(packed.where("wide"), packed, []).selectExpr(
+            f"{_SHARED_FORUMS} AS n_forums",
+            f"{_OVERLAP} - n_forums AS n_friends",
+            "n_known * their_n_all + IF(their_wide, 0, their_n_known * n_all) AS n_pairs",
+        )
+        with_wide = with_wide.groupBy("n_forums", "n_friends").agg(F.expr("sum(n_pairs::decimal(24)) AS n_pairs"))
+        return union([self._exactly(at_least), with_wide, classes.selectExpr(*_histogram_cell("hubs", "-n_known"))])
 
     def _exactly(self, at_least: DataFrame) -> DataFrame:
         """From the pairs that share at least a circle's hubs to those that share exactly so many, by inclusion
@@ -116,32 +236,3 @@ class Hubs:
         factors = literal_table(at_least.sparkSession, terms, "i int, j int, n_forums int, n_friends int, factor int")
         weighted = at_least.toDF("i", "j", "n_pairs").join(factors, ["i", "j"])
         return weighted.selectExpr("n_forums", "n_friends", "n_pairs * factor AS n_pairs")
-
-    def _circle_members(self) -> DataFrame:
-        """Each person with every circle in which they can meet someone."""
-        distinct = self.profiles.select("hubs").distinct()
-        met = self._intersections(distinct).selectExpr("explode(array(one.hubs, other.hubs)) AS hubs", "circle")
-        circles = union([self._subsets(distinct).select("hubs", "circle"), met]).distinct()
-        return materialize(lookup(self.profiles, circles, "hubs").select("person_id", "circle"))
-
-    def _subsets(self, profiles: DataFrame) -> DataFrame:
-        """Each narrow profile with every non-empty subset of its hubs as a ``circle``."""
-        return (
-            profiles.where(F.size("hubs") <= self.limits.profile_hubs)
-            .withColumn("choice", F.expr("explode(sequence(1, shiftleft(1, size(hubs)) - 1))"))
-            .withColumn("circle", F.expr("filter(hubs, (hub, index) -> bit_get(choice, index) = 1)"))
-        )
-
-    def _intersections(self, profiles: DataFrame) -> DataFrame:
-        """Each wide profile (``one``) with each profile it meets (``other``), once, and their shared ``circle``."""
-        lanes = self.limits.lanes
-        by_hub = profiles.selectExpr("struct(*) AS profile", "explode(hubs) AS hub")
-        wide = by_hub.where(F.size("profile.hubs") > self.limits.profile_hubs).selectExpr(
-            "profile AS one", "hub", f"explode(sequence(0, {lanes - 1})) AS lane"
-        )
-        others = by_hub.selectExpr("profile AS other", "hub", f"pmod(hash(profile.hubs), {lanes}) AS lane")
-        return (
-            wide.join(spread(others, "hub", "lane"), ["hub", "lane"])
-            .withColumn("circle", F.expr("sort_array(array_intersect(one.hubs, other.hubs))"))
-            .where("hub = get(circle, 0)")
-        )

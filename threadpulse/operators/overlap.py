@@ -2,7 +2,7 @@
 
 Both are co-membership in a group (see :meth:`SocialGraph.ties`), and a group of m people holds m * m pairs. A
 small group has a bounded member list: each member is sent that list, and counts who turns up how often. Larger
-groups are left to :mod:`threadpulse.operators.hubs`, which accounts for them exactly without pairing them up.
+groups are left to :mod:`threadpulse.operators.hubs`, which works on the sets of large groups that people are in.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def shared_group_counts(edges: DataFrame, group: str, name: str, limits: Limits
 
 
 class Overlaps:
-    """Exact overlap questions about the known people of a graph, at a cost that large groups do not square."""
+    """Exact overlap questions about the known people of a graph."""
 
     def __init__(self, graph: SocialGraph, limits: Limits = Limits()):
         self.graph = graph.materialized()
@@ -96,7 +96,7 @@ class Overlaps:
             interests = materialize(lookup(interests, self.graph.people, "person_id", "semi"))
         offers = self._small_group_offers(interests)
         if self.hubs:
-            offers = union([offers, self._single_offers(self.hubs.circle_heads(k, interests))])
+            offers = union([offers, self._single_offers(self.hubs.heads(k, interests))])
         pairs = self._count(offers).where("NOT listed").select(*PAIR, "n_forums", "n_friends")
         return pairs if interests is None else self._reachable(pairs, interests)
 
