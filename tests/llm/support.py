@@ -34,7 +34,7 @@ ODD_ROWS = [
     (9004, prose("repeated row")),
     (9005, prose("first text of an id")),
     (9005, prose("second text of an id")),
-    (-(2**63), "İSTANBUL ΟΔΟΣ e\u0301 \u0301x ǅ 漢字 👩‍👩‍👧 \x00 \x1c\x85 it's  <|endoftext|>a <|startoftext|>\r\n \n\nb "),
+    (-(2**63), "İS ΟΔΟΣ e\u0301 \u0301x ǅ 漢字 👩‍👩‍👧 \x00 \x1c\x85 it's  <|endoftext|>a <|startoftext|>\r\n \n\nb "),
     (2**63 - 1, prose("very long", 60_000)),
     (9006, "x" * 30_000),
 ]
@@ -42,7 +42,7 @@ ODD_ROWS = [
 
 def documents(spark, rows, partitions: int = 3):
     """A table of documents from ``(doc_id, text)`` or ``(doc_id, text, lang, source)``."""
-    full = [(*(*row, None, None)[:4], row[1] and len(row[1]) or None) for row in rows]
+    full = [(*(*row, None, None)[:4], len(row[1]) if row[1] else None) for row in rows]
     return literal_table(spark, full, SCHEMA).repartition(partitions)
 
 

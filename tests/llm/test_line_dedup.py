@@ -51,7 +51,8 @@ def test_bitmaps_leave_out_the_words_in_which_every_line_stays(spark):
     lines = ["short"] * 200
     lines[0] = lines[130] = lines[191] = FOOTER
     rows = [(0, "\n".join(lines)), *((number, FOOTER) for number in range(1, 5))]
-    found = {row.doc_id: (row.n_lines, row.n_dropped, row.keep) for row in keep_bitmaps(documents(spark, rows)).collect()}
+    bitmaps = keep_bitmaps(documents(spark, rows)).collect()
+    found = {row.doc_id: (row.n_lines, row.n_dropped, row.keep) for row in bitmaps}
     assert found[0] == (200, 3, {0: ~1, 2: 2**63 - 1 - 4})
     assert found[4] == (1, 0, {})
 

@@ -97,7 +97,7 @@ def test_classes_are_those_of_comparing_all_pairs(spark, similarity):
     rng.shuffle(texts)
     rows = [(number, " ".join(text)) for number, text in enumerate(texts)]
     weighted = [shingles(text) for _, text in rows]
-    links = [(a, b) for a, b in combinations(range(len(rows)), 2) if by_definition(weighted[a], weighted[b]) > 0.7999999]
+    links = [(a, b) for (a, x), (b, y) in combinations(enumerate(weighted), 2) if by_definition(x, y) > 0.7999999]
     expected = [(n, min(group), len(group), n == min(group)) for n, group in closure(range(len(rows)), links).items()]
     assert 20 < sum(row[3] for row in expected) < 150
     assert_rows(near_duplicate_classes(documents(spark, rows), similarity), expected)
@@ -105,7 +105,7 @@ def test_classes_are_those_of_comparing_all_pairs(spark, similarity):
 
 @pytest.fixture
 def compared(monkeypatch) -> list[int]:
-    """The number of pairs that each round verifies."""
+    """The number of pairs that each pass verifies."""
     compared, verify = [], near_duplicates._links
 
     def counting(pairs, *rest):

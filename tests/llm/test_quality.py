@@ -31,9 +31,11 @@ def test_held_out_accuracy(spark, sample_folder, max_examples):
 def test_a_doubtful_document_follows_its_site_as_far_as_the_site_is_known(spark):
     rng = random.Random(11)
     rates = {(f"host {number}", "/"): rng.betavariate(2, 2) for number in range(60)}
-    rates |= {("good", "/"): 0.95, ("good", "/spam"): 0.05, ("bad", "/"): 0.05, ("bad", "/more"): 0.05, (None, None): 0.9}
+    rates |= {("good", "/"): 0.95, ("good", "/spam"): 0.05, ("bad", "/"): 0.05, ("bad", "/more"): 0.05}
+    rates[None, None] = 0.9
     rows = [(*site, 9.0 if rng.random() < rate else -9.0) for site, rate in rates.items() for _ in range(80)]
-    rows += [("sparse", "/", -9.0), *((*site, 0.0) for site in [*rates, ("sparse", "/"), ("new", "/"), ("bad", "/new")])]
+    rows += [(*site, 0.0) for site in [*rates, ("sparse", "/"), ("new", "/"), ("bad", "/new")]]
+    rows.append(("sparse", "/", -9.0))
     doubtful = {(row.host, row.path): row.quality for row in pooled(spark, rows) if row.log_odds == 0}
     assert min(doubtful["good", "/"], doubtful[None, None]) > 0.8
     assert max(doubtful["good", "/spam"], doubtful["bad", "/"], doubtful["bad", "/new"]) < 0.2
@@ -53,7 +55,8 @@ def test_the_pull_toward_the_prior_is_learned_from_the_spread_of_sites(spark):
 def test_odd_documents_and_labels(spark):
     good = [(number, prose(number), "en", None if number % 2 else "site") for number in range(40)]
     junk = [(number, "### ".join(words(number, 90)), None, "site") for number in range(40, 60)]
-    known = [*((row[0], 1) for row in good[5:]), *((row[0], 0) for row in junk[5:]), (None, 0), (1, None), (7, 1), (7, 0)]
+    known = [*((row[0], 1) for row in good[5:]), *((row[0], 0) for row in junk[5:])]
+    known += [(None, 0), (1, None), (7, 1), (7, 0)]
     odd = [(9005, junk[0][1]), (None, junk[0][1]), *ODD_ROWS[:10]]
     given = with_clashes(documents(spark, good + junk + odd))
     kept = remove_low_quality(given, with_clashes(labels(spark, known)))

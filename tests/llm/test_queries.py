@@ -45,7 +45,7 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, empty_corpus, qu
 
 
 @pytest.mark.parametrize("query", [queries.url_verdicts, queries.deduplicated_lines, queries.contamination])
-def test_operators_of_built_in_expressions_run_no_python_and_no_product(spark, sample_folder, monkeypatch, capsys, query):
+def test_built_in_operators_run_no_python_and_no_product(spark, sample_folder, monkeypatch, capsys, query):
     frame = type(spark.range(0))
     write = frame.write.fget
     monkeypatch.setattr(frame, "write", property(lambda rows: rows.explain() or write(rows)))

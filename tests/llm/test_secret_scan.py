@@ -27,8 +27,8 @@ def known_spans(text: str) -> list[tuple]:
 
 def test_known_forms_are_found_as_by_their_patterns(spark):
     rng = random.Random(7)
-    parts = ["Token", "API_KEY", "apikey", "to\u212aen", "\u017fecret", "passwd", "=", ": ", " = '", '":"', "\t", "😀", " "]
-    parts += ["AKIA", "A1" * 6, "B" * 11, "0f" * 16, "e" * 31, "1234567", "secret=", "secret="]
+    parts = ["Token", "API_KEY", "apikey", "to\u212aen", "\u017fecret", "passwd", "=", ": ", " = '", '":"']
+    parts += ["\t", "😀", " ", "AKIA", "A1" * 6, "B" * 11, "0f" * 16, "e" * 31, "1234567", "secret=", "secret="]
     rows = [(number, "".join(rng.choices(parts, k=12))) for number in range(600)]
     rows += [(700, f"{prose('long', 40_000)} token = \"{'ab' * 20}\""), *ODD_ROWS]
     found = find_secrets(with_clashes(documents(spark, rows))).collect()
@@ -76,6 +76,6 @@ def test_bare_keys_are_reported_and_names_are_not(spark):
         plain = [word for word in words(number, 30) if word.isascii()][:5]
         rows.append((number, rng.choice(["".join(plain), "_".join(plain).upper(), "".join(map(str.title, plain))])))
     spans = {row.doc_id: row.spans for row in find_secrets(documents(spark, rows)).collect()}
-    whole = [any(keys[number] in rows[number][1][span.start : span.end] for span in spans[number]) for number in range(400)]
+    whole = [any(keys[n] in text[span.start : span.end] for span in spans[n]) for n, text in rows[:400]]
     assert np.mean(whole) > 0.85 and np.mean([bool(spans[number]) for number in range(400)]) > 0.92
     assert np.mean([bool(spans[number]) for number in range(400, 800)]) < 0.02

@@ -75,7 +75,8 @@ def test_held_out_accuracy_from_spelling_and_from_the_record_of_a_domain(spark):
         kind, name = rng.choice(["plain", "plain", "generated", "tracking"]), rng.choice(domains)
         host = f"{rng.getrandbits(48):x}.{name}" if kind == "generated" else f"www.{name}"
         query = "&".join(f"{word}=1" for word in words(number, 5 if kind == "tracking" else rng.randint(0, 1)))
-        return number, f"https://{host}.test/{'/'.join(words(-number, 2))}?{query}", kind != "plain" or name in domains[:15]
+        url = f"https://{host}.test/{'/'.join(words(-number, 2))}?{query}"
+        return number, url, kind != "plain" or name in domains[:15]
 
     rows = literal_table(spark, map(example, range(5000)), "page_id bigint, url string, blocked boolean")
     model = UrlModel.fit(rows.where("page_id >= 1000"), max_examples=1500)

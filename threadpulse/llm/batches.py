@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from importlib import resources
@@ -27,6 +28,7 @@ Columns = Mapping[str, Any]
 
 _LIBRARY = __name__.partition(".")[0]
 _supplied_applications: set[str] = set()
+_supply_lock = threading.Lock()
 
 
 def _source_files(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
@@ -40,16 +42,17 @@ def _source_files(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in Python workers, whether or not it is installed on the executors."""
     context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _source_files(resources.files(_LIBRARY), _LIBRARY):
-            archive.writestr(name, source)
-    file = application_folder(spark) / f"{_LIBRARY}-workers.zip"
-    file.write_bytes(content.getvalue())
-    context.addPyFile(file.path)
-    _supplied_applications.add(context.applicationId)
+    with _supply_lock:
+        if context.applicationId in _supplied_applications:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, source in _source_files(resources.files(_LIBRARY), _LIBRARY):
+                archive.writestr(name, source)
+        file = application_folder(spark) / f"{_LIBRARY}-workers.zip"
+        file.write_bytes(content.getvalue())
+        context.addPyFile(file.path)
+        _supplied_applications.add(context.applicationId)
 
 
 def _arrow_schema(schema: str) -> pa.Schema:

@@ -35,7 +35,7 @@ def log_odds(trees: Sequence[Split | float]) -> Column:
 class Booster:
     """Newton boosting of the logistic loss, with splits searched on histograms over quantiles."""
 
-    rounds: int = 40
+    n_trees: int = 40
     depth: int = 4
     learning_rate: float = 0.3
     ridge: float = 1.0
@@ -64,7 +64,7 @@ class Booster:
             return Split(names[feature], threshold, low, high)
 
         trees = []
-        for _ in range(self.rounds):
+        for _ in range(self.n_trees):
             p = (1 + np.tanh(margin / 2)) / 2
             trees.append(grow(np.arange(len(labels)), self.depth, labels - p, p * (1 - p)))
         return trees

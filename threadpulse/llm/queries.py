@@ -14,11 +14,16 @@ from threadpulse.llm.secret_scan import PATTERNS, find_secrets
 from threadpulse.llm.token_counts import count_tokens
 from threadpulse.llm.tokenizing import tokenizer_path
 from threadpulse.llm.url_filter import filter_urls
+from threadpulse.storage.location import Location
 
 SEQUENCE_TOKENS = 2048
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 
+# A file of up to this size may be one row group. So much of it is worth a task of its own.
+SMALL_FILE_BYTES = 128 << 20
+BYTES_PER_TASK = 1 << 20
+
 # The crawl's policy, by host and path.
 URL_RULES = {
     "com/": "allow",
@@ -33,6 +38,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``documents``. A single small file, which would occupy a single core, is dealt out to all."""
+    documents, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    table = Location(spark, folder) / "documents.parquet"
+    if table.is_folder() or table.size() > SMALL_FILE_BYTES:
+        return documents
+    tasks = min(cores, table.size() // BYTES_PER_TASK)
+    return documents.repartition(tasks) if tasks > 1 else documents
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page. Boosted trees carry the policy over to the URLs that no rule fits."""
     return filter_urls(read_table(spark, folder, "pages"), URL_RULES)
@@ -40,19 +55,19 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for one training sequence."""
-    counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_path(COUNTING_TOKENIZER))
+    counts = count_tokens(read_documents(spark, folder), tokenizer_path(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
 def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document resembles those labelled as good and not toxic; lower is closer."""
     target = read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
-    return cross_entropy_difference(read_table(spark, folder, "documents"), target)
+    return cross_entropy_difference(read_documents(spark, folder), target)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one to keep."""
-    return near_duplicate_classes(read_table(spark, folder, "documents"))
+    return near_duplicate_classes(read_documents(spark, folder))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +79,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_secrets(read_table(spark, folder, "documents")).select(
+    return find_secrets(read_documents(spark, folder)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
@@ -86,12 +101,12 @@ def pack_documents(documents: DataFrame) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into as few training sequences as best-two-fit finds."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    return pack_documents(read_documents(spark, folder))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's lines, how many of them go as boilerplate, and a digest of the text that stays."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    documents = read_documents(spark, folder).select("doc_id", "text")
     return line_dedup.apply_bitmaps(documents, line_dedup.keep_bitmaps(documents)).selectExpr(
         "row.doc_id",
         "bigint(size(split(coalesce(row.text, ''), '\\n'))) AS n_lines",
@@ -102,10 +117,10 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and where."""
-    return flag_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return flag_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep each document. Its source stands for its host, and its language for its part of that site."""
-    verdicts = classify_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    verdicts = classify_quality(read_documents(spark, folder), read_table(spark, folder, "labels"))
     return verdicts.drop("text_hash")
