@@ -13,7 +13,7 @@ from threadpulse.llm.decontamination import remove_contaminated
 from threadpulse.llm.line_dedup import remove_repeated_lines
 from threadpulse.llm.near_duplicates import remove_near_duplicates
 from threadpulse.llm.quality import remove_low_quality
-from threadpulse.llm.queries import pack_documents, read_table
+from threadpulse.llm.queries import pack_documents, read_documents, read_table
 from threadpulse.storage.scratch import scratch_folder, scratch_scope
 
 
@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of a folder. A stage's working tables go when it ends."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     results = scratch_folder(spark)
     for name, stage in STAGES:
         with scratch_scope(spark):
