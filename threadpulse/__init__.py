@@ -3,7 +3,7 @@
 The layers, from the bottom up:
 
 * ``functions``  column expressions: field parsers, time grids, text measures
-* ``storage``    scratch tables, versioned tables and append-once logs on any Hadoop file system
+* ``storage``    scratch tables, versioned tables, append-once logs and keyed state on any Hadoop file system
 * ``operators``  ``DataFrame`` to ``DataFrame`` transformations
 * ``sources``    typed tables, text files and topics
 * ``jobs``       batch jobs that write tables
