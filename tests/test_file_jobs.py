@@ -215,7 +215,8 @@ def test_a_broker_gets_the_stand_ins_records_and_their_times_survive_its_own_clo
     (records,), stand_in = received, publishing.sent_records(spark, tmp_path / "stand-in")
     assert sorted(records.collect()) == sorted(stand_in.select(*records.columns).collect())
     restamped = stand_in.withColumn("timestamp", F.current_timestamp())
-    assert_rows(topics.from_kafka(restamped), topics.from_kafka(stand_in.withColumn("headers", F.slice("headers", 1, 0))))
+    without_headers = stand_in.withColumn("headers", F.slice("headers", 1, 0))
+    assert_rows(topics.from_kafka(restamped), topics.from_kafka(without_headers))
 
 
 def test_replayed_history_reads_back_whole_in_order_and_on_time(spark, odd_folder):

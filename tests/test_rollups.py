@@ -34,7 +34,8 @@ def test_a_run_of_active_ticks_ends_only_if_a_tick_is_missed(table):
 def test_the_busiest_posts_count_neither_end_of_the_window(table):
     log = table("post_id ts", (3, 0), (3, 0), (3, 10), (3, 10), (3, 9), (2, 1), (2, 9), (1, 5), (4, 11))
     found = activity.top_active_posts(log, Schedule(10, 30, 10), k=2, window=10)
-    assert_rows(found.select("report_ts", "rank_no", "post_id", "n_recent"), [(10, 1, 2, 2), (10, 2, 1, 1), (20, 1, 4, 1)])
+    expected = [(10, 1, 2, 2), (10, 2, 1, 1), (20, 1, 4, 1)]
+    assert_rows(found.select("report_ts", "rank_no", "post_id", "n_recent"), expected)
 
 
 def test_shapes_of_whole_threads_and_groups_of_broken_ones(spark):
@@ -42,7 +43,8 @@ def test_shapes_of_whole_threads_and_groups_of_broken_ones(spark):
     broken = [(20, 1, 404, None), (19, 2, None, 20), (30, 1, None, 31), (31, 1, None, 30), (29, 2, None, 31)]
     found = resolve(spark, [(9, 0)], [*tree, *broken, (40, 1, None, 40), (50, 0, None, 3)])
     assert_rows(threads.thread_shapes(found), [(9, 6, 3, 3, 4, 3)])
-    assert_rows(threads.orphan_threads(found), [(19, 2, 1, False), (29, 3, 1, True), (40, 1, 1, True), (50, 1, 1, False)])
+    groups = [(19, 2, 1, False), (29, 3, 1, True), (40, 1, 1, True), (50, 1, 1, False)]
+    assert_rows(threads.orphan_threads(found), groups)
 
 
 def test_forum_days_end_at_midnight_and_know_their_members(table):
@@ -58,7 +60,8 @@ def test_forum_days_end_at_midnight_and_know_their_members(table):
 def test_unknown_places_keep_their_counts(table):
     posts, comments = table("place_id person_id", (1, 7), (404, 7)), table("place_id person_id", (1, 7), (1, 8))
     places = table("place_id place_name place_type", (1, "Here", "city"), (2, "Silent", "city"))
-    assert_rows(rollups.place_activity(posts, comments, places), [(1, "Here", "city", 1, 2, 2), (404, None, None, 1, 0, 1)])
+    expected = [(1, "Here", "city", 1, 2, 2), (404, None, None, 1, 0, 1)]
+    assert_rows(rollups.place_activity(posts, comments, places), expected)
 
 
 def test_a_tag_counts_once_per_post_and_ties_go_to_the_smaller(table):
@@ -87,7 +90,8 @@ def test_a_candidate_of_two_forums_counts_once_per_report(table):
     people, members = table("person_id", (1,)), table("forum_id person_id", (5, 1), (5, 2), (5, 3), (6, 3), (6, 4))
     graph = SocialGraph(people, members, table("person_id friend_id", (1, 2), (4, 1)))
     forums = table("report_ts person_id forum_id", (10, 1, 5), (10, 1, 6), (650, 1, 5), (660, 1, None))
-    assert_rows(follow.follow_candidates(forums, graph, people, Schedule(10, 900, 10)), [(1, 3, 10, 650, 2), (1, 4, 10, 10, 1)])
+    found = follow.follow_candidates(forums, graph, people, Schedule(10, 900, 10))
+    assert_rows(found, [(1, 3, 10, 650, 2), (1, 4, 10, 10, 1)])
 
 
 def test_suggestions_are_removed_at_the_next_report_but_not_after_the_last(table):

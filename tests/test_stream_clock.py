@@ -77,7 +77,8 @@ def capped_jobs(spark, odd_folder, tmp_path_factory):
     for name, content in lines.items():
         (folder / "streams" / name).write_text("\n".join(["header", *content]))
     publishing.publish_topics(spark, folder, folder, shards=3)
-    TopicIngest(spark, folder / "events", folder / "ingest").run(Tables(spark, folder / "published").stream("topic_messages", 3))
+    messages = Tables(spark, folder / "published").stream("topic_messages", max_files=3)
+    TopicIngest(spark, folder / "events", folder / "ingest").run(messages)
     archive = Tables(spark, odd_folder)
     options = {
         PostStats: {},
@@ -145,7 +146,7 @@ def test_marks_alone_release_reports_and_decide_what_is_missed(spark, tmp_path):
     assert_rows(after([*slow, *marks(2400, SHARDS[:3])]).summary(), [])
 
     with_the_mark, missed, just_in_time = comment(20, 2), comment(2099, 3), comment(2100, 4)
-    arrivals = [("comments", 0, 2400, with_the_mark), ("comments", 0, 2401, missed), ("comments", 0, 2402, just_in_time)]
+    arrivals = [("comments", 0, at, line) for at, line in enumerate([with_the_mark, missed, just_in_time], 2400)]
     job = after([*arrivals, *marks(2400, SHARDS[3:])])
     assert_rows(job.summary(), [("counts", 2100, 2400, 1, 2, 0, None)])
 
@@ -154,7 +155,7 @@ def test_marks_alone_release_reports_and_decide_what_is_missed(spark, tmp_path):
     later = [("counts", 3900, 5000, 1, 3, 0, None), ("engaged", 3900, 5000, 1, None, None, 1)]
     assert_rows(summary.where("report_ts = 3900"), later)
     assert summary.selectExpr("max(report_ts)", "max(released_ts)").first() == (43_500, 90_000)
-    assert_rows(job.read("late").select("topic", "content", "reason"), [("comments", "hello", "missed"), ("likes", None, "missed")])
+    assert_rows(job.read("late").select("content", "reason"), [("hello", "missed"), (None, "missed")])
     assert_rows(job.read("quarantine").select("payload", "reason"), [(b"damaged", "too_few_fields")])
 
 

@@ -13,7 +13,6 @@ from tests.support import Crash, add_file, add_rows, assert_rows, bag, duck
 from threadpulse.functions.time import is_late
 from threadpulse.plans import activity_sql, anomaly_sql, follow_sql, threads_sql, topics_sql, traffic_sql
 from threadpulse.plans.activity import provisional_post_stats
-from threadpulse.sources import topics
 from threadpulse.sources.tables import EVENT_TABLES, Tables
 from threadpulse.storage.location import Location
 from threadpulse.streaming import settled

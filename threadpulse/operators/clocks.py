@@ -6,7 +6,7 @@ traffic, so no operator scans a whole shard in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.operators.relational import max_before, number_rows, union
@@ -71,8 +71,9 @@ def joint_frontier(marks: DataFrame, shards: DataFrame) -> DataFrame:
 
 
 def overtaken(events: DataFrame, steps: DataFrame, allowance: int) -> DataFrame:
-    """The distinct ``arrived_at`` and ``ts`` of the events that came after the frontier had passed ``ts + allowance``."""
-    instants = union([events.select("arrived_at", "ts").distinct(), steps.withColumnRenamed("reached_at", "arrived_at")])
+    """Each ``arrived_at`` and ``ts`` of events that came after the frontier had passed ``ts + allowance``."""
+    arrivals = events.select("arrived_at", "ts").distinct()
+    instants = union([arrivals, steps.withColumnRenamed("reached_at", "arrived_at")])
     seen = max_before(instants, "passed", F.col("frontier_ts"), keys=[], order=F.unix_micros("arrived_at"))
     return seen.where(F.col("passed") > F.col("ts") + allowance).select("arrived_at", "ts")
 

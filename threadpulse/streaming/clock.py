@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from threadpulse.functions.time import DISTANT_FUTURE, DISTANT_PAST, created_ts, is_late, tick_grid
 from threadpulse.operators.relational import union
 from threadpulse.storage.location import Location
+from threadpulse.storage.scratch import literal_table
 
 # A stream's name and the number of one of its shards, or None if the stream has no shards.
 Shard = tuple[str, int | None]
@@ -25,7 +26,7 @@ class Clock:
     """Progress after a micro-batch.
 
     It holds each shard's newest arrival and mark, the earliest post, the newest event, the tick before which events
-    are settled, and how many steps and events there have been.
+    are settled, how many steps and events there have been, and how many events this micro-batch had at hand.
     """
 
     arrivals: Mapping[Shard, int] = field(default_factory=dict)
@@ -111,10 +112,10 @@ def summarize(arrivals: DataFrame, stream: str) -> list[Row]:
     )
 
 
-def survey_files(tables: Sequence[Location], known: DataFrame) -> DataFrame:
+def with_new_files(tables: Sequence[Location], known: DataFrame) -> DataFrame:
     """Add the other files of ``tables`` to ``known``, each ``file`` with the time of its earliest on-time event.
 
-    That ``unread_ts`` is null for a file that holds nothing back. Each file is surveyed once, in two columns.
+    That time is the least ``unread_ts`` among a file's rows. Each file is opened once, in two columns.
     """
     spark = known.sparkSession
     listing = spark.read.load([table.path for table in tables], "binaryFile", recursiveFileLookup=True)
@@ -122,7 +123,6 @@ def survey_files(tables: Sequence[Location], known: DataFrame) -> DataFrame:
     if not new:
         return known
     times = spark.read.schema("created_at timestamp, arrived_at timestamp").parquet(*(row.path for row in new))
-    earliest = times.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.min(F.when(~is_late(), created_ts())).alias("unread_ts")
-    )
-    return union([known, earliest])
+    by_file = times.where(~is_late()).groupBy(F.col("_metadata.file_path").alias("file"))
+    listed = literal_table(spark, [(row.file, DISTANT_FUTURE) for row in new], "file string, unread_ts bigint")
+    return union([known, listed, by_file.agg(F.min(created_ts()).alias("unread_ts"))])

@@ -33,7 +33,7 @@ from threadpulse.storage.location import Location, PathLike, observed
 from threadpulse.storage.scratch import materialize, scratch_scope
 from threadpulse.storage.state import PAGE_ROWS, State, StateLog
 from threadpulse.storage.tables import BatchLog
-from threadpulse.streaming.clock import Clock, summarize, survey_files
+from threadpulse.streaming.clock import Clock, summarize, with_new_files
 
 END_OF_INPUT = "end"
 CLOCK_FILE = "_clock.json"
@@ -240,7 +240,7 @@ class SettledStream(ABC):
     def _has_marks(self) -> bool:
         return self.tables.location("marks").exists()
 
-    def _earliest_unread(self, arrivals: Location, number: int, survey: bool) -> int:
+    def _earliest_unread(self, arrivals: Location, number: int, look_for_new: bool) -> int:
         """Note which files have been read, and return the time of the earliest event in the others.
 
         There can be others if a limit holds files back, or if marks were listed a moment after the events.
@@ -249,8 +249,8 @@ class SettledStream(ABC):
         if number:
             files = union([files, (self._arrivals.batch(number - 1) / "files").read_table()])
         files = files.groupBy("file").agg(F.expr("IF(any(unread_ts IS NULL), NULL, min(unread_ts)) AS unread_ts"))
-        if survey:
-            files = survey_files([self.tables.location(EVENT_TABLES[name]) for name in self.inputs], files)
+        if look_for_new:
+            files = with_new_files([self.tables.location(EVENT_TABLES[name]) for name in self.inputs], files)
         files, seen = observed(files, unread_ts=F.coalesce(F.min("unread_ts"), F.lit(DISTANT_FUTURE)))
         (arrivals / "files").write_table(files)
         return seen.get["unread_ts"]
