@@ -1,12 +1,13 @@
 """Classes of near-duplicate documents: ProbMinHash, banding, exact verification and connected components.
 
-Two texts are linked if they share a band of their signatures and their exact similarity reaches the threshold. The
-classes are those that all such links would give, but the pairs of a bucket are not listed:
-
-* Equal texts become one node before any bucket is formed.
-* In each round, a few pivots of a bucket are compared with its members in other classes, and then leave the bucket.
-  A bucket is done when all that is left of it is one class. A group of near copies thus takes one link per member.
-* Texts that share a bucket only through boilerplate are ruled out together, by a bound that is exact.
+Two texts are linked if their exact similarity reaches the threshold. No link between texts that share a band of their
+signatures is lost, but the pairs of a bucket are never listed:
+
+1. Equal texts become one node before any bucket is formed.
+2. Every member of a bucket is compared with one pivot. That settles most buckets, at one link per member.
+3. The nodes of the other buckets are regrouped by their rarest shingles (prefix filtering), which is exact, and which
+   parts texts that only share boilerplate. In each pass a few pivots of such a group are compared with its members
+   in other classes, and then leave it, until what is left of every group is one class.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.llm.arrays import lists, matrix_rows
@@ -29,8 +31,8 @@ from threadpulse.llm.words import count_shingles, split_words
 from threadpulse.operators.relational import lookup, prefilter, top_k, union
 from threadpulse.storage.scratch import materialize, materialize_measuring
 
-# Each round takes so many times the pivots of the round before it.
-PIVOT_GROWTH = 8
+# The pivots per group in successive passes. The last number, up to which Spark ranks before it shuffles, repeats.
+PIVOTS = (2, 64, 1000)
 
 # Allowance for rounding, so that a similarity exactly at the threshold counts.
 TOLERANCE = 1e-9
@@ -54,6 +56,10 @@ def _digest() -> Column:
     return F.unhex(F.md5(whole_text())).alias("digest")
 
 
+def _has_several_classes() -> Column:
+    return F.expr("min(component) < max(component) AS mixed")
+
+
 def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     shingles = count_shingles(split_words(batch["text"]), similarity.shingle_words)
     buckets = band_hashes(signatures(shingles, similarity.bands * similarity.band_size), similarity.bands)
@@ -76,10 +82,11 @@ def _verify(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
         yield {side: batch[side].filter(linked) for side in ("left", "right")}
 
 
-def _links(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+def _links(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    pairs = pairs.distinct()
     for side in ("left", "right"):
         pairs = lookup(pairs, profiles.toDF(side, f"{side}_shingles", f"{side}_counts"), side)
-    return materialize(map_batches(pairs, partial(_verify, threshold), "left bigint, right bigint"))
+    return map_batches(pairs, partial(_verify, similarity.threshold), "left bigint, right bigint")
 
 
 def _profiles(documents: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -90,45 +97,71 @@ def _profiles(documents: DataFrame, nodes: DataFrame, members: DataFrame, simila
     return materialize(map_texts(texts.join(wanted, "digest"), partial(_shingle, similarity), schema))
 
 
-def _undecided(members: DataFrame, max_slack: float) -> tuple[DataFrame, int]:
-    """The members of buckets that still hold several classes, each bucket's ``largest`` class, and their number."""
-    buckets = (
-        members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("size"), F.min("slack").alias("slack"))
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("classes"),
-            F.min("slack").alias("least_slack"),
-            F.max(F.struct("size", "component"))["component"].alias("largest"),
-        )
-        .where("classes > 1")
-    )
-    hopeful = lookup(members, buckets, "bucket", "inner").where(F.expr("slack + least_slack") <= max_slack)
-    remaining, measured = materialize_measuring(hopeful.drop("classes", "least_slack"), count=F.count("*"))
-    return remaining, measured["count"]
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    return lookup(members.drop("component"), labels, "node").withColumn("component", F.coalesce("component", "node"))
 
 
-def _slack(profiles: DataFrame, members: DataFrame) -> DataFrame:
-    """For each node among ``members``, the weight of its shingles that no other class has, over that of the rest.
+def _prefixes(profiles: DataFrame, nodes: DataFrame, max_slack: float) -> DataFrame:
+    """For each of the ``nodes``, every ``shingle`` that could be the rarest that it shares with a linked other class.
 
-    The similarity of nodes from two classes is at most ``1 / (1 + slack + other slack)``. Slack can only grow as
-    classes merge and members leave, so one measurement serves all later rounds.
+    A node's *slack* toward another is the weight of its shingles that the other lacks, over that of the rest. Their
+    similarity is at most ``1 / (1 + slack + other slack)``. If a shingle is the rarest shared, the weight ``lost`` to
+    rarer ones gives a least ``slack``, and at most ``rest`` of the node's ``size`` shingles are shared.
     """
-    weights = (
-        profiles.join(members.select("node", "component").distinct(), "node")
-        .select("node", "component", F.inline(F.arrays_zip("shingles", "counts")))
-        .withColumnRenamed("shingles", "shingle")
+    weights = profiles.join(nodes, "node").select(
+        "node",
+        "component",
+        F.size("shingles").alias("size"),
+        F.inline(F.arrays_zip("shingles", "counts")).alias("shingle", "weight"),
     )
-    shared = weights.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared")).where("shared")
+    shared = weights.groupBy("shingle").agg(F.count("*").alias("holders"), _has_several_classes()).where("mixed")
+    rarer = Window.partitionBy("node").orderBy("holders", "shingle").rowsBetween(Window.unboundedPreceding, 0)
     return (
         lookup(weights, shared, "shingle")
-        .groupBy("node")
-        .agg(F.expr("sum(counts) / sum(counts) FILTER (WHERE shared) - 1 AS slack"))
+        .withColumn("lost", F.sum("weight").over(rarer) - F.col("weight"))
+        .withColumn("rest", F.col("size") + 1 - F.count("*").over(rarer))
+        .withColumn("total", F.sum("weight").over(Window.partitionBy("node")))
+        .withColumn("slack", F.expr("lost / (total - lost)"))
+        .where(F.col("mixed") & (F.col("slack") <= max_slack))
+        .drop("weight", "holders", "mixed")
     )
 
 
-def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    return lookup(members.drop("component"), labels, "node").withColumn("component", F.coalesce("component", "node"))
+def _undecided(members: DataFrame, max_slack: float) -> tuple[DataFrame, int]:
+    """The members that may still link two classes of their group, whether each is an ``outsider`` to the group's
+    largest class, and the number of outsiders."""
+    groups = (
+        members.groupBy("shingle", "component")
+        .agg(F.count("*").alias("n"), *map(F.expr, ("min(slack) slack", "min(size) size", "max(total - size) repeats")))
+        .groupBy("shingle")
+        .agg(
+            _has_several_classes(),
+            F.expr("max(struct(n, component)).component AS largest"),
+            F.expr("struct(min(slack) AS slack, min(size) AS size, max(repeats) AS repeats) AS best"),
+        )
+        .where("mixed")
+    )
+    hopeful = (
+        lookup(members, groups, "shingle", "inner")
+        .where(F.expr("slack + greatest(best.slack, (best.size - rest) / (rest + best.repeats))") <= max_slack)
+        .select(*members.columns, F.expr("component <> largest AS outsider"))
+    )
+    remaining, measured = materialize_measuring(hopeful, outsiders=F.count_if("outsider"))
+    return remaining, measured["outsiders"]
+
+
+def _pivot_pairs(members: DataFrame, pivots: DataFrame, max_slack: float) -> DataFrame:
+    """Each pivot with the members of other classes that the bound allows. The largest class never meets itself."""
+    asking = pivots.selectExpr("shingle", "struct(*) AS pivot", "explode(array_distinct(array(true, NOT outsider)))")
+
+    def slack(side: str) -> str:
+        return f"{side}total / ({side}total - {side}lost - {side}rest + least(rest, pivot.rest)) - 1"
+
+    return (
+        lookup(members, asking.toDF("shingle", "pivot", "outsider"), ["shingle", "outsider"], "inner")
+        .where(F.expr("component <> pivot.component") & (F.expr(f"{slack('')} + {slack('pivot.')}") <= max_slack))
+        .selectExpr("least(node, pivot.node) AS left", "greatest(node, pivot.node) AS right")
+    )
 
 
 def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -139,28 +172,19 @@ def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity)
     members = materialize(lookup(prefilter(members, shared, "bucket"), shared, "bucket", "inner"))
     profiles = _profiles(documents, nodes, members, similarity)
     members = members.where("node <> pivot")
-    links = [_links(members.selectExpr("pivot AS left", "node AS right").distinct(), profiles, similarity.threshold)]
-    labels = connected_components(links[0])
-
-    max_slack = 1 / (similarity.threshold - 2 * TOLERANCE) - 1
-    members, count = _undecided(_labelled(members.selectExpr("bucket", "node", "0D AS slack"), labels), max_slack)
-    if count:
-        slack = materialize(_slack(profiles, members).where(F.col("slack") <= max_slack))
-        members, count = _undecided(lookup(members.drop("slack", "largest"), slack, "node", "inner"), max_slack)
-    while count:
-        outsiders = members.where("component <> largest")
-        pivots = top_k(outsiders, ["bucket"], ["slack", "node"], PIVOT_GROWTH ** len(links))
-        pivots = pivots.selectExpr("bucket", "node AS pivot", "component AS pivot_class", "slack AS pivot_slack")
-        pairs = (
-            lookup(members, pivots, "bucket", "inner")
-            .where(F.expr("component <> pivot_class") & (F.expr("slack + pivot_slack") <= max_slack))
-            .selectExpr("least(node, pivot) AS left", "greatest(node, pivot) AS right")
-        )
-        links.append(_links(pairs.distinct(), profiles, similarity.threshold))
-        labels = connected_components(union(links))
-        rest = members.drop("largest").join(pivots.selectExpr("bucket", "pivot AS node"), ["bucket", "node"], "anti")
-        members, count = _undecided(_labelled(rest, labels), max_slack)
-    return labels
+    labels = connected_components(_links(members.selectExpr("pivot AS left", "node AS right"), profiles, similarity))
+
+    members, max_slack = _labelled(members, labels), 1 / (similarity.threshold - 2 * TOLERANCE) - 1
+    unsettled = lookup(members, members.groupBy("bucket").agg(_has_several_classes()).where("mixed"), "bucket", "semi")
+    members = materialize(_prefixes(profiles, unsettled.select("node", "component").distinct(), max_slack))
+    for n_pivots in chain(PIVOTS, repeat(PIVOTS[-1])):
+        members, n_outsiders = _undecided(members, max_slack)
+        if not n_outsiders:
+            return labels
+        pivots = top_k(members, ["shingle", "outsider"], ["slack", "node"], n_pivots)
+        links = _links(_pivot_pairs(members, pivots, max_slack), prefilter(profiles, members, "node"), similarity)
+        labels = connected_components(union([links, labels.selectExpr("node AS left", "component AS right")]))
+        members = _labelled(members.drop("outsider").join(pivots, ["shingle", "node"], "anti"), labels)
 
 
 def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
