@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.operators.relational import lookup, split_by_keys, union, without_keys
+from threadpulse.operators.relational import lookup, split_by_keys, spread, union, without_keys
 from threadpulse.storage.scratch import materialize
 
 KEY = ("doc_id", "text_hash")
 
+# The copies of one row are written out in pages of this size.
+COPIES_PER_PAGE = 100_000
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -43,6 +46,12 @@ def join_on_key(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return lookup(_joinable(rows), _joinable(facts).drop(*KEY), "key").drop("key")
 
 
+def one_row_per_copy(rows: DataFrame) -> DataFrame:
+    """Undo a grouping by key: each row comes ``copies`` times, numbered as ``copy`` from 1, from many tasks."""
+    pages = spread(rows.withColumn("page", F.expr(f"explode(sequence(1L, copies, {COPIES_PER_PAGE}))")), *KEY, "page")
+    return pages.withColumn("copy", F.expr(f"explode(sequence(page, least(copies, page + {COPIES_PER_PAGE - 1})))"))
+
+
 def with_facts(documents: DataFrame, facts: DataFrame) -> DataFrame:
     """Every document as the struct ``row``, beside the columns of its row in ``facts``, if it has one.
 

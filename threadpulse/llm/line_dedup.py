@@ -37,22 +37,23 @@ def _line_hashes(min_length: int) -> Column:
 
 
 def _occurrences(hashed: DataFrame) -> DataFrame:
-    lines = hashed.select(*KEY, F.posexplode("hashes").alias("position", "hash"))
-    return lines.where("hash IS NOT NULL").select("hash.*", *KEY, "position")
+    lines = hashed.select(*KEY, "serial", F.posexplode("hashes").alias("position", "hash"))
+    return lines.where("hash IS NOT NULL").select("hash.*", *KEY, "serial", "position")
 
 
 def _striped(hashed: DataFrame, n_lines: int) -> DataFrame:
-    """All occurrences with a ``stripe``, which is null unless their line is hot and then depends on the document.
+    """All occurrences with a ``stripe``, which is null unless their line is hot and then deals them out evenly.
 
     A line is hot if a probe suggests that it fills a quarter of a partition. That changes where it is handled and
     never what becomes of it.
     """
     partitions = shuffle_partitions(hashed.sparkSession)
-    probe = _occurrences(hashed.where(F.pmod(F.xxhash64(*KEY), F.lit(PROBE_EVERY)) == 0)).groupBy(*_HASH).count()
+    probe = _occurrences(hashed.where(F.pmod(F.hash("serial"), F.lit(PROBE_EVERY)) == 0)).groupBy(*_HASH).count()
     hot = probe.where(F.col("count") > max(n_lines / PROBE_EVERY / (4 * partitions), 1))
     hot = hot.orderBy(F.desc("count"), *_HASH).limit(4 * partitions)
-    stripe = F.when(F.isnotnull("count"), F.pmod(F.hash("doc_id"), F.lit(4 * partitions)))
-    return _occurrences(hashed).join(F.broadcast(hot), list(_HASH), "left").withColumn("stripe", stripe).drop("count")
+    stripe = F.when(F.isnotnull("count"), F.pmod(F.xxhash64("serial", "position"), F.lit(4 * partitions)))
+    marked = _occurrences(hashed).join(F.broadcast(hot), list(_HASH), "left")
+    return marked.withColumn("stripe", stripe).drop("count", "serial")
 
 
 def _dropped(occurrences: DataFrame, min_documents: int) -> DataFrame:
@@ -70,7 +71,7 @@ def _dropped(occurrences: DataFrame, min_documents: int) -> DataFrame:
     across_stripes = (
         repeated.where("stripe IS NOT NULL AND opens_document")
         .groupBy(*_HASH)
-        .agg(F.max("keeper").alias("hot_keeper"), F.count("*").alias("hot_documents"))
+        .agg(F.max("keeper").alias("hot_keeper"), F.count_distinct(F.struct("doc_id")).alias("hot_documents"))
     )
     return (
         repeated.join(F.broadcast(across_stripes), list(_HASH), "left")
@@ -89,7 +90,7 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 40, min_documents: int
     """
     hashed, measured = materialize_measuring(
         keyed_texts(documents)
-        .select(*KEY, _line_hashes(min_length).alias("hashes"))
+        .select(*KEY, _line_hashes(min_length).alias("hashes"), F.monotonically_increasing_id().alias("serial"))
         .withColumn("n_lines", F.size("hashes").cast("bigint")),
         n_lines=F.sum("n_lines"),
     )
@@ -103,7 +104,7 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 40, min_documents: int
             F.expr("map_from_entries(sort_array(collect_list(struct(word, ~bits)))) AS keep"),
         )
     )
-    return join_on_key(hashed.drop("hashes"), bitmaps).withColumns(
+    return join_on_key(hashed.drop("hashes", "serial"), bitmaps).withColumns(
         {"n_dropped": F.expr("coalesce(n_dropped, 0)"), "keep": F.expr("coalesce(keep, map())")}
     )
 

@@ -1,8 +1,9 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
 A target model is counted on chosen documents and a background model on all. They are matched: both are interpolated
-bigram models over one vocabulary, with the same weights on relative frequencies, so neither gains from its size. No
-count is pruned. A document is left out of both while it is scored, or it would mostly be found to resemble itself.
+bigram models over one vocabulary, with the same weights on relative frequencies, and no count is pruned. A document
+is left out of both while it is scored, or it would mostly be found to resemble itself. The background has seen more
+text, which shifts all scores up; they are for ranking, and their sign means little.
 
 The models are never gathered in one place. Each block of documents sends its distinct n-grams and their counts to
 shards; a shard sums them and answers every block with the totals. The most frequent n-gram thus costs one entry per

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from threadpulse.llm.arrays import lists, matrix_rows
 from threadpulse.llm.batches import Columns, carried, map_batches, map_texts
 from threadpulse.llm.components import connected_components
-from threadpulse.llm.documents import KEY, keyed_texts, whole_text, with_facts
+from threadpulse.llm.documents import KEY, keyed_texts, one_row_per_copy, whole_text, with_facts
 from threadpulse.llm.probminhash import band_hashes, probability_jaccard, signatures
 from threadpulse.llm.words import count_shingles, split_words
 from threadpulse.operators.relational import lookup, prefilter, top_k, union
@@ -208,15 +208,11 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     A text of fewer words than a shingle matches only the same words; null, empty and blank texts are one class. Rows
     that share an id are classed by their own texts. A null id comes after all others.
     """
-    return (
-        _classes(documents, similarity)
-        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
-        .select(
-            "doc_id",
-            F.col("first.doc_id").alias("class_id"),
-            "class_size",
-            ((F.struct(*KEY) == F.col("first")) & (F.col("copy") == 1)).alias("keep"),
-        )
+    return one_row_per_copy(_classes(documents, similarity)).select(
+        "doc_id",
+        F.col("first.doc_id").alias("class_id"),
+        "class_size",
+        ((F.struct(*KEY) == F.col("first")) & (F.col("copy") == 1)).alias("keep"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.llm.arrays import owners
 from threadpulse.llm.batches import Columns, carried, map_texts
-from threadpulse.llm.documents import KEY, keyed_texts
+from threadpulse.llm.documents import KEY, keyed_texts, one_row_per_copy
 from threadpulse.llm.tokenizing import broadcast_tokenizer, load_tokenizer
 from threadpulse.operators.relational import lookup, union
 from threadpulse.storage.scratch import materialize
@@ -89,12 +89,11 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, max_common: int = 50
             F.expr("sum(IF(pieces IS NULL, frequency, 0)) AS frequency"),
         )
     )
-    counted = subtotals.where("pre_token IS NULL").selectExpr(*document, "n_tokens", "frequency AS n_rows")
+    counted = subtotals.where("pre_token IS NULL").selectExpr(*document, "n_tokens", "frequency AS copies")
     pending = lookup(subtotals.where("pre_token IS NOT NULL"), rare, "pre_token", "inner")
-    return (
+    totals = (
         union([counted, pending.selectExpr(*document, "frequency * pieces AS n_tokens")])
         .groupBy(*document)
-        .agg(F.expr("sum(n_tokens) DIV sum(n_rows) AS n_tokens"), F.expr("sum(n_rows) AS n_rows"))
-        .withColumn("copy", F.expr("explode(sequence(1, n_rows))"))
-        .select("doc_id", "n_bytes", "n_tokens")
+        .agg(F.expr("sum(n_tokens) DIV sum(copies) AS n_tokens"), F.expr("sum(copies) AS copies"))
     )
+    return one_row_per_copy(totals).select("doc_id", "n_bytes", "n_tokens")
