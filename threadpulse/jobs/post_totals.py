@@ -60,21 +60,23 @@ def _log(store: VersionedTables, state: State) -> StateLog:
 
 @dataclass(frozen=True)
 class _Merge:
-    """The writing of one load's version. It is ``selective`` if a page for each of its events is less than all."""
+    """The writing of one load's version. It has ``n_new`` events, and all loads together have ``n_events``."""
 
     store: VersionedTables
     draft: Location
     load: History
     load_no: int
-    selective: bool
+    n_new: int
+    n_events: int
 
     def _look_up(self, state: State, wanted: DataFrame) -> DataFrame:
         """The current rows of the ``wanted`` keys, and of a few others."""
-        rows = _log(self.store, state).before(self.load_no, wanted if self.selective else None)
+        selective = self.n_new * PAGE_ROWS < self.n_events
+        rows = _log(self.store, state).before(self.load_no, wanted if selective else None)
         return state.fold(prefilter(rows, wanted, *state.keys))
 
     def _write(self, state: State, rows: DataFrame) -> DataFrame:
-        state.write(self.draft / state.name, rows)
+        state.write(self.draft / state.name, rows, self.n_events)
         return state.read([self.draft / state.name])
 
     def _unsettled(self, arrived: DataFrame, posts: DataFrame) -> DataFrame:
@@ -200,15 +202,15 @@ class PostTotals:
         if load_id in ledger["loads"]:
             return False
         first_post = F.min(F.when(F.col("event_type") == "post", created_ts()))
-        n_events, earliest = load.events("created_at").agg(F.count("*"), first_post).first()
+        n_new, earliest = load.events("created_at").agg(F.count("*"), first_post).first()
         origin = min((ts for ts in (ledger["origin"], earliest) if ts is not None), default=None)
         # An earlier first post can shift every tick boundary, and with it any link.
         ticks_moved = ledger["origin"] is not None and (ledger["origin"] - origin) % TICK != 0
         with self.store.next_version() as draft, scratch_scope(draft.spark):
-            merge = _Merge(self.store, draft, load, len(ledger["loads"]), n_events * PAGE_ROWS < ledger["n_events"])
+            loads, n_events = [*ledger["loads"], load_id], ledger["n_events"] + n_new
+            merge = _Merge(self.store, draft, load, len(loads) - 1, n_new, n_events)
             comments = merge.relink(tick_grid(origin), everything=ticks_moved or ledger["origin"] is None)
             concurrently(draft.spark, partial(merge.store_links, comments), partial(merge.store_totals, comments))
-            loads, n_events = [*ledger["loads"], load_id], ledger["n_events"] + n_events
             (draft / LEDGER_FILE).write_json({"loads": loads, "origin": origin, "n_events": n_events})
         return True
 

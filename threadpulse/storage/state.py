@@ -17,6 +17,7 @@ from threadpulse.storage.location import Location
 
 PAGE_ROWS = 128
 ROW_GROUP_BYTES = 16 << 20
+ROWS_PER_FILE = 300_000
 
 # A lookup gathers at most MAX_CELLS keys or clusters of keys, and filters on at most MAX_RANGES ranges around them.
 MAX_CELLS = 20_000
@@ -34,15 +35,15 @@ class State:
     keys: tuple[str, ...] = ()
     fold: Callable[[DataFrame], DataFrame] | None = None
 
-    def write(self, table: Location, rows: DataFrame, ordered: bool = True) -> None:
-        """Rows that are not ``ordered`` are written faster, and are read whole by every lookup."""
-        if self.keys:
-            rows = rows.withColumn(_ORDER, F.expr(self._order))
-        if self.keys and ordered:
-            layout = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.block.size": ROW_GROUP_BYTES}
-            table.write_table(rows.orderBy(_ORDER), **layout)
-        else:
+    def write(self, table: Location, rows: DataFrame, max_rows: int | None = None) -> None:
+        """If ``max_rows`` shows the rows to be few, they are sorted into one file without a shuffle."""
+        if not self.keys:
             table.write_table(rows)
+            return
+        rows = rows.withColumn(_ORDER, F.expr(self._order))
+        few = max_rows is not None and max_rows <= ROWS_PER_FILE
+        layout = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.block.size": ROW_GROUP_BYTES}
+        table.write_table(rows.coalesce(1).sortWithinPartitions(_ORDER) if few else rows.orderBy(_ORDER), **layout)
 
     def read(self, tables: Sequence[Location], near: DataFrame | None = None) -> DataFrame:
         """All rows, or only those in the ranges around the keys of ``near``."""

@@ -49,8 +49,7 @@ _BOOKKEEPING = ("ts", "held", "file", "mark_ts", "payload", "outcome", "reason")
 class Step:
     """The events that one micro-batch settles, the reports they complete, and access to state and output.
 
-    Output is stored under the micro-batch's ``number``, and state under ``serial``, the number of earlier steps. A
-    step is ``selective`` if a page of state for each of its events is less than all state.
+    Output is stored under the micro-batch's ``number``, and state under ``serial``, the number of earlier steps.
     """
 
     job: SettledStream
@@ -59,7 +58,7 @@ class Step:
     settled: DataFrame
     held: DataFrame
     calendar: Calendar
-    selective: bool
+    clock: Clock
     tentative: bool = False
 
     @property
@@ -77,7 +76,9 @@ class Step:
         """Like :meth:`recall`, for the keys in ``wanted`` and a few others, each with all its rows."""
         if not self.serial:
             return like.limit(0)
-        rows = self.job.state_log(state).before(self.serial, wanted if self.selective else None)
+        # Ranges are not worth finding if a page for each event at hand would amount to all state anyway.
+        selective = self.clock.n_at_hand * PAGE_ROWS < self.clock.n_events
+        rows = self.job.state_log(state).before(self.serial, wanted if selective else None)
         return prefilter(rows, wanted, *state.keys)
 
     def recall_recent(self, state: State, like: DataFrame, window: int) -> DataFrame:
@@ -96,7 +97,7 @@ class Step:
         table = self.job.state_log(state).batch(self.serial)
         if not table.exists():
             with table.staged() as draft:
-                state.write(draft, rows, ordered=not self.last)
+                state.write(draft, rows, self.clock.n_at_hand)
         return state.read([table])
 
     def fix(self, name: str, find: Callable[[], Any]) -> Any:
@@ -296,8 +297,7 @@ class SettledStream(ABC):
         rows, clock = self._events(number), self._clock(number)
         calendar = Calendar(clock.origin, clock.latest, before.settled_before, clock.settled_before)
         settled, waiting = rows.where(clock.is_settled()), rows.where(~clock.is_settled())
-        selective = clock.n_at_hand * PAGE_ROWS < clock.n_events
-        step = Step(self, number, clock.steps - 1, settled, waiting, calendar, selective)
+        step = Step(self, number, clock.steps - 1, settled, waiting, calendar, clock)
         if clock.steps > before.steps:
             self.process(step)
         if not before.finished:

@@ -79,7 +79,9 @@ class UnusualActivity(PointCounter):
 
     def process(self, step: Step) -> None:
         posts, cells = self.count_points(step)
-        posts = step.remember(UNJUDGED, richness.points(posts).withColumn("last_ts", F.col("ts")))
+        posts = richness.points(posts).withColumn("last_ts", F.col("ts"))
+        if not step.last:
+            step.remember(UNJUDGED, posts)
         schedule = step.calendar.model_reports()
         if step.is_due(schedule):
             posts = union([step.recall_recent(UNJUDGED, posts, schedule.period), posts])
