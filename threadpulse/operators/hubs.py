@@ -18,15 +18,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.operators.graph import GROUP, PAIR, Limits, SocialGraph
-from threadpulse.operators.relational import lookup, number_rows, spread, union
+from threadpulse.operators.relational import lookup, number_rows, spread, top_k, union
 from threadpulse.storage.scratch import literal_table, materialize, materialize_measuring
 
-# A first guess at a profile's best matches comes from the widest profiles in each of its SEED_HUBS smallest hubs,
-# SEEDS times as many as it wants.
+# A first guess at a profile's best matches comes from the widest profiles in each of its SEED_HUBS smallest hubs:
+# SEEDS times as many as it wants, and at most MAX_SEEDS. A poor guess costs comparisons, and loses nothing.
 SEED_HUBS = 4
 SEEDS = 3
+MAX_SEEDS = 1000
 
-# A profile as it is compared: its 64 largest possible hubs as bits, and the ``rest`` as a list.
+# A profile as it is compared: the hubs numbered below 128 as bits, and the ``rest`` as a list.
 _BITS = "aggregate(filter(hubs, h -> h < 128 AND {}), 0L, (bits, h) -> bits | shiftleft(1L, int(h DIV 2)))"
 _PACKED = (
     f"{_BITS.format('true')} AS bits",
@@ -64,15 +65,6 @@ def _by_hub(profiles: DataFrame) -> DataFrame:
     return profiles.selectExpr("*", "posexplode(hubs) AS (reach, hub)").withColumn("reach", F.col("reach") + 1)
 
 
-def _scored(pairs: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return pairs.selectExpr(*scope, "asker", "wanted", "their_head", f"{_OVERLAP} AS overlap")
-
-
-def _ranked(scored: DataFrame, scope: Sequence[str]) -> DataFrame:
-    best_first = Window.partitionBy(*scope, "asker").orderBy(F.desc("overlap"), "their_head")
-    return scored.withColumn("rank_no", F.row_number().over(best_first))
-
-
 def _histogram_cell(hubs: str, n_pairs: str) -> list[str]:
     forums = f"size(filter({hubs}, hub -> hub % 2 = 1))"
     return [f"{forums} AS n_forums", f"size({hubs}) - {forums} AS n_friends", f"{n_pairs} AS n_pairs"]
@@ -85,8 +77,8 @@ class Hubs:
         self.graph, self.limits = graph, limits
         # Hubs are numbered from the largest. Forums get odd numbers and friends even ones, so that a set of hubs is a
         # plain array of numbers.
-        ranked = number_rows(groups.withColumn("count", -F.col("count")), "rank", keys=[], order=["count", *GROUP])
-        self.groups = materialize(ranked.selectExpr(*GROUP, "2 * (rank - 1) + int(is_forum) AS hub"))
+        number = "monotonically_increasing_id() * 2 + int(is_forum) AS hub"
+        self.groups = materialize(groups.orderBy(F.desc("count"), *GROUP).selectExpr(*GROUP, number))
         self.profiles, found = materialize_measuring(
             lookup(graph.ties(), self.groups, GROUP, "inner")
             .groupBy("person_id")
@@ -129,10 +121,12 @@ class Hubs:
         offered = offered.selectExpr("person_id AS candidate_id", *scope, "hubs", "wide")
         needed = f"{k + 1} + coalesce(n_friends, 0) AS needed"
         asking = lookup(asking, friends, "person_id").selectExpr("person_id", *scope, "hubs", "wide", needed)
-        found = [self._first_in_line(_circles(asking), _circles(offered), [*scope, "circle"])]
+        # A queue is the people of a circle, or those whose profile is exactly that set of hubs.
+        asked, lined_up = ([_circles(rows).withColumn("exactly", F.lit(False))] for rows in (asking, offered))
         if self.any_wide:
-            found.append(self._wide_heads(materialize(asking), offered, scope))
-        return union(pairs.select(*PAIR) for pairs in found)
+            asked.append(self._best_profiles(asking, offered, scope).withColumn("exactly", F.lit(True)))
+            lined_up.append(offered.selectExpr("*", "hubs AS circle", "true AS exactly"))
+        return self._first_in_line(union(asked), union(lined_up), [*scope, "circle", "exactly"]).select(*PAIR)
 
     def _first_in_line(self, asking: DataFrame, offered: DataFrame, queue: Sequence[str]) -> DataFrame:
         """Give each row of ``asking`` the ``needed`` least values of ``candidate_id`` in its ``queue``."""
@@ -150,37 +144,44 @@ class Hubs:
         )
         return lookup(places, number_rows(offered, "place", keys=queue, order=["candidate_id"]), [*queue, "place"])
 
-    def _wide_heads(self, asking: DataFrame, offered: DataFrame, scope: Sequence[str]) -> DataFrame:
-        """The part of :meth:`heads` in which either profile is wide.
+    def _best_profiles(self, asking: DataFrame, offered: DataFrame, scope: Sequence[str]) -> DataFrame:
+        """Where either side is wide, each person's best profiles as ``circle``, and the people ``needed`` of each.
 
-        The people of one profile form a queue, named by its ``head``, the least id. The best n people are in the n
-        best queues, and the queue of rank r holds at most ``n + 1 - r`` of them.
+        The people of one profile form a queue, whose ``head`` is their least id. The best n people are in the n best
+        queues, and the queue of rank r holds at most ``n + 1 - r`` of them.
         """
-        queue = [*scope, "hubs", "wide"]
-        queues = materialize(offered.groupBy(*queue).agg(F.min("candidate_id").alias("head")).selectExpr("*", *_PACKED))
-        # People of one profile whose needs are within a factor of two ask together, under the least of their ids.
-        asking = asking.withColumn("level", F.ceil(F.log2("needed")))
-        askers = asking.groupBy(*queue, "level").agg(F.min("person_id").alias("asker"), F.max("needed").alias("wanted"))
-        askers = materialize(askers.selectExpr("*", *_PACKED))
-        pairs = self._promising(askers, queues, scope).where(f"{_OVERLAP} >= floor + int(their_head > floor_head)")
-        best = _ranked(_scored(pairs, scope), scope).where("rank_no <= wanted")
-        people = lookup(asking, askers.select(*queue, "level", "asker"), [*queue, "level"]).drop("hubs")
-        chosen = lookup(people, best, [*scope, "asker"], "inner").withColumn("needed", F.expr("needed + 1 - rank_no"))
-        named = lookup(offered, queues.selectExpr(*queue, "head AS their_head"), queue)
-        return self._first_in_line(chosen.where("needed > 0"), named, [*scope, "their_head"])
+        # People of one profile whose needs are within a factor of two ask together.
+        asking, asker = asking.withColumn("level", F.ceil(F.log2("needed"))), [*scope, "hubs", "level"]
+        askers = asking.groupBy(*asker, "wide").agg(F.max("needed").alias("wanted"))
+        queues = offered.groupBy(*scope, "hubs", "wide").agg(F.min("candidate_id").alias("head"))
+        queues = materialize(queues.selectExpr("*", *_PACKED))
+        best_first = Window.partitionBy(*asker).orderBy(F.desc("overlap"), "their_head")
+        best = (
+            self._promising(askers.selectExpr("*", *_PACKED), queues, scope)
+            .withColumn("overlap", F.expr(_OVERLAP))
+            .where("overlap >= floor + int(their_head > floor_head)")
+            .select(*asker, "wanted", F.col("their_hubs").alias("circle"), F.row_number().over(best_first).alias("r"))
+            .where("r <= wanted")
+        )
+        chosen = lookup(asking, best, asker, "inner").where("r <= needed")
+        return chosen.selectExpr("person_id", *scope, "circle", "needed + 1 - r AS needed")
 
     def _with_floors(self, askers: DataFrame, queues: DataFrame, scope: Sequence[str]) -> DataFrame:
         """Add the overlap ``floor`` and the ``floor_head`` of the last wanted queue among a few likely ones."""
-        seeking = _by_hub(askers).where(f"reach > size(hubs) - {SEED_HUBS}")
-        seeds = self._first_in_line(
-            seeking.selectExpr("*", "struct(asker, wanted, bits, rest) AS person_id", f"{SEEDS} * wanted AS needed"),
-            _by_hub(queues).withColumn("candidate_id", F.expr("struct(-size(hubs), head, bits, rest)")),
-            [*scope, "hub"],
+        place = [*scope, "hub"]
+        seeds = top_k(_by_hub(queues), place, [F.size("hubs").desc(), "head"], MAX_SEEDS)
+        seeking = (
+            _by_hub(spread(askers, *scope, "hubs"))
+            .where(f"reach > size(hubs) - {SEED_HUBS}")
+            .withColumn("rank_no", F.expr(f"explode(sequence(1, int(least({SEEDS} * wanted, {MAX_SEEDS}))))"))
+        )
+        scored = f"nvl2(their_head, struct(-({_OVERLAP}) AS lack, their_head AS head), NULL)"
+        return materialize(
+            lookup(seeking, _theirs(seeds, *place, "rank_no"), [*place, "rank_no"])
+            .groupBy(*askers.columns)
+            .agg(F.expr(f"get(sort_array(collect_set({scored})), int(wanted - 1)) AS last"))
+            .selectExpr(*askers.columns, "coalesce(-last.lack, 0) AS floor", "coalesce(last.head, 0) AS floor_head")
         )
-        theirs = (f"candidate_id.{name} AS their_{name}" for name in ("head", "bits", "rest"))
-        ranked = _ranked(_scored(seeds.selectExpr(*scope, "person_id.*", *theirs), scope).distinct(), scope)
-        floors = ranked.where("rank_no = wanted").selectExpr(*scope, "asker", "overlap floor", "their_head floor_head")
-        return askers.join(floors, [*scope, "asker"], "left").fillna(0, ["floor", "floor_head"])
 
     def _promising(self, askers: DataFrame, queues: DataFrame, scope: Sequence[str]) -> DataFrame:
         """The pairs of asker and queue that may reach the asker's floor, each once.
