@@ -21,9 +21,10 @@ from threadpulse.llm.arrays import matrix_rows, owners, raw_bytes
 from threadpulse.llm.batches import Columns, carried, map_texts
 from threadpulse.llm.documents import KEY, keyed_texts, without_documents
 from threadpulse.llm.expressions import sigmoid
+from threadpulse.llm.sampling import least_hashed
 from threadpulse.llm.words import count_shingles, split_words
 from threadpulse.operators.relational import lookup
-from threadpulse.storage.scratch import materialize
+from threadpulse.storage.scratch import materialize, materialize_measuring
 
 # The kinds of ASCII characters whose shares describe a text.
 CHARACTER_CLASSES = (ascii_lowercase, ascii_uppercase, digits, " \t", "\n", ".,;:", "!?", "#$%&*+<=>@\\^_`{|}~")
@@ -100,13 +101,9 @@ class LogisticModel:
 
 def _fit_classifier(described: DataFrame, labels: DataFrame, max_examples: int) -> LogisticModel:
     verdicts = labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.avg("quality").alias("label"))
-    examples = (
-        lookup(described, verdicts.dropna(), "doc_id", "inner")
-        .select(F.xxhash64(*KEY).alias("draw"), "features", "label")
-        .orderBy("draw")
-        .limit(max_examples)
-        .collect()
-    )
+    labelled = lookup(described.select(*KEY, "features"), verdicts.dropna(), "doc_id", "inner").distinct()
+    labelled, measured = materialize_measuring(labelled, count=F.count("*"))
+    examples = least_hashed(labelled, measured["count"], max_examples, *KEY).collect()
     return LogisticModel.fit(np.array([row.features for row in examples]), np.array([row.label for row in examples]))
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from threadpulse.llm import boosting
 from threadpulse.llm.expressions import ascii_lower, sigmoid
+from threadpulse.llm.sampling import least_hashed
 from threadpulse.operators.relational import lookup
-from threadpulse.storage.scratch import materialize
+from threadpulse.storage.scratch import materialize, materialize_measuring
 
 # The host follows the first "://" up to "/", "?" or "#", and the path goes on up to "?" or "#".
 URL_PATTERN = "://([^/?#]*)([^?#]*)"
@@ -102,9 +103,10 @@ class UrlModel:
         hash. A repeated URL counts once, with the mean of its labels.
         """
         labels = labelled.select("url", F.col("blocked").cast("int")).dropna()
-        distinct = materialize(_parsed(labels.groupBy("url").agg(F.avg("blocked").alias("label"))))
+        distinct = _parsed(labels.groupBy("url").agg(F.avg("blocked").alias("label")))
+        distinct, measured = materialize_measuring(distinct, count=F.count("*"))
         statistics = materialize(_affix_statistics(distinct))
-        sample = _with_features(distinct.orderBy(F.xxhash64("url")).limit(max_examples), statistics)
+        sample = _with_features(least_hashed(distinct, measured["count"], max_examples, "url"), statistics)
         examples = np.array(sorted(sample.select(*FEATURES, "label").collect()), float).reshape(-1, len(FEATURES) + 1)
         return cls(booster.fit(FEATURES, examples[:, :-1], examples[:, -1]), statistics)
 
