@@ -67,7 +67,9 @@ class TopicIngest:
 
     def _store(self, batch: DataFrame, number: int) -> None:
         messages = materialize(topics.without_spent_payloads(topics.classify(batch)))
-        loaded = messages.where("outcome = 'loaded'")
+        # Decoded creation times are whole seconds. Arrival times are cut likewise, or later jobs would find rows late.
+        whole_second = F.timestamp_seconds(F.unix_seconds("arrived_at"))
+        loaded = messages.where("outcome = 'loaded'").withColumn("arrived_at", whole_second)
         tables = {
             **{
                 name: loaded.where(F.col("topic") == topic).select(*topics.ENVELOPE, *EVENT_LAYOUTS[topic])
