@@ -45,9 +45,10 @@ def test_chunks_give_the_tokens_of_whole_texts(tokenizer, texts):
 
 
 def test_a_full_memory_of_chunks_changes_nothing(tokenizer, monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHED_CHUNKS", 5)
-    text = prose("forgetful")
-    assert tokenizer.ids(pa.array([text]))[0].tolist() == tokenizer.library.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 500)
+    for text in map(prose, [1, 2, 1, 3, 2]):
+        expected = tokenizer.library.encode(text, add_special_tokens=False).ids
+        assert tokenizer.ids(pa.array([text]))[0].tolist() == expected
 
 
 def test_a_tokenizer_that_joins_across_words_is_refused(spark, tmp_path):

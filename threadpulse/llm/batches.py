@@ -21,8 +21,10 @@ from pyspark.sql.types import StructType
 from threadpulse.llm.arrays import run_bounds
 from threadpulse.storage.scratch import application_folder
 
-# Working arrays take some twenty times the memory of the text that they describe.
-SLICE_BYTES = 4 << 20
+# Working arrays take some thirty times the memory of the text that they describe. Work that pays for each distinct
+# word of a slice is better off with large ones.
+SLICE_BYTES = 1 << 20
+LARGE_SLICE_BYTES = 4 << 20
 
 Columns = Mapping[str, Any]
 
@@ -69,6 +71,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, wanted)
+            # Arrow's allocator would hold on to its peak for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -81,10 +85,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int) -> Iter
             yield batch.slice(start, stop - start)
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply ``work`` to slices of about ``SLICE_BYTES`` of the column ``text``. No text is ever cut."""
+def map_texts(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Apply ``work`` to slices of about ``slice_bytes`` of the column ``text``. No text is ever cut."""
     valid = rows.withColumn("text", F.make_valid_utf8("text"))
-    return map_batches(valid, lambda batches: map(work, slices(batches, "text", SLICE_BYTES)), schema)
+    return map_batches(valid, lambda batches: map(work, slices(batches, "text", slice_bytes)), schema)
 
 
 def map_groups(spark: SparkSession, groups, work: Callable[..., Iterable[Columns]], schema: str) -> DataFrame:

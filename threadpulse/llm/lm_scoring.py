@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.llm import varints
 from threadpulse.llm.arrays import binaries, lists, offsets_of, owners, raw_bytes, run_bounds
-from threadpulse.llm.batches import Columns, map_batches, map_groups, map_texts, slices
+from threadpulse.llm.batches import LARGE_SLICE_BYTES, Columns, map_batches, map_groups, map_texts, slices
 from threadpulse.llm.documents import keyed_texts
 from threadpulse.llm.words import scramble, split_words
 from threadpulse.operators.relational import lookup, split_by_keys, union
@@ -68,7 +68,7 @@ def _word_counts(batch: pa.RecordBatch) -> Columns:
 
 def _vocabulary(texts: DataFrame, min_share: float) -> tuple[np.ndarray, np.ndarray]:
     """The ascending hashes of the shared words, at most ``1 / min_share`` of them, and their token ids."""
-    counts = map_texts(texts.select("text"), _word_counts, "word bigint, count bigint")
+    counts = map_texts(texts.select("text"), _word_counts, "word bigint, count bigint", LARGE_SLICE_BYTES)
     counts, measured = materialize_measuring(counts.groupBy("word").agg(F.sum("count").alias("n")), total=F.sum("n"))
     frequent = counts.where(F.col("n") >= max(2, min_share * (measured["total"] or 0))).toArrow()
     ranked = frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()

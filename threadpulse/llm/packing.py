@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.llm.arrays import lists, offsets_of, owners
-from threadpulse.llm.batches import Columns, map_texts
+from threadpulse.llm.batches import LARGE_SLICE_BYTES, Columns, map_texts
 from threadpulse.llm.documents import keyed_texts
 from threadpulse.llm.tokenizing import broadcast_tokenizer, load_tokenizer
 from threadpulse.operators.relational import number_rows
@@ -58,7 +58,7 @@ def token_pieces(
     """
     cut = partial(_cut, broadcast_tokenizer(documents.sparkSession, tokenizer_file), capacity, end_id)
     schema = f"{_PIECE_SCHEMA}, ids array<int>" if with_ids else _PIECE_SCHEMA
-    return map_texts(keyed_texts(documents).select("doc_id", "text"), cut, schema)
+    return map_texts(keyed_texts(documents).select("doc_id", "text"), cut, schema, LARGE_SLICE_BYTES)
 
 
 def _tightest_pair(stock: np.ndarray, gap: int) -> tuple[int, ...]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.llm.arrays import owners
-from threadpulse.llm.batches import Columns, carried, map_texts
+from threadpulse.llm.batches import LARGE_SLICE_BYTES, Columns, carried, map_texts
 from threadpulse.llm.documents import KEY, keyed_texts, one_row_per_copy
 from threadpulse.llm.tokenizing import broadcast_tokenizer, load_tokenizer
 from threadpulse.operators.relational import lookup, union
@@ -44,7 +44,8 @@ def _document_frequencies(definition: Broadcast[str], batch: pa.RecordBatch) ->
 
 def _pre_token_table(texts: DataFrame, definition: Broadcast[str]) -> DataFrame:
     """Every distinct ``pre_token`` with its ``pieces``, and a ``level`` that rises by 4 as its frequency doubles."""
-    seen = map_texts(texts.select("text"), partial(_corpus_frequencies, definition), "text string, frequency bigint")
+    count = partial(_corpus_frequencies, definition)
+    seen = map_texts(texts.select("text"), count, "text string, frequency bigint", LARGE_SLICE_BYTES)
     distinct = seen.groupBy("text").agg(F.expr("int(4 * log2(sum(frequency))) AS level"))
     schema = "pre_token string, level int, pieces bigint"
     return materialize(map_texts(distinct, partial(_piece_counts, definition), schema))
@@ -80,6 +81,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, max_common: int = 50
         texts,
         partial(_document_frequencies, definition),
         "doc_id bigint, text_hash bigint, n_bytes bigint, pre_token string, frequency bigint",
+        LARGE_SLICE_BYTES,
     )
     subtotals = materialize(
         frequencies.join(F.broadcast(common), "pre_token", "left")

@@ -13,10 +13,10 @@ import struct
 from collections.abc import Callable
 from functools import lru_cache
 from string import ascii_letters, punctuation
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -25,8 +25,8 @@ from threadpulse.llm.arrays import binaries, lists, raw_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A worker remembers at most so many chunks, of at most so many bytes.
-CACHED_CHUNKS = 1 << 20
+# A worker remembers about so many bytes of chunks and their results, and no chunk longer than this.
+CACHE_BYTES = 32 << 20
 CACHED_CHUNK_BYTES = 40
 
 # The bytes with which white space can start in UTF-8: controls, the space, and four lead bytes.
@@ -47,19 +47,27 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-class _Memo(dict):
-    """Results by chunk. When full it starts afresh, and the frequent chunks return at once."""
+class _Memo:
+    """Results by chunk, in Arrow arrays, which take a fifth of the memory of a dictionary."""
 
-    def __init__(self, compute: Callable[[str], Any]):
+    def __init__(self, compute: Callable[[str], bytes]):
         self._compute = compute
-
-    def __missing__(self, chunk: bytes) -> Any:
-        value = self._compute(chunk.decode())
-        if len(chunk) <= CACHED_CHUNK_BYTES:
-            if len(self) >= CACHED_CHUNKS:
-                self.clear()
-            self[chunk] = value
-        return value
+        self._known = pa.schema({"chunk": pa.binary(), "result": pa.binary()}).empty_table()
+
+    def __call__(self, chunks: pa.Array) -> pa.Array:
+        """The results of distinct ``chunks``."""
+        places = pc.index_in(self._known["chunk"], chunks)
+        used, hits = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(chunks)), hits)
+        new = chunks.take(missing)
+        results = [self._compute(chunk) for chunk in new.cast(pa.string()).to_numpy(zero_copy_only=False)]
+        fresh = pa.table([new, results], self._known.schema)
+        # When full, it keeps the half that came first, among which are the frequent chunks.
+        if self._known.get_total_buffer_size() > CACHE_BYTES:
+            self._known = self._known.slice(0, len(self._known) // 2)
+        is_short = pc.less_equal(pc.binary_length(new), CACHED_CHUNK_BYTES)
+        self._known = pa.concat_tables([self._known, fresh.filter(is_short)])
+        return pa.concat_tables([used, fresh])["result"].combine_chunks().take(np.argsort(np.append(hits, missing)))
 
 
 class ChunkTokenizer:
@@ -104,8 +112,7 @@ class ChunkTokenizer:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binaries(data, cuts).dictionary_encode()
-        results = [memo[chunk] for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)]
-        return pa.array(results, pa.large_binary()), chunks.indices, np.searchsorted(cuts, offsets)
+        return memo(chunks.dictionary.cast(pa.binary())), chunks.indices, np.searchsorted(cuts, offsets)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The little-endian 32-bit ids of all texts in turn, and the offsets of the texts among them."""
