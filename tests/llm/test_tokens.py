@@ -68,6 +68,12 @@ def test_counts_equal_the_librarys_whatever_is_broadcast(spark, max_common):
     assert_rows(count_tokens(table, tokenizer_path(queries.COUNTING_TOKENIZER), max_common), expected)
 
 
+def test_a_corpus_without_a_single_token_is_counted(spark):
+    table = documents(spark, [(1, None), (1, None), (2, ""), (None, " \n")])
+    expected = [(1, 0, 0), (1, 0, 0), (2, 0, 0), (None, 2, 0)]
+    assert_rows(count_tokens(table, tokenizer_path(queries.COUNTING_TOKENIZER)), expected)
+
+
 def best_two_fit(lengths, capacity: int) -> list[list[int]]:
     """One piece at a time, trying every pair."""
     waiting, sequences = sorted(lengths, reverse=True), []

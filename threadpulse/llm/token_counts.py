@@ -6,20 +6,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.llm.arrays import owners
+from threadpulse.llm.arrays import lists, offsets_of, owners
 from threadpulse.llm.batches import LARGE_SLICE_BYTES, Columns, carried, map_texts
-from threadpulse.llm.documents import KEY, keyed_texts, one_row_per_copy
+from threadpulse.llm.documents import keyed_texts
 from threadpulse.llm.tokenizing import broadcast_tokenizer, load_tokenizer
-from threadpulse.operators.relational import lookup, union
+from threadpulse.operators.relational import lookup
 from threadpulse.storage.scratch import materialize
 
 # Longer pre-tokens are never broadcast, which bounds the broadcast in bytes as well as in rows.
 COMMON_BYTES = 64
 
+_SUBTOTAL_SCHEMA = (
+    "doc_id bigint, n_bytes bigint, subtotal bigint, rare array<struct<pre_token: string, frequency: bigint>>"
+)
+
 
 def _corpus_frequencies(definition: Broadcast[str], batch: pa.RecordBatch) -> Columns:
     distinct, codes, _ = load_tokenizer(definition.value).pre_tokens(batch["text"])
@@ -31,15 +36,22 @@ def _piece_counts(definition: Broadcast[str], batch: pa.RecordBatch) -> Columns:
     return {"pre_token": batch["text"], "level": batch["level"], "pieces": list(pieces)}
 
 
-def _document_frequencies(definition: Broadcast[str], batch: pa.RecordBatch) -> Columns:
-    """A row per document and distinct pre-token, and one with a null pre-token that stands for the document."""
+def _subtotals(definition: Broadcast[str], common: Broadcast[pa.Table], batch: pa.RecordBatch) -> Columns:
+    """A row per document: the pieces of its ``common`` pre-tokens in sum, and the frequencies of the other ones."""
     distinct, codes, offsets = load_tokenizer(definition.value).pre_tokens(batch["text"])
-    base = len(distinct) + 1
-    pairs = np.concatenate([owners(offsets) * base + codes + 1, np.arange(len(batch)) * base])
-    pairs, frequency = np.unique(pairs, return_counts=True)
-    document, code = np.divmod(pairs, base)
-    pre_token = distinct.take(pa.array(code - 1, mask=code == 0))
-    return {**carried(batch, document), "pre_token": pre_token, "frequency": frequency}
+    pairs, frequency = np.unique(owners(offsets) * len(distinct) + codes, return_counts=True)
+    document, code = np.divmod(pairs, len(distinct))
+    firsts = np.searchsorted(document, np.arange(len(batch) + 1))
+
+    places, pieces = pc.index_in(common.value["pre_token"], distinct), np.full(len(distinct), -1)
+    pieces[places.drop_null().to_numpy()] = common.value["pieces"].filter(places.is_valid()).to_numpy()
+    is_rare = pieces[code] < 0
+    rare = pa.StructArray.from_arrays([distinct.take(code[is_rare]), frequency[is_rare]], ["pre_token", "frequency"])
+    return {
+        **carried(batch),
+        "subtotal": np.diff(offsets_of(np.where(is_rare, 0, frequency * pieces[code]))[firsts]),
+        "rare": lists(rare, offsets_of(is_rare)[firsts]),
+    }
 
 
 def _pre_token_table(texts: DataFrame, definition: Broadcast[str]) -> DataFrame:
@@ -70,32 +82,19 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, max_common: int = 50
     Null and empty texts have no bytes and no tokens. Rows with null or repeated ids are each counted alone.
     """
     definition = broadcast_tokenizer(documents.sparkSession, tokenizer_file)
-    texts = keyed_texts(documents).withColumn("n_bytes", F.octet_length("text").cast("bigint"))
+    texts = keyed_texts(documents).selectExpr("doc_id", "text", "bigint(octet_length(text)) AS n_bytes")
     table = _pre_token_table(texts, definition)
     highest_rare = _highest_rare_level(table, max_common)
     is_common = (F.col("level") > highest_rare) & (F.octet_length("pre_token") <= COMMON_BYTES)
-    common, rare = (table.where(side).drop("level") for side in (is_common, ~is_common))
-
-    document = [*KEY, "n_bytes"]
-    frequencies = map_texts(
-        texts,
-        partial(_document_frequencies, definition),
-        "doc_id bigint, text_hash bigint, n_bytes bigint, pre_token string, frequency bigint",
-        LARGE_SLICE_BYTES,
-    )
-    subtotals = materialize(
-        frequencies.join(F.broadcast(common), "pre_token", "left")
-        .groupBy(*document, F.expr("IF(pieces IS NULL, pre_token, NULL) AS pre_token"))
-        .agg(
-            F.expr("coalesce(sum(frequency * pieces), 0) AS n_tokens"),
-            F.expr("sum(IF(pieces IS NULL, frequency, 0)) AS frequency"),
-        )
-    )
-    counted = subtotals.where("pre_token IS NULL").selectExpr(*document, "n_tokens", "frequency AS copies")
-    pending = lookup(subtotals.where("pre_token IS NOT NULL"), rare, "pre_token", "inner")
-    totals = (
-        union([counted, pending.selectExpr(*document, "frequency * pieces AS n_tokens")])
-        .groupBy(*document)
-        .agg(F.expr("sum(n_tokens) DIV sum(copies) AS n_tokens"), F.expr("sum(copies) AS copies"))
+    common = table.where(is_common).select("pre_token", "pieces").toArrow().combine_chunks()
+
+    add_up = partial(_subtotals, definition, documents.sparkSession.sparkContext.broadcast(common))
+    subtotals = map_texts(texts, add_up, _SUBTOTAL_SCHEMA, LARGE_SLICE_BYTES)
+    subtotals = materialize(subtotals.withColumn("serial", F.monotonically_increasing_id()))
+    rest = (
+        lookup(subtotals.select("serial", F.inline("rare")), table.where(~is_common), "pre_token", "inner")
+        .groupBy("serial")
+        .agg(F.expr("sum(frequency * pieces) AS rest"))
     )
-    return one_row_per_copy(totals).select("doc_id", "n_bytes", "n_tokens")
+    totals = subtotals.join(rest, "serial", "left")
+    return totals.selectExpr("doc_id", "n_bytes", "subtotal + coalesce(rest, 0) AS n_tokens")

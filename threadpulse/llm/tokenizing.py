@@ -77,6 +77,8 @@ class ChunkTokenizer:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
+        # The library builds these two anew at every access.
+        self._normalizer, self._pre_tokenizer = self.library.normalizer, self.library.pre_tokenizer
         self._specials = {token.content for token in self.library.get_added_tokens_decoder().values()}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -98,8 +100,8 @@ class ChunkTokenizer:
             if part in self._specials:
                 found.append(part)
             else:
-                part = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
-                found += [pre_token for pre_token, _ in self.library.pre_tokenizer.pre_tokenize_str(part)]
+                part = part if self._normalizer is None else self._normalizer.normalize_str(part)
+                found += [pre_token for pre_token, _ in self._pre_tokenizer.pre_tokenize_str(part)]
         return b"".join([pre_token.encode() + b"\xff" for pre_token in found])
 
     def _by_chunk(self, texts: pa.Array, memo: _Memo) -> tuple[pa.Array, pa.Array, np.ndarray]:
