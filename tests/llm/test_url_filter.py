@@ -12,7 +12,7 @@ from tests.support import assert_rows
 from threadpulse.llm import boosting
 from threadpulse.llm.queries import URL_RULES
 from threadpulse.llm.url_filter import LEXICAL_FEATURES, UrlModel, filter_urls
-from threadpulse.storage.scratch import literal_table
+from threadpulse.storage.scratch import literal_table, scratch_scope
 
 PARSED = {
     "https://WWW.Example.COM/en/1?x#y": ("www.example.com", "/en/1", "www.example.com/en/"),
@@ -50,6 +50,21 @@ def test_without_examples_everything_is_allowed(spark):
     assert_rows(filter_urls(pages(spark, enumerate(PARSED)), {}).select("verdict").distinct(), [("allow",)])
 
 
+def test_case_matters_in_the_path_of_a_rule_and_not_in_its_host(spark):
+    found = filter_urls(pages(spark, [(1, "http://a.test/Ads"), (2, "http://a.test/ads")]), {"A.Test/Ads": "block"})
+    assert_rows(found.select("page_id", "rule"), [(1, "A.Test/Ads"), (2, None)])
+
+
+def test_a_stored_model_scores_alike_once_its_working_tables_are_gone(spark, tmp_path):
+    table = pages(spark, [(number, f"http://site{number % 4}.test/{number}") for number in range(200)])
+    with scratch_scope(spark):
+        model = UrlModel.fit(table.selectExpr("url", "page_id % 4 = 0 AS blocked"))
+        model.save(tmp_path / "model")
+        expected = [tuple(row) for row in model.score(table).collect()]
+    assert all((probability > 0.5) == (page_id % 4 == 0) for page_id, *_, probability in expected)
+    assert_rows(UrlModel.load(spark, tmp_path / "model").score(table), expected)
+
+
 def test_lexical_features(spark):
     url = "http://a-1.b.org/x/y2/?p=1&q#r&s"
     parsed = literal_table(spark, [(url, "a-1.b.org", "/x/y2/")], "url string, host string, path string")

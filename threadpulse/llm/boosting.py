@@ -20,6 +20,11 @@ class Split(NamedTuple):
     high: Split | float
 
 
+def tree_from_json(node: list | float) -> Split | float:
+    """The tree that JSON has stored as nested lists."""
+    return Split(*node[:2], *map(tree_from_json, node[2:])) if isinstance(node, list) else node
+
+
 def _sql(node: Split | float) -> str:
     if not isinstance(node, Split):
         return f"{node!r}D"

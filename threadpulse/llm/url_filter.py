@@ -9,13 +9,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.llm import boosting
 from threadpulse.llm.expressions import ascii_lower, sigmoid
 from threadpulse.llm.sampling import least_hashed
 from threadpulse.operators.relational import lookup
+from threadpulse.storage.location import Location, PathLike
 from threadpulse.storage.scratch import materialize, materialize_measuring
 
 # The host follows the first "://" up to "/", "?" or "#", and the path goes on up to "?" or "#".
@@ -110,6 +111,19 @@ class UrlModel:
         examples = np.array(sorted(sample.select(*FEATURES, "label").collect()), float).reshape(-1, len(FEATURES) + 1)
         return cls(booster.fit(FEATURES, examples[:, :-1], examples[:, -1]), statistics)
 
+    def save(self, folder: PathLike) -> None:
+        """Store the model, so that it outlives the application, in a new folder that appears whole or not at all."""
+        with Location(self.statistics.sparkSession, folder).staged() as draft:
+            (draft / "statistics").write_table(self.statistics)
+            (draft / "trees.json").write_json(self.trees)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: PathLike) -> UrlModel:
+        """The model that :meth:`save` stored in ``folder``."""
+        stored = Location(spark, folder)
+        trees = map(boosting.tree_from_json, (stored / "trees.json").read_json())
+        return cls(list(trees), (stored / "statistics").read_table())
+
     def score(self, pages: DataFrame) -> DataFrame:
         """``page_id``, ``host``, ``path`` and ``block_probability`` for every row."""
         probability = sigmoid(boosting.log_odds(self.trees)).alias("block_probability")
@@ -124,7 +138,8 @@ def _with_rule(parsed: DataFrame, rules: Mapping[str, str]) -> DataFrame:
         if "/" not in rule or rules[rule] not in ("allow", "block"):
             raise ValueError(f"a rule maps host/path to allow or block, unlike {rule!r}: {rules[rule]!r}")
         host, slash, path = rule.partition("/")
-        fits = F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(slash + path)
+        on_host = F.concat(F.lit("."), "host").endswith(ascii_lower(F.lit(f".{host}")))
+        fits = on_host & F.col("path").startswith(slash + path)
         choices.append(F.when(fits, F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule]).alias("verdict"))))
     chosen = F.coalesce(*choices, F.lit(None).cast("struct<rule: string, verdict: string>"))
     return parsed.withColumn("chosen", chosen).select(*parsed.columns, "chosen.*")
@@ -141,9 +156,9 @@ def filter_urls(
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` for every row of ``pages``.
 
-    ``rules`` maps names such as ``example.com/en/`` to ``allow`` or ``block``. A rule fits its host and all
-    subdomains where the path starts with its own, and the longest wins. Other URLs are blocked if the ``model`` gives
-    more than ``threshold``; by default it learns from the URLs that the rules decide.
+    ``rules`` maps names such as ``example.com/en/`` to ``allow`` or ``block``. A rule fits its host, with A-Z in
+    either case, and all subdomains where the path starts with its own, and the longest wins. Other URLs are blocked if
+    the ``model`` gives more than ``threshold``; by default it learns from the URLs that the rules decide.
 
     A null URL, or one without ``://``, has an empty host and path and no rule. A model that had no examples allows
     everything. Null and repeated ids, and repeated URLs, are judged row by row.
