@@ -52,6 +52,25 @@ def test_losses_are_those_of_models_counted_without_the_document(spark, monkeypa
         assert row[2:] == pytest.approx((*expected[2:], expected[2] - expected[3]), abs=1e-9)
 
 
+def assert_as_brute_force(spark, rows, target, **options):
+    chosen = literal_table(spark, [(doc_id,) for doc_id in target], "doc_id bigint")
+    found = ordered(cross_entropy_difference(documents(spark, rows), chosen, **options).collect())
+    for row, expected in zip(found, ordered(brute_force(rows, target)), strict=True):
+        assert row[:2] == expected[:2]
+        assert row[2:4] == pytest.approx(expected[2:], abs=1e-9)
+
+
+def test_a_word_that_occurs_twice_in_millions_of_tokens_keeps_its_own_counts(spark):
+    rows = [(0, "a b c " * 700_000), (1, "a heron wades"), (2, "heron wades b"), (3, "c otter"), (4, "otter once")]
+    assert_as_brute_force(spark, rows, [1])
+
+
+@pytest.mark.parametrize("max_common", [0, 50])
+def test_words_that_are_not_broadcast_are_counted_like_the_others(spark, max_common):
+    rows = [(number, " ".join(words(number, 150))) for number in range(20)] + [(20, None), (None, "once")]
+    assert_as_brute_force(spark, rows, range(0, 20, 3), max_common=max_common)
+
+
 def test_held_out_good_documents_score_closer_than_junk(spark, sample_folder):
     corpus, labels = (queries.read_table(spark, sample_folder, name) for name in ("documents", "labels"))
     scores = cross_entropy_difference(corpus, labels.where("quality = 1 AND doc_id % 3 > 0"))

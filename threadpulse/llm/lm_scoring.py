@@ -7,7 +7,8 @@ text, which shifts all scores up; they are for ranking, and their sign means lit
 
 The models are never gathered in one place. Each block of documents sends its distinct n-grams and their counts to
 shards; a shard sums them and answers every block with the totals. The most frequent n-gram thus costs one entry per
-block, and the answers need not repeat the n-grams.
+block, and the answers need not repeat the n-grams. The vocabulary is a table too: only its most frequent words are
+broadcast, and each block gets the ids of its other words by a join.
 """
 
 from __future__ import annotations
@@ -34,13 +35,14 @@ from threadpulse.operators.relational import lookup, split_by_keys, union
 from threadpulse.session import shuffle_partitions
 from threadpulse.storage.scratch import materialize, materialize_measuring
 
-# Token ids: the mark between documents, any word outside the vocabulary, and then the words by falling frequency.
+# Token ids: the mark between documents, any word that occurs only once, the common words by falling frequency, the rest.
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
 
 # A block holds about so many bytes of encoded tokens, and a shard sums the n-grams of about so many tokens.
 BLOCK_BYTES = 1 << 20
 TOKENS_PER_SHARD = 2_000_000
 
+_ENCODED_SCHEMA = "doc_id bigint, tokens binary, rare array<bigint>, n_tokens bigint"
 _BLOCK_SCHEMA = "doc_ids array<bigint>, in_target array<boolean>, tokens binary, n_tokens bigint, n_target bigint"
 _SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
@@ -66,50 +68,99 @@ def _word_counts(batch: pa.RecordBatch) -> Columns:
     return {"word": words.distinct.view(np.int64), "count": np.bincount(words.codes, minlength=len(words.distinct))}
 
 
-def _vocabulary(texts: DataFrame, min_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending hashes of the shared words, at most ``1 / min_share`` of them, and their token ids."""
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """The hash of every ``word`` that occurs twice or more, its count ``n``, and a ``level`` that rises with it."""
     counts = map_texts(texts.select("text"), _word_counts, "word bigint, count bigint", LARGE_SLICE_BYTES)
-    counts, measured = materialize_measuring(counts.groupBy("word").agg(F.sum("count").alias("n")), total=F.sum("n"))
-    frequent = counts.where(F.col("n") >= max(2, min_share * (measured["total"] or 0))).toArrow()
-    ranked = frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
+    repeated = counts.groupBy("word").agg(F.sum("count").alias("n")).where("n > 1")
+    return materialize(repeated.withColumn("level", F.expr("int(4 * log2(n))")))
+
+
+def _numbered(words: DataFrame, first: int) -> DataFrame:
+    """Each ``word`` with a consecutive ``id`` from ``first``. Only the sizes of the partitions are collected."""
+    serial = words.select("word", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("serial"))
+    serial = materialize(serial)
+    parts = serial.groupBy("part").agg(F.min("serial"), F.count("*")).collect()
+    shifts = np.zeros(max((row.part for row in parts), default=0) + 1, np.int64)
+    for part, least, count in parts:
+        shifts[part], first = first - least, first + count
+    return serial.select("word", (F.col("serial") + F.lit(shifts)[F.col("part")]).alias("id"))
+
+
+def _token_ids(vocabulary: DataFrame, max_common: int) -> tuple[tuple[np.ndarray, np.ndarray], DataFrame, int]:
+    """The ascending hashes and ids of up to ``max_common`` words, a table of all others, and the number of ids."""
+    highest_rare, n_words = -1, 0
+    for level, count in sorted(vocabulary.groupBy("level").count().collect(), reverse=True):
+        n_words += count
+        if n_words > max_common:
+            highest_rare = max(highest_rare, level)
+    is_common = F.col("level") > highest_rare
+    common = vocabulary.where(is_common).select("word", "n").toArrow()
+    ranked = common.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
     order = np.argsort(ranked)
-    return ranked[order], order + FIRST_WORD
+    rare = _numbered(vocabulary.where(~is_common), FIRST_WORD + len(ranked))
+    return (ranked[order], order + FIRST_WORD), rare, FIRST_WORD + n_words
 
 
-def _encode(vocabulary: Broadcast, batch: pa.RecordBatch) -> Columns:
-    """Each document's token ids, ending with the boundary mark."""
-    hashes, ids = vocabulary.value
+def _ids_of(words: np.ndarray, hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The ids of the ``words`` that are among the ascending ``hashes``, and ``UNKNOWN`` for the others."""
+    places = np.searchsorted(hashes, words)
+    return np.where(np.append(hashes, 0)[places] == words, np.append(ids, UNKNOWN)[places], UNKNOWN)
+
+
+def _encode(common: Broadcast, batch: pa.RecordBatch) -> Columns:
+    """Each document's token ids, ending with the boundary mark. ``rare`` holds the word behind each ``UNKNOWN``."""
     words = split_words(batch["text"])
     distinct = words.distinct.view(np.int64)
-    places = np.searchsorted(hashes, distinct)
-    known = np.where(np.append(hashes, 0)[places] == distinct, np.append(ids, UNKNOWN)[places], UNKNOWN)
-    tokens = np.insert(known[words.codes], words.offsets[1:], BOUNDARY)
+    ids = _ids_of(distinct, *common.value)[words.codes]
+    rare = np.flatnonzero(ids == UNKNOWN)
     offsets = words.offsets + np.arange(len(batch) + 1)
-    return {"doc_id": batch["doc_id"], "tokens": varints.pack(tokens, offsets), "n_tokens": np.diff(offsets)}
+    return {
+        "doc_id": batch["doc_id"],
+        "tokens": varints.pack(np.insert(ids, words.offsets[1:], BOUNDARY), offsets),
+        "rare": lists(distinct[words.codes[rare]], np.searchsorted(rare, words.offsets)),
+        "n_tokens": np.diff(offsets),
+    }
 
 
 def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for block in slices(batches, "tokens", BLOCK_BYTES):
         tokens, offsets = raw_bytes(block["tokens"])
-        lengths = block["n_tokens"].to_numpy()
+        lengths, rare = block["n_tokens"].to_numpy(), block["rare"].flatten().to_numpy()
         yield {
             "doc_ids": lists(block["doc_id"], [0, len(block)]),
             "in_target": lists(block["in_target"], [0, len(block)]),
             "tokens": binaries(tokens, offsets[[0, -1]]),
+            "rare": lists(rare, [0, len(rare)]),
             "n_tokens": [lengths.sum()],
             "n_target": [lengths @ np.array(block["in_target"])],
         }
 
 
-def _blocks(texts: DataFrame, target: DataFrame, vocabulary: Broadcast) -> DataFrame:
+def _blocks(texts: DataFrame, target: DataFrame, common: Broadcast) -> DataFrame:
     """Numbered rows that each hold many encoded documents. Texts are encoded before they are joined to the target."""
     chosen = materialize(target.selectExpr("CAST(doc_id AS bigint) AS doc_id", "true AS in_target").distinct())
     likely, others = (
-        map_texts(part, partial(_encode, vocabulary), "doc_id bigint, tokens binary, n_tokens bigint")
-        for part in split_by_keys(texts, chosen, "doc_id")
+        map_texts(part, partial(_encode, common), _ENCODED_SCHEMA) for part in split_by_keys(texts, chosen, "doc_id")
     )
     encoded = union([lookup(likely, chosen, "doc_id"), others]).fillna({"in_target": False})
-    return map_batches(encoded, _as_blocks, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
+    blocks = map_batches(encoded, _as_blocks, f"{_BLOCK_SCHEMA}, rare array<bigint>")
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _fill_in(row: pa.Table, found: pa.Table) -> Iterator[Columns]:
+    (row,), found = row.combine_chunks().to_batches(), found.sort_by("word")
+    tokens, offsets = varints.unpack(row["tokens"])
+    rare = row["rare"].flatten().to_numpy()
+    tokens[tokens == UNKNOWN] = _ids_of(rare, found["word"].to_numpy(), found["id"].to_numpy())
+    yield {**dict(zip(row.schema.names, row.columns)), "tokens": varints.pack(tokens, offsets)}
+
+
+def _with_rare_words(blocks: DataFrame, rare: DataFrame) -> DataFrame:
+    """The blocks with the ids of the words that were not broadcast. A block asks for each of them once."""
+    asked = blocks.select("block", F.explode(F.array_distinct("rare")).alias("word"))
+    found = lookup(asked, rare, "word", "inner")
+    groups = blocks.toDF(*blocks.columns).groupBy("block").cogroup(found.groupBy("block"))
+    return map_groups(blocks.sparkSession, groups, _fill_in, f"{_BLOCK_SCHEMA}, block bigint")
 
 
 class _Block:
@@ -124,9 +175,10 @@ class _Block:
         self.previous = np.arange(len(tokens)) - 1
         self.previous[self.offsets[:-1]] = self.offsets[1:] - 1
         # Cantor's pairing keeps the keys of frequent words small. Unigrams are even and bigrams odd.
+        # It is one-to-one for 1.5 billion words; beyond them it wraps around and serves as a hash.
         both = tokens[self.previous] + tokens
         unigrams, self.unigram = np.unique(2 * tokens, return_inverse=True)
-        bigrams, bigram = np.unique(both * (both + 1) + 2 * tokens + 1, return_inverse=True)
+        bigrams, bigram = np.unique((both * (both + 1) + 2 * tokens + 1) & (2**63 - 1), return_inverse=True)
         self.keys, self.bigram = np.append(unigrams, bigrams), bigram + len(unigrams)
         self.shard = (scramble(self.keys.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
         by_key = np.argsort(self.keys, kind="stable")
@@ -234,21 +286,24 @@ class _Scorer:
 
 
 def cross_entropy_difference(
-    documents: DataFrame, target: DataFrame, min_share: float = 1e-6, interpolation: Interpolation = Interpolation()
+    documents: DataFrame, target: DataFrame, max_common: int = 500_000, interpolation: Interpolation = Interpolation()
 ) -> DataFrame:
     """For every input row: ``doc_id``, ``n_tokens``, ``target_loss`` and ``background_loss`` in bits per token, and
     their difference ``score``. The lower it is, the more a document is like those whose ``doc_id`` is in ``target``.
 
     Tokens are the lower-cased runs between white space and an end mark, which is all that a null or empty text has.
-    The vocabulary holds the words that occur at least twice and make up ``min_share`` of the corpus, which bounds its
-    size; all others are counted and scored as one unknown word. Every row counts, also with a null or repeated id,
-    but a null id is never in the target. A model without any text is uniform.
+    The vocabulary holds every word that occurs at least twice, however large the corpus. A word that occurs once is
+    new to both models when its document is scored; such words are counted and scored as one unknown word. Up to
+    ``max_common`` words are broadcast and the others joined, which has no effect on the result.
+
+    Every row counts, also with a null or repeated id, but a null id is never in the target. A model without any text
+    is uniform.
     """
     spark = documents.sparkSession
     texts = keyed_texts(documents).select("doc_id", "text")
-    vocabulary = _vocabulary(texts, min_share)
+    common, rare, n_ids = _token_ids(_vocabulary(texts), max_common)
     blocks, sizes = materialize_measuring(
-        _blocks(texts, target, spark.sparkContext.broadcast(vocabulary)),
+        _with_rare_words(_blocks(texts, target, spark.sparkContext.broadcast(common)), rare),
         **{size: F.expr(f"coalesce(sum({size}), 0)") for size in ("n_target", "n_tokens")},
     )
     partitions = shuffle_partitions(spark)
@@ -260,7 +315,7 @@ def cross_entropy_difference(
         .withColumn("answering", F.explode(F.lit([False, True])))
         .sortWithinPartitions("shard", "answering")
     )
-    scorer = _Scorer(interpolation, shards, len(vocabulary[0]) + FIRST_WORD, **sizes)
+    scorer = _Scorer(interpolation, shards, n_ids, **sizes)
     # Fresh names for the columns let Spark tell the blocks from the answers that derive from them.
     asking = blocks.toDF(*blocks.columns).groupBy("block")
     answered = asking.cogroup(map_batches(requests, _answer, schema).groupBy("block"))
