@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 import regex
@@ -23,7 +24,7 @@ def brute_force(rows, items):
             for i in range(len(ours) - size + 1):
                 for j in range(len(theirs) - size + 1):
                     differing = sum(a != b for a, b in zip(ours[i : i + size], theirs[j : j + size]))
-                    if size >= 8 and differing <= (2 if size == 13 else 0):
+                    if size >= 8 and differing <= (2 if size == 13 else 1 if size >= 10 else 0):
                         found.add((doc_id, item_id, i, size, differing))
     return list(found)
 
@@ -43,6 +44,24 @@ def test_seeds_find_every_overlap_that_comparing_all_alignments_finds(spark):
     assert_rows(benchmark_overlaps(documents(spark, rows), benchmark(spark, items)).drop("text_hash"), expected)
 
 
+def test_items_of_ten_to_twelve_words_are_found_with_any_one_word_replaced(spark):
+    items = [(size, " ".join(words(("short", size), size))) for size in range(9, 13)]
+    rows, expected = [], []
+    # The altered copies are made up for the test.
+    for size, item in items:
+        for replaced in (*combinations(range(size), 1), *combinations(range(size), 2)):
+            if size >= 10 and len(replaced) == 1:
+                expected.append((len(rows), size, 0, size, 1))
+            passage = ["replaced" if place in replaced else word for place, word in enumerate(item.split())]
+            rows.append((len(rows), " ".join(passage)))
+    assert_rows(benchmark_overlaps(documents(spark, rows), benchmark(spark, items)).drop("text_hash"), expected)
+
+
+def test_masks_that_could_miss_a_short_item_are_refused():
+    with pytest.raises(ValueError, match="no mask hits an overlap of 10"):
+        OverlapRule(masks=("1111101", "1011000111"))
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask"):
         OverlapRule(masks=("1111111",))

@@ -1,6 +1,6 @@
 """Finding benchmark passages in a corpus by spaced seeds, with built-in expressions only.
 
-A mask such as ``1111101`` hashes the words under its ones and ignores those under its zeros, so a replaced word does
+A mask such as ``1111011`` hashes the words under its ones and ignores those under its zeros, so a replaced word does
 not spoil every hash around it. Equal hashes align a document with a benchmark item, and the words around each such
 hit are then compared one by one.
 """
@@ -25,25 +25,34 @@ WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 class OverlapRule:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
-    An item with fewer words than that must occur whole and unchanged. One with fewer than ``min_words`` could be
-    written by chance, and is no evidence. The masks are checked to hit every overlap, so seeding loses nothing.
+    An item with fewer words than that must occur whole, with one word replaced at most if it has ``tolerant_words``
+    and otherwise unchanged. One with fewer than ``min_words`` could be written by chance, and is no evidence. The masks
+    are checked to hit every overlap of every length, so seeding loses nothing.
     """
 
     window: int = 13
     substitutions: int = 2
     min_words: int = 8
-    masks: tuple[str, ...] = ("1111101", "1011000111")
+    masks: tuple[str, ...] = ("1111011", "1110100011")
+    tolerant_words: int = 10
 
     def __post_init__(self):
         if not min(map(len, self.masks)) <= self.min_words <= self.window <= 31:
             raise ValueError("the shortest mask, min_words, window and 31 must be in ascending order")
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(
-                all(mask[place] == "0" or start + place not in replaced for place in range(len(mask)))
-                for mask in self.masks
-                for start in range(self.window - len(mask) + 1)
-            ):
-                raise ValueError(f"no mask hits an overlap in which the words {replaced} are replaced")
+        for n_words in range(self.min_words, self.window + 1):
+            for replaced in combinations(range(n_words), self.tolerance(n_words)):
+                if not any(
+                    all(mask[place] == "0" or start + place not in replaced for place in range(len(mask)))
+                    for mask in self.masks
+                    for start in range(n_words - len(mask) + 1)
+                ):
+                    raise ValueError(f"no mask hits an overlap of {n_words} in which the words {replaced} are replaced")
+
+    def tolerance(self, n_words: int) -> int:
+        """How many words may differ in an overlap of ``n_words``."""
+        if n_words == self.window:
+            return self.substitutions
+        return min(self.substitutions, 1) if n_words >= self.tolerant_words else 0
 
     @property
     def lead(self) -> int:
@@ -80,13 +89,14 @@ def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
         return F.expr(" + ".join(f"IF((found[{i}] = wanted[{i}]) {test}, {1 << i}L, 0L)" for i in places))
 
     compared = F.struct(bits("IS NOT NULL").alias("aligned"), bits("IS TRUE").alias("equal"))
+    tolerances = F.lit([rule.tolerance(n_words) for n_words in range(rule.window + 1)])
     return (
         evaluate_once(hits, "bits", compared)
         .withColumn("shift", F.expr(f"explode(sequence(0, {rule.lead}))"))
         .withColumn("covered", F.expr("shiftleft(shiftleft(1L, n_words) - 1, shift)"))
         .withColumn("substitutions", F.expr("n_words - bit_count(bits.equal & covered)"))
         .where("(bits.aligned & covered) = covered")
-        .where(f"substitutions <= IF(n_words = {rule.window}, {rule.substitutions}, 0)")
+        .where(F.col("substitutions") <= tolerances[F.col("n_words")])
         .selectExpr(*KEY, "item_id", f"position + shift - {rule.lead} AS first_word", "n_words", "substitutions")
     )
 
