@@ -79,3 +79,19 @@ def test_bare_keys_are_reported_and_names_are_not(spark):
     whole = [any(keys[n] in text[span.start : span.end] for span in spans[n]) for n, text in rows[:400]]
     assert np.mean(whole) > 0.85 and np.mean([bool(spans[number]) for number in range(400)]) > 0.92
     assert np.mean([bool(spans[number]) for number in range(400, 800)]) < 0.02
+
+
+def test_short_keys_are_reported_if_they_can_hold_eighty_bits(spark):
+    # The keys and words are made up for the test.
+    rng = random.Random(10)
+    keys = [key(rng, encoding, length) for length in range(14, 20) for encoding in ("base62", "base64") * 50]
+    weak = [key(rng, *form) for form in (("base64", 13), ("hex", 19), ("decimal", 19)) * 20]
+    joined = ("".join(filter(str.isascii, words(number, 30))) for number in range(600))
+    plain = [rng.choice([str.lower, str.title])(word[: rng.randint(14, 19)]) for word in joined]
+    values = [*keys, *weak, *plain]
+    found = find_secrets(documents(spark, [(n, f"see {value} here") for n, value in enumerate(values)])).collect()
+    spans = {values[row.doc_id]: [tuple(span) for span in row.spans] for row in found}
+    for length in range(14, 20):
+        assert np.mean([spans[value] == [("random", 4, 4 + length)] for value in keys if len(value) == length]) > 0.85
+    assert not any(spans[value] for value in weak)
+    assert np.mean([bool(spans[value]) for value in plain]) < 0.02

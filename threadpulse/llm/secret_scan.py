@@ -31,14 +31,16 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "random")
 
-# A token is tested if it has so many characters and could hold so many bits.
-MIN_TOKEN_LENGTH, MIN_TOKEN_BITS = 20, 80
+# A token is tested if it could hold so many bits, which takes so many characters in the largest alphabet.
+MIN_TOKEN_BITS = 80
+MIN_TOKEN_LENGTH = math.ceil(MIN_TOKEN_BITS / math.log2(max(map(len, ENCODINGS.values()))))
 
 # P-values are rounded up to 10 ** (-level / LEVELS_PER_DECADE), so that their histogram has a fixed size.
 LEVELS_PER_DECADE, MAX_LEVEL = 10, 300
 
-# Band b holds the lengths from 2 ** (b - 1) up to 2 ** b.
-BANDS = 32
+# Band b holds the lengths from 2 ** (b - 1) up to 2 ** b. Tokens of up to WORD_LENGTH characters are kept apart in
+# band 0, or the many ordinary words among them would set the threshold for longer keys.
+BANDS, WORD_LENGTH = 32, 19
 
 _TOKEN = re.compile(f"[A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}}")
 _TOKEN_PART = re.compile(f"[A-Za-z0-9]{{{MIN_TOKEN_LENGTH},}}")
@@ -63,7 +65,8 @@ def _test(match: re.Match) -> tuple[int, int, int, int] | None:
     if encoding is None or len(value) * math.log2(len(ENCODINGS[encoding])) < MIN_TOKEN_BITS:
         return None
     level = int(-LEVELS_PER_DECADE * math.log10(max(battery(value, encoding), 1e-300)))
-    return *match.span(), len(value).bit_length(), min(level, MAX_LEVEL)
+    band = len(value).bit_length() if len(value) > WORD_LENGTH else 0
+    return *match.span(), band, min(level, MAX_LEVEL)
 
 
 def _tested_spans(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
