@@ -28,10 +28,9 @@ def brute_force(rows):
     return [(i, text and "\n".join(line for line in text.split("\n") if stays(i, line))) for i, text in rows]
 
 
-@pytest.mark.parametrize("probe_every", [1, 32, 10**9])
-def test_lines_go_as_by_brute_force_whichever_are_taken_for_hot(spark, monkeypatch, configure, probe_every):
-    monkeypatch.setattr(line_dedup, "PROBE_EVERY", probe_every)
-    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize("ranges", [1, 16, 101])
+def test_lines_go_as_by_brute_force_wherever_the_ranges_are_cut(spark, configure, ranges):
+    configure({"spark.sql.shuffle.partitions": ranges, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(1)
     spellings = [FOOTER, f" \t{FOOTER}\r", FOOTER.upper(), FOOTER.lower(), f"\u00a0{FOOTER}", "😀" * 39, "😀" * 40, ""]
     pool = spellings * 30 + [prose(number, 12) for number in range(300)]
@@ -40,6 +39,17 @@ def test_lines_go_as_by_brute_force_whichever_are_taken_for_hot(spark, monkeypat
     assert_rows(remove_repeated_lines(documents(spark, rows)).select("doc_id", "text"), brute_force(rows))
 
 
+@pytest.mark.parametrize("n_ids", [3000, 1])
+def test_a_line_in_a_third_of_the_documents_is_spread_over_many_tasks(spark, monkeypatch, configure, n_ids):
+    configure({"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored, dropped = [], line_dedup._dropped
+    monkeypatch.setattr(line_dedup, "_dropped", lambda ranges, least: stored.append(ranges) or dropped(ranges, least))
+    rows = [(number % n_ids, prose(number, 12) if number % 3 else FOOTER) for number in range(3000)]
+    assert_rows(remove_repeated_lines(documents(spark, rows)).select("doc_id", "text"), brute_force(rows))
+    runs = [row["count"] for row in stored[0].groupBy("range", "high").count().where("count > 1").collect()]
+    assert len(runs) >= 7 and max(runs) < 250
+
+
 def test_documents_are_counted_and_not_occurrences(spark):
     four = [(number, f"{FOOTER}\n{FOOTER}") for number in (1, 2, 3, 4, 4)]
     assert_rows(remove_repeated_lines(documents(spark, four)).select("doc_id", "text"), four)

@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 from threadpulse.llm.documents import KEY, join_on_key, keyed_texts, with_facts
 from threadpulse.llm.expressions import ascii_lower
 from threadpulse.operators.relational import evaluate_once
-from threadpulse.session import shuffle_partitions
-from threadpulse.storage.scratch import materialize, materialize_measuring
+from threadpulse.storage.scratch import materialize
 
 # The characters that are stripped from both ends of a line.
 BLANKS = " \t\n\x0b\x0c\r"
 
-# Lines that are frequent enough to overload a task are recognized from one document in so many.
-PROBE_EVERY = 32
-
 _HASH = ("high", "low")
 
 
@@ -36,47 +32,48 @@ def _line_hashes(min_length: int) -> Column:
     return F.transform(keys, hashed)
 
 
-def _occurrences(hashed: DataFrame) -> DataFrame:
-    lines = hashed.select(*KEY, "serial", F.posexplode("hashes").alias("position", "hash"))
-    return lines.where("hash IS NOT NULL").select("hash.*", *KEY, "serial", "position")
-
-
-def _striped(hashed: DataFrame, n_lines: int) -> DataFrame:
-    """All occurrences with a ``stripe``, which is null unless their line is hot and then deals them out evenly.
+def _ranges(hashed: DataFrame) -> DataFrame:
+    """All occurrences, sorted by hash, document and position, and cut into numbered ranges of about equal size.
 
-    A line is hot if a probe suggests that it fills a quarter of a partition. That changes where it is handled and
-    never what becomes of it.
+    The cuts fall anywhere, so a line that fills several ranges is handled by as many tasks. They come from a sample,
+    which is why the ranges are stored.
     """
-    partitions = shuffle_partitions(hashed.sparkSession)
-    probe = _occurrences(hashed.where(F.pmod(F.hash("serial"), F.lit(PROBE_EVERY)) == 0)).groupBy(*_HASH).count()
-    hot = probe.where(F.col("count") > max(n_lines / PROBE_EVERY / (4 * partitions), 1))
-    hot = hot.orderBy(F.desc("count"), *_HASH).limit(4 * partitions)
-    stripe = F.when(F.isnotnull("count"), F.pmod(F.xxhash64("serial", "position"), F.lit(4 * partitions)))
-    marked = _occurrences(hashed).join(F.broadcast(hot), list(_HASH), "left")
-    return marked.withColumn("stripe", stripe).drop("count", "serial")
-
-
-def _dropped(occurrences: DataFrame, min_documents: int) -> DataFrame:
-    """The occurrences that follow the first document of their line, for lines in enough documents."""
-    run, order = [*_HASH, "stripe"], [F.desc("doc_id"), F.col("position")]
-    so_far = Window.partitionBy(*run).orderBy(*order)
-    opens_document = (F.row_number().over(so_far) == 1) | ~F.lag("doc_id").over(so_far).eqNullSafe(F.col("doc_id"))
-    repeated = materialize(
-        occurrences.repartitionByRange(*run)
-        .sortWithinPartitions(*run, *order)
-        .withColumns({"keeper": F.first("doc_id").over(so_far), "opens_document": opens_document})
-        .withColumn("n_documents", F.count_if("opens_document").over(Window.partitionBy(*run)))
-        .where(f"stripe IS NOT NULL OR n_documents >= {min_documents}")
+    lines = hashed.select(*KEY, "serial", F.posexplode("hashes").alias("position", "hash"))
+    order = [*_HASH, F.desc("doc_id"), "position", "serial"]
+    return materialize(
+        lines.where("hash IS NOT NULL")
+        .select("hash.*", *KEY, "position", "serial")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(F.spark_partition_id().alias("range"), *_HASH, *KEY, "position")
     )
-    across_stripes = (
-        repeated.where("stripe IS NOT NULL AND opens_document")
+
+
+def _boundary_lines(ranges: DataFrame) -> DataFrame:
+    """The keeper and the number of documents, over all ranges, of the one line with which each range ends."""
+    ends = ranges.groupBy("range").agg(F.max("high").alias("high"))
+    return (
+        ranges.join(F.broadcast(ends), "high", "semi")
+        .select(*_HASH, "doc_id")
+        .distinct()
         .groupBy(*_HASH)
-        .agg(F.max("keeper").alias("hot_keeper"), F.count_distinct(F.struct("doc_id")).alias("hot_documents"))
+        .agg(F.max("doc_id").alias("overall_keeper"), F.count("*").alias("overall_documents"))
     )
+
+
+def _dropped(ranges: DataFrame, min_documents: int) -> DataFrame:
+    """The occurrences that follow the first document of their line, for lines in enough documents.
+
+    Each range is streamed on its own. That settles every line but those that run on into the next range.
+    """
+    run = Window.partitionBy("range", *_HASH).orderBy(F.desc("doc_id"))
+    whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        repeated.join(F.broadcast(across_stripes), list(_HASH), "left")
-        .where(F.greatest("n_documents", "hot_documents") >= min_documents)
-        .where(~F.greatest("keeper", "hot_keeper").eqNullSafe(F.col("doc_id")))
+        ranges.withColumns({"keeper": F.first("doc_id").over(run), "document_no": F.dense_rank().over(run)})
+        .withColumn("n_documents", F.max("document_no").over(whole_run))
+        .join(F.broadcast(_boundary_lines(ranges)), list(_HASH), "left")
+        .where(F.greatest("n_documents", "overall_documents") >= min_documents)
+        .where(~F.greatest("keeper", "overall_keeper").eqNullSafe(F.col("doc_id")))
     )
 
 
@@ -86,16 +83,16 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 40, min_documents: int
     Lines are compared without the blanks around them and with A-Z in lower case. One of at least ``min_length`` code
     points that occurs in at least ``min_documents`` documents stays only in the one with the largest id, however
     often it stands there. A null or empty text is one empty line. Rows that share an id count as one document, and
-    so do all rows without an id, which rank below every other.
+    so do all rows without an id, which rank below every other. Texts of any length are read whole, columns other than
+    ``doc_id`` and ``text`` are ignored, and an empty table gives no rows.
     """
-    hashed, measured = materialize_measuring(
+    hashed = materialize(
         keyed_texts(documents)
         .select(*KEY, _line_hashes(min_length).alias("hashes"), F.monotonically_increasing_id().alias("serial"))
-        .withColumn("n_lines", F.size("hashes").cast("bigint")),
-        n_lines=F.sum("n_lines"),
+        .withColumn("n_lines", F.size("hashes").cast("bigint"))
     )
     bitmaps = (
-        _dropped(_striped(hashed, measured["n_lines"] or 0), min_documents)
+        _dropped(_ranges(hashed), min_documents)
         .groupBy(*KEY, F.expr("shiftright(position, 6) AS word"))
         .agg(F.expr("bit_or(shiftleft(1L, position & 63)) AS bits"))
         .groupBy(*KEY)
