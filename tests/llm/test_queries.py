@@ -25,6 +25,9 @@ COLUMNS = {
     queries.deduplicated_lines: "doc_id:bigint,n_lines:bigint,n_dropped:bigint,kept_sha256:string",
     queries.contamination: "doc_id:bigint,contaminated:boolean,",
     queries.quality_verdicts: "doc_id:bigint,keep:boolean,quality:double,",
+    queries.embedding_duplicates: "vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean",
+    queries.resampled_documents: "doc_id:bigint,n_features:bigint,weight:bigint,score:bigint,rank:bigint",
+    queries.embedding_clusters: "cluster:int,distance:bigint,cluster_inertia:bigint,inertia:bigint,centroid_sha256:",
     corpus_pipeline.run: "doc_id:bigint,piece:int,",
 }
 

@@ -10,6 +10,9 @@
 * ``token_counts``     count the tokens of each document
 * ``packing``          pack tokenized documents into training sequences
 * ``neighbours``       search embeddings by inner product
+* ``embedding_dedup``  group embeddings that point the same way
+* ``clustering``       cluster embeddings around centroids
+* ``importance``       draw the documents that make a corpus resemble a target
 * ``queries``          each of these over a folder of tables, called as ``query(spark, folder)``
 
 Documents are rows with a ``doc_id`` and a ``text``. Everywhere, a null text is an empty one, texts of any length are

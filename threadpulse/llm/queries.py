@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.llm import line_dedup, neighbours, packing
+from threadpulse.llm.clustering import cluster_embeddings
 from threadpulse.llm.decontamination import flag_contamination
+from threadpulse.llm.embedding_dedup import embedding_classes
+from threadpulse.llm.importance import resample_toward
 from threadpulse.llm.lm_scoring import cross_entropy_difference
 from threadpulse.llm.near_duplicates import near_duplicate_classes
 from threadpulse.llm.quality import classify_quality
@@ -124,3 +127,28 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep each document. Its source stands for its host, and its language for its part of that site."""
     verdicts = classify_quality(read_documents(spark, folder), read_table(spark, folder, "labels"))
     return verdicts.drop("text_hash")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links to others of its label with a cosine of 0.98 or more, and the group that they form."""
+    return embedding_classes(read_table(spark, folder, "embeddings"), threshold=0.98, within="label")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is in the quarter that is drawn accordingly."""
+    return resample_toward(read_documents(spark, folder), read_table(spark, folder, "benchmark"), percent=25, seed=7)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's place among 40 clusters, with their inertia and a digest of its centroid."""
+    found = cluster_embeddings(read_table(spark, folder, "embeddings"), dimensions=64, k=40, rounds=5, seed=2)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    clusters = found.clusters.select("cluster", F.col("inertia").alias("own"), digest.alias("centroid_sha256"))
+    return found.assignments.join(F.broadcast(clusters), "cluster").select(
+        "vec_id",
+        "cluster",
+        "distance",
+        F.col("own").alias("cluster_inertia"),
+        F.lit(found.inertia).cast("bigint").alias("inertia"),
+        "centroid_sha256",
+    )
