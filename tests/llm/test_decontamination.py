@@ -6,7 +6,13 @@ import regex
 
 from tests.llm.support import ODD_ROWS, assert_columns_kept, documents, prose, with_clashes, words
 from tests.support import assert_rows
-from threadpulse.llm.decontamination import OverlapRule, benchmark_overlaps, flag_contamination, remove_contaminated
+from threadpulse.llm.decontamination import (
+    BenchmarkIndex,
+    OverlapRule,
+    benchmark_overlaps,
+    flag_contamination,
+    remove_contaminated,
+)
 from threadpulse.storage.scratch import literal_table
 
 
@@ -24,23 +30,56 @@ def brute_force(rows, items):
             for i in range(len(ours) - size + 1):
                 for j in range(len(theirs) - size + 1):
                     differing = sum(a != b for a, b in zip(ours[i : i + size], theirs[j : j + size]))
-                    if size >= 8 and differing <= (2 if size == 13 else 1 if size >= 10 else 0):
+                    if differing <= (2 if size == 13 else 1 if size >= 10 else 0):
                         found.add((doc_id, item_id, i, size, differing))
     return list(found)
 
 
-def test_seeds_find_every_overlap_that_comparing_all_alignments_finds(spark):
+# With a crowd of 0, every seed is crowded.
+@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(crowd=0)])
+def test_seeds_find_every_overlap_that_comparing_all_alignments_finds(spark, rule):
     rng = random.Random(2)
-    items = [(number, " ".join(words(("item", number), size))) for number, size in enumerate([7, 8, 12, 13, 14, 30])]
+    sizes = [7, 8, 12, 13, 14, 30, 1, 3, 6]
+    items = [(number, " ".join(words(("item", number), size))) for number, size in enumerate(sizes)]
+    items.append((len(items), items[5][1]))
     rows = []
-    for number in range(250):
+    for number in range(400):
         passage = rng.choice(items)[1].split()[rng.choice([0, 0, 2]) :]
-        for place in rng.sample(range(len(passage)), rng.choice([0, 1, 2, 3, 5])):
+        for place in rng.sample(range(len(passage)), min(len(passage), rng.choice([0, 1, 2, 3, 5]))):
             passage[place] = "replaced"
         around = [words((number, side), rng.choice([0, 1, 20])) for side in "ab"]
         rows.append((number, rng.choice([" ", ", ", "\n"]).join([*around[0], *map(str.upper, passage), *around[1]])))
     expected = brute_force(rows, items)
-    assert {row[4] for row in expected} == {0, 1, 2} and {row[1] for row in expected} == {1, 2, 3, 4, 5}
+    assert {row[4] for row in expected} == {0, 1, 2} and {row[1] for row in expected} == set(range(len(items)))
+    assert_rows(benchmark_overlaps(documents(spark, rows), benchmark(spark, items), rule).drop("text_hash"), expected)
+
+
+def prompted(name, count, prompt_words=8):
+    prompt = words("prompt", prompt_words)
+    return [(number, " ".join([*prompt, *words((name, number), 10)])) for number in range(count)]
+
+
+def test_a_shared_prompt_costs_hits_in_proportion_to_the_documents(spark):
+    def hits(count):
+        index = BenchmarkIndex(benchmark(spark, prompted("item", count)))
+        return index.hits(documents(spark, prompted("clean", count))).count()
+
+    # Two seeds lie within the prompt. A third reaches one word further, and now and then hits by chance.
+    assert all(2 * count <= hits(count) < 3 * count for count in (200, 400, 800))
+
+
+def test_overlaps_through_a_shared_prompt_are_traced_to_every_item(spark):
+    items = prompted("item", 30)
+    items += [(100 + number, text) for number, text in prompted("wordy", 10, prompt_words=11)]
+    # The altered copies are made up for the test.
+    leaks = []
+    for number, text in items:
+        places = (8, 11) if number < 100 else (11, 12)
+        leaks.append((number, " ".join("replaced" if at in places else w for at, w in enumerate(text.split()[:13]))))
+    rows = [*leaks[::5], *((200 + number, text) for number, text in prompted("clean", 10))]
+    expected = brute_force(rows, items)
+    assert {row[1] for row in expected if row[0] == 100} == set(range(100, 110))
+    assert {row[0] for row in expected} == {number for number, _ in leaks[::5]}
     assert_rows(benchmark_overlaps(documents(spark, rows), benchmark(spark, items)).drop("text_hash"), expected)
 
 
@@ -73,7 +112,8 @@ def test_odd_rows_in_both_tables(spark):
     leaks = [(1, f"{prose('long', 50_000)} {item}"), (None, item), (9005, item), (9005, item), (2, nameless)]
     given = with_clashes(documents(spark, leaks + ODD_ROWS))
     expected = [(1, True, 12, 3, 50_000), (None, True, 12, 3, 0), *[(9005, True, 12, 3, 0)] * 2, (2, True, 12, None, 0)]
-    assert_rows(flag_contamination(given, items), expected + [(i, False, 0, None, None) for i, _ in ODD_ROWS])
+    expected = [(*row, 13) for row in expected] + [(i, False, 0, None, None, None) for i, _ in ODD_ROWS]
+    assert_rows(flag_contamination(given, items), expected)
     clean = remove_contaminated(given, items)
     assert_rows(clean.select("doc_id", "text"), ODD_ROWS)
     assert_columns_kept(clean, given)

@@ -1,12 +1,19 @@
 """Finding benchmark passages in a corpus by spaced seeds, with built-in expressions only.
 
 A mask such as ``1111011`` hashes the words under its ones and ignores those under its zeros, so a replaced word does
-not spoil every hash around it. Equal hashes align a document with a benchmark item, and the words around each such
-hit are then compared one by one.
+not spoil every hash around it. Equal hashes align a document with the benchmark, and the words around each such hit
+are then compared one by one.
+
+A seed in a prompt that many items share would align a document with all of them. Such a *crowded* seed is not joined
+to its places. Instead, each window through it is hashed whole, on both sides, once for every choice of words that may
+be ignored. Those longer seeds are equal exactly if the windows overlap, so they need no comparison and lose nothing.
+
+Either way a document is matched with a *passage*, a window with some words ignored or none, whichever items hold it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -15,7 +22,8 @@ from pyspark.sql import functions as F
 
 from threadpulse.llm.documents import KEY, join_on_key, key_columns, whole_text, without_documents
 from threadpulse.operators.relational import evaluate_once, lookup, prefilter
-from threadpulse.storage.scratch import materialize
+from threadpulse.session import concurrently
+from threadpulse.storage.scratch import materialize, materialize_measuring
 
 # Words are runs of letters, marks and digits; case and everything between words are ignored.
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
@@ -25,21 +33,22 @@ WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 class OverlapRule:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
-    An item with fewer words than that must occur whole, with one word replaced at most if it has ``tolerant_words``
-    and otherwise unchanged. One with fewer than ``min_words`` could be written by chance, and is no evidence. The masks
-    are checked to hit every overlap of every length, so seeding loses nothing.
+    An item with fewer words than that, however few, must occur whole: with one word replaced at most if it has
+    ``tolerant_words``, and otherwise unchanged. The masks are checked to hit every overlap of every length, and an item
+    too short for any mask is its own seed, so seeding loses nothing. A seed is crowded if the benchmark has it in more
+    than ``crowd`` different surroundings, which changes the work and never the result.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_words: int = 8
     masks: tuple[str, ...] = ("1111011", "1110100011")
     tolerant_words: int = 10
+    crowd: int = 4
 
     def __post_init__(self):
-        if not min(map(len, self.masks)) <= self.min_words <= self.window <= 31:
-            raise ValueError("the shortest mask, min_words, window and 31 must be in ascending order")
-        for n_words in range(self.min_words, self.window + 1):
+        if not self.shortest_mask <= min(self.tolerant_words, self.window) or self.window > 31:
+            raise ValueError("the shortest mask must fit tolerant_words and the window, which is 31 words at most")
+        for n_words in range(self.shortest_mask, self.window + 1):
             for replaced in combinations(range(n_words), self.tolerance(n_words)):
                 if not any(
                     all(mask[place] == "0" or start + place not in replaced for place in range(len(mask)))
@@ -54,24 +63,38 @@ class OverlapRule:
             return self.substitutions
         return min(self.substitutions, 1) if n_words >= self.tolerant_words else 0
 
+    def ignorable(self, n_words: int) -> list[int]:
+        """Every set of words that may differ in an overlap of ``n_words``, as bits."""
+        sizes = range(self.tolerance(n_words) + 1)
+        return [sum(1 << place for place in places) for size in sizes for places in combinations(range(n_words), size)]
+
+    @property
+    def shortest_mask(self) -> int:
+        return min(map(len, self.masks))
+
     @property
     def lead(self) -> int:
         """How far before a seed an overlap that contains it can start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.shortest_mask
 
 
-def _seeds(rows: DataFrame, identity: list[Column], rule: OverlapRule) -> DataFrame:
-    """A row per word ``position`` (from 0) and mask that fits there, with the ``seed`` and the text's ``words``."""
+def _words(rows: DataFrame, identity: list[Column]) -> DataFrame:
     words = F.transform(F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD_PATTERN), 0), lambda w: F.xxhash64(w))
+    return rows.select(*identity, F.explode(F.array(words)).alias("words"))
 
-    def seed(number: int, mask: str) -> str:
-        picked = ", ".join(f"words[position + {place}]" for place, bit in enumerate(mask) if bit == "1")
-        return f"IF(position + {len(mask)} <= size(words), xxhash64({number}, {picked}), NULL)"
 
+def _seed(mask: str, whole: bool = False) -> Column:
+    """The mask's hash at ``position``. It is null unless the mask fits there, or with ``whole`` covers the text."""
+    picked = ", ".join(f"words[position + {place}]" for place, bit in enumerate(mask) if bit == "1")
+    fits = f"position = 0 AND {len(mask)} = size(words)" if whole else f"position + {len(mask)} <= size(words)"
+    return F.expr(f"IF({fits}, xxhash64({int(mask, 2)}, {picked}), NULL)")
+
+
+def _seeded(texts: DataFrame, seeds: Sequence[Column]) -> DataFrame:
+    """A row per word ``position`` (from 0) and ``seed`` there."""
     return (
-        rows.select(*identity, F.explode(F.array(words)).alias("words"))
-        .withColumn("position", F.expr("explode(sequence(0, size(words)))"))
-        .withColumn("seed", F.explode(F.array(*(F.expr(seed(*numbered)) for numbered in enumerate(rule.masks)))))
+        texts.withColumn("position", F.expr("explode(sequence(0, size(words)))"))
+        .withColumn("seed", F.explode(F.array(*seeds)))
         .where("seed IS NOT NULL")
     )
 
@@ -81,56 +104,141 @@ def _context(rule: OverlapRule) -> Column:
     return F.array(*(F.get("words", F.col("position") + place) for place in range(-rule.lead, rule.window)))
 
 
-def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Try every window through each hit. Bit i of ``aligned`` and ``equal`` is about word i of the two contexts."""
+def _windows(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Every window through each seed, by its ``shift`` within the context and its ``first_word`` within the text."""
+    shifted = seeds.withColumn("shift", F.expr(f"explode(sequence(0, {rule.lead}))"))
+    return shifted.withColumn("first_word", F.expr(f"position + shift - {rule.lead}"))
 
-    def bits(test: str) -> Column:
-        places = range(rule.lead + rule.window)
-        return F.expr(" + ".join(f"IF((found[{i}] = wanted[{i}]) {test}, {1 << i}L, 0L)" for i in places))
 
-    compared = F.struct(bits("IS NOT NULL").alias("aligned"), bits("IS TRUE").alias("equal"))
-    tolerances = F.lit([rule.tolerance(n_words) for n_words in range(rule.window + 1)])
-    return (
-        evaluate_once(hits, "bits", compared)
-        .withColumn("shift", F.expr(f"explode(sequence(0, {rule.lead}))"))
-        .withColumn("covered", F.expr("shiftleft(shiftleft(1L, n_words) - 1, shift)"))
-        .withColumn("substitutions", F.expr("n_words - bit_count(bits.equal & covered)"))
-        .where("(bits.aligned & covered) = covered")
-        .where(F.col("substitutions") <= tolerances[F.col("n_words")])
-        .selectExpr(*KEY, "item_id", f"position + shift - {rule.lead} AS first_word", "n_words", "substitutions")
-    )
+def _passage(words: str, ignored: str, rule: OverlapRule, start: str = "0") -> str:
+    """The hash of ``n_words`` of an array from ``start`` on, without those whose bit is set in ``ignored``."""
+    kept = (f"IF({i} < n_words AND getbit({ignored}, {i}) = 0, {words}[{start} + {i}], 0L)" for i in range(rule.window))
+    return f"xxhash64(n_words, {ignored}, {', '.join(kept)})"
 
 
-def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """Every overlap with ``benchmark`` (``item_id``, ``text``): the document's key, ``item_id``, ``first_word``
-    (from 0), ``n_words`` and ``substitutions``.
+def _with_passages(windows: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Windows that come with their ``words`` instead of a ``passage`` get one for each set of ``ignored`` words."""
+    choices = F.lit([rule.ignorable(n_words) for n_words in range(rule.window + 1)])
+    ignorable = choices[F.expr("IF(words IS NULL, 0, n_words)")]
+    passage = F.expr(f"coalesce(passage, {_passage('words', 'ignored', rule)})")
+    return windows.withColumn("ignored", F.explode(ignorable)).withColumn("passage", passage).drop("words")
+
 
-    The corpus's seeds are probed during the scan against a bitmap of bounded size, and only hits travel on, each
-    with a few words of context. The benchmark may be of any size. A passage that several items share is looked up
-    once, under the least of their ids, so that shared wording does not multiply the hits.
+class BenchmarkIndex:
+    """The seeds and passages of a ``benchmark`` (``item_id``, ``text``) of any size.
+
+    ``passages`` tells which ``item_id`` holds each ``passage``, and from which ``item_word``.
     """
-    known = materialize(
-        _seeds(benchmark, [F.col("item_id")], rule)
-        .where(F.size("words") >= rule.min_words)
-        .groupBy("seed", _context(rule).alias("wanted"), F.least(F.size("words"), F.lit(rule.window)).alias("n_words"))
-        .agg(F.min("item_id").alias("item_id"))
+
+    def __init__(self, benchmark: DataFrame, rule: OverlapRule = OverlapRule()):
+        self.rule = rule
+        short_masks = ["1" * n_words for n_words in range(1, rule.shortest_mask)]
+        seeds = [*map(_seed, rule.masks), *(_seed(mask, whole=True) for mask in short_masks)]
+        n_words = F.least(F.size("words"), F.lit(rule.window)).alias("n_words")
+        places, measured = materialize_measuring(
+            _seeded(_words(benchmark, [F.col("item_id")]), seeds).select(
+                "item_id", "position", "seed", n_words, _context(rule).alias("wanted")
+            ),
+            lengths=F.collect_set("n_words"),
+        )
+        self.masks = [*rule.masks, *(mask for mask in short_masks if len(mask) in measured["lengths"])]
+        crowded = places.groupBy("seed").agg(F.count_distinct(F.xxhash64("wanted", "n_words")).alias("crowd"))
+        places = lookup(places, crowded.where(F.col("crowd") > rule.crowd), "seed")
+        windows = (
+            _windows(places, rule)
+            .where("wanted[shift] IS NOT NULL AND wanted[shift + n_words - 1] IS NOT NULL")
+            .selectExpr(
+                "item_id",
+                "first_word AS item_word",
+                "n_words",
+                f"IF(crowd IS NULL, {_passage('wanted', '0', rule, 'shift')}, NULL) AS passage",
+                "IF(crowd IS NULL, NULL, slice(wanted, shift + 1, n_words)) AS words",
+            )
+        )
+        passages = _with_passages(windows.distinct(), rule).select("passage", "item_id", "item_word")
+        distinct_seeds = places.selectExpr("seed", "n_words", "IF(crowd IS NULL, wanted, NULL) AS wanted").distinct()
+        self.seeds, self.passages = concurrently(
+            benchmark.sparkSession, lambda: materialize(distinct_seeds), lambda: materialize(passages)
+        )
+
+    def hits(self, documents: DataFrame) -> DataFrame:
+        """Each seed of a document that the benchmark has, with the words ``found`` around it, beside each of the few
+        surroundings that are ``wanted``, or beside null if it is crowded.
+
+        The corpus's seeds are probed during the scan against a bitmap of bounded size, and only hits travel on.
+        """
+        seeded = _seeded(_words(documents, key_columns()), list(map(_seed, self.masks)))
+        probable = prefilter(seeded, self.seeds, "seed").withColumn("found", _context(self.rule))
+        return lookup(probable.drop("words"), self.seeds, "seed", "inner")
+
+    def matches(self, documents: DataFrame) -> DataFrame:
+        """The windows of documents that overlap a ``passage``: the document's key, ``first_word`` (from 0),
+        ``n_words``, the ``substitutions`` that it takes at most, and the ``least_item`` that holds the passage."""
+        rule = self.rule
+
+        def bits(test: str) -> Column:
+            places = range(rule.lead + rule.window)
+            return F.expr(" + ".join(f"IF({test.format(i=i)}, {1 << i}L, 0L)" for i in places))
+
+        aligned = bits("found[{i}] IS NOT NULL AND (wanted IS NULL OR wanted[{i}] IS NOT NULL)")
+        compared = F.struct(aligned.alias("aligned"), bits("found[{i}] <> wanted[{i}]").alias("differing"))
+        tolerances = F.lit([rule.tolerance(n_words) for n_words in range(rule.window + 1)])
+        windows = (
+            _windows(evaluate_once(self.hits(documents), "bits", compared), rule)
+            .withColumn("covered", F.expr("shiftleft(shiftleft(1L, n_words) - 1, shift)"))
+            .withColumn("substitutions", F.expr("bit_count(bits.differing & covered)"))
+            .where("(bits.aligned & covered) = covered")
+            .where(F.col("substitutions") <= tolerances[F.col("n_words")])
+            .selectExpr(
+                *KEY,
+                "first_word",
+                "n_words",
+                "substitutions",
+                f"IF(wanted IS NULL, NULL, {_passage('wanted', '0', rule, 'shift')}) AS passage",
+                "IF(wanted IS NULL, slice(found, shift + 1, n_words), NULL) AS words",
+            )
+        )
+        candidates = prefilter(_with_passages(windows.distinct(), rule), self.passages, "passage")
+        known = self.passages.groupBy("passage").agg(F.min("item_id").alias("least_item"))
+        return (
+            lookup(candidates, known, "passage", "inner")
+            .withColumn("substitutions", F.expr("substitutions + bit_count(ignored)"))
+            .drop("ignored")
+        )
+
+
+def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """Every overlap with every item, also where items share a passage: the document's key, ``item_id``,
+    ``first_word`` (from 0), ``n_words`` and ``substitutions``."""
+    index = BenchmarkIndex(benchmark, rule)
+    return (
+        lookup(index.matches(documents), index.passages, "passage", "inner")
+        .groupBy(*KEY, "item_id", "item_word", "first_word", "n_words")
+        .agg(F.min("substitutions").alias("substitutions"))
+        .drop("item_word")
+        .distinct()
     )
-    probable = prefilter(_seeds(documents, key_columns(), rule), known, "seed")
-    hits = lookup(probable.select(*KEY, "position", "seed", _context(rule).alias("found")), known, "seed", "inner")
-    return _verified(hits, rule).distinct()
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """For every input row: ``doc_id``, whether it is ``contaminated``, ``n_overlaps``, and the ``item_id`` and
-    ``first_word`` of its earliest overlap.
+    """For every input row: ``doc_id``, whether it is ``contaminated``, ``n_overlaps``, the number of its windows that
+    overlap some item, the ``item_id`` and ``first_word`` of the earliest, and the ``n_words`` of the longest.
 
-    Null and empty texts, in either table, overlap nothing. Rows with null or repeated ids are judged by their own
-    text, and an item without an id counts like any other.
+    Of items that tie, the least id is named. Texts without words, in either table, overlap nothing, and texts of any
+    length are read whole. Rows with null or repeated ids are judged by their own text, and an item without an id counts
+    like any other. Other columns are ignored. No documents give no rows, and an empty benchmark flags none.
     """
     found = (
-        benchmark_overlaps(documents, benchmark, rule)
+        BenchmarkIndex(benchmark, rule)
+        .matches(documents)
+        .groupBy(*KEY, "first_word", "n_words")
+        .agg(F.min("least_item").alias("item_id"))
         .groupBy(*KEY)
-        .agg(F.count("*").alias("n_overlaps"), F.min(F.struct("first_word", "item_id")).alias("earliest"))
+        .agg(
+            F.count("*").alias("n_overlaps"),
+            F.min(F.struct("first_word", "item_id")).alias("earliest"),
+            F.max("n_words").alias("n_words"),
+        )
     )
     return join_on_key(documents.select(*key_columns()), found).selectExpr(
         "doc_id",
@@ -138,9 +246,10 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: Overlap
         "coalesce(n_overlaps, 0) AS n_overlaps",
         "earliest.item_id",
         "earliest.first_word",
+        "n_words",
     )
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows, with all their columns, that :func:`flag_contamination` finds clean."""
-    return without_documents(documents, benchmark_overlaps(documents, benchmark, rule))
+    return without_documents(documents, BenchmarkIndex(benchmark, rule).matches(documents))
