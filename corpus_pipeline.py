@@ -3,6 +3,8 @@
 Every stage takes the session, all documents that the stage before it kept, and the folder that holds the tables
 ``labels`` and ``benchmark``. All but the last return the columns they were given. Each result is written to the shared
 scratch folder before the next stage reads it, so a lost executor costs part of one stage at most.
+
+In every stage, texts of any length are read whole, further columns may have any names, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -18,27 +20,42 @@ from threadpulse.storage.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null, empty and blank texts."""
+    """Drop what the quality classifier rejects, which includes null, empty and blank texts.
+
+    A score exactly at the threshold is kept. Rows with null or repeated ids are judged by their own texts.
+    """
     return remove_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut boilerplate lines out of the texts. Every row stays, even if nothing is left of its text."""
+    """Cut boilerplate lines out of the texts. Every row stays, even if nothing is left of its text.
+
+    A null text stays null. Rows that share an id, or have none, count as one document; a null id ranks lowest.
+    """
     return remove_repeated_lines(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows, keep one row with the least id."""
+    """Of exact copies, near copies and repeated rows, keep one row with the least id.
+
+    Null, empty and blank texts are one group, and a null id is kept only if its group has no other.
+    """
     return remove_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose text holds a passage of the benchmark. Null and empty texts hold none."""
+    """Drop the rows whose text holds a passage of the benchmark. Null and empty texts hold none.
+
+    Rows with null or repeated ids are judged by their own texts, and repeated clean rows all stay.
+    """
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in training sequences. An empty text is its end mark alone."""
+    """Place the pieces of every row in training sequences. A null or empty text is its end mark alone.
+
+    Repeated rows are packed once each, and rows without an id like any other.
+    """
     return pack_documents(docs)
 
 
