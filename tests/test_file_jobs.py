@@ -11,6 +11,7 @@ from threadpulse.jobs import loading, publishing, reports
 from threadpulse.plans import files as file_plans
 from threadpulse.plans.files_sql import PUBLISHED_PAYLOADS_SQL
 from threadpulse.sources import files, topics
+from threadpulse.sources.brokers import Kafka
 from threadpulse.sources.records import EVENT_LAYOUTS, LAYOUTS
 from threadpulse.sources.replay import restore_data_folder
 from threadpulse.sources.tables import Tables
@@ -208,7 +209,7 @@ def test_records_are_keyed_in_time_order_and_sent_once(spark, data, tmp_path):
 
 def test_a_broker_gets_the_stand_ins_records_and_their_times_survive_its_own_clock(spark, data, tmp_path, monkeypatch):
     received = []
-    monkeypatch.setattr(topics, "write_kafka", lambda records, brokers: received.append(records))
+    monkeypatch.setattr(Kafka, "append", lambda broker, records: received.append(records))
     for _ in range(2):
         cli.main(["send", f"--data={data}", f"--output={tmp_path / 'real'}", "--kafka=broker.invalid:9092"], spark)
     publishing.send_records(spark, data, tmp_path / "stand-in")

@@ -6,6 +6,7 @@ from threadpulse.jobs import post_totals, upserts
 from threadpulse.jobs.post_totals import PostTotals
 from threadpulse.plans import activity_sql, graph_sql
 from threadpulse.sources.tables import Tables
+from threadpulse.storage import keyed
 from threadpulse.storage.location import Location
 from threadpulse.storage.tables import VersionedTables
 
@@ -47,7 +48,7 @@ def test_corrections_give_the_complete_counts_however_often_they_are_applied(his
 
 
 def test_totals_do_not_depend_on_how_rows_are_dealt_to_loads(history, odd_folder, store):
-    totals = PostTotals(store)
+    totals = PostTotals(store.folder)
     deal = F.pmod(F.xxhash64("arrived_at", "person_id"), 3)
     for number, share in enumerate([2, 0, 2, 1]):
         assert totals.merge(f"load {number}", history.where(deal == share))
@@ -71,7 +72,7 @@ def test_late_rows_move_whole_threads_and_a_stopped_load_can_be_repeated(spark,
     def assert_totals(expected):
         assert_rows(totals.read().select("post_id", "n_comments", "n_replies"), expected)
 
-    totals = PostTotals(store)
+    totals = PostTotals(store.folder)
     totals.merge(*load("first", [(1, 0), (2, 590)], [(7, 700, 1, None), (8, 800, None, 7), (10, 990, None, 9)]))
     assert_totals([(1, 1, 1)])
 
@@ -81,6 +82,12 @@ def test_late_rows_move_whole_threads_and_a_stopped_load_can_be_repeated(spark,
         totals.merge(*earlier_version_and_missing_parent)
     assert totals.applied_loads() == ["first"]
     assert_totals([(1, 1, 1)])
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(post_totals._Merge, "store_links", crash)
+        totals.merge(*earlier_version_and_missing_parent)
+    assert_totals([(1, 1, 1)])
+    with pytest.raises(ValueError, match="'second' was stopped"):
+        totals.merge(*load("another"))
     totals.merge(*earlier_version_and_missing_parent)
     assert_totals([(2, 1, 3)])
 
@@ -96,11 +103,12 @@ def test_a_small_load_relinks_and_rewrites_only_what_it_touches(spark, history,
         relinked.append(comments.count())
         return resolve(comments, *rest)
 
-    monkeypatch.setattr(post_totals, "PAGE_ROWS", 2)
+    monkeypatch.setattr(keyed, "RANGE_BITS", 8)
+    monkeypatch.setattr(keyed, "N_RANGES", 16)
     monkeypatch.setattr(post_totals, "resolve_threads", counting)
-    totals, is_held_back = PostTotals(store), F.pmod(F.xxhash64("arrived_at", "person_id"), 400) == 0
+    totals, is_held_back = PostTotals(store.folder), F.pmod(F.xxhash64("arrived_at", "person_id"), 400) == 0
     totals.merge("most", history.where(~is_held_back))
     totals.merge("rest", history.where(is_held_back))
     assert_rows(totals.read(), duck(odd_folder, activity_sql.MERGE_POST_TOTALS_SQL))
     assert relinked[1] < history.threads.where("post_id IS NULL").count() / 2
-    assert 0 < store.read("totals").count() < totals.read().count() / 4
+    assert 0 < totals.last_changes().count() < totals.read().count() / 4

@@ -2,9 +2,9 @@ import pytest
 
 from tests.support import Crash, assert_rows, rows_scanned
 from threadpulse.session import concurrently
-from threadpulse.storage import scratch, state
+from threadpulse.storage import keyed, scratch
+from threadpulse.storage.keyed import Memory, MemoryTable
 from threadpulse.storage.location import Location
-from threadpulse.storage.state import PAGE_ROWS, State, StateLog
 from threadpulse.storage.tables import BatchLog, VersionedTables
 
 
@@ -60,38 +60,36 @@ def test_a_replayed_batch_is_stored_once_and_plain_readers_see_no_drafts(spark,
     assert_rows(spark.read.parquet(str(tmp_path)), [(0, 0), (1, 0)])
 
 
-def test_state_is_folded_in_parts_that_leave_older_summaries_alone(spark, tmp_path):
-    sums, folder = State("sums", fold=lambda rows: rows.selectExpr("sum(id) AS id")), Location(spark, tmp_path)
-    log = StateLog(sums, BatchLog(spark, folder).batch, folder / "_summaries", fold_every=3)
-    expected = {3: [6], 5: [6, 4, 5], 8: [6, 15, 7, 8], 10: [45, 10]}
-    for number in range(1, 11):
-        sums.write(log.batch(number - 1), spark.range(number, number + 1, numPartitions=1))
-        rows = log.before(number)
-        if number in expected:
-            assert_rows(rows, [(total,) for total in expected[number]])
-    assert len(log.folded_before(10)) == 9 + 2
-    assert_rows(log.before(8), [(total,) for total in expected[8]])
-
+@pytest.mark.parametrize(("key", "expected", "n_obsolete"), [(None, [21, 7, 8], 7), ("id", [6, 15, 7, 8], 6)])
+def test_old_batches_are_rolled_up_and_then_obsolete(spark, tmp_path, key, expected, n_obsolete):
+    sums = Memory("sums", key, lambda rows: rows.selectExpr("sum(id) AS id"))
+    table = MemoryTable(sums, Location(spark, tmp_path), rollup_every=3)
+    for number in (0, 1, 2, 3, 3, 4, 5, 6, 7):
+        table.append(spark.range(number + 1, number + 2, numPartitions=1), number)
+    assert_rows(table.before(8), [(total,) for total in expected])
+    assert_rows(table.before(5), [(6,), (4,), (5,)])
+    assert len(table.obsolete(8)) == n_obsolete
+    with pytest.raises(FileNotFoundError):
+        table.before(9)
 
-@pytest.mark.parametrize("keys", [("person",), ("post", "person")])
-def test_a_lookup_reads_a_page_per_key_however_large_the_state_is(spark, tmp_path, keys):
-    def pairs(*bounds):
-        return spark.range(*bounds).selectExpr("id % 3 AS post", "xxhash64(id) AS person")
 
-    audience, wanted = State("audience", keys), pairs(0, 50_000, 1000)
-    for size in (50_000, 500_000):
-        table = Location(spark, tmp_path / str(size))
-        audience.write(table, pairs(size))
-        assert 50 <= rows_scanned(audience.read([table], near=wanted)) <= 50 * PAGE_ROWS
-        assert_rows(audience.read([table], near=wanted), wanted)
+def test_a_lookup_reads_the_ranges_of_its_keys_however_long_the_history_is(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "RANGE_BITS", 14)
+    for n_ranges in (3, 30):
+        size, table = n_ranges << 14, MemoryTable(Memory("posts", "id"), Location(spark, tmp_path / str(n_ranges)))
+        table.append(spark.range(size - 100), 0)
+        table.append(spark.range(size - 100, size), 1)
+        wanted = scratch.materialize(spark.range(size - 10_000, size).union(spark.range(5)))
+        assert rows_scanned(table.before(2, near=wanted)) == (2 << 14) + wanted.count()
+        assert_rows(table.before(2, near=wanted).join(wanted, "id"), wanted)
 
 
 @pytest.mark.parametrize("n_keys", [0, 3, 40, 400])
-def test_ranges_hold_every_key_also_when_they_must_be_coarse(spark, tmp_path, monkeypatch, n_keys):
-    monkeypatch.setattr(state, "MAX_CELLS", 100)
-    monkeypatch.setattr(state, "MAX_RANGES", 8)
+def test_ranges_hold_every_key_also_when_ids_are_scattered(spark, tmp_path, monkeypatch, n_keys):
+    monkeypatch.setattr(keyed, "N_RANGES", 16)
     ids = spark.range(2000).selectExpr(f"CASE id WHEN 0 THEN {-(2**63)} WHEN 1 THEN NULL ELSE xxhash64(id) END AS id")
-    table, known = Location(spark, tmp_path / "ids"), State("ids", ("id",))
-    known.write(table, ids)
+    table = MemoryTable(Memory("ids", "id"), Location(spark, tmp_path))
+    table.append(ids, 0)
+    table.append(ids.limit(0), 1)
     wanted = spark.createDataFrame(ids.toArrow()[:n_keys])
-    assert_rows(known.read([table], near=wanted).join(wanted, "id"), wanted.dropna())
+    assert_rows(table.before(2, near=wanted).join(wanted, "id"), wanted.dropna())

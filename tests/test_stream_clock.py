@@ -13,6 +13,7 @@ from tests.support import add_rows, assert_rows, instant
 from threadpulse.functions.time import is_late
 from threadpulse.jobs import publishing
 from threadpulse.operators.outliers import Detector
+from threadpulse.sources.feeds import Capture
 from threadpulse.sources.tables import EVENT_TABLES, Tables
 from threadpulse.streaming import monitors
 from threadpulse.streaming.clock import Clock
@@ -53,7 +54,7 @@ def test_the_frontier_is_that_of_the_slowest_shard():
     arrivals = {("post", None): 5000, ("like", 0): 4000, ("like", 1): 910}
     assert Clock(arrivals).frontier(["post", "like"]) == 910
     assert Clock(arrivals).frontier(["post", "comment"]) is None
-    assert Clock(arrivals).frontier(["like"], n_shards=3) is None
+    assert Clock(arrivals).expecting([("like", 2)]).frontier(["like"]) is None
     assert Clock(arrivals, {("like", 0): 600}).frontier(["like"]) is None
     assert Clock(arrivals, {("like", 0): 600, ("like", 1): 900}).frontier(["post", "like"]) == 600
     assert Clock(arrivals, {("like", 0): 9999, ("like", 1): 9999}).frontier(["like"]) == 910
@@ -77,7 +78,7 @@ def capped_jobs(spark, odd_folder, tmp_path_factory):
     for name, content in lines.items():
         (folder / "streams" / name).write_text("\n".join(["header", *content]))
     publishing.publish_topics(spark, folder, folder, shards=3)
-    messages = Tables(spark, folder / "published").stream("topic_messages", max_files=3)
+    messages = Capture(spark, folder / "published", max_files=3)
     TopicIngest(spark, folder / "events", folder / "ingest").run(messages)
     archive = Tables(spark, odd_folder)
     options = {
@@ -114,7 +115,7 @@ def test_a_quiet_topic_holds_nothing_back_and_a_lagging_shard_loses_nothing(spar
 
     def after(messages):
         deliver(tmp_path, messages)
-        ingest.run(Tables(spark, tmp_path).stream("topic_messages"))
+        ingest.run(Capture(spark, tmp_path, SHARDS))
         job.run()
         return job.read("engaged")
 
@@ -137,8 +138,7 @@ def test_a_micro_batch_in_which_no_tick_closes_takes_no_step(spark, tmp_path):
 def test_marks_alone_release_reports_and_decide_what_is_missed(spark, tmp_path):
     def after(messages):
         deliver(tmp_path, messages)
-        stream = Tables(spark, tmp_path).stream("topic_messages")
-        job = ReleasedPostStats(spark, stream, SHARDS, tmp_path / "output", tmp_path / "state")
+        job = ReleasedPostStats(spark, Capture(spark, tmp_path, SHARDS), tmp_path / "output", tmp_path / "state")
         job.run()
         return job
 

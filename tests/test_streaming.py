@@ -13,12 +13,13 @@ from tests.support import Crash, add_file, add_rows, assert_rows, bag, duck
 from threadpulse.functions.time import is_late
 from threadpulse.plans import activity_sql, anomaly_sql, follow_sql, threads_sql, topics_sql, traffic_sql
 from threadpulse.plans.activity import provisional_post_stats
+from threadpulse.sources.feeds import Capture
 from threadpulse.sources.tables import EVENT_TABLES, Tables
+from threadpulse.storage import keyed
 from threadpulse.storage.location import Location
-from threadpulse.streaming import settled
 from threadpulse.streaming.ingest import TopicIngest
 from threadpulse.streaming.ordering import EventOrderer
-from threadpulse.streaming.post_stats import PostExpiry, PostStats, ProvisionalPostStats
+from threadpulse.streaming.post_stats import FirstEngagements, PostExpiry, PostStats, ProvisionalPostStats
 from threadpulse.streaming.threads import CommentDeduplicator, ReplyLinker
 from threadpulse.streaming.unusual_activity import PointCounter, UnusualActivity
 from threadpulse.streaming.who_to_follow import WhoToFollow
@@ -29,6 +30,7 @@ JOBS = {
     PostStats: (lambda job: job.reports(), activity_sql.POST_STATS_SQL),
     ProvisionalPostStats: (lambda job: job.current().drop("is_final"), activity_sql.POST_STATS_SQL),
     PostExpiry: (lambda job: job.read("changes"), activity_sql.STREAM_POST_EXPIRY_SQL),
+    FirstEngagements: (lambda job: job.read("newcomers"), activity_sql.STREAM_FIRST_ENGAGEMENTS_SQL),
     WhoToFollow: (lambda job: job.read("recommendations"), follow_sql.WHO_TO_FOLLOW_SQL),
     ReplyLinker: (lambda job: job.read("links"), threads_sql.STREAM_LINK_REPLIES_SQL),
     CommentDeduplicator: (lambda job: job.read("comments"), threads_sql.STREAM_DEDUP_COMMENTS_SQL),
@@ -84,8 +86,9 @@ def saboteur():
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Location, "rename", risky_rename)
-        # With pages this small, the smaller deliveries count as selective and look their keys up.
-        patch.setattr(settled, "PAGE_ROWS", 2)
+        # With ranges this small, the few ids of the tests lie in several.
+        patch.setattr(keyed, "RANGE_BITS", 9)
+        patch.setattr(keyed, "N_RANGES", 8)
         yield saboteur
 
 
@@ -101,7 +104,7 @@ def battered_jobs(spark, odd_folder, saboteur, tmp_path_factory):
 
         def new_job():
             job = job_type(spark, work / "input", work / "output", work / "state", **options)
-            job.fold_every = 2
+            job.rollup_every = 2
             return job
 
         kills = 0
@@ -110,7 +113,7 @@ def battered_jobs(spark, odd_folder, saboteur, tmp_path_factory):
                 add_file(work / "input", name, parts[name][number])
             kills += saboteur.kill_and_rerun(work, at_write, lambda last=number == DELIVERIES - 1: new_job().run(last))
             for folder in new_job().obsolete_state():
-                for file in Path(folder).glob("*.parquet"):
+                for file in Path(folder).rglob("*.parquet"):
                     file.write_bytes(b"unreadable on purpose")
         assert kills >= 2 and new_job().obsolete_state()
         return new_job()
@@ -225,11 +228,11 @@ def test_a_running_job_keeps_the_earliest_version_and_accounts_for_stragglers(sp
 
 def test_killed_ingestion_stores_each_message_once_and_rejects_untouched(spark, odd_folder, saboteur, tmp_path):
     ingest = TopicIngest(spark, tmp_path / "output", tmp_path / "state")
-    feed = Tables(spark, tmp_path / "input")
+    feed = Capture(spark, tmp_path / "input")
     for number, part in enumerate(uneven_parts(odd_folder, "topic_messages")):
         add_file(tmp_path / "input", "topic_messages", part)
         if number % 2 == 0:
-            assert saboteur.kill_and_rerun(tmp_path, number + 1, lambda: ingest.run(feed.stream("topic_messages")))
+            assert saboteur.kill_and_rerun(tmp_path, number + 1, lambda: ingest.run(feed))
     assert_rows(ingest.summary(), duck(odd_folder, topics_sql.INGEST_TOPICS_SQL))
     quarantined = bag(ingest.table("quarantine").read().select("msg_id", "payload"))
     assert quarantined <= bag(duck(odd_folder, "SELECT msg_id, payload FROM topic_messages"))

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Mapping, Sequence
-from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from threadpulse import defaults
 from threadpulse.jobs import loading, publishing, reports
+from threadpulse.jobs.catch_up import CatchUp
 from threadpulse.operators.outliers import Detector
 from threadpulse.plans.follow import recommendations_everyone
 from threadpulse.plans.graph import follow_score_fit
 from threadpulse.session import build_session
-from threadpulse.sources import topics
-from threadpulse.sources.records import EVENT_LAYOUTS
-from threadpulse.sources.tables import Tables
+from threadpulse.sources.brokers import Kafka
+from threadpulse.sources.feeds import Capture, KafkaFeed, StandInFeed, TopicFeed
+from threadpulse.sources.roster import Roster, uniform_roster
 from threadpulse.streaming.ingest import TopicIngest
 from threadpulse.streaming.post_stats import PostStats
 from threadpulse.streaming.released import ReleasedPostStats
@@ -36,12 +36,15 @@ OPTIONS = {
     "--people": {"type": int, "nargs": "+", "default": defaults.WATCHED_PEOPLE, "help": "who gets suggestions"},
     "--graph": {"help": "output folder of load-graph; by default the graph tables of the input folder"},
     "--seed": {"type": int, "help": "draw missing cluster centers at random, from this seed"},
-    "--shards": {"type": int, "default": defaults.TOPIC_SHARDS, "help": "shards per topic"},
+    "--shards": {"type": int, "help": f"shards per topic; by default the stored roster, or {defaults.TOPIC_SHARDS}"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look for input this often, such as '1 minute'"},
-    "--max-files": {"type": int, "help": "new files per input and micro-batch"},
+    "--max-files": {"type": int, "help": "new files per input, or commits of ingestion, per micro-batch"},
     "--max-bytes": {"type": int, "default": defaults.BATCH_BYTES, "help": "bytes of files per input and micro-batch"},
     "--max-messages": {"type": int, "default": defaults.BATCH_MESSAGES, "help": "broker messages per micro-batch"},
-    "--await-shards": {"type": int, "default": 0, "help": "shards per topic to wait for before their first message"},
+    "--await-shards": {"type": int, "default": 0, "help": "shards to wait for in input that `ingest` did not write"},
+    "--part-records": {"type": int, "default": defaults.SEND_RECORDS, "help": "records per entry of the ledger"},
+    "--steps": {"type": int, "default": 4, "help": "steps in which to work off the backlog"},
+    "--live": {"action": "store_true", "help": "the input is still being written; implied by --every"},
     "--delay": {"type": int, "default": 1, "help": "seconds from an event's time to its record's time"},
     "--slack": {"type": int, "default": 0, "help": "seconds by which input files may be out of arrival order"},
     "--finish": {"action": "store_true", "help": "the input has ended for good: complete the open reports"},
@@ -70,6 +73,11 @@ def _continuous_job(spark: SparkSession, args: argparse.Namespace) -> SettledStr
     return PostStats(spark, *folders)
 
 
+def _print_silent_shards(job: SettledStream) -> None:
+    for name, shard in job.silent_shards():
+        print(f"waiting for {name}" + ("" if shard is None else f", shard {shard}"))
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute one of the three reports continuously from typed event tables."""
     job = _continuous_job(spark, args)
@@ -78,14 +86,20 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job.start(args.every, args.max_files).awaitTermination()
     else:
         job.run(args.finish, args.max_files)
+        if not args.finish:
+            _print_silent_shards(job)
+
 
+def _roster(args: argparse.Namespace) -> Roster | None:
+    return uniform_roster(args.shards) if args.shards else None
 
-def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+
+def _messages(spark: SparkSession, args: argparse.Namespace) -> TopicFeed:
     if args.kafka:
-        return topics.read_kafka(spark, args.kafka, args.max_messages)
+        return KafkaFeed(Kafka(spark, args.kafka, _roster(args)), args.max_messages)
     if args.stand_in:
-        return topics.from_kafka(publishing.sent_records(spark, args.stand_in, args.max_bytes))
-    return Tables(spark, args.capture).stream("topic_messages", max_bytes=args.max_bytes)
+        return StandInFeed(publishing.stand_in(spark, args.stand_in), args.max_bytes)
+    return Capture(spark, args.capture, _roster(args), max_bytes=args.max_bytes)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,12 +113,18 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def release(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute the post statistics from raw topics, releasing each report when the marks of all shards allow it."""
-    shards = product(EVENT_LAYOUTS, range(args.shards))
-    job = ReleasedPostStats(spark, _messages(spark, args), shards, args.output, args.state)
+    job = ReleasedPostStats(spark, _messages(spark, args), args.output, args.state, live=args.live or bool(args.every))
     if args.every:
         job.start(args.every).awaitTermination()
     else:
         job.run()
+        _print_silent_shards(job)
+
+
+def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Work off a broker's backlog into typed event tables, in steps that take all shards forward together."""
+    broker = Kafka(spark, args.kafka, _roster(args)) if args.kafka else publishing.stand_in(spark, args.stand_in)
+    CatchUp(spark, broker, args.output, args.state).run(args.steps)
 
 
 def _print_lines(per_topic: Mapping[str, int]) -> None:
@@ -114,12 +134,13 @@ def _print_lines(per_topic: Mapping[str, int]) -> None:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the event files of a data folder as a capture of sharded topics with clock marks."""
-    _print_lines(publishing.publish_topics(spark, args.data, args.output, args.shards, args.records))
+    shards = args.shards or defaults.TOPIC_SHARDS
+    _print_lines(publishing.publish_topics(spark, args.data, args.output, shards, args.records))
 
 
 def send(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send the event files of a data folder to a broker, or to a stand-in, as ordered, keyed and timed records."""
-    options = args.kafka, args.shards, args.records, args.delay
+    options = args.kafka, args.shards or defaults.TOPIC_SHARDS, args.records, args.delay, args.part_records
     _print_lines(publishing.send_records(spark, args.data, args.output, *options))
 
 
@@ -161,11 +182,12 @@ def parser() -> argparse.ArgumentParser:
     add(report, "task", "--data", "--output", "--records", "--people", "--seed")
     pacing = ("--max-files", "--slack", "--await-shards")
     add(stream, "task", *folders, "--people", "--seed", *pacing, one_of=("--every", "--finish"))
-    consuming = ("--output", "--state", "--every", "--max-bytes", "--max-messages")
+    consuming = ("--output", "--state", "--every", "--max-bytes", "--max-messages", "--shards")
     add(ingest, *consuming, one_of=("--kafka", "--capture", "--stand-in"), required=True)
-    add(release, *consuming, "--shards", one_of=("--kafka", "--capture", "--stand-in"), required=True)
+    add(release, *consuming, "--live", one_of=("--kafka", "--capture", "--stand-in"), required=True)
+    add(catch_up, "--output", "--state", "--steps", "--shards", one_of=("--kafka", "--stand-in"), required=True)
     add(publish, "--data", "--output", "--records", "--shards")
-    add(send, "--data", "--output", "--kafka", "--records", "--shards", "--delay")
+    add(send, "--data", "--output", "--kafka", "--records", "--shards", "--delay", "--part-records")
     add(recommend_everyone, "--input", "--output")
     add(fit_score, "--input", "--output")
     add(load_events, "--data", "--output", "--max-bytes")

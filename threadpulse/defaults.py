@@ -32,3 +32,6 @@ TOPIC_SHARDS = 4
 # How much of a backlog a loader takes at a time: bytes of files per input, or messages from a broker.
 BATCH_BYTES = 64 << 30
 BATCH_MESSAGES = 200_000_000
+
+# The records that a sender hands to a broker before it notes its progress.
+SEND_RECORDS = 10_000_000

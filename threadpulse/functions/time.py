@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from threadpulse import defaults
 
 DAY = 86400
+MICROS = 1_000_000
 
 # Times before and after any event, far enough from the limits of a bigint for arithmetic.
 DISTANT_PAST = -(2**60)
@@ -33,7 +34,7 @@ def utc_day(ts: Column) -> Column:
 
 def is_late(max_delay: int = defaults.MAX_DELAY) -> Column:
     """Whether an event arrived more than ``max_delay`` seconds after it was created."""
-    return F.unix_micros("arrived_at") - F.unix_micros("created_at") > max_delay * 1_000_000
+    return F.unix_micros("arrived_at") - F.unix_micros("created_at") > max_delay * MICROS
 
 
 @dataclass(frozen=True)

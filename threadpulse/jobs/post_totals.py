@@ -1,8 +1,8 @@
 """Lifetime totals per post, kept current by merging loads of events in any order.
 
 No row is too late. A late parent links the replies that wait for it, and a late but earlier version of a comment
-moves the comment and everything below it. Each version of the store holds only the rows that its load added or
-changed, in key order, and a load reads back only the keys that it touches:
+moves the comment and everything below it. A load stores only the rows that it adds or changes, and reads back
+only the ranges of the keys that it touches:
 
 * New likes, and comments that join or leave a post, are added to its stored totals as differences.
 * Every comment is filed under a ``thread``: its post, or else the missing or too recent parent that its broken thread
@@ -24,12 +24,11 @@ from threadpulse.operators.history import History
 from threadpulse.operators.relational import keep_first, keep_last, lookup, prefilter, union
 from threadpulse.operators.threads import resolve_threads
 from threadpulse.session import concurrently
+from threadpulse.storage.keyed import Memory, MemoryTable
 from threadpulse.storage.location import Location
+from threadpulse.storage.manifest import Manifest
 from threadpulse.storage.scratch import materialize, scratch_scope
-from threadpulse.storage.state import PAGE_ROWS, State, StateLog
-from threadpulse.storage.tables import VersionedTables
 
-LEDGER_FILE = "_loads.json"
 VERSION_COLUMNS = ["created_at", "msg_id", "person_id", "reply_to_post_id", "reply_to_comment_id"]
 PAIR = ["post_id", "person_id"]
 
@@ -38,46 +37,46 @@ def _net(engagements: DataFrame) -> DataFrame:
     return engagements.groupBy(*PAIR, "like_ts").agg(F.sum("n").alias("n")).where("n <> 0")
 
 
-POSTS = State("posts", ("post_id",), partial(keep_first, key="post_id", order=["ts"]))
-COMMENTS = State("comments", ("comment_id",), partial(keep_last, key="comment_id", order=["load_no"]))
-THREADS = State("threads", ("thread",), lambda members: members.distinct())
+POSTS = Memory("posts", "post_id", partial(keep_first, key="post_id", order=["ts"]))
+COMMENTS = Memory("comments", "comment_id", partial(keep_last, key="comment_id", order=["load_no"]))
+THREADS = Memory("threads", "thread.id", lambda members: members.distinct())
 # A person's likes of a post, one for each second, and without a time the number of their comments on it.
-ENGAGEMENTS = State("engagements", tuple(PAIR), _net)
-TOTALS = State("totals", ("post_id",), partial(keep_last, key="post_id", order=["load_no"]))
+ENGAGEMENTS = Memory("engagements", "post_id", _net)
+TOTALS = Memory("totals", "post_id", partial(keep_last, key="post_id", order=["load_no"]))
 
 _COUNTS = ("n_likes", "n_comments", "n_replies", "n_people")
 
-# The thread of all comments that lie on or below a cycle.
-_CYCLES = 0
+# What a thread hangs on: its post, a post or a comment that is missing or too recent, or a cycle.
+_LINKED, _MISSING_POST, _MISSING_COMMENT, _CYCLE = "0", "1", "2", "3"
+
 
+def _thread(kind: str, top: str) -> str:
+    return f"named_struct('kind', {kind}, 'id', coalesce({top}, 0L))"
 
-def _log(store: VersionedTables, state: State) -> StateLog:
-    def batch(load_no: int) -> Location:
-        return store.folder / f"version={load_no + 1}" / state.name
 
-    return StateLog(state, batch, store.folder / "_summaries" / state.name)
+# The thread of all comments that lie on or below a cycle.
+_CYCLES = _thread(_CYCLE, "NULL")
+
+
+def _table(folder: Location, memory: Memory) -> MemoryTable:
+    return MemoryTable(memory, folder / memory.name)
 
 
 @dataclass(frozen=True)
 class _Merge:
-    """The writing of one load's version. It has ``n_new`` events, and all loads together have ``n_events``."""
+    """The writing of one load."""
 
-    store: VersionedTables
-    draft: Location
+    folder: Location
     load: History
     load_no: int
-    n_new: int
-    n_events: int
 
-    def _look_up(self, state: State, wanted: DataFrame) -> DataFrame:
-        """The current rows of the ``wanted`` keys, and of a few others."""
-        selective = self.n_new * PAGE_ROWS < self.n_events
-        rows = _log(self.store, state).before(self.load_no, wanted if selective else None)
-        return state.fold(prefilter(rows, wanted, *state.keys))
+    def _look_up(self, memory: Memory, wanted: DataFrame, *keys: str) -> DataFrame:
+        """The current rows of the ``wanted`` keys, by default the memory's own, and of a few others."""
+        rows = _table(self.folder, memory).before(self.load_no, wanted)
+        return memory.fold(prefilter(rows, wanted, *keys or [memory.key]))
 
-    def _write(self, state: State, rows: DataFrame) -> DataFrame:
-        state.write(self.draft / state.name, rows, self.n_events)
-        return state.read([self.draft / state.name])
+    def _write(self, memory: Memory, rows: DataFrame) -> DataFrame:
+        return _table(self.folder, memory).append(rows, self.load_no)
 
     def _unsettled(self, arrived: DataFrame, posts: DataFrame) -> DataFrame:
         """The stored comments that arrived again, share a thread with a replaced one, or waited for an arrival."""
@@ -85,8 +84,8 @@ class _Merge:
         threads = union(
             [
                 again.where("new_version < version").select("thread"),
-                arrived.selectExpr("xxhash64(false, comment_id) AS thread"),
-                posts.selectExpr("xxhash64(true, post_id) AS thread"),
+                arrived.selectExpr(f"{_thread(_MISSING_COMMENT, 'comment_id')} AS thread"),
+                posts.selectExpr(f"{_thread(_MISSING_POST, 'post_id')} AS thread"),
             ]
         )
         threads = materialize(threads.distinct())
@@ -97,11 +96,11 @@ class _Merge:
         """Every comment that the load may change: its ``version``, ``post_id`` and ``thread``, and its ``old`` row."""
         versions = self.load.comments.groupBy("comment_id").agg(F.min(F.struct(*VERSION_COLUMNS)).alias("version"))
         arrived, posts = concurrently(
-            self.draft.spark, partial(materialize, versions), partial(self._write, POSTS, self.load.post_times())
+            self.folder.spark, partial(materialize, versions), partial(self._write, POSTS, self.load.post_times())
         )
-        stored = settled = arrived.selectExpr("*", "bigint(NULL) AS post_id", "bigint(NULL) AS thread").limit(0)
+        stored = settled = arrived.selectExpr("*", "bigint(NULL) AS post_id", f"{_CYCLES} AS thread").limit(0)
         if self.load_no and everything:
-            stored = COMMENTS.fold(_log(self.store, COMMENTS).before(self.load_no))
+            stored = COMMENTS.fold(_table(self.folder, COMMENTS).before(self.load_no))
         elif self.load_no:
             stored = self._unsettled(arrived, posts)
         comments = materialize(
@@ -122,14 +121,15 @@ class _Merge:
     def _filed(links: DataFrame, settled: DataFrame) -> DataFrame:
         """Each comment's ``post_id`` and ``thread``. One that only lacks a linked parent joins that parent's thread."""
         parents = settled.selectExpr("comment_id AS parent_id", "thread AS above")
+        own = _thread(f"IF(is_direct, {_MISSING_POST}, {_MISSING_COMMENT})", "parent_id")
         orphans = lookup(links.where("post_id IS NULL"), parents, "parent_id").selectExpr(
             "comment_id AS node",
             "IF(reason = 'parent_unlinked' AND above IS NULL, parent_id, NULL) AS up",
-            "IF(reason = 'parent_unlinked', above, xxhash64(is_direct, parent_id)) AS label",
+            f"IF(reason = 'parent_unlinked', above, {own}) AS label",
         )
         broken = inherit_labels(orphans).selectExpr("node AS comment_id", f"coalesce(label, {_CYCLES}) AS thread")
-        linked = links.where("post_id IS NOT NULL").selectExpr("comment_id", "post_id", "xxhash64(post_id) AS thread")
-        return union([linked, broken])
+        linked = links.selectExpr("comment_id", "post_id", f"{_thread(_LINKED, 'post_id')} AS thread")
+        return union([linked.where("post_id IS NOT NULL"), broken])
 
     def store_links(self, comments: DataFrame) -> None:
         changed = comments.where("NOT struct(version, post_id, thread) <=> old")
@@ -145,7 +145,7 @@ class _Merge:
         likes = self.load.likes.selectExpr(*PAIR, "unix_seconds(created_at) AS like_ts", "1L AS n").distinct()
         known = likes.limit(0)
         if self.load_no:
-            known = materialize(self._look_up(ENGAGEMENTS, union([self.load.likes, moves])))
+            known = materialize(self._look_up(ENGAGEMENTS, union([self.load.likes, moves]), *PAIR))
         new_likes = likes.join(known, [*PAIR, "like_ts"], "anti")
         changes = self._write(ENGAGEMENTS, union([new_likes, moves.select(*PAIR, "n")]))
         people = (
@@ -181,40 +181,50 @@ class _Merge:
 
 
 class PostTotals:
-    """The stored totals, and the merging of loads into them."""
+    """The totals stored in a folder, and the merging of loads into them.
+
+    A load is noted when it begins and again when it is complete. Readers see complete loads only, and one that was
+    stopped must be repeated before any other.
+    """
 
-    def __init__(self, store: VersionedTables):
-        self.store = store
+    def __init__(self, folder: Location):
+        self.folder = folder
+        self._begun, self._applied = Manifest(folder / "begun"), Manifest(folder / "applied")
 
     def read(self) -> DataFrame:
         """The current totals of every post that has an interaction."""
-        loads = (self.store.current() / LEDGER_FILE).read_json()["loads"]
+        if 0 not in self._applied:
+            raise FileNotFoundError(f"no load has been merged into {self.folder}")
         times = "least(first_like, first_comment) AS first_ts", "greatest(last_like, last_comment) AS last_ts"
-        current = TOTALS.fold(_log(self.store, TOTALS).before(len(loads)))
+        current = TOTALS.fold(_table(self.folder, TOTALS).before(self._applied.count()))
         return current.where("n_people > 0").selectExpr("post_id", *_COUNTS, *times)
 
+    def last_changes(self) -> DataFrame:
+        """The totals that the last load changed."""
+        return _table(self.folder, TOTALS).batch(self._applied.count() - 1)
+
     def applied_loads(self) -> list[str]:
         return self._ledger()["loads"]
 
     def merge(self, load_id: str, load: History) -> bool:
         """Merge a load, unless one with this id has been applied. Returns whether it was new."""
-        ledger = self._ledger()
+        ledger, spark = self._ledger(), self.folder.spark
         if load_id in ledger["loads"]:
             return False
-        first_post = F.min(F.when(F.col("event_type") == "post", created_ts()))
-        n_new, earliest = load.events("created_at").agg(F.count("*"), first_post).first()
-        origin = min((ts for ts in (ledger["origin"], earliest) if ts is not None), default=None)
+        load_no = len(ledger["loads"])
+        self._begun.add(load_no, load=load_id)
+        if (begun := self._begun[load_no]["load"]) != load_id:
+            raise ValueError(f"the load {begun!r} was stopped, and must be repeated first")
+        origin = min((ts for ts in (ledger["origin"], load.origin) if ts is not None), default=None)
         # An earlier first post can shift every tick boundary, and with it any link.
         ticks_moved = ledger["origin"] is not None and (ledger["origin"] - origin) % TICK != 0
-        with self.store.next_version() as draft, scratch_scope(draft.spark):
-            loads, n_events = [*ledger["loads"], load_id], ledger["n_events"] + n_new
-            merge = _Merge(self.store, draft, load, len(loads) - 1, n_new, n_events)
+        with scratch_scope(spark):
+            merge = _Merge(self.folder, load, load_no)
             comments = merge.relink(tick_grid(origin), everything=ticks_moved or ledger["origin"] is None)
-            concurrently(draft.spark, partial(merge.store_links, comments), partial(merge.store_totals, comments))
-            (draft / LEDGER_FILE).write_json({"loads": loads, "origin": origin, "n_events": n_events})
+            concurrently(spark, partial(merge.store_links, comments), partial(merge.store_totals, comments))
+        self._applied.add(load_no, loads=[*ledger["loads"], load_id], origin=origin)
         return True
 
     def _ledger(self) -> dict:
-        if not self.store.exists():
-            return {"loads": [], "origin": None, "n_events": 0}
-        return (self.store.current() / LEDGER_FILE).read_json()
+        count = self._applied.count()
+        return self._applied[count - 1] if count else {"loads": [], "origin": None}

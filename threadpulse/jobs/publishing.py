@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+import math
 from collections.abc import Callable
 from functools import partial
 from typing import Any
@@ -9,17 +12,23 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.defaults import MAX_DELAY, TICK, TOPIC_SHARDS
+from threadpulse.defaults import MAX_DELAY, SEND_RECORDS, TICK, TOPIC_SHARDS
 from threadpulse.functions import fields
 from threadpulse.operators.relational import number_rows, union
 from threadpulse.session import concurrently
 from threadpulse.sources import files, topics
+from threadpulse.sources.brokers import Broker, Kafka, StandIn
 from threadpulse.sources.records import EVENT_LAYOUTS
+from threadpulse.sources.roster import Roster, store_roster, uniform_roster
 from threadpulse.sources.tables import Tables
 from threadpulse.storage.location import Location, PathLike
-from threadpulse.storage.scratch import materialize
+from threadpulse.storage.manifest import Manifest
+from threadpulse.storage.scratch import materialize, scratch_scope
 
 RECEIPT_FILE = "_receipt.json"
+PARTS_FILE = "_parts.json"
+
+_RANGES_SCHEMA = "ranges array<struct<topic: string, shard: int, first_key: long, last_key: long, n_records: long>>"
 
 
 def _marks(spark: SparkSession, topic: str, origin: int, newest: int, shards: int) -> DataFrame:
@@ -64,7 +73,7 @@ class _Feed:
         return union([events.where("ts IS NOT NULL"), *marks]).withColumn("payload", F.col("line").cast("binary"))
 
     def deliver_once(self, target: Location, deliver: Callable[[Location], None], **settings: Any) -> dict[str, int]:
-        """Fill ``target`` by ``deliver``, and add a quarantine and a receipt. Returns the lines per topic.
+        """Fill ``target`` by ``deliver``, and add a quarantine, the roster and a receipt. Returns the lines per topic.
 
         If ``target`` is there, nothing happens, and input or settings that differ from its receipt are refused.
         """
@@ -73,18 +82,13 @@ class _Feed:
             untimed = self.data.quarantine([self.lines.withColumn("reason", F.expr("nvl2(ts, NULL, 'created_at')"))])
             with target.staged() as draft:
                 concurrently(self.spark, partial(deliver, draft), partial((draft / "quarantine").write_table, untimed))
+                store_roster(draft, uniform_roster(self.shards))
                 (draft / RECEIPT_FILE).write_json(receipt)
         elif (target / RECEIPT_FILE).read_json() != receipt:
             raise FileExistsError(f"{target} was made from other input; choose a new output folder")
         return {topic: self.facts.get(topic, {}).get("n_lines", 0) for topic in EVENT_LAYOUTS}
 
 
-def _write_shards(table: Location, ordered: DataFrame, folder: str, position: str) -> None:
-    """Write rows that are sorted by shard, a ``folder`` for each, so that a stream reads every shard in order."""
-    table.write_table(ordered.sortWithinPartitions(folder, position), [folder])
-    table.date_in_name_order("*/part-*")
-
-
 def publish_topics(
     spark: SparkSession,
     data_folder: PathLike,
@@ -95,13 +99,14 @@ def publish_topics(
     """Publish every event line that has a valid time, unchanged, and return the number of lines per topic.
 
     ``published`` gets the table ``topic_messages``, with a folder per topic and shard, which ingestion can read. On
-    every shard, a mark follows all lines from before its time. Lines without a time go to ``quarantine``. Both
-    appear at once, and only once: a rerun changes nothing, and is refused if the input is no longer the same.
+    every shard, a mark follows all lines from before its time. Files are dated in the order of their times, so a
+    reader with a limit takes all shards forward together. Lines without a time go to ``quarantine``. Everything
+    appears at once, and only once: a rerun changes nothing, and is refused if the input is no longer the same.
     """
     feed = _Feed(spark, data_folder, shards, limit)
 
     def write(draft: Location) -> None:
-        ordered = feed.messages().orderBy("topic", "shard", "ts", F.desc("is_mark"), "line_id")
+        ordered = feed.messages().orderBy("ts", F.desc("is_mark"), "line_id")
         messages = ordered.select(
             F.monotonically_increasing_id().alias("msg_id"),
             "topic",
@@ -111,7 +116,9 @@ def publish_topics(
             "is_mark",
             F.concat_ws("-", "topic", "shard").alias("partition"),
         )
-        _write_shards(Tables(spark, draft).location("topic_messages"), messages, "partition", "msg_id")
+        table = Tables(spark, draft).location("topic_messages")
+        table.write_table(messages.sortWithinPartitions("partition", "msg_id"), ["partition"])
+        table.date_in_name_order("*/part-*")
 
     return feed.deliver_once(Location(spark, output_folder) / "published", write)
 
@@ -120,6 +127,47 @@ def published_messages(spark: SparkSession, output_folder: PathLike) -> DataFram
     return Tables(spark, Location(spark, output_folder) / "published").location("topic_messages").read_table()
 
 
+class Outbox:
+    """Numbered messages that wait to be sent, in bounded parts, and the ``ledger`` of the parts that have been.
+
+    Each part holds the same share of every topic, and so the next range of keys of every shard. The messages are
+    stored before the first is sent, so whatever is sent again has the same keys, by which consumers drop it.
+    """
+
+    def __init__(self, spark: SparkSession, output_folder: PathLike):
+        self.folder = Location(spark, output_folder) / "sent"
+        self.ledger = Manifest(Location(spark, output_folder) / "ledger")
+
+    @staticmethod
+    def fill(draft: Location, messages: DataFrame, part_records: int) -> None:
+        counts = dict(messages.groupBy("topic").count().collect())
+        # No part is empty, since there are no more of them than the largest topic has records.
+        n_parts = min(math.ceil(sum(counts.values()) / part_records), max(counts.values(), default=0))
+        in_topic = F.coalesce(*(F.when(F.col("topic") == topic, n) for topic, n in counts.items()), F.lit(1))
+        parts = messages.withColumn("part", F.floor(F.col("msg_id") * n_parts / in_topic))
+        (draft / "outbox").write_table(parts, ["part"])
+        (draft / PARTS_FILE).write_json(n_parts)
+
+    def send(self, broker: Broker) -> None:
+        """Send the parts that the ledger lacks, in order, and enter each once the broker has all of it."""
+        spark, table = self.folder.spark, self.folder / "outbox"
+        content = {name: value for name, value in (self.folder / RECEIPT_FILE).read_json().items() if name != "brokers"}
+        name = hashlib.sha256(json.dumps(content, sort_keys=True).encode()).hexdigest()[:16]
+        self.ledger.folder.make_folder()
+        for part in range(self.ledger.count(), (self.folder / PARTS_FILE).read_json()):
+            messages = spark.read.schema(table.table_schema()).parquet((table / f"part={part}").path)
+            ranges = messages.groupBy("topic", "shard").agg(
+                F.min("msg_id").alias("first_key"), F.max("msg_id").alias("last_key"), F.count("*").alias("n_records")
+            )
+            with scratch_scope(spark):
+                sent, _ = concurrently(spark, ranges.collect, partial(broker.append, topics.to_kafka(messages, name)))
+            self.ledger.add(part, ranges=[row.asDict() for row in sent])
+
+    def sent_ranges(self) -> DataFrame:
+        """The ledger: for each ``part`` that has been sent and each of its shards, the range and number of keys."""
+        return self.ledger.table(_RANGES_SCHEMA).selectExpr("number AS part", "inline(ranges)")
+
+
 def send_records(
     spark: SparkSession,
     data_folder: PathLike,
@@ -128,36 +176,38 @@ def send_records(
     shards: int = TOPIC_SHARDS,
     limit: int | None = None,
     delay: int = 1,
+    part_records: int = SEND_RECORDS,
 ) -> dict[str, int]:
     """Send the lines and marks of :func:`publish_topics` as Kafka records, and return the number of lines per topic.
 
     A line's record time is its own time plus ``delay``, so replayed history reads back on time. A topic's records are
     keyed by their number in time order, from 0, with lines ahead of marks, and each shard gets them in that order.
-    Without ``brokers``, the table ``sent/records`` of the output folder stands in, and gets the same records.
+    Without ``brokers``, the output folder stands in (see :func:`stand_in`), and gets the same records.
 
-    A rerun after a finished run sends nothing. A broker may see records twice if a run or one of its tasks fails.
+    Records go out in parts of about ``part_records``. A run that was stopped resumes with the first part that is not in
+    its ledger, and a rerun after a finished run sends nothing. The library's consumers see every record once.
     """
     if not 0 < delay < MAX_DELAY:
         raise ValueError(f"the delay must be from 1 to {MAX_DELAY - 1} seconds")
-    feed = _Feed(spark, data_folder, shards, limit)
+    feed, outbox = _Feed(spark, data_folder, shards, limit), Outbox(spark, output_folder)
 
-    def send(draft: Location) -> None:
+    def fill(draft: Location) -> None:
         arrived_at = F.expr(f"timestamp_seconds(ts + IF(is_mark, 0, {delay}))")
         timed = feed.messages().withColumn("arrived_at", arrived_at).drop("line", "ts")
         numbered = number_rows(timed, "place", keys=["topic"], order=["arrived_at", "is_mark", "line_id", "shard"])
-        records = topics.to_kafka(numbered.withColumn("msg_id", F.col("place") - 1))
-        if brokers:
-            topics.write_kafka(records, brokers)
-        else:
-            stored = records.selectExpr("*", "bigint(string(key)) AS offset", "concat(topic, '-', partition) AS log")
-            _write_shards(draft / "records", stored.repartitionByRange("log", "offset"), "log", "offset")
-
-    return feed.deliver_once(Location(spark, output_folder) / "sent", send, brokers=brokers, delay=delay)
-
-
-def sent_records(spark: SparkSession, output_folder: PathLike, max_bytes: int | None = None) -> DataFrame:
-    """A stand-in's records in the columns of Spark's Kafka source; with ``max_bytes``, as a stream of such batches."""
-    table = Location(spark, output_folder) / "sent" / "records"
-    if max_bytes is None:
-        return table.read_table()
-    return spark.readStream.schema(table.table_schema()).option("maxBytesPerTrigger", max_bytes).parquet(table.path)
+        outbox.fill(draft, numbered.selectExpr("place - 1 AS msg_id", *topics.ENVELOPE[1:], "payload"), part_records)
+
+    n_lines, roster = feed.deliver_once(outbox.folder, fill, brokers=brokers, delay=delay), uniform_roster(shards)
+    outbox.send(Kafka(spark, brokers, roster) if brokers else stand_in(spark, output_folder, roster))
+    return n_lines
+
+
+def stand_in(spark: SparkSession, output_folder: PathLike, shards: Roster | None = None) -> StandIn:
+    """The stand-in for a broker in the output folder of :func:`send_records`."""
+    return StandIn(spark, Location(spark, output_folder) / "broker", shards)
+
+
+def sent_records(spark: SparkSession, output_folder: PathLike) -> DataFrame:
+    """A stand-in's records as a consumer sees them: in the columns of Spark's Kafka source, and each once."""
+    broker = stand_in(spark, output_folder)
+    return topics.without_resent(broker.read({}, broker.end_offsets()), {})[0]

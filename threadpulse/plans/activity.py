@@ -19,7 +19,7 @@ from threadpulse.sources.tables import Tables
 from threadpulse.storage.scratch import materialize, scratch_folder
 from threadpulse.storage.tables import VersionedTables
 from threadpulse.streaming.backfill import backfill
-from threadpulse.streaming.post_stats import PostExpiry, PostStats, ProvisionalPostStats
+from threadpulse.streaming.post_stats import FirstEngagements, PostExpiry, PostStats, ProvisionalPostStats
 
 Report = Callable[[DataFrame, Schedule], DataFrame]
 
@@ -127,7 +127,7 @@ def interest_tags(spark: SparkSession, folder: str) -> DataFrame:
 def merge_post_totals(spark: SparkSession, folder: str, loads: int = 2) -> DataFrame:
     """Lifetime totals per post, built by merging the events in successive loads by arrival time."""
     history = Tables(spark, folder).history()
-    totals = PostTotals(VersionedTables(spark, scratch_folder(spark)))
+    totals = PostTotals(scratch_folder(spark))
     arrivals = successive_ranges([history.events("arrived_at")], F.unix_micros("arrived_at"), loads)
     for number, arrived in enumerate(arrivals):
         totals.merge(f"load-{number}", history.where(arrived))
@@ -156,3 +156,8 @@ def provisional_post_stats(spark: SparkSession, folder: str, deliveries: int = 4
 def stream_post_expiry(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the events, and return the feed of posts turning active and expiring."""
     return backfill(PostExpiry, spark, folder).read("changes")
+
+
+def stream_first_engagements(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the events, and return the feed of people who engage with a post for the first time."""
+    return backfill(FirstEngagements, spark, folder).read("newcomers")

@@ -44,6 +44,7 @@ INTERACTIONS_SQL = f"{_COMPLETE} SELECT * FROM log"
 POST_COUNTS_SQL = f"{_COMPLETE} {COUNTS}"
 ENGAGED_USERS_SQL = f"{_COMPLETE} {ENGAGED}"
 POST_STATS_SQL = f"{_ON_TIME} {BOTH_REPORTS}"
+STREAM_FIRST_ENGAGEMENTS_SQL = f"{_ON_TIME} SELECT post_id, person_id, min(ts) AS first_ts FROM log GROUP BY 1, 2"
 
 ACTIVE_POSTS_SQL = f"""
 {_COMPLETE}

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadpulse.defaults import BATCH_BYTES
 from threadpulse.functions.time import created_ts
+from threadpulse.jobs.catch_up import CatchUp
 from threadpulse.operators import clocks
 from threadpulse.operators.relational import union
 from threadpulse.sources import topics
+from threadpulse.sources.brokers import StandIn
+from threadpulse.sources.feeds import Capture
 from threadpulse.sources.records import EVENT_LAYOUTS
 from threadpulse.sources.replay import replay
+from threadpulse.sources.roster import roster_of_archive
 from threadpulse.sources.tables import Tables
 from threadpulse.storage.location import PathLike
 from threadpulse.storage.scratch import materialize, scratch_folder
@@ -68,33 +73,71 @@ def reorder_buffer(spark: SparkSession, folder: str) -> DataFrame:
     return clocks.reorder(events, topics.clock_marks(Tables(spark, folder).read("topic_messages")))
 
 
+def _capture(archive: Tables, folder: PathLike) -> Capture:
+    """A feed from a folder to which the messages of an archive are about to be delivered."""
+    Tables(archive.spark, folder).location("topic_messages").make_folder()
+    return Capture(archive.spark, folder, roster_of_archive(archive.read("topic_messages")))
+
+
+def _ingested(spark: SparkSession, folder: str) -> TopicIngest:
+    work, archive = scratch_folder(spark), Tables(spark, folder)
+    feed, ingest = _capture(archive, work / "input"), TopicIngest(spark, work / "output", work / "state")
+    replay(archive, feed.tables, ["topic_messages"], lambda _: ingest.run(feed))
+    return ingest
+
+
 def ingest_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the messages into typed tables and side tables, and account for them by shard and outcome."""
-    work = scratch_folder(spark)
-    feed, ingest = Tables(spark, work / "input"), TopicIngest(spark, work / "output", work / "state")
-    replay(Tables(spark, folder), feed, ["topic_messages"], lambda _: ingest.run(feed.stream("topic_messages")))
-    return ingest.summary()
+    return _ingested(spark, folder).summary()
+
+
+def shard_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the messages, and tell from the last commit how far each shard has come and which one is waited for."""
+    return _ingested(spark, folder).shard_progress()
 
 
 def post_stats_from_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Both statistics reports from raw messages, by two chained streams: ingestion feeds the statistics job."""
-    work = scratch_folder(spark)
-    feed, ingest = Tables(spark, work / "input"), TopicIngest(spark, work / "events", work / "ingest-state")
+    work, archive = scratch_folder(spark), Tables(spark, folder)
+    feed, ingest = _capture(archive, work / "input"), TopicIngest(spark, work / "events", work / "ingest-state")
     stats = PostStats(spark, work / "events", work / "output", work / "stats-state")
 
     def consume(last: bool) -> None:
-        ingest.run(feed.stream("topic_messages"))
+        ingest.run(feed)
         stats.run(finish=last)
 
-    replay(Tables(spark, folder), feed, ["topic_messages"], consume)
+    replay(archive, feed.tables, ["topic_messages"], consume)
     return stats.reports()
 
 
 def release_reports_on_marks(spark: SparkSession, folder: str) -> DataFrame:
     """Let the clock marks of all shards release the statistics reports, and sum up each one that was released."""
     work, archive = scratch_folder(spark), Tables(spark, folder)
-    feed, shards = Tables(spark, work / "input"), archive.read("topic_messages").select(*clocks.SHARD).distinct()
-    feed.location("topic_messages").make_folder()
-    job = ReleasedPostStats(spark, feed.stream("topic_messages"), shards.collect(), work / "output", work / "state")
-    replay(archive, feed, ["topic_messages"], lambda _: job.run())
+    feed = _capture(archive, work / "input")
+    job = ReleasedPostStats(spark, feed, work / "output", work / "state")
+    replay(archive, feed.tables, ["topic_messages"], lambda _: job.run())
     return job.summary()
+
+
+def missed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that the released reports lack, because the marks of all shards had passed them when they arrived.
+
+    The capture is streamed where it lies, in micro-batches of bounded size, whatever the order of its files.
+    """
+    work, shards = scratch_folder(spark), roster_of_archive(Tables(spark, folder).read("topic_messages"))
+    feed = Capture(spark, folder, shards, max_bytes=BATCH_BYTES)
+    job = ReleasedPostStats(spark, feed, work / "output", work / "state")
+    job.run()
+    return job.read("late").selectExpr(
+        "msg_id", "topic", "shard", "unix_seconds(created_at) AS ts", "unix_seconds(arrived_at) AS arrived_ts"
+    )
+
+
+def catch_up_topics(spark: SparkSession, folder: str, n_steps: int = 4) -> DataFrame:
+    """Work off the messages, as a broker's backlog, in steps of offsets, and give every shard's state after each."""
+    work, messages = scratch_folder(spark), Tables(spark, folder).read("topic_messages")
+    broker = StandIn(spark, work / "broker", roster_of_archive(messages))
+    broker.append(topics.to_kafka(messages))
+    job = CatchUp(spark, broker, work / "output", work / "state")
+    job.run(n_steps)
+    return job.progress()

@@ -177,3 +177,37 @@ outcomes AS (
 SELECT topic, shard, outcome, count(*) AS n_messages, min(msg_id) AS first_msg_id, max(msg_id) AS last_msg_id
 FROM outcomes GROUP BY 1, 2, 3
 """
+
+SHARD_PROGRESS_SQL = f"""
+{_MESSAGES}
+SELECT topic, shard, floor(epoch(max(arrived_at)))::BIGINT AS arrived_ts, max(mark_ts) AS clock_ts,
+       (SELECT max(mark_ts) FROM marks) - clock_ts AS lag_s
+FROM topic_messages LEFT JOIN (SELECT msg_id, mark_ts FROM marks) USING (msg_id) GROUP BY 1, 2
+"""
+
+MISSED_EVENTS_SQL = f"""
+{_MESSAGES}, {_FRONTIER}
+SELECT msg_id, topic, shard, ts, floor(epoch(arrived_at))::BIGINT AS arrived_ts FROM messages
+WHERE reason IS NULL AND EXISTS (FROM frontier WHERE reached_at < arrived_at AND frontier_ts > ts + 300)
+"""
+
+CATCH_UP_TOPICS_SQL = f"""
+{_MESSAGES},
+placed AS (
+    SELECT t.topic, t.shard, mark_ts, ts, reason, count(*) OVER (PARTITION BY t.topic, t.shard) AS n,
+           row_number() OVER (PARTITION BY t.topic, t.shard ORDER BY t.msg_id) - 1 AS place
+    FROM topic_messages t LEFT JOIN marks k ON k.msg_id = t.msg_id LEFT JOIN messages m ON m.msg_id = t.msg_id),
+stepped AS MATERIALIZED (
+    SELECT step_no::INT AS step_no, placed.*, step_no * n // 4 AS next_offset, place < next_offset AS is_read
+    FROM placed, range(1, 5) steps(step_no)),
+positions AS MATERIALIZED (
+    SELECT step_no, topic, shard, max(mark_ts) FILTER (is_read) AS clock_ts FROM stepped GROUP BY ALL),
+frontiers AS (
+    SELECT step_no, CASE WHEN count(clock_ts) = count(*) THEN min(clock_ts) END AS frontier_ts
+    FROM positions GROUP BY 1)
+SELECT step_no, topic, shard, next_offset, clock_ts, frontier_ts,
+       count(*) FILTER (is_read AND reason IS NULL AND ts + 300 < frontier_ts) AS n_passed,
+       count(ts) FILTER (is_read AND reason IS NULL) - n_passed AS n_held,
+       count(reason) FILTER (is_read) AS n_rejected
+FROM stepped JOIN positions USING (step_no, topic, shard) JOIN frontiers USING (step_no) GROUP BY 1, 2, 3, 4, 5, 6
+"""

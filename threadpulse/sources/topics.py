@@ -5,50 +5,84 @@ A payload is one event line in UTF-8, or a clock mark ``Watermark|<epoch seconds
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.defaults import MAX_DELAY
 from threadpulse.functions.time import created_ts
+from threadpulse.operators.clocks import MESSAGE_BLOCK_BITS
+from threadpulse.operators.relational import max_before, union, without_keys
 from threadpulse.sources.records import EVENT_LAYOUTS, decode, decode_events, valid
+from threadpulse.sources.roster import from_rows, to_rows
+from threadpulse.sources.tables import EVENT_TABLES
+from threadpulse.storage.scratch import literal_table, materialize_measuring
 
 MARK = "Watermark"
 ENVELOPE = ("msg_id", "topic", "shard", "arrived_at")
+EVENT_TYPES = {"posts": "post", "comments": "comment", "likes": "like"}
 
-# Spark's Kafka sink cannot set a record's time, so that travels in a header, in epoch microseconds.
+# Spark's Kafka sink cannot set a record's time, so that travels in a header, in epoch microseconds. Another names the
+# send that a record belongs to, within which its key is unique.
 TIME_HEADER = "arrived_at"
+SEND_HEADER = "send"
 
+RECORD_NO = "try_cast(string(key) AS bigint)"
 
-def read_kafka(spark: SparkSession, brokers: str, max_messages: int | None = None) -> DataFrame:
-    """The three event topics of a Kafka cluster as a stream of messages. Needs Spark's Kafka connector."""
-    options = {"kafka.bootstrap.servers": brokers, "subscribe": ",".join(EVENT_LAYOUTS), "startingOffsets": "earliest"}
-    limits = {} if max_messages is None else {"maxOffsetsPerTrigger": max_messages}
-    return from_kafka(spark.readStream.format("kafka").options(includeHeaders=True, **options, **limits).load())
+# For each send, topic and shard, the greatest key that has been read.
+NewestKeys = Mapping[tuple[str, str, int], int]
 
 
-def write_kafka(records: DataFrame, brokers: str) -> None:
-    """Send records from :func:`to_kafka`. A shard has one writer, since only that keeps its records in order."""
-    ordered = records.repartition("topic", "partition").sortWithinPartitions(F.col("key").cast("string").cast("bigint"))
-    ordered.write.save(format="kafka", **{"kafka.bootstrap.servers": brokers, "kafka.enable.idempotence": True})
+def _header(name: str) -> str:
+    return f"string(get(filter(headers, header -> header.key = '{name}'), 0).value)"
 
 
 def from_kafka(records: DataFrame, *extra: str) -> DataFrame:
     """Messages from the columns of Spark's Kafka source. A replayed record arrives at its original time."""
-    stated = f"try_cast(string(get(filter(headers, header -> header.key = '{TIME_HEADER}'), 0).value) AS bigint)"
-    arrived_at = f"coalesce(timestamp_micros({stated}), timestamp) AS arrived_at"
+    arrived_at = f"coalesce(timestamp_micros(try_cast({_header(TIME_HEADER)} AS bigint)), timestamp) AS arrived_at"
     return records.selectExpr("offset AS msg_id", "topic", "partition AS shard", arrived_at, "value AS payload", *extra)
 
 
-def to_kafka(messages: DataFrame) -> DataFrame:
+def to_kafka(messages: DataFrame, send: str | None = None) -> DataFrame:
     """Messages in the columns of Spark's Kafka sink, keyed by their number and addressed to their topic and shard."""
-    return messages.selectExpr(
+    headers = {TIME_HEADER: F.unix_micros("arrived_at").cast("string"), **({SEND_HEADER: F.lit(send)} if send else {})}
+    entries = (F.struct(F.lit(name).alias("key"), text.cast("binary").alias("value")) for name, text in headers.items())
+    return messages.withColumn("headers", F.array(*entries)).selectExpr(
         "topic",
         "shard AS partition",
         "binary(string(msg_id)) AS key",
         "payload AS value",
         "arrived_at AS timestamp",
-        f"array(struct('{TIME_HEADER}' AS key, binary(string(unix_micros(arrived_at))) AS value)) AS headers",
+        "headers",
+    )
+
+
+def without_resent(records: DataFrame, newest_keys: NewestKeys) -> tuple[DataFrame, NewestKeys]:
+    """Drop the records that a resumed or retried send has repeated, and return the new ``newest_keys`` as well.
+
+    The keys of a send ascend within each shard, so a record is a repeat if a key at least as great came before it. One
+    number per shard thus replaces a set of all keys, and only keys and offsets are shuffled. Records that name no send
+    are never dropped.
+    """
+    log = ["send", "topic", "partition"]
+    keys = records.selectExpr(f"{_header(SEND_HEADER)} AS send", *log[1:], "offset", f"{RECORD_NO} AS number").dropna()
+    found = from_rows(keys.groupBy(*log).agg(F.max("number")).collect())
+    if not found:
+        return records, newest_keys
+    schema = "send string, topic string, partition int, number bigint"
+    earlier = literal_table(records.sparkSession, to_rows(newest_keys), schema).withColumn("offset", F.lit(-1))
+    seen = max_before(
+        union([keys, earlier]), "seen", F.col("number"), keys=log, order=F.col("offset"), block_bits=MESSAGE_BLOCK_BITS
     )
+    repeats, measured = materialize_measuring(seen.where("number <= seen")[[*log[1:], "offset"]], count=F.count("*"))
+    fresh = without_keys(records, repeats, *repeats.columns) if measured["count"] else records
+    return fresh, {**newest_keys, **{name: max(key, newest_keys.get(name, key)) for name, key in found.items()}}
+
+
+def event_type() -> Column:
+    """The type of the events that a message's ``topic`` carries; null for any other topic."""
+    return F.coalesce(*(F.when(F.col("topic") == topic, name) for topic, name in EVENT_TYPES.items()))
 
 
 def mark_text(ts: Column) -> Column:
@@ -110,3 +144,16 @@ def without_spent_payloads(classified: DataFrame) -> DataFrame:
 def rejected(classified: DataFrame) -> DataFrame:
     """Every message that is neither a valid event nor a clock mark, with its untouched payload and the reason."""
     return classified.where("outcome = 'rejected'").select(*ENVELOPE, "payload", "reason")
+
+
+def decoded(events: DataFrame) -> DataFrame:
+    """Classified events with only their envelope and their typed fields."""
+    return events.drop("payload", "mark_ts", "reason", "outcome", "file")
+
+
+def event_tables(events: DataFrame) -> dict[str, DataFrame]:
+    """Classified events by the typed table that they belong in, each with its envelope and its own fields."""
+    return {
+        EVENT_TABLES[name]: events.where(F.col("topic") == topic).select(*ENVELOPE, *EVENT_LAYOUTS[topic])
+        for topic, name in EVENT_TYPES.items()
+    }

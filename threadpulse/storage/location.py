@@ -110,6 +110,12 @@ class Location:
     def write_json(self, value: Any) -> None:
         self.write_bytes(json.dumps(value).encode())
 
+    def write_json_once(self, value: Any) -> None:
+        """Write a file that appears whole, unless it is there already."""
+        if not self.exists():
+            with self.staged() as draft:
+                draft.write_json(value)
+
     def read_json(self) -> Any:
         stream = self._file_system.open(self._hadoop_path)
         try:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse.session import concurrently
 from threadpulse.storage.location import Location, PathLike
+from threadpulse.storage.scratch import literal_table
 
 
 class VersionedTables:
@@ -83,6 +84,13 @@ class BatchLog:
             draft.write_table(rows, partition_by)
         return True
 
+    def read_batches(self, numbers: Sequence[int], schema: str) -> DataFrame:
+        """The given columns of some batches. No other folder is listed."""
+        if not numbers:
+            return literal_table(self.folder.spark, [], schema)
+        folders = (self.batch(number).path for number in numbers)
+        return self.folder.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
     def read(self) -> DataFrame:
         last = self.last_number()
         if last is None:

@@ -8,13 +8,10 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from threadpulse.functions.time import DISTANT_FUTURE, DISTANT_PAST, created_ts, is_late, tick_grid
-from threadpulse.operators.relational import union
-from threadpulse.storage.location import Location
-from threadpulse.storage.scratch import literal_table
+from threadpulse.functions.time import DISTANT_FUTURE, DISTANT_PAST, tick_grid
+from threadpulse.sources.roster import Shard, from_rows, to_rows
 
-# A stream's name and the number of one of its shards, or None if the stream has no shards.
-Shard = tuple[str, int | None]
+_PER_SHARD = ("arrivals", "marks")
 
 
 def _known(*values: int | None) -> list[int]:
@@ -25,26 +22,24 @@ def _known(*values: int | None) -> list[int]:
 class Clock:
     """Progress after a micro-batch.
 
-    It holds each shard's newest arrival and mark, the earliest post, the newest event, the tick before which events
-    are settled, how many steps and events there have been, and how many events this micro-batch had at hand.
+    It holds each shard's newest arrival and greatest mark, or None for a shard that is only expected; the earliest
+    post; the newest event; the tick before which events are settled; and how many steps there have been. A stream
+    without shards has the single shard None.
     """
 
-    arrivals: Mapping[Shard, int] = field(default_factory=dict)
-    marks: Mapping[Shard, int] = field(default_factory=dict)
+    arrivals: Mapping[Shard, int | None] = field(default_factory=dict)
+    marks: Mapping[Shard, int | None] = field(default_factory=dict)
     origin: int | None = None
     latest: int | None = None
     settled_before: int = DISTANT_PAST
     steps: int = 0
-    n_events: int = 0
-    n_at_hand: int = 0
 
     def to_json(self) -> dict:
-        return {**vars(self), "arrivals": list(self.arrivals.items()), "marks": list(self.marks.items())}
+        return {**vars(self), **{name: to_rows(getattr(self, name)) for name in _PER_SHARD}}
 
     @classmethod
     def from_json(cls, stored: dict) -> Clock:
-        by_shard = {name: {tuple(shard): ts for shard, ts in stored[name]} for name in ("arrivals", "marks")}
-        return cls(**{**stored, **by_shard})
+        return cls(**{**stored, **{name: from_rows(stored[name]) for name in _PER_SHARD}})
 
     @property
     def finished(self) -> bool:
@@ -53,37 +48,43 @@ class Clock:
     def is_settled(self) -> Column:
         return F.col("ts") < self.settled_before
 
+    def with_shards(self, progress: Iterable[tuple[Shard, int | None, int | None]]) -> Clock:
+        """Take in shards, each with an arrival and a mark. Neither can turn a shard back."""
+        arrivals, marks = dict(self.arrivals), dict(self.marks)
+        for shard, *times in progress:
+            for newest, ts in zip((arrivals, marks), times):
+                newest[shard] = max(_known(ts, newest.get(shard)), default=None)
+        return replace(self, arrivals=arrivals, marks=marks)
+
+    def expecting(self, shards: Iterable[Shard]) -> Clock:
+        return self.with_shards((shard, None, None) for shard in shards)
+
     def having_seen(self, summary: Sequence[Row], anchor: str) -> Clock:
         """Take in the rows of :func:`summarize`. Ticks count from the earliest event of the stream ``anchor``."""
-        arrivals, marks = dict(self.arrivals), dict(self.marks)
-        for row in summary:
-            for newest, ts in ((arrivals, row.arrival), (marks, row.mark)):
-                if ts is not None:
-                    newest[row.stream, row.shard] = max(_known(ts, newest.get((row.stream, row.shard))))
         return replace(
-            self,
-            arrivals=arrivals,
-            marks=marks,
+            self.with_shards(((row.stream, row.shard), row.arrival, row.mark) for row in summary),
             origin=min(_known(self.origin, *(row.earliest for row in summary if row.stream == anchor)), default=None),
             latest=max(_known(self.latest, *(row.latest for row in summary)), default=None),
-            n_events=self.n_events + sum(row.n_new for row in summary),
-            n_at_hand=sum(row.n_usable for row in summary),
         )
 
-    def frontier(self, streams: Iterable[str], n_shards: int = 0) -> int | None:
-        """The time that every shard has reached, or None while one has reached none.
+    def reached(self, streams: Iterable[str]) -> dict[Shard, int | None]:
+        """The time that each shard of the streams has reached, if any.
 
-        A stream that sends marks is judged by them, and any other by its arrivals. Its shards are those it has shown
-        so far and the first ``n_shards``. A mark counts only up to its own arrival, so no on-time row is cut off.
+        A stream that sends marks is judged by them, and any other by its arrivals. A mark counts only up to its own
+        arrival, so no on-time row is cut off.
         """
-        reached = []
+        reached = {}
         for stream in streams:
-            shards = {shard for shard in self.arrivals if shard[0] == stream} | {(stream, n) for n in range(n_shards)}
-            progress = self.marks if shards & self.marks.keys() else self.arrivals
-            if not shards or shards - progress.keys():
-                return None
-            reached += [min(progress[shard], self.arrivals[shard]) for shard in shards]
-        return min(reached)
+            shards = [shard for shard in self.arrivals if shard[0] == stream] or [(stream, None)]
+            progress = self.marks if _known(*map(self.marks.get, shards)) else self.arrivals
+            for shard in shards:
+                reached[shard] = None if progress.get(shard) is None else min(progress[shard], self.arrivals[shard])
+        return reached
+
+    def frontier(self, streams: Iterable[str]) -> int | None:
+        """The time that every shard has reached, or None while one has reached none."""
+        times = self.reached(streams).values()
+        return None if None in times else min(times)
 
     def settling(self, horizon: int | None) -> Clock:
         """Settle the ticks up to ``horizon``, before which no event can come any more.
@@ -102,27 +103,9 @@ def summarize(arrivals: DataFrame, stream: str) -> list[Row]:
         arrivals.groupBy(F.col(stream).alias("stream"), "shard")
         .agg(
             F.max(F.unix_seconds("arrived_at")).alias("arrival"),
-            F.max("mark_ts").alias("mark"),
+            F.max("mark_ts" if "mark_ts" in arrivals.columns else F.lit(None).cast("bigint")).alias("mark"),
             F.min(usable).alias("earliest"),
             F.max(usable).alias("latest"),
-            F.count(usable).alias("n_usable"),
-            F.count(F.when(~F.col("held"), usable)).alias("n_new"),
         )
         .collect()
     )
-
-
-def with_new_files(tables: Sequence[Location], known: DataFrame) -> DataFrame:
-    """Add the other files of ``tables`` to ``known``, each ``file`` with the time of its earliest on-time event.
-
-    That time is the least ``unread_ts`` among a file's rows. Each file is opened once, in two columns.
-    """
-    spark = known.sparkSession
-    listing = spark.read.load([table.path for table in tables], "binaryFile", recursiveFileLookup=True)
-    new = listing.selectExpr("path", "_metadata.file_path AS file").join(known, "file", "anti").collect()
-    if not new:
-        return known
-    times = spark.read.schema("created_at timestamp, arrived_at timestamp").parquet(*(row.path for row in new))
-    by_file = times.where(~is_late()).groupBy(F.col("_metadata.file_path").alias("file"))
-    listed = literal_table(spark, [(row.file, DISTANT_FUTURE) for row in new], "file string, unread_ts bigint")
-    return union([known, listed, by_file.agg(F.min(created_ts()).alias("unread_ts"))])

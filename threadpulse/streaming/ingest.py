@@ -8,37 +8,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from threadpulse.operators.clocks import SHARD
 from threadpulse.operators.relational import union
 from threadpulse.session import concurrently
 from threadpulse.sources import topics
-from threadpulse.sources.records import EVENT_LAYOUTS
-from threadpulse.sources.tables import Tables
+from threadpulse.sources.feeds import Notes, TopicFeed, ingestion_commits
+from threadpulse.sources.tables import EVENT_TABLES, Tables
 from threadpulse.storage.location import Location, PathLike
 from threadpulse.storage.scratch import materialize, scratch_scope
 from threadpulse.storage.tables import BatchLog
-
-TOPIC_TABLES = {"posts": "post_events", "comments": "comment_events", "likes": "like_events"}
+from threadpulse.streaming.clock import Clock
 
 # The tables that ingestion writes, with the outcome of the messages in each.
-OUTCOMES = {**dict.fromkeys(TOPIC_TABLES.values(), "loaded"), "late": "late", "marks": "mark", "quarantine": "rejected"}
+OUTCOMES = {**dict.fromkeys(EVENT_TABLES.values(), "loaded"), "late": "late", "marks": "mark", "quarantine": "rejected"}
+
+_SHARDS_SCHEMA = "shards array<struct<topic: string, shard: int, arrival: bigint, mark: bigint>>"
 
 
 class TopicIngest:
-    """Sorts a stream of raw messages into the tables of ``OUTCOMES``. Each message lands in exactly one, once."""
+    """Sorts a feed of raw messages into the tables of ``OUTCOMES``. Each message lands in exactly one, once.
+
+    After each batch, an entry in ``commits`` tells the jobs downstream that its folders are complete. It also passes
+    on the feed's roster, with how far each shard has come, and the feed's low-water mark. Those jobs therefore lose
+    nothing if a limit makes ingestion read one shard, or one of several overlapping files, before another.
+    """
 
     def __init__(self, spark: SparkSession, output_folder: PathLike, state_folder: PathLike):
         self.spark = spark
         self.output = Tables(spark, output_folder)
-        self.checkpoint = Location(spark, state_folder)
+        self.commits = ingestion_commits(self.output)
+        self.checkpoint = Location(spark, state_folder) / "checkpoint"
+        self._notes = BatchLog(spark, Location(spark, state_folder) / "notes")
 
     def table(self, name: str) -> BatchLog:
         return BatchLog(self.spark, self.output.location(name))
 
-    def start(self, messages: DataFrame, interval: str = "1 minute") -> StreamingQuery:
+    def start(self, messages: TopicFeed, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new messages at every interval."""
         return self._writer(messages).trigger(processingTime=interval).start()
 
-    def run(self, messages: DataFrame) -> None:
+    def run(self, messages: TopicFeed) -> None:
         """Process the messages available now and stop."""
         self._writer(messages).trigger(availableNow=True).start().awaitTermination()
 
@@ -54,30 +63,51 @@ class TopicIngest:
             F.max("msg_id").alias("last_msg_id"),
         )
 
-    def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        self.table("late").require_checkpoint(self.checkpoint)
-        # Jobs that start on this output before its first batch is complete must already expect marks.
-        self.table("marks").folder.make_folder()
-
-        def store(batch: DataFrame, number: int) -> None:
-            with scratch_scope(self.spark):
-                self._store(batch, number)
-
-        return messages.writeStream.foreachBatch(store).option("checkpointLocation", self.checkpoint.path)
+    def shard_progress(self) -> DataFrame:
+        """Every shard of the roster as of the last commit: its newest arrival, its clock, and how far that trails the
+        leading shard's. The shard with the greatest lag, or without a clock, is the one that reports wait for."""
+        newest = self.commits.table(_SHARDS_SCHEMA).where(F.col("number") == self.commits.count() - 1)
+        return newest.selectExpr("inline(shards)", "array_max(shards.mark) AS lead").selectExpr(
+            *SHARD, "arrival AS arrived_ts", "mark AS clock_ts", "lead - mark AS lag_s"
+        )
 
-    def _store(self, batch: DataFrame, number: int) -> None:
-        messages = materialize(topics.without_spent_payloads(topics.classify(batch)))
+    def _writer(self, feed: TopicFeed) -> DataStreamWriter:
+        self.table("late").require_checkpoint(self.checkpoint)
+        # Jobs that start on this output before its first batch is complete must already expect commits.
+        self.commits.folder.make_folder()
+        writer = feed.stream().writeStream.foreachBatch(partial(self._on_batch, feed))
+        return writer.option("checkpointLocation", self.checkpoint.path)
+
+    def _on_batch(self, feed: TopicFeed, batch: DataFrame, number: int) -> None:
+        kept = self._notes.batch(number)
+        if not kept.exists():
+            with scratch_scope(self.spark), kept.staged() as draft:
+                self._store(feed, batch, number, Notes(self._notes.batch(number - 1) if number else None, draft))
+        # A commit promises that the batch is there in every table, so it comes last.
+        self.commits.add(number, **Notes(None, kept).kept("commit"))
+
+    def _store(self, feed: TopicFeed, batch: DataFrame, number: int, notes: Notes) -> None:
+        messages = materialize(topics.without_spent_payloads(topics.classify(feed.rows(batch, notes))))
         # Decoded creation times are whole seconds. Arrival times are cut likewise, or later jobs would find rows late.
-        whole_second = F.timestamp_seconds(F.unix_seconds("arrived_at"))
-        loaded = messages.where("outcome = 'loaded'").withColumn("arrived_at", whole_second)
+        arrival = F.unix_seconds("arrived_at")
+        loaded = messages.where("outcome = 'loaded'").withColumn("arrived_at", F.timestamp_seconds(arrival))
         tables = {
-            **{
-                name: loaded.where(F.col("topic") == topic).select(*topics.ENVELOPE, *EVENT_LAYOUTS[topic])
-                for topic, name in TOPIC_TABLES.items()
-            },
-            "late": messages.where("outcome = 'late'").drop("payload", "mark_ts", "reason", "outcome"),
+            **topics.event_tables(loaded),
+            "late": topics.decoded(messages.where("outcome = 'late'")),
+            "marks": messages.where("outcome = 'mark'").select(*topics.ENVELOPE, "mark_ts"),
             "quarantine": topics.rejected(messages),
         }
-        concurrently(self.spark, *(partial(self.table(name).append, rows, number) for name, rows in tables.items()))
-        # A mark promises that the events before it are there, so it becomes visible after them.
-        self.table("marks").append(messages.where("outcome = 'mark'").select(*topics.ENVELOPE, "mark_ts"), number)
+        seen, low_water, *_ = concurrently(
+            self.spark,
+            messages.groupBy(*SHARD).agg(F.max(arrival).alias("arrival"), F.max("mark_ts").alias("mark")).collect,
+            partial(feed.low_water, messages, notes),
+            *(partial(self.table(name).append, rows, number) for name, rows in tables.items()),
+        )
+        progress = [*notes.recall("commit", {"shards": []})["shards"], *seen]
+        clock = Clock().expecting(feed.roster())
+        clock = clock.with_shards(((row["topic"], row["shard"]), row["arrival"], row["mark"]) for row in progress)
+        shards = [
+            {"topic": topic, "shard": shard, "arrival": newest, "mark": clock.marks[topic, shard]}
+            for (topic, shard), newest in clock.arrivals.items()
+        ]
+        notes.keep("commit", {"shards": shards, "low_water": low_water})

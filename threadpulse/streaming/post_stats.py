@@ -4,51 +4,80 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.defaults import STATS_WINDOW
 from threadpulse.operators import activity
 from threadpulse.operators.relational import union
 from threadpulse.session import concurrently
+from threadpulse.storage.keyed import Memory
+from threadpulse.storage.location import PathLike
 from threadpulse.storage.scratch import materialize
-from threadpulse.storage.state import State
 from threadpulse.streaming.settled import SettledStream, Step
+from threadpulse.streaming.state_store import KeyedState
 from threadpulse.streaming.threads import ALL_INPUTS, link_step
 
+_PAIR = ["post_id", "person_id"]
+_STANDING = ("tick", "last_ts", *activity.TOTALS)
+
 
 def _newest(totals: DataFrame) -> DataFrame:
     """A post's time and totals only grow, so its newest row is the greatest in every column."""
-    return totals.groupBy("post_id").agg(*(F.max(name).alias(name) for name in ("tick", "last_ts", *activity.TOTALS)))
+    return totals.groupBy("post_id").agg(*(F.max(name).alias(name) for name in _STANDING))
 
 
-# Who has engaged with each post, and its totals after each step that changed them. The totals are kept twice: by
-# post for good, and by time for as long as the post is active.
-AUDIENCE = State("audience", ("post_id", "person_id"))
-TOTALS = State("totals", ("post_id",), _newest)
-ACTIVE = State("active", fold=_newest)
+# The totals of a post after each step that changed them, for as long as it is active.
+ACTIVE = Memory("active", fold=_newest)
 
 # The latest interaction of a post in each tick.
-STEPS = State("steps")
+STEPS = Memory("steps")
 
 
 class PostStats(SettledStream):
     """Appends each finished report to ``counts`` (comments and replies) or ``engaged`` (distinct people).
 
-    A step looks up only the posts and people that have new events, and reads the active posts if a report is due.
+    Anyone may return to any post at any time, so when each person first engaged with each post, and each post's totals,
+    are kept in Spark's state store. A step looks up only the posts and people that have new events, in one request,
+    and reads the active posts if a report is due.
     """
 
     inputs = ALL_INPUTS
     window = STATS_WINDOW
 
+    def __init__(self, spark: SparkSession, input_folder: PathLike, output_folder: PathLike, state_folder: PathLike):
+        super().__init__(spark, input_folder, output_folder, state_folder)
+        measures = [F.min("first_ts").alias("first_ts"), *(F.max(name).alias(name) for name in _STANDING)]
+        self.store = KeyedState(self.state / "store", [*_PAIR, "is_person"], measures)
+
+    def close(self) -> None:
+        self.store.close()
+
+    def _consult_store(self, step: Step, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The people who are new to a post in this step, and the earlier totals of at least the posts in ``log``.
+
+        A step's new totals depend on the answer, so they reach the store with the next step's request. Steps are in
+        time order, so a person is new exactly if their first time lies in this one.
+        """
+        visitors = activity.audience(log).drop("last_ts")
+        no_totals = activity.total_steps(log, visitors, step.calendar.ticks).limit(0)
+        last_totals = self.memory_table(ACTIVE).batch(step.serial - 1) if step.serial else no_totals
+        # An early figure must leave no trace, so it asks without a time.
+        visits = log.selectExpr(*_PAIR, f"IF({step.tentative}, NULL, ts) AS first_ts", "true AS is_person")
+        posts = union([log.select("post_id"), last_totals]).withColumn("is_person", F.lit(False))
+        known = self.store.merge(union([visits, posts]))
+        people = known.where("is_person").select(*visitors.columns)
+        if step.tentative:
+            people = union([people, visitors]).groupBy(*_PAIR).agg(F.min("first_ts").alias("first_ts"))
+        totals = known.where("tick IS NOT NULL").select(*no_totals.columns)
+        return people.where(F.col("first_ts") >= step.calendar.since), totals
+
     def due_reports(self, step: Step) -> dict[str, DataFrame]:
         """Fold a step into the state, and return the rows of the reports it completes."""
         log = link_step(step).interactions
-        visitors = activity.audience(log).drop("last_ts")
-        newcomers = visitors.join(step.look_up(AUDIENCE, visitors, log), list(AUDIENCE.keys), "anti")
-        newcomers, first_interaction = concurrently(
+        (newcomers, totals), first_interaction = concurrently(
             self.spark,
-            partial(step.remember, AUDIENCE, newcomers),
+            partial(self._consult_store, step, log),
             lambda: step.fix("first_interaction", lambda: log.agg(F.min("ts")).first()[0]),
         )
         schedules = {
@@ -56,14 +85,13 @@ class PostStats(SettledStream):
             "engaged": step.calendar.engaged_reports(first_interaction),
         }
         due = [name for name, schedule in schedules.items() if step.is_due(schedule)]
-        changes = activity.total_steps(log, newcomers, step.calendar.ticks)
-        earlier = [step.look_up(TOTALS, changes, log)]
         if due:
-            earlier.append(step.recall_recent(ACTIVE, changes, self.window))
-        states = materialize(activity.timeline(union([_newest(union(earlier)), changes]), activity.TOTALS))
+            totals = _newest(union([totals, step.recall_recent(ACTIVE, totals, self.window)]))
+        changes = activity.total_steps(log, newcomers, step.calendar.ticks)
+        states = materialize(activity.timeline(union([totals, changes]), activity.TOTALS))
         if not step.last:
             changed = states.where(F.isnull("next_tick") & (F.col("tick") > step.calendar.since)).drop("next_tick")
-            concurrently(self.spark, *(partial(step.remember, state, changed) for state in (TOTALS, ACTIVE)))
+            step.remember(step.recent(ACTIVE, self.window), changed)
         reports = activity.post_stats(states, window=self.window, **schedules)
         return {name: reports[name] for name in due}
 
@@ -99,6 +127,23 @@ class ProvisionalPostStats(PostStats):
         return self.revisions().where(F.col("is_final") | (F.col("revision") == newest)).drop("revision")
 
 
+class FirstEngagements(SettledStream):
+    """Appends to ``newcomers`` each person's first like, comment or reply on each post, once, with its time."""
+
+    inputs = ALL_INPUTS
+
+    def __init__(self, spark: SparkSession, input_folder: PathLike, output_folder: PathLike, state_folder: PathLike):
+        super().__init__(spark, input_folder, output_folder, state_folder)
+        self.store = KeyedState(self.state / "store", _PAIR, [F.min("ts").alias("first_ts")])
+
+    def close(self) -> None:
+        self.store.close()
+
+    def process(self, step: Step) -> None:
+        known = self.store.merge(link_step(step).interactions.select(*_PAIR, "ts"))
+        step.publish("newcomers", known.where(F.col("first_ts") >= step.calendar.since))
+
+
 class PostExpiry(SettledStream):
     """Appends to ``changes`` each tick at which a post turns active or, after a silent window, expires."""
 
@@ -107,7 +152,8 @@ class PostExpiry(SettledStream):
 
     def process(self, step: Step) -> None:
         calendar = step.calendar
-        fresh = step.remember(STEPS, activity.steps(link_step(step).interactions, calendar.ticks))
+        fresh = activity.steps(link_step(step).interactions, calendar.ticks)
+        fresh = step.remember(step.recent(STEPS, self.window), fresh)
         recent = union([step.recall_recent(STEPS, fresh, self.window), fresh])
         due = calendar.ticks_after(calendar.since)
         changes = activity.state_changes(recent, calendar.ticks, self.window)

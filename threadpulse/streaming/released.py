@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,65 +13,82 @@ from threadpulse.operators import clocks
 from threadpulse.operators.relational import lookup, union
 from threadpulse.session import concurrently
 from threadpulse.sources import topics
-from threadpulse.storage.location import Location, PathLike
+from threadpulse.sources.feeds import Notes, TopicFeed
+from threadpulse.sources.roster import Shard
+from threadpulse.storage.location import PathLike
 from threadpulse.storage.scratch import literal_table, materialize
-from threadpulse.streaming.clock import Clock, Shard, summarize
+from threadpulse.streaming.arrival_order import MESSAGES, ArrivalOrder
+from threadpulse.streaming.clock import Clock, summarize
 from threadpulse.streaming.post_stats import PostStats
-from threadpulse.streaming.settled import EVENT_TYPE_OF_TOPIC
+from threadpulse.streaming.settled import Step
 
 # The clocks from earlier micro-batches stand in as marks that arrived at this time, before every message.
 _EARLIER = "timestamp_micros(-4611686018427387904)"
 
 
 class ReleasedPostStats(PostStats):
-    """The reports of :class:`PostStats` from a stream of raw ``messages``, for the given topics and ``shards``.
+    """The reports of :class:`PostStats` from a feed of raw ``messages``.
 
-    The frontier is the least clock of those shards. A report at T is released once it reaches ``T + MAX_DELAY``, also
-    after the last event, and stays open until then, however often the job stops. An event is *missed*, and goes whole
-    to ``late``, only if the frontier was more than ``MAX_DELAY`` past it before it arrived. Rejected messages go to
-    ``quarantine``, and every step of the frontier to ``frontier``.
+    The frontier is the least clock of the shards on the feed's roster. A report at T is released once it reaches
+    ``T + MAX_DELAY``, also after the last event, and stays open until then, however often the job stops. An event is
+    *missed*, and goes whole to ``late``, only if the frontier was more than ``MAX_DELAY`` past it before it arrived.
+    Rejected messages go to ``quarantine``, and every step of the frontier to ``frontier``.
 
-    Messages must come in arrival order, those of one instant together.
+    Messages are judged in arrival order (:mod:`threadpulse.streaming.arrival_order`), so no limit on a micro-batch
+    changes a result. A ``live`` input may be caught in the middle of a delivery: its newest messages wait until every
+    shard has sent a later one. Otherwise, whatever is there is taken to be all that has arrived so far.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        messages: DataFrame,
-        shards: Iterable[Shard],
+        messages: TopicFeed,
         output_folder: PathLike,
         state_folder: PathLike,
+        live: bool = False,
     ):
         super().__init__(spark, state_folder, output_folder, state_folder)
-        self.messages = messages
-        self.shards = sorted(map(tuple, shards))
+        self.messages, self.shards, self.live = messages, sorted(messages.roster()), live
+        self._order = ArrivalOrder(self._arrivals)
 
-    def source(self, max_files: int | None) -> DataFrame:
-        return topics.without_spent_payloads(topics.classify(self.messages)).selectExpr("*", EVENT_TYPE_OF_TOPIC)
+    def feed(self, max_files: int | None) -> TopicFeed:
+        return self.messages
 
-    def admit(self, batch: DataFrame, number: int, before: Clock) -> DataFrame:
-        messages = materialize(batch)
+    def admit(self, feed: TopicFeed, rows: DataFrame, notes: Notes, number: int, before: Clock) -> DataFrame:
+        classified = topics.without_spent_payloads(topics.classify(rows)).withColumn("event_type", topics.event_type())
+        messages = self._order.pass_on(feed, classified.dropna(subset="topic"), notes, number, complete=not self.live)
         marks = messages.where("outcome = 'mark'")
         events = messages.where("outcome IN ('loaded', 'late')").withColumn("ts", created_ts())
         known = [(*shard, before.marks.get(shard)) for shard in self.shards]
         shards = literal_table(self.spark, known, "topic string, shard int, mark_ts bigint")
         carried = shards.dropna().withColumn("arrived_at", F.expr(_EARLIER))
         counted = marks.select(*carried.columns).join(shards, list(clocks.SHARD), "semi")
-        steps = materialize(clocks.frontier_steps(union([carried, counted]), shards))
-        missed, *_ = concurrently(
+        steps = notes.current / "frontier"
+        steps.write_table(clocks.frontier_steps(union([carried, counted]), shards))
+        missed = clocks.overtaken(events, steps.read_table(), MAX_DELAY).withColumn("reason", F.lit("missed"))
+        return union([lookup(events.drop("reason"), materialize(missed), ["arrived_at", "ts"]), marks])
+
+    def advance(self, feed: TopicFeed, stored: DataFrame, notes: Notes, before: Clock) -> Clock:
+        clock = before.having_seen(summarize(stored, "topic"), anchor="posts")
+        marks = [clock.marks.get(shard) for shard in self.shards]
+        if marks and None not in marks:
+            clock = clock.settling(min(marks) - MAX_DELAY)
+        return clock if clock.latest is None else replace(clock, latest=max(clock.latest, clock.settled_before))
+
+    def review(self, step: Step) -> None:
+        stored = self._arrivals.batch(step.number)
+        concurrently(
             self.spark,
-            lambda: materialize(clocks.overtaken(events, steps, MAX_DELAY).withColumn("missed", F.lit(True))),
-            lambda: self.output_log("frontier").append(steps.where(f"reached_at > {_EARLIER}"), number),
-            lambda: self.output_log("quarantine").append(topics.rejected(messages), number),
+            lambda: step.publish("frontier", (stored / "frontier").read_table().where(f"reached_at > {_EARLIER}")),
+            lambda: step.publish("quarantine", topics.rejected((stored / MESSAGES).read_table())),
         )
-        reason = F.when(F.col("missed"), "missed").when(before.is_settled(), "closed")
-        return union([lookup(events, missed, ["arrived_at", "ts"]).withColumn("reason", reason).drop("missed"), marks])
 
-    def advance(self, before: Clock, arrivals: Location, number: int, capped: bool) -> Clock:
-        clock = before.having_seen(summarize((arrivals / "rows").read_table(), "topic"), anchor="posts")
-        if self.shards and clock.marks.keys() >= set(self.shards):
-            clock = clock.settling(min(clock.marks[shard] for shard in self.shards) - MAX_DELAY)
-        return clock if clock.latest is None else replace(clock, latest=max(clock.latest, clock.settled_before))
+    def oldest_needed(self, number: int) -> int:
+        return self._order.oldest_holding(number)
+
+    def silent_shards(self) -> list[Shard]:
+        marks = self._clock(max(self._arrivals.numbers(), default=-1)).marks
+        return [shard for shard in self.shards if marks.get(shard) is None]
 
     def summary(self) -> DataFrame:
         """One row per released report that has active posts: when it was released, and its sums."""

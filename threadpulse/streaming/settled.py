@@ -4,45 +4,48 @@ Linking replies is recursive and clustering is iterative, so neither fits into o
 built on this module therefore run batch operators inside ``foreachBatch``, on *settled* events only.
 
 An on-time row arrives at most ``MAX_DELAY`` after it was created. Once every shard of every input has reached
-some time, no on-time row created ``MAX_DELAY`` before it can still come. Events before the last tick ahead of that
-point, and ahead of every file that is there but unread, are settled; newer ones are held for a later micro-batch.
-Every decision about settled events is final, so output and state are only ever appended to.
+some time, and every row that arrived before it has been read, no on-time row created ``MAX_DELAY`` earlier can still
+come. Events before the last tick ahead of that point are settled; newer ones are held for a later micro-batch.
+Every decision about settled events is final, so output and state are only ever added to.
 
-Everything a step writes is a function of Spark's micro-batches, which its checkpoint replays unchanged, and is
-stored once under its number. A job that stops anywhere thus resumes without losing or repeating a row.
+Everything a step writes is a function of the stored micro-batches, and is stored once under its number. A job that
+stops anywhere thus resumes without losing or repeating a row.
 """
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 from typing import Any
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadpulse.defaults import MAX_DELAY, TICK
-from threadpulse.functions.time import DISTANT_FUTURE, Calendar, Schedule, created_ts, is_late
+from threadpulse.functions.time import DISTANT_FUTURE, MICROS, Calendar, Schedule, created_ts, is_late
 from threadpulse.operators.relational import first_versions, prefilter, union
 from threadpulse.session import concurrently
-from threadpulse.sources.tables import EVENT_TABLES, SCHEMAS, Tables
-from threadpulse.storage.location import Location, PathLike, observed
+from threadpulse.sources.feeds import EventFiles, Feed, IngestedEvents, Notes, ingestion_commits
+from threadpulse.sources.roster import Shard
+from threadpulse.sources.tables import Tables
+from threadpulse.sources.topics import EVENT_TYPES
+from threadpulse.storage.keyed import BATCHES_PER_ROLLUP, Memory, MemoryTable
+from threadpulse.storage.location import Location, PathLike
 from threadpulse.storage.scratch import materialize, scratch_scope
-from threadpulse.storage.state import PAGE_ROWS, State, StateLog
 from threadpulse.storage.tables import BatchLog
-from threadpulse.streaming.clock import Clock, summarize, with_new_files
+from threadpulse.streaming.clock import Clock, summarize
 
 END_OF_INPUT = "end"
 CLOCK_FILE = "_clock.json"
 
-# The clock marks that ingestion writes beside the event tables. A topic's name is the plural of its event type.
-MARKS_SCHEMA = "topic string, shard int, arrived_at timestamp, mark_ts bigint"
-EVENT_TYPE_OF_TOPIC = "regexp_extract(topic, '^(post|comment|like)s$') AS event_type"
-
-_BOOKKEEPING = ("ts", "held", "file", "mark_ts", "payload", "outcome", "reason")
+_BOOKKEEPING = ("ts", "file", "mark_ts", "payload", "outcome", "reason")
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,6 @@ class Step:
     settled: DataFrame
     held: DataFrame
     calendar: Calendar
-    clock: Clock
     tentative: bool = False
 
     @property
@@ -68,37 +70,27 @@ class Step:
     def events(self, event_type: str) -> DataFrame:
         return self.settled.where(F.col("event_type") == event_type)
 
-    def recall(self, state: State, like: DataFrame) -> DataFrame:
+    def recall(self, memory: Memory, like: DataFrame) -> DataFrame:
         """All that earlier steps remembered; at the first step, no rows shaped ``like`` these."""
-        return self.job.state_log(state).before(self.serial) if self.serial else like.limit(0)
+        return self.job.memory_table(memory).before(self.serial) if self.serial else like.limit(0)
 
-    def look_up(self, state: State, like: DataFrame, wanted: DataFrame) -> DataFrame:
+    def look_up(self, memory: Memory, like: DataFrame, wanted: DataFrame) -> DataFrame:
         """Like :meth:`recall`, for the keys in ``wanted`` and a few others, each with all its rows."""
         if not self.serial:
             return like.limit(0)
-        # Ranges are not worth finding if a page for each event at hand would amount to all state anyway.
-        selective = self.clock.n_at_hand * PAGE_ROWS < self.clock.n_events
-        rows = self.job.state_log(state).before(self.serial, wanted if selective else None)
-        return prefilter(rows, wanted, *state.keys)
-
-    def recall_recent(self, state: State, like: DataFrame, window: int) -> DataFrame:
-        """Like :meth:`recall`, for the rows whose ``last_ts`` can still lie in the window of an open report."""
-
-        def recent(rows: DataFrame) -> DataFrame:
-            rows = rows.where(F.col("last_ts") > self.calendar.since - window)
-            return state.fold(rows) if state.fold else rows
-
-        return recent(self.recall(replace(state, fold=recent), like))
-
-    def remember(self, state: State, rows: DataFrame) -> DataFrame:
-        """Store rows for later steps and return a scan of them. Every step but the last must remember each state."""
-        if self.tentative:
-            return materialize(rows)
-        table = self.job.state_log(state).batch(self.serial)
-        if not table.exists():
-            with table.staged() as draft:
-                state.write(draft, rows, self.clock.n_at_hand)
-        return state.read([table])
+        return prefilter(self.job.memory_table(memory).before(self.serial, wanted), wanted, memory.key)
+
+    def remember(self, memory: Memory, rows: DataFrame) -> DataFrame:
+        """Store rows for later steps and return a scan of them. Every step but the last must add to each memory."""
+        return materialize(rows) if self.tentative else self.job.memory_table(memory).append(rows, self.serial)
+
+    def recent(self, memory: Memory, window: int) -> Memory:
+        """The memory with a fold that forgets the rows whose ``last_ts`` cannot lie in an open report's window."""
+        is_recent = F.col("last_ts") > self.calendar.since - window
+        return replace(memory, fold=lambda rows: memory.fold(rows.where(is_recent)))
+
+    def recall_recent(self, memory: Memory, like: DataFrame, window: int) -> DataFrame:
+        return self.recent(memory, window).fold(self.recall(memory, like))
 
     def fix(self, name: str, find: Callable[[], Any]) -> Any:
         """A value that never changes once ``find`` has returned one."""
@@ -107,15 +99,14 @@ class Step:
             return file.read_json()
         value = find()
         if value is not None and not self.tentative:
-            with file.staged() as draft:
-                draft.write_json(value)
+            file.write_json_once(value)
         return value
 
-    def first_seen(self, state: State, *columns: str) -> DataFrame:
-        """The first versions of the settled events whose id is not in the state that bears their type's name."""
-        events, (key,) = self.events(state.name), state.keys
-        versions = first_versions(events, key, *columns)
-        return versions.join(self.look_up(state, versions, events).select(key), key, "anti")
+    def first_seen(self, memory: Memory, *columns: str) -> DataFrame:
+        """The first versions of the settled events whose id is not in the memory that bears their type's name."""
+        events = self.events(memory.name)
+        versions = first_versions(events, memory.key, *columns)
+        return versions.join(self.look_up(memory, versions, events).select(memory.key), memory.key, "anti")
 
     def is_due(self, schedule: Schedule) -> bool:
         """Whether to publish: a report is complete, or this is the first step, which creates the tables."""
@@ -133,22 +124,23 @@ class Step:
 class SettledStream(ABC):
     """A continuous job over the event tables in ``input_folder``, to which each shard delivers in arrival order.
 
-    If the folder has a table ``marks``, as ingestion writes, those tell how far each shard has come, so a quiet one
-    holds nothing back. Rows that cannot be used go whole to the output table ``late``, with the reason ``delay``
-    (they broke the bound) or ``closed`` (their file appeared after their tick had been settled).
+    If ingestion writes the folder, its commits name the new files, list all shards and tell how far each has come. A
+    quiet shard then holds nothing back, and one that has yet to speak is waited for. Rows that cannot be used go whole
+    to the output table ``late``, with the reason ``delay`` (they broke the bound) or ``closed`` (their own shard had
+    already passed their tick, or the input had been declared ended).
     """
 
     # The event types that the job reads, each with the columns it needs beside the two times. Ticks count
     # from the earliest event of the first type.
     inputs: Mapping[str, Sequence[str]]
 
-    # So many tables of state are folded into one.
-    fold_every = 8
+    # So many steps of a memory are rolled up into one folder.
+    rollup_every = BATCHES_PER_ROLLUP
 
     # Seconds by which deliveries may be out of arrival order.
     delivery_slack = 0
 
-    # The shards per topic that are waited for even before their first message. Others are from then on.
+    # For input without a roster: the shards per table that are waited for even before their first row.
     n_shards = 0
 
     def __init__(self, spark: SparkSession, input_folder: PathLike, output_folder: PathLike, state_folder: PathLike):
@@ -169,92 +161,92 @@ class SettledStream(ABC):
     def review(self, step: Step) -> None:
         """Called after every micro-batch, also one that was skipped."""
 
+    def close(self) -> None:
+        """Called when the job's query has ended, for whatever reason."""
+
     def output_log(self, name: str) -> BatchLog:
         return BatchLog(self.spark, self.output / name)
 
-    def state_log(self, state: State) -> StateLog:
-        folder = self.state / "memory" / state.name
-        return StateLog(state, BatchLog(self.spark, folder).batch, folder / "_summaries", self.fold_every)
+    def memory_table(self, memory: Memory) -> MemoryTable:
+        return MemoryTable(memory, self.state / "memory" / memory.name, self.rollup_every)
 
     def read(self, name: str) -> DataFrame:
         """Everything published so far in an output table."""
         return self.output_log(name).read()
 
+    def silent_shards(self) -> list[Shard]:
+        """The shards that hold back all reports, because they have not reached any time yet."""
+        reached = self._clock(max(self._arrivals.numbers(), default=-1)).reached(self.inputs)
+        return [shard for shard, ts in reached.items() if ts is None]
+
     def obsolete_state(self) -> list[str]:
         """The state folders that the job will never read again. It deletes none itself; a retention task may."""
-        newest = self._arrivals.last_number() or 0
         # The newest micro-batch may be replayed, and then starts from the one before it.
-        folders = [self._arrivals.batch(number) for number in self._arrivals.numbers() if number < newest - 1]
+        needed = (self._arrivals.last_number() or 0) - 1
+        oldest = self.oldest_needed(needed)
+        folders = [self._arrivals.batch(number) for number in self._arrivals.numbers() if number < oldest]
         for name in (self.state / "memory").names():
-            folders += self.state_log(State(name)).folded_before(self._clock(newest - 1).steps)
+            folders += self.memory_table(Memory(name)).obsolete(self._clock(needed).steps)
         return sorted(folder.path for folder in folders)
 
+    def oldest_needed(self, number: int) -> int:
+        """The oldest stored micro-batch that the one after ``number`` reads."""
+        return number
+
     def start(self, interval: str = "1 minute", max_files: int | None = None) -> StreamingQuery:
         """Run until stopped, looking for new files at every interval."""
-        return self._writer(max_files).trigger(processingTime=interval).start()
+        query = self._writer(max_files).trigger(processingTime=interval).start()
+
+        def close_after_query() -> None:
+            # The caller learns of a failure from the query itself.
+            with suppress(StreamingQueryException):
+                query.awaitTermination()
+            self.close()
+
+        threading.Thread(target=close_after_query, daemon=True).start()
+        return query
 
     def run(self, finish: bool = False, max_files: int | None = None) -> None:
-        """Process the files present now, ``max_files`` per input at a time, and stop. With ``finish``, the input has
-        ended for good, and the open reports are completed as well."""
+        """Process the files present now, ``max_files`` per input or commits of ingestion at a time, and stop. With
+        ``finish``, the input has ended for good, and the open reports are completed as well."""
         if finish and max_files is not None:
             self.run(max_files=max_files)
-        if finish and not self._end_marker.exists():
-            with self._end_marker.staged() as draft:
-                draft.write_json(END_OF_INPUT)
-        self._writer(max_files).trigger(availableNow=True).start().awaitTermination()
-
-    def source(self, max_files: int | None) -> DataFrame:
-        """The events, the marks and the end of the input, as one stream."""
-        streams = [
-            self.tables.stream(EVENT_TABLES[name], max_files, schema=f"{SCHEMAS[EVENT_TABLES[name]]}, shard int")
-            .select("*", F.col("_metadata.file_path").alias("file"))
-            .withColumn("event_type", F.lit(name))
-            for name in self.inputs
-        ]
-        if self._has_marks():
-            marks = self.tables.stream("marks", schema=MARKS_SCHEMA)
-            streams.append(marks.selectExpr(EVENT_TYPE_OF_TOPIC, "shard", "arrived_at", "mark_ts"))
-        control = self.spark.readStream.text((self.state / "control").make_folder().path)
-        return union([*streams, control.selectExpr(f"'{END_OF_INPUT}' AS event_type", "bigint(NULL) AS mark_ts")])
-
-    def admit(self, batch: DataFrame, number: int, before: Clock) -> DataFrame:
+        if finish:
+            self._end_marker.write_json_once(END_OF_INPUT)
+        try:
+            self._writer(max_files).trigger(availableNow=True).start().awaitTermination()
+        finally:
+            self.close()
+
+    def feed(self, max_files: int | None) -> Feed:
+        is_ingested = ingestion_commits(self.tables).folder.exists()
+        return (IngestedEvents if is_ingested else EventFiles)(self.tables, self.inputs, max_files)
+
+    def admit(self, feed: Feed, rows: DataFrame, notes: Notes, number: int, before: Clock) -> DataFrame:
         """Add each row's ``ts``, and the ``reason`` why it cannot be used, if there is one."""
         reason = F.when(is_late(), "delay").when(before.is_settled(), "closed")
-        return batch.withColumn("ts", created_ts()).withColumn("reason", reason)
-
-    def advance(self, before: Clock, arrivals: Location, number: int, capped: bool) -> Clock:
-        """The clock after the stored ``arrivals`` of a micro-batch."""
-        summary, unread_ts = concurrently(
-            self.spark,
-            lambda: summarize((arrivals / "rows").read_table(), "event_type"),
-            lambda: self._earliest_unread(arrivals, number, capped or self._has_marks()),
+        return rows.withColumn("ts", created_ts()).withColumn("reason", reason)
+
+    def advance(self, feed: Feed, stored: DataFrame, notes: Notes, before: Clock) -> Clock:
+        """The clock after the ``stored`` rows of a micro-batch."""
+        summary, low_water = concurrently(
+            self.spark, partial(summarize, stored, "event_type"), partial(feed.low_water, stored, notes)
         )
-        clock = before.having_seen(summary, anchor=next(iter(self.inputs)))
+        clock = before.expecting(product(self.inputs, range(self.n_shards))).with_shards(
+            ((EVENT_TYPES[shard["topic"]], shard["shard"]), shard["arrival"], shard["mark"])
+            for shard in feed.progress(notes)
+            if shard["topic"] in EVENT_TYPES
+        )
+        clock = clock.having_seen(summary, anchor=next(iter(self.inputs)))
         if any(row.stream == END_OF_INPUT for row in summary):
             return replace(clock, settled_before=DISTANT_FUTURE)
-        frontier = clock.frontier(self.inputs, self.n_shards)
+        frontier = clock.frontier(self.inputs)
         if frontier is None or clock.latest is None:
             return clock
+        if low_water is not None:
+            frontier = min(frontier, low_water // MICROS)
         # Ticks never run ahead of the newest event, because reports end with the first one after it.
-        return clock.settling(min(frontier - MAX_DELAY - self.delivery_slack, clock.latest + TICK, unread_ts))
-
-    def _has_marks(self) -> bool:
-        return self.tables.location("marks").exists()
-
-    def _earliest_unread(self, arrivals: Location, number: int, look_for_new: bool) -> int:
-        """Note which files have been read, and return the time of the earliest event in the others.
-
-        There can be others if a limit holds files back, or if marks were listed a moment after the events.
-        """
-        files = (arrivals / "rows").read_table().selectExpr("file", "bigint(NULL) AS unread_ts")
-        if number:
-            files = union([files, (self._arrivals.batch(number - 1) / "files").read_table()])
-        files = files.groupBy("file").agg(F.expr("IF(any(unread_ts IS NULL), NULL, min(unread_ts)) AS unread_ts"))
-        if look_for_new:
-            files = with_new_files([self.tables.location(EVENT_TABLES[name]) for name in self.inputs], files)
-        files, seen = observed(files, unread_ts=F.coalesce(F.min("unread_ts"), F.lit(DISTANT_FUTURE)))
-        (arrivals / "files").write_table(files)
-        return seen.get["unread_ts"]
+        return clock.settling(min(frontier - MAX_DELAY - self.delivery_slack, clock.latest + TICK))
 
     @property
     def _end_marker(self) -> Location:
@@ -265,9 +257,11 @@ class SettledStream(ABC):
         checkpoint = self.state / "checkpoint"
         self.output_log("late").require_checkpoint(checkpoint)
         # The end marker must not overtake files that a limit holds back.
-        limit = None if self._end_marker.exists() else max_files
-        on_batch = partial(self._on_batch, capped=limit is not None)
-        return self.source(limit).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint.path)
+        feed = self.feed(None if self._end_marker.exists() else max_files)
+        control = self.spark.readStream.text((self.state / "control").make_folder().path)
+        source = union([feed.stream(), control.selectExpr(f"'{END_OF_INPUT}' AS event_type")])
+        writer = source.writeStream.foreachBatch(partial(self._on_batch, feed))
+        return writer.option("checkpointLocation", checkpoint.path)
 
     def _clock(self, number: int) -> Clock:
         return Clock.from_json((self._arrivals.batch(number) / CLOCK_FILE).read_json()) if number >= 0 else Clock()
@@ -276,20 +270,22 @@ class SettledStream(ABC):
         rows = (self._arrivals.batch(number) / "rows").read_table()
         return rows.where(F.isnotnull("ts") & (F.isnull("reason") if usable else F.isnotnull("reason")))
 
-    def _store(self, batch: DataFrame, number: int, before: Clock, capped: bool) -> None:
-        """Store the micro-batch, the rows held before it and the advanced clock, with one rename.
+    def _store(self, feed: Feed, batch: DataFrame, number: int, before: Clock) -> None:
+        """Store the micro-batch, the rows held before it, the feed's notes and the advanced clock, with one rename.
 
         Only rows that are set aside keep the columns that the job does not need.
         """
-        rows = self.admit(batch, number, before).withColumn("held", F.lit(False))
-        needed = {*_BOOKKEEPING, "event_type", "topic", "shard", "created_at", "arrived_at"}
-        spare = set(rows.columns).difference(needed, *self.inputs.values())
-        rows = self.prepare(rows).withColumns({name: F.when(F.isnotnull("reason"), F.col(name)) for name in spare})
-        if number:
-            rows = union([rows, self._events(number - 1).where(~before.is_settled()).withColumn("held", F.lit(True))])
         with self._arrivals.batch(number).staged() as draft:
+            notes = Notes(self._arrivals.batch(number - 1) if number else None, draft)
+            rows = self.admit(feed, feed.rows(batch, notes), notes, number, before)
+            notes.keep("fields", [name for name in rows.columns if name not in _BOOKKEEPING])
+            needed = {*_BOOKKEEPING, "event_type", "topic", "shard", "created_at", "arrived_at"}
+            spare = set(rows.columns).difference(needed, *self.inputs.values())
+            rows = self.prepare(rows).withColumns({name: F.when(F.isnotnull("reason"), F.col(name)) for name in spare})
+            if number:
+                rows = union([rows, self._events(number - 1).where(~before.is_settled())])
             (draft / "rows").write_table(rows)
-            clock = self.advance(before, draft, number, capped)
+            clock = self.advance(feed, (draft / "rows").read_table(), notes, before)
             is_step = not number or clock.settled_before > before.settled_before
             (draft / CLOCK_FILE).write_json(replace(clock, steps=before.steps + is_step).to_json())
 
@@ -297,17 +293,17 @@ class SettledStream(ABC):
         rows, clock = self._events(number), self._clock(number)
         calendar = Calendar(clock.origin, clock.latest, before.settled_before, clock.settled_before)
         settled, waiting = rows.where(clock.is_settled()), rows.where(~clock.is_settled())
-        step = Step(self, number, clock.steps - 1, settled, waiting, calendar, clock)
+        step = Step(self, number, clock.steps - 1, settled, waiting, calendar)
         if clock.steps > before.steps:
             self.process(step)
         if not before.finished:
             self.review(step)
 
-    def _on_batch(self, batch: DataFrame, number: int, capped: bool) -> None:
-        before = self._clock(number - 1)
+    def _on_batch(self, feed: Feed, batch: DataFrame, number: int) -> None:
+        before, stored = self._clock(number - 1), self._arrivals.batch(number)
         with scratch_scope(self.spark):
-            if not self._arrivals.batch(number).exists():
-                self._store(batch, number, before, capped)
-            late = self._events(number, usable=False).select(*batch.drop(*_BOOKKEEPING).columns, "reason")
+            if not stored.exists():
+                self._store(feed, batch, number, before)
+            late = self._events(number, usable=False).select(*Notes(None, stored).kept("fields"), "reason")
             set_aside = partial(self.output_log("late").append, late, number)
             concurrently(self.spark, set_aside, partial(self._take_step, number, before))

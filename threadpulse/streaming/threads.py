@@ -11,8 +11,8 @@ from threadpulse.operators import activity
 from threadpulse.operators.relational import union
 from threadpulse.operators.threads import RESOLVED_SCHEMA, linked_comments, resolve_threads
 from threadpulse.session import concurrently
+from threadpulse.storage.keyed import Memory
 from threadpulse.storage.scratch import literal_table, materialize
-from threadpulse.storage.state import State
 from threadpulse.streaming.settled import SettledStream, Step
 
 COMMENT_FIELDS = ("person_id", "reply_to_post_id", "reply_to_comment_id")
@@ -22,8 +22,8 @@ COMMENT_INPUT = {"comment": ("msg_id", "comment_id", *COMMENT_FIELDS)}
 ALL_INPUTS = {**POST_INPUT, **COMMENT_INPUT, "like": ("post_id", "person_id")}
 
 # Every post and comment so far, to know repeats and to link answers.
-POSTS = State("post", ("post_id",))
-COMMENTS = State("comment", ("comment_id",))
+POSTS = Memory("post", "post_id")
+COMMENTS = Memory("comment", "comment_id")
 
 
 @dataclass(frozen=True)

@@ -13,14 +13,14 @@ from threadpulse.operators import outliers, richness
 from threadpulse.operators.outliers import Detector, Model
 from threadpulse.operators.relational import union
 from threadpulse.session import concurrently
+from threadpulse.storage.keyed import Memory
 from threadpulse.storage.location import PathLike
-from threadpulse.storage.state import State
 from threadpulse.streaming.settled import SettledStream, Step
 from threadpulse.streaming.threads import POSTS
 
 # The points per window and cell, and the posts that the next report will judge.
-CELLS = State("cells")
-UNJUDGED = State("unjudged")
+CELLS = Memory("cells")
+UNJUDGED = Memory("unjudged")
 
 
 def _add_up(cells: DataFrame, merged_until: int = DISTANT_PAST) -> DataFrame:
@@ -43,10 +43,10 @@ class PointCounter(SettledStream):
         """Fold a step into the state; returns its new posts, and the counts per window and cell of all so far."""
         posts = step.remember(POSTS, step.first_seen(POSTS, "person_id", *richness.CELL).drop("msg_id"))
         schedule = step.calendar.model_reports()
-        cells = step.remember(CELLS, richness.batch_cell_counts(posts, schedule.grid))
         # Windows that have been reported only count together, so their rows do not pile up.
-        state = replace(CELLS, fold=partial(_add_up, merged_until=schedule.first - schedule.period))
-        return posts, _add_up(union([step.recall(state, cells), cells]))
+        memory = replace(CELLS, fold=partial(_add_up, merged_until=schedule.first - schedule.period))
+        cells = step.remember(memory, richness.batch_cell_counts(posts, schedule.grid))
+        return posts, _add_up(union([step.recall(memory, cells), cells]))
 
     def process(self, step: Step) -> None:
         _, cells = self.count_points(step)
@@ -80,9 +80,9 @@ class UnusualActivity(PointCounter):
     def process(self, step: Step) -> None:
         posts, cells = self.count_points(step)
         posts = richness.points(posts).withColumn("last_ts", F.col("ts"))
-        if not step.last:
-            step.remember(UNJUDGED, posts)
         schedule = step.calendar.model_reports()
+        if not step.last:
+            step.remember(step.recent(UNJUDGED, schedule.period), posts)
         if step.is_due(schedule):
             posts = union([step.recall_recent(UNJUDGED, posts, schedule.period), posts])
             tables = self.detector.report_tables(posts, cells, schedule, self._model_before(schedule.first))

@@ -12,9 +12,9 @@ from threadpulse.operators import activity, follow
 from threadpulse.operators.graph import SocialGraph
 from threadpulse.operators.relational import prefilter, union
 from threadpulse.session import concurrently
+from threadpulse.storage.keyed import Memory
 from threadpulse.storage.location import PathLike
 from threadpulse.storage.scratch import materialize, scratch_folder
-from threadpulse.storage.state import State
 from threadpulse.storage.tables import VersionedTables
 from threadpulse.streaming.post_stats import STEPS
 from threadpulse.streaming.settled import SettledStream, Step
@@ -25,7 +25,7 @@ def _earliest(engagements: DataFrame) -> DataFrame:
     return engagements.groupBy("post_id", "person_id").agg(F.min("first_ts").alias("first_ts"))
 
 
-ENGAGEMENTS = State("engagements", ("post_id",), _earliest)
+ENGAGEMENTS = Memory("engagements", "post_id", _earliest)
 
 
 class WhoToFollow(SettledStream):
@@ -68,7 +68,7 @@ class WhoToFollow(SettledStream):
 
         # A post's activity matters only from the moment a watched person engages, which is itself activity.
         watched = prefilter(events.interactions, engagements_with(events.interactions), "post_id")
-        changes = step.remember(STEPS, activity.steps(watched, step.calendar.ticks))
+        changes = step.remember(step.recent(STEPS, self.window), activity.steps(watched, step.calendar.ticks))
         schedule = step.calendar.follow_reports()
         if step.is_due(schedule):
             recent = union([step.recall_recent(STEPS, changes, self.window), changes])
