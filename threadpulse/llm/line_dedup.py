@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from threadpulse.llm.documents import KEY, join_on_key, keyed_texts, with_facts
 from threadpulse.llm.expressions import ascii_lower
 from threadpulse.operators.relational import evaluate_once
+from threadpulse.session import shuffle_partitions
 from threadpulse.storage.scratch import materialize
 
 # The characters that are stripped from both ends of a line.
@@ -49,29 +50,29 @@ def _ranges(hashed: DataFrame) -> DataFrame:
     )
 
 
-def _boundary_lines(ranges: DataFrame) -> DataFrame:
-    """The keeper and the number of documents, over all ranges, of the one line with which each range ends."""
-    ends = ranges.groupBy("range").agg(F.max("high").alias("high"))
-    return (
-        ranges.join(F.broadcast(ends), "high", "semi")
-        .select(*_HASH, "doc_id")
-        .distinct()
-        .groupBy(*_HASH)
-        .agg(F.max("doc_id").alias("overall_keeper"), F.count("*").alias("overall_documents"))
-    )
-
-
 def _dropped(ranges: DataFrame, min_documents: int) -> DataFrame:
     """The occurrences that follow the first document of their line, for lines in enough documents.
 
-    Each range is streamed on its own. That settles every line but those that run on into the next range.
+    Each range is streamed by a task of its own. That settles all lines but the two at its edges, which may go on in
+    other ranges. Their summaries, two for each range at most, are broadcast.
     """
     run = Window.partitionBy("range", *_HASH).orderBy(F.desc("doc_id"))
     whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        ranges.withColumns({"keeper": F.first("doc_id").over(run), "document_no": F.dense_rank().over(run)})
+    edges = [extreme("high").over(Window.partitionBy("range")) for extreme in (F.min, F.max)]
+    repeated = materialize(
+        ranges.repartitionById(shuffle_partitions(ranges.sparkSession), "range")
+        .withColumns({"keeper": F.first("doc_id").over(run), "document_no": F.dense_rank().over(run)})
         .withColumn("n_documents", F.max("document_no").over(whole_run))
-        .join(F.broadcast(_boundary_lines(ranges)), list(_HASH), "left")
+        .withColumn("at_edge", F.col("high").isin(edges))
+        .where(f"at_edge OR n_documents >= {min_documents}")
+    )
+    across_ranges = (
+        repeated.where("at_edge")
+        .groupBy(*_HASH)
+        .agg(F.max("keeper").alias("overall_keeper"), F.count_distinct(F.struct("doc_id")).alias("overall_documents"))
+    )
+    return (
+        repeated.join(F.broadcast(across_ranges), list(_HASH), "left")
         .where(F.greatest("n_documents", "overall_documents") >= min_documents)
         .where(~F.greatest("keeper", "overall_keeper").eqNullSafe(F.col("doc_id")))
     )
