@@ -24,8 +24,8 @@ KNOWN = [person for person in EVERYONE if person % 9]
 LIMITS = {
     "no hubs": Limits(),
     "narrow profiles": Limits(group_size=14),
-    "some wide profiles and busy people": Limits(group_size=8, person_groups=7, profile_hubs=3, lanes=3),
-    "only hubs and wide profiles": Limits(group_size=1, profile_hubs=0, lanes=2),
+    "some wide profiles and busy people": Limits(group_size=8, person_groups=7, profile_hubs=3, lane_size=2),
+    "only hubs and wide profiles": Limits(group_size=1, profile_hubs=0, lanes=2, core_hubs=5),
 }
 
 
@@ -135,10 +135,10 @@ def crowd(spark, n_people: int, shares):
 
 @pytest.mark.parametrize(
     ("shares", "most_compared"),
-    [([0.62] * 24, 0.8), (0.9 * 0.88 ** np.arange(30), 0.3), ([0.1] * 100, 1)],
+    [([0.62] * 24, 0.4), (0.9 * 0.88 ** np.arange(30), 0.3), ([0.1] * 100, 1)],
     ids=["dense", "skewed", "more hubs than bits"],
 )
-def test_wide_profiles_are_ranked_exactly_and_prefixes_spare_most_pairs(spark, monkeypatch, shares, most_compared):
+def test_wide_profiles_are_ranked_exactly_and_signatures_spare_most_pairs(spark, monkeypatch, shares, most_compared):
     compared, promising = [], Hubs._promising
 
     def counting(*arguments):

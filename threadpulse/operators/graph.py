@@ -22,13 +22,16 @@ class Limits:
 
     A group with more than ``group_size`` members is a hub. The pairs of a person in more than ``person_groups``
     groups are spread over all tasks. A profile of up to ``profile_hubs`` hubs is expanded to all its subsets;
-    wider ones are compared with the other distinct profiles, in ``lanes`` tasks per hub.
+    wider ones are compared with the other distinct profiles, in ``lanes`` tasks per hub, or ``lane_size`` of one
+    signature at a time. Their pairs in the ``core_hubs`` largest hubs are counted without any comparison.
     """
 
     group_size: int = 2000
     person_groups: int = 1000
     profile_hubs: int = 8
     lanes: int = 32
+    lane_size: int = 2000
+    core_hubs: int = 26
 
 
 def known_edges(edges: DataFrame, owners: DataFrame, left: str, right: str) -> DataFrame:

@@ -4,12 +4,14 @@ A *hub* is a forum with very many members, or a friend whom very many people lis
 set of hubs they are in, and a *circle* is a set of hubs together with the people who are in all of them. Two people
 with narrow profiles meet in the circle of exactly the hubs they share, so their pairs are never listed.
 
-A wide profile has too many circles. It is compared with other distinct profiles instead, each at most once. For the
-best few candidates, prefix filtering spares most of those comparisons; the histogram needs them all.
+A wide profile has too many circles. It meets other distinct profiles in the smallest hub that they share instead, each
+at most once. The largest hubs, which hold most pairs, are never joined on: they are bits of a number, and are left to
+:mod:`threadpulse.operators.bit_sets`.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import product
 from math import comb
@@ -17,6 +19,7 @@ from math import comb
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadpulse.operators.bit_sets import pairs_sharing_at_least, signature_join
 from threadpulse.operators.graph import GROUP, PAIR, Limits, SocialGraph
 from threadpulse.operators.relational import lookup, number_rows, spread, top_k, union
 from threadpulse.storage.scratch import literal_table, materialize, materialize_measuring
@@ -77,8 +80,13 @@ class Hubs:
         self.graph, self.limits = graph, limits
         # Hubs are numbered from the largest. Forums get odd numbers and friends even ones, so that a set of hubs is a
         # plain array of numbers.
-        number = "monotonically_increasing_id() * 2 + int(is_forum) AS hub"
-        self.groups = materialize(groups.orderBy(F.desc("count"), *GROUP).selectExpr(*GROUP, number))
+        ranked = number_rows(groups.selectExpr(*GROUP, "-count AS lack"), "rank", keys=[], order=["lack", *GROUP])
+        self.groups, numbered = materialize_measuring(
+            ranked.selectExpr(*GROUP, "(rank - 1) * 2 + int(is_forum) AS hub"),
+            count=F.count("*"),
+            forums=F.expr("bit_or(IF(is_forum AND hub < 128, shiftleft(1L, int(hub DIV 2)), 0L))"),
+        )
+        self.n_hubs, self._forum_bits = numbered["count"], numbered["forums"]
         self.profiles, found = materialize_measuring(
             lookup(graph.ties(), self.groups, GROUP, "inner")
             .groupBy("person_id")
@@ -186,13 +194,19 @@ class Hubs:
     def _promising(self, askers: DataFrame, queues: DataFrame, scope: Sequence[str]) -> DataFrame:
         """The pairs of asker and queue that may reach the asker's floor, each once.
 
-        To share n hubs, two profiles must meet before either is down to its n - 1 largest, so those are not joined.
+        Pairs that share nothing but bits are found by signatures. The others meet in a smaller hub, and to share n hubs
+        they must do so before either is down to its n - 1 largest.
         """
-        asking = _by_hub(self._with_floors(askers, queues, scope)).where("reach >= floor")
+        askers, keys = self._with_floors(askers, queues, scope), [*scope, "wide"]
         # Narrow profiles ask only wide ones.
-        offered = _by_hub(queues).withColumn("wide", F.expr("explode(IF(wide, array(true, false), array(true)))"))
+        offered = queues.withColumn("wide", F.expr("explode(IF(wide, array(true, false), array(true)))"))
+        by_bits = signature_join(askers, _theirs(offered, *keys), keys, self.limits.lane_size)
+        if self.n_hubs <= 64:
+            return by_bits
+        ours, theirs = (_by_hub(side).where("hub >= 128") for side in (askers, offered))
         hopeful = "least(reach, their_reach) >= floor + int(their_head > floor_head)"
-        return self._meetings(asking, offered, [*scope, "wide"], hopeful)
+        by_rest = self._meetings(ours.where("reach >= floor"), theirs, keys, hopeful)
+        return union([by_bits.where(f"size({_SHARED_REST}) = 0"), by_rest])
 
     def _meetings(self, ours: DataFrame, theirs: DataFrame, keys: Sequence[str], condition: str = "true") -> DataFrame:
         """Join two results of :func:`_by_hub` at the smallest hub that each pair shares."""
@@ -203,37 +217,52 @@ class Hubs:
 
     def histogram(self) -> DataFrame:
         """Signed counts that sum, per overlap in hubs, to the ordered pairs of a known person and someone else."""
-        classes = materialize(
+        classes, found = materialize_measuring(
             self.profiles.join(self.graph.people.withColumn("known", F.lit(True)), "person_id", "left")
             .groupBy("hubs", "wide")
             .agg(F.count("*").alias("n_all"), F.count("known").alias("n_known"))
+            .selectExpr("*", *_PACKED),
+            count=F.count("*"),
+            wide=F.count_if("wide"),
         )
         # Decimals, because sums of these products can pass the range of a bigint before they cancel.
         at_least = (
             _circles(classes)
             .groupBy("circle")
-            .agg(F.expr("(sum(n_known)::decimal(12) * sum(n_all)::decimal(12))::decimal(24) AS n_pairs"))
+            .agg(F.expr("(sum(n_known)::decimal(12) * sum(n_all)::decimal(12))::decimal(38) AS n_pairs"))
             .selectExpr(*_histogram_cell("circle", "n_pairs"))
         )
-        packed = _by_hub(classes.selectExpr("*", *_PACKED))
+        parts = [classes.selectExpr(*_histogram_cell("hubs", "-n_known"))]
+        if self.any_wide:
+            # The transform is given no more cells than there are pairs of profiles to spare.
+            core = min(self.n_hubs, self.limits.core_hubs, (found["count"] * found["wide"]).bit_length())
+            weights = "n_known AS n_left", "n_all AS n_right", "wide AS wanted"
+            sets = classes.selectExpr(f"bits & {(1 << core) - 1} AS bits", *weights)
+            kinds = [bool(self._forum_bits >> bit & 1) for bit in range(core)]
+            at_least = at_least.union(pairs_sharing_at_least(sets, kinds))
+            if core < self.n_hubs:
+                parts.append(self._beyond_core(classes, core))
+        return union([self._exactly(at_least), *parts])
+
+    def _beyond_core(self, classes: DataFrame, core: int) -> DataFrame:
+        """Move the pairs with a wide profile that also share a hub outside the ``core`` to their true cell."""
+        packed, in_core = _by_hub(classes).where(f"hub >= {2 * core}"), f"their_bits & {(1 << core) - 1}"
         # A pair of wide profiles turns up in both orders by itself; a wide and a narrow one only in one.
-        with_wide = self._meetings(packed.where("wide"), packed, []).selectExpr(
-            f"{_SHARED_FORUMS} AS n_forums",
-            f"{_OVERLAP} - n_forums AS n_friends",
-            "n_known * their_n_all + IF(their_wide, 0, their_n_known * n_all) AS n_pairs",
+        n_pairs = "(n_known * their_n_all + IF(their_wide, 0, their_n_known * n_all))"
+        counted = f"bit_count(forum_bits & {in_core}), bit_count(bits & {in_core})"
+        moves = self._meetings(packed.where("wide"), packed, []).selectExpr(
+            f"stack(2, {_SHARED_FORUMS}, {_OVERLAP}, {n_pairs}, {counted}, -{n_pairs}) AS (n_forums, overlap, n_pairs)"
         )
-        with_wide = with_wide.groupBy("n_forums", "n_friends").agg(F.expr("sum(n_pairs::decimal(24)) AS n_pairs"))
-        return union([self._exactly(at_least), with_wide, classes.selectExpr(*_histogram_cell("hubs", "-n_known"))])
-
-    def _exactly(self, at_least: DataFrame) -> DataFrame:
-        """From the pairs that share at least a circle's hubs to those that share exactly so many, by inclusion
-        and exclusion."""
-        sizes = range(self.limits.profile_hubs + 1)
-        terms = [
-            (i, j, f, r, (-1) ** (i - f + j - r) * comb(i, f) * comb(j, r))
-            for i, j, f, r in product(sizes, repeat=4)
-            if f <= i and r <= j and i + j in sizes
-        ]
-        factors = literal_table(at_least.sparkSession, terms, "i int, j int, n_forums int, n_friends int, factor int")
-        weighted = at_least.toDF("i", "j", "n_pairs").join(factors, ["i", "j"])
-        return weighted.selectExpr("n_forums", "n_friends", "n_pairs * factor AS n_pairs")
+        cell = "n_forums", F.expr("overlap - n_forums AS n_friends")
+        return moves.groupBy(*cell).agg(F.expr("sum(n_pairs::decimal(24)) AS n_pairs"))
+
+    @staticmethod
+    def _exactly(at_least: DataFrame) -> DataFrame:
+        """From the pairs that share at least so many chosen hubs to those that share exactly so many, by inclusion and
+        exclusion. There are a few hundred such sums at most, and they cancel exactly as Python's integers."""
+        exact = Counter()
+        for i, j, n_pairs in at_least.groupBy("n_forums", "n_friends").sum("n_pairs").collect():
+            for f, r in product(range(i + 1), range(j + 1)):
+                exact[f, r] += (-1) ** (i - f + j - r) * comb(i, f) * comb(j, r) * int(n_pairs)
+        cells = [(*cell, n_pairs) for cell, n_pairs in exact.items()]
+        return literal_table(at_least.sparkSession, cells, "n_forums int, n_friends int, n_pairs decimal(34)")
