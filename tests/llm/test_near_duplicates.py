@@ -13,6 +13,7 @@ from tests.support import assert_rows
 from threadpulse.llm import near_duplicates
 from threadpulse.llm.components import connected_components
 from threadpulse.llm.near_duplicates import Similarity, near_duplicate_classes, remove_near_duplicates
+from threadpulse.llm.parity_bitmaps import Outlines, parity_bitmaps
 from threadpulse.llm.probminhash import probability_jaccard, signatures
 from threadpulse.llm.words import count_shingles, split_words
 from threadpulse.storage.scratch import literal_table
@@ -55,6 +56,15 @@ def test_the_exact_similarity_follows_its_definition_and_its_bound(x, y):
         assert similarity <= 1 / (1 + slack) + 1e-12
 
 
+@given(st.lists(st.lists(st.sampled_from(words("few", 40)), max_size=200).map(" ".join), min_size=2, max_size=4))
+def test_bitmaps_never_underrate_a_pair(texts):
+    found, weighted = count_shingles(split_words(pa.array(texts)), 1), [Counter(text.split() or [""]) for text in texts]
+    sizes = {"size": list(map(len, weighted)), "total": [counts.total() for counts in weighted]}
+    outlines = Outlines.of(pa.table({"bitmap": parity_bitmaps(found), **sizes}))
+    exact = [by_definition(weighted[0], other) for other in weighted]
+    assert np.all(outlines.upper_bounds(0, outlines) >= np.array(exact) - 1e-12)
+
+
 def test_signatures_agree_as_often_as_texts_are_similar():
     base = words("base", 200)
     texts = [base, base[:150], base + base[:60] * 6, edited(base, random.Random(0), 8), words("other", 200), ["one"]]
@@ -87,7 +97,7 @@ def test_components_of_a_path_a_star_and_a_random_graph(spark, links_per_task):
 
 
 # With bands of one register, buckets are crowded and their first pivots settle little.
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=8, band_size=1)])
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=8, band_size=1, tile_shingles=8000)])
 def test_classes_are_those_of_comparing_all_pairs(spark, similarity):
     rng = random.Random(4)
     texts = [words(("family", number), 100) for number in range(3)] + [words("refrain", 20) * 6]
@@ -104,16 +114,44 @@ def test_classes_are_those_of_comparing_all_pairs(spark, similarity):
 
 
 @pytest.fixture
-def compared(monkeypatch) -> list[int]:
-    """The number of pairs that each pass verifies."""
-    compared, verify = [], near_duplicates._links
+def compared(monkeypatch) -> dict[str, list[frozenset]]:
+    """The pairs of nodes that go to verification, with ``pivots`` and in ``tiles``."""
+    compared, with_pivots, in_tiles = {"pivots": [], "tiles": []}, near_duplicates._links, near_duplicates.class_links
+
+    def note_pairs(pairs, *rest):
+        compared["pivots"] += map(frozenset, pairs.distinct().collect())
+        return with_pivots(pairs, *rest)
+
+    def note_marks(marked, *rest):
+        units = defaultdict(list)
+        for row in marked.orderBy("node").collect():
+            units[row.family, row.bucket, row.first_tile, row.second_tile].append(row)
+        for unit in units.values():
+            columns = [row.node for row in unit if row.marks is None]
+            for row in unit:
+                places = np.flatnonzero(np.unpackbits(np.frombuffer(row.marks or b"", np.uint8)))
+                compared["tiles"] += (frozenset((row.node, columns[place])) for place in places)
+        return in_tiles(marked, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links", note_pairs)
+    monkeypatch.setattr(near_duplicates, "class_links", note_marks)
+    return compared
 
-    def counting(pairs, *rest):
-        compared.append(pairs.distinct().count())
-        return verify(pairs, *rest)
 
-    monkeypatch.setattr(near_duplicates, "_links", counting)
-    return compared
+@pytest.mark.parametrize("gap", [7, 10, 14])
+def test_form_letters_verify_a_small_share_of_their_pairs_and_none_twice(spark, compared, gap):
+    choices, form = np.random.default_rng(gap).integers(0, 2, (1000, 24)), words("form", 25 * gap)
+    texts = [list(form) for _ in choices]
+    for text, chosen in zip(texts, choices):
+        text[gap::gap] = [f"slot{slot}choice{choice}" for slot, choice in enumerate(chosen)]
+    # Slots stand so far apart that each one in which two letters differ costs both five shingles.
+    lost, size = 5 * (choices[:, None] != choices).sum(axis=2), len(form) - 4
+    links = np.argwhere(np.triu(5 * (size - lost) >= 4 * (size + lost), 1)).tolist()
+    expected = [(n, min(group), len(group), n == min(group)) for n, group in closure(range(1000), links).items()]
+    table = documents(spark, [(number, " ".join(text)) for number, text in enumerate(texts)])
+    assert_rows(near_duplicate_classes(table, Similarity(tile_shingles=1 << 16)), expected)
+    verified = compared["pivots"] + compared["tiles"]
+    assert len(set(verified)) == len(verified) < 0.06 * 1000 * 999 / 2
 
 
 def test_large_groups_and_shared_boilerplate_cost_a_few_comparisons_per_text(spark, compared):
@@ -122,7 +160,7 @@ def test_large_groups_and_shared_boilerplate_cost_a_few_comparisons_per_text(spa
     texts += [words("boilerplate", 100) + words(number, 20) for number in range(1500)]
     classes = near_duplicate_classes(documents(spark, [(number, " ".join(text)) for number, text in enumerate(texts)]))
     assert_rows(classes.groupBy("class_size").count(), [(2500, 2500), (1, 1500)])
-    assert sum(compared) < 8 * 3000
+    assert sum(map(len, compared.values())) < 8 * 3000
 
 
 def test_near_misses_of_a_large_group_are_not_compared_with_all_of_it(spark, compared):
@@ -133,7 +171,7 @@ def test_near_misses_of_a_large_group_are_not_compared_with_all_of_it(spark, com
     rows = [(number, " ".join(text)) for number, text in enumerate(copies + misses)]
     classes = near_duplicate_classes(documents(spark, rows))
     assert_rows(classes.where("class_id = 0").selectExpr("count(*)", "max(doc_id)"), [(1000, 999)])
-    assert sum(compared[1:]) < len(misses) * len(copies) / 20
+    assert len(compared["tiles"]) < len(misses) * len(copies) / 20
 
 
 def test_odd_rows_leave_one_row_of_each_class(spark):

@@ -1,13 +1,13 @@
 """Classes of near-duplicate documents: ProbMinHash, banding, exact verification and connected components.
 
-Two texts are linked if their exact similarity reaches the threshold. No link between texts that share a band of their
-signatures is lost, but the pairs of a bucket are never listed:
+Two texts are linked if they share a band of their signatures and their exact similarity reaches the threshold. Every
+step after the banding is exact, and no pair is verified twice:
 
 1. Equal texts become one node before any bucket is formed.
 2. Every member of a bucket is compared with one pivot. That settles most buckets, at one link per member.
-3. The nodes of the other buckets are regrouped by their rarest shingles (prefix filtering), which is exact, and which
-   parts texts that only share boilerplate. In each pass a few pivots of such a group are compared with its members
-   in other classes, and then leave it, until what is left of every group is one class.
+3. The nodes of the other buckets are sorted into *families* by their rarest shingles (prefix filtering). No link joins
+   two families, and texts that only share boilerplate belong to none.
+4. What is left of a bucket within a family is screened and verified in tiles (:mod:`threadpulse.llm.bucket_tiles`).
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +23,15 @@ from pyspark.sql import functions as F
 
 from threadpulse.llm.arrays import lists, matrix_rows
 from threadpulse.llm.batches import Columns, carried, map_batches, map_texts
+from threadpulse.llm.bucket_tiles import class_links, marked_pairs
 from threadpulse.llm.components import connected_components
 from threadpulse.llm.documents import KEY, keyed_texts, one_row_per_copy, whole_text, with_facts
-from threadpulse.llm.probminhash import band_hashes, probability_jaccard, signatures
+from threadpulse.llm.parity_bitmaps import parity_bitmaps
+from threadpulse.llm.probminhash import band_hashes, probability_jaccard, signatures, weighted_sets
 from threadpulse.llm.words import count_shingles, split_words
 from threadpulse.operators.relational import lookup, prefilter, top_k, union
 from threadpulse.storage.scratch import materialize, materialize_measuring
 
-# The pivots per group in successive passes. The last number, up to which Spark ranks before it shuffles, repeats.
-PIVOTS = (2, 64, 1000)
-
 # Allowance for rounding, so that a similarity exactly at the threshold counts.
 TOLERANCE = 1e-9
 
@@ -43,13 +41,15 @@ class Similarity:
     """Probability Jaccard similarity of lower-cased word shingles, weighted by their counts.
 
     A pair of similarity s shares no band with probability ``(1 - s ** band_size) ** bands``: with the defaults, one
-    pair in 17,000 at the threshold and one in 4 million at 0.85.
+    pair in 17,000 at the threshold and one in 4 million at 0.85. A tile holds about ``tile_shingles``, which bounds the
+    memory of a task and changes no result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 32
     band_size: int = 6
+    tile_shingles: int = 1 << 18
 
 
 def _digest() -> Column:
@@ -67,33 +67,36 @@ def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
 
 
 def _shingle(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
-    hashes, counts, offsets = count_shingles(split_words(batch["text"]), similarity.shingle_words)
-    return {"node": batch["node"], "shingles": lists(hashes.view(np.int64), offsets), "counts": lists(counts, offsets)}
+    hashes, counts, offsets = shingles = count_shingles(split_words(batch["text"]), similarity.shingle_words)
+    return {
+        "node": batch["node"],
+        "shingles": lists(hashes.view(np.int64), offsets),
+        "counts": lists(counts, offsets),
+        "size": np.diff(offsets),
+        "total": np.add.reduceat(counts, offsets[:-1]),
+        "bitmap": parity_bitmaps(shingles),
+    }
 
 
 def _verify(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    def weighted(batch: pa.RecordBatch, side: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for shingles, counts in zip(batch[f"{side}_shingles"], batch[f"{side}_counts"]):
-            yield shingles.values.to_numpy().view(np.uint64), counts.values.to_numpy()
-
     for batch in batches:
-        found = [probability_jaccard(*a, *b) for a, b in zip(weighted(batch, "left"), weighted(batch, "right"))]
-        linked = np.array(found) >= threshold - TOLERANCE
+        sides = (weighted_sets(batch[f"{side}_shingles"], batch[f"{side}_counts"]) for side in ("left", "right"))
+        linked = np.array([probability_jaccard(*a, *b) for a, b in zip(*sides)]) >= threshold
         yield {side: batch[side].filter(linked) for side in ("left", "right")}
 
 
-def _links(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = pairs.distinct()
+def _links(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+    pairs, profiles = pairs.distinct(), profiles.select("node", "shingles", "counts")
     for side in ("left", "right"):
         pairs = lookup(pairs, profiles.toDF(side, f"{side}_shingles", f"{side}_counts"), side)
-    return map_batches(pairs, partial(_verify, similarity.threshold), "left bigint, right bigint")
+    return map_batches(pairs, partial(_verify, threshold), "left bigint, right bigint")
 
 
 def _profiles(documents: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The weighted shingles of the nodes among ``members``. The texts of the others are not shuffled."""
     wanted = materialize(nodes.select("digest", "node").join(members.select("node").distinct(), "node", "semi"))
     texts = prefilter(documents.select(_digest(), whole_text().alias("text")), wanted, "digest").distinct()
-    schema = "node bigint, shingles array<bigint>, counts array<int>"
+    schema = "node bigint, shingles array<bigint>, counts array<int>, size bigint, total bigint, bitmap binary"
     return materialize(map_texts(texts.join(wanted, "digest"), partial(_shingle, similarity), schema))
 
 
@@ -109,10 +112,7 @@ def _prefixes(profiles: DataFrame, nodes: DataFrame, max_slack: float) -> DataFr
     rarer ones gives a least ``slack``, and at most ``rest`` of the node's ``size`` shingles are shared.
     """
     weights = profiles.join(nodes, "node").select(
-        "node",
-        "component",
-        F.size("shingles").alias("size"),
-        F.inline(F.arrays_zip("shingles", "counts")).alias("shingle", "weight"),
+        "node", "component", "size", "total", F.inline(F.arrays_zip("shingles", "counts")).alias("shingle", "weight")
     )
     shared = weights.groupBy("shingle").agg(F.count("*").alias("holders"), _has_several_classes()).where("mixed")
     rarer = Window.partitionBy("node").orderBy("holders", "shingle").rowsBetween(Window.unboundedPreceding, 0)
@@ -120,47 +120,38 @@ def _prefixes(profiles: DataFrame, nodes: DataFrame, max_slack: float) -> DataFr
         lookup(weights, shared, "shingle")
         .withColumn("lost", F.sum("weight").over(rarer) - F.col("weight"))
         .withColumn("rest", F.col("size") + 1 - F.count("*").over(rarer))
-        .withColumn("total", F.sum("weight").over(Window.partitionBy("node")))
         .withColumn("slack", F.expr("lost / (total - lost)"))
         .where(F.col("mixed") & (F.col("slack") <= max_slack))
         .drop("weight", "holders", "mixed")
     )
 
 
-def _undecided(members: DataFrame, max_slack: float) -> tuple[DataFrame, int]:
-    """The members that may still link two classes of their group, whether each is an ``outsider`` to the group's
-    largest class, and the number of outsiders."""
-    groups = (
-        members.groupBy("shingle", "component")
-        .agg(F.count("*").alias("n"), *map(F.expr, ("min(slack) slack", "min(size) size", "max(total - size) repeats")))
-        .groupBy("shingle")
-        .agg(
-            _has_several_classes(),
-            F.expr("max(struct(n, component)).component AS largest"),
-            F.expr("struct(min(slack) AS slack, min(size) AS size, max(repeats) AS repeats) AS best"),
-        )
-        .where("mixed")
-    )
-    hopeful = (
-        lookup(members, groups, "shingle", "inner")
+def _kinships(prefixes: DataFrame, max_slack: float) -> DataFrame:
+    """Pairs of nodes that connect all for which a shingle may be the rarest shared with another class.
+
+    A node stays out if it would miss the threshold even with the best that any holder of the shingle has to offer.
+    """
+    best = F.expr("struct(min(slack) AS slack, min(size) AS size, max(total - size) AS repeats) AS best")
+    offers = prefixes.groupBy("shingle").agg(_has_several_classes(), best).where("mixed")
+    hopeful = materialize(
+        lookup(prefixes, offers, "shingle", "inner")
         .where(F.expr("slack + greatest(best.slack, (best.size - rest) / (rest + best.repeats))") <= max_slack)
-        .select(*members.columns, F.expr("component <> largest AS outsider"))
+        .select("shingle", "node", "component")
     )
-    remaining, measured = materialize_measuring(hopeful, outsiders=F.count_if("outsider"))
-    return remaining, measured["outsiders"]
-
+    heads = hopeful.groupBy("shingle").agg(_has_several_classes(), F.min("node").alias("left")).where("mixed")
+    return lookup(hopeful, heads, "shingle", "inner").selectExpr("left", "node AS right").distinct()
 
-def _pivot_pairs(members: DataFrame, pivots: DataFrame, max_slack: float) -> DataFrame:
-    """Each pivot with the members of other classes that the bound allows. The largest class never meets itself."""
-    asking = pivots.selectExpr("shingle", "struct(*) AS pivot", "explode(array_distinct(array(true, NOT outsider)))")
-
-    def slack(side: str) -> str:
-        return f"{side}total / ({side}total - {side}lost - {side}rest + least(rest, pivot.rest)) - 1"
 
+def _outlined(families: DataFrame, nodes: DataFrame, profiles: DataFrame, pivots: DataFrame) -> DataFrame:
+    """The nodes of the ``families`` with all that is needed to screen their pairs."""
+    led = pivots.groupBy(F.col("pivot").alias("node")).agg(F.collect_list("bucket").alias("led"))
     return (
-        lookup(members, asking.toDF("shingle", "pivot", "outsider"), ["shingle", "outsider"], "inner")
-        .where(F.expr("component <> pivot.component") & (F.expr(f"{slack('')} + {slack('pivot.')}") <= max_slack))
-        .selectExpr("least(node, pivot.node) AS left", "greatest(node, pivot.node) AS right")
+        families.withColumnRenamed("component", "family")
+        .join(prefilter(nodes.select("node", "buckets"), families, "node"), "node")
+        .join(profiles.select("node", "size", "total", "bitmap"), "node")
+        .join(led, "node", "left")
+        .withColumn("is_pivot", F.expr("transform(buckets, bucket -> array_contains(led, bucket) IS TRUE)"))
+        .drop("led")
     )
 
 
@@ -172,19 +163,19 @@ def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity)
     members = materialize(lookup(prefilter(members, shared, "bucket"), shared, "bucket", "inner"))
     profiles = _profiles(documents, nodes, members, similarity)
     members = members.where("node <> pivot")
-    labels = connected_components(_links(members.selectExpr("pivot AS left", "node AS right"), profiles, similarity))
+    threshold, max_slack = similarity.threshold - TOLERANCE, 1 / (similarity.threshold - 2 * TOLERANCE) - 1
+    labels = connected_components(_links(members.selectExpr("pivot AS left", "node AS right"), profiles, threshold))
 
-    members, max_slack = _labelled(members, labels), 1 / (similarity.threshold - 2 * TOLERANCE) - 1
+    members = _labelled(members, labels)
     unsettled = lookup(members, members.groupBy("bucket").agg(_has_several_classes()).where("mixed"), "bucket", "semi")
-    members = materialize(_prefixes(profiles, unsettled.select("node", "component").distinct(), max_slack))
-    for n_pivots in chain(PIVOTS, repeat(PIVOTS[-1])):
-        members, n_outsiders = _undecided(members, max_slack)
-        if not n_outsiders:
-            return labels
-        pivots = top_k(members, ["shingle", "outsider"], ["slack", "node"], n_pivots)
-        links = _links(_pivot_pairs(members, pivots, max_slack), prefilter(profiles, members, "node"), similarity)
-        labels = connected_components(union([links, labels.selectExpr("node AS left", "component AS right")]))
-        members = _labelled(members.drop("outsider").join(pivots, ["shingle", "node"], "anti"), labels)
+    prefixes = materialize(_prefixes(profiles, unsettled.select("node", "component").distinct(), max_slack))
+    kinships, measured = materialize_measuring(_kinships(prefixes, max_slack), count=F.count("*"))
+    if not measured["count"]:
+        return labels
+
+    texts = materialize(_labelled(_outlined(connected_components(kinships), nodes, profiles, shared), labels))
+    links = class_links(marked_pairs(texts, threshold, similarity.tile_shingles), profiles, threshold)
+    return connected_components(union([links, labels.selectExpr("node AS left", "component AS right")]))
 
 
 def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -206,7 +197,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     is true for exactly one row of each class, one with that id.
 
     A text of fewer words than a shingle matches only the same words; null, empty and blank texts are one class. Rows
-    that share an id are classed by their own texts. A null id comes after all others.
+    that share an id are classed by their own texts. A null id comes after all others, and a similarity exactly at the
+    threshold links. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return one_row_per_copy(_classes(documents, similarity)).select(
         "doc_id",

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 from threadpulse.llm.arrays import owners
 from threadpulse.llm.words import GOLDEN_GAMMA, Shingles, scramble
@@ -46,6 +49,12 @@ def band_hashes(signature_rows: np.ndarray, bands: int) -> np.ndarray:
     return hashes
 
 
+def weighted_sets(shingles: pa.Array, counts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of two list columns, uncopied, as the elements and weights that :func:`probability_jaccard` takes."""
+    for elements, weights in zip(shingles, counts):
+        yield elements.values.to_numpy().view(np.uint64), weights.values.to_numpy()
+
+
 def probability_jaccard(left: np.ndarray, x: np.ndarray, right: np.ndarray, y: np.ndarray) -> float:
     """The exact similarity of two ascending arrays of distinct elements with the weights ``x`` and ``y``.
 
