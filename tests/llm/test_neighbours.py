@@ -3,6 +3,8 @@ import pytest
 
 from tests.llm.support import with_clashes
 from tests.support import assert_rows
+from threadpulse.llm import neighbours
+from threadpulse.llm.batches import map_batches
 from threadpulse.llm.neighbours import build_index, search_index
 from threadpulse.storage.scratch import literal_table
 
@@ -25,10 +27,11 @@ def vectors(shape: str) -> np.ndarray:
 
 
 @pytest.mark.parametrize("shape", ["even", "uneven lengths", "clusters", "a crowd"])
-def test_recall_against_brute_force_over_several_shards_and_blocks(spark, shape):
+def test_recall_against_brute_force_over_several_shards(spark, configure, shape):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "170"})
     points = vectors(shape)
     table = embeddings(spark, enumerate(points.tolist()))
-    found = search_index(build_index(table, shard_rows=3000), table.where("vec_id % 20 = 0"), block_rows=120)
+    found = search_index(build_index(table, shard_bytes=3000 * 512), table.where("vec_id % 20 = 0"))
     found = found.orderBy("query_id", "rank").toArrow()
     assert found["rank"].to_pylist() == list(range(1, 21)) * 300
     ids, scores = (found[name].to_numpy().reshape(300, 20) for name in ("vec_id", "score"))
@@ -40,11 +43,21 @@ def test_recall_against_brute_force_over_several_shards_and_blocks(spark, shape)
     assert np.mean([len(set(ours) & set(theirs)) / 20 for ours, theirs in zip(ids, best)]) >= 0.95
 
 
+def test_the_index_reaches_its_tasks_once_however_many_queries_there_are(spark, monkeypatch):
+    table = embeddings(spark, enumerate(vectors("even")[:900].tolist()))
+    index, streams = build_index(table, shard_bytes=300 * 512), []
+    assert index.select("shard").distinct().count() == 3
+    monkeypatch.setattr(neighbours, "map_batches", lambda rows, *rest: streams.append(rows) or map_batches(rows, *rest))
+    for n_queries in (1, 900):
+        assert search_index(index, table.where(f"vec_id < {n_queries}"), k=2).count() == 2 * n_queries
+        assert_rows(streams.pop().groupBy("is_query").count(), [(False, 900), (True, 3 * n_queries)])
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark, tmp_path):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [-1e150, 0.0]), (None, [9.0, 9.0])]
     rows += [(5, [0.5, 0.0]), (5, [7.0, 0.0]), (20, [1.0, 1.0, 1.0]), (21, [1.0, 2.0, 3.0]), (40, [1.0])]
     table = with_clashes(embeddings(spark, rows + [(100 + 20 * n, vector) for n, vector in enumerate(unusable)]))
-    build_index(table, shard_rows=3).write.parquet(str(tmp_path / "index"))
+    build_index(table, shard_bytes=400).write.parquet(str(tmp_path / "index"))
     found = search_index(spark.read.parquet(str(tmp_path / "index")), table.where("vec_id % 20 = 0"))
     assert_rows(found, [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 5, 0.5), (0, 4, 4, -1e150), (20, 1, 21, 6.0)])

@@ -1,12 +1,12 @@
 """Approximate nearest neighbours by inner product: an HNSW graph per shard, with the shards' results merged.
 
-Vectors are dealt to shards of bounded size by id, so a crowd of equal or similar vectors spreads evenly. The index is
-an ordinary table with a row per node, which can be written once and searched many times. Queries visit every shard in
-blocks of bounded size.
+Vectors are dealt by id to shards of a given size in bytes, so a crowd of equal or similar vectors spreads evenly. The
+index is an ordinary table with a row per node, which can be written once and searched many times. A search shuffles it
+once, however many queries there are: a task loads one shard, and the queries stream past it in batches.
 
 A row takes no part, as a vector or as a query, if its id is null or its vector is null, empty, zero, or holds a null
 or a non-finite number. Vectors are compared with those of their own length. Of rows that share an id, the one with
-the least vector counts.
+the least vector counts. Other columns are ignored, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -14,17 +14,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadpulse.llm.arrays import lists, matrix_rows, offsets_of, owners
-from threadpulse.llm.batches import Columns, map_groups
+from threadpulse.llm.arrays import lists, matrix_rows, offsets_of, owners, run_bounds
+from threadpulse.llm.batches import Columns, map_batches, map_groups
 from threadpulse.llm.hnsw import BATCH, Graph, scaled
-from threadpulse.operators.relational import top_k
+from threadpulse.operators.relational import spread, top_k, union
 from threadpulse.storage.scratch import materialize, materialize_measuring
 
 # A node stands for all ids with the same vector. `links` holds its neighbours in each of its layers.
@@ -33,20 +35,14 @@ INDEX_SCHEMA = "shard int, node int, vec_ids array<bigint>, vector array<double>
 _RESULT_SCHEMA = "query_id bigint, vec_id bigint, score double"
 
 
-def _usable(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``vec_id`` and ``vector`` of the rows that take part, and their number."""
-    vectors = (
+def _usable(rows: DataFrame) -> DataFrame:
+    """``vec_id`` and ``vector`` of the rows that take part."""
+    return (
         rows.selectExpr("CAST(vec_id AS bigint) AS vec_id", "CAST(embedding AS array<double>) AS vector")
         .where("vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)")
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
     )
-    vectors, measured = materialize_measuring(vectors, count=F.count("*"))
-    return vectors, measured["count"]
-
-
-def _part(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -71,13 +67,19 @@ def _build_shard(degree: int, beam: int, shard: pa.Table) -> Iterator[Columns]:
     }
 
 
-def build_index(embeddings: DataFrame, shard_rows: int = 10_000, degree: int = 16, beam: int = 64) -> DataFrame:
-    """Index every usable row of ``embeddings`` (``vec_id``, ``embedding``), in shards of about ``shard_rows``."""
+def build_index(embeddings: DataFrame, shard_bytes: int = 8 << 20, degree: int = 16, beam: int = 64) -> DataFrame:
+    """Index every usable row of ``embeddings`` (``vec_id``, ``embedding``).
+
+    The vectors and links of a shard take up about ``shard_bytes`` at most. Every query visits every shard, so larger
+    ones make searches cheaper, and need a wider beam for the same recall.
+    """
     if not 2 <= degree <= beam:
         raise ValueError("degree must be at least 2 and at most the beam")
-    vectors, count = _usable(embeddings)
-    shards = max(1, math.ceil(count / shard_rows))
-    dealt = vectors.withColumns({"shard": _part(shards), "length": F.size("vector")}).repartitionById(shards, "shard")
+    node_bytes = 8 * F.size("vector") + 4 * 2 * degree
+    vectors, measured = materialize_measuring(_usable(embeddings), n_bytes=F.sum(node_bytes))
+    shards = math.ceil((measured["n_bytes"] or 1) / shard_bytes)
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+    dealt = vectors.withColumns({"shard": shard, "length": F.size("vector")}).repartitionById(shards, "shard")
     build = partial(_build_shard, degree, beam)
     return materialize(map_groups(embeddings.sparkSession, dealt.groupBy("shard", "length"), build, INDEX_SCHEMA))
 
@@ -87,52 +89,66 @@ def _layers(links: pa.ChunkedArray) -> list[np.ndarray]:
     return [_matrix(pc.list_element(links[: np.sum(heights > level)], level)) for level in range(heights.max())]
 
 
-def _search_shard(k: int, beam: int, shard: pa.Table, queries: pa.Table) -> Iterator[Columns]:
-    """Each query's best ``k`` ids in one shard, with exact scores."""
-    if not len(shard):
-        return
-    shard = shard.sort_by("node")
-    vectors = _matrix(shard["vector"])
-    graph = Graph(scaled(vectors), _layers(shard["links"]))
-    # Ties go to the smaller id, so at most k + 1 ids of a node can matter, one of them the query's own.
-    members = pc.list_slice(shard["vec_ids"], 0, k + 1).combine_chunks()
-    for start in range(0, len(queries), BATCH):
-        batch = queries.slice(start, BATCH)
-        query_ids, targets = batch["vec_id"].to_numpy(), _matrix(batch["vector"])
-        found = graph.search(targets, beam)
+class _Shard:
+    """The graph of one shard, loaded to answer any number of queries for their best ``k`` ids."""
+
+    def __init__(self, nodes: pa.Table, k: int) -> None:
+        self.k, self.vectors = k, _matrix(nodes["vector"])
+        self.graph = Graph(scaled(self.vectors), _layers(nodes["links"]))
+        # Ties go to the smaller id, so at most k + 1 ids of a node can matter, one of them the query's own.
+        self.members = pc.list_slice(nodes["vec_ids"], 0, k + 1).combine_chunks()
+
+    def search(self, queries: pa.RecordBatch, beam: int) -> Columns:
+        """The results of at most ``BATCH`` queries, with exact scores."""
+        query_ids, targets = queries["vec_id"].to_numpy(), _matrix(queries["vector"])
+        found = self.graph.search(targets, beam)
         query, node = np.nonzero(found >= 0)[0], found[found >= 0]
         # Summed in a fixed order, equal vectors get equal scores in every shard.
-        score = sum(targets[:, axis][query] * vectors[:, axis][node] for axis in range(vectors.shape[1]))
-        ids = members.take(node)
+        score = sum(ours[query] * theirs[node] for ours, theirs in zip(targets.T, self.vectors.T))
+        ids = self.members.take(node)
         hit, ids = owners(ids.offsets.to_numpy()), ids.flatten().to_numpy()
         order = np.lexsort((ids, -score[hit], query[hit]))
         order = order[ids[order] != query_ids[query[hit[order]]]]
         asking = query[hit[order]]
-        best = order[np.arange(len(order)) - np.searchsorted(asking, asking) < k]
-        yield {"query_id": query_ids[query[hit[best]]], "vec_id": ids[best], "score": score[hit[best]]}
+        best = order[np.arange(len(order)) - np.searchsorted(asking, asking) < self.k]
+        return {"query_id": query_ids[query[hit[best]]], "vec_id": ids[best], "score": score[hit[best]]}
 
 
-def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128, block_rows: int = 20_000
-) -> DataFrame:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bool, pa.RecordBatch]]:
+    """Cut sorted batches where the graph changes or its queries begin. Yields the graph, the kind and the rows."""
+    for batch in batches:
+        shard, length, is_query = (batch[c].to_numpy(zero_copy_only=False) for c in ("shard", "length", "is_query"))
+        for start, stop in pairwise(run_bounds(shard, length, is_query)):
+            yield (shard[start], length[start]), is_query[start], batch.slice(start, stop - start)
+
+
+def _search(k: int, beam: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Load each graph from its nodes, and answer the queries that follow them as they come."""
+    for _, runs in groupby(_runs(batches), itemgetter(0)):
+        nodes, shard = [], None
+        for _, is_query, rows in runs:
+            if not is_query:
+                nodes.append(rows)
+            elif nodes:
+                shard = shard or _Shard(pa.Table.from_batches(nodes), k)
+                yield from (shard.search(rows.slice(start, BATCH), beam) for start in range(0, len(rows), BATCH))
+
+
+def search_index(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128) -> DataFrame:
     """The ``k`` best found for each usable row of ``queries`` (``vec_id``, ``embedding``), or all if there are fewer:
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     The score is the exact inner product in double precision, and ties go to the smaller id. A query does not find its
     own id. A wider ``beam`` raises recall at a proportional cost.
     """
-    queries, count = _usable(queries)
-    shards, blocks = (index.agg(F.max("shard")).first()[0] or 0) + 1, max(1, math.ceil(count / block_rows))
-
-    def tiles(rows: DataFrame):
-        tile = F.col("shard").cast("bigint") * blocks + F.col("block")
-        tasks = min(shards * blocks, 1 << 20)
-        rows = rows.withColumns({"task": F.pmod(tile, F.lit(tasks)).cast("int"), "length": F.size("vector")})
-        return rows.repartitionById(tasks, "task").groupBy("task", "shard", "block", "length")
-
-    index = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    queries = queries.select("*", _part(blocks).alias("block"), F.expr(f"explode(sequence(0, {shards - 1})) AS shard"))
-    search = partial(_search_shard, k, max(beam, k + 1))
-    found = map_groups(index.sparkSession, tiles(index).cogroup(tiles(queries)), search, _RESULT_SCHEMA)
+    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    visits = spread(_usable(queries), "vec_id").withColumn("shard", F.expr(f"explode(sequence(0, {shards - 1}))"))
+    stream = (
+        union([index, visits])
+        .withColumns({"length": F.size("vector"), "is_query": F.isnull("node")})
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("shard", "length", "is_query", "node")
+    )
+    found = map_batches(stream, partial(_search, k, max(beam, k + 1)), _RESULT_SCHEMA)
     best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
