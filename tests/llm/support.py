@@ -8,7 +8,10 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 SYLLABLES = "ka lo mi ra te su no vi de pa an or el ün ás".split()
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING = "row key text_hash keep digest node _route _word _bits words seed host label n_dropped length a.b".split()
+CLASHING = [
+    *"row key text_hash keep digest node _route _word _bits words seed host label n_dropped length".split(),
+    *"site n good serial rank turn copies ink a.b".split(),
+]
 
 
 def words(seed, count: int) -> list[str]:

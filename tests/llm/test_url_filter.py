@@ -3,13 +3,17 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashes, words
 from tests.support import assert_rows
-from threadpulse.llm import boosting
+from threadpulse.llm import boosting, queries, url_filter
+from threadpulse.llm.expressions import url_host
+from threadpulse.llm.page_labels import label_by_pages
 from threadpulse.llm.queries import URL_RULES
 from threadpulse.llm.url_filter import LEXICAL_FEATURES, UrlModel, filter_urls
 from threadpulse.storage.scratch import literal_table, scratch_scope
@@ -97,3 +101,96 @@ def test_held_out_accuracy_from_spelling_and_from_the_record_of_a_domain(spark):
     model = UrlModel.fit(rows.where("page_id >= 1000"), max_examples=1500)
     judged = filter_urls(rows.where("page_id < 1000"), {}, model).join(rows, "page_id").collect()
     assert np.mean([(row.verdict == "block") == row.blocked for row in judged]) > 0.98
+
+
+def random_addresses(seed: int, count: int) -> list[tuple[str, str]]:
+    """Distinct pairs of a host and a path, from so few parts that many share their ends."""
+    rng = random.Random(seed)
+    hosts = [".".join(rng.choices(["a", "b", "ab", "test"], k=rng.randint(1, 4))) for _ in range(count)]
+    paths = ["/" + "/".join(rng.choices(["x", "xy", "z.pdf", "z.x.js", ""], k=rng.randint(0, 3))) for _ in range(count)]
+    return list(dict.fromkeys(zip(hosts, paths)))
+
+
+def test_the_chosen_rule_is_that_of_trying_every_rule(spark):
+    addresses, ruled = random_addresses(1, 600), random_addresses(2, 40)
+
+    def longest(host, path):
+        ends = {".".join(host.split(".")[start:]) for start in range(4)}
+        return max((a + b for a, b in ruled if a in ends and path[: len(b)] == b), key=len, default=None)
+
+    expected = [(number, longest(*address)) for number, address in enumerate(addresses)]
+    assert 10 < len({rule for _, rule in expected}) and None in dict(expected).values()
+    table = pages(spark, [(number, f"http://{host}{path}") for number, (host, path) in enumerate(addresses)])
+    assert_rows(filter_urls(table, {host + path: "block" for host, path in ruled}).select("page_id", "rule"), expected)
+
+
+def test_suffix_statistics_equal_counting_the_other_folds(spark):
+    rng = random.Random(3)
+    labels = {f"http://{host}{path}": rng.random() < len(host) / 15 for host, path in random_addresses(3, 400)}
+    table = literal_table(spark, [*labels.items()] * 2, "url string, blocked boolean")
+    asked = url_filter._parsed(pages(spark, enumerate([*labels, "http://new.example/new/page.new"])))
+    rows = url_filter._with_features(asked, UrlModel.fit(table, max_examples=50).statistics).collect()
+    affixes = {
+        "top_level": lambda row: row.host.split(".")[-1],
+        "domain": lambda row: row.host.split(".")[-2:],
+        "section": lambda row: row.path.split("/")[1],
+        "extension": lambda row: row.path.split("/")[-1].split(".")[1:][-1:],
+    }
+    assert len(rows) == len(labels) + 1
+    for name, affix in affixes.items():
+        known = [(affix(row), row.fold, labels[row.url]) for row in rows if row.url in labels]
+        for row, own in zip(rows, map(affix, rows)):
+            others = [label for theirs, fold, label in known if theirs == own and fold != row.fold]
+            assert row[f"{name}_rate"] == pytest.approx(np.mean([*others, 0, 1]))
+            assert row[f"{name}_support"] == int(math.log(1 + len(others)))
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_every_stump_is_the_best_of_all_splits(seed):
+    rng = np.random.default_rng(seed)
+    points = rng.integers(0, 12, (500, 3)).astype(float)
+    labels = (rng.random(500) < (points @ rng.random(3)) / 25).astype(float)
+    booster, margin = boosting.Booster(n_trees=4, depth=1, min_gain=0), np.zeros(500)
+    for stump in booster.fit("xyz", points, labels):
+        chance = 1 / (1 + np.exp(-margin))
+
+        def newton(side):
+            """The best step for some rows, and what it takes off the second-order loss."""
+            slope, curvature = (labels - chance)[side].sum(), (chance * (1 - chance))[side].sum() + booster.ridge
+            return slope / curvature, slope**2 / curvature / 2
+
+        splits = {(name, cut + 0.5): values <= cut for name, values in zip("xyz", points.T) for cut in range(11)}
+        best = max(splits, key=lambda split: newton(splits[split])[1] + newton(~splits[split])[1])
+        leaves = [booster.learning_rate * newton(side)[0] for side in (splits[best], ~splits[best])]
+        assert stump[:2] == best and stump[2:] == pytest.approx(leaves)
+        margin += np.where(splits[best], *leaves)
+
+
+def test_weak_labels_follow_the_words_of_the_host_and_the_visible_text(spark):
+    article = " ".join(words("article", 80))
+    cases = [
+        ("http://news.test/casino", f"<p>{article}</p>", False),
+        ("http://roads.test/", f"<p>1 < 2 {article * 2000}", False),
+        ("http://m.Casino-24.test/", f"<p>{article}</p>", True),
+        ("http://script.test/", f"<SCRIPT>'</p>{article}'</script ><!-- {article} --><a title='{article}'>Hi", True),
+        ("http://open.test/", f"<style>{article}", True),
+        ("http://digits.test/", article + " 1234567890" * 80, True),
+        ("http://empty.test/", "", True),
+        ("http://unfetched.test/", None, None),
+        ("http://spam.test/", None, True),
+        (None, article, False),
+    ] * 2
+    table = with_clashes(literal_table(spark, [case[:2] for case in cases], "url string, html string"))
+    assert_rows(label_by_pages(table), [(url, blocked) for url, _, blocked in cases])
+
+
+def test_the_sample_gets_both_verdicts_where_no_rule_fits_and_on_hosts_left_out_of_training(spark, sample_folder):
+    crawl = queries.read_table(spark, str(Path(sample_folder).with_name("sf0.1")), "pages")
+    labelled = label_by_pages(crawl).withColumn("held_out", F.pmod(F.crc32(url_host(F.col("url"))), F.lit(2)) == 0)
+    model = UrlModel.fit(labelled.where("NOT held_out"))
+    undecided = filter_urls(crawl, URL_RULES, model).where("rule IS NULL")
+    assert_rows(undecided.select("verdict").distinct(), [("allow",), ("block",)])
+    held_out = crawl.join(labelled.where("held_out"), "url")
+    judged = filter_urls(held_out, {}, model).join(held_out, "page_id").collect()
+    accuracy = np.mean([(row.verdict == "block") == row.blocked for row in judged])
+    assert accuracy > max(0.9, np.mean([not row.blocked for row in judged]))

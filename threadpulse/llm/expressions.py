@@ -7,6 +7,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The host follows the first "://" up to "/", "?" or "#", and the path goes on up to "?" or "#".
+URL_PATTERN = "://([^/?#]*)([^?#]*)"
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower the case of A-Z and of nothing else. ``lower`` is far faster, and is right where all is ASCII."""
@@ -14,5 +17,19 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+def _url_part(url: Column, group: int) -> Column:
+    return F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), URL_PATTERN, group)
+
+
+def url_host(url: Column) -> Column:
+    """The host with A-Z in lower case. It is empty for a null URL and for one without ``://``."""
+    return ascii_lower(_url_part(url, 1))
+
+
+def url_path(url: Column) -> Column:
+    """The path without query and fragment. It is empty for a null URL and for one without ``://``."""
+    return _url_part(url, 2)
+
+
 def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))

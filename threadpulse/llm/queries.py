@@ -12,11 +12,12 @@ from threadpulse.llm.embedding_dedup import embedding_classes
 from threadpulse.llm.importance import resample_toward
 from threadpulse.llm.lm_scoring import cross_entropy_difference
 from threadpulse.llm.near_duplicates import near_duplicate_classes
+from threadpulse.llm.page_labels import label_by_pages
 from threadpulse.llm.quality import classify_quality
 from threadpulse.llm.secret_scan import PATTERNS, find_secrets
 from threadpulse.llm.token_counts import count_tokens
 from threadpulse.llm.tokenizing import tokenizer_path
-from threadpulse.llm.url_filter import filter_urls
+from threadpulse.llm.url_filter import UrlModel, filter_urls
 from threadpulse.storage.location import Location
 
 SEQUENCE_TOKENS = 2048
@@ -52,8 +53,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page. Boosted trees carry the policy over to the URLs that no rule fits."""
-    return filter_urls(read_table(spark, folder, "pages"), URL_RULES)
+    """Allow or block every page. Where no rule fits, boosted trees decide, trained on weak labels of all pages."""
+    pages = read_table(spark, folder, "pages")
+    return filter_urls(pages, URL_RULES, UrlModel.fit(label_by_pages(pages)))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

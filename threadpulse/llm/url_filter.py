@@ -13,15 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.llm import boosting
-from threadpulse.llm.expressions import ascii_lower, sigmoid
+from threadpulse.llm.expressions import ascii_lower, sigmoid, url_host, url_path
 from threadpulse.llm.sampling import least_hashed
 from threadpulse.operators.relational import lookup
 from threadpulse.storage.location import Location, PathLike
 from threadpulse.storage.scratch import materialize, materialize_measuring
 
-# The host follows the first "://" up to "/", "?" or "#", and the path goes on up to "?" or "#".
-URL_PATTERN = "://([^/?#]*)([^?#]*)"
-
 LEXICAL_FEATURES = {
     "url_length": "length(url)",
     "host_length": "length(host)",
@@ -53,9 +50,8 @@ FOLDS = 5
 
 def _parsed(rows: DataFrame) -> DataFrame:
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
-    host, path = (F.regexp_extract(url, URL_PATTERN, group) for group in (1, 2))
     fold = F.pmod(F.hash(url), F.lit(FOLDS))
-    return rows.withColumns({"url": url, "host": ascii_lower(host), "path": path, "fold": fold})
+    return rows.withColumns({"url": url, "host": url_host(url), "path": url_path(url), "fold": fold})
 
 
 def _affix_key(affix: str) -> Column:
@@ -158,10 +154,12 @@ def filter_urls(
 
     ``rules`` maps names such as ``example.com/en/`` to ``allow`` or ``block``. A rule fits its host, with A-Z in
     either case, and all subdomains where the path starts with its own, and the longest wins. Other URLs are blocked if
-    the ``model`` gives more than ``threshold``; by default it learns from the URLs that the rules decide.
+    the ``model`` gives more than ``threshold``; by default it learns from the URLs that the rules decide. That says
+    little about hosts unlike theirs, for which :mod:`threadpulse.llm.page_labels` gives better training rows.
 
     A null URL, or one without ``://``, has an empty host and path and no rule. A model that had no examples allows
-    everything. Null and repeated ids, and repeated URLs, are judged row by row.
+    everything. Null and repeated ids, and repeated URLs, are judged row by row. URLs of any length are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     model = model or UrlModel.fit(label_by_rules(pages, rules))
     predicted = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
