@@ -1,5 +1,6 @@
 import math
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -52,6 +53,75 @@ def test_the_pull_toward_the_prior_is_learned_from_the_spread_of_sites(spark):
     assert all(math.isclose(row.host_rate, 0.35, abs_tol=0.04) for row in pooled(spark, rows) if row.host == "probe")
 
 
+def strength_by_moments(groups: list[tuple[list[float], float]]) -> float:
+    """For groups given as their members' chances and the rate of their parent."""
+    observed = sum(len(chances) * (np.mean(chances) - parent) ** 2 for chances, parent in groups)
+    if_all_alike = sum(parent * (1 - parent) for _, parent in groups)
+    if_all_apart = sum(len(chances) * parent * (1 - parent) for chances, parent in groups)
+    return (if_all_apart - observed) / (observed - if_all_alike)
+
+
+def test_posteriors_and_strengths_equal_a_calculation_document_by_document(spark):
+    rng, rows = random.Random(15), []
+    for host in [None, *words("hosts", 25)]:
+        host_rate = rng.betavariate(5, 3)
+        for path in [None, "/a", "/b", "/c"][: rng.randint(1, 4)]:
+            path_rate = rng.betavariate(6 * host_rate, 6 * (1 - host_rate))
+            rows += [(host, path, rng.gauss(3 if rng.random() < path_rate else -3, 1)) for _ in range(rng.randint(1, 30))]
+    chances = [1 / (1 + math.exp(-log_odds)) for *_, log_odds in rows]
+    hosts, paths = defaultdict(list), defaultdict(list)
+    for (host, path, _), chance in zip(rows, chances):
+        hosts[host].append(chance)
+        paths[host, path].append(chance)
+
+    def shrunk(members, parent, strength):
+        return np.average([*members, parent], weights=[1] * len(members) + [strength])
+
+    rate = shrunk(chances, 0.5, 2)
+    host_strength = strength_by_moments([(members, rate) for members in hosts.values()])
+    parents = {host: shrunk(members, rate, host_strength) for host, members in hosts.items()}
+    path_strength = strength_by_moments([(own, parents[host]) for (host, _), own in paths.items() if own != hosts[host]])
+    assert 2 < min(host_strength, path_strength) and max(host_strength, path_strength) < 100
+    found = {row.log_odds: row for row in pooled(spark, rows)}
+    assert len(found) == len(rows)
+    for (host, path, log_odds), own in zip(rows, chances):
+        host_rate = shrunk([chance for chance in hosts[host] if chance != own], rate, host_strength)
+        path_rate = shrunk([chance for chance in paths[host, path] if chance != own], host_rate, path_strength)
+        good, bad = own * path_rate / rate, (1 - own) * (1 - path_rate) / (1 - rate)
+        assert found[log_odds][3:] == pytest.approx((host_rate, path_rate, good / (good + bad)))
+
+
+def test_pooling_leaves_other_columns_alone(spark):
+    given = with_clashes(literal_table(spark, [("a", "/", 1.0)] * 2, "host string, path string, log_odds double"))
+    assert_rows(pool_by_site(given).drop("host_rate", "path_rate", "quality"), given)
+
+
+def test_the_url_decides_between_equal_doubtful_texts(spark):
+    # All addresses are made up for the test.
+    sections = {f"https://site{n}.test/{name}/": name == "news" for n in range(6) for name in ("news", "tags")}
+    rows = [
+        (f"{section}{n}?page=2", prose((section, n)) if is_good else "### ".join(words((section, n), 90)), int(is_good))
+        for section, is_good in sections.items()
+        for n in range(12)
+    ]
+    doubtful = f"{prose('doubtful', 60)} {'### '.join(words('doubtful', 45))}"
+    rows += [(None, doubtful, n % 2) for n in range(40)]
+    rows += [("HTTP://SITE0.test/news/new", doubtful, None), ("http://site0.test/tags/new/1", doubtful, None)]
+    schema = "doc_id bigint, address string, text string, quality int"
+    table = literal_table(spark, [(number, *row) for number, row in enumerate(rows)], schema)
+    news, tags = classify_quality(table, table, url="address").orderBy("doc_id").tail(2)
+    assert news.text_quality == tags.text_quality
+    assert (news.keep, tags.keep) == (True, False)
+
+
+def test_a_very_long_text_is_judged_by_all_of_it(spark):
+    good, junk = prose("long", 20_000), "### ".join(words("long", 60_000))
+    rows = [(n, prose(n, 100 << n % 8) if n < 24 else "### ".join(words(n, 100 << n % 8))) for n in range(48)]
+    table = documents(spark, [*rows, (100, good), (101, f"{good} {junk}")])
+    verdicts = classify_quality(table, labels(spark, [(n, int(n < 24)) for n in range(48)]))
+    assert_rows(verdicts.where("doc_id >= 100").select("doc_id", "keep"), [(100, True), (101, False)])
+
+
 def test_odd_documents_and_labels(spark):
     good = [(number, prose(number), "en", None if number % 2 else "site") for number in range(40)]
     junk = [(number, "### ".join(words(number, 90)), None, "site") for number in range(40, 60)]

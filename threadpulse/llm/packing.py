@@ -128,18 +128,21 @@ def _slots(histogram: dict[int, int], capacity: int) -> Iterator[tuple[int, ...]
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add to the result of :func:`token_pieces` a ``sequence_id`` and an ``offset``, both gapless from 0.
 
-    Pieces of equal length take their places in the order of their document and piece numbers.
+    Pieces of equal length take their places in the order of their document and piece numbers. Other columns stay as
+    they are, unless they have one of the two new names, and an empty table gives no rows.
     """
-    stored = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()))
+    given, order = pieces.drop("sequence_id", "offset"), ["doc_id", "piece", "ids_crc32"]
+    boxed = given.select(F.struct("*").alias("row"), "length", *order)
+    stored = materialize(boxed.withColumn("serial", F.monotonically_increasing_id()))
     histogram = dict(stored.groupBy("length").count().collect())
     slots = literal_table(pieces.sparkSession, _slots(histogram, capacity), _SLOT_SCHEMA)
     return (
-        number_rows(stored, "rank", keys=["length"], order=["doc_id", "piece", "ids_crc32", "serial"])
+        number_rows(stored, "rank", keys=["length"], order=[*order, "serial"])
         .join(F.broadcast(slots), "length")
         .withColumn("turn", F.expr("rank - first_rank"))
         .where("turn >= 0 AND turn < n_pieces")
         .selectExpr(
-            *pieces.columns,
+            "row.*",
             "first_sequence + turn DIV copies AS sequence_id",
             "base + turn % copies * length AS offset",
         )

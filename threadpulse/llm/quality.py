@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from threadpulse.llm.arrays import matrix_rows, owners, raw_bytes
 from threadpulse.llm.batches import Columns, carried, map_texts
 from threadpulse.llm.documents import KEY, keyed_texts, without_documents
-from threadpulse.llm.expressions import sigmoid
+from threadpulse.llm.expressions import sigmoid, url_host, url_path
 from threadpulse.llm.sampling import least_hashed
 from threadpulse.llm.words import count_shingles, split_words
 from threadpulse.operators.relational import lookup
@@ -131,10 +131,12 @@ def pool_by_site(evidence: DataFrame) -> DataFrame:
     """Add ``host_rate``, ``path_rate`` and the final ``quality`` to rows with ``host``, ``path`` and ``log_odds``.
 
     A document is left out of the rates of its own host and path, so its evidence counts once. A null host or path
-    is a name like any other. Sites are summed before they are shuffled, so one may hold most of the corpus.
+    is a name like any other. Sites are summed before they are shuffled, so one may hold most of the corpus. Other
+    columns stay as they are, unless they have one of the three new names.
     """
     own = sigmoid(F.col("log_odds"))
-    rows = evidence.withColumn("site", F.struct("host", "path"))
+    given = evidence.drop("host_rate", "path_rate", "quality")
+    rows = given.select(F.struct("*").alias("row"), F.struct("host", "path").alias("site"), "log_odds")
     paths = materialize(rows.groupBy("site").agg(F.count("*").alias("n"), F.sum(own).alias("good")))
     rate = paths.selectExpr("coalesce((sum(good) + 1) / (sum(n) + 2), 0.5D)").first()[0]
     paths = paths.withColumn("owner", F.struct("site.host"))
@@ -148,10 +150,16 @@ def pool_by_site(evidence: DataFrame) -> DataFrame:
         .withColumn("host_rate", _posterior(F.col("host_good") - own, F.col("host_n") - 1, rate, host_strength))
         .withColumn("path_rate", _posterior(F.col("good") - own, F.col("n") - 1, F.col("host_rate"), path_strength))
         .withColumn("quality", sigmoid(F.col("log_odds") + _logit(F.col("path_rate")) - _logit(F.lit(rate))))
-        .select(*evidence.columns, "host_rate", "path_rate", "quality")
+        .select("row.*", "host_rate", "path_rate", "quality")
     )
 
 
+def _site(host: str, path: str, url: str | None) -> tuple[Column, Column]:
+    if url is None:
+        return F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path")
+    return url_host(F.col(url)).alias("host"), F.regexp_extract(url_path(F.col(url)), "^/[^/]*/", 0).alias("path")
+
+
 def classify_quality(
     documents: DataFrame,
     labels: DataFrame,
@@ -159,17 +167,23 @@ def classify_quality(
     path: str = "lang",
     threshold: float = 0.5,
     max_examples: int = 50_000,
+    url: str | None = None,
 ) -> DataFrame:
     """For every input row: its key, ``keep``, ``quality``, ``text_quality`` (from the text alone), ``host_rate`` and
     ``path_rate``.
 
-    ``host`` and ``path`` name the columns that hold a document's site and its section of that site. The classifier is
-    fitted on at most ``max_examples`` of the documents in ``labels`` (``doc_id``, ``quality`` 0 or 1), drawn by hash;
-    site statistics cover all documents. Null labels are ignored and conflicting ones averaged. Without any, nothing
-    speaks against a text. Null, empty and blank texts are rejected. Rows with null or repeated ids are judged alone.
+    ``host`` and ``path`` name the columns that hold a document's site and its section of that site. If ``url`` names
+    a column, its host and the first folder of its path are taken instead; null and broken URLs form one site.
+
+    The classifier is fitted on at most ``max_examples`` of the documents in ``labels`` (``doc_id``, ``quality`` 0 or
+    1), drawn by hash; site statistics cover all documents. Null labels are ignored and conflicting ones averaged.
+    Without any, nothing speaks against a text.
+
+    A quality exactly at the threshold is kept. Null, empty and blank texts are rejected, and texts of any length are
+    read whole. Rows with null or repeated ids are judged alone. Other columns are ignored, and an empty table gives
+    no rows.
     """
-    site = F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path")
-    texts = keyed_texts(documents, *site).withColumn("has_text", F.col("text").rlike(r"(?U)\S"))
+    texts = keyed_texts(documents, *_site(host, path, url)).withColumn("has_text", F.col("text").rlike(r"(?U)\S"))
     schema = "doc_id bigint, text_hash bigint, host string, path string, has_text boolean, features array<float>"
     described = materialize(map_texts(texts, _describe, schema))
     model = _fit_classifier(described, labels, max_examples)
