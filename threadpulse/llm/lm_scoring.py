@@ -297,7 +297,7 @@ def cross_entropy_difference(
     ``max_common`` words are broadcast and the others joined, which has no effect on the result.
 
     Every row counts, also with a null or repeated id, but a null id is never in the target. A model without any text
-    is uniform.
+    is uniform. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     spark = documents.sparkSession
     texts = keyed_texts(documents).select("doc_id", "text")

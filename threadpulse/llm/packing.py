@@ -54,7 +54,8 @@ def token_pieces(
     """Each row's token ids followed by ``end_id``, as ``doc_id, piece, start, length, ids_crc32`` and ``ids``.
 
     Only a document longer than ``capacity`` is cut; its first piece takes the remainder and the others are full. A
-    null or empty text is the end mark alone. Every row counts, also if its id is null or repeated.
+    null or empty text is the end mark alone. Every row counts, also if its id is null or repeated. Other columns are
+    ignored, and an empty table gives no rows.
     """
     cut = partial(_cut, broadcast_tokenizer(documents.sparkSession, tokenizer_file), capacity, end_id)
     schema = f"{_PIECE_SCHEMA}, ids array<int>" if with_ids else _PIECE_SCHEMA

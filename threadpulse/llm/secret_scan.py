@@ -115,6 +115,7 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> Da
     random ones is about ``false_discovery_rate`` at most; spans of the known forms are never dismissed.
 
     Null and empty texts have no spans. Rows with null or repeated ids are each scanned alone.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     scanned = materialize(map_texts(keyed_texts(documents).select("doc_id", "text"), _scan, _SCHEMA))
     histogram = scanned.select(F.inline("tested")).groupBy("band", "level").count().collect()

@@ -80,6 +80,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, max_common: int = 50
     shuffle. Where that line is drawn has no effect on the result.
 
     Null and empty texts have no bytes and no tokens. Rows with null or repeated ids are each counted alone.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     definition = broadcast_tokenizer(documents.sparkSession, tokenizer_file)
     texts = keyed_texts(documents).selectExpr("doc_id", "text", "bigint(octet_length(text)) AS n_bytes")
