@@ -2,9 +2,11 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
+from tests import kafka_double
 from tests.support import Crash, add_rows, assert_rows, bag, duck
 from tests.test_feeds import MESSAGES
 from tests.test_stream_clock import SHARDS, comment, like, post
@@ -15,11 +17,12 @@ from threadpulse.plans import topics_sql
 from threadpulse.sources import topics
 from threadpulse.sources.brokers import Kafka, StandIn
 from threadpulse.sources.feeds import StandInFeed
-from threadpulse.sources.roster import roster_of, uniform_roster
+from threadpulse.sources.roster import from_rows, roster_of, uniform_roster
 from threadpulse.sources.tables import EVENT_TABLES, Tables
 from threadpulse.storage.location import Location
 from threadpulse.storage.scratch import literal_table
 from threadpulse.streaming.ingest import TopicIngest
+from threadpulse.streaming.post_stats import PostStats
 
 
 def killed_before(path_end, run):
@@ -103,6 +106,7 @@ def test_the_options_for_kafka(spark):
     assert json.loads(ranged["startingOffsets"]) == {"likes": {"0": 0, "1": 7}, "posts": {"0": 0}}
     assert json.loads(ranged["endingOffsets"]) == {"likes": {"0": 3, "1": 9}, "posts": {"0": 0}}
     for options in (streaming, ranged):
+        assert options["minPartitions"] == spark.conf.get("spark.sql.shuffle.partitions")
         assert options["includeHeaders"] == "true" and options["kafka.bootstrap.servers"] == broker.servers
     assert broker.write_options()["kafka.enable.idempotence"] == "true"
 
@@ -114,7 +118,7 @@ def test_a_killed_catch_up_resumes_and_a_later_run_passes_held_events_on(spark,
         add_rows(tmp_path / name, "topic_messages", rows)
 
     broker.append(topics.to_kafka(Tables(spark, tmp_path / "early").read("topic_messages")))
-    killed_before("like_events.parquet/batch=2", lambda: job.run(4))
+    killed_before("like_events.parquet/batch=1", lambda: job.run(4))
     killed_before("steps/batch=3", lambda: job.run(9))
     job.run(9)
     assert_rows(job.progress(), duck(tmp_path / "early", topics_sql.CATCH_UP_TOPICS_SQL))
@@ -136,3 +140,44 @@ def test_catching_up_on_the_command_line_drops_resent_records(spark, resumed_sen
     cli.main(["catch-up", "--steps=2", *folders], spark)
     # The last mark is at 2400, so the likes before 2100 are passed on.
     assert_rows(Tables(spark, tmp_path / "out").read("like_events").select("post_id"), [(n,) for n in range(21)])
+
+
+def test_a_continuous_job_follows_a_catch_up_step_by_step(spark, tmp_path):
+    """One shard lags, so its marks end at 7200, and the others have run far ahead."""
+    backlog = [row for row in MESSAGES if not row["shard"] or row["arrived_at"] < 7500]
+    add_rows(tmp_path / "in", "topic_messages", backlog)
+    broker = StandIn(spark, tmp_path / "broker", roster_of(SHARDS))
+    broker.append(topics.to_kafka(Tables(spark, tmp_path / "in").read("topic_messages")))
+    CatchUp(spark, broker, tmp_path / "events", tmp_path / "catch-up").run(2)
+    job = PostStats(spark, tmp_path / "events", tmp_path / "out", tmp_path / "state")
+    job.run(max_files=1)
+    assert job.output_log("counts").numbers() == [0, 1]
+    assert_rows(job.read("late").where("reason <> 'delay'"), [])
+    complete = f"FROM ({topics_sql.POST_STATS_FROM_TOPICS_SQL}) WHERE report_ts + 300 <= 7200"
+    assert_rows(job.reports(), duck(tmp_path / "in", complete))
+
+
+def test_the_kafka_commands_give_what_the_stand_in_does(spark, resumed_send, tmp_path, monkeypatch):
+    address = kafka_double.install(spark, monkeypatch, tmp_path / "broker", uniform_roster(2))
+
+    def command(name, *options):
+        cli.main([name, f"--kafka={address}", "--shards=2", f"--output={tmp_path / name}", *options], spark)
+
+    send = partial(command, "send", f"--data={resumed_send.parent}", "--part-records=50")
+    ingest = partial(command, "ingest", f"--state={tmp_path / 'ingest state'}")
+    killed_before("ledger/000000000001.json", send)
+    ingest()
+    send()
+    ingest()
+    command("catch-up", "--steps=2", f"--state={tmp_path / 'catch-up state'}")
+
+    broker, ledger = Kafka(spark, address, uniform_roster(2)), publishing.Outbox(spark, tmp_path / "send").sent_ranges()
+    appended = ledger.union(ledger.where("part = 1")).groupBy("topic", "shard").sum("n_records")
+    ends = broker.end_offsets()
+    assert ends == from_rows(appended.collect()) and sum(ends.values()) == 4 * 48
+    records = topics.without_resent(broker.read({}, ends), {})[0]
+    sent = topics.from_kafka(publishing.sent_records(spark, resumed_send), "key")
+    assert_rows(topics.from_kafka(records, "key").drop("msg_id"), sent.drop("msg_id"))
+    outcomes = TopicIngest(spark, tmp_path / "ingest", tmp_path / "ingest state").summary().groupBy("outcome")
+    assert_rows(outcomes.sum("n_messages"), [("loaded", 90), ("mark", 54)])
+    assert_rows(Tables(spark, tmp_path / "catch-up").read("like_events").select("post_id"), [(n,) for n in range(21)])

@@ -4,8 +4,8 @@ A *pass* fixes every shard's end offset, and cuts the way there into equal steps
 of offsets, so no shard runs ahead and each is read strictly in order. An event is *passed on* to the typed tables once
 the clock marks of all shards are more than ``MAX_DELAY`` beyond it, and is held until then, also across runs.
 
-A step's output is a function of its offsets, and is appended once under the step's number. Its state is stored last,
-with one rename, so a job that stops anywhere resumes without losing or repeating an event.
+A step's output is a function of its offsets, and is appended once, as the batch that counts the steps before it. Its
+state is stored last, with one rename, so a job that stops anywhere resumes without losing or repeating an event.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from threadpulse.operators.relational import union
 from threadpulse.session import concurrently
 from threadpulse.sources import topics
 from threadpulse.sources.brokers import Broker, Offsets
-from threadpulse.sources.feeds import Notes, once_each
+from threadpulse.sources.feeds import Notes, ingestion_commits, once_each
 from threadpulse.sources.roster import from_rows, to_rows
 from threadpulse.sources.tables import Tables
 from threadpulse.storage.location import Location, PathLike
@@ -53,7 +53,11 @@ class Pass:
 
 class CatchUp:
     """Appends a broker's events to ``post_events``, ``comment_events`` and ``like_events``, and its rejected messages
-    to ``quarantine``. The table ``progress`` gets the state of every shard after every step."""
+    to ``quarantine``. The table ``progress`` gets the state of every shard after every step.
+
+    Like ingestion, it commits each step together with the roster and the frontier. A continuous job can therefore
+    follow the output folder while the backlog is still being worked off.
+    """
 
     def __init__(self, spark: SparkSession, broker: Broker, output_folder: PathLike, state_folder: PathLike):
         self.spark, self.broker, self.output = spark, broker, Tables(spark, output_folder)
@@ -70,6 +74,7 @@ class CatchUp:
         n_passes = self._passes.count()
         if not n_passes and self.table("progress").folder.exists():
             raise FileExistsError(f"{self.output.folder} was written by a job with another state folder")
+        ingestion_commits(self.output).folder.make_folder()
         last = self._finish(n_passes - 1) if n_passes else Pass(range(1), {}, {})
         end = {**last.end, **self.broker.end_offsets()}
         if not n_passes or end != last.end:
@@ -109,7 +114,7 @@ class CatchUp:
         counts = [topics.rejected(messages).selectExpr(*SHARD, "1L AS n_rejected")]
         if notes.previous:
             events = union([events, (notes.previous / "held").read_table()])
-            counts.append(self.table("progress").batch(step_no - 1).read_table()[[*SHARD, "n_passed", "n_rejected"]])
+            counts.append(self.table("progress").batch(step_no - 2).read_table()[[*SHARD, "n_passed", "n_rejected"]])
         passes = F.lit(False) if frontier is None else created_ts() + MAX_DELAY < frontier
         n_passed = passes.cast("bigint")
         counts.append(events.select(*SHARD, n_passed.alias("n_passed"), (1 - n_passed).alias("n_held")))
@@ -127,6 +132,9 @@ class CatchUp:
         concurrently(
             self.spark,
             partial((notes.current / "held").write_table, events.where(~passes)),
-            partial(self.table("progress").append, progress, step_no),
-            *(partial(self.table(name).append, rows, step_no) for name, rows in tables.items()),
+            partial(self.table("progress").append, progress, step_no - 1),
+            *(partial(self.table(name).append, rows, step_no - 1) for name, rows in tables.items()),
         )
+        # Events are held up to the frontier, so that is how far every shard has come for those who read the tables.
+        shards = [{"topic": topic, "shard": shard, "arrival": frontier, "mark": frontier} for topic, shard in stop]
+        ingestion_commits(self.output).add(step_no - 1, shards=shards, low_water=None)

@@ -160,8 +160,8 @@ class Outbox:
                 F.min("msg_id").alias("first_key"), F.max("msg_id").alias("last_key"), F.count("*").alias("n_records")
             )
             with scratch_scope(spark):
-                sent, _ = concurrently(spark, ranges.collect, partial(broker.append, topics.to_kafka(messages, name)))
-            self.ledger.add(part, ranges=[row.asDict() for row in sent])
+                broker.append(topics.to_kafka(messages, name))
+            self.ledger.add(part, ranges=[row.asDict() for row in ranges.collect()])
 
     def sent_ranges(self) -> DataFrame:
         """The ledger: for each ``part`` that has been sent and each of its shards, the range and number of keys."""
@@ -182,7 +182,8 @@ def send_records(
 
     A line's record time is its own time plus ``delay``, so replayed history reads back on time. A topic's records are
     keyed by their number in time order, from 0, with lines ahead of marks, and each shard gets them in that order.
-    Without ``brokers``, the output folder stands in (see :func:`stand_in`), and gets the same records.
+    Lines go to the shards in turn, so every stretch of time loads them equally. Without ``brokers``, the output folder
+    stands in (see :func:`stand_in`), and gets the same records.
 
     Records go out in parts of about ``part_records``. A run that was stopped resumes with the first part that is not in
     its ledger, and a rerun after a finished run sends nothing. The library's consumers see every record once.
@@ -195,7 +196,8 @@ def send_records(
         arrived_at = F.expr(f"timestamp_seconds(ts + IF(is_mark, 0, {delay}))")
         timed = feed.messages().withColumn("arrived_at", arrived_at).drop("line", "ts")
         numbered = number_rows(timed, "place", keys=["topic"], order=["arrived_at", "is_mark", "line_id", "shard"])
-        outbox.fill(draft, numbered.selectExpr("place - 1 AS msg_id", *topics.ENVELOPE[1:], "payload"), part_records)
+        dealt = numbered.withColumn("shard", F.expr(f"IF(is_mark, shard, int((place - 1) % {shards}))"))
+        outbox.fill(draft, dealt.selectExpr("place - 1 AS msg_id", *topics.ENVELOPE[1:], "payload"), part_records)
 
     n_lines, roster = feed.deliver_once(outbox.folder, fill, brokers=brokers, delay=delay), uniform_roster(shards)
     outbox.send(Kafka(spark, brokers, roster) if brokers else stand_in(spark, output_folder, roster))

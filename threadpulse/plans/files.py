@@ -128,6 +128,13 @@ def replay_to_broker(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sent_key_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Send the event files to a stand-in for a broker, and give the ledger from which a stopped send would resume."""
+    output = scratch_folder(spark)
+    publishing.send_records(spark, _data_folder(spark, folder, EVENT_LAYOUTS), output)
+    return publishing.Outbox(spark, output).sent_ranges()
+
+
 def post_stats_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Both statistics reports, from raw event files in one batch run."""
     store = _run_task(spark, folder, "post-stats")

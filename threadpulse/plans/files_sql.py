@@ -1,6 +1,6 @@
 """The file queries in DuckDB's SQL, straight from the archived lines."""
 
-from threadpulse.defaults import WATCHED_PEOPLE
+from threadpulse.defaults import SEND_RECORDS, WATCHED_PEOPLE
 from threadpulse.plans.activity_sql import BOTH_REPORTS, INTERACTIONS
 from threadpulse.plans.anomaly_sql import POINTS, REPORT_MODELS
 from threadpulse.plans.follow_sql import SUGGESTION_LISTS, SUGGESTIONS
@@ -128,8 +128,7 @@ FROM reports r
 LEFT JOIN (SELECT report_ts, list_sort(list(DISTINCT person_id)) AS ids FROM unusual GROUP BY 1) USING (report_ts)
 """
 
-# Which shard a line goes to is left open, so this lists each mark once per shard, without the shard.
-PUBLISHED_PAYLOADS_SQL = f"""
+_PUBLISHED = f"""
 WITH timed AS (
     SELECT line_id, dataset AS topic, line AS payload, {TIME.replace("@", "split_part(line, '|', 3)")} AS ts
     FROM file_lines WHERE line_no <> 1 AND dataset IN ('posts', 'comments', 'likes') AND ts IS NOT NULL),
@@ -137,6 +136,35 @@ marks AS (
     SELECT topic,
            unnest(range((SELECT arg_min(ts, line_id) FROM timed WHERE topic = 'posts'), max(ts) - 300, 300)) AS ts
     FROM timed GROUP BY 1)
+"""
+
+# Which shard a line goes to is left open, so this lists each mark once per shard, without the shard.
+PUBLISHED_PAYLOADS_SQL = f"""
+{_PUBLISHED}
 SELECT topic, payload, false AS is_mark, ts FROM timed
 UNION ALL SELECT topic, 'Watermark|' || ts, true, ts FROM marks, range(4)
 """
+
+REPLAY_TO_BROKER_SQL = f"""
+{_PUBLISHED},
+records AS (
+    SELECT topic, NULL AS marked_shard, payload, ts + 1 AS record_ts, line_id FROM timed
+    UNION ALL SELECT topic, range, 'Watermark|' || ts, ts, NULL FROM marks, range(4)),
+valid AS (
+    {_FILES}
+    SELECT line_id FROM raw_posts WHERE reason IS NULL
+    UNION ALL SELECT line_id FROM raw_comments WHERE reason IS NULL
+    UNION ALL SELECT line_id FROM raw_likes WHERE reason IS NULL)
+SELECT topic,
+       row_number() OVER (PARTITION BY topic ORDER BY record_ts, line_id NULLS LAST, marked_shard) - 1 AS record_no,
+       coalesce(marked_shard, record_no % 4)::INT AS shard, payload, record_ts,
+       CASE WHEN line_id IS NULL THEN 'mark' WHEN line_id IN (FROM valid) THEN 'loaded' ELSE 'rejected' END AS outcome
+FROM records
+"""
+
+SENT_KEY_RANGES_SQL = f"""
+WITH sent AS (SELECT *, count(*) OVER (PARTITION BY topic) AS in_topic FROM ({REPLAY_TO_BROKER_SQL}))
+SELECT record_no * (SELECT ceil(count(*) / {SEND_RECORDS})::BIGINT FROM sent) // in_topic AS part, topic, shard,
+       min(record_no) AS first_key, max(record_no) AS last_key, count(*) AS n_records
+FROM sent GROUP BY 1, 2, 3
+"""

@@ -77,9 +77,14 @@ def recommendation_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return follow.holdout_recall(Tables(spark, folder).graph())
 
 
+def overlap_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ordered pairs share so many forums and friends, by whether the first lists the second as a friend."""
+    return overlap.Overlaps(Tables(spark, folder).graph()).histogram()
+
+
 def follow_score_fit(spark: SparkSession, folder: str, output_folder: PathLike | None = None) -> DataFrame:
     """Learn how shared forums and common friends predict friendship; stored by default in scratch space."""
-    weights = score_weights.fit_score_weights(overlap.Overlaps(Tables(spark, folder).graph()).histogram())
+    weights = score_weights.fit_score_weights(overlap_histogram(spark, folder))
     return models.save_score_weights(weights, output_folder or scratch_folder(spark)).drop("converged")
 
 

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.operators.relational import number_rows
+from threadpulse.session import shuffle_partitions
 from threadpulse.sources.roster import Roster, Shard, from_rows, store_roster, stored_roster, to_rows, uniform_roster
 from threadpulse.sources.topics import RECORD_NO
 from threadpulse.storage.location import Location, PathLike
 from threadpulse.storage.manifest import Manifest
-from threadpulse.storage.scratch import literal_table
+from threadpulse.storage.scratch import literal_table, scratch_folder
 from threadpulse.storage.tables import BatchLog
 
 # For each shard, the offset of its next record. A shard that is not named is at 0.
@@ -55,6 +56,8 @@ class Broker(ABC):
 class Kafka(Broker):
     """A Kafka cluster that has the given ``shards``. Needs Spark's Kafka connector."""
 
+    connector = "kafka"
+
     def __init__(self, spark: SparkSession, servers: str, shards: Roster | None = None):
         self.spark, self.servers, self.shards = spark, servers, shards or uniform_roster()
 
@@ -64,27 +67,33 @@ class Kafka(Broker):
     def append(self, records: DataFrame) -> None:
         """A shard has one writer, since only that keeps its records in order. Callers send bounded parts."""
         ordered = records.repartition(*_SHARD).sortWithinPartitions(F.expr(RECORD_NO))
-        ordered.write.save(format="kafka", **self.write_options())
+        ordered.write.save(format=self.connector, mode="append", **self.write_options())
 
     def end_offsets(self) -> Offsets:
-        records = self.spark.read.load(format="kafka", **self.read_options())
-        ends = records.groupBy(*_SHARD).agg(F.max("offset") + 1).collect()
-        return {**dict.fromkeys(self.shards, 0), **from_rows(ends)}
+        """Spark has no call for this, but a stream that starts at the end reads no record and reports where it is."""
+        nothing = self.spark.readStream.load(format=self.connector, **self.read_options(start="latest"))
+        with scratch_folder(self.spark).temporary_folder() as checkpoint:
+            writer = nothing.writeStream.format("noop").option("checkpointLocation", checkpoint.path)
+            probe = writer.trigger(availableNow=True).start()
+            probe.awaitTermination()
+        (source,) = json.loads(probe.lastProgress.json)["sources"]
+        ends = {(topic, int(n)): end for topic, shards in source["endOffset"].items() for n, end in shards.items()}
+        return {**dict.fromkeys(self.shards, 0), **ends}
 
     def read(self, start: Offsets, stop: Offsets) -> DataFrame:
-        return self.spark.read.load(format="kafka", **self.range_options(start, stop))
+        return self.spark.read.load(format=self.connector, **self.range_options(start, stop))
 
     def stream(self, max_messages: int | None = None) -> DataFrame:
         """All records as a stream. Spark deals a limit out to the shards in proportion to their backlogs."""
-        return self.spark.readStream.load(format="kafka", **self.read_options(max_messages))
+        return self.spark.readStream.load(format=self.connector, **self.read_options(max_messages))
 
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "kafka.enable.idempotence": "true", "kafka.acks": "all"}
 
-    def read_options(self, max_messages: int | None = None) -> dict[str, str]:
+    def read_options(self, max_messages: int | None = None, start: str = "earliest") -> dict[str, str]:
         limit = {} if max_messages is None else {"maxOffsetsPerTrigger": str(max_messages)}
         subscription = {"subscribe": ",".join(sorted({topic for topic, _ in self.shards}))}
-        return {**self._source_options(), **subscription, "startingOffsets": "earliest", **limit}
+        return {**self._source_options(), **subscription, "startingOffsets": start, **limit}
 
     def range_options(self, start: Offsets, stop: Offsets) -> dict[str, str]:
         assigned = {topic: [number for name, number in sorted(stop) if name == topic] for topic, _ in sorted(stop)}
@@ -96,7 +105,13 @@ class Kafka(Broker):
         return {**self._source_options(), **ranges}
 
     def _source_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true", "failOnDataLoss": "true"}
+        """Without ``minPartitions``, one task would read all of a shard's range, however hot the shard."""
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "includeHeaders": "true",
+            "failOnDataLoss": "true",
+            "minPartitions": str(shuffle_partitions(self.spark)),
+        }
 
 
 class StandIn(Broker):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,11 @@ class Manifest:
         return self._file(number).read_json()
 
     def count(self) -> int:
-        return len(self.folder.names("*.json"))
+        """Found by doubling and halving, since listing the folder would take longer with every commit."""
+        bound = 1
+        while bound - 1 in self:
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=lambda number: number not in self)
 
     def add(self, number: int, **entry: Any) -> None:
         """Commit an entry, unless an earlier attempt has."""
