@@ -5,6 +5,7 @@ from threadpulse.session import concurrently
 from threadpulse.storage import keyed, scratch
 from threadpulse.storage.keyed import Memory, MemoryTable
 from threadpulse.storage.location import Location
+from threadpulse.storage.manifest import Manifest
 from threadpulse.storage.tables import BatchLog, VersionedTables
 
 
@@ -93,3 +94,19 @@ def test_ranges_hold_every_key_also_when_ids_are_scattered(spark, tmp_path, monk
     table.append(ids.limit(0), 1)
     wanted = spark.createDataFrame(ids.toArrow()[:n_keys])
     assert_rows(table.before(2, near=wanted).join(wanted, "id"), wanted.dropna())
+
+
+def test_only_a_small_table_is_read_whole_by_a_lookup(spark, tmp_path, monkeypatch):
+    table, wanted = MemoryTable(Memory("posts", "id"), Location(spark, tmp_path)), spark.range(40, 50)
+    table.append(spark.range(1000), 0)
+    assert table.look_up(1, wanted).count() == 1000
+    monkeypatch.setattr(keyed, "SMALL_BYTES", table.folder.size() - 1)
+    assert_rows(table.look_up(1, wanted), wanted)
+
+
+def test_a_manifest_counts_its_entries_without_listing_them(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Location, "names")
+    manifest = Manifest(Location(spark, tmp_path / "commits"))
+    for number in range(20):
+        assert manifest.count() == number
+        manifest.add(number)

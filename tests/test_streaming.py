@@ -89,6 +89,7 @@ def saboteur():
         # With ranges this small, the few ids of the tests lie in several.
         patch.setattr(keyed, "RANGE_BITS", 9)
         patch.setattr(keyed, "N_RANGES", 8)
+        patch.setattr(keyed, "SMALL_BYTES", 0)
         yield saboteur
 
 

@@ -9,16 +9,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadpulse.operators.relational import prefilter
 from threadpulse.storage.location import Location
 
 # A range holds 2 ** 20 consecutive ids, so 4,096 ranges cover the 32-bit ids. Other ids share those ranges in turn.
 RANGE_BITS = 20
 N_RANGES = 4096
 
+# Scanning a table of up to this size takes less time than the two jobs that would narrow a lookup down.
+SMALL_BYTES = 8 << 20
+
 # A day of ticks.
 BATCHES_PER_ROLLUP = 288
 
@@ -66,6 +71,13 @@ class MemoryTable:
             raise FileNotFoundError(f"{self.folder} lacks some of its first {number} batches")
         return self._read(parts, near)
 
+    def look_up(self, number: int, wanted: DataFrame) -> DataFrame:
+        """Of the batches below ``number``, all rows of the keys in ``wanted``, and all rows of some other keys."""
+        sizes = accumulate(self._location(part).size() for part in reversed(self._parts(number)))
+        if all(size <= SMALL_BYTES for size in sizes):
+            return self.before(number)
+        return prefilter(self.before(number, wanted), wanted, self.memory.key)
+
     def obsolete(self, number: int) -> list[Location]:
         """The folders that batch ``number`` and later ones do not need, even to read the batch just before them."""
         needed = {*self._parts(number), range(number - 1, number)}

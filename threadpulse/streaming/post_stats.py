@@ -89,9 +89,8 @@ class PostStats(SettledStream):
             totals = _newest(union([totals, step.recall_recent(ACTIVE, totals, self.window)]))
         changes = activity.total_steps(log, newcomers, step.calendar.ticks)
         states = materialize(activity.timeline(union([totals, changes]), activity.TOTALS))
-        if not step.last:
-            changed = states.where(F.isnull("next_tick") & (F.col("tick") > step.calendar.since)).drop("next_tick")
-            step.remember(step.recent(ACTIVE, self.window), changed)
+        changed = states.where(F.isnull("next_tick") & (F.col("tick") > step.calendar.since)).drop("next_tick")
+        step.leave(step.recent(ACTIVE, self.window), changed)
         reports = activity.post_stats(states, window=self.window, **schedules)
         return {name: reports[name] for name in due}
 

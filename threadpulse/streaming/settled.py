@@ -30,7 +30,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadpulse.defaults import MAX_DELAY, TICK
 from threadpulse.functions.time import DISTANT_FUTURE, MICROS, Calendar, Schedule, created_ts, is_late
-from threadpulse.operators.relational import first_versions, prefilter, union
+from threadpulse.operators.relational import first_versions, union
 from threadpulse.session import concurrently
 from threadpulse.sources.feeds import EventFiles, Feed, IngestedEvents, Notes, ingestion_commits
 from threadpulse.sources.roster import Shard
@@ -76,13 +76,16 @@ class Step:
 
     def look_up(self, memory: Memory, like: DataFrame, wanted: DataFrame) -> DataFrame:
         """Like :meth:`recall`, for the keys in ``wanted`` and a few others, each with all its rows."""
-        if not self.serial:
-            return like.limit(0)
-        return prefilter(self.job.memory_table(memory).before(self.serial, wanted), wanted, memory.key)
+        return self.job.memory_table(memory).look_up(self.serial, wanted) if self.serial else like.limit(0)
 
     def remember(self, memory: Memory, rows: DataFrame) -> DataFrame:
         """Store rows for later steps and return a scan of them. Every step but the last must add to each memory."""
-        return materialize(rows) if self.tentative else self.job.memory_table(memory).append(rows, self.serial)
+        return materialize(rows) if self.last else self.job.memory_table(memory).append(rows, self.serial)
+
+    def leave(self, memory: Memory, rows: DataFrame) -> None:
+        """Like :meth:`remember`, for rows that only later steps read."""
+        if not self.last:
+            self.remember(memory, rows)
 
     def recent(self, memory: Memory, window: int) -> Memory:
         """The memory with a fold that forgets the rows whose ``last_ts`` cannot lie in an open report's window."""
@@ -124,10 +127,10 @@ class Step:
 class SettledStream(ABC):
     """A continuous job over the event tables in ``input_folder``, to which each shard delivers in arrival order.
 
-    If ingestion writes the folder, its commits name the new files, list all shards and tell how far each has come. A
-    quiet shard then holds nothing back, and one that has yet to speak is waited for. Rows that cannot be used go whole
-    to the output table ``late``, with the reason ``delay`` (they broke the bound) or ``closed`` (their own shard had
-    already passed their tick, or the input had been declared ended).
+    If ingestion or a catch-up writes the folder, its commits name the new files, list all shards and tell how far each
+    has come. A quiet shard then holds nothing back, and one that has yet to speak is waited for. Rows that cannot be
+    used go whole to the output table ``late``, with the reason ``delay`` (they broke the bound) or ``closed`` (their
+    own shard had already passed their tick, or the input had been declared ended).
     """
 
     # The event types that the job reads, each with the columns it needs beside the two times. Ticks count

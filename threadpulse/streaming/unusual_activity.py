@@ -39,17 +39,20 @@ class PointCounter(SettledStream):
     def prepare(self, events: DataFrame) -> DataFrame:
         return richness.with_cells(events.withColumn("measured", F.col("content")), "measured")
 
-    def count_points(self, step: Step) -> tuple[DataFrame, DataFrame]:
-        """Fold a step into the state; returns its new posts, and the counts per window and cell of all so far."""
-        posts = step.remember(POSTS, step.first_seen(POSTS, "person_id", *richness.CELL).drop("msg_id"))
+    def new_posts(self, step: Step) -> DataFrame:
+        """The first versions among a step's posts, which are remembered so that later ones are known as repeats."""
+        return step.remember(POSTS, step.first_seen(POSTS, "person_id", *richness.CELL).drop("msg_id"))
+
+    def count_points(self, step: Step, posts: DataFrame) -> DataFrame:
+        """Fold a step's new ``posts`` into the state, and return the counts per window and cell of all so far."""
         schedule = step.calendar.model_reports()
         # Windows that have been reported only count together, so their rows do not pile up.
         memory = replace(CELLS, fold=partial(_add_up, merged_until=schedule.first - schedule.period))
         cells = step.remember(memory, richness.batch_cell_counts(posts, schedule.grid))
-        return posts, _add_up(union([step.recall(memory, cells), cells]))
+        return _add_up(union([step.recall(memory, cells), cells]))
 
     def process(self, step: Step) -> None:
-        _, cells = self.count_points(step)
+        cells = self.count_points(step, self.new_posts(step))
         schedule = step.calendar.model_reports()
         if step.is_due(schedule):
             step.publish("points", cells.where(F.col("report_ts").between(schedule.first, schedule.last)))
@@ -78,12 +81,15 @@ class UnusualActivity(PointCounter):
         return outliers.newest_model(self.read("models").where(F.col("report_ts") < report_ts))
 
     def process(self, step: Step) -> None:
-        posts, cells = self.count_points(step)
-        posts = richness.points(posts).withColumn("last_ts", F.col("ts"))
+        posts = richness.points(self.new_posts(step)).withColumn("last_ts", F.col("ts"))
         schedule = step.calendar.model_reports()
-        if not step.last:
-            step.remember(step.recent(UNJUDGED, schedule.period), posts)
+        cells, previous, _ = concurrently(
+            self.spark,
+            partial(self.count_points, step, posts),
+            lambda: self._model_before(schedule.first) if step.is_due(schedule) else None,
+            partial(step.leave, step.recent(UNJUDGED, schedule.period), posts),
+        )
         if step.is_due(schedule):
             posts = union([step.recall_recent(UNJUDGED, posts, schedule.period), posts])
-            tables = self.detector.report_tables(posts, cells, schedule, self._model_before(schedule.first))
+            tables = self.detector.report_tables(posts, cells, schedule, previous)
             concurrently(self.spark, *(partial(step.publish, name, rows) for name, rows in tables.items()))
