@@ -3,9 +3,9 @@
 The layers, from the bottom up:
 
 * ``functions``  column expressions: field parsers, time grids, text measures
-* ``storage``    scratch tables, versioned tables, append-once logs and keyed state on any Hadoop file system
+* ``storage``    scratch tables, versioned tables, append-once logs and manifests on any Hadoop file system
 * ``operators``  ``DataFrame`` to ``DataFrame`` transformations
-* ``sources``    typed tables, text files and topics
+* ``sources``    typed tables, text files, topics and brokers
 * ``jobs``       batch jobs that write tables
 * ``streaming``  continuous jobs with the same results as their batch forms
 * ``plans``      ready-made queries over a folder of tables, each called as ``query(spark, folder)``
