@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadpulse.session import shuffle_partitions
@@ -101,11 +101,15 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:
     return union([clear, suspect.join(unwanted, list(keys), "anti")])
 
 
+def tasks_for(spark: SparkSession, output_rows: float) -> int:
+    """The number of tasks for a step that makes so many rows."""
+    partitions = shuffle_partitions(spark)
+    return min(max(int(output_rows / ROWS_PER_TASK), partitions), partitions * MAX_TASKS_PER_PARTITION)
+
+
 def spread(rows: DataFrame, *keys: str, output_rows: float = 0) -> DataFrame:
     """Shuffle rows that are about to multiply. Adaptive execution would merge partitions by their small input."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    tasks = min(max(int(output_rows / ROWS_PER_TASK), partitions), partitions * MAX_TASKS_PER_PARTITION)
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(tasks_for(rows.sparkSession, output_rows), *keys)
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
