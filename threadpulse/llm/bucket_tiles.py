@@ -6,7 +6,7 @@ below the threshold, and none at or above it; the rest are marked, at one bit a
 are fetched, once per unit, and a pair is marked in one unit only: that of the first band that it shares.
 
 Comparing bitmaps is quadratic in the texts of a bucket that are alike without being linked, such as form letters. It
-takes some tens of nanoseconds a pair and is spread over as many units as it needs.
+costs a few machine words a pair, and is spread over as many units as it needs.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from threadpulse.llm.batches import Columns, map_groups
 from threadpulse.llm.parity_bitmaps import Outlines
 from threadpulse.llm.probminhash import probability_jaccard, weighted_sets
-from threadpulse.operators.relational import lookup, prefilter, spread
+from threadpulse.operators.relational import lookup, prefilter, spread, tasks_for
+from threadpulse.session import shuffle_partitions
 from threadpulse.storage.scratch import materialize, materialize_measuring
 
-# A short text takes up the room of so many shingles in a tile.
+# A short text takes up the room of so many shingles in a tile, and a smaller tile than this is not worth a unit.
 MIN_SHINGLES = 512
+MIN_TILE_SHINGLES = 32 * MIN_SHINGLES
 
 _BUCKET = ["family", "band", "bucket"]
 _UNIT = [*_BUCKET, "first_tile", "second_tile"]
@@ -37,34 +39,44 @@ _MARKS_SCHEMA = (
 )
 
 
-def _units(texts: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each text once for every unit that it takes part in. A bucket of one class has no units."""
-    members = texts.select("*", F.posexplode("buckets").alias("band", "bucket")).where("NOT is_pivot[band]")
-    buckets = (
+def _tiled_buckets(members: DataFrame, max_shingles: int) -> tuple[DataFrame, int]:
+    """The buckets of several classes, each with its ``largest`` class and its numbers of tiles, and how many tasks
+    their units need. Like Spark's file splits, tiles shrink when there would be too few to occupy every task."""
+    spark = members.sparkSession
+    buckets, measured = materialize_measuring(
         members.groupBy(*_BUCKET, "component")
-        .agg(F.expr(f"sum(least(greatest(size, {MIN_SHINGLES}), {tile_shingles})) AS room"))
+        .agg(F.expr(f"sum(least(greatest(size, {MIN_SHINGLES}), {max_shingles})) AS room"), F.count("*").alias("n"))
         .groupBy(*_BUCKET)
-        .agg(F.expr("sum(room) - max(room) AS other_room"), F.expr("max(struct(room, component)) AS largest"))
-        .where("other_room > 0")
-        .selectExpr(
-            *_BUCKET,
-            "largest.component AS largest",
-            f"int(ceil(other_room / {tile_shingles})) AS other_tiles",
-            f"int(ceil(largest.room / {tile_shingles})) AS largest_tiles",
-        )
+        .agg(F.sum("room").alias("room"), F.sum("n").alias("n"), F.expr("max(struct(room, n, component)) AS largest"))
+        .where("n > largest.n"),
+        room=F.expr("coalesce(sum(room), 0)"),
+        meetings=F.expr("coalesce(sum(2D * n * (room - largest.room)), 0)"),
     )
-    buckets, measured = materialize_measuring(
-        buckets, tiles=F.expr("sum(double(other_tiles) * (other_tiles + 2 * largest_tiles) - 1)")
+    tile = min(max_shingles, max(measured["room"] // shuffle_partitions(spark), MIN_TILE_SHINGLES))
+    tiled = buckets.selectExpr(
+        *_BUCKET,
+        "largest.component AS largest",
+        f"int(least(n - largest.n, ceil((room - largest.room) / {tile}))) AS other_tiles",
+        f"int(least(largest.n, ceil(largest.room / {tile}))) AS largest_tiles",
     )
+    return tiled, tasks_for(spark, measured["meetings"] / tile)
+
+
+def _units(texts: DataFrame, tile_shingles: int) -> DataFrame:
+    """Each text once for every unit that it takes part in. A bucket of one class has no units."""
+    members = texts.select("*", F.posexplode("buckets").alias("band", "bucket")).where("NOT is_pivot[band]")
+    buckets, tasks = _tiled_buckets(members, tile_shingles)
     own = "IF(component = largest, other_tiles + pmod(hash(node), largest_tiles), pmod(hash(node), other_tiles))"
+    partners = "other_tiles + IF(component = largest, 0, largest_tiles)"
     placed = (
         lookup(members, buckets, _BUCKET, "inner")
-        .withColumns({"tile": F.expr(own), "partners": F.expr("other_tiles + IF(component = largest, 0, largest_tiles)")})
-        .withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
+        .withColumn("tile", F.expr(own))
+        .withColumn("partner", F.expr(f"explode(sequence(0, {partners} - 1))"))
         .withColumns({"first_tile": F.least("tile", "partner"), "second_tile": F.greatest("tile", "partner")})
         .select(*texts.columns, "band", "bucket", "tile", "first_tile", "second_tile")
     )
-    return spread(placed, *_UNIT, output_rows=(measured["tiles"] or 0) * tile_shingles / MIN_SHINGLES)
+    # A unit has from two texts to two full tiles. Ranges give the tasks equally many rows, which hashing would not.
+    return placed.repartitionByRange(tasks, *_UNIT)
 
 
 def _occupied(rows: np.ndarray, columns: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

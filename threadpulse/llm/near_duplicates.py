@@ -41,8 +41,8 @@ class Similarity:
     """Probability Jaccard similarity of lower-cased word shingles, weighted by their counts.
 
     A pair of similarity s shares no band with probability ``(1 - s ** band_size) ** bands``: with the defaults, one
-    pair in 17,000 at the threshold and one in 4 million at 0.85. A tile holds about ``tile_shingles``, which bounds the
-    memory of a task and changes no result.
+    pair in 17,000 at the threshold and one in 4 million at 0.85. A tile holds about ``tile_shingles`` at most, which
+    bounds the memory of a task and changes no result.
     """
 
     shingle_words: int = 5
