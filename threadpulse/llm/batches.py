@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from threadpulse.llm.arrays import run_bounds
+from threadpulse.llm.arrays import offsets_of, run_bounds
 from threadpulse.storage.scratch import application_folder
 
 # Working arrays take some thirty times the memory of the text that they describe. Work that pays for each distinct
@@ -26,6 +26,9 @@ from threadpulse.storage.scratch import application_folder
 SLICE_BYTES = 1 << 20
 LARGE_SLICE_BYTES = 4 << 20
 
+# A batch is held twice outside the JVM's heap and once in the worker, and Spark's own limit is 64 MB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, Any]
 
 _LIBRARY = __name__.partition(".")[0]
@@ -80,15 +83,21 @@ def map_batches(
 def slices(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into parts with about ``n_bytes`` in a string or binary column."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        for start, stop in pairwise(run_bounds(ends // n_bytes)):
+        starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
+        for start, stop in pairwise(run_bounds(starts // n_bytes)):
             yield batch.slice(start, stop - start)
 
 
 def map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """Apply ``work`` to slices of about ``slice_bytes`` of the column ``text``. No text is ever cut."""
+    """Apply ``work`` to slices of about ``slice_bytes`` of the column ``text``. No text is ever cut.
+
+    Unless the session has a limit of its own for Arrow batches, it gets that of one large slice.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, LARGE_SLICE_BYTES)
     valid = rows.withColumn("text", F.make_valid_utf8("text"))
     return map_batches(valid, lambda batches: map(work, slices(batches, "text", slice_bytes)), schema)
 

@@ -59,7 +59,7 @@ def token_pieces(
     """
     cut = partial(_cut, broadcast_tokenizer(documents.sparkSession, tokenizer_file), capacity, end_id)
     schema = f"{_PIECE_SCHEMA}, ids array<int>" if with_ids else _PIECE_SCHEMA
-    return map_texts(keyed_texts(documents).select("doc_id", "text"), cut, schema, LARGE_SLICE_BYTES)
+    return map_texts(keyed_texts(documents).select("doc_id", "text"), cut, schema, LARGE_SLICE_BYTES // 2)
 
 
 def _tightest_pair(stock: np.ndarray, gap: int) -> tuple[int, ...]:
