@@ -67,7 +67,8 @@ def test_posteriors_and_strengths_equal_a_calculation_document_by_document(spark
         host_rate = rng.betavariate(5, 3)
         for path in [None, "/a", "/b", "/c"][: rng.randint(1, 4)]:
             path_rate = rng.betavariate(6 * host_rate, 6 * (1 - host_rate))
-            rows += [(host, path, rng.gauss(3 if rng.random() < path_rate else -3, 1)) for _ in range(rng.randint(1, 30))]
+            for _ in range(rng.randint(1, 30)):
+                rows.append((host, path, rng.gauss(3 if rng.random() < path_rate else -3, 1)))
     chances = [1 / (1 + math.exp(-log_odds)) for *_, log_odds in rows]
     hosts, paths = defaultdict(list), defaultdict(list)
     for (host, path, _), chance in zip(rows, chances):
@@ -80,7 +81,8 @@ def test_posteriors_and_strengths_equal_a_calculation_document_by_document(spark
     rate = shrunk(chances, 0.5, 2)
     host_strength = strength_by_moments([(members, rate) for members in hosts.values()])
     parents = {host: shrunk(members, rate, host_strength) for host, members in hosts.items()}
-    path_strength = strength_by_moments([(own, parents[host]) for (host, _), own in paths.items() if own != hosts[host]])
+    sections = [(members, parents[host]) for (host, _), members in paths.items() if members != hosts[host]]
+    path_strength = strength_by_moments(sections)
     assert 2 < min(host_strength, path_strength) and max(host_strength, path_strength) < 100
     found = {row.log_odds: row for row in pooled(spark, rows)}
     assert len(found) == len(rows)

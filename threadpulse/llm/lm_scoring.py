@@ -35,7 +35,7 @@ from threadpulse.operators.relational import lookup, split_by_keys, union
 from threadpulse.session import shuffle_partitions
 from threadpulse.storage.scratch import materialize, materialize_measuring
 
-# Token ids: the mark between documents, any word that occurs only once, the common words by falling frequency, the rest.
+# Token ids: the mark between documents, any word that occurs once, the common words by falling frequency, the rest.
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
 
 # A block holds about so many bytes of encoded tokens, and a shard sums the n-grams of about so many tokens.
