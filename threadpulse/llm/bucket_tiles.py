@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from threadpulse.llm.batches import Columns, map_groups
 from threadpulse.llm.parity_bitmaps import Outlines
 from threadpulse.llm.probminhash import probability_jaccard, weighted_sets
-from threadpulse.operators.relational import lookup, prefilter, spread, tasks_for
+from threadpulse.operators.relational import lookup, prefilter, tasks_for
 from threadpulse.session import shuffle_partitions
 from threadpulse.storage.scratch import materialize, materialize_measuring
 
@@ -141,6 +141,6 @@ def marked_pairs(texts: DataFrame, threshold: float, tile_shingles: int) -> Data
 
 def class_links(marked: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
     """Links (``left``, ``right``) that connect the same classes as all marked pairs at or above the threshold do."""
-    wanted = prefilter(profiles.select("node", "shingles", "counts"), marked, "node")
-    units = spread(lookup(marked, wanted, "node", "inner"), *_UNIT).groupBy(*_UNIT)
-    return map_groups(marked.sparkSession, units, partial(_verify, threshold), "left bigint, right bigint")
+    spark, wanted = marked.sparkSession, prefilter(profiles.select("node", "shingles", "counts"), marked, "node")
+    units = lookup(marked, wanted, "node", "inner").repartitionByRange(shuffle_partitions(spark), *_UNIT)
+    return map_groups(spark, units.groupBy(*_UNIT), partial(_verify, threshold), "left bigint, right bigint")
