@@ -1,6 +1,7 @@
 import hashlib
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import pairwise
@@ -15,8 +16,8 @@ from hypothesis import strategies as st
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
 from tests.support import assert_rows
 from threadpulse.llm import queries
-from threadpulse.llm.crc_features import MAX_COLUMNS, crc32_of_spans, hashed_features
-from threadpulse.llm.importance import resample_toward
+from threadpulse.llm.crc_features import MAX_COLUMNS, PIECE_BYTES, crc32_of_spans, hashed_features, packed_features
+from threadpulse.llm.importance import FEATURES_AT_ONCE, resample_toward
 
 
 def features(text, n_buckets=10_000):
@@ -55,6 +56,31 @@ def test_features_follow_their_definition_whatever_texts_lie_side_by_side(texts)
     assert found == [sorted(features(text, 2**31)) for text in texts]
 
 
+@given(st.lists(st.text("aZ9 _`{\n\x00\x7fÉ😀", max_size=40) | st.text(), min_size=1, max_size=6), st.integers(1, 12))
+def test_cutting_long_texts_into_pieces_changes_no_feature(texts, piece_bytes):
+    column = pa.array(["cut off", *texts]).slice(1)
+    pieced, whole = packed_features(column, 2**31, np.dtype(np.uint32), piece_bytes), hashed_features(column, 2**31)
+    assert [part.tolist() for part in pieced] == [part.tolist() for part in whole]
+
+
+def test_a_very_long_text_needs_little_more_memory_than_its_features():
+    texts = pa.array([(prose("long", 1000) + " ") * 5000])
+    tracemalloc.start()
+    try:
+        found = packed_features(texts, 10_000, np.dtype(np.uint16))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.offsets.tolist() == [0, 2 * 5_000_000 - 1]
+    assert peak < 2 * found.buckets.nbytes + 30 * PIECE_BYTES
+
+
+def test_a_text_of_several_pieces_is_weighed_like_any_other(spark):
+    rows = [(1, prose(1, 30)), (2, (prose(2, 1000) + " ") * (FEATURES_AT_ONCE // 2000 + 5)), (3, prose(3, 30)), (4, "")]
+    found = resample_toward(documents(spark, rows).coalesce(1), documents(spark, [(0, prose(2))]), seed=7)
+    assert_rows(found, brute_force(rows, [prose(2)]))
+
+
 @pytest.mark.parametrize(("n_targets", "n_buckets"), [(3, 10_000), (0, 200), (3, 100_000)])
 def test_the_draw_is_that_of_brute_force(spark, configure, n_targets, n_buckets):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

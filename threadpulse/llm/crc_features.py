@@ -6,7 +6,9 @@ are therefore grouped by length into matrices of bytes, and one table lookup per
 
 from __future__ import annotations
 
+import re
 import zlib
+from collections.abc import Iterator
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
@@ -20,6 +22,9 @@ from threadpulse.llm.arrays import binaries, offsets_of, raw_bytes, run_bounds
 # Features longer than this are too rare for a matrix to pay, and are summed one at a time, with equal results.
 MAX_COLUMNS = 128
 
+# A text longer than this is hashed in pieces of about this size, with equal results.
+PIECE_BYTES = 1 << 20
+
 _SPACE = ord(" ")
 
 # The reflected polynomial of CRC-32.
@@ -43,6 +48,8 @@ def _spelling_table() -> np.ndarray:
 
 _CRC_TABLE, _SPELLING = _crc_table(), _spelling_table()
 
+_WHOLE_WORD = re.compile(rb"(?<![0-9A-Za-z\x80-\xff])[0-9A-Za-z\x80-\xff]+")
+
 
 def crc32_of_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The CRC-32 of ``data[start:start + length]`` for every span."""
@@ -81,7 +88,35 @@ def hashed_features(texts: pa.Array, n_buckets: int) -> Features:
 
     Words are runs of ASCII letters, in lower case, of digits and of characters beyond ASCII.
     """
+    return _features(*raw_bytes(texts), n_buckets)
+
+
+def _pieces(text: np.ndarray, piece_bytes: int) -> Iterator[np.ndarray]:
+    """Cut a text after whole words. Each later piece starts with the word that the one before it ends with."""
+    start = 0
+    while word := _WHOLE_WORD.search(text.data, start + piece_bytes):
+        yield text[start : word.end()]
+        start = word.start()
+    yield text[start:]
+
+
+def packed_features(texts: pa.Array, n_buckets: int, kind: np.dtype, piece_bytes: int = PIECE_BYTES) -> Features:
+    """The result of :func:`hashed_features` as numbers of a narrow ``kind``, with working arrays for one piece of a
+    long text at a time. The word that two pieces share gives both their pairs, and is itself counted in the first."""
     data, text_starts = raw_bytes(texts)
+    long = np.flatnonzero(np.diff(text_starts) > piece_bytes)
+    parts, counts = [np.empty(0, kind)], np.zeros(len(texts), np.int64)
+    for first, stop in pairwise(np.unique([0, *long, *long + 1, len(texts)])):
+        run, starts = data[text_starts[first] : text_starts[stop]], text_starts[first:stop] - text_starts[first]
+        for number, piece in enumerate(_pieces(run, piece_bytes) if first in long else [run]):
+            (buckets, offsets), shared = _features(piece, np.append(starts, len(piece)), n_buckets), min(number, 1)
+            parts.append(buckets[shared:].astype(kind))
+            counts[first:stop] += np.diff(offsets) - shared
+    return Features(np.concatenate(parts), offsets_of(counts))
+
+
+def _features(data: np.ndarray, text_starts: np.ndarray, n_buckets: int) -> Features:
+    """Each word's bucket is followed by that of the pair that it starts."""
     spelled = np.insert(_SPELLING[data], text_starts[1:], _SPACE)
     in_word = spelled != _SPACE
     ends_word = ~in_word & np.roll(in_word, 1)

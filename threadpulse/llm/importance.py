@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.llm.arrays import binaries, offsets_of, raw_bytes
 from threadpulse.llm.batches import LARGE_SLICE_BYTES, Columns, carried, map_batches, map_texts, slices
-from threadpulse.llm.crc_features import Features, hashed_features
+from threadpulse.llm.crc_features import Features, packed_features
 from threadpulse.llm.documents import keyed_texts, whole_text
 from threadpulse.operators.relational import number_rows, union
 from threadpulse.session import concurrently
@@ -29,15 +29,17 @@ from threadpulse.storage.scratch import materialize, materialize_measuring
 # Log ratios and noise are counted in so many parts of one.
 SCALE = 1000
 
+# Features that are counted or weighed at once, however many one text has.
+FEATURES_AT_ONCE = 1 << 20
+
 
 def _bucket_type(n_buckets: int) -> np.dtype:
     return np.min_scalar_type(n_buckets - 1).newbyteorder("<")
 
 
 def _hash(n_buckets: int, batch: pa.RecordBatch) -> Columns:
-    buckets, offsets = hashed_features(batch["text"], n_buckets)
-    narrow = buckets.astype(_bucket_type(n_buckets))
-    return {**carried(batch), "features": binaries(narrow.view(np.uint8), offsets * narrow.itemsize)}
+    buckets, offsets = packed_features(batch["text"], n_buckets, _bucket_type(n_buckets))
+    return {**carried(batch), "features": binaries(buckets.view(np.uint8), offsets * buckets.itemsize)}
 
 
 def _stored(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Features]]:
@@ -49,16 +51,20 @@ def _stored(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple
 
 def _count(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     counts = np.zeros(n_buckets, np.int64)
-    for _, features in _stored(n_buckets, batches):
-        counts += np.bincount(features.buckets, minlength=n_buckets)
+    for _, (buckets, _) in _stored(n_buckets, batches):
+        for start in range(0, len(buckets), FEATURES_AT_ONCE):
+            counts += np.bincount(buckets[start : start + FEATURES_AT_ONCE], minlength=n_buckets)
     used = np.flatnonzero(counts)
     yield {"bucket": used, "count": counts[used]}
 
 
 def _weigh(gains: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch, (buckets, offsets) in _stored(len(gains), batches):
-        n_features = np.diff(offsets)
-        weight = np.diff(offsets_of(gains[buckets])[offsets]) // np.maximum(n_features, 1)
+        n_features, totals = np.diff(offsets), np.zeros(len(batch), np.int64)
+        for start in range(0, len(buckets), FEATURES_AT_ONCE):
+            running = offsets_of(gains[buckets[start : start + FEATURES_AT_ONCE]])
+            totals += np.diff(running.take(offsets - start, mode="clip"))
+        weight = totals // np.maximum(n_features, 1)
         yield {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_features": n_features, "weight": weight}
 
 
@@ -97,8 +103,9 @@ def resample_toward(
     from 1 if it is drawn. Equal scores go to the smaller id, and to a null id last.
 
     A null or empty text has no features and the weight 0, and an empty target is a uniform distribution. Texts of
-    any length are read whole. Every row counts and can be drawn, also a repeated one; rows that share an id, or have
-    none, share their noise. Other columns are ignored, and an empty table gives no rows.
+    any length count whole, and are worked on a megabyte at a time. Every row counts and can be drawn, also a repeated
+    one; rows that share an id, or have none, share their noise. Other columns are ignored, and an empty table gives no
+    rows.
     """
     hash_texts, examples = partial(_hash, n_buckets), target.select(whole_text().alias("text"))
     schema = "doc_id bigint, text_hash bigint, features binary"
