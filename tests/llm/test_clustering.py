@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import with_clashes
-from tests.support import assert_rows
-from threadpulse.llm import queries
+from tests.support import assert_rows, duck
+from threadpulse.llm import queries, queries_sql
 from threadpulse.llm.clustering import cluster_embeddings
 from threadpulse.llm.gap_heaps import Block, drift_after
 from threadpulse.storage.scratch import literal_table
@@ -89,3 +89,4 @@ def test_the_query_on_the_sample(spark, sample_folder):
     digests = [digest(",".join(map(str, centroid))) for centroid in centroids]
     expected = [(*row, inertia[row[1]], sum(inertia), digests[row[1]]) for row in assigned]
     assert_rows(queries.embedding_clusters(spark, sample_folder), expected)
+    assert_rows(duck(sample_folder, queries_sql.EMBEDDING_CLUSTERS_SQL), expected)

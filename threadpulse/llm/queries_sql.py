@@ -36,3 +36,31 @@ SELECT vec_id, (SELECT count(*) FROM links l WHERE l.vec_id = r.vec_id) AS n_lin
        vec_id = component_id AS kept
 FROM reachable r GROUP BY vec_id
 """
+
+_NEAREST_CENTROIDS = """
+assigned{n} AS MATERIALIZED (
+    SELECT vec_id, v, cluster, list_sum(list_transform(list_zip(v, c), lambda p: (p[1] - p[2]) * (p[1] - p[2]))) AS d
+    FROM vectors, centroids{n} QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY d, cluster) = 1)"""
+
+_MOVED_CENTROIDS = """
+sums{n} AS (
+    SELECT cluster, axis, sum(x) AS total, count(*) AS size
+    FROM (SELECT cluster, unnest(v) AS x, generate_subscripts(v, 1) AS axis FROM assigned{n}) GROUP BY ALL),
+means{n} AS (
+    SELECT cluster, list(total // size - (total % size < 0)::INT ORDER BY axis) AS mean FROM sums{n} GROUP BY cluster),
+centroids{following} AS MATERIALIZED (
+    SELECT cluster, coalesce(mean::BIGINT[], c) AS c FROM centroids{n} LEFT JOIN means{n} USING (cluster))"""
+
+_LLOYD_ROUNDS = ",".join(f"{_NEAREST_CENTROIDS},{_MOVED_CENTROIDS}".format(n=n, following=n + 1) for n in range(5))
+
+EMBEDDING_CLUSTERS_SQL = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS v FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64),
+centroids0 AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY sha256('2:' || vec_id))::INT - 1 AS cluster, v AS c FROM vectors
+    QUALIFY cluster < 40),{_LLOYD_ROUNDS},{_NEAREST_CENTROIDS.format(n=5)}
+SELECT vec_id, cluster, d::BIGINT AS distance, (sum(d) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(d) OVER ())::BIGINT AS inertia, sha256(array_to_string(c, ',')) AS centroid_sha256
+FROM assigned5 JOIN centroids5 USING (cluster)
+"""
