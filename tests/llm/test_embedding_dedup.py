@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashes
 from tests.llm.test_near_duplicates import closure
@@ -7,6 +8,7 @@ from tests.support import assert_rows, duck
 from threadpulse.llm import embedding_dedup, queries, queries_sql
 from threadpulse.llm.binary_codes import Codes, band_keys, unit_rows
 from threadpulse.llm.embedding_dedup import Search, embedding_classes
+from threadpulse.llm.vector_cores import find_cores
 from threadpulse.storage.scratch import literal_table
 
 NAN, INF = float("nan"), float("inf")
@@ -89,6 +91,46 @@ def test_only_vectors_with_a_likely_partner_are_fetched(spark, monkeypatch):
     assert [rows.count() for rows in stored if "marks" in rows.columns] == [20]
 
 
+def crowded_rows(n_crowd):
+    """Two tight crowds with copies, a fringe that links with a part of the first, and unrelated vectors."""
+    rng = np.random.default_rng(3)
+    others = unit_rows(rng.standard_normal((300, 64)))
+    fringe = turned(others[[0] * 12], rng.uniform(0.975, 0.996, (12, 1)), rng)
+    crowds = [turned(others[[n] * (n_crowd >> n)], 0.999, rng) for n in (0, 1)]
+    vectors = rng.permutation(np.concatenate([others, fringe, *crowds, crowds[0][:20], crowds[0][:5] * 3]))
+    return [(number, vector.tolist(), int(number % 50 == 0)) for number, vector in enumerate(vectors)]
+
+
+def test_a_tight_crowd_is_counted_exactly_without_comparing_its_pairs(spark, monkeypatch):
+    compared, compare = [], embedding_dedup._compare
+    monkeypatch.setattr(embedding_dedup, "_compare", lambda *given: compared.append(given[1]) or compare(*given))
+    rows = crowded_rows(900)
+    assert_rows(embedding_classes(table(spark, rows), within="label", search=Search(tile_size=64)), brute_force(rows))
+    sides = "count_if(tile = first_tile) * count_if(tile = second_tile) AS pairs"
+    units = compared[0].groupBy("scope", "band", "key", "first_tile", "second_tile").agg(F.expr(sides))
+    (pairs_per_band,) = units.selectExpr("sum(pairs) / count(DISTINCT band)").first()
+    assert pairs_per_band < 900**2 / 2 / 10
+
+
+def test_a_core_takes_only_vectors_within_half_the_angle_whatever_their_size(spark):
+    half = np.arccos(0.98) / 2
+    # Two triangles about one axis, just inside and just outside the half angle. All six corners link.
+    tilts, turns = np.repeat([0.99, 1.01], 3) * half, np.arange(6) * 2 * np.pi / 3
+    corners = np.stack([np.cos(tilts), np.sin(tilts) * np.cos(turns), np.sin(tilts) * np.sin(turns)], axis=1)
+    rows = [(n, (corners[n] * size).tolist(), n + 1) for n, size in enumerate([1e300, 1e-300, 1, 1, 5, 0.2])]
+    nodes = literal_table(spark, rows, "node bigint, vector array<double>, copies bigint")
+    seats = nodes.selectExpr("node", "0 AS key")
+    assert_rows(find_cores(nodes, seats, ["key"], 0.98).members, [(0, 0, 5), (1, 0, 4), (2, 0, 3)])
+    assert_rows(find_cores(nodes, seats, ["key"], 1.0).members, [])
+
+
+def test_a_table_that_is_one_core_needs_no_comparison(spark):
+    crowd = turned(unit_rows(np.ones((200, 16))), 0.9999, np.random.default_rng(4))
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate(crowd)]
+    found = embedding_classes(table(spark, rows, "float"), search=Search(tile_size=32))
+    assert_rows(found, [(number, 199, 0, number == 0) for number in range(200)])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INF]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]

@@ -36,8 +36,9 @@ def by_definition(x: Counter, y: Counter) -> float:
 def closure(nodes, links) -> dict:
     groups = {node: {node} for node in nodes}
     for a, b in links:
-        merged = groups[a] | groups[b]
-        groups.update(dict.fromkeys(merged, merged))
+        if groups[a] is not groups[b]:
+            merged = groups[a] | groups[b]
+            groups.update(dict.fromkeys(merged, merged))
     return groups
 
 

@@ -8,8 +8,9 @@
 4. Only the vectors of marked pairs are fetched. A unit recomputes those exactly, and returns one row per vector: its
    number of links, and one other vector that it is connected to. Pairs never become rows.
 
-Distinct vectors that are all alike share their buckets, and counting their links takes quadratic time. That work is
-spread evenly over as many units as it needs.
+Distinct vectors that are all alike crowd their buckets. Those that provably all link form a *core*
+(:mod:`threadpulse.llm.vector_cores`), and are compared only with the vectors on its fringe. A crowd that is too loose
+for that takes quadratic time, spread evenly over as many units as it needs.
 """
 
 from __future__ import annotations
@@ -29,11 +30,15 @@ from threadpulse.llm.arrays import binaries, matrix_rows, raw_bytes
 from threadpulse.llm.batches import Columns, map_batches, map_groups
 from threadpulse.llm.binary_codes import Codes, band_keys, unit_rows
 from threadpulse.llm.components import connected_components
+from threadpulse.llm.vector_cores import Cores, find_cores
 from threadpulse.operators.relational import lookup, spread, union
 from threadpulse.storage.scratch import materialize, materialize_measuring
 
 MAX_BAND_BITS = 30
 
+# A bucket of more tiles than this is searched for a core.
+CROWDED_TILES = 4
+
 # Rows whose exact cosines are computed at once.
 EXACT_ROWS = 256
 
@@ -99,7 +104,7 @@ def _screen(threshold: float, deviations: float, unit: pa.Table) -> Iterator[Col
     """Mark the pairs of a unit that need exact recomputation, as a matrix without its empty rows and columns.
 
     Each node of a row comes with the row's ``marks``, and each node of a column with none. Both are in node order.
-    A pair that shares several buckets is marked only in the first.
+    A pair that shares several buckets is marked only in the first, and one within a core in none.
     """
     unit = unit.sort_by("node")
     head, tiles = unit.select(_UNIT).slice(0, 1).to_pylist()[0], unit["tile"].to_numpy()
@@ -112,7 +117,7 @@ def _screen(threshold: float, deviations: float, unit: pa.Table) -> Iterator[Col
     if head["first_tile"] == head["second_tile"]:
         marked = np.triu(marked & marked.T, 1)
     rows, columns, marked = _occupied(rows, columns, marked)
-    for keys in _matrix(unit["keys"]).T[: head["band"]]:
+    for keys in (unit["core"].to_numpy(), *_matrix(unit["keys"]).T[: head["band"]]):
         marked &= keys[rows, None] != keys[columns]
     rows, columns, marked = _occupied(rows, columns, marked)
     if len(rows):
@@ -156,37 +161,95 @@ def _recompute(threshold: float, unit: pa.Table) -> Iterator[Columns]:
         yield {"node": side["node"].to_numpy()[found], "n_links": n_links[found], "root": root}
 
 
-def _units(codes: DataFrame, tile_size: int) -> DataFrame:
-    """Each code once for every unit that it takes part in. Codes that are alone in a bucket take part in none."""
-    members = codes.select("*", F.posexplode("keys").alias("band", "key"))
-    tiles = F.ceil(F.col("count") / tile_size).cast("int").alias("tiles")
-    buckets, measured = materialize_measuring(
-        members.groupBy(*_BUCKET).count().where("count > 1").select("*", tiles), rows=F.expr("sum(count * tiles)")
+def _by_bucket(codes: DataFrame) -> DataFrame:
+    return codes.select("*", F.posexplode("keys").alias("band", "key"))
+
+
+def _tiled(buckets: DataFrame, tile_size: int) -> tuple[DataFrame, dict[str, int]]:
+    """Give each bucket ``main_tiles`` for the ``n_main`` nodes of its ``main`` core, and ``tiles`` for the others. The
+    first ``near_tiles`` of those hold the ``n_near`` nodes within reach of that core.
+
+    Also returns the most ``tiles`` of a bucket, and the ``rows`` of all units.
+    """
+    tiled = buckets.selectExpr(
+        "*",
+        f"int(ceil(n_main / {tile_size})) AS main_tiles",
+        f"int(ceil(n_near / {tile_size})) AS near_tiles",
+        f"near_tiles + int(ceil((count - n_main - n_near) / {tile_size})) AS tiles",
+    )
+    return materialize_measuring(
+        tiled.where("tiles > 0"),
+        tiles=F.expr("coalesce(max(tiles), 0)"),
+        rows=F.expr("coalesce(sum((count - n_main) * tiles + n_main * near_tiles + n_near * main_tiles), 0)"),
     )
+
+
+def _around_cores(nodes: DataFrame, codes: DataFrame, buckets: DataFrame, cores: Cores) -> tuple[DataFrame, DataFrame]:
+    """The codes with their own ``core`` and those that they are ``near``, and the buckets for :func:`_tiled`.
+
+    A bucket's main core is the one that has most of its nodes. A node outside all cores is a core of its own.
+    """
+    shares = _by_bucket(codes.join(cores.members, "node")).groupBy(*_BUCKET, "core").count()
+    largest = F.max(F.struct(F.col("count").alias("n_main"), F.col("core").alias("main"))).alias("share")
+    mains = materialize(shares.groupBy(*_BUCKET).agg(largest).select(*_BUCKET, "share.*"))
+    codes = codes.join(cores.members.drop("n_links"), "node", "left").withColumn("core", F.coalesce("core", "node"))
+    outsiders = lookup(_by_bucket(codes), mains, _BUCKET, "inner").where("core <> main")
+    outsiders = materialize(outsiders.selectExpr("node", "main AS core", *_BUCKET))
+    fringe = materialize(cores.within_reach(outsiders.select("node", "core"), nodes))
+    n_near = outsiders.join(fringe, ["node", "core"]).groupBy(*_BUCKET).agg(F.count("*").alias("n_near"))
+    buckets = buckets.select(*_BUCKET, "count").join(mains, _BUCKET, "left").join(n_near, _BUCKET, "left")
+    near = fringe.groupBy("node").agg(F.collect_list("core").alias("near"))
+    return codes.join(near, "node", "left"), buckets.fillna(0, ["n_main", "n_near"])
+
+
+def _units(codes: DataFrame, buckets: DataFrame, n_rows: int) -> DataFrame:
+    """Each code once for every unit that it takes part in. The tiles of a main core meet only those of its fringe."""
+    tile = """CASE
+        WHEN core = main THEN tiles + pmod(xxhash64(node), main_tiles)
+        WHEN array_contains(near, main) THEN pmod(xxhash64(node), near_tiles)
+        ELSE near_tiles + pmod(xxhash64(node), tiles - near_tiles) END"""
+    partners = "IF(tile >= tiles, near_tiles, tiles + IF(tile < near_tiles, main_tiles, 0))"
     placed = (
-        lookup(members, buckets.drop("count"), _BUCKET, "inner")
-        .withColumn("tile", F.expr("int(pmod(xxhash64(node), tiles))"))
-        .withColumn("partner", F.expr("explode(sequence(0, tiles - 1))"))
+        lookup(_by_bucket(codes), buckets.drop("count", "n_main", "n_near"), _BUCKET, "inner")
+        .withColumn("tile", F.expr(f"int({tile})"))
+        .withColumn("partner", F.expr(f"explode(IF({partners} > 0, sequence(0, {partners} - 1), NULL))"))
         .withColumns({"first_tile": F.least("tile", "partner"), "second_tile": F.greatest("tile", "partner")})
+        .drop("main", "near", "tiles", "near_tiles", "main_tiles", "partner")
     )
-    return spread(placed.drop("tiles", "partner"), *_UNIT, output_rows=measured["rows"] or 0)
+    return spread(placed, *_UNIT, output_rows=n_rows)
+
+
+def _compare(nodes: DataFrame, units: DataFrame, threshold: float, search: Search) -> DataFrame:
+    """The links within units: screened by their codes, and recomputed from the vectors."""
+    spark, screen = nodes.sparkSession, partial(_screen, threshold, search.deviations)
+    schema = "scope binary, band int, key int, first_tile int, second_tile int, node bigint, marks binary"
+    marked = materialize(map_groups(spark, units.groupBy(*_UNIT), screen, schema))
+
+    fetched = spread(lookup(marked, nodes.select("node", "vector", "copies"), "node", "inner"), *_UNIT)
+    schema = "node bigint, n_links bigint, root bigint"
+    return materialize(map_groups(spark, fetched.groupBy(*_UNIT), partial(_recompute, threshold), schema))
 
 
 def _links(nodes: DataFrame, threshold: float, search: Search) -> DataFrame:
     """Rows of a ``node``, some of its links to the vectors of other nodes, and a ``root`` that it is connected to."""
-    spark = nodes.sparkSession
     (largest,) = nodes.groupBy("scope").count().agg(F.max("count")).first()
     encode = partial(_encode, *search.banding(largest or 0, threshold), search.seed)
     schema = f"node bigint, scope binary, keys array<int>, {_CODE_SCHEMA}"
     codes = materialize(map_batches(nodes.select("node", "scope", "vector"), encode, schema))
 
-    screen = partial(_screen, threshold, search.deviations)
-    schema = "scope binary, band int, key int, first_tile int, second_tile int, node bigint, marks binary"
-    marked = materialize(map_groups(spark, _units(codes, search.tile_size).groupBy(*_UNIT), screen, schema))
-
-    fetched = spread(lookup(marked, nodes.select("node", "vector", "copies"), "node", "inner"), *_UNIT)
-    schema = "node bigint, n_links bigint, root bigint"
-    return materialize(map_groups(spark, fetched.groupBy(*_UNIT), partial(_recompute, threshold), schema))
+    shared = _by_bucket(codes).groupBy(*_BUCKET).count().where("count > 1")
+    coreless = shared.selectExpr("*", "bigint(NULL) AS main", "0L AS n_main", "0L AS n_near")
+    buckets, measured = _tiled(coreless, search.tile_size)
+    if measured["tiles"] <= CROWDED_TILES:
+        codes = codes.selectExpr("*", "node AS core", "NULL::array<bigint> AS near")
+        return _compare(nodes, _units(codes, buckets, measured["rows"]), threshold, search)
+
+    seats = lookup(_by_bucket(codes), buckets.where(F.col("tiles") > CROWDED_TILES), _BUCKET, "inner")
+    cores = find_cores(nodes, seats.select("node", *_BUCKET), _BUCKET, threshold)
+    codes, buckets = _around_cores(nodes, codes, buckets, cores)
+    buckets, measured = _tiled(buckets, search.tile_size)
+    compared = _compare(nodes, _units(codes, buckets, measured["rows"]), threshold, search)
+    return union([compared, cores.members.withColumnRenamed("core", "root")])
 
 
 def _identified(embeddings: DataFrame, within: str | None) -> DataFrame:
