@@ -15,8 +15,10 @@ from threadpulse.plans.follow import recommendations_everyone
 from threadpulse.plans.graph import follow_score_fit
 from threadpulse.session import build_session
 from threadpulse.sources.brokers import Kafka
+from threadpulse.sources.deliveries import Deliveries
 from threadpulse.sources.feeds import Capture, KafkaFeed, StandInFeed, TopicFeed
 from threadpulse.sources.roster import Roster, uniform_roster
+from threadpulse.sources.tables import EVENT_TABLES, Tables
 from threadpulse.streaming.ingest import TopicIngest
 from threadpulse.streaming.post_stats import PostStats
 from threadpulse.streaming.released import ReleasedPostStats
@@ -41,7 +43,10 @@ OPTIONS = {
     "--max-files": {"type": int, "help": "new files per input, or commits of ingestion, per micro-batch"},
     "--max-bytes": {"type": int, "default": defaults.BATCH_BYTES, "help": "bytes of files per input and micro-batch"},
     "--max-messages": {"type": int, "default": defaults.BATCH_MESSAGES, "help": "broker messages per micro-batch"},
-    "--await-shards": {"type": int, "default": 0, "help": "shards to wait for in input that `ingest` did not write"},
+    "--await-shards": {"type": int, "default": 0, "help": "shards to wait for in input without commits"},
+    "--number": {"type": int, "required": True, "help": "the delivery's number, from 0; a repeat changes nothing"},
+    "--complete-before": {"type": int, "metavar": "SECOND", "help": "all earlier arrivals have now been delivered"},
+    "--unordered": {"action": "store_true", "help": "deliveries overlap in time: only promises release reports"},
     "--part-records": {"type": int, "default": defaults.SEND_RECORDS, "help": "records per entry of the ledger"},
     "--steps": {"type": int, "default": 4, "help": "steps in which to work off the backlog"},
     "--live": {"action": "store_true", "help": "the input is still being written; implied by --every"},
@@ -127,6 +132,18 @@ def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     CatchUp(spark, broker, args.output, args.state).run(args.steps)
 
 
+def deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Commit the typed event tables of a folder as one delivery to the tables that `stream` reads."""
+    source = Tables(spark, args.input)
+    if not source.folder.exists():
+        raise FileNotFoundError(f"there is no folder {source.folder}")
+    tables = {event_type: source.location(name) for event_type, name in EVENT_TABLES.items()}
+    events = {event_type: spark.read.parquet(table.path) for event_type, table in tables.items() if table.exists()}
+    writer = Deliveries(spark, args.output, _roster(args), ordered=not args.unordered)
+    is_new = writer.deliver(args.number, events, args.complete_before)
+    print(f"delivery {args.number} " + ("committed" if is_new else "was committed before"))
+
+
 def _print_lines(per_topic: Mapping[str, int]) -> None:
     for topic, n_lines in per_topic.items():
         print(f"{topic}: {n_lines} lines")
@@ -186,6 +203,7 @@ def parser() -> argparse.ArgumentParser:
     add(ingest, *consuming, one_of=("--kafka", "--capture", "--stand-in"), required=True)
     add(release, *consuming, "--live", one_of=("--kafka", "--capture", "--stand-in"), required=True)
     add(catch_up, "--output", "--state", "--steps", "--shards", one_of=("--kafka", "--stand-in"), required=True)
+    add(deliver, "--input", "--output", "--number", "--complete-before", "--shards", "--unordered")
     add(publish, "--data", "--output", "--records", "--shards")
     add(send, "--data", "--output", "--kafka", "--records", "--shards", "--delay", "--part-records")
     add(recommend_everyone, "--input", "--output")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse.operators import rollups, traffic
 from threadpulse.operators.relational import union
-from threadpulse.sources.replay import Result, replay
+from threadpulse.sources.deliveries import Deliveries
+from threadpulse.sources.replay import Result, deliver_archive, replay
 from threadpulse.sources.tables import EVENT_TABLES, Tables
 from threadpulse.storage.scratch import scratch_folder
 from threadpulse.streaming import monitors
@@ -42,6 +43,13 @@ def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.dangling_references(Tables(spark, folder).read)
 
 
+def delivery_ledger(spark: SparkSession, folder: str, parts: int = 4) -> DataFrame:
+    """Deliver the events in equal spans of arrival time, and account for every delivery from its commit alone."""
+    writer = Deliveries(spark, scratch_folder(spark))
+    list(deliver_archive(Tables(spark, folder), writer, EVENT_TABLES, parts))
+    return writer.ledger()
+
+
 def _monitor(spark: SparkSession, folder: str, job: Callable[..., Result], columns: list[str] | None = None) -> Result:
     work = scratch_folder(spark)
     feed = Tables(spark, work / "input")

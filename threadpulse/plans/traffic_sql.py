@@ -75,3 +75,14 @@ DANGLING_REFERENCES_SQL = " UNION ALL ".join(
     for target, columns in FOREIGN_KEYS.items()
     for column in columns
 )
+
+DELIVERY_LEDGER_SQL = f"""
+{_EVENTS},
+arrivals AS (SELECT event_type, floor(epoch(arrived_at))::BIGINT AS arrived_ts FROM every_event),
+spans AS (
+    SELECT n AS delivery_no, low + length * n // 4 AS start, low + length * (n + 1) // 4 AS stop
+    FROM range(4) parts(n), (SELECT min(arrived_ts) AS low, max(arrived_ts) + 1 - low AS length FROM arrivals))
+SELECT delivery_no, event_type, count(*) AS n_events, min(arrived_ts) AS first_arrived_ts,
+       max(arrived_ts) AS last_arrived_ts, 0::BIGINT AS n_overdue, stop AS complete_before_ts
+FROM arrivals JOIN spans ON arrived_ts >= start AND arrived_ts < stop GROUP BY delivery_no, event_type, stop
+"""

@@ -211,7 +211,7 @@ def ingestion_commits(tables: Tables) -> Manifest:
 
 
 class IngestedEvents(EventFiles):
-    """The event tables that ingestion writes, ``max_files`` of its commits at a time.
+    """Event tables whose writer commits them as ingestion does, ``max_files`` of its commits at a time.
 
     Only the folders of those commits are listed, however many came before.
     """

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from threadpulse.operators.relational import union
 from threadpulse.session import concurrently
+from threadpulse.sources.deliveries import Deliveries
 from threadpulse.sources.files import ORIGINS, SECTIONS, data_lines, section_of
 from threadpulse.sources.records import LAYOUTS
-from threadpulse.sources.tables import Tables
+from threadpulse.sources.tables import EVENT_TABLES, Tables
 from threadpulse.storage.location import Location, PathLike
 from threadpulse.storage.scratch import literal_table
 
@@ -26,12 +28,30 @@ PARSED_COLUMNS = {"post_events": "content", "topic_messages": "payload"}
 Result = TypeVar("Result")
 
 
-def successive_ranges(tables: Iterable[DataFrame], position: Column, parts: int) -> list[Column]:
-    """Conditions that cut the tables into ``parts`` equally long, ascending ranges of an integer position."""
+def _cuts(tables: Iterable[DataFrame], position: Column, parts: int) -> list[int]:
     low, high = union(rows.select(position.alias("at")) for rows in tables).agg(F.min("at"), F.max("at")).first()
     low, high = low or 0, high or 0
-    cuts = [low + (high + 1 - low) * part // parts for part in range(parts + 1)]
-    return [position.between(start, stop - 1) for start, stop in zip(cuts, cuts[1:])]
+    return [low + (high + 1 - low) * part // parts for part in range(parts + 1)]
+
+
+def successive_ranges(tables: Iterable[DataFrame], position: Column, parts: int) -> list[Column]:
+    """Conditions that cut the tables into ``parts`` equally long, ascending ranges of an integer position."""
+    return [position.between(start, stop - 1) for start, stop in pairwise(_cuts(tables, position, parts))]
+
+
+def deliver_archive(archive: Tables, writer: Deliveries, event_types: Iterable[str], parts: int) -> Iterator[int]:
+    """Commit archived events in ``parts`` equally long spans of arrival time, each with the promise that its span is
+    complete. Yields the number of each delivery once it is committed."""
+    names = {event_type: EVENT_TABLES[event_type] for event_type in event_types}
+    events = {
+        event_type: archive.read_spread(name) if name in PARSED_COLUMNS else archive.read(name)
+        for event_type, name in names.items()
+    }
+    cuts = _cuts(map(archive.read, names.values()), F.unix_seconds("arrived_at"), parts)
+    for number, (start, stop) in enumerate(pairwise(cuts)):
+        span = f"arrived_at >= timestamp_seconds({start}) AND arrived_at < timestamp_seconds({stop})"
+        writer.deliver(number, {event_type: rows.where(span) for event_type, rows in events.items()}, stop)
+        yield number
 
 
 def replay(

@@ -6,8 +6,9 @@ from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 
-from threadpulse.sources.replay import replay
-from threadpulse.sources.tables import EVENT_TABLES, Tables
+from threadpulse.sources.deliveries import Deliveries
+from threadpulse.sources.replay import deliver_archive
+from threadpulse.sources.tables import Tables
 from threadpulse.storage.location import PathLike
 from threadpulse.storage.scratch import scratch_folder
 from threadpulse.streaming.settled import SettledStream
@@ -22,6 +23,6 @@ def backfill(job_type: type[Job], spark: SparkSession, archive: PathLike, delive
     """
     work = scratch_folder(spark)
     job = job_type(spark, work / "input", work / "output", work / "state", **options)
-    names = [EVENT_TABLES[event_type] for event_type in job.inputs]
-    replay(Tables(spark, archive), job.tables, names, lambda last: job.run(finish=last), deliveries)
+    for number in deliver_archive(Tables(spark, archive), Deliveries(spark, work / "input"), job.inputs, deliveries):
+        job.run(finish=number == deliveries - 1)
     return job

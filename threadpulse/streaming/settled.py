@@ -127,10 +127,10 @@ class Step:
 class SettledStream(ABC):
     """A continuous job over the event tables in ``input_folder``, to which each shard delivers in arrival order.
 
-    If ingestion or a catch-up writes the folder, its commits name the new files, list all shards and tell how far each
-    has come. A quiet shard then holds nothing back, and one that has yet to speak is waited for. Rows that cannot be
-    used go whole to the output table ``late``, with the reason ``delay`` (they broke the bound) or ``closed`` (their
-    own shard had already passed their tick, or the input had been declared ended).
+    If ingestion, a catch-up or deliveries write the folder, their commits name the new files, list all shards and tell
+    how far each has come. A quiet shard then holds nothing back, and one that has yet to speak is waited for. Rows that
+    cannot be used go whole to the output table ``late``, with the reason ``delay`` (they broke the bound) or ``closed``
+    (their own shard had already passed their tick, or the input had been declared ended).
     """
 
     # The event types that the job reads, each with the columns it needs beside the two times. Ticks count
