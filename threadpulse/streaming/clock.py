@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,13 +19,22 @@ def _known(*values: int | None) -> list[int]:
     return [value for value in values if value is not None]
 
 
+class Span(NamedTuple):
+    """The times of the ``first`` and the ``last`` usable event that a micro-batch brought."""
+
+    batch: int
+    first: int
+    last: int
+
+
 @dataclass(frozen=True)
 class Clock:
     """Progress after a micro-batch.
 
     It holds each shard's newest arrival and greatest mark, or None for a shard that is only expected; the earliest
-    post; the newest event; the tick before which events are settled; and how many steps there have been. A stream
-    without shards has the single shard None.
+    post; the newest event; the tick before which events are settled; and how many steps and batches there have been. A
+    stream without shards has the single shard None. The ``spans`` tell where the events lie that were not yet settled
+    when this micro-batch began, its own included.
     """
 
     arrivals: Mapping[Shard, int | None] = field(default_factory=dict)
@@ -33,13 +43,16 @@ class Clock:
     latest: int | None = None
     settled_before: int = DISTANT_PAST
     steps: int = 0
+    batches: int = 0
+    spans: Sequence[Span] = ()
 
     def to_json(self) -> dict:
         return {**vars(self), **{name: to_rows(getattr(self, name)) for name in _PER_SHARD}}
 
     @classmethod
     def from_json(cls, stored: dict) -> Clock:
-        return cls(**{**stored, **{name: from_rows(stored[name]) for name in _PER_SHARD}})
+        per_shard = {name: from_rows(stored[name]) for name in _PER_SHARD}
+        return cls(**{**stored, **per_shard, "spans": [Span(*span) for span in stored["spans"]]})
 
     @property
     def finished(self) -> bool:
@@ -48,6 +61,14 @@ class Clock:
     def is_settled(self) -> Column:
         return F.col("ts") < self.settled_before
 
+    def settled_spans(self) -> list[Span]:
+        """The micro-batches that may have events which this one settles."""
+        return [span for span in self.spans if span.first < self.settled_before]
+
+    def open_spans(self) -> list[Span]:
+        """The micro-batches that hold events for a later one."""
+        return [span for span in self.spans if span.last >= self.settled_before]
+
     def with_shards(self, progress: Iterable[tuple[Shard, int | None, int | None]]) -> Clock:
         """Take in shards, each with an arrival and a mark. Neither can turn a shard back."""
         arrivals, marks = dict(self.arrivals), dict(self.marks)
@@ -60,11 +81,14 @@ class Clock:
         return self.with_shards((shard, None, None) for shard in shards)
 
     def having_seen(self, summary: Sequence[Row], anchor: str) -> Clock:
-        """Take in the rows of :func:`summarize`. Ticks count from the earliest event of the stream ``anchor``."""
+        """Take in the next micro-batch's :func:`summarize`. Ticks count from the earliest event of ``anchor``."""
+        times = _known(*(ts for row in summary for ts in (row.earliest, row.latest)))
         return replace(
             self.with_shards(((row.stream, row.shard), row.arrival, row.mark) for row in summary),
             origin=min(_known(self.origin, *(row.earliest for row in summary if row.stream == anchor)), default=None),
             latest=max(_known(self.latest, *(row.latest for row in summary)), default=None),
+            batches=self.batches + 1,
+            spans=self.open_spans() + ([Span(self.batches, min(times), max(times))] if times else []),
         )
 
     def reached(self, streams: Iterable[str]) -> dict[Shard, int | None]:

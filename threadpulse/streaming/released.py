@@ -84,7 +84,7 @@ class ReleasedPostStats(PostStats):
         )
 
     def oldest_needed(self, number: int) -> int:
-        return self._order.oldest_holding(number)
+        return min(super().oldest_needed(number), self._order.oldest_holding(number))
 
     def silent_shards(self) -> list[Shard]:
         marks = self._clock(max(self._arrivals.numbers(), default=-1)).marks

@@ -6,7 +6,8 @@ built on this module therefore run batch operators inside ``foreachBatch``, on *
 An on-time row arrives at most ``MAX_DELAY`` after it was created. Once every shard of every input has reached
 some time, and every row that arrived before it has been read, no on-time row created ``MAX_DELAY`` earlier can still
 come. Events before the last tick ahead of that point are settled; newer ones are held for a later micro-batch.
-Every decision about settled events is final, so output and state are only ever added to.
+Held events stay in the micro-batch that brought them, so each is written once, however long a shard lags. Every
+decision about settled events is final, so output and state are only ever added to.
 
 Everything a step writes is a function of the stored micro-batches, and is stored once under its number. A job that
 stops anywhere thus resumes without losing or repeating a row.
@@ -40,7 +41,7 @@ from threadpulse.storage.keyed import BATCHES_PER_ROLLUP, Memory, MemoryTable
 from threadpulse.storage.location import Location, PathLike
 from threadpulse.storage.scratch import materialize, scratch_scope
 from threadpulse.storage.tables import BatchLog
-from threadpulse.streaming.clock import Clock, summarize
+from threadpulse.streaming.clock import Clock, Span, summarize
 
 END_OF_INPUT = "end"
 CLOCK_FILE = "_clock.json"
@@ -59,7 +60,7 @@ class Step:
     number: int
     serial: int
     settled: DataFrame
-    held: DataFrame
+    held: Callable[[], DataFrame]
     calendar: Calendar
     tentative: bool = False
 
@@ -121,7 +122,7 @@ class Step:
     def look_ahead(self) -> Step:
         """The step that would follow if the input ended now. It leaves the job's state untouched."""
         calendar = replace(self.calendar, since=self.calendar.until, until=DISTANT_FUTURE)
-        return replace(self, serial=self.serial + 1, settled=self.held, calendar=calendar, tentative=True)
+        return replace(self, serial=self.serial + 1, settled=self.held(), calendar=calendar, tentative=True)
 
 
 class SettledStream(ABC):
@@ -194,7 +195,7 @@ class SettledStream(ABC):
 
     def oldest_needed(self, number: int) -> int:
         """The oldest stored micro-batch that the one after ``number`` reads."""
-        return number
+        return min((span.batch for span in self._clock(number).open_spans()), default=number)
 
     def start(self, interval: str = "1 minute", max_files: int | None = None) -> StreamingQuery:
         """Run until stopped, looking for new files at every interval."""
@@ -269,12 +270,17 @@ class SettledStream(ABC):
     def _clock(self, number: int) -> Clock:
         return Clock.from_json((self._arrivals.batch(number) / CLOCK_FILE).read_json()) if number >= 0 else Clock()
 
-    def _events(self, number: int, usable: bool = True) -> DataFrame:
-        rows = (self._arrivals.batch(number) / "rows").read_table()
-        return rows.where(F.isnotnull("ts") & (F.isnull("reason") if usable else F.isnotnull("reason")))
+    def _rows(self, number: int) -> Location:
+        return self._arrivals.batch(number) / "rows"
+
+    def _events(self, number: int, spans: Sequence[Span], before: Clock) -> DataFrame:
+        """The usable events of a micro-batch, and those that the micro-batches of ``spans`` held ``before`` it."""
+        folders = [self._rows(batch).path for batch in sorted({number, *(span.batch for span in spans)})]
+        rows = self.spark.read.schema(self._rows(number).table_schema()).parquet(*folders)
+        return rows.where(F.isnull("reason") & ~before.is_settled())
 
     def _store(self, feed: Feed, batch: DataFrame, number: int, before: Clock) -> None:
-        """Store the micro-batch, the rows held before it, the feed's notes and the advanced clock, with one rename.
+        """Store the micro-batch, the feed's notes and the advanced clock, with one rename.
 
         Only rows that are set aside keep the columns that the job does not need.
         """
@@ -285,18 +291,17 @@ class SettledStream(ABC):
             needed = {*_BOOKKEEPING, "event_type", "topic", "shard", "created_at", "arrived_at"}
             spare = set(rows.columns).difference(needed, *self.inputs.values())
             rows = self.prepare(rows).withColumns({name: F.when(F.isnotnull("reason"), F.col(name)) for name in spare})
-            if number:
-                rows = union([rows, self._events(number - 1).where(~before.is_settled())])
             (draft / "rows").write_table(rows)
             clock = self.advance(feed, (draft / "rows").read_table(), notes, before)
             is_step = not number or clock.settled_before > before.settled_before
             (draft / CLOCK_FILE).write_json(replace(clock, steps=before.steps + is_step).to_json())
 
     def _take_step(self, number: int, before: Clock) -> None:
-        rows, clock = self._events(number), self._clock(number)
+        clock = self._clock(number)
         calendar = Calendar(clock.origin, clock.latest, before.settled_before, clock.settled_before)
-        settled, waiting = rows.where(clock.is_settled()), rows.where(~clock.is_settled())
-        step = Step(self, number, clock.steps - 1, settled, waiting, calendar)
+        settled = self._events(number, clock.settled_spans(), before).where(clock.is_settled())
+        held = partial(self._events, number, clock.open_spans(), clock)
+        step = Step(self, number, clock.steps - 1, settled, held, calendar)
         if clock.steps > before.steps:
             self.process(step)
         if not before.finished:
@@ -307,6 +312,7 @@ class SettledStream(ABC):
         with scratch_scope(self.spark):
             if not stored.exists():
                 self._store(feed, batch, number, before)
-            late = self._events(number, usable=False).select(*Notes(None, stored).kept("fields"), "reason")
+            late = self._rows(number).read_table().dropna(subset=["ts", "reason"])
+            late = late.select(*Notes(None, stored).kept("fields"), "reason")
             set_aside = partial(self.output_log("late").append, late, number)
             concurrently(self.spark, set_aside, partial(self._take_step, number, before))
