@@ -2,8 +2,16 @@
 
 from pathlib import Path
 
+import pytest
+
 from tests.support import assert_rows
+from tests.test_stream_clock import SHARDS, comment, deliver, like, marks, post
+from threadpulse import cli
 from threadpulse.sources.deliveries import Deliveries
+from threadpulse.sources.feeds import Capture
+from threadpulse.sources.roster import roster_of, store_roster
+from threadpulse.storage.location import Location
+from threadpulse.streaming.released import ReleasedPostStats
 from threadpulse.streaming.settled import Step
 from threadpulse.streaming.threads import CommentDeduplicator
 
@@ -58,3 +66,52 @@ def test_held_events_are_written_once_and_read_only_when_their_time_has_come(spa
     shards.assert_published(*minutes(0, 4), *minutes(0, 3))
     stored = spark.read.parquet(*map(str, tmp_path.glob("state/arrivals/batch=*/rows")))
     assert_rows(stored.groupBy("event_type").count(), [("comment", 7 * 60), ("end", 1)])
+
+
+def test_a_running_job_goes_on_without_a_retired_shard_and_loses_no_row_if_it_returns(spark, tmp_path):
+    shards = TwoShards(spark, tmp_path)
+    job = shards.job
+    shards.send(0, minutes(0, 1))
+    query = job.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert job.shard_times() == {("comment", 0): 3540, ("comment", 1): None}
+        for wrong in ([("comment", 2)], job.shard_times()):
+            with pytest.raises(ValueError, match="awaited shards"):
+                job.retire(wrong)
+        shards.assert_published()
+        job.retire(job.silent_shards())
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    shards.assert_published(*range(0, 3000, 60))
+
+    job.retire([("comment", 1)])
+    shards.send(1, range(2999, 3001))
+    job.run(finish=True)
+    assert job.shard_times() == {("comment", 0): 3540}
+    shards.assert_published(*minutes(0, 1), 3000)
+    assert_rows(job.read("late").selectExpr("unix_seconds(created_at)", "reason"), [(2999, "closed")])
+
+
+@pytest.mark.parametrize("last_words", [[], marks(600, SHARDS[3:])], ids=["never spoke", "fell silent"])
+def test_retiring_a_shard_releases_the_reports_that_waited_for_its_marks(spark, tmp_path, last_words):
+    store_roster(Location(spark, tmp_path), roster_of(SHARDS))
+    job = ReleasedPostStats(spark, Capture(spark, tmp_path), tmp_path / "output", tmp_path / "state")
+
+    def release(*options):
+        folders = f"--capture={tmp_path}", f"--output={job.output}", f"--state={job.state}"
+        cli.main(["release", *folders, *options], spark)
+        return job.summary()
+
+    events = [("posts", 0, 0, post(0)), ("comments", 0, 20, comment(10))]
+    deliver(tmp_path, [*events, *last_words, *marks(2400, SHARDS[:3])])
+    assert_rows(release(), [])
+    first = ("counts", 2100, 2400, 1, 1, 0, None)
+    assert_rows(release("--retire", "likes:1"), [first])
+
+    missed, just_in_time = ("likes", 1, 2500, like(2099, person=2)), ("likes", 1, 2501, like(2100, person=3))
+    deliver(tmp_path, [missed, just_in_time, *marks(5000, SHARDS[:3])])
+    later = [("counts", 3900, 5000, 1, 1, 0, None), ("engaged", 3900, 5000, 1, None, None, 2)]
+    assert_rows(release(), [first, *later])
+    assert_rows(job.read("late").select("person_id", "reason"), [(2, "missed")])

@@ -17,7 +17,7 @@ from threadpulse.session import build_session
 from threadpulse.sources.brokers import Kafka
 from threadpulse.sources.deliveries import Deliveries
 from threadpulse.sources.feeds import Capture, KafkaFeed, StandInFeed, TopicFeed
-from threadpulse.sources.roster import Roster, uniform_roster
+from threadpulse.sources.roster import Roster, Shard, uniform_roster
 from threadpulse.sources.tables import EVENT_TABLES, Tables
 from threadpulse.streaming.ingest import TopicIngest
 from threadpulse.streaming.post_stats import PostStats
@@ -28,6 +28,13 @@ from threadpulse.streaming.who_to_follow import WhoToFollow
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+
+def shard_name(text: str) -> Shard:
+    """A shard written as ``NAME:NUMBER``, or as ``NAME`` for a stream without shards."""
+    name, _, number = text.partition(":")
+    return name, int(number) if number else None
+
+
 OPTIONS = {
     "task": {"choices": list(reports.TASK_DATASETS)},
     "--data": {"required": True, "help": "folder with the directories streams and tables"},
@@ -44,6 +51,7 @@ OPTIONS = {
     "--max-bytes": {"type": int, "default": defaults.BATCH_BYTES, "help": "bytes of files per input and micro-batch"},
     "--max-messages": {"type": int, "default": defaults.BATCH_MESSAGES, "help": "broker messages per micro-batch"},
     "--await-shards": {"type": int, "default": 0, "help": "shards to wait for in input without commits"},
+    "--retire": {"type": shard_name, "nargs": "+", "default": (), "help": "NAME:NUMBER of shards to stop waiting for"},
     "--number": {"type": int, "required": True, "help": "the delivery's number, from 0; a repeat changes nothing"},
     "--complete-before": {"type": int, "metavar": "SECOND", "help": "all earlier arrivals have now been delivered"},
     "--unordered": {"action": "store_true", "help": "deliveries overlap in time: only promises release reports"},
@@ -87,6 +95,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute one of the three reports continuously from typed event tables."""
     job = _continuous_job(spark, args)
     job.delivery_slack, job.n_shards = args.slack, args.await_shards
+    job.retire(args.retire)
     if args.every:
         job.start(args.every, args.max_files).awaitTermination()
     else:
@@ -119,6 +128,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def release(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute the post statistics from raw topics, releasing each report when the marks of all shards allow it."""
     job = ReleasedPostStats(spark, _messages(spark, args), args.output, args.state, live=args.live or bool(args.every))
+    job.retire(args.retire)
     if args.every:
         job.start(args.every).awaitTermination()
     else:
@@ -197,11 +207,11 @@ def parser() -> argparse.ArgumentParser:
 
     folders = ("--input", "--output", "--state", "--graph")
     add(report, "task", "--data", "--output", "--records", "--people", "--seed")
-    pacing = ("--max-files", "--slack", "--await-shards")
+    pacing = ("--max-files", "--slack", "--await-shards", "--retire")
     add(stream, "task", *folders, "--people", "--seed", *pacing, one_of=("--every", "--finish"))
     consuming = ("--output", "--state", "--every", "--max-bytes", "--max-messages", "--shards")
     add(ingest, *consuming, one_of=("--kafka", "--capture", "--stand-in"), required=True)
-    add(release, *consuming, "--live", one_of=("--kafka", "--capture", "--stand-in"), required=True)
+    add(release, *consuming, "--live", "--retire", one_of=("--kafka", "--capture", "--stand-in"), required=True)
     add(catch_up, "--output", "--state", "--steps", "--shards", one_of=("--kafka", "--stand-in"), required=True)
     add(deliver, "--input", "--output", "--number", "--complete-before", "--shards", "--unordered")
     add(publish, "--data", "--output", "--records", "--shards")

@@ -47,7 +47,9 @@ class ArrivalOrder:
     def __init__(self, stored: BatchLog):
         self.stored = stored
 
-    def pass_on(self, feed: TopicFeed, messages: DataFrame, notes: Notes, number: int, complete: bool) -> DataFrame:
+    def pass_on(
+        self, feed: TopicFeed, messages: DataFrame, notes: Notes, number: int, roster: Roster, complete: bool
+    ) -> DataFrame:
         """Store a micro-batch's ``messages``, and return those, of any micro-batch, that are now in order.
 
         A message from before the last low-water mark, whose shard has broken its order, is passed on at once.
@@ -62,7 +64,7 @@ class ArrivalOrder:
         )
         newest = from_rows(before["newest"])
         newest.update({shard: max(instant, newest.get(shard, instant)) for shard, instant in read.items()})
-        low_water = max(before["low_water"], low_water_mark(newest, feed.roster(), unread_from, complete))
+        low_water = max(before["low_water"], low_water_mark(newest, roster, unread_from, complete))
 
         holding = [*before["holding"], (number, max(read.values(), default=DISTANT_PAST))]
         holding = [(batch, last) for batch, last in holding if last >= low_water]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadpulse.functions.time import DISTANT_FUTURE, DISTANT_PAST, tick_grid
-from threadpulse.sources.roster import Shard, from_rows, to_rows
+from threadpulse.sources.roster import Roster, Shard, from_rows, roster_of, to_rows
 
 _PER_SHARD = ("arrivals", "marks")
 
@@ -34,7 +34,7 @@ class Clock:
     It holds each shard's newest arrival and greatest mark, or None for a shard that is only expected; the earliest
     post; the newest event; the tick before which events are settled; and how many steps and batches there have been. A
     stream without shards has the single shard None. The ``spans`` tell where the events lie that were not yet settled
-    when this micro-batch began, its own included.
+    when this micro-batch began, its own included. The ``retired`` shards are not waited for.
     """
 
     arrivals: Mapping[Shard, int | None] = field(default_factory=dict)
@@ -45,14 +45,17 @@ class Clock:
     steps: int = 0
     batches: int = 0
     spans: Sequence[Span] = ()
+    retired: Roster = frozenset()
 
     def to_json(self) -> dict:
-        return {**vars(self), **{name: to_rows(getattr(self, name)) for name in _PER_SHARD}}
+        per_shard = {name: to_rows(getattr(self, name)) for name in _PER_SHARD}
+        return {**vars(self), **per_shard, "retired": list(self.retired)}
 
     @classmethod
     def from_json(cls, stored: dict) -> Clock:
         per_shard = {name: from_rows(stored[name]) for name in _PER_SHARD}
-        return cls(**{**stored, **per_shard, "spans": [Span(*span) for span in stored["spans"]]})
+        spans = [Span(*span) for span in stored["spans"]]
+        return cls(**{**stored, **per_shard, "spans": spans, "retired": roster_of(stored["retired"])})
 
     @property
     def finished(self) -> bool:
@@ -92,7 +95,7 @@ class Clock:
         )
 
     def reached(self, streams: Iterable[str]) -> dict[Shard, int | None]:
-        """The time that each shard of the streams has reached, if any.
+        """The time that each awaited shard of the streams has reached, if any.
 
         A stream that sends marks is judged by them, and any other by its arrivals. A mark counts only up to its own
         arrival, so no on-time row is cut off.
@@ -103,12 +106,12 @@ class Clock:
             progress = self.marks if _known(*map(self.marks.get, shards)) else self.arrivals
             for shard in shards:
                 reached[shard] = None if progress.get(shard) is None else min(progress[shard], self.arrivals[shard])
-        return reached
+        return {shard: ts for shard, ts in reached.items() if shard not in self.retired}
 
     def frontier(self, streams: Iterable[str]) -> int | None:
-        """The time that every shard has reached, or None while one has reached none."""
+        """The time that every awaited shard has reached, or None while one has reached none."""
         times = self.reached(streams).values()
-        return None if None in times else min(times)
+        return None if None in times else min(times, default=None)
 
     def settling(self, horizon: int | None) -> Clock:
         """Settle the ticks up to ``horizon``, before which no event can come any more.

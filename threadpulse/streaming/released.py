@@ -14,7 +14,7 @@ from threadpulse.operators.relational import lookup, union
 from threadpulse.session import concurrently
 from threadpulse.sources import topics
 from threadpulse.sources.feeds import Notes, TopicFeed
-from threadpulse.sources.roster import Shard
+from threadpulse.sources.roster import Shard, roster_of
 from threadpulse.storage.location import PathLike
 from threadpulse.storage.scratch import literal_table, materialize
 from threadpulse.streaming.arrival_order import MESSAGES, ArrivalOrder
@@ -37,6 +37,8 @@ class ReleasedPostStats(PostStats):
     Messages are judged in arrival order (:mod:`threadpulse.streaming.arrival_order`), so no limit on a micro-batch
     changes a result. A ``live`` input may be caught in the middle of a delivery: its newest messages wait until every
     shard has sent a later one. Otherwise, whatever is there is taken to be all that has arrived so far.
+
+    Retired shards leave the frontier. If it then jumps, that step is dated at the newest arrival judged so far.
     """
 
     def __init__(
@@ -54,12 +56,16 @@ class ReleasedPostStats(PostStats):
     def feed(self, max_files: int | None) -> TopicFeed:
         return self.messages
 
+    def reached(self, clock: Clock) -> dict[Shard, int | None]:
+        return {shard: clock.marks.get(shard) for shard in self.shards if shard not in clock.retired}
+
     def admit(self, feed: TopicFeed, rows: DataFrame, notes: Notes, number: int, before: Clock) -> DataFrame:
         classified = topics.without_spent_payloads(topics.classify(rows)).withColumn("event_type", topics.event_type())
-        messages = self._order.pass_on(feed, classified.dropna(subset="topic"), notes, number, complete=not self.live)
+        awaited, messages = self.reached(before), classified.dropna(subset="topic")
+        messages = self._order.pass_on(feed, messages, notes, number, roster_of(awaited), complete=not self.live)
         marks = messages.where("outcome = 'mark'")
         events = messages.where("outcome IN ('loaded', 'late')").withColumn("ts", created_ts())
-        known = [(*shard, before.marks.get(shard)) for shard in self.shards]
+        known = [(*shard, mark) for shard, mark in awaited.items()]
         shards = literal_table(self.spark, known, "topic string, shard int, mark_ts bigint")
         carried = shards.dropna().withColumn("arrived_at", F.expr(_EARLIER))
         counted = marks.select(*carried.columns).join(shards, list(clocks.SHARD), "semi")
@@ -70,26 +76,29 @@ class ReleasedPostStats(PostStats):
 
     def advance(self, feed: TopicFeed, stored: DataFrame, notes: Notes, before: Clock) -> Clock:
         clock = before.having_seen(summarize(stored, "topic"), anchor="posts")
-        marks = [clock.marks.get(shard) for shard in self.shards]
+        marks = self.reached(clock).values()
         if marks and None not in marks:
             clock = clock.settling(min(marks) - MAX_DELAY)
         return clock if clock.latest is None else replace(clock, latest=max(clock.latest, clock.settled_before))
 
+    def _new_frontier_steps(self, number: int) -> DataFrame:
+        steps, before = (self._arrivals.batch(number) / "frontier").read_table(), self._clock(number - 1)
+        if before.arrivals and before.retired != self._clock(number).retired:
+            newest = f"timestamp_seconds({max(before.arrivals.values())})"
+            return steps.withColumn("reached_at", F.expr(f"IF(reached_at > {_EARLIER}, reached_at, {newest})"))
+        return steps.where(f"reached_at > {_EARLIER}")
+
     def review(self, step: Step) -> None:
         stored = self._arrivals.batch(step.number)
         concurrently(
             self.spark,
-            lambda: step.publish("frontier", (stored / "frontier").read_table().where(f"reached_at > {_EARLIER}")),
+            lambda: step.publish("frontier", self._new_frontier_steps(step.number)),
             lambda: step.publish("quarantine", topics.rejected((stored / MESSAGES).read_table())),
         )
 
     def oldest_needed(self, number: int) -> int:
         return min(super().oldest_needed(number), self._order.oldest_holding(number))
 
-    def silent_shards(self) -> list[Shard]:
-        marks = self._clock(max(self._arrivals.numbers(), default=-1)).marks
-        return [shard for shard in self.shards if marks.get(shard) is None]
-
     def summary(self) -> DataFrame:
         """One row per released report that has active posts: when it was released, and its sums."""
         sums = [F.sum(f"n_{name}").alias(f"sum_{name}") for name in ("comments", "replies", "people")]

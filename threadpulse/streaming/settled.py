@@ -15,9 +15,10 @@ stops anywhere thus resumes without losing or repeating a row.
 
 from __future__ import annotations
 
+import json
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import partial
@@ -34,11 +35,12 @@ from threadpulse.functions.time import DISTANT_FUTURE, MICROS, Calendar, Schedul
 from threadpulse.operators.relational import first_versions, union
 from threadpulse.session import concurrently
 from threadpulse.sources.feeds import EventFiles, Feed, IngestedEvents, Notes, ingestion_commits
-from threadpulse.sources.roster import Shard
+from threadpulse.sources.roster import Roster, Shard, roster_of
 from threadpulse.sources.tables import Tables
 from threadpulse.sources.topics import EVENT_TYPES
 from threadpulse.storage.keyed import BATCHES_PER_ROLLUP, Memory, MemoryTable
 from threadpulse.storage.location import Location, PathLike
+from threadpulse.storage.manifest import Manifest
 from threadpulse.storage.scratch import materialize, scratch_scope
 from threadpulse.storage.tables import BatchLog
 from threadpulse.streaming.clock import Clock, Span, summarize
@@ -131,7 +133,7 @@ class SettledStream(ABC):
     If ingestion, a catch-up or deliveries write the folder, their commits name the new files, list all shards and tell
     how far each has come. A quiet shard then holds nothing back, and one that has yet to speak is waited for. Rows that
     cannot be used go whole to the output table ``late``, with the reason ``delay`` (they broke the bound) or ``closed``
-    (their own shard had already passed their tick, or the input had been declared ended).
+    (their own shard had already passed their tick or been retired, or the input had been declared ended).
     """
 
     # The event types that the job reads, each with the columns it needs beside the two times. Ticks count
@@ -153,6 +155,8 @@ class SettledStream(ABC):
         self.output = Location(spark, output_folder)
         self.state = Location(spark, state_folder)
         self._arrivals = BatchLog(spark, self.state / "arrivals")
+        # The job's stream watches this folder, so a new entry starts a micro-batch even if no event comes.
+        self._retirements = Manifest(self.state / "control")
 
     @abstractmethod
     def process(self, step: Step) -> None:
@@ -178,10 +182,32 @@ class SettledStream(ABC):
         """Everything published so far in an output table."""
         return self.output_log(name).read()
 
+    def shard_times(self) -> dict[Shard, int | None]:
+        """The time that each awaited shard had reached by the last micro-batch. Reports wait for the least."""
+        return self.reached(self._clock(max(self._arrivals.numbers(), default=-1)))
+
     def silent_shards(self) -> list[Shard]:
         """The shards that hold back all reports, because they have not reached any time yet."""
-        reached = self._clock(max(self._arrivals.numbers(), default=-1)).reached(self.inputs)
-        return [shard for shard, ts in reached.items() if ts is None]
+        return [shard for shard, ts in self.shard_times().items() if ts is None]
+
+    def retired_shards(self) -> Roster:
+        count = self._retirements.count()
+        return roster_of(self._retirements[count - 1]["retired"] if count else [])
+
+    def retire(self, shards: Iterable[Shard]) -> None:
+        """Stop waiting, for good, for some of the shards of :meth:`shard_times`. A running job needs no restart.
+
+        No timeout does this, since results would then depend on when the job ran. Should a retired shard speak again,
+        its rows count while their ticks are open, and go to ``late`` otherwise. Retiring it again changes nothing.
+        """
+        retired = self.retired_shards()
+        new = roster_of(shards) - retired
+        if not new:
+            return
+        awaited = self.shard_times().keys() - retired
+        if not new < awaited:
+            raise ValueError(f"name some, but not all, of the awaited shards {sorted(awaited, key=str)}")
+        self._retirements.add(self._retirements.count(), retired=list(retired | new))
 
     def obsolete_state(self) -> list[str]:
         """The state folders that the job will never read again. It deletes none itself; a retention task may."""
@@ -226,6 +252,10 @@ class SettledStream(ABC):
         is_ingested = ingestion_commits(self.tables).folder.exists()
         return (IngestedEvents if is_ingested else EventFiles)(self.tables, self.inputs, max_files)
 
+    def reached(self, clock: Clock) -> dict[Shard, int | None]:
+        """The shards that the job waits for, each with its time by ``clock``."""
+        return clock.reached(self.inputs)
+
     def admit(self, feed: Feed, rows: DataFrame, notes: Notes, number: int, before: Clock) -> DataFrame:
         """Add each row's ``ts``, and the ``reason`` why it cannot be used, if there is one."""
         reason = F.when(is_late(), "delay").when(before.is_settled(), "closed")
@@ -263,7 +293,8 @@ class SettledStream(ABC):
         # The end marker must not overtake files that a limit holds back.
         feed = self.feed(None if self._end_marker.exists() else max_files)
         control = self.spark.readStream.text((self.state / "control").make_folder().path)
-        source = union([feed.stream(), control.selectExpr(f"'{END_OF_INPUT}' AS event_type")])
+        end = control.where(F.col("value") == json.dumps(END_OF_INPUT))
+        source = union([feed.stream(), end.selectExpr(f"'{END_OF_INPUT}' AS event_type")])
         writer = source.writeStream.foreachBatch(partial(self._on_batch, feed))
         return writer.option("checkpointLocation", checkpoint.path)
 
@@ -311,7 +342,7 @@ class SettledStream(ABC):
         before, stored = self._clock(number - 1), self._arrivals.batch(number)
         with scratch_scope(self.spark):
             if not stored.exists():
-                self._store(feed, batch, number, before)
+                self._store(feed, batch, number, replace(before, retired=self.retired_shards()))
             late = self._rows(number).read_table().dropna(subset=["ts", "reason"])
             late = late.select(*Notes(None, stored).kept("fields"), "reason")
             set_aside = partial(self.output_log("late").append, late, number)
