@@ -74,6 +74,19 @@ def test_old_batches_are_rolled_up_and_then_obsolete(spark, tmp_path, key, expec
         table.before(9)
 
 
+@pytest.mark.parametrize("key", [None, "id"])
+def test_a_memory_is_written_and_read_without_listing_its_batches(spark, tmp_path, monkeypatch, key):
+    table = MemoryTable(Memory("ids", key), Location(spark, tmp_path), rollup_every=2)
+    with monkeypatch.context() as patch:
+        patch.delattr(Location, "names")
+        for number in range(5):
+            table.append(spark.range(number, number + 1, numPartitions=1), number)
+            assert_rows(table.look_up(number + 1, spark.range(5)), [(n,) for n in range(number + 1)])
+    for number in range(1, 6):
+        needed = {file for later in range(number, 6) for file in table.before(later).inputFiles()}
+        assert not [file for file in needed for folder in table.obsolete(number) if f"{folder}/" in file]
+
+
 def test_a_lookup_reads_the_ranges_of_its_keys_however_long_the_history_is(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "RANGE_BITS", 14)
     for n_ranges in (3, 30):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,7 @@ class MemoryTable:
 
     So that small files do not pile up, every ``rollup_every`` batches are copied, once, into ``batch=FIRST_LAST``. A
     memory without a key is read whole and must fold to a bounded size, so its rollup takes in the one before it too.
+    Folders are found by their numbers and never by a listing, so ``rollup_every`` is fixed for the life of a table.
     """
 
     memory: Memory
@@ -66,10 +67,9 @@ class MemoryTable:
 
     def before(self, number: int, near: DataFrame | None = None) -> DataFrame:
         """The rows of the batches below ``number``: all, or those in the ranges of the keys of ``near``."""
-        parts = self._parts(number)
-        if sum(map(len, parts)) != number:
-            raise FileNotFoundError(f"{self.folder} lacks some of its first {number} batches")
-        return self._read(parts, near)
+        if not self._location(range(number - 1, number)).exists():
+            raise FileNotFoundError(f"{self.folder} has fewer than {number} batches")
+        return self._read(self._parts(number), near)
 
     def look_up(self, number: int, wanted: DataFrame) -> DataFrame:
         """Of the batches below ``number``, all rows of the keys in ``wanted``, and all rows of some other keys."""
@@ -80,22 +80,24 @@ class MemoryTable:
 
     def obsolete(self, number: int) -> list[Location]:
         """The folders that batch ``number`` and later ones do not need, even to read the batch just before them."""
-        needed = {*self._parts(number), range(number - 1, number)}
-        return [self._location(part) for part in self._stored(number) if part not in needed]
+        ends = (name.removeprefix("batch=").split("_") for name in self.folder.names("batch=*"))
+        covered = [range(int(end[0]), int(end[-1]) + 1) for end in ends if int(end[-1]) < self._rolled_up(number)]
+        longest = {part.start: part for part in sorted(covered, key=len) if len(part) >= self.rollup_every}
+        return [self._location(part) for part in covered if part != longest.get(part.start)]
 
     def _location(self, part: range) -> Location:
         return self.folder / (f"batch={part[0]}" if len(part) == 1 else f"batch={part[0]}_{part[-1]}")
 
-    def _stored(self, number: int) -> list[range]:
-        ends = (name.removeprefix("batch=").split("_") for name in self.folder.names("batch=*"))
-        return [range(int(end[0]), int(end[-1]) + 1) for end in ends if int(end[-1]) < number]
+    def _rolled_up(self, number: int) -> int:
+        """How many batches lie in rollups once those below ``number`` are stored."""
+        return max(number - 1, 0) // self.rollup_every * self.rollup_every
 
     def _parts(self, number: int) -> list[range]:
-        """The fewest stored batches and rollups that together hold the batches below ``number``."""
-        longest, parts = {part.start: part for part in sorted(self._stored(number), key=len)}, []
-        while (start := parts[-1].stop if parts else 0) in longest:
-            parts.append(longest[start])
-        return parts
+        """The rollups, and the single batches after them, that together hold the batches below ``number``."""
+        rolled_up = self._rolled_up(number)
+        rollups = range(0, rolled_up, self.rollup_every)
+        starts = [*(rollups if self.memory.key else rollups[:1]), *range(rolled_up, number + 1)]
+        return [range(start, stop) for start, stop in pairwise(starts)]
 
     def _key_range(self) -> Column:
         return F.pmod(F.shiftright(self.memory.key, RANGE_BITS), F.lit(N_RANGES)).cast("int").alias(_RANGE)
