@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.support import with_clashes
 from tests.support import assert_rows, duck
 from threadpulse.llm import queries, queries_sql
-from threadpulse.llm.clustering import cluster_embeddings
+from threadpulse.llm.clustering import cluster_embeddings, continue_clustering
 from threadpulse.llm.gap_heaps import Block, drift_after
 from threadpulse.storage.scratch import literal_table
 
@@ -90,3 +90,22 @@ def test_the_query_on_the_sample(spark, sample_folder):
     expected = [(*row, inertia[row[1]], sum(inertia), digests[row[1]]) for row in assigned]
     assert_rows(queries.embedding_clusters(spark, sample_folder), expected)
     assert_rows(duck(sample_folder, queries_sql.EMBEDDING_CLUSTERS_SQL), expected)
+
+
+def test_a_stored_model_is_continued_exactly_and_labels_new_vectors(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    rows, new = (list(enumerate(rng.normal(size=(n, 3)).tolist())) for n in (200, 30))
+    cluster_embeddings(table(spark, rows), 3, k=5, rounds=1, seed=2).clusters.write.parquet(f"{tmp_path}/model")
+    model = spark.read.parquet(f"{tmp_path}/model")
+    assert_rows(continue_clustering(table(spark, rows), model, rounds=2).assignments, lloyd(rows, 5, 3)[0])
+
+    centroids = lloyd(rows, 5, 1)[1]
+    found = distances(np.floor(256 * np.array([vector for _, vector in new])).astype(int), np.array(centroids))
+    labelled = continue_clustering(table(spark, [*new, (98, None), (99, [1.0])]), model)
+    assert_rows(labelled.assignments, [(n, int(row.argmin()), row.min()) for n, row in enumerate(found)])
+
+    unused = continue_clustering(table(spark, []), model)
+    assert_rows(unused.clusters, [(n, tuple(centroid), 0, 0) for n, centroid in enumerate(centroids)])
+    assert_rows(continue_clustering(table(spark, new), model.limit(0)).assignments, [])
+    with pytest.raises(ValueError, match="without gaps"):
+        continue_clustering(table(spark, new), model.where("cluster <> 2"))

@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.llm.arrays import offsets_of
@@ -139,7 +139,7 @@ def _iterate(
                 table.write_table(watched, **_BLOCK_LAYOUT)
                 stored.close()
                 stored.enter_context(writing.pop_all())
-            n_scanned.append(seen.get["n_scanned"])
+            n_scanned.append(seen.get["n_scanned"] or 0)
             blocks = table.read_table()
             means = _means(blocks, centroids) if round_no < rounds else centroids
             if np.array_equal(means, centroids):
@@ -150,6 +150,28 @@ def _iterate(
     return assignments, centroids, n_scanned
 
 
+def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
+    vectors = embeddings.selectExpr("CAST(vec_id AS bigint) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    return vectors.where(f"size(vector) = {dimensions} AND forall(vector, x -> abs(x) < double('inf'))")
+
+
+def _no_clusters(spark: SparkSession) -> Clustering:
+    empty = (literal_table(spark, [], schema) for schema in (_ASSIGNMENT_SCHEMA, _CLUSTER_SCHEMA))
+    return Clustering(*empty, inertia=0, n_scanned=())
+
+
+def _fit(vectors: DataFrame, centroids: np.ndarray, rounds: int, scale: int) -> Clustering:
+    spark = vectors.sparkSession
+    assignments, centroids, n_scanned = _iterate(vectors, centroids, rounds, scale)
+    inertia = F.expr("IF(count(distance) = count(*), sum(distance::decimal(28)), NULL)")
+    per_cluster = assignments.groupBy("cluster").agg(F.count("*"), inertia).collect()
+    measured = {cluster: (size, _bigint(total)) for cluster, size, total in per_cluster}
+    clusters = [(number, centroid, *measured.get(number, (0, 0))) for number, centroid in enumerate(centroids.tolist())]
+    inertias = [row[-1] for row in clusters]
+    overall = None if None in inertias else _bigint(sum(inertias))
+    return Clustering(assignments, literal_table(spark, clusters, _CLUSTER_SCHEMA), overall, tuple(n_scanned))
+
+
 def cluster_embeddings(
     embeddings: DataFrame, dimensions: int, k: int, rounds: int, seed: int = 0, scale: int = 256
 ) -> Clustering:
@@ -164,21 +186,25 @@ def cluster_embeddings(
     id the least vector comes first. Components stop at the range of a bigint, and a distance or an inertia beyond that
     range is null. Other columns are ignored, and an empty table gives no rows and no clusters.
     """
-    spark = embeddings.sparkSession
-    vectors = embeddings.selectExpr("CAST(vec_id AS bigint) AS vec_id", "CAST(embedding AS array<double>) AS vector")
-    vectors = vectors.where(f"size(vector) = {dimensions} AND forall(vector, x -> abs(x) < double('inf'))")
+    vectors = _usable(embeddings, dimensions)
     lot = F.expr(f"sha2(concat('{seed}:', coalesce(string(vec_id), '')), 256)")
     starts = [row.vector for row in vectors.withColumn("lot", lot).orderBy("lot", "vector").take(k)]
     if not starts:
-        empty = (literal_table(spark, [], schema) for schema in (_ASSIGNMENT_SCHEMA, _CLUSTER_SCHEMA))
-        return Clustering(*empty, inertia=0, n_scanned=())
+        return _no_clusters(embeddings.sparkSession)
+    return _fit(vectors, _quantized(np.array(starts), scale).astype(np.int64), rounds, scale)
 
-    centroids = _quantized(np.array(starts), scale).astype(np.int64)
-    assignments, centroids, n_scanned = _iterate(vectors, centroids, rounds, scale)
-    inertia = F.expr("IF(count(distance) = count(*), sum(distance::decimal(28)), NULL)")
-    per_cluster = assignments.groupBy("cluster").agg(F.count("*"), inertia).collect()
-    measured = {cluster: (size, _bigint(total)) for cluster, size, total in per_cluster}
-    clusters = [(number, centroid, *measured.get(number, (0, 0))) for number, centroid in enumerate(centroids.tolist())]
-    inertias = [row[-1] for row in clusters]
-    overall = None if None in inertias else _bigint(sum(inertias))
-    return Clustering(assignments, literal_table(spark, clusters, _CLUSTER_SCHEMA), overall, tuple(n_scanned))
+
+def continue_clustering(embeddings: DataFrame, clusters: DataFrame, rounds: int = 0, scale: int = 256) -> Clustering:
+    """Go on from the ``clusters`` of an earlier :class:`Clustering` of the same ``scale``, on the same rows or others.
+
+    Without further rounds, this labels new vectors by a stored model. On the same rows, the result is exactly that of
+    one run with the rounds of both. Rows take part as in :func:`cluster_embeddings`. If none does, the clusters stay
+    as they are, with a size of 0; without clusters, there are no assignments.
+    """
+    model = clusters.select("cluster", "centroid").orderBy("cluster").collect()
+    if not model:
+        return _no_clusters(embeddings.sparkSession)
+    if [row.cluster for row in model] != list(range(len(model))):
+        raise ValueError("the clusters must be numbered from 0, without gaps or repeats")
+    centroids = np.array([row.centroid for row in model], np.int64)
+    return _fit(_usable(embeddings, centroids.shape[1]), centroids, rounds, scale)
