@@ -13,11 +13,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
+from tests.llm.support import ODD_ROWS, assert_columns_kept, documents, prose, with_clashes
 from tests.support import assert_rows
 from threadpulse.llm import queries
 from threadpulse.llm.crc_features import MAX_COLUMNS, PIECE_BYTES, crc32_of_spans, hashed_features, packed_features
-from threadpulse.llm.importance import FEATURES_AT_ONCE, resample_toward
+from threadpulse.llm.importance import FEATURES_AT_ONCE, keep_drawn, resample_toward
 
 
 def features(text, n_buckets=10_000):
@@ -109,3 +109,21 @@ def test_the_query_on_the_sample(spark, sample_folder):
     rows = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{sample_folder}/documents.parquet").to_pylist()]
     targets = pq.read_table(f"{sample_folder}/benchmark.parquet")["text"].to_pylist()
     assert_rows(queries.resampled_documents(spark, sample_folder), brute_force(rows, targets))
+
+
+@pytest.mark.parametrize(
+    ("rows", "percent"),
+    [
+        ([*ODD_ROWS, *((n, prose(n, 15 + n)) for n in range(40))], 25),
+        (ODD_ROWS, 100),
+        ([(1, prose(1))] * 10, 35),
+        ([], 25),
+    ],
+    ids=["a part", "all", "the draw ends among copies", "empty"],
+)
+def test_the_resampled_corpus_is_the_drawn_rows_with_all_their_columns(spark, rows, percent):
+    given, target = with_clashes(documents(spark, rows)), documents(spark, [(0, prose(3))])
+    kept = keep_drawn(given, target, percent)
+    assert_columns_kept(kept, given)
+    drawn = resample_toward(given, target, percent).where("rank IS NOT NULL").select("doc_id", "n_features")
+    assert_rows(drawn, [(row.doc_id, len(features(row.text))) for row in kept.collect()])

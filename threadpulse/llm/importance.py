@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from threadpulse.llm.arrays import binaries, offsets_of, raw_bytes
 from threadpulse.llm.batches import LARGE_SLICE_BYTES, Columns, carried, map_batches, map_texts, slices
 from threadpulse.llm.crc_features import Features, packed_features
-from threadpulse.llm.documents import keyed_texts, whole_text
+from threadpulse.llm.documents import KEY, keyed_texts, whole_text, with_facts
 from threadpulse.operators.relational import number_rows, union
 from threadpulse.session import concurrently
 from threadpulse.storage.scratch import materialize, materialize_measuring
@@ -89,24 +89,10 @@ def _gumbel_noise(seed: int) -> Column:
     return F.floor(-SCALE * F.ln(-F.ln(uniform)))
 
 
-def resample_toward(
-    documents: DataFrame,
-    target: DataFrame,
-    percent: int = 25,
-    seed: int = 0,
-    min_words: int = 20,
-    n_buckets: int = 10_000,
+def _draw(
+    documents: DataFrame, target: DataFrame, percent: int, seed: int, min_words: int, n_buckets: int
 ) -> DataFrame:
-    """Draw ``percent`` of the documents that have ``min_words``, rounded down, toward the texts of ``target``.
-
-    For every input row: ``doc_id``, ``n_features``, ``weight``, ``score`` (the weight with noise), and its ``rank``
-    from 1 if it is drawn. Equal scores go to the smaller id, and to a null id last.
-
-    A null or empty text has no features and the weight 0, and an empty target is a uniform distribution. Texts of
-    any length count whole, and are worked on a megabyte at a time. Every row counts and can be drawn, also a repeated
-    one; rows that share an id, or have none, share their noise. Other columns are ignored, and an empty table gives no
-    rows.
-    """
+    """The result of :func:`resample_toward`, with each document's key."""
     hash_texts, examples = partial(_hash, n_buckets), target.select(whole_text().alias("text"))
     schema = "doc_id bigint, text_hash bigint, features binary"
     hashed, wanted = concurrently(
@@ -124,6 +110,51 @@ def resample_toward(
     contest = scored.where(is_eligible).selectExpr("*", "-score AS lack", "doc_id IS NULL AS unnamed")
     ranked = number_rows(contest, "rank", keys=[], order=["lack", "unnamed", "doc_id", "text_hash"])
     rank = F.when(F.col("rank") <= percent * measured["eligible"] // 100, F.col("rank").cast("bigint"))
-    return union([ranked, scored.where(~is_eligible)]).select(
-        "doc_id", "n_features", "weight", "score", rank.alias("rank")
-    )
+    return union([ranked, scored.where(~is_eligible)]).select(*scored.columns, rank.alias("rank"))
+
+
+def resample_toward(
+    documents: DataFrame,
+    target: DataFrame,
+    percent: int = 25,
+    seed: int = 0,
+    min_words: int = 20,
+    n_buckets: int = 10_000,
+) -> DataFrame:
+    """Draw ``percent`` of the documents that have ``min_words``, rounded down, toward the texts of ``target``.
+
+    For every input row: ``doc_id``, ``n_features``, ``weight``, ``score`` (the weight with noise), and its ``rank``
+    from 1 if it is drawn. Equal scores go to the smaller id, and to a null id last.
+
+    A null or empty text has no features and the weight 0, and an empty target is a uniform distribution. Texts of
+    any length count whole, and are worked on a megabyte at a time. Every row counts and can be drawn, also a repeated
+    one; rows that share an id, or have none, share their noise. Other columns are ignored, and an empty table gives no
+    rows.
+    """
+    ranked = _draw(documents, target, percent, seed, min_words, n_buckets)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def keep_drawn(
+    documents: DataFrame,
+    target: DataFrame,
+    percent: int = 25,
+    seed: int = 0,
+    min_words: int = 20,
+    n_buckets: int = 10_000,
+) -> DataFrame:
+    """The resampled corpus: the rows that :func:`resample_toward` draws, with all their columns, of any names.
+
+    Only rows that may have been drawn are shuffled. If the draw ends among rows with one id and one text, as many of
+    them stay as were drawn.
+    """
+    ranked = _draw(documents, target, percent, seed, min_words, n_buckets)
+    tally = ranked.groupBy(*KEY).agg(F.count("rank").alias("n_drawn"), F.count("*").alias("copies"))
+    is_split = F.col("n_drawn") < F.col("copies")
+    drawn, measured = materialize_measuring(tally.where("n_drawn > 0"), split=F.count_if(is_split))
+    rows = with_facts(documents, drawn)
+    parts = [rows.where(~is_split)]
+    if measured["split"]:
+        rivals = materialize(rows.where(is_split).withColumn("place", F.monotonically_increasing_id()))
+        parts.append(number_rows(rivals, "copy", keys=[], order=["place"]).where("copy <= n_drawn"))
+    return union(part.select("row") for part in parts).select("row.*")
