@@ -81,7 +81,7 @@ def test_secret_spans_are_listed_and_digested(spark, tmp_path):
     # Both keys are made up for the test.
     text = f"é token='{'0f' * 16}' u8Xq2LmZ7pR4vK9sTb3NcW5e"
     documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
-    known = "assign:9:41,hex:9:41"
+    known = "assign:2:41,hex:9:41"
     digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in (known, "")]
     expected = [(1, 1, 0, 1, digests[0], f"{known},random:43:67"), (2, 0, 0, 0, digests[1], "")]
     assert_rows(queries.secret_spans(spark, str(tmp_path)), expected)

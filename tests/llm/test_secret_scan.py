@@ -19,7 +19,7 @@ def key(rng: random.Random, encoding: str, length: int) -> str:
 
 
 def known_spans(text: str) -> list[tuple]:
-    spans = [("assign", *match.span(2)) for match in ASSIGN.finditer(text) if len(match[2]) >= 8]
+    spans = [("assign", *match.span()) for match in ASSIGN.finditer(text) if len(match[2]) >= 8]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -37,6 +37,12 @@ def test_known_forms_are_found_as_by_their_patterns(spark):
     assert [span[0] for span in dict(listed)[700]] == ["assign", "hex"]
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_counts_for_the_length(spark):
+    rows = [(1, "😀 Passwd: 'a.b.c.d.'"), (2, "password = 1234567"), (3, f"api_key=AKIA{'B' * 12}")]
+    found = {row.doc_id: [tuple(span) for span in row.spans] for row in find_secrets(documents(spark, rows)).collect()}
+    assert found == {1: [("assign", 2, 19)], 2: [], 3: [("assign", 0, 24), ("access", 8, 24)]}
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_random_keys_rarely_fail_the_battery(encoding):
     rng = random.Random(encoding)

@@ -54,9 +54,8 @@ _SCHEMA = (
 def _known_spans(text: str) -> Iterator[tuple[int, int, int]]:
     for kind, (pattern, min_length) in enumerate(PATTERNS.values()):
         for match in re.finditer(pattern, text, re.ASCII):
-            start, end = match.span(match.lastindex)
-            if end - start >= min_length:
-                yield start, kind, end
+            if len(match[match.lastindex]) >= min_length:
+                yield match.start(), kind, match.end()
 
 
 def _test(match: re.Match) -> tuple[int, int, int, int] | None:
@@ -112,7 +111,8 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> Da
 
     Spans count code points, exclude their end, and are ordered by start and then as in ``KINDS``. Matches of one
     pattern do not overlap, but those of different ones may. Among the dismissed tokens, the expected share of truly
-    random ones is about ``false_discovery_rate`` at most; spans of the known forms are never dismissed.
+    random ones is about ``false_discovery_rate`` at most; spans of the known forms are never dismissed. Such a span is
+    the whole match, so that of an assignment runs from its keyword to the end of its value.
 
     Null and empty texts have no spans. Rows with null or repeated ids are each scanned alone.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
