@@ -3,13 +3,14 @@
 import itertools
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tests.support import assert_rows, bag, duck
 from threadpulse.jobs import models
-from threadpulse.operators import follow
+from threadpulse.operators import follow, overlap
 from threadpulse.operators.graph import Limits, SocialGraph
 from threadpulse.operators.hubs import Hubs
 from threadpulse.operators.overlap import Overlaps, shared_group_counts
@@ -82,6 +83,32 @@ def test_suggestions_from_forums_of_interest(world, limits):
     assert_rows(found, [row for person in KNOWN for row in best(person)])
 
 
+def test_people_with_more_forums_than_they_can_carry_get_the_same_suggestions(world, limits):
+    def best(person):
+        return world.best(person, lambda other: world.forums[other] & world.interests[person], k=3)
+
+    found = follow.recommend_everyone(world.graph, world.interest_table, k=3, limits=replace(limits, carried_forums=4))
+    assert_rows(found, [row for person in KNOWN for row in best(person)])
+
+
+@pytest.mark.parametrize("n_roamers", [0, 1])
+def test_only_the_pairs_of_roamers_are_joined_with_forums(spark, monkeypatch, n_roamers):
+    joined, lookup = [], overlap.lookup
+
+    def counting(facts, table, *arguments):
+        if {"person_id", "candidate_id", "forum_id"} <= set(facts.columns):
+            joined.append(facts.count())
+        return lookup(facts, table, *arguments)
+
+    monkeypatch.setattr(overlap, "lookup", counting)
+    graph, _ = crowd(spark, 100, [1, 1, 1])
+    wishes = [(person, -forum) for person in range(100) for forum in range(200 if person < n_roamers else 1)]
+    found = follow.recommend_everyone(graph, literal_table(spark, wishes, "person_id bigint, forum_id bigint"), k=1)
+    assert_rows(found, [(person, 1, int(person == 0), 3, 0, 3) for person in range(100)])
+    # A roamer is on either side of a pair with 99 others, and each candidate has three forums.
+    assert sum(joined) == n_roamers * 2 * 99 * 3
+
+
 def test_histogram_counts_every_ordered_pair(world, limits):
     pairs = [(a, b) for a in KNOWN for b in EVERYONE if a != b and sum(world.overlap(a, b))]
     expected = Counter((*world.overlap(a, b), b in world.friends[a]) for a, b in pairs)

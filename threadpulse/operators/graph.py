@@ -24,6 +24,7 @@ class Limits:
     groups are spread over all tasks. A profile of up to ``profile_hubs`` hubs is expanded to all its subsets;
     wider ones are compared with the other distinct profiles, in ``lanes`` tasks per hub, or ``lane_size`` of one
     signature at a time. Their pairs in the ``core_hubs`` largest hubs are counted without any comparison.
+    A person's forums and forums of interest go with them into their groups if they are at most ``carried_forums``.
     """
 
     group_size: int = 2000
@@ -32,6 +33,7 @@ class Limits:
     lanes: int = 32
     lane_size: int = 2000
     core_hubs: int = 26
+    carried_forums: int = 64
 
 
 def known_edges(edges: DataFrame, owners: DataFrame, left: str, right: str) -> DataFrame:

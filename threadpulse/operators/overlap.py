@@ -14,7 +14,7 @@ from threadpulse.operators.graph import GROUP, PAIR, Limits, SocialGraph
 from threadpulse.operators.hubs import Hubs
 from threadpulse.operators.relational import lookup, spread, union
 from threadpulse.session import concurrently
-from threadpulse.storage.scratch import materialize
+from threadpulse.storage.scratch import materialize, materialize_measuring
 
 HISTOGRAM_CELL = ("n_forums", "n_friends", "listed")
 
@@ -24,6 +24,18 @@ def _busy_people(ties: DataFrame, limits: Limits) -> DataFrame:
     return materialize(counts.where(F.col("count") > limits.person_groups).selectExpr("person_id", "true AS busy"))
 
 
+def _forum_traits(memberships: DataFrame, interests: DataFrame, limits: Limits) -> tuple[DataFrame, DataFrame | None]:
+    """A row for each forum that a person has ``joined`` or ``sought``, and the roamers, if there are any.
+
+    A ``roamer`` has too many of those forums to carry them into each of their groups.
+    """
+    joined = memberships.selectExpr("person_id", "forum_id AS joined")
+    forums = union([joined, interests.selectExpr("person_id", "forum_id AS sought")])
+    counts = forums.groupBy("person_id").count().where(F.col("count") > limits.carried_forums)
+    roamers, found = materialize_measuring(counts.selectExpr("person_id", "true AS roamer"), count=F.count("*"))
+    return lookup(forums, roamers, "person_id"), roamers if found["count"] else None
+
+
 def _deliver(offers: DataFrame, n_pairs: float) -> DataFrame:
     """Unpack each ``person_id``'s lists of ``others`` into ``candidate_id`` rows, partitioned for counting.
 
@@ -75,7 +87,7 @@ class Overlaps:
     """Exact overlap questions about the known people of a graph."""
 
     def __init__(self, graph: SocialGraph, limits: Limits = Limits()):
-        self.graph = graph.materialized()
+        self.graph, self.limits = graph.materialized(), limits
         ties = self.graph.ties()
         sizes = ties.groupBy(*GROUP).count().withColumn("is_hub", F.col("count") > limits.group_size)
         (n_hubs, self.n_small_pairs), self.busy = concurrently(
@@ -92,13 +104,15 @@ class Overlaps:
         With ``interests`` (person_id, forum_id), a person's candidates must belong to one of those forums.
         Returns ``person_id``, ``candidate_id``, ``n_forums`` and ``n_friends``.
         """
+        forums = roamers = None
         if interests is not None:
             interests = materialize(lookup(interests, self.graph.people, "person_id", "semi"))
-        offers = self._small_group_offers(interests)
+            forums, roamers = _forum_traits(self.graph.memberships, interests, self.limits)
+        offers = self._small_group_offers(forums)
         if self.hubs:
             offers = union([offers, self._single_offers(self.hubs.heads(k, interests))])
         pairs = self._count(offers).where("NOT listed").select(*PAIR, "n_forums", "n_friends")
-        return pairs if interests is None else self._reachable(pairs, interests)
+        return pairs if roamers is None else self._reachable(pairs, interests, roamers)
 
     def histogram(self) -> DataFrame:
         """The number of ordered pairs with each positive overlap, by whether the first ``listed`` the second."""
@@ -118,34 +132,32 @@ class Overlaps:
             .where("n_forums + n_friends > 0 AND n_pairs > 0")
         )
 
-    def _small_group_offers(self, interests: DataFrame | None) -> DataFrame:
+    def _small_group_offers(self, forums: DataFrame | None) -> DataFrame:
         """Offer everyone who wants suggestions the members of each of their small groups.
 
-        With interests, a 64-bit digest of forums on either side weeds out most unreachable candidates early.
+        With the ``forums`` of :func:`_forum_traits`, only members who have joined a sought forum are offered, so that
+        no pair is shuffled to find that out. A 64-bit digest on either side spares most comparisons of the two lists.
+        Roamers have only the digest, and their pairs remain to be tested.
         """
-        if interests is None:
-            digests = [self.graph.people.selectExpr("person_id", "-1L AS wanted", "-1L AS offered")]
+        measures = ["bit_or(wanted) AS wanted", "bit_or(offered) AS offered", "max(busy) AS busy"]
+        if forums is None:
+            digests = self.graph.people.selectExpr("person_id", "-1L AS wanted", "-1L AS offered")
             others = "members.person_id"
         else:
-            digest = "shiftleft(1L, pmod(hash(forum_id), 64))"
-            digests = [
-                interests.selectExpr("person_id", f"{digest} AS wanted"),
-                self.graph.memberships.selectExpr("person_id", f"{digest} AS offered"),
-            ]
-            others = "filter(members, member -> (member.offered & wanted) <> 0).person_id"
-        traits = (
-            union([*digests, self.busy])
-            .groupBy("person_id")
-            .agg(F.bit_or("wanted").alias("wanted"), F.bit_or("offered").alias("offered"), F.max("busy").alias("busy"))
-        )
+            digest = "nvl2({0}, shiftleft(1L, pmod(hash({0}), 64)), NULL) AS {1}"
+            digests = forums.selectExpr("*", digest.format("sought", "wanted"), digest.format("joined", "offered"))
+            carried = "IF(max(roamer), NULL, collect_list(IF(roamer, NULL, {0}))) AS {0}"
+            measures += [carried.format("sought"), carried.format("joined")]
+            fits = "(member.offered & wanted) <> 0 AND arrays_overlap(member.joined, sought) IS NOT FALSE"
+            others = f"filter(members, member -> {fits}).person_id"
+        traits = union([digests, self.busy]).groupBy("person_id").agg(*map(F.expr, measures))
         # Collecting lists reduces nothing before a shuffle, so the bounded groups are brought together first.
         return (
             spread(lookup(self.small_ties, traits, "person_id"), *GROUP)
             .groupBy(*GROUP)
-            .agg(F.expr("collect_list(struct(person_id, wanted, offered, busy)) AS members"))
+            .agg(F.collect_list(F.struct(*traits.columns)).alias("members"))
             .where("size(members) > 1")
-            .select("*", F.inline("members"))
-            .where("wanted IS NOT NULL")
+            .selectExpr("*", "inline(filter(members, member -> member.wanted IS NOT NULL))")
             .selectExpr("person_id", "busy", f"{others} AS others", "is_forum")
         )
 
@@ -171,17 +183,20 @@ class Overlaps:
         totals = {"n_forums": F.expr("n_forums + hub_forums"), "n_friends": F.expr("n_friends + hub_friends")}
         return self.hubs.with_shared_hubs(pairs).withColumns(totals)
 
-    def _reachable(self, pairs: DataFrame, interests: DataFrame) -> DataFrame:
-        """The pairs whose candidate belongs to one of the person's forums of interest.
+    def _reachable(self, pairs: DataFrame, interests: DataFrame, roamers: DataFrame) -> DataFrame:
+        """Drop the pairs with a roamer whose candidate belongs to none of the person's forums of interest.
 
         The test runs through the candidate's forums or, if those are many, through the person's interests.
         """
-        pairs = materialize(lookup(pairs, self.busy.withColumnRenamed("person_id", "candidate_id"), "candidate_id"))
+        theirs = roamers.selectExpr("person_id AS candidate_id", "roamer AS their_roamer")
+        marked = lookup(lookup(pairs, roamers, "person_id"), theirs, "candidate_id")
+        marked = materialize(marked.selectExpr(*pairs.columns, "coalesce(roamer, their_roamer, false) AS untested"))
+        untested = lookup(marked.where("untested"), self.busy.toDF("candidate_id", "busy"), "candidate_id")
         forums = self.graph.memberships.withColumnRenamed("person_id", "candidate_id")
-        by_forums = lookup(pairs.where("busy IS NULL"), forums, "candidate_id", "inner")
-        by_interests = lookup(pairs.where("busy"), interests, "person_id", "inner")
+        by_forums = lookup(untested.where("busy IS NULL"), forums, "candidate_id", "inner")
+        by_interests = lookup(untested.where("busy"), interests, "person_id", "inner")
         hits = [
             lookup(by_forums, interests, ["person_id", "forum_id"], "semi"),
             lookup(by_interests, forums, ["candidate_id", "forum_id"], "semi"),
         ]
-        return union(hits).drop("forum_id", "busy").distinct()
+        return union([marked.where("NOT untested").drop("untested"), union(hits).select(*pairs.columns).distinct()])
