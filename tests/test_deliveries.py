@@ -8,10 +8,12 @@ from threadpulse.plans import traffic_sql
 from threadpulse.sources.deliveries import Deliveries
 from threadpulse.sources.roster import uniform_roster
 from threadpulse.sources.tables import EVENT_TABLES, Tables
+from threadpulse.storage import keyed
 from threadpulse.storage.manifest import Manifest
 from threadpulse.storage.scratch import literal_table
 from threadpulse.streaming.ordering import EventOrderer
 from threadpulse.streaming.settled import SettledStream, Step
+from threadpulse.streaming.threads import POSTS
 
 
 class PostTimes(SettledStream):
@@ -25,6 +27,13 @@ class PostTimes(SettledStream):
         return sorted(row.ts for row in self.read("times").collect())
 
 
+class FirstPostTimes(PostTimes):
+    inputs = {"post": ("msg_id", "post_id")}
+
+    def process(self, step: Step) -> None:
+        step.publish("times", step.remember(POSTS, step.first_seen(POSTS)).select("ts"))
+
+
 def events(spark, *times, shard="NULL"):
     rows = literal_table(spark, [(ts,) for ts in times], "post_id bigint")
     return rows.selectExpr(
@@ -57,6 +66,30 @@ def test_a_broken_promise_is_counted_and_loses_no_row_unnoticed(spark, job):
     assert_rows(job.read("late").select("post_id", "reason"), [(100, "closed")])
 
 
+def test_columns_that_a_job_does_not_need_are_stored_only_for_late_rows(spark, job):
+    posts = events(spark, 0, 1000).selectExpr(
+        "post_id", "created_at", "timestamp_seconds(1000) AS arrived_at", "string(post_id) AS content"
+    )
+    Deliveries(spark, job.tables.folder).deliver(0, {"post": posts}, complete_before=9000)
+    assert job.caught_up() == [1000]
+    assert_rows(job.read("late").select("post_id", "content", "reason"), [(0, "0", "delay")])
+    assert not {"post_id", "content", "tags"} & set((job.state / "arrivals/batch=0/rows").read_table().columns)
+
+
+def test_lookups_are_narrowed_only_for_steps_smaller_than_the_memory(spark, tmp_path, monkeypatch):
+    narrowed, prefilter = [], keyed.prefilter
+    monkeypatch.setattr(keyed, "SMALL_BYTES", 0)
+    monkeypatch.setattr(keyed, "prefilter", lambda *arguments: narrowed.append(number) or prefilter(*arguments))
+    job = FirstPostTimes(spark, tmp_path / "in", tmp_path / "out", tmp_path / "state")
+    writer, spans = Deliveries(spark, job.tables.folder), [range(9000), range(10_000, 19_000), range(20_000, 20_002)]
+    for number, span in enumerate(spans):
+        posts = events(spark, *span)
+        posts = posts.withColumn("post_id", posts.post_id % 20_001)
+        writer.deliver(number, {"post": posts}, complete_before=10_000 * (number + 1))
+        found = job.caught_up()
+    assert found == [*spans[0], *spans[1], 20_000] and narrowed == [2]
+
+
 def test_overlapping_deliveries_give_the_batch_result(spark, sample_folder, tmp_path):
     archive, writer = Tables(spark, sample_folder), Deliveries(spark, tmp_path / "in", ordered=False)
     for number in range(2):

@@ -78,7 +78,7 @@ class Saboteur:
 
 @pytest.fixture(scope="module")
 def saboteur():
-    saboteur, rename = Saboteur(), Location.rename
+    saboteur, rename, look_up = Saboteur(), Location.rename, keyed.MemoryTable.look_up
 
     def risky_rename(draft, target):
         saboteur.before_write(target)
@@ -90,6 +90,8 @@ def saboteur():
         patch.setattr(keyed, "RANGE_BITS", 9)
         patch.setattr(keyed, "N_RANGES", 8)
         patch.setattr(keyed, "SMALL_BYTES", 0)
+        # Every lookup is narrowed down, however large its step is.
+        patch.setattr(keyed.MemoryTable, "look_up", lambda table, number, wanted, _: look_up(table, number, wanted))
         yield saboteur
 
 

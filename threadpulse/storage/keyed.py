@@ -71,10 +71,14 @@ class MemoryTable:
             raise FileNotFoundError(f"{self.folder} has fewer than {number} batches")
         return self._read(self._parts(number), near)
 
-    def look_up(self, number: int, wanted: DataFrame) -> DataFrame:
-        """Of the batches below ``number``, all rows of the keys in ``wanted``, and all rows of some other keys."""
+    def look_up(self, number: int, wanted: DataFrame, source_bytes: int = 0) -> DataFrame:
+        """Of the batches below ``number``, all rows of the keys in ``wanted``, and all rows of some other keys.
+
+        Narrowing a lookup down takes two passes over the keys, so a table that is no larger than the ``source_bytes``
+        from which they come is read whole.
+        """
         sizes = accumulate(self._location(part).size() for part in reversed(self._parts(number)))
-        if all(size <= SMALL_BYTES for size in sizes):
+        if all(size <= max(SMALL_BYTES, source_bytes) for size in sizes):
             return self.before(number)
         return prefilter(self.before(number, wanted), wanted, self.memory.key)
 

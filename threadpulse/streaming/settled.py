@@ -42,7 +42,7 @@ from threadpulse.storage.keyed import BATCHES_PER_ROLLUP, Memory, MemoryTable
 from threadpulse.storage.location import Location, PathLike
 from threadpulse.storage.manifest import Manifest
 from threadpulse.storage.scratch import materialize, scratch_scope
-from threadpulse.storage.tables import BatchLog
+from threadpulse.storage.tables import BatchLog, write_tables
 from threadpulse.streaming.clock import Clock, Span, summarize
 
 END_OF_INPUT = "end"
@@ -56,6 +56,7 @@ class Step:
     """The events that one micro-batch settles, the reports they complete, and access to state and output.
 
     Output is stored under the micro-batch's ``number``, and state under ``serial``, the number of earlier steps.
+    The stored micro-batch has ``n_bytes``.
     """
 
     job: SettledStream
@@ -65,6 +66,7 @@ class Step:
     held: Callable[[], DataFrame]
     calendar: Calendar
     tentative: bool = False
+    n_bytes: int = 0
 
     @property
     def last(self) -> bool:
@@ -78,8 +80,10 @@ class Step:
         return self.job.memory_table(memory).before(self.serial) if self.serial else like.limit(0)
 
     def look_up(self, memory: Memory, like: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Like :meth:`recall`, for the keys in ``wanted`` and a few others, each with all its rows."""
-        return self.job.memory_table(memory).look_up(self.serial, wanted) if self.serial else like.limit(0)
+        """Like :meth:`recall`, for at least the keys in ``wanted``, each with all its rows."""
+        if not self.serial:
+            return like.limit(0)
+        return self.job.memory_table(memory).look_up(self.serial, wanted, self.n_bytes)
 
     def remember(self, memory: Memory, rows: DataFrame) -> DataFrame:
         """Store rows for later steps and return a scan of them. Every step but the last must add to each memory."""
@@ -313,16 +317,17 @@ class SettledStream(ABC):
     def _store(self, feed: Feed, batch: DataFrame, number: int, before: Clock) -> None:
         """Store the micro-batch, the feed's notes and the advanced clock, with one rename.
 
-        Only rows that are set aside keep the columns that the job does not need.
+        The columns that the job does not need are left out, since even as nulls they would cost time for every row.
+        The few rows that are set aside are also stored whole, in a table of their own.
         """
         with self._arrivals.batch(number).staged() as draft:
             notes = Notes(self._arrivals.batch(number - 1) if number else None, draft)
             rows = self.admit(feed, feed.rows(batch, notes), notes, number, before)
-            notes.keep("fields", [name for name in rows.columns if name not in _BOOKKEEPING])
+            fields = [name for name in rows.columns if name not in _BOOKKEEPING]
+            late = rows.where("ts IS NOT NULL AND reason IS NOT NULL").select(*fields, "reason")
             needed = {*_BOOKKEEPING, "event_type", "topic", "shard", "created_at", "arrived_at"}
             spare = set(rows.columns).difference(needed, *self.inputs.values())
-            rows = self.prepare(rows).withColumns({name: F.when(F.isnotnull("reason"), F.col(name)) for name in spare})
-            (draft / "rows").write_table(rows)
+            write_tables(draft, rows=self.prepare(rows).drop(*spare), late=late)
             clock = self.advance(feed, (draft / "rows").read_table(), notes, before)
             is_step = not number or clock.settled_before > before.settled_before
             (draft / CLOCK_FILE).write_json(replace(clock, steps=before.steps + is_step).to_json())
@@ -332,7 +337,7 @@ class SettledStream(ABC):
         calendar = Calendar(clock.origin, clock.latest, before.settled_before, clock.settled_before)
         settled = self._events(number, clock.settled_spans(), before).where(clock.is_settled())
         held = partial(self._events, number, clock.open_spans(), clock)
-        step = Step(self, number, clock.steps - 1, settled, held, calendar)
+        step = Step(self, number, clock.steps - 1, settled, held, calendar, n_bytes=self._rows(number).size())
         if clock.steps > before.steps:
             self.process(step)
         if not before.finished:
@@ -343,7 +348,5 @@ class SettledStream(ABC):
         with scratch_scope(self.spark):
             if not stored.exists():
                 self._store(feed, batch, number, replace(before, retired=self.retired_shards()))
-            late = self._rows(number).read_table().dropna(subset=["ts", "reason"])
-            late = late.select(*Notes(None, stored).kept("fields"), "reason")
-            set_aside = partial(self.output_log("late").append, late, number)
+            set_aside = partial(self.output_log("late").append, (stored / "late").read_table(), number)
             concurrently(self.spark, set_aside, partial(self._take_step, number, before))

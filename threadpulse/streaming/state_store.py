@@ -25,6 +25,8 @@ SETTINGS = {
     ),
     # Counting the rows of the store would cost a second lookup for every key.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Nearly every row has a key of its own, so a small map of frequent keys ahead of each aggregate would only miss.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # A table whose merge was interrupted may be gone when Spark replays it. The job then hands it in again.
     "spark.sql.files.ignoreMissingFiles": "true",
     "spark.sql.streaming.pollingDelay": "50ms",
@@ -49,7 +51,8 @@ class KeyedState:
         with (self.folder / "inbox").temporary_folder() as delivery, ExitStack() as on_failure:
             on_failure.callback(self.close)
             with (delivery / "rows").staged() as draft:
-                rows.write.parquet(draft.path)
+                # The store is sorted, so it reads and writes neighbouring keys faster than scattered ones.
+                rows.sortWithinPartitions(self.keys[0]).write.parquet(draft.path)
             self._query = self._query or self._start(rows.schema)
             self._query.processAllAvailable()
             on_failure.pop_all()
